@@ -1,7 +1,8 @@
 """What each job returns, stated a second time as plain DuckDB SQL over the source tables.
 
-The tests compare the jobs with these statements. A file is named for what it computes, and may
-start with a line `-- uses: a, b` that names other files whose results it reads as tables.
+The tests compare the jobs with these statements. A file is named for what it computes. It may
+start with a line such as `-- uses: build_assays, release_texts as texts`, which names the files
+whose results it reads as tables, in order. Steps that several statements share are in `steps/`.
 """
 
 from pathlib import Path
@@ -20,15 +21,19 @@ class Statements:
         return name in self._files
 
     def __getitem__(self, name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{self._text(step)}\n)" for step in self._steps(name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        steps = self._steps(name) | {name: name}
+        tables = ",\n".join(f"{table} AS (\n{self._text(file)}\n)" for table, file in steps.items())
+        return f"WITH {tables}\nSELECT * FROM {name}"
 
     def _text(self, name: str) -> str:
         return self._files[name].read_text(encoding="utf-8").strip()
 
-    def _steps(self, name: str) -> list[str]:
-        """The files that a statement needs, each once and after those that it uses."""
+    def _steps(self, name: str) -> dict[str, str]:
+        """The tables that a file needs with the file behind each, after those that they need."""
         header = self._text(name).partition("\n")[0]
-        used = header.removeprefix(_USES).split(",") if header.startswith(_USES) else []
-        earlier = (step for other in used for step in self._steps(other.strip()))
-        return list(dict.fromkeys([*earlier, name]))
+        steps: dict[str, str] = {}
+        if header.startswith(_USES):
+            for entry in header.removeprefix(_USES).split(","):
+                file, _, table = entry.strip().partition(" as ")
+                steps |= self._steps(file) | {table or file: file}
+        return steps

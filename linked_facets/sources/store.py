@@ -143,7 +143,10 @@ class StoredTable:
         if sum(patch_rows) >= REWRITE_SHARE * base_rows:
             part, rows = self._write(self._read(content))
             return self._describe(schema, [part], [rows])
-        part, rows = self._write(_winners(self._patches(content), self.key, self.order_by))
+        patches = self._patches(content)
+        if self.key:
+            patches = _winners(patches, self.key, self.order_by)
+        part, rows = self._write(patches)
         return self._describe(schema, [content["parts"][0], part], [base_rows, rows])
 
 
