@@ -2,7 +2,7 @@
 
 `from_json` with a typed schema is too forgiving for validation: it ignores trailing text, and it
 can't tell a value that doesn't fit from one that is absent. Here each field is first read *raw*,
-and then converted by an expression that gives null if it doesn't fit.
+as text, and then converted by an expression that gives null if the value doesn't fit.
 
 The functions return SQL text, because a hundred fields' worth of Column calls takes seconds.
 """
@@ -10,12 +10,14 @@ The functions return SQL text, because a hundred fields' worth of Column calls t
 from linked_facets.functions.values import year_date_sql
 from linked_facets.schema import Field, FieldType
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
-_INTEGER = r"-?[0-9]+"
+_INTEGER = r"-?[0-9]++"
 # How `from_json` spells a number beyond the range of a double.
 _OVERFLOW = r'"-?Infinity"'
 # Raw text that could come from something other than a JSON string or integer.
 _AMBIGUOUS = rf"[\[{{]|(?:true|false|{_OVERFLOW}|{_INTEGER}[.eE][-+.0-9eE]+)\z"
+_ARRAY_OF_TEXT = rf"\[(?:{_STRING}|{_INTEGER}|null|[,\s])*+\]"
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -26,8 +28,8 @@ _END = "__end_of_line"
 
 def raw_fields(line: str, fields: tuple[Field, ...]) -> str:
     """A struct of the raw values of the fields; null unless the line is one JSON object."""
-    members = (f"`{f.name}`: {'variant' if _read_as_variant(f) else 'string'}" for f in fields)
-    return _single_object(line, f"struct<{', '.join(members)}, {_END}: string>")
+    members = ", ".join(f"`{name}`: string" for name in [*(f.name for f in fields), _END])
+    return _single_object(line, f"struct<{members}>")
 
 
 def all_fields(line: str) -> str:
@@ -35,33 +37,25 @@ def all_fields(line: str) -> str:
     return _single_object(line, "map<string, variant>")
 
 
-def is_filled(raw: str, field: Field) -> str:
-    """Whether a raw value is present and not JSON null."""
-    return _is_value(raw) if _read_as_variant(field) else f"{raw} IS NOT NULL"
-
-
 def converted(raw: str, field: Field, line: str) -> str:
     """A raw value as the field's type; null if it is null or doesn't fit.
 
-    A list comes out as its distinct values, ascending, and may be empty.
+    A list comes out as its non-null items in their order, and may be empty.
     """
-    path = f"'$.{field.name}'"
-    if field.is_list:
-        return _converted_list(raw, field.type, line, path)
-    if _read_as_variant(field):
-        return _converted_variant(raw, field.type, line, path)
-    read_again = f"from_json({line}, '`{field.name}` variant', {_STRICT}).`{field.name}`"
-    return _converted_text(raw, field.type, f"schema_of_variant({read_again}) = 'STRING'")
-
-
-def is_array(variant: str) -> str:
-    """Whether a variant is an array."""
-    return f"try_cast({variant} AS array<variant>) IS NOT NULL"
-
-
-def items(variant: str) -> str:
-    """The elements of a variant that is an array; any other value is a list of one."""
-    return f"coalesce(try_cast({variant} AS array<variant>), array({variant}))"
+    is_string = _was_string(raw, field, line)
+    value = _converted_text(raw, field.type, is_string)
+    if not field.is_list:
+        return value
+    # Whether an item was a string is settled for the whole array at once, by its spelling.
+    item = _converted_text("item", field.type, str(field.type.is_text))
+    items = f"transform(array_compact(from_json({raw}, 'array<string>')), item -> {item})"
+    if field.type.is_text:
+        items = f"CASE WHEN {raw} RLIKE r'^{_ARRAY_OF_TEXT}' THEN {items} END"
+    elif field.type is FieldType.BOOLEAN:
+        items = f"""CASE WHEN NOT contains({raw}, '"') THEN {items} END"""
+    found = f"if(startswith({raw}, '[') AND NOT {is_string}, {items}, array({value}))"
+    whole = _bind(found, "found", "CASE WHEN forall(found, x -> x IS NOT NULL) THEN found END")
+    return f"CASE WHEN {raw} IS NOT NULL THEN {whole} END"
 
 
 def kind(variant: str, spelling: str) -> str:
@@ -87,22 +81,20 @@ def _single_object(line: str, object_type: str) -> str:
     The checksum is found in second place only if the line holds exactly one value.
     """
     checksum = f"string(xxhash64({line}))"
-    wrapped = f"""concat('{{"pair":[', {line}, ',{{"{_END}":', {checksum}, '}}]}}')"""
+    wrapped = f"""concat('{{"pair":[', {line}, ',{{"{_END}":"', {checksum}, '"}}]}}')"""
     parsed = f"from_json({wrapped}, 'pair array<{object_type}>, __error string', {_STRICT})"
     is_whole = f"parsed.__error IS NULL AND string(get(parsed.pair, 1)['{_END}']) = {checksum}"
-    return f"transform(array({parsed}), parsed -> CASE WHEN {is_whole} THEN parsed.pair[0] END)[0]"
+    return _bind(parsed, "parsed", f"CASE WHEN {is_whole} THEN parsed.pair[0] END")
 
 
-def _read_as_variant(field: Field) -> bool:
-    """Text is cheaper to read, but doesn't say whether the value was a string.
+def _was_string(raw: str, field: Field, line: str) -> str:
+    """Whether raw text such as 1.5 or [1] was written as a JSON string.
 
-    Lists and booleans always need to know; other fields parse the line again in the rare case.
+    That takes a second parse, but only of the few lines in which some string starts that way.
     """
-    return field.is_list or field.type is FieldType.BOOLEAN
-
-
-def _is_value(variant: str) -> str:
-    return f"({variant} IS NOT NULL AND NOT is_variant_null({variant}))"
+    could_be = f"""contains({line}, '"' || left({raw}, 1)) OR contains({line}, r'"\\u00')"""
+    read_again = f"from_json({line}, '`{field.name}` variant', {_STRICT}).`{field.name}`"
+    return f"if({could_be}, schema_of_variant({read_again}) <=> 'STRING', false)"
 
 
 def _converted_text(text: str, field_type: FieldType, is_string: str) -> str:
@@ -120,7 +112,7 @@ def _converted_text(text: str, field_type: FieldType, is_string: str) -> str:
                 rf"WHEN {text} RLIKE r'^{_OVERFLOW}\z' THEN {infinity} END"
             )
         case FieldType.BOOLEAN:
-            fits = f"NOT {is_string} AND {text} IN ('true', 'false', '1', '0')"
+            fits = f"{text} IN ('true', 'false', '1', '0') AND NOT {is_string}"
             return f"CASE WHEN {fits} THEN boolean({text}) END"
         case _:
             return (
@@ -129,23 +121,6 @@ def _converted_text(text: str, field_type: FieldType, is_string: str) -> str:
             )
 
 
-def _converted_variant(variant: str, field_type: FieldType, line: str, path: str) -> str:
-    # A variant turns 3.0 into 3, so the spelling of other numbers is taken from the line.
-    text = (
-        f"CASE WHEN schema_of_variant({variant}) IN ('STRING', 'BIGINT', 'BOOLEAN') "
-        f"THEN {variant}::string ELSE get_json_object({line}, {path}) END"
-    )
-    value = _converted_text(text, field_type, f"schema_of_variant({variant}) = 'STRING'")
-    return f"CASE WHEN {_is_value(variant)} THEN {value} END"
-
-
-def _converted_list(variant: str, field_type: FieldType, line: str, path: str) -> str:
-    item_path = f"if({is_array(variant)}, concat({path}, '[', place, ']'), {path})"
-    value = _converted_variant("item", field_type, line, item_path)
-    # JSON nulls are left out, so that any null that remains stands for an unfitting item.
-    values = (
-        f"flatten(transform({items(variant)}, "
-        f"(item, place) -> if({_is_value('item')}, array({value}), array())))"
-    )
-    whole = "CASE WHEN forall(found, x -> x IS NOT NULL) THEN sort_array(array_distinct(found)) END"
-    return f"CASE WHEN {_is_value(variant)} THEN transform(array({values}), found -> {whole})[0] END"
+def _bind(value: str, name: str, use: str) -> str:
+    """`use`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {use})[0]"

@@ -18,7 +18,9 @@ Analyzer = Callable[[Column | str], Column]
 # possessive because backtracking would overflow the JVM's stack on very long words.
 _LETTERS = r"\p{L}++(?:['’.:]\p{L}++)*+"
 _DIGITS = r"\p{Nd}++(?:['’.,;]\p{Nd}++)*+"
-WORD_PATTERN = rf"(?<!_)_*+(?:(?:{_LETTERS}|{_DIGITS})_*+)++"
+_ANY_WORD = rf"(?<!_)_*+(?:(?:{_LETTERS}|{_DIGITS})_*+)++"
+# The first branch is a shortcut for the usual word, plain ASCII before a space.
+WORD_PATTERN = rf"\p{{Alnum}}++(?=[.,]? )|(?! ){_ANY_WORD}"
 POSSESSIVE_PATTERN = r"['’][sS]\z"
 
 # The common English words that are never indexed.

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import materialize, materialize_observed
 
 REGULARIZATION = 1e-3
@@ -64,7 +64,7 @@ def predict_probability(
 def _store(df: DataFrame, label: str) -> tuple[DataFrame, dict]:
     value = f"double(`{label}`)"
     return materialize_observed(
-        df,
+        df.selectExpr("*", "hash(*) AS _row"),
         n=F.expr(f"count({value})"),
         total=F.expr(f"nvl(sum({value}), 0D)"),
         vary=F.expr(f"min({value}) < max({value})"),
@@ -91,12 +91,13 @@ def _add_effects(
     scored: DataFrame, label: str, groups: Mapping[str, float], expected: str, weight: str
 ) -> DataFrame:
     """Take one regularized Newton step for each group column in turn."""
+    salting = Salting(scored, "_row")
     for group, shrinkage in groups.items():
         step = f"sum(double(`{label}`) - ({expected})) / (sum({weight}) + {float(shrinkage)!r}D)"
         labelled = scored.where(f"`{label}` IS NOT NULL")
         effects = materialize(labelled.groupBy(group).agg(F.expr(f"{step} AS _effect")))
         scored = (
-            lookup_join(scored, effects, group, "left")
+            lookup_join(scored, effects, group, "left", salting)
             .withColumn("_score", F.expr("_score + nvl(_effect, 0D)"))
             .drop("_effect")
         )

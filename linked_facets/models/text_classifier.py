@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linked_facets.functions import text
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import materialize, materialize_counted
 
 # Every term carries one count per class, so classes have to be few.
@@ -51,7 +51,7 @@ def classify_text(
         for i, c in enumerate(classes)
     )
     terms = documents.selectExpr(f"`{key}`", "explode_outer(terms) AS term")
-    scored = lookup_join(terms, counts, "term", "left").groupBy(key)
+    scored = lookup_join(terms, counts, "term", "left", Salting(terms, key)).groupBy(key)
     best = F.expr("int(array_position(scores, array_max(scores)))")
     return scored.agg(F.expr(f"array({scores}) AS scores")).select(
         key, F.element_at(F.lit([c.label for c in classes]), best).alias(out)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linked_facets.functions.values import contains_any
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.ranking import Order, top_per_group
 
 # What stands between the values of a many-valued field that is flattened to text.
@@ -32,16 +32,17 @@ def flag_contains_any(df: DataFrame, column: str, phrases: Iterable[str], out: s
     return df.withColumn(out, contains_any(column, phrases))
 
 
-def inner_lookup(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Decode each named column through its lookup table, dropping rows with an unknown code."""
-    for code, lookup in lookups.items():
-        df = lookup_join(df, lookup, code)
-    return df
+def inner_lookup(df: DataFrame, lookups: Mapping[str, DataFrame], salt_by: str) -> DataFrame:
+    """Decode each named column through its lookup table, dropping rows with an unknown code.
+
+    `salt_by` is a column, such as the rows' own key, that can spread the rows of a hot code.
+    """
+    return _look_up(df, lookups, "inner", Salting(df, salt_by))
 
 
-def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Add the lookup's columns; they are null where the key is null or unknown."""
-    return lookup_join(df, lookup, key, "left")
+def left_lookup(df: DataFrame, lookups: Mapping[str, DataFrame], salt_by: str) -> DataFrame:
+    """`inner_lookup` that keeps all rows; a null or unknown link leaves the added columns null."""
+    return _look_up(df, lookups, "left", Salting(df, salt_by))
 
 
 def extend_entity(parent: DataFrame, extensions: Iterable[DataFrame], key: str) -> DataFrame:
@@ -133,3 +134,11 @@ def split_multivalue(
         if types[column] == "string"
     }
     return df.withColumns(pieces)
+
+
+def _look_up(
+    df: DataFrame, lookups: Mapping[str, DataFrame], how: str, salting: Salting
+) -> DataFrame:
+    for key, lookup in lookups.items():
+        df = lookup_join(df, lookup, key, how, salting)
+    return df

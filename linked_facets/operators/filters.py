@@ -93,10 +93,10 @@ class Match(Filter):
 
     def condition(self, df: DataFrame) -> Column:
         terms = text.query_terms(df.sparkSession, self.query, self.analyzer)
-        needed = max(len(terms), 1) if self.operator == "all" else 1
-        combine = all_of if self.operator == "all" else any_of
-        is_candidate = combine(text.may_hold(self.field, term) for term in terms)
-        return is_candidate & (_count_found(self.field, terms, self.analyzer) >= needed)
+        may_hold = [text.may_hold(self.field, term) for term in terms]
+        if self.operator == "all" and len(terms) > 1:
+            return all_of(may_hold) & (_count_found(self.field, terms, self.analyzer) == len(terms))
+        return any_of(may_hold) & F.exists(self.analyzer(self.field), lambda term: term.isin(terms))
 
 
 @dataclass(frozen=True)
@@ -187,5 +187,10 @@ def phrase_match(
 
 
 def _count_found(field: str, terms: list[str], analyzer: text.Analyzer) -> Column:
-    wanted = F.lit(terms).cast("array<string>")
-    return F.array_size(F.array_intersect(analyzer(field), wanted)).cast("bigint")
+    """How many of the terms a text holds."""
+
+    def count(slots: Column) -> Column:
+        found = (F.when(F.array_contains(slots, term), 1).otherwise(0) for term in terms)
+        return sum(found, F.lit(0).cast("bigint"))
+
+    return bind(analyzer(field), count)

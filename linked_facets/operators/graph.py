@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources import filesystem
 from linked_facets.sources.scratch import materialize, materialize_counted, scratch_folder
 from linked_facets.sources.versions import write_counted
@@ -20,6 +20,7 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     spark, arcs = edges.sparkSession, _arcs(edges)
     folder, paths = scratch_folder(spark, "levels"), []
+    salting = Salting(arcs, "neighbour")
     level = starts.select("node").distinct()
     while True:
         rows = level.selectExpr("node", f"{len(paths)}L AS distance")
@@ -28,8 +29,8 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return spark.read.schema(rows.schema).parquet(*paths)
         recent = spark.read.schema(rows.schema).parquet(*paths[-2:]).select("node")
         frontier = spark.read.schema(rows.schema).parquet(paths[-1]).select("node")
-        reached = lookup_join(arcs, frontier, "node", "left_semi").selectExpr("neighbour AS node")
-        level = lookup_join(reached, recent, "node", "left_anti").distinct()
+        leaving = lookup_join(arcs, frontier, "node", "left_semi", salting)
+        level = leaving.selectExpr("neighbour AS node").distinct().join(recent, "node", "left_anti")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -42,9 +43,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     even_share = 1 / max(n_nodes, 1)
     score = f"{(1 - damping) * even_share!r}D + {float(damping)!r}D * sum(share) AS score"
 
+    salting = Salting(arcs, "neighbour")
     scores = nodes.selectExpr("*", f"{even_share!r}D AS score")
     for iteration in range(1, iterations + 1):
-        received = lookup_join(arcs, scores.selectExpr("node", "score / degree AS share"), "node")
+        shares = scores.selectExpr("node", "score / degree AS share")
+        received = lookup_join(arcs, shares, "node", salting=salting)
         scores = received.groupBy(F.expr("neighbour AS node")).agg(
             F.expr("count(*) AS degree"), F.expr(score)
         )

@@ -7,16 +7,66 @@ from pyspark.sql import functions as F
 
 from linked_facets.operators.frames import estimated_bytes
 
+# Hot keys are looked for in a sample of about this many bytes of the key column.
+SAMPLE_BYTES = 1 << 20
+# At most this many keys are salted, and only those seen at least this often in the sample.
+MAX_HOT_KEYS = 100
+MIN_SIGHTINGS = 50
+# The rows of a hot key get this many different salts for each shuffle partition.
+SALTS_PER_PARTITION = 8
+
 _KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
+class Salting:
+    """How to spread the hot keys of rows that come from `table`: by a column `by` that varies.
+
+    `table` should be cheap to scan. It is sampled once per join key, and only if a join on that
+    key has to shuffle. The sample decides where rows go, never which rows are joined.
+    """
+
+    def __init__(self, table: DataFrame, by: str):
+        self.table = table
+        self.by = by
+        self._hot: dict[str, list[int]] = {}
+
+    def apply(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add `_salt`: one value to each row, and all values to the lookup rows of hot keys."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts, types = SALTS_PER_PARTITION * partitions, dict(rows.dtypes)
+        code = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+        if code not in self._hot:
+            self._hot[code] = self._find_hot(code, partitions)
+        hot = self._hot[code]
+        is_hot = f"{code} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+        return (
+            rows.selectExpr("*", f"if({is_hot}, pmod(hash(`{self.by}`), {n_salts}), 0) AS _salt"),
+            lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt"),
+        )
+
+    def _find_hot(self, code: str, partitions: int) -> list[int]:
+        """The hash codes of the keys that would each fill more than half a partition."""
+        codes = self.table.selectExpr(f"{code} AS code")
+        sample = codes.sample(min(SAMPLE_BYTES / max(estimated_bytes(codes), 1), 1.0), seed=0)
+        counts = sample.rollup("code").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+        least = max(max((n for _, n in counts), default=0) / partitions / 2, MIN_SIGHTINGS)
+        return [value for value, n in counts if value is not None and n >= least]
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    salting: Salting | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` for `rows` whose keys may be hot.
 
     A lookup within the session's broadcast threshold is broadcast, and `rows` isn't shuffled.
-    Beyond it both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+    Beyond it both sides are shuffled. The hottest keys are then salted, if `salting` is given,
+    and adaptive execution splits any partition that is still too large.
 
     Spark declines that split if a side arrives partitioned by the key, as an aggregate does, or
     if a later step could reuse the join's partitioning. Null-safe equality hashes a derived key
@@ -28,15 +78,18 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
+    sides = {"many": [*keys, *rows.columns]}
+    if how in ("inner", "left"):
+        sides["one"] = lookup.columns
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
     same_key = " AND ".join(f"many.`{key}` <=> one.`{key}`" for key in keys)
+    lookup = lookup.where(has_key)
     if how in ("inner", "left_semi"):
         rows = rows.where(has_key)
-    joined = rows.alias("many").join(lookup.where(has_key).alias("one"), F.expr(same_key), how)
-    sides = {"many": [*keys, *rows.columns]}
-    if how in ("inner", "left"):
-        sides["one"] = lookup.columns
-    return merge_columns(joined, sides)
+    if salting:
+        rows, lookup = salting.apply(rows, lookup, keys)
+        same_key += " AND many._salt = one._salt"
+    return merge_columns(rows.alias("many").join(lookup.alias("one"), F.expr(same_key), how), sides)
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -69,7 +69,12 @@ def with_stored_version(changes: DataFrame, stored: DataFrame, key: str) -> Data
 def failed_names(checks: dict[str, str]) -> str:
     """SQL for the names, ascending, whose SQL condition is false."""
     failed = (f"CASE WHEN NOT ({checks[name]}) THEN '{name}' END" for name in sorted(checks))
-    return f"array_compact(CAST(array({', '.join(failed)}) AS array<string>))"
+    return f"array_remove(split(concat_ws(' ', {', '.join(failed) or 'NULL'}), ' '), '')"
+
+
+def as_set(items: str) -> str:
+    """SQL for the form in which a list is published: distinct, ascending, and null if empty."""
+    return f"CASE WHEN size({items}) > 0 THEN sort_array(array_distinct({items})) END"
 
 
 def _coerced(field: Field, actual: str) -> str:
@@ -80,7 +85,7 @@ def _coerced(field: Field, actual: str) -> str:
         return _coerced_value(column, actual, field.type)
     items, item_type = _as_list(column, actual)
     values = f"transform({items}, item -> {_coerced_value('item', item_type, field.type)})"
-    return f"nullif(sort_array(array_distinct(array_compact({values}))), array())"
+    return as_set(f"array_compact({values})")
 
 
 def _fits(field: Field, actual: str) -> str | None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.functions import text
 from linked_facets.operators.frames import computed_once
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def find_mentions(
     the offsets of its terms, and there are few shapes. Where a name could start, the text's terms
     are read off at each shape's offsets, and that whole phrase is looked up.
     """
-    dictionary = materialize(_phrases(names, owner, name, analyzer))
+    dictionary = materialize(_dictionary(names, owner, name, analyzer))
     shapes = dictionary.groupBy("term").agg(F.expr("collect_set(shape) AS shapes"))
     analyzed = materialize(
         texts.where(F.isnotnull(field)).select(key, analyzer(field).alias("slots"))
@@ -33,16 +33,13 @@ def find_mentions(
 
     words = analyzed.selectExpr(f"`{key}`", "posexplode(slots) AS (start, term)")
     openings = (
-        lookup_join(words, shapes, "term")
+        lookup_join(words, shapes, "term", salting=Salting(words, key))
         .groupBy(key)
         .agg(F.expr("collect_list(struct(start, shapes)) AS openings"))
     )
-    candidates = (
-        analyzed.join(openings, key)
-        .selectExpr(f"`{key}`", "slots", "inline(openings)")
-        .selectExpr(
-            f"`{key}`", "start", f"explode(transform(shapes, shape -> {_PHRASE})) AS phrase"
-        )
+    tries = f"transform(o.shapes, shape -> struct(o.start, {_phrase('o.start')} AS phrase))"
+    candidates = analyzed.join(openings, key).selectExpr(
+        f"`{key}`", f"inline(flatten(transform(openings, o -> {tries})))"
     )
     # Starts are gathered first, so that a name shared by many owners is joined once per text.
     found = candidates.groupBy(key, "phrase").agg(F.expr("collect_list(start) AS starts"))
@@ -52,11 +49,13 @@ def find_mentions(
     )
 
 
-# The terms of `slots` at the offsets of `shape` from `start`, as in '0 inhibitor 2 kinase'.
-_PHRASE = "array_join(transform(shape, at -> concat(at, ' ', get(slots, start + at))), ' ', '-')"
+def _phrase(start: str) -> str:
+    """SQL for the terms of `slots` at the offsets of `shape`, as in '0 inhibitor 2 kinase'."""
+    placed = f"transform(shape, at -> concat(at, ' ', get(slots, {start} + at)))"
+    return f"array_join({placed}, ' ', '-')"
 
 
-def _phrases(names: DataFrame, owner: str, name: str, analyzer: text.Analyzer) -> DataFrame:
+def _dictionary(names: DataFrame, owner: str, name: str, analyzer: text.Analyzer) -> DataFrame:
     """The distinct names that have terms: their first `term`, `shape` and `phrase`."""
     analyzed = computed_once(names.select(owner, name), "slots", analyzer(name))
     placed = analyzed.withColumn("places", text.term_positions("slots").cast("array<int>"))
@@ -64,6 +63,8 @@ def _phrases(names: DataFrame, owner: str, name: str, analyzer: text.Analyzer) -
         placed.where("size(places) > 0")
         .selectExpr("*", "get(places, 0) AS start")
         .selectExpr("*", "transform(places, place -> place - start) AS shape")
-        .selectExpr(f"`{owner}`", "get(slots, start) AS term", "shape", f"{_PHRASE} AS phrase")
+        .selectExpr(
+            f"`{owner}`", "get(slots, start) AS term", "shape", f"{_phrase('start')} AS phrase"
+        )
         .distinct()
     )

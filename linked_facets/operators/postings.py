@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linked_facets.functions import text
 from linked_facets.functions.values import any_of
 from linked_facets.operators.frames import computed_once
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.ranking import top_rows
 from linked_facets.sources.scratch import materialize_observed
 from linked_facets.sources.store import StoredTable
@@ -20,17 +20,30 @@ SCORE_DECIMALS = 9
 def term_postings(
     df: DataFrame, key: str, field: str, analyzer: text.Analyzer = text.english
 ) -> DataFrame:
-    """One row per term and document, with `tf`, `positions` and `field_length`."""
-    analyzed = df.select(key, analyzer(field).alias("_slots")).selectExpr(
-        "*", "bigint(size(array_compact(_slots))) AS field_length"
-    )
-    tokens = analyzed.selectExpr(
-        f"`{key}`", "field_length", "posexplode_outer(_slots) AS (position, term)"
-    ).where("term IS NOT NULL")
-    postings = tokens.groupBy("term", key, "field_length").agg(
-        F.expr("count(*) AS tf"), F.expr("sort_array(collect_list(bigint(position))) AS positions")
+    """One row per term and document, with `tf`, `positions` and `field_length`.
+
+    A document's terms are sorted and cut into runs within its own row, so nothing is shuffled.
+    """
+    placed = "transform(slots, (term, at) -> struct(term, bigint(at) AS at))"
+    last = "nvl(get(starts, run + 1), size(tokens)) - 1"
+    positions = f"transform(sequence(start, {last}), i -> tokens[i].at)"
+    return (
+        df.select(F.col(key).alias("key"), analyzer(field).alias("slots"))
+        .selectExpr("key", f"sort_array(filter({placed}, t -> t.term IS NOT NULL)) AS tokens")
+        .selectExpr(
+            "*",
+            "array_compact(transform(tokens, (t, i) -> "
+            "if(t.term = get(tokens, i - 1).term, NULL, i))) AS starts",
+        )
+        .selectExpr(
+            "key",
+            "inline(transform(starts, (start, run) -> struct(tokens[start].term AS term, "
+            f"{positions} AS positions, bigint(size(tokens)) AS field_length)))",
+        )
+        .selectExpr(
+            "term", f"key AS `{key}`", "bigint(size(positions)) AS tf", "positions", "field_length"
+        )
     )
-    return postings.select("term", key, "tf", "positions", "field_length")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -40,9 +53,10 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     )
 
 
-def with_doc_freq(postings: DataFrame) -> DataFrame:
-    """Add to each posting the number of documents that hold its term."""
-    return lookup_join(postings, term_statistics(postings).select("term", "doc_freq"), "term")
+def with_doc_freq(postings: DataFrame, key: str) -> DataFrame:
+    """Add to each stored posting the number of documents that hold its term."""
+    frequencies = term_statistics(postings).select("term", "doc_freq")
+    return lookup_join(postings, frequencies, "term", salting=Salting(postings, key))
 
 
 def ranked_search(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.operators.facets import one_row_per_value
 from linked_facets.operators.frames import union_all
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.schema import CollectionSpec, Relation
 
 
@@ -24,8 +24,9 @@ def related_filter(
     """
     if relation.left_is_list:
         return related_filter_multi(df, other, relation, negate)
-    wanted = _link_values(other, relation)
-    kept = lookup_join(df, wanted, relation.left_key, "left_anti" if negate else "left_semi")
+    key, how = relation.left.key, "left_anti" if negate else "left_semi"
+    salting = None if relation.left_key == key else Salting(df, key)
+    kept = lookup_join(df, _link_values(other, relation), relation.left_key, how, salting)
     return kept.selectExpr(*(f"`{column}`" for column in df.columns))
 
 
@@ -69,12 +70,15 @@ def related_counts(selection: DataFrame, neighbours: Mapping[Relation, DataFrame
         if relation.left_key == relation.left.key:
             sides.reverse()
         (n_linking, linking, outward), (n_named, named, _) = sides
-        links = matching_links(linking, named, outward)
-        documents = f"DISTINCT `{outward.left.key}`" if outward.left_is_list else "*"
-        return links.selectExpr(
-            f"'{relation.right.name}' AS collection",
-            f"count({documents}) AS {n_linking}",
-            f"count(DISTINCT `{outward.left_key}`) AS {n_named}",
+        if outward.left_is_list:
+            links = matching_links(linking, named, outward)
+            totals = f"count(DISTINCT `{outward.left.key}`)", f"count(DISTINCT `{outward.left_key}`)"
+        else:
+            tallies = linking.groupBy(outward.left_key).count()
+            links = tallies.join(_link_values(named, outward), outward.left_key, "left_semi")
+            totals = "nvl(sum(count), 0)", "count(*)"
+        return links.selectExpr(f"'{relation.right.name}'", *totals).toDF(
+            "collection", n_linking, n_named
         )
 
     counts = union_all(count(relation, neighbour) for relation, neighbour in neighbours.items())

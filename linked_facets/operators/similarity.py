@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import materialize
 
 # The sets that have one item in their prefix are spread over tasks in tiles of about this many.
@@ -79,7 +79,7 @@ def _with_prefixes(members: DataFrame, min_jaccard: Fraction, min_shared: int) -
     items stay together, so a set is ranked by its few distinct frequencies and never item by item.
     """
     frequencies = members.groupBy("item").agg(F.expr("count(*) AS freq"))
-    entries = lookup_join(members, frequencies, "item")
+    entries = lookup_join(members, frequencies, "item", salting=Salting(members, "owner"))
     of_owner = Window.partitionBy("owner")
     tiers = (
         entries.groupBy("owner", "freq")
@@ -97,7 +97,8 @@ def _with_prefixes(members: DataFrame, min_jaccard: Fraction, min_shared: int) -
         F.expr(f"{cut(min_jaccard)} AS long"),
         F.expr(f"{cut(2 * min_jaccard / (1 + min_jaccard))} AS short"),
     )
-    return materialize(lookup_join(entries.where("freq > 1"), cuts, "owner"))
+    shared = entries.where("freq > 1")
+    return materialize(lookup_join(shared, cuts, "owner", salting=Salting(members, "item")))
 
 
 def _prefix_overlaps(entries: DataFrame, min_jaccard: Fraction, sets_per_tile: int) -> DataFrame:

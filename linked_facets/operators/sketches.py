@@ -81,8 +81,10 @@ def frequent_terms(
     if not 0 < max_error < min_share <= 1:
         raise ValueError("the shares must satisfy 0 < max_error < min_share <= 1")
     terms = df.select(F.posexplode(text.distinct_terms(field, analyzer)).alias("place", "term"))
+    # One row without a term makes sure that there is a sketch to merge, even of no texts.
     partial = (
-        terms.withColumn("merger", F.expr(f"pmod(spark_partition_id(), {MERGE_GROUPS})"))
+        terms.unionByName(df.sparkSession.sql("SELECT -1 AS place, string(NULL) AS term"))
+        .withColumn("merger", F.expr(f"pmod(spark_partition_id(), {MERGE_GROUPS})"))
         .groupBy("merger")
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {tracked:d}) AS sketch"),
@@ -90,7 +92,7 @@ def frequent_terms(
             F.expr("count(*) AS seen"),
         )
     )
-    is_frequent = f"count / documents >= {float(min_share)!r}D"
+    is_frequent = f"count / greatest(documents, 1) >= {float(min_share)!r}D"
     summary = (
         partial.selectExpr(
             f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {tracked:d}) AS top",
@@ -108,6 +110,6 @@ def frequent_terms(
         counts = terms.groupBy("term").count()
     return (
         counts.selectExpr("*", f"{summary.documents}L AS documents")
-        .where(is_frequent)
+        .where(f"term IS NOT NULL AND {is_frequent}")
         .selectExpr("term", "count AS approx_n", "documents AS n_documents")
     )

@@ -21,6 +21,7 @@ from linked_facets.operators.mapping import (
     MALFORMED,
     MISSING_KEY,
     UNKNOWN_COLLECTION,
+    as_set,
     failed_names,
     keyed_load,
 )
@@ -52,7 +53,7 @@ def check_lines(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame:
 def accepted(checked: DataFrame, spec: CollectionSpec, *carried: str) -> DataFrame:
     """The typed documents of one collection's accepted lines, followed by `carried` columns."""
     fields = (
-        f"nullif(`{spec.name}`.`{field.name}`, array()) AS `{field.name}`"
+        f"{as_set(f'`{spec.name}`.`{field.name}`')} AS `{field.name}`"
         if field.is_list
         else f"`{spec.name}`.`{field.name}` AS `{field.name}`"
         for field in spec.fields
@@ -90,24 +91,23 @@ def infer_fields(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame
     'double', 'boolean' or 'object'. Strings and mixtures are 'keyword', and a field that is
     never filled is 'unknown'. Copies of a line count once.
     """
-    is_undeclared = " OR ".join(
-        f"(collection = '{spec.name}' AND field NOT IN ({', '.join(map(repr, spec.names))}))"
-        for spec in specs
-    )
-    fields = (
-        lines.where(F.col("collection").isin([spec.name for spec in specs]))
-        .selectExpr("*", f"explode({json_values.all_fields('line')}) AS (field, value)")
-        .where(is_undeclared)
+    names = " ".join(f"WHEN '{s.name}' THEN array({', '.join(map(repr, s.names))})" for s in specs)
+    is_undeclared = f"NOT array_contains(CASE collection {names} END, name)"
+    # Listing a line's names is much cheaper than reading its values, and mostly enough.
+    fields = lines.where(f"exists(json_object_keys(line), name -> {is_undeclared})").selectExpr(
+        "*",
+        f"explode(map_filter({json_values.all_fields('line')}, (name, _) -> {is_undeclared})) "
+        "AS (field, value)",
     )
     kind = json_values.kind("item", "from_json(line, 'map<string, string>')[field]")
+    items = "coalesce(try_cast(value AS array<variant>), array(value))"
     sightings = fields.selectExpr(
         "collection",
         "field",
         "line_no",
         "NOT is_variant_null(value) AS is_filled",
-        f"{json_values.is_array('value')} AS is_list",
-        f"array_distinct(array_compact(transform({json_values.items('value')}, item -> {kind})))"
-        " AS kinds",
+        "startswith(schema_of_variant(value), 'ARRAY') AS is_list",
+        f"array_distinct(array_compact(transform({items}, item -> {kind}))) AS kinds",
     ).distinct()
 
     def only(*kinds: str) -> str:
@@ -156,9 +156,8 @@ def _has_key(spec: CollectionSpec) -> str:
 def _misfits(spec: CollectionSpec) -> str:
     """A field doesn't fit if it has a value but none after conversion."""
     checks = {
-        field.name: f"{_typed(spec)}.`{field.name}` IS NOT NULL OR "
-        f"NOT {json_values.is_filled(f'{_raw(spec)}.`{field.name}`', field)}"
-        for field in spec.fields
+        name: f"{_typed(spec)}.`{name}` IS NOT NULL OR {_raw(spec)}.`{name}` IS NULL"
+        for name in spec.names
     }
     return failed_names(checks)
 

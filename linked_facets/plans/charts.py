@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linked_facets.operators import facets, sketches
+from linked_facets.operators.denormalize import inner_lookup
 from linked_facets.operators.frames import spread, union_all
-from linked_facets.operators.joins import lookup_join
 from linked_facets.operators.mapping import year_to_date
 from linked_facets.plans.entities import molecules_view
 from linked_facets.sources.release import Source, open_release
@@ -113,9 +113,10 @@ def approx_related_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct molecules and papers per organism, per target type and overall."""
     release = open_release(spark, source)
     targets = release["target_dictionary"].select("tid", "organism", "target_type")
-    assays = lookup_join(release["assays"].select("assay_id", "tid"), targets, "tid")
+    assays = release["assays"].select("assay_id", "tid")
+    aimed = inner_lookup(assays, {"tid": targets}, salt_by="assay_id")
     counts = sketches.approx_distinct_facets(
-        lookup_join(release["activities"], assays, "assay_id"),
+        inner_lookup(release["activities"], {"assay_id": aimed}, salt_by="activity_id"),
         ["organism", "target_type"],
         {"approx_molecules": "molregno", "approx_papers": "doc_id"},
     )

@@ -91,7 +91,8 @@ def assays_view(tables: Tables, fields: Iterable[str] = ASSAYS.names) -> DataFra
         code: project(codes(tables, code), **{code: "code", label: "description"})
         for code, label in labels.items()
     }
-    return project(inner_lookup(tables["assays"], lookups), *ASSAYS.only(fields).names)
+    decoded = inner_lookup(tables["assays"], lookups, salt_by="assay_id")
+    return project(decoded, *ASSAYS.only(fields).names)
 
 
 def molecules_view(tables: Tables, fields: Iterable[str] = MOLECULES.names) -> DataFrame:
@@ -158,7 +159,7 @@ def records_with_sources(tables: Tables) -> DataFrame:
         src_short_name="code",
         compound_source_description="description",
     )
-    return left_lookup(records, sources, "src_id")
+    return left_lookup(records, {"src_id": sources}, salt_by="molregno")
 
 
 def molecule_papers(tables: Tables) -> DataFrame:

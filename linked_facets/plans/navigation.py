@@ -16,7 +16,7 @@ from linked_facets.catalog import (
 )
 from linked_facets.functions.values import is_year_sql
 from linked_facets.operators import relations
-from linked_facets.operators.denormalize import join_children, left_lookup, value_set
+from linked_facets.operators.denormalize import inner_lookup, join_children, value_set
 from linked_facets.operators.facets import box_plot
 from linked_facets.operators.filters import (
     Match,
@@ -55,7 +55,8 @@ def range_filter_activities(
         ],
     )
     papers = year_to_date(release["docs"].select("doc_id", "year"), ["year"])
-    dated = lookup_join(activities, range_filter(papers, "year", since, until), "doc_id")
+    in_range = range_filter(papers, "year", since, until)
+    dated = inner_lookup(activities, {"doc_id": in_range}, salt_by="activity_id")
     return dated.select("activity_id", "standard_type", "standard_value", "doc_id", "year")
 
 
@@ -195,7 +196,8 @@ def target_evidence_summary(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.expr("sum(n) AS n"), F.expr("sum(inactive) AS inactive"))
     )
     years = release["docs"].select("doc_id", "year").where(is_year_sql("year"))
-    molecules = lookup_join(activities, assays, "assay_id").select("tid", "molregno").distinct()
+    aimed = inner_lookup(activities, {"assay_id": assays}, salt_by="activity_id")
+    molecules = aimed.select("tid", "molregno").distinct()
 
     of_papers = {
         "n_activities": F.sum("n"),
@@ -207,7 +209,7 @@ def target_evidence_summary(spark: SparkSession, source: Source) -> DataFrame:
     children = [
         (assays, {"n_assays": F.count("assay_id")}),
         (molecules, {"n_molecules": F.count("molregno")}),
-        (left_lookup(papers, years, "doc_id"), of_papers),
+        (lookup_join(papers, years, "doc_id", "left"), of_papers),
     ]
     summary = join_children(release["target_dictionary"].select("tid"), children, "tid")
     counts = ["n_assays", "n_activities", "n_inactive", "n_molecules", "n_papers"]

@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linked_facets.operators.denormalize import inner_lookup
 from linked_facets.operators.filters import Range, Term, bool_filter
-from linked_facets.operators.joins import lookup_join
 from linked_facets.operators.quantiles import exact_quantiles
 from linked_facets.operators.ranking import top_per_group
 from linked_facets.operators.similarity import similar_sets
@@ -33,7 +33,8 @@ def measurements(release: Release) -> DataFrame:
     """The exact concentrations that have a molecule and, through their assay, a target."""
     activities = exact_concentrations(release["activities"]).where("molregno IS NOT NULL")
     assays = release["assays"].select("assay_id", "tid").where("tid IS NOT NULL")
-    return lookup_join(activities, assays, "assay_id").select(*PAIR, "assay_id", "standard_value")
+    aimed = inner_lookup(activities, {"assay_id": assays}, salt_by="activity_id")
+    return aimed.select(*PAIR, "assay_id", "standard_value")
 
 
 def potencies(release: Release) -> DataFrame:

@@ -17,7 +17,7 @@ from linked_facets.models.text_classifier import classify_text
 from linked_facets.models.topics import find_topics
 from linked_facets.operators.denormalize import left_lookup
 from linked_facets.operators.frames import spread
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.neighbours import nearest_neighbours
 from linked_facets.operators.quantiles import exact_quantiles
 from linked_facets.operators.scaling import standardize
@@ -69,8 +69,10 @@ def predict_inactive(spark: SparkSession, source: Source, output: str | None = N
     """
     release = open_release(spark, source)
     activities = activities_view(release, ["molregno", "assay_id", "standard_type", "inactive"])
-    rows = left_lookup(activities, release["assays"].select("assay_id", "tid"), "assay_id")
-    rows = _hold_out(lookup_join(rows, _predictors(release), "molregno"), "molregno", "inactive")
+    assays, salting = release["assays"].select("assay_id", "tid"), Salting(activities, "activity_id")
+    rows = lookup_join(activities, assays, "assay_id", "left", salting)
+    rows = lookup_join(rows, _predictors(release), "molregno", "inner", salting)
+    rows = _hold_out(rows, "molregno", "inactive")
     scored = predict_probability(
         rows, "label", PREDICTORS, {"tid": 8, "standard_type": 40}, "p_inactive"
     )
@@ -87,7 +89,7 @@ def classify_assay_type(
     """Learn the assay type from descriptions, to propose one where the import finds none."""
     release = open_release(spark, source)
     types = codes(release, "assay_type").selectExpr("code AS assay_type", "code AS known_type")
-    assays = left_lookup(spread(release["assays"]), types, "assay_type")
+    assays = left_lookup(spread(release["assays"]), {"assay_type": types}, salt_by="assay_id")
     assays = _hold_out(assays, "assay_id", "known_type")
     predicted = classify_text(assays, "assay_id", "description", "label", "predicted_type")
     return _store_with_quality(
@@ -102,7 +104,7 @@ def predict_potency(spark: SparkSession, source: Source, output: str | None = No
     release = open_release(spark, source)
     pairs = exact_quantiles(potencies(release), "potency", PAIR, {"potency": 0.5})
     pairs = _hold_out(pairs, f"molregno % {HOLD_OUT_EVERY} + tid % {HOLD_OUT_EVERY}", "potency")
-    rows = left_lookup(pairs, _predictors(release), "molregno")
+    rows = lookup_join(pairs, _predictors(release), "molregno", "left")
     scored = predict_number(rows, "label", PREDICTORS, {"tid": 2, "molregno": 3}, "predicted")
     return _store_with_quality(
         Warehouse(spark, output).table("potency_predictions", PAIR),

@@ -189,10 +189,13 @@ def activity_wide_table(
     assays = project(release["assays"], "assay_id", "assay_type", "confidence_score", "tid")
     papers = project(release["docs"], "doc_id", "journal", "year")
 
-    wide = left_lookup(project(release["activities"], *own), papers, "doc_id")
-    wide = left_lookup(wide, molecules, "molregno")
     # Targets are joined to the assays, which are far fewer than the activities.
-    wide = left_lookup(wide, left_lookup(assays, targets, "tid"), "assay_id")
+    aimed = left_lookup(assays, {"tid": targets}, salt_by="assay_id")
+    wide = left_lookup(
+        project(release["activities"], *own),
+        {"doc_id": papers, "molregno": molecules, "assay_id": aimed},
+        salt_by="activity_id",
+    )
     added = [name for side in (molecules, assays, targets, papers) for name in side.columns[1:]]
 
     table = Warehouse(spark, output).table("activity_wide", ["activity_id"])

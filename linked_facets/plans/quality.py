@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linked_facets.catalog import COLLECTIONS, RELATIONS
 from linked_facets.operators import profiles
 from linked_facets.operators.facets import plottable
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.quantiles import exact_quantiles
 from linked_facets.operators.relations import audit_relations
 from linked_facets.plans.charts import MEASURE
@@ -60,7 +60,7 @@ def activity_outliers(spark: SparkSession, source: Source, whisker: float = 1.5)
         f"q3 + {float(whisker)!r}D * (q3 - q1) AS high",
     )
     return (
-        lookup_join(measured, materialize(fences), MEASURE)
+        lookup_join(measured, materialize(fences), MEASURE, salting=Salting(measured, "activity_id"))
         .where(f"low - x > {FENCE_TOLERANCE} OR x - high > {FENCE_TOLERANCE}")
         .selectExpr(
             "activity_id",

@@ -136,7 +136,8 @@ def upsert_activities(spark: SparkSession, source: str, output: str | None = Non
     ).selectExpr("activity_id", "if(old IS NULL, 'added', 'replaced') AS outcome")
 
     table.upsert(changes)
-    return table.read().join(outcomes, "activity_id", "left").fillna("kept", ["outcome"])
+    merged = table.read().join(materialize(outcomes), "activity_id", "left")
+    return merged.fillna("kept", ["outcome"])
 
 
 def staged_activity_changes(spark: SparkSession, source: str) -> DataFrame:

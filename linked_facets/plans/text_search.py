@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linked_facets.catalog import COLLECTIONS, PAPERS, ROOT_TABLES
+from linked_facets.catalog import COLLECTIONS, PAPERS, ROOT_TABLES, SOURCE_TABLES
 from linked_facets.functions import text
+from linked_facets.functions.values import any_of
 from linked_facets.operators.denormalize import group_set
 from linked_facets.operators.filters import Match, phrase_match, text_match
 from linked_facets.operators.frames import computed_once, spread, union_all
@@ -60,7 +61,7 @@ def build_term_postings(
     """Store the inverted index of the abstracts: which term is in which paper, how often, where."""
     index = abstract_index(Warehouse(spark, output))
     index.build(_papers(open_release(spark, source)))
-    return with_doc_freq(index.postings())
+    return with_doc_freq(index.postings(), "doc_id")
 
 
 def update_term_postings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -95,11 +96,12 @@ def search_all_collections(
     release = open_release(spark, source)
 
     def search(spec: CollectionSpec) -> DataFrame:
-        rows = release[ROOT_TABLES[spec.name]]
+        table = ROOT_TABLES[spec.name]
+        texts = [field for field in SOURCE_TABLES[table] if field.type in ANALYZERS]
+        rows = release[table].where(any_of(F.isnotnull(field.name) for field in texts))
         hits = [
             F.when(Match(f.name, query, analyzer=ANALYZERS[f.type]).condition(rows), f.name)
-            for f in spec.only(rows.columns).fields
-            if f.type in ANALYZERS
+            for f in texts
         ]
         found = computed_once(rows, "fields", F.sort_array(F.array_compact(F.array(*hits))))
         return found.where("size(fields) > 0").selectExpr(

@@ -23,6 +23,11 @@ class FieldType(StrEnum):
         """The Spark type of a published value."""
         return _SQL_TYPES.get(self, "string")
 
+    @property
+    def is_text(self) -> bool:
+        """Whether values are strings."""
+        return self.sql == "string"
+
     @property
     def source_sql(self) -> str:
         """The Spark type of a value in a source table, where a year is still a number."""

@@ -53,8 +53,10 @@ def read_sqlite_tables(
     )
     if missing := [name for name in tables if not n_splits[name]]:
         raise ValueError(f"no database file in {location} has the table {', '.join(missing)}")
+    # Dealt out from one place, the splits go to a task each; the rows are then read in parallel.
     return {
         name: splits.where(F.col("name") == name)
+        .coalesce(1)
         .repartition(n_splits[name])
         .mapInArrow(partial(_read_splits, columns=columns), _ddl(columns))
         for name, columns in tables.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.operators import denormalize
 from linked_facets.operators.frames import small_table
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.ranking import number_rows, table_page, top_per_group
 from linked_facets.plans.entities import activities_view, molecules_view, target_view
 from linked_facets.sources.release import Release
@@ -99,6 +99,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_and_loses_no_row(spark, as_if_large, how):
+    many = spark.range(9000).selectExpr("element_at(array(0, NULL, id), int(id % 3 + 1)) key", "id")
+    one = spark.range(0, 9000, 2).selectExpr("int(id) AS key", "-id AS label")
+    with settings(spark, {"spark.sql.shuffle.partitions": "10"}):
+        joined = lookup_join(many, one, "key", how, Salting(many, "id"))
+        assert_rows(joined, many.join(one, "key", how))
+        sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 5
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(spark):
     frame = spark.range(100).selectExpr("id % 2 AS side", "id")
     best = top_per_group(frame, ["side"], [F.desc("id")], 2)
