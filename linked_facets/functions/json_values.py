@@ -38,26 +38,37 @@ def all_fields(line: str) -> str:
 
 
 def converted(raw: str, field: Field, line: str) -> str:
-    """A raw value as the field's type; null if it is null or doesn't fit.
+    """A raw single value as the field's type; null if it is null or doesn't fit."""
+    is_string = _was_string(field, line)
+    if field.type is FieldType.BOOLEAN:
+        is_string = f"if({may_quote(line, raw)}, {is_string}, false)"
+    return _converted_text(raw, field.type, is_string)
 
-    A list comes out as its non-null items in their order, and may be empty.
+
+def converted_list(raw: str, field: Field, line: str, may_quote_bracket: str) -> str:
+    """A raw value or array as its non-null items; null if it is null or doesn't fit.
+
+    `may_quote_bracket` is `may_quote(line, "'['")`, worked out once for all lists of a line.
     """
-    is_string = _was_string(raw, field, line)
-    value = _converted_text(raw, field.type, is_string)
-    if not field.is_list:
-        return value
     # Whether an item was a string is settled for the whole array at once, by its spelling.
-    item = _converted_text("item", field.type, str(field.type.is_text))
+    item = _converted_text("item", field.type, is_string=str(field.type.is_text))
     items = f"transform(array_compact(from_json({raw}, 'array<string>')), item -> {item})"
     if field.type.is_text:
         items = f"CASE WHEN {raw} RLIKE r'^{_ARRAY_OF_TEXT}' THEN {items} END"
     elif field.type is FieldType.BOOLEAN:
         items = f"""CASE WHEN NOT contains({raw}, '"') THEN {items} END"""
-    found = f"if(startswith({raw}, '[') AND NOT {is_string}, {items}, array({value}))"
+    is_string = f"if({may_quote_bracket}, {_was_string(field, line)}, false)"
+    one_item = f"array({converted(raw, field, line)})"
+    found = f"if(startswith({raw}, '[') AND NOT {is_string}, {items}, {one_item})"
     whole = _bind(found, "found", "CASE WHEN forall(found, x -> x IS NOT NULL) THEN found END")
     return f"CASE WHEN {raw} IS NOT NULL THEN {whole} END"
 
 
+def may_quote(line: str, start: str) -> str:
+    """A quick test that is true if any string in the line starts with this ASCII text."""
+    return rf"""(contains({line}, '"' || {start}) OR {line} RLIKE r'\\u00[2-7]')"""
+
+
 def kind(variant: str, spelling: str) -> str:
     """One of 'long', 'double', 'boolean', 'object' and 'keyword'; null for JSON null.
 
@@ -87,14 +98,13 @@ def _single_object(line: str, object_type: str) -> str:
     return _bind(parsed, "parsed", f"CASE WHEN {is_whole} THEN parsed.pair[0] END")
 
 
-def _was_string(raw: str, field: Field, line: str) -> str:
+def _was_string(field: Field, line: str) -> str:
     """Whether raw text such as 1.5 or [1] was written as a JSON string.
 
-    That takes a second parse, but only of the few lines in which some string starts that way.
+    That takes a second parse, so it is asked only where nothing else can tell.
     """
-    could_be = f"""contains({line}, '"' || left({raw}, 1)) OR contains({line}, r'"\\u00')"""
-    read_again = f"from_json({line}, '`{field.name}` variant', {_STRICT}).`{field.name}`"
-    return f"if({could_be}, schema_of_variant({read_again}) <=> 'STRING', false)"
+    read_again = f"from_json({line}, '`{field.name}` variant').`{field.name}`"
+    return f"schema_of_variant({read_again}) <=> 'STRING'"
 
 
 def _converted_text(text: str, field_type: FieldType, is_string: str) -> str:

@@ -1,15 +1,25 @@
-"""Multinomial naive Bayes as joins and aggregations, so the vocabulary may be of any size."""
+"""Naive Bayes as joins and aggregations, so the vocabulary may be of any size.
+
+Most words say nothing about the class, and their chance imbalances would drown those that do. A
+term therefore counts only if a likelihood-ratio test finds it unevenly spread over the classes.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linked_facets.functions import text
 from linked_facets.operators.joins import Salting, lookup_join
-from linked_facets.sources.scratch import materialize, materialize_counted
+from linked_facets.sources.scratch import materialize
 
-# Every term carries one count per class, so classes have to be few.
+# Every term carries one weight per class, so classes have to be few.
 MAX_CLASSES = 100
-# Log-likelihoods are added as integers in these units, so no order of adding can change a tie.
+# A term's test statistic must exceed its expectation by this many standard deviations.
+SIGNIFICANCE = 3
+# Each term is credited with this many more texts, spread over the classes like all texts.
+SMOOTHING = 5
+# Logarithms are added as integers in these units, so no order of adding can change a tie.
 _SCALE = 1_000_000
 
 
@@ -23,36 +33,44 @@ def classify_text(
 ) -> DataFrame:
     """Predict a class for each unique `key`, learning from the rows whose `label` isn't null.
 
-    A text without any known term gets the most frequent class. `out` is null only if there is
+    A text without any telling term gets the most frequent class. `out` is null only if there is
     nothing to learn from.
     """
     analyzed = text.distinct_terms(field, analyzer).alias("terms")
     documents = materialize(df.select(key, F.col(label).alias("label"), analyzed))
     labelled = documents.where("label IS NOT NULL")
-    classes = (
-        labelled.groupBy("label")
-        .agg(F.expr("count(*) AS documents"), F.expr("nvl(sum(array_size(terms)), 0) AS terms"))
-        .orderBy(F.desc("documents"), "label")
-        .take(MAX_CLASSES + 1)
-    )
-    if len(classes) > MAX_CLASSES:
+    sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES + 1)
+    if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    if not classes:
+    if not sizes:
         return documents.select(key, F.col("label").alias(out))
+    shares = {name: size / sum(n for _, n in sizes) for name, size in sizes}
 
-    counts, vocabulary = materialize_counted(
+    terms = documents.selectExpr(f"`{key}`", "explode_outer(terms) AS term")
+    weighted = lookup_join(terms, _weights(labelled, shares), "term", "left", Salting(terms, key))
+    scores = ", ".join(
+        f"{int(_SCALE * math.log(share))} + nvl(sum(w{i}), 0)"
+        for i, share in enumerate(shares.values())
+    )
+    best = F.element_at(F.lit(list(shares)), F.expr("int(array_position(s, array_max(s)))"))
+    return weighted.groupBy(key).agg(F.expr(f"array({scores}) AS s")).select(key, best.alias(out))
+
+
+def _weights(labelled: DataFrame, shares: dict) -> DataFrame:
+    """For each telling `term`, how much more likely it makes the nth class, as `w<n>`."""
+    counts = (
         labelled.selectExpr("label", "explode(terms) AS term")
         .groupBy("term")
-        .agg(*(F.count_if(F.col("label") == c.label).alias(f"n{i}") for i, c in enumerate(classes)))
+        .agg(
+            F.expr("count(*) AS n"),
+            *(F.count_if(F.col("label") == name).alias(f"n{i}") for i, name in enumerate(shares)),
+        )
     )
-    scores = ", ".join(
-        f"bigint({_SCALE} * ln({c.documents})) + "
-        f"nvl(sum(bigint({_SCALE} * ln((n{i} + 1) / {c.terms + max(vocabulary, 1)}))), 0)"
-        for i, c in enumerate(classes)
-    )
-    terms = documents.selectExpr(f"`{key}`", "explode_outer(terms) AS term")
-    scored = lookup_join(terms, counts, "term", "left", Salting(terms, key)).groupBy(key)
-    best = F.expr("int(array_position(scores, array_max(scores)))")
-    return scored.agg(F.expr(f"array({scores}) AS scores")).select(
-        key, F.element_at(F.lit([c.label for c in classes]), best).alias(out)
+    numbered, freedom = list(enumerate(shares.values())), len(shares) - 1
+    surprise = " + ".join(f"2 * n{i} * ln(greatest(n{i}, 1) / (n * {p!r}D))" for i, p in numbered)
+    telling = counts.where(f"{surprise} > {freedom + SIGNIFICANCE * math.sqrt(2 * freedom)}")
+    weights = (
+        f"bigint({_SCALE} * ln((n{i} / {p!r}D + {SMOOTHING}) / (n + {SMOOTHING}))) AS w{i}"
+        for i, p in numbered
     )
+    return materialize(telling.selectExpr("term", *weights))

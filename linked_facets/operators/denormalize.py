@@ -54,7 +54,8 @@ def extend_entity(parent: DataFrame, extensions: Iterable[DataFrame], key: str)
 
 def join_rollup(parent: DataFrame, child: DataFrame, key: str, columns: Aggregates) -> DataFrame:
     """Attach aggregates over each parent's child rows; they are null without such rows."""
-    rollup = child.groupBy(key).agg(*(value.alias(name) for name, value in columns.items()))
+    owned = child.where(f"`{key}` IS NOT NULL")
+    rollup = owned.groupBy(key).agg(*(value.alias(name) for name, value in columns.items()))
     return extend_entity(parent, [rollup], key)
 
 
@@ -75,7 +76,8 @@ def bridge_rollup(
     `keys` are the bridge's columns for parent and child. Repeated child rows are merged first.
     """
     parent_key, child_key = keys
-    reached = lookup_join(bridge, group_set(child, [child_key], [column]), child_key)
+    owned = child.where(f"`{child_key}` IS NOT NULL")
+    reached = lookup_join(bridge, group_set(owned, [child_key], [column]), child_key)
     values = reached.select(parent_key, F.explode_outer(column).alias(column))
     return join_rollup(parent, values, parent_key, {column: value_set(column)})
 

@@ -7,7 +7,7 @@ before the shuffle, so a dominant value costs no more than a rare one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -63,8 +63,9 @@ def percent_facet(df: DataFrame, groups: Sequence[str], series: str) -> DataFram
     rows = df.select(*groups, series)
     for field in (*groups, series):
         rows = one_row_per_value(rows, field)
-    bar = F.sum("n").over(Window.partitionBy(*groups))
-    return _count(rows, *groups, series).withColumn("share", F.col("n") / bar)
+    counts = _count(rows, *groups, series)
+    bars = counts.groupBy(*groups).agg(F.expr("sum(n) AS _bar"))
+    return lookup_join(counts, bars, groups).selectExpr("*", "n / _bar AS share").drop("_bar")
 
 
 def year_histogram(df: DataFrame, field: str) -> DataFrame:

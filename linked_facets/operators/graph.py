@@ -38,25 +38,37 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     Repeated edges count once, and the scores add up to 1.
     """
-    arcs = _arcs(edges)
-    nodes, n_nodes = materialize_counted(arcs.groupBy("node").agg(F.expr("count(*) AS degree")))
+    named_arcs = _arcs(edges)
+    # Nodes are numbered once, so that the iterations move integers whatever a node's name is.
+    degrees = named_arcs.groupBy("node").agg(F.expr("count(*) AS degree"))
+    nodes, n_nodes = materialize_counted(degrees.withColumn("id", F.monotonically_increasing_id()))
+    arcs = _numbered(named_arcs, nodes)
+    salting = Salting(arcs, "receiver")
+
     even_share = 1 / max(n_nodes, 1)
     score = f"{(1 - damping) * even_share!r}D + {float(damping)!r}D * sum(share) AS score"
-
-    salting = Salting(arcs, "neighbour")
-    scores = nodes.selectExpr("*", f"{even_share!r}D AS score")
+    scores = nodes.selectExpr("id", "degree", f"{even_share!r}D AS score")
     for iteration in range(1, iterations + 1):
-        shares = scores.selectExpr("node", "score / degree AS share")
-        received = lookup_join(arcs, shares, "node", salting=salting)
-        scores = received.groupBy(F.expr("neighbour AS node")).agg(
+        shares = scores.selectExpr("id", "score / degree AS share")
+        received = lookup_join(arcs, shares, "id", salting=salting)
+        scores = received.groupBy(F.expr("receiver AS id")).agg(
             F.expr("count(*) AS degree"), F.expr(score)
         )
-        if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:
+        if iteration % ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
-    return scores
+    return nodes.join(scores.drop("degree"), "id").select("node", "degree", "score")
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
     """Every distinct edge in both directions, stored because it is read again and again."""
     both_ways = "array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour))"
     return materialize(edges.selectExpr(f"inline({both_ways})").distinct())
+
+
+def _numbered(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The arcs as the `id` of their node and that of its neighbour, the `receiver`."""
+    senders = nodes.select("node", "id")
+    receivers = nodes.selectExpr("node AS neighbour", "id AS receiver")
+    sent = lookup_join(arcs, senders, "node", salting=Salting(arcs, "neighbour"))
+    both = lookup_join(sent, receivers, "neighbour", salting=Salting(arcs, "node"))
+    return materialize(both.select("id", "receiver"))

@@ -29,36 +29,50 @@ def per_column(df: DataFrame, rows: list[Mapping[str, str]]) -> DataFrame:
 def field_profiles(collections: Mapping[CollectionSpec, DataFrame]) -> DataFrame:
     """Per `collection` and `field`: `n_filled`, `n_values`, exact `n_distinct`, and the extremes.
 
-    Each collection is read once. Its values are grouped by field *and* value, so no task has to
-    hold the distinct values of a field.
+    Values are grouped by field *and* value, so no task has to hold the distinct values of a
+    field. The key is known to be unique, so its values are counted without being grouped.
     """
     values = union_all(_values(df, spec) for spec, df in collections.items())
-    distinct = values.groupBy("collection", "field", "whole", "fraction", "text").agg(
-        F.expr("sum(opens) AS documents"), F.expr("count(*) AS times")
-    )
-    # These rows make a field appear even if its collection is empty.
-    declared = ", ".join(f"('{s.name}', '{name}')" for s in collections for name in s.names)
-    fields = values.sparkSession.sql(f"SELECT * FROM VALUES {declared} AS t(collection, field)")
     finite = "coalesce(double(whole), if(abs(fraction) < double('Infinity'), fraction, NULL))"
+    of_values = values.groupBy("collection", "field", "whole", "fraction", "text").agg(
+        F.expr("sum(opens) AS n_filled"),
+        F.expr("count(*) AS n_values"),
+        F.expr("1L AS n_distinct"),
+        F.expr(f"{finite} AS min_value"),
+        F.expr(f"{finite} AS max_value"),
+    )
+    of_keys = (_key_profile(df, spec) for spec, df in collections.items())
     return (
-        union_all([distinct, fields], fill_missing=True)
+        union_all([of_values.drop("whole", "fraction", "text"), *of_keys])
         .groupBy("collection", "field")
         .agg(
-            F.expr("coalesce(sum(documents), 0) AS n_filled"),
-            F.expr("coalesce(sum(times), 0) AS n_values"),
-            F.expr("count(times) AS n_distinct"),
-            F.expr(f"min({finite}) AS min_value"),
-            F.expr(f"max({finite}) AS max_value"),
+            *(F.expr(f"nvl(sum({n}), 0) AS {n}") for n in ["n_filled", "n_values", "n_distinct"]),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
         )
     )
 
 
+def _key_profile(df: DataFrame, spec: CollectionSpec) -> DataFrame:
+    """The profile of the key, and a blank one for each other field, which may have no values."""
+    summary = df.selectExpr(
+        "struct(count(*) AS n_filled, count(*) AS n_values, count(*) AS n_distinct, "
+        f"double(min(`{spec.key}`)) AS min_value, double(max(`{spec.key}`)) AS max_value) AS key"
+    )
+    return (
+        summary.withColumn("field", F.expr(f"explode(array({', '.join(map(repr, spec.names))}))"))
+        .selectExpr("field", f"if(field = '{spec.key}', key, NULL) AS profile")
+        .selectExpr(f"'{spec.name}' AS collection", "field", "profile.*")
+    )
+
+
 def _values(df: DataFrame, spec: CollectionSpec) -> DataFrame:
     """One row per non-null value. `opens` is 1 for the first value of a document's field."""
-    single = ", ".join(_cell(f, f"`{f.name}`", "1") for f in spec.fields if not f.is_list)
+    fields = [field for field in spec.fields if field.name != spec.key]
+    single = ", ".join(_cell(f, f"`{f.name}`", "1") for f in fields if not f.is_list)
     many = (
         f"coalesce(transform(`{f.name}`, (item, at) -> {_cell(f, 'item', 'int(at = 0)')}), array())"
-        for f in spec.fields
+        for f in fields
         if f.is_list
     )
     cells = ", ".join([f"array({single})", *many])

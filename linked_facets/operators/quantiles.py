@@ -1,22 +1,20 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` gathers all distinct values of a group in one task. That is the fastest way
-for a small group and impossible for one that holds a third of a large table.
-
-For the large groups, histograms first narrow down *brackets*: short ranges of values that hold
-the wanted ranks. Each value outside the brackets is then moved to the edge of one. That keeps the
-order, and thus the values at the wanted ranks, but leaves `percentile` few distinct values.
+Sorting a group's values in one task is the fastest way for a small group, and impossible for one
+that holds a third of a large table. So the groups are counted first. For the large ones,
+histograms then narrow down *brackets*: short ranges of values that hold the wanted ranks, with
+the number of values below each. Only the values inside these brackets are gathered and sorted.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linked_facets.operators.joins import lookup_join
-from linked_facets.sources.scratch import materialize, materialize_counted, materialize_observed
+from linked_facets.sources.scratch import materialize_counted, materialize_observed
 
-# The most values that a group, or one bracket of a larger group, may bring to a task.
+# The most values that a small group, or one bracket of a large group, may bring to a task.
 MAX_VALUES = 250_000
 # The first histogram has this many cells for each doubling, whatever the range of the values.
 CELLS_PER_DOUBLING = 32
@@ -32,41 +30,43 @@ def exact_quantiles(
     max_values: int = MAX_VALUES,
     **aggregates: Column,
 ) -> DataFrame:
-    """One row per group with the named quantiles, interpolated linearly, and any `aggregates`.
+    """One row per group with any `aggregates`, and the named quantiles, interpolated linearly.
 
     Values must be finite and group columns not null. `df` is read twice if all groups are small,
     and otherwise once more per histogram; each histogram narrows a bracket some thousandfold.
     """
+    positions = {name: f"((_n - 1) * {float(share)!r}D)" for name, share in fractions.items()}
+    ranks = [f"{side}{position}" for position in positions.values() for side in ("floor", "ceil")]
+    totals = [F.expr("count(*) AS _n"), *(total.alias(name) for name, total in aggregates.items())]
+
     rows = df.withColumn("_x", F.expr(f"double(`{value}`)"))
     sizes = rows.groupBy(*by).agg(F.expr("count(*) AS _n"))
     large, n_large = materialize_counted(sizes.where(f"_n > {max_values:d}"))
     if n_large:
-        brackets = _brackets(rows.select(*by, "_x"), large, by, fractions.values(), max_values)
-        rows = _moved_to_brackets(rows, brackets, by)
+        brackets = _brackets(rows.select(*by, "_x"), large, by, ranks, max_values)
+        groups = _gather_in_brackets(rows, brackets, by, len(ranks), totals)
+        values = [_value_in_bracket(rank, f"_bracket{n}") for n, rank in enumerate(ranks)]
+    else:
+        groups = rows.groupBy(*by).agg(F.expr("sort_array(collect_list(_x)) AS _sorted"), *totals)
+        values = [f"_sorted[int({rank})]" for rank in ranks]
 
-    wanted = ", ".join(f"{float(fraction)!r}D" for fraction in fractions.values())
-    groups = rows.groupBy(*by).agg(
-        F.expr(f"percentile(_x, array({wanted})) AS _quantiles"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    found = groups.selectExpr("*", *(f"{sql} AS _value{n}" for n, sql in enumerate(values)))
+    quantiles = (
+        f"{_between(f'_value{2 * n}', f'_value{2 * n + 1}', f'({position} % 1)')} AS `{name}`"
+        for n, (name, position) in enumerate(positions.items())
     )
-    named = (f"_quantiles[{index}] AS `{name}`" for index, name in enumerate(fractions))
-    return groups.selectExpr("*", *named).drop("_quantiles")
+    return found.selectExpr(*(f"`{name}`" for name in [*by, *aggregates]), *quantiles)
+
+
+def _between(low: str, high: str, share: str) -> str:
+    return f"if({low} = {high}, {low}, (1 - {share}) * {low} + {share} * {high})"
 
 
 def _brackets(
-    values: DataFrame,
-    large: DataFrame,
-    by: Sequence[str],
-    fractions: Iterable[float],
-    max_values: int,
+    values: DataFrame, large: DataFrame, by: Sequence[str], ranks: list[str], max_values: int
 ) -> DataFrame:
-    """Ranges `_low` to `_high` that hold the wanted ranks and few distinct values."""
-    holds_wanted_rank = " OR ".join(
-        f"(_below <= ceil((_n - 1) * {float(p)!r}D) "
-        f"AND _below + _size > floor((_n - 1) * {float(p)!r}D))"
-        for p in fractions
-    )
-    is_too_wide = f"_size > {max_values:d} AND _low < _high"
+    """One row per large group, with the range that holds its nth wanted rank as `_bracket<n>`."""
+    holds = [f"(_below <= {rank} AND {rank} < _below + _size)" for rank in ranks]
     # Every finite double has a binary logarithm above -1100, so the sign orders the cells too.
     cell = f"if(_x = 0, 0, sign(_x) * floor((log2(abs(_x)) + 1100) * {CELLS_PER_DOUBLING}))"
     inside = lookup_join(values, large.selectExpr("*", "0L AS _below"), by)
@@ -77,24 +77,43 @@ def _brackets(
         )
         so_far = F.sum("_size").over(Window.partitionBy(*by, "_below").orderBy("_cell"))
         placed = cells.withColumn("_below", F.col("_below") + so_far - F.col("_size"))
-        brackets, found = materialize_observed(
-            placed.where(holds_wanted_rank).drop("_cell"),
-            too_wide=F.expr(f"count_if({is_too_wide})"),
+        wanted, found = materialize_observed(
+            placed.where(" OR ".join(holds)).drop("_cell"),
+            too_wide=F.expr(f"count_if(_size > {max_values:d} AND _low < _high)"),
         )
         if not found["too_wide"]:
-            return brackets
-        inside = lookup_join(values, brackets, by).where("_x >= _low AND _x <= _high")
+            break
+        inside = lookup_join(values, wanted, by).where("_x >= _low AND _x <= _high")
         cell = f"if(_low = _high, 0, floor((_x - _low) / (_high - _low) * {CELLS_PER_BRACKET}))"
 
+    return wanted.groupBy(*by).agg(
+        *(
+            F.expr(f"max(if({condition}, struct(_low, _high, _below), NULL)) AS _bracket{n}")
+            for n, condition in enumerate(holds)
+        )
+    )
+
+
+def _gather_in_brackets(
+    rows: DataFrame, brackets: DataFrame, by: Sequence[str], n_ranks: int, totals: list[Column]
+) -> DataFrame:
+    """Per group the totals, its brackets, and as `_sorted` the values that are still needed.
 
-def _moved_to_brackets(rows: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Move `_x` down to the nearest bracket, or up if there is none below. Small groups stay."""
-    edges = brackets.groupBy(*by).agg(
-        F.expr("min(_low) AS _floor"), F.expr("collect_list(struct(_low, _high)) AS _brackets")
+    These are all values of a small group, and none of a bracket that repeats a single value.
+    """
+    is_needed = " OR ".join(
+        f"(_x >= {b}._low AND _x <= {b}._high AND {b}._low < {b}._high)"
+        for b in (f"_bracket{n}" for n in range(n_ranks))
     )
-    moved = (
-        "aggregate(_brackets, _floor, "
-        "(best, b) -> if(b._low <= _x, greatest(best, least(_x, b._high)), best))"
+    needed = f"sort_array(collect_list(if(_bracket0 IS NULL OR {is_needed}, _x, NULL))) AS _sorted"
+    groups = lookup_join(rows, brackets, by, "left").groupBy(*by).agg(F.expr(needed), *totals)
+    return groups.join(brackets, list(by), "left")
+
+
+def _value_in_bracket(rank: str, bracket: str) -> str:
+    start = f"array_position(_sorted, {bracket}._low) - 1"
+    return (
+        f"CASE WHEN {bracket} IS NULL THEN _sorted[int({rank})] "
+        f"WHEN {bracket}._low = {bracket}._high THEN {bracket}._low "
+        f"ELSE _sorted[int({start} + {rank} - {bracket}._below)] END"
     )
-    joined = lookup_join(rows, materialize(edges), by, "left")
-    return joined.withColumn("_x", F.expr(f"coalesce({moved}, _x)")).drop("_floor", "_brackets")

@@ -22,8 +22,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `size` rows of each group, numbered from 1.
 
-    Spark applies this limit in every task before the shuffle too, so a hot group sends at most
-    `size` rows per task.
+    Spark applies a limit of up to 1,000 in every task before the shuffle too, so a hot group
+    sends at most `size` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     first = df.withColumn(rank, place).where(f"`{rank}` <= {size:d}")

@@ -25,7 +25,7 @@ from linked_facets.operators.mapping import (
     failed_names,
     keyed_load,
 )
-from linked_facets.schema import CollectionSpec
+from linked_facets.schema import CollectionSpec, Field
 
 
 def check_lines(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame:
@@ -35,8 +35,12 @@ def check_lines(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame:
     column of its name with the typed document. There is no shuffle, so streams can use it too.
     """
     carried = [f"`{column}`" for column in lines.columns]
-    parsed = lines.selectExpr(*carried, *(f"{_parse(s)} AS {_raw(s)}" for s in specs))
-    typed = parsed.selectExpr("*", *(f"{_convert(s)} AS {_typed(s)}" for s in specs))
+    parsed = lines.selectExpr(
+        *carried,
+        json_values.may_quote("line", "'['") + " AS _may_quote_bracket",
+        *(f"{_parse(spec)} AS {_raw(spec)}" for spec in specs),
+    )
+    typed = parsed.selectExpr("*", *(f"{_convert(spec)} AS {_typed(spec)}" for spec in specs))
     misfits = " ".join(f"WHEN {_has_key(spec)} THEN {_misfits(spec)}" for spec in specs)
     judged = typed.selectExpr("*", f"CASE {misfits} ELSE array() END AS _misfits")
 
@@ -142,11 +146,14 @@ def _parse(spec: CollectionSpec) -> str:
 
 
 def _convert(spec: CollectionSpec) -> str:
-    fields = (
-        f"{json_values.converted(f'{_raw(spec)}.`{field.name}`', field, 'line')} AS `{field.name}`"
-        for field in spec.fields
-    )
-    return f"CASE WHEN {_raw(spec)} IS NOT NULL THEN struct({', '.join(fields)}) END"
+    def value(field: Field) -> str:
+        raw = f"{_raw(spec)}.`{field.name}`"
+        if field.is_list:
+            return json_values.converted_list(raw, field, "line", "_may_quote_bracket")
+        return json_values.converted(raw, field, "line")
+
+    fields = ", ".join(f"{value(field)} AS `{field.name}`" for field in spec.fields)
+    return f"CASE WHEN {_raw(spec)} IS NOT NULL THEN struct({fields}) END"
 
 
 def _has_key(spec: CollectionSpec) -> str:

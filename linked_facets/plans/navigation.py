@@ -112,13 +112,17 @@ def molecules_without_recent_papers(
     spark: SparkSession, source: Source, since: date = date(2010, 1, 1)
 ) -> DataFrame:
     """Find the medicines that no paper has reported since a date, as candidates for a new look."""
-    collections = DerivedCollections(open_release(spark, source))
-    fields = ["pref_name", "therapeutic_flag", "compound_doc_id"]
-    medicines = term_filter(collections.documents(MOLECULES, fields), "therapeutic_flag", [1])
+    release = open_release(spark, source)
+    collections = DerivedCollections(release)
+    molecules = collections.documents(MOLECULES, ["pref_name", "therapeutic_flag"])
+    medicines = term_filter(molecules, "therapeutic_flag", [1]).drop("therapeutic_flag")
+    # A medicine has one row for each of its papers, and one without a paper that names it.
+    reports = lookup_join(molecule_papers(release), medicines, "molregno", "left_semi")
+    rows = medicines.unionByName(reports, allowMissingColumns=True)
     recent = range_filter(collections.documents(PAPERS, ["year"]), "year", since)
-    quiet = related_filter(medicines, recent, relation(MOLECULES, PAPERS), negate=True)
-    return quiet.selectExpr(
-        "molregno", "pref_name", "bigint(nvl(array_size(compound_doc_id), 0)) AS n_papers"
+    quiet = related_filter(rows, recent, relation(MOLECULES, PAPERS), negate=True)
+    return quiet.groupBy("molregno").agg(
+        F.expr("max(pref_name) AS pref_name"), F.expr("count(compound_doc_id) AS n_papers")
     )
 
 

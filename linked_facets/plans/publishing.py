@@ -25,7 +25,7 @@ from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
 from linked_facets.sources.ndjson import Extract, materialize_once, read_lines, read_ndjson
 from linked_facets.sources.release import Release, Source, open_release
-from linked_facets.sources.scratch import materialize
+from linked_facets.sources.scratch import materialized
 from linked_facets.sources.snapshot import Snapshot, write_snapshot
 from linked_facets.sources.warehouse import Warehouse
 
@@ -50,10 +50,10 @@ def run_import(release: Release, warehouse: Warehouse) -> DataFrame:
 
     def import_collection(spec: CollectionSpec) -> tuple:
         staged = _stage(release, warehouse, spec, origin)
-        checked = read_ndjson(spark, staged.path, spec)
-        checked = materialize(validation.without_accepted_text(checked))
-        failed = warehouse.refused(spec.name).replace(validation.refused(checked))
-        loaded = warehouse.publish(spec, validation.accepted(checked, spec)).count()
+        lines = read_ndjson(spark, staged.path, spec)
+        with materialized(validation.without_accepted_text(lines)) as checked:
+            failed = warehouse.refused(spec.name).replace(validation.refused(checked))
+            loaded = warehouse.publish(spec, validation.accepted(checked, spec)).count()
         log.info("%s: %d documents loaded, %d refused", spec.name, loaded, failed)
         action = "reused" if staged.reused else "rebuilt"
         source_rows = release[ROOT_TABLES[spec.name]].count()

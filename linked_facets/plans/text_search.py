@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from linked_facets.catalog import COLLECTIONS, PAPERS, ROOT_TABLES, SOURCE_TABLES
 from linked_facets.functions import text
 from linked_facets.functions.values import any_of
-from linked_facets.operators.denormalize import group_set
 from linked_facets.operators.filters import Match, phrase_match, text_match
 from linked_facets.operators.frames import computed_once, spread, union_all
 from linked_facets.operators.joins import lookup_join
@@ -148,10 +147,8 @@ def indexed_search_papers(
 def target_mentions_in_papers(spark: SparkSession, source: Source) -> DataFrame:
     """Find every target synonym in every abstract, and whether the paper has an assay on it."""
     release = open_release(spark, source)
-    synonyms = group_set(release["entity_synonyms"], ["component_id"], ["synonym"])
-    names = lookup_join(release["target_components"], synonyms, "component_id").selectExpr(
-        "tid", "explode_outer(synonym) AS name"
-    )
+    synonyms = release["entity_synonyms"].selectExpr("component_id", "synonym AS name").dropna()
+    names = lookup_join(release["target_components"], synonyms.distinct(), "component_id")
     mentions = find_mentions(_papers(release), "doc_id", "abstract", names, "tid", "name")
     assayed = release["assays"].selectExpr("doc_id", "tid", "true AS has_assay").distinct()
     return mentions.join(assayed, ["doc_id", "tid"], "left").fillna(False)

@@ -15,6 +15,8 @@ SETTINGS = {
     # Joins on hot keys count on adaptive execution to split their largest partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A lookup whose partitions turn out small is hashed, which spares sorting the large side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every line number; RocksDB keeps that state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -68,13 +68,21 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name that is removed when the application ends."""
-    location = child(parent, f"{prefix}-{uuid4().hex}")
-    filesystem, path = _resolve(spark, location)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return filesystem.makeQualified(path).toString()
+class TemporaryFolder:
+    """A newly made folder. It goes when the application ends, or at the end of a `with` block."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._filesystem, self._path = _resolve(spark, child(parent, f"{prefix}-{uuid4().hex}"))
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+        self.location = self._filesystem.makeQualified(self._path).toString()
+
+    def __enter__(self) -> str:
+        return self.location
+
+    def __exit__(self, *_) -> None:
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str):

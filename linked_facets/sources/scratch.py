@@ -5,6 +5,8 @@ true size. Scratch folders are removed when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +16,19 @@ from linked_facets.sources import filesystem
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach."""
-    return filesystem.make_temporary_folder(spark, _shared_root(spark), f"linked-facets-{label}")
+    return _new_folder(spark, label).location
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now, and return it as read from scratch space."""
-    spark = df.sparkSession
-    path = filesystem.child(scratch_folder(spark, "table"), "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for a table that nothing reads after the `with` block, which frees it."""
+    with _new_folder(df.sparkSession, "table") as folder:
+        yield _store(df, folder)
 
 
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -38,6 +44,16 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["rows"]
 
 
+def _new_folder(spark: SparkSession, label: str) -> filesystem.TemporaryFolder:
+    return filesystem.TemporaryFolder(spark, _shared_root(spark), f"linked-facets-{label}")
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    path = filesystem.child(folder, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

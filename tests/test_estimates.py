@@ -211,8 +211,8 @@ def test_models_cope_with_nothing_to_learn(spark, label):
         assert predict(frame, "y", ["x"], {}, "p").where("p BETWEEN 0 AND 1").count() == 4
 
 
-def test_a_text_without_known_terms_gets_the_most_frequent_class(spark):
-    labelled = [("binding", "B"), ("binding site", "B"), ("growth", "F")]
+def test_a_text_without_telling_terms_gets_the_most_frequent_class(spark):
+    labelled = [("binding", "B"), ("binding site", "B"), ("growth", "F")] * 10
     unlabelled = [(text, None) for text in ["Growth's", "unheard of", "", None]]
     content = [(n, *pair) for n, pair in enumerate(labelled + unlabelled)]
     frame = small_table(spark, content, "id bigint, text string, kind string")

@@ -128,10 +128,13 @@ def test_quantiles_of_large_groups_are_exact_from_few_values(spark, as_if_large,
     frame = small_table(
         spark, [(name, v) for name, values in groups.items() for v in values], "g string, v double"
     )
-    moved, move = [], quantiles._moved_to_brackets
-    monkeypatch.setattr(
-        quantiles, "_moved_to_brackets", lambda *given: moved.append(move(*given)) or moved[-1]
-    )
+    gathered, gather = [], quantiles._gather_in_brackets
+
+    def watched(*given):
+        gathered.append(gather(*given))
+        return gathered[0]
+
+    monkeypatch.setattr(quantiles, "_gather_in_brackets", watched)
 
     found = quantiles.exact_quantiles(frame, "v", ["g"], fractions, max_values=20, top=F.max("v"))
 
@@ -142,8 +145,7 @@ def test_quantiles_of_large_groups_are_exact_from_few_values(spark, as_if_large,
             for name, values in groups.items()
         ],
     )
-    distinct = moved[0].groupBy("g").agg(F.count_distinct("_x")).collect()
-    assert max(n for _, n in distinct) <= 2 * len(fractions) * 20
+    assert max(len(group["_sorted"]) for group in gathered[0].collect()) <= 2 * len(fractions) * 20
 
 
 @pytest.mark.parametrize(

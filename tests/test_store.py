@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from linked_facets.catalog import PAPERS
 from linked_facets.operators.frames import small_table
 from linked_facets.sources import store
-from linked_facets.sources.scratch import materialize_counted
+from linked_facets.sources.scratch import materialize_counted, materialized
 from linked_facets.sources.store import StoredTable, replace_collection
 from linked_facets.sources.versions import VersionedFolder
 from tests.support import assert_rows, rows
@@ -121,3 +122,10 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored, n = materialize_counted(spark.range(5))
     assert n == 5
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_table_for_one_block_is_freed_after_it(spark):
+    with materialized(spark.range(5)) as stored:
+        files = [Path(urlparse(name).path) for name in stored.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)

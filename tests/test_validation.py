@@ -51,7 +51,7 @@ SPELLINGS = {
         "0": False,
         "1": True,
         "null": None,
-        **dict.fromkeys(["2", "1.0", '"1"', '"true"', "[1]"], REFUSED),
+        **dict.fromkeys(["2", "1.0", '"1"', '"true"', '"tr\\u0075e"', "[1]"], REFUSED),
     },
     "year": {
         "1000": date(1000, 1, 1),
@@ -69,6 +69,7 @@ SPELLINGS = {
     "tags": {
         '"a"': ["a"],
         '"[\\"a\\"]"': ['["a"]'],
+        '"\\u005b1]"': ["[1]"],
         '["b", null, "a", "b", 5, "1.5"]': ["1.5", "5", "a", "b"],
         f"[null, {'9' * 45}]": ["9" * 45],
         **dict.fromkeys(["null", "[]", "[null]"], None),
