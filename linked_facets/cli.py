@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,8 @@ from linked_facets.plans import (
 )
 from linked_facets.plans.entities import activities_view
 from linked_facets.session import session_builder
-from linked_facets.sources.release import FORMATS, Release, Source
+from linked_facets.sources.normalized import NormalizedRelease
+from linked_facets.sources.release import FORMATS, Release
 from linked_facets.sources.warehouse import Warehouse
 from linked_facets.streaming.activity_facet import ActivityFacet
 from linked_facets.streaming.alerts import emit_potent_hits
@@ -89,11 +91,25 @@ def _add_command(commands, name: str, documented: Callable) -> argparse.Argument
     return commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
 
 
+def _add_format(command: argparse.ArgumentParser, may_be_published: bool = False) -> None:
+    formats = [*FORMATS, "normalized", *(["warehouse"] if may_be_published else [])]
+    command.add_argument("--format", choices=formats, default="parquet", help="of the input")
+    command.add_argument("--id-column", default="public_id", help="as a normalized dump names it")
+
+
+def _open(spark: SparkSession, location: str, options: argparse.Namespace) -> Release | Warehouse:
+    if options.format == "warehouse":
+        return Warehouse(spark, location)
+    if options.format == "normalized":
+        return NormalizedRelease(spark, location, options.id_column)
+    return Release(spark, location, options.format)
+
+
 def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     _, source, *parameters = inspect.signature(job).parameters.values()
     command.add_argument("source", help="where the input lies")
-    if source.annotation == Source:
-        command.add_argument("--format", choices=FORMATS, default="parquet", help="of the source")
+    if Release in get_args(source.annotation):
+        _add_format(command, may_be_published=Warehouse in get_args(source.annotation))
     for parameter in parameters:
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if parameter.name == "output":
@@ -109,9 +125,7 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    source = options.source
-    if "format" in options:
-        source = Release(spark, source, options.format)
+    source = _open(spark, options.source, options) if "format" in options else options.source
     arguments = {name: getattr(options, name) for name in options.parameters}
     result = options.job(spark, source, **arguments)
     if options.save:
@@ -125,7 +139,7 @@ def _add_stream(command: argparse.ArgumentParser, stream: Callable) -> None:
     command.add_argument("--output", required=True, help="the warehouse to keep current")
     if stream in (ActivityFacet, emit_potent_hits):
         command.add_argument("--release", required=True, help="the release that the lines revise")
-        command.add_argument("--format", choices=FORMATS, default="parquet", help="of the release")
+        _add_format(command)
     command.add_argument(
         "--every",
         metavar="INTERVAL",
@@ -136,7 +150,7 @@ def _add_stream(command: argparse.ArgumentParser, stream: Callable) -> None:
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     lines, warehouse = read_line_stream(spark, options.inbox), Warehouse(spark, options.output)
-    release = Release(spark, options.release, options.format) if "release" in options else None
+    release = _open(spark, options.release, options) if "release" in options else None
     if options.stream is ActivityFacet:
         writer = ActivityFacet(warehouse).follow(lines, activities_view(release))
     elif options.stream is emit_potent_hits:

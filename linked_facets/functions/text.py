@@ -1,7 +1,7 @@
 """Text analysis: turning free text into search terms, with built-in expressions only.
 
-An analyzer maps a text to its *slots*: one entry per word, in order, holding the word's term or
-null where the word was dropped. The index of a slot is the position of its word.
+An analyzer maps a text column to its *slots*: one entry per word, in order, holding the word's
+term or null where the word was dropped. The index of a slot is the position of its word.
 """
 
 import unicodedata
@@ -11,7 +11,9 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-Analyzer = Callable[[Column | str], Column]
+from linked_facets.functions.values import literal
+
+Analyzer = Callable[[str], Column]
 
 # A word is a run of letters, digits and underscores, but not of underscores alone. It goes on
 # across one of '’.: between letters and one of '’.,; between digits. The quantifiers are
@@ -45,30 +47,25 @@ ANALYZER_SETTINGS = {
 }
 
 
-def words(text: Column | str) -> Column:
-    """The words of a text as written; null for null."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-
-
-def standard(text: Column | str) -> Column:
+def standard(field: str) -> Column:
     """The default analyzer: every word, lower-cased."""
-    return F.transform(words(text), lambda word: F.lower(word))
+    return F.expr(f"transform({_words(field)}, word -> lower(word))")
 
 
-def english(text: Column | str) -> Column:
+def english(field: str) -> Column:
     """The English analyzer: no possessives, case, Latin accents or stop words; no stemming."""
-    folded = F.transform(words(text), _normalize)
-    return F.transform(folded, lambda term: F.when(~term.isin(*STOP_WORDS), term))
+    normalized = f"transform({_words(field)}, word -> {_normalized('word')})"
+    return F.expr(f"transform({normalized}, term -> if(term IN {STOP_WORDS}, NULL, term))")
 
 
-def terms(text: Column | str, analyzer: Analyzer = english) -> Column:
+def terms(field: str, analyzer: Analyzer = english) -> Column:
     """The terms of a text in order, repeats kept."""
-    return F.array_compact(analyzer(text))
+    return F.array_compact(analyzer(field))
 
 
-def distinct_terms(text: Column | str, analyzer: Analyzer = english) -> Column:
+def distinct_terms(field: str, analyzer: Analyzer = english) -> Column:
     """The terms of a text, each once."""
-    return F.array_distinct(terms(text, analyzer))
+    return F.array_distinct(terms(field, analyzer))
 
 
 def term_positions(slots: Column | str) -> Column:
@@ -79,8 +76,8 @@ def term_positions(slots: Column | str) -> Column:
 
 def analyze_query(spark: SparkSession, query: str, analyzer: Analyzer) -> list[str | None]:
     """The slots of a query, from the very expressions that analyze the documents."""
-    one_row = spark.sql("VALUES (0)")
-    return one_row.select(analyzer(F.lit(query)).alias("slots")).first().slots
+    one_row = spark.sql("VALUES (0)").select(F.lit(query).alias("query"))
+    return one_row.select(analyzer("query")).first()[0]
 
 
 def query_terms(spark: SparkSession, query: str, analyzer: Analyzer) -> list[str]:
@@ -88,7 +85,7 @@ def query_terms(spark: SparkSession, query: str, analyzer: Analyzer) -> list[str
     return sorted({term for term in analyze_query(spark, query, analyzer) if term is not None})
 
 
-def may_hold(text: Column | str, term: str) -> Column:
+def may_hold(field: str, term: str) -> Column:
     """A quick test that is true for every text holding the term, and for few others.
 
     Analysis changes an ASCII character only in case, so it is enough to look for the term with
@@ -96,23 +93,27 @@ def may_hold(text: Column | str, term: str) -> Column:
     """
     pattern = "(?i)"
     for index, char in enumerate(term):
-        may_share_a_character = not char.isascii() or term[index - 1 : index + 1] in (
-            LIGATURES.values()
-        )
-        pattern += rf"[{char}\P{{ASCII}}]" + ("?" if may_share_a_character else "")
-    return F.rlike(text, F.lit(pattern))
+        # One character of the text can become two of the term, as 'ß' does.
+        is_optional = not char.isascii() or term[index - 1 : index + 1] in LIGATURES.values()
+        pattern += rf"[{char}\P{{ASCII}}]" + ("?" if is_optional else "")
+    return F.expr(f"`{field}` RLIKE {literal(pattern)}")
+
+
+def _words(field: str) -> str:
+    return f"regexp_extract_all(`{field}`, {literal(WORD_PATTERN)}, 0)"
 
 
-def _normalize(word: Column) -> Column:
-    """Strip the possessive, lower-case and fold. Most words need only the second step."""
+def _normalized(word: str) -> str:
+    """SQL to strip the possessive, lower-case and fold. Most words need only the second step."""
     accented, plain = _accent_table()
-    folded = F.lower(F.regexp_replace(word, POSSESSIVE_PATTERN, ""))
     # Lower-casing 'İ' leaves a combining dot, which is removed as it has no counterpart.
-    folded = F.translate(folded, accented + "\N{COMBINING DOT ABOVE}", plain)
+    accented += "\N{COMBINING DOT ABOVE}"
+    folded = f"lower(regexp_replace({word}, {literal(POSSESSIVE_PATTERN)}, ''))"
+    folded = f"translate({folded}, {literal(accented)}, {literal(plain)})"
     for ligature, letters in LIGATURES.items():
-        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    is_unusual = (F.octet_length(word) > F.length(word)) | F.contains(word, F.lit("'"))
-    return F.when(is_unusual, folded).otherwise(F.lower(word))
+        folded = f"replace({folded}, '{ligature}', '{letters}')"
+    is_unusual = rf"octet_length({word}) > length({word}) OR contains({word}, '\'')"
+    return f"if({is_unusual}, {folded}, lower({word}))"
 
 
 @cache

@@ -12,6 +12,11 @@ FIRST_YEAR = 1000
 LAST_YEAR = 9999
 
 
+def literal(text: str) -> str:
+    """Text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """AND of the conditions; true if there are none."""
     conditions = list(conditions)

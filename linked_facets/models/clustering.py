@@ -22,7 +22,11 @@ def cluster_points(
     centres = [[0.0] * len(axes)]
     if not points.isEmpty():
         vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+        trainer = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        model = trainer.fit(vectors)
+        if len(model.clusterCenters()) < k:
+            # A few far outliers can use up the usual two steps of drawing starting centres.
+            model = trainer.setInitSteps(2 * k).fit(vectors)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
 
     def option(number: int, centre: list[float]) -> str:

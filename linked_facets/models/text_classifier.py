@@ -39,7 +39,8 @@ def classify_text(
     analyzed = text.distinct_terms(field, analyzer).alias("terms")
     documents = materialize(df.select(key, F.col(label).alias("label"), analyzed))
     labelled = documents.where("label IS NOT NULL")
-    sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES + 1)
+    classes = labelled.groupBy("label").count()
+    sizes = classes.orderBy(F.desc("count"), "label").take(MAX_CLASSES + 1)
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
     if not sizes:

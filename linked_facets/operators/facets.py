@@ -96,7 +96,7 @@ def distinctive_terms(
     (f − b) × f / b, which favours terms that are both frequent and unusual. Documents without
     terms don't count.
     """
-    analyzed = computed_once(df.select(group, field), "_terms", text.distinct_terms(field, analyzer))
+    analyzed = computed_once(df, "_terms", text.distinct_terms(field, analyzer))
     # The null term stands for "any term", so that one pass also counts the documents.
     terms = analyzed.where("size(_terms) > 0").selectExpr(
         f"`{group}`", "explode(array_append(_terms, string(NULL))) AS term"

@@ -93,10 +93,16 @@ class Match(Filter):
 
     def condition(self, df: DataFrame) -> Column:
         terms = text.query_terms(df.sparkSession, self.query, self.analyzer)
-        may_hold = [text.may_hold(self.field, term) for term in terms]
-        if self.operator == "all" and len(terms) > 1:
-            return all_of(may_hold) & (_count_found(self.field, terms, self.analyzer) == len(terms))
-        return any_of(may_hold) & F.exists(self.analyzer(self.field), lambda term: term.isin(terms))
+        if self.operator == "all" and terms:
+            holds = _count_found(self.field, terms, self.analyzer) == len(terms)
+        else:
+            holds = F.exists(self.analyzer(self.field), lambda term: term.isin(terms))
+        return self.quick_test(terms) & holds
+
+    def quick_test(self, terms: Sequence[str]) -> Column:
+        """A condition that every match passes, and that needs no analysis."""
+        combine = all_of if self.operator == "all" else any_of
+        return combine(text.may_hold(self.field, term) for term in terms)
 
 
 @dataclass(frozen=True)
@@ -165,13 +171,19 @@ def range_filter(df: DataFrame, field: str, low: Any = None, high: Any = None, *
 
 
 def text_match(
-    df: DataFrame, field: str, query: str, analyzer: text.Analyzer = text.english
+    df: DataFrame,
+    field: str,
+    query: str,
+    operator: Literal["any", "all"] = "any",
+    analyzer: text.Analyzer = text.english,
 ) -> DataFrame:
-    """Keep the rows that hold any query term, adding `n_matched` and `matches_all`."""
+    """Keep the rows that pass a `Match` filter, adding `n_matched` and `matches_all`."""
+    match = Match(field, query, operator, analyzer)
     terms = text.query_terms(df.sparkSession, query, analyzer)
-    candidates = df.where(any_of(text.may_hold(field, term) for term in terms))
+    candidates = df.where(match.quick_test(terms))
     counted = computed_once(candidates, "n_matched", _count_found(field, terms, analyzer))
-    return counted.where("n_matched > 0").selectExpr("*", f"n_matched = {len(terms)} AS matches_all")
+    found = counted.where("n_matched > 0").selectExpr("*", f"n_matched = {len(terms)} matches_all")
+    return found.where("matches_all") if operator == "all" else found
 
 
 def phrase_match(

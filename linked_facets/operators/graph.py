@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linked_facets.operators.joins import Salting, lookup_join
+from linked_facets.operators.joins import Salting, broadcast_threshold, lookup_join
 from linked_facets.sources import filesystem
 from linked_facets.sources.scratch import materialize, materialize_counted, scratch_folder
 from linked_facets.sources.versions import write_counted
 
 # PageRank stores its scores after this many iterations, to bound the plan and any recomputation.
-ITERATIONS_PER_TABLE = 4
+ITERATIONS_PER_TABLE = 5
+# The planner can't estimate the scores of a later iteration, but each is an id and a double.
+BYTES_PER_SCORE = 16
 
 
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -50,7 +52,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     scores = nodes.selectExpr("id", "degree", f"{even_share!r}D AS score")
     for iteration in range(1, iterations + 1):
         shares = scores.selectExpr("id", "score / degree AS share")
-        received = lookup_join(arcs, shares, "id", salting=salting)
+        if n_nodes * BYTES_PER_SCORE <= broadcast_threshold(edges.sparkSession):
+            received = arcs.join(F.broadcast(shares), "id")
+        else:
+            received = lookup_join(arcs, shares, "id", salting=salting)
         scores = received.groupBy(F.expr("receiver AS id")).agg(
             F.expr("count(*) AS degree"), F.expr(score)
         )
@@ -71,4 +76,5 @@ def _numbered(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     receivers = nodes.selectExpr("node AS neighbour", "id AS receiver")
     sent = lookup_join(arcs, senders, "node", salting=Salting(arcs, "neighbour"))
     both = lookup_join(sent, receivers, "neighbour", salting=Salting(arcs, "node"))
-    return materialize(both.select("id", "receiver"))
+    # Stating what later joins would infer makes all iterations read, and reuse, the same shuffle.
+    return materialize(both.select("id", "receiver")).where("receiver IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.operators.frames import estimated_bytes
@@ -41,10 +41,9 @@ class Salting:
             self._hot[code] = self._find_hot(code, partitions)
         hot = self._hot[code]
         is_hot = f"{code} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
-        return (
-            rows.selectExpr("*", f"if({is_hot}, pmod(hash(`{self.by}`), {n_salts}), 0) AS _salt"),
-            lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt"),
-        )
+        one_salt = f"if({is_hot}, pmod(hash(`{self.by}`), {n_salts}), 0) AS _salt"
+        all_salts = f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt"
+        return rows.selectExpr("*", one_salt), lookup.selectExpr("*", all_salts)
 
     def _find_hot(self, code: str, partitions: int) -> list[int]:
         """The hash codes of the keys that would each fill more than half a partition."""
@@ -93,9 +92,13 @@ def lookup_join(
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a DataFrame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+    """Whether a DataFrame's estimated size is within the session's broadcast threshold."""
+    return estimated_bytes(df) <= broadcast_threshold(df.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def merge_columns(joined: DataFrame, sides: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -37,7 +37,7 @@ def apply_mapping(df: DataFrame, spec: CollectionSpec) -> DataFrame:
 def load_with_rejects(df: DataFrame, spec: CollectionSpec) -> Load:
     """Split rows into typed documents and refused rows, so that one bad row stops nothing."""
     types = dict(df.dtypes)
-    checks = {field.name: fits for field in spec.fields if (fits := _fits(field, types[field.name]))}
+    checks = {f.name: fits for f in spec.fields if (fits := _fits(f, types[f.name]))}
     has_key = f"`{spec.key}` IS NOT NULL"
     is_valid = " AND ".join([has_key, *checks.values()])
     refused = df.where(f"NOT ({is_valid})").selectExpr(
@@ -117,7 +117,7 @@ def _coerced_value(value: str, actual: str, field_type: FieldType) -> str:
         return value
     if actual.startswith(("array<", "map<", "struct<")):
         return f"CAST(NULL AS {field_type.sql})"
-    # Going through text refuses 1.9 as an integer and 2 as a flag, which a direct cast accepts.
     if field_type is FieldType.YEAR:
-        return year_date_sql(value if actual == "bigint" else f"try_cast(string({value}) AS bigint)")
+        return year_date_sql(_coerced_value(value, actual, FieldType.LONG))
+    # Going through text refuses 1.9 as an integer and 2 as a flag, which a direct cast accepts.
     return f"try_cast(string({value}) AS {field_type.sql})"

@@ -31,7 +31,7 @@ DISTANCES_PER_BLOCK = 1 << 20
 
 @dataclass(frozen=True)
 class Wall:
-    """Splits a region into `low`, up to `at` on an axis, and `high`: each a wall or a box number."""
+    """Splits a region into `low`, up to `at` on an axis, and `high`: each a wall or a box."""
 
     axis: int
     at: float

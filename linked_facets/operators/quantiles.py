@@ -21,6 +21,8 @@ CELLS_PER_DOUBLING = 32
 # Each later one cuts a bracket into this many cells of equal width.
 CELLS_PER_BRACKET = 4096
 
+_SORTED = "sort_array(collect_list(_x)) AS _sorted"
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -47,7 +49,7 @@ def exact_quantiles(
         groups = _gather_in_brackets(rows, brackets, by, len(ranks), totals)
         values = [_value_in_bracket(rank, f"_bracket{n}") for n, rank in enumerate(ranks)]
     else:
-        groups = rows.groupBy(*by).agg(F.expr("sort_array(collect_list(_x)) AS _sorted"), *totals)
+        groups = rows.groupBy(*by).agg(F.expr(_SORTED), *totals)
         values = [f"_sorted[int({rank})]" for rank in ranks]
 
     found = groups.selectExpr("*", *(f"{sql} AS _value{n}" for n, sql in enumerate(values)))
@@ -105,9 +107,10 @@ def _gather_in_brackets(
         f"(_x >= {b}._low AND _x <= {b}._high AND {b}._low < {b}._high)"
         for b in (f"_bracket{n}" for n in range(n_ranks))
     )
-    needed = f"sort_array(collect_list(if(_bracket0 IS NULL OR {is_needed}, _x, NULL))) AS _sorted"
-    groups = lookup_join(rows, brackets, by, "left").groupBy(*by).agg(F.expr(needed), *totals)
-    return groups.join(brackets, list(by), "left")
+    needed = lookup_join(rows, brackets, by, "left").where(f"_bracket0 IS NULL OR {is_needed}")
+    gathered = needed.groupBy(*by).agg(F.expr(_SORTED))
+    groups = rows.groupBy(*by).agg(*totals)
+    return groups.join(gathered, list(by), "left").join(brackets, list(by), "left")
 
 
 def _value_in_bracket(rank: str, bracket: str) -> str:

@@ -66,23 +66,14 @@ def related_counts(selection: DataFrame, neighbours: Mapping[Relation, DataFrame
     """
 
     def count(relation: Relation, neighbour: DataFrame) -> DataFrame:
-        sides = [("n_selected", selection, relation), ("n_linked", neighbour, relation.reversed())]
-        if relation.left_key == relation.left.key:
-            sides.reverse()
-        (n_linking, linking, outward), (n_named, named, _) = sides
-        if outward.left_is_list:
-            links = matching_links(linking, named, outward)
-            totals = f"count(DISTINCT `{outward.left.key}`)", f"count(DISTINCT `{outward.left_key}`)"
+        if relation.right_key == relation.right.key:
+            ends = _count_ends(selection, neighbour, relation).toDF("n_selected", "n_linked")
         else:
-            tallies = linking.groupBy(outward.left_key).count()
-            links = tallies.join(_link_values(named, outward), outward.left_key, "left_semi")
-            totals = "nvl(sum(count), 0)", "count(*)"
-        return links.selectExpr(f"'{relation.right.name}'", *totals).toDF(
-            "collection", n_linking, n_named
-        )
+            inward = relation.reversed()
+            ends = _count_ends(neighbour, selection, inward).toDF("n_linked", "n_selected")
+        return ends.selectExpr(f"'{relation.right.name}' AS collection", "n_linked", "n_selected")
 
-    counts = union_all(count(relation, neighbour) for relation, neighbour in neighbours.items())
-    return counts.select("collection", "n_linked", "n_selected")
+    return union_all(count(relation, neighbour) for relation, neighbour in neighbours.items())
 
 
 def audit_relations(
@@ -129,6 +120,16 @@ def audit_relations(
     )
 
 
+def _count_ends(linking: DataFrame, named: DataFrame, relation: Relation) -> DataFrame:
+    """One row: how many documents of `linking` name one of `named`, and how many they name."""
+    field = relation.left_key
+    if relation.left_is_list:
+        links = matching_links(linking, named, relation)
+        return links.agg(F.count_distinct(relation.left.key), F.count_distinct(field))
+    tallies = linking.groupBy(field).count().join(_link_values(named, relation), field, "left_semi")
+    return tallies.selectExpr("nvl(sum(count), 0)", "count(*)")
+
+
 def _link_values(other: DataFrame, relation: Relation) -> DataFrame:
     """The distinct values on the right side of a relation, named as the field on its left."""
     values = one_row_per_value(other.select(relation.right_key), relation.right_key)

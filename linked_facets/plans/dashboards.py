@@ -19,11 +19,12 @@ from linked_facets.operators.frames import spread, union_all
 from linked_facets.operators.ranking import Order, table_page
 from linked_facets.operators.relations import related_filter
 from linked_facets.plans.charts import CLOUD_SIZE, DONUT_SIZES, FACET_SIZE, MEASURE, TYPE_AXIS_SIZE
-from linked_facets.plans.entities import Collections, DerivedCollections
+from linked_facets.plans.entities import Collections, open_collections
 from linked_facets.plans.listings import with_target_links
 from linked_facets.schema import CollectionSpec
-from linked_facets.sources.release import Source, open_release
+from linked_facets.sources.release import Source
 from linked_facets.sources.scratch import materialize
+from linked_facets.sources.warehouse import Warehouse
 
 TABLE_SIZE = 50
 
@@ -80,19 +81,21 @@ def stack_panels(panels: Mapping[str, Panel]) -> DataFrame:
     return union_all((entries(name, panel) for name, panel in panels.items()), fill_missing=True)
 
 
-def targets_dashboard(spark: SparkSession, source: Source, min_confidence: int = 7) -> DataFrame:
+def targets_dashboard(
+    spark: SparkSession, source: Source | Warehouse, min_confidence: int = 7
+) -> DataFrame:
     """Compute the targets dashboard for the targets that confident assays point to."""
     return _saved(spark, source, TARGETS, {ASSAYS: [Range("confidence_score", min_confidence)]})
 
 
-def molecules_dashboard(spark: SparkSession, source: Source) -> DataFrame:
+def molecules_dashboard(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Compute the molecules dashboard for the molecules that are medicines."""
     return _saved(spark, source, MOLECULES, {MOLECULES: [Term("therapeutic_flag", [1])]})
 
 
 def papers_dashboard(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     since: date = date(2005, 1, 1),
     until: date = date(2020, 12, 31),
 ) -> DataFrame:
@@ -101,13 +104,15 @@ def papers_dashboard(
 
 
 def assays_dashboard(
-    spark: SparkSession, source: Source, target_type: str = "SINGLE PROTEIN"
+    spark: SparkSession, source: Source | Warehouse, target_type: str = "SINGLE PROTEIN"
 ) -> DataFrame:
     """Compute the assays dashboard for the assays on one kind of target."""
     return _saved(spark, source, ASSAYS, {TARGETS: [Term("target_type", [target_type])]})
 
 
-def activities_dashboard(spark: SparkSession, source: Source, assay_type: str = "B") -> DataFrame:
+def activities_dashboard(
+    spark: SparkSession, source: Source | Warehouse, assay_type: str = "B"
+) -> DataFrame:
     """Compute the activities dashboard for medicines in one type of assay, unless inactive."""
     filters = {
         ACTIVITIES: [exclude(Term("inactive", [True]))],
@@ -118,9 +123,9 @@ def activities_dashboard(spark: SparkSession, source: Source, assay_type: str =
 
 
 def _saved(
-    spark: SparkSession, source: Source, spec: CollectionSpec, filters: Filters
+    spark: SparkSession, source: Source | Warehouse, spec: CollectionSpec, filters: Filters
 ) -> DataFrame:
-    return stack_panels(dashboard(DerivedCollections(open_release(spark, source)), spec, filters))
+    return stack_panels(dashboard(open_collections(spark, source), spec, filters))
 
 
 def _target_panels(targets: DataFrame) -> dict[str, Panel]:

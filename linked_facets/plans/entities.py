@@ -6,7 +6,7 @@ A view holds the documents as extracted: years are still numbers and nothing is
 from collections.abc import Iterable, Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.catalog import ACTIVITIES, ASSAYS, MOLECULES, PAPERS, PROPERTY_FIELDS, TARGETS
@@ -24,7 +24,8 @@ from linked_facets.operators.denormalize import (
 from linked_facets.operators.joins import lookup_join
 from linked_facets.operators.mapping import load_with_rejects
 from linked_facets.schema import CollectionSpec, Relation
-from linked_facets.sources.release import Release
+from linked_facets.sources.release import Release, Source, open_release
+from linked_facets.sources.warehouse import Warehouse
 
 Tables = Release | Mapping[str, DataFrame]
 
@@ -64,6 +65,13 @@ class DerivedCollections:
         return self.documents(relation.left, [relation.left_key])
 
 
+def open_collections(spark: SparkSession, source: Source | Warehouse) -> Collections:
+    """The published collections of a warehouse, or else those that a release would give."""
+    if isinstance(source, Warehouse):
+        return source
+    return DerivedCollections(open_release(spark, source))
+
+
 def extract(tables: Tables, spec: CollectionSpec) -> DataFrame:
     """The view of a collection, with the fields that `spec` names."""
     views = {

@@ -69,7 +69,8 @@ def predict_inactive(spark: SparkSession, source: Source, output: str | None = N
     """
     release = open_release(spark, source)
     activities = activities_view(release, ["molregno", "assay_id", "standard_type", "inactive"])
-    assays, salting = release["assays"].select("assay_id", "tid"), Salting(activities, "activity_id")
+    assays = release["assays"].select("assay_id", "tid")
+    salting = Salting(activities, "activity_id")
     rows = lookup_join(activities, assays, "assay_id", "left", salting)
     rows = lookup_join(rows, _predictors(release), "molregno", "inner", salting)
     rows = _hold_out(rows, "molregno", "inactive")

@@ -24,7 +24,7 @@ from linked_facets.plans.entities import DerivedCollections, extract
 from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
 from linked_facets.sources.ndjson import Extract, materialize_once, read_lines, read_ndjson
-from linked_facets.sources.release import Release, Source, open_release
+from linked_facets.sources.release import Release, Source, open_release, scan_dump
 from linked_facets.sources.scratch import materialized
 from linked_facets.sources.snapshot import Snapshot, write_snapshot
 from linked_facets.sources.warehouse import Warehouse
@@ -147,8 +147,7 @@ def ingest_release_dump(spark: SparkSession, source: str, output: str | None = N
     The output can be read as a release of format 'stored'. The report gives row and null counts,
     total characters of text and highest integers, to compare with the sender's figures.
     """
-    dump, warehouse = Release(spark, source, "sqlite"), Warehouse(spark, output)
-    tables = {name: dump[name] for name in SOURCE_TABLES}
+    tables, warehouse = scan_dump(spark, source), Warehouse(spark, output)
 
     def save(name: str) -> DataFrame:
         saved = warehouse.table(name)

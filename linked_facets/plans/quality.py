@@ -9,36 +9,37 @@ from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.quantiles import exact_quantiles
 from linked_facets.operators.relations import audit_relations
 from linked_facets.plans.charts import MEASURE
-from linked_facets.plans.entities import DerivedCollections
+from linked_facets.plans.entities import open_collections
 from linked_facets.sources.release import Source, open_release
 from linked_facets.sources.scratch import materialize
+from linked_facets.sources.warehouse import Warehouse
 
 # A logarithm must pass a fence by more than this, so that a value on the fence is no outlier.
 FENCE_TOLERANCE = 1e-9
 
 
-def collection_counts(spark: SparkSession, source: Source) -> DataFrame:
+def collection_counts(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Count the documents that an import would publish in each collection, without running it."""
-    collections = DerivedCollections(open_release(spark, source))
+    collections = open_collections(spark, source)
     keys = {spec.name: collections.documents(spec, []) for spec in COLLECTIONS}
     return profiles.collection_counts(keys)
 
 
-def audit_links(spark: SparkSession, source: Source) -> DataFrame:
+def audit_links(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Check the six relations for missing links, broken links and documents nothing points to.
 
     A link to an assay or paper that the import drops or refuses counts as broken.
     """
-    collections = DerivedCollections(open_release(spark, source))
+    collections = open_collections(spark, source)
     return audit_relations(
         {relation: collections.links(relation) for relation in RELATIONS},
         {spec: collections.documents(spec, []) for spec in COLLECTIONS},
     )
 
 
-def profile_fields(spark: SparkSession, source: Source) -> DataFrame:
+def profile_fields(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Profile every field of the collections, to show which are worth filtering or charting."""
-    collections = DerivedCollections(open_release(spark, source))
+    collections = open_collections(spark, source)
     return profiles.field_profiles({spec: collections.documents(spec) for spec in COLLECTIONS})
 
 
@@ -59,8 +60,9 @@ def activity_outliers(spark: SparkSession, source: Source, whisker: float = 1.5)
         f"q1 - {float(whisker)!r}D * (q3 - q1) AS low",
         f"q3 + {float(whisker)!r}D * (q3 - q1) AS high",
     )
+    salting = Salting(measured, "activity_id")
     return (
-        lookup_join(measured, materialize(fences), MEASURE, salting=Salting(measured, "activity_id"))
+        lookup_join(measured, materialize(fences), MEASURE, salting=salting)
         .where(f"low - x > {FENCE_TOLERANCE} OR x - high > {FENCE_TOLERANCE}")
         .selectExpr(
             "activity_id",

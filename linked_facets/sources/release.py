@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linked_facets.catalog import SOURCE_TABLES, STAGED_LINES_SCHEMA
 from linked_facets.sources import filesystem
+from linked_facets.sources.scratch import materialize
 from linked_facets.sources.sqlite import read_sqlite_tables
 from linked_facets.sources.store import StoredTable
 
@@ -27,11 +28,12 @@ class Release:
         self.spark = spark
         self.location = str(location)
         self.format = format
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if self.format == "sqlite":
-            return self._sqlite_tables[table]
-        return scan_table(self.spark, self.location, table, self.format)
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
 
     def fingerprint(self) -> str:
         """A short text that tells this release from any other, without reading its rows."""
@@ -42,10 +44,15 @@ class Release:
         described = "\n".join(filesystem.fingerprint(self.spark, path) for path in paths)
         return hashlib.sha256(described.encode()).hexdigest()
 
+    def _open(self, table: str) -> DataFrame:
+        if self.format == "sqlite":
+            # Jobs read a table several times and in part, which only a columnar copy does cheaply.
+            return materialize(self._dump[table])
+        return scan_table(self.spark, self.location, table, self.format)
+
     @cached_property
-    def _sqlite_tables(self) -> dict[str, DataFrame]:
-        tables = {table: source_columns(table) for table in SOURCE_TABLES}
-        return read_sqlite_tables(self.spark, self.location, tables)
+    def _dump(self) -> dict[str, DataFrame]:
+        return scan_dump(self.spark, self.location)
 
 
 Source = Release | str
@@ -75,6 +82,12 @@ def scan_table(
     return spark.read.schema(schema).parquet(path)
 
 
+def scan_dump(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """All source tables of a release in SQLite files. Fails if a table or column is missing."""
+    tables = {name: source_columns(name) for name in SOURCE_TABLES}
+    return read_sqlite_tables(spark, location, tables)
+
+
 def scan_staged_lines(spark: SparkSession, location: str) -> DataFrame:
     """The table `staged_lines.parquet` in a folder: JSON documents waiting to be loaded."""
     path = _table_path(location, "staged_lines", "parquet")

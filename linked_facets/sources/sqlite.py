@@ -48,19 +48,20 @@ def read_sqlite_tables(
     reader = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN)
     plan = partial(_plan_splits, tables=tables, rows_per_split=rows_per_split)
     splits, n_splits = materialize_observed(
-        reader.load(location).select("path").mapInArrow(plan, _ddl(_SPLIT_COLUMNS)),
+        reader.load(str(location)).select("path").mapInArrow(plan, _ddl(_SPLIT_COLUMNS)),
         **{name: F.count_if(F.col("name") == name) for name in tables},
     )
     if missing := [name for name in tables if not n_splits[name]]:
         raise ValueError(f"no database file in {location} has the table {', '.join(missing)}")
-    # Dealt out from one place, the splits go to a task each; the rows are then read in parallel.
-    return {
-        name: splits.where(F.col("name") == name)
-        .coalesce(1)
-        .repartition(n_splits[name])
-        .mapInArrow(partial(_read_splits, columns=columns), _ddl(columns))
-        for name, columns in tables.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        own = splits.where(F.col("name") == name).coalesce(1)
+        # The planner would take the size of the split list for that of the table, and broadcast
+        # it. A DataFrame made from an RDD has no size estimate.
+        dealt = spark.createDataFrame(own.rdd, own.schema).repartition(n_splits[name])
+        return dealt.mapInArrow(partial(_read_splits, columns=tables[name]), _ddl(tables[name]))
+
+    return {name: read(name) for name in tables}
 
 
 def _ddl(columns: Columns) -> str:

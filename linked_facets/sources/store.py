@@ -56,9 +56,20 @@ class StoredTable:
         return self._read(self.folder.current())
 
     def create(self, schema: StructType | str) -> None:
-        """Start as an empty table, unless the table exists."""
-        if not self.exists():
-            self._commit(None, self._describe(self._scan(schema, []).schema, [], []))
+        """Start as an empty table, or take over one that has this key and some of these columns.
+
+        In a table taken over, the further columns are null, and a null `order_by` always loses.
+        """
+        previous = self.folder.latest()
+        wanted = self._describe(self._scan(schema, []).schema, [], [])
+        if previous is None:
+            self._commit(None, wanted)
+            return
+        old, new = (set(self._scan(_schema(c), []).dtypes) for c in (previous, wanted))
+        if previous["key"] != self.key or not old <= new:
+            raise ValueError(f"{self.folder.location} holds a table with another key or columns")
+        if old != new or previous["order_by"] != self.order_by:
+            self._commit(previous, wanted | {"parts": previous["parts"], "rows": previous["rows"]})
 
     def replace(self, df: DataFrame, **notes) -> int:
         """Make `df` the whole content, whether or not the table exists. Returns its row count."""
@@ -89,7 +100,7 @@ class StoredTable:
         previous = self.folder.current()
         if (self.key, self.order_by) != (previous["key"], previous["order_by"]):
             raise ValueError(f"{self.folder.location} was not written with this key and order")
-        schema = StructType.fromJson(previous["schema"])
+        schema = _schema(previous)
         if dict(changes.dtypes) != {f.name: f.dataType.simpleString() for f in schema}:
             raise ValueError(f"the changes don't have the columns of {self.folder.location}")
 
@@ -121,11 +132,11 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, parts))
 
     def _patches(self, content: dict) -> DataFrame:
-        schema = StructType.fromJson(content["schema"]).add(_VERSION, "integer")
+        schema = _schema(content).add(_VERSION, "integer")
         return self._scan(schema, content["parts"][1:])
 
     def _read(self, content: dict) -> DataFrame:
-        schema = StructType.fromJson(content["schema"])
+        schema = _schema(content)
         parts, key = content["parts"], content["key"]
         if len(parts) <= 1 or not key:
             return self._scan(schema, parts)
@@ -138,7 +149,7 @@ class StoredTable:
         return winners.unionByName(base.join(patched, key, "left_anti"))
 
     def _fold(self, content: dict) -> dict:
-        schema = StructType.fromJson(content["schema"])
+        schema = _schema(content)
         base_rows, *patch_rows = content["rows"]
         if sum(patch_rows) >= REWRITE_SHARE * base_rows:
             part, rows = self._write(self._read(content))
@@ -160,6 +171,10 @@ def replace_collection(df: DataFrame, spec: CollectionSpec, location: str) -> St
     return table
 
 
+def _schema(content: dict) -> StructType:
+    return StructType.fromJson(content["schema"])
+
+
 def _winners(rivals: DataFrame, key: list[str], order_by: str | None) -> DataFrame:
     """The newest version of each document. A key has at most one version per part."""
     newest_first = [F.desc(column) for column in (order_by, _VERSION) if column]

@@ -43,7 +43,7 @@ class ActivityFacet:
         versions follow; they are what the chart's changes were worked out against.
         """
         with cached(keyed_load(batch, "activity_id", "line_no")) as arrived:
-            # Counting also tells the planner the batch's true size, so it can broadcast a small one.
+            # Counting also gives the planner the batch's size, so it can broadcast a small one.
             if not arrived.count():
                 return
             paired = with_stored_version(arrived, self.versions.read(), "activity_id")

@@ -26,6 +26,7 @@ def load_documents(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     Documents are stored with their `line_no`, and the highest one wins whenever it arrives. A
     batch therefore never has to read the collections, and merging it twice changes nothing.
+    Collections that an import has published are carried on; any line replaces their documents.
     """
     tables = {spec: warehouse.collection(spec, order_by="line_no") for spec in COLLECTIONS}
     for spec, table in tables.items():

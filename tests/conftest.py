@@ -7,6 +7,8 @@ from linked_facets.session import session_builder
 from tests.odd_release import write_odd_release
 from tests.support import settings
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +16,8 @@ def spark(tmp_path_factory):
         session_builder("linked-facets tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Tests run many tiny jobs, which end before the JVM's optimizing compiler would pay off.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time, so that any result that depends on the zone shows it.

@@ -46,6 +46,7 @@ NAMES = [
     *["", " ", "unnamed", "Unnamed ", "ÉTHER", "éther", "ether", "ﬀ", "😀", "a b/c+d&β~*"],
     *(f"name {n}" for n in range(60)),
 ]
+DISEASES = ["velmoric fever", "drusal carcinoma", "tavéric disorder, chronic"]
 KEYWORDS = {
     "standard_relation": ["=", "=", "=", ">", ""],
     "standard_units": ["nM", "nM", "nM", "nm", "uM", ""],
@@ -55,7 +56,7 @@ KEYWORDS = {
     "assay_organism": ["Murella parva", "murella parva", "Other", ""],
     "assay_tissue": ["Liver", "liver", "Brain"],
     "molecule_type": ["Small molecule", "Antibody", "antibody", "Unknown"],
-    "efo_term": ["velmoric fever", "drusal carcinoma", "tavéric disorder, chronic"] * 4 + NAMES[:25],
+    "efo_term": DISEASES * 4 + NAMES[:25],
     "target_type": ["SINGLE PROTEIN", "SINGLE PROTEIN", "single protein", "CELL-LINE", ""],
     "doc_type": ["PUBLICATION", "PUBLICATION", "PATENT"],
     "journal": ["A", "a", "", "B"],
@@ -66,7 +67,7 @@ NUMBERS = {
     "confidence_score": list(range(10)),
 }
 YEARS = [-5, 0, 999, 1000, 1582, 9999, 10000, 2**40, *range(2000, 2023)]
-DOUBLES = [math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1.0, 100.0, 1000.0, 1e-30, 1e30, 0.1 + 0.2]
+DOUBLES = [math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1.0, 100.0, 1000.0, 1e-30, 1e30, 1 / 3]
 MISFITS = ["n/a", "", " 7", "7\n", "1.0", 3.0, 1e22, 10**20, True, "true", 2, [], [[1]], {"a": 1}]
 UNDECLARED = {
     "count": [1, 10**25, None, [2]],
@@ -166,9 +167,8 @@ def _document(draw: random.Random, spec: CollectionSpec) -> dict:
 
 def _line(draw: random.Random, line_no: int) -> dict:
     spec = draw.choices(COLLECTIONS, [6, 1, 2, 1, 1])[0]
-    text = json.dumps(
-        _document(draw, spec), ensure_ascii=draw.random() < 0.5, indent=draw.choice([None] * 9 + [1])
-    )
+    style = {"ensure_ascii": draw.random() < 0.5, "indent": 1 if draw.random() < 0.1 else None}
+    text = json.dumps(_document(draw, spec), **style)
     if draw.random() < 0.08:
         cut_off = text[: draw.randrange(len(text))]
         text = draw.choice([cut_off, "", "null", "7", f"[{text}]", text + text, text + " x"])

@@ -46,7 +46,7 @@ def test_children_are_folded_independently(spark, tmp_path):
             {"tid": 1, "component_id": 9, "accession": "P1"},
         ],
     )
-    fields = ["helm_notation", "psa", "max_phase_for_ind", "synonyms", "efo_term", "compound_doc_id"]
+    fields = "helm_notation psa max_phase_for_ind synonyms efo_term compound_doc_id".split()
     assert_rows(
         molecules_view(Release(spark, release), fields),
         [(1, "A|B", None, 4, ["a", "b|c"], None, [9, 10]), (2, *[None] * 6)],

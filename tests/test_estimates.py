@@ -65,7 +65,8 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, release):
         release,
         """SELECT facet, value, count(*), count(DISTINCT molregno), count(DISTINCT a.doc_id)
         FROM activities a JOIN assays USING (assay_id) JOIN target_dictionary USING (tid),
-            (VALUES ('all', ''), ('organism', organism), ('target_type', target_type)) f(facet, value)
+            (VALUES ('all', ''), ('organism', organism), ('target_type', target_type))
+                AS buckets(facet, value)
         WHERE value IS NOT NULL GROUP BY ALL""",
     )
     found = {row[:3]: row[3:] for row in rows(charts.approx_related_counts(spark, release))}
@@ -87,7 +88,8 @@ def test_the_estimated_word_cloud_misses_no_frequent_term(spark, release):
 @pytest.mark.parametrize("tracked", [1500, 20], ids=["sketch overflows", "sketch is too small"])
 def test_frequent_terms_among_more_terms_than_the_sketch_tracks(spark, tracked):
     texts = spark.range(0, 20_000, numPartitions=4).selectExpr(
-        "concat('all u', id, ' v', id, if(id % 20 = 0, ' edge', ''), if(id % 26 = 0, ' rare', '')) t"
+        "concat('all u', id, ' v', id, "
+        "if(id % 20 = 0, ' edge', ''), if(id % 26 = 0, ' rare', '')) AS t"
     )
     found = frequent_terms(texts, "t", 0.05, 0.01, tracked=tracked).collect()
     counts = {row.term: row.approx_n for row in found}
@@ -102,8 +104,9 @@ def test_medicines_get_their_true_nearest_molecules(spark, medium_release):
     assert lists.keys() == set(ids) & set(run_sql(medium_release, medicines)[0].to_pylist())
     for key, near in lists.items():
         gaps = np.linalg.norm(points - points[ids.index(key)], axis=1)
-        assert [row.distance for row in near] == pytest.approx(np.sort(gaps)[1:6])
-        assert [row.distance for row in near] == pytest.approx([gaps[ids.index(r[1])] for r in near])
+        stated = [row.distance for row in near]
+        assert stated == pytest.approx(np.sort(gaps)[1:6])
+        assert stated == pytest.approx([gaps[ids.index(row.neighbour_molregno)] for row in near])
 
 
 def test_molecules_go_to_the_nearest_of_eight_close_centres(spark, release):
@@ -126,6 +129,11 @@ def test_few_distinct_points_make_few_clusters(spark):
     assert [row.distance for row in found] == pytest.approx([0] * 9)
 
 
+def test_far_outliers_cost_no_cluster(spark):
+    points = spark.range(200).selectExpr("id", "if(id < 4, pow(1000, id + 1), id % 7) AS x")
+    assert cluster_points(points, "id", "x", 8, seed=1).select("cluster").distinct().count() == 8
+
+
 def test_inactivity_is_predicted_for_unseen_molecules(spark, medium_release, tmp_path):
     scored = predictions.predict_inactive(spark, medium_release, tmp_path).toPandas()
     tested = scored[scored.held_out & scored.inactive.notna()]
@@ -148,8 +156,8 @@ def test_assay_types_are_predicted_from_unseen_descriptions(spark, medium_releas
 def test_potency_is_predicted_better_than_by_the_mean(spark, medium_release):
     scored = predictions.predict_potency(spark, medium_release).toPandas()
     tested, mean = scored[scored.held_out], scored[~scored.held_out].potency.mean()
-    errors = [math.dist(tested.potency, guess) for guess in (tested.predicted, [mean] * len(tested))]
-    assert len(tested) >= 1000 and errors[0] <= 0.85 * errors[1]
+    by_model, by_mean = (np.linalg.norm(tested.potency - p) for p in (tested.predicted, mean))
+    assert len(tested) >= 1000 and by_model <= 0.85 * by_mean
 
 
 @pytest.mark.parametrize(
@@ -160,7 +168,11 @@ def test_potency_is_predicted_better_than_by_the_mean(spark, medium_release):
             "activities",
             "if(molregno % 5 = 0, 'inactive', activity_comment) AS activity_comment",
         ),
-        (predictions.classify_assay_type, "assays", "if(assay_id % 5 = 0, 'P', assay_type) AS assay_type"),
+        (
+            predictions.classify_assay_type,
+            "assays",
+            "if(assay_id % 5 = 0, 'P', assay_type) AS assay_type",
+        ),
         (
             predictions.predict_potency,
             "activities",
@@ -186,7 +198,8 @@ def test_every_odd_row_gets_a_prediction(spark, odd_release):
     labels = f"""SELECT activity_id, inactive, molregno % 5 = 0 AS held_out
         FROM ({Statements()["build_activities"]}) JOIN compound_properties USING (molregno)"""
     assert_rows(
-        inactive.where("p_inactive BETWEEN 0 AND 1").drop("p_inactive"), run_sql(odd_release, labels)
+        inactive.where("p_inactive BETWEEN 0 AND 1").drop("p_inactive"),
+        run_sql(odd_release, labels),
     )
 
     potency = predictions.predict_potency(spark, odd_release)
@@ -216,7 +229,8 @@ def test_a_text_without_telling_terms_gets_the_most_frequent_class(spark):
     unlabelled = [(text, None) for text in ["Growth's", "unheard of", "", None]]
     content = [(n, *pair) for n, pair in enumerate(labelled + unlabelled)]
     frame = small_table(spark, content, "id bigint, text string, kind string")
-    assert_rows(classify_text(frame, "id", "text", "kind", "guess"), enumerate("BBFFBBB"))
+    guesses = classify_text(frame, "id", "text", "kind", "guess")
+    assert_rows(guesses, enumerate("BBF" * 10 + "FBBB"))
 
 
 def test_area_under_roc_counts_ties_half(spark):

@@ -145,7 +145,7 @@ def test_quantiles_of_large_groups_are_exact_from_few_values(spark, as_if_large,
             for name, values in groups.items()
         ],
     )
-    assert max(len(group["_sorted"]) for group in gathered[0].collect()) <= 2 * len(fractions) * 20
+    assert gathered[0].selectExpr("max(size(_sorted))").first()[0] <= 2 * len(fractions) * 20
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,7 @@ def test_staging_lines_parse_back_to_their_documents(spark, odd_release):
 
 def test_only_a_complete_extract_of_the_same_release_is_reused(spark, tmp_path):
     def failing():
-        return spark.range(0, 9, numPartitions=3).selectExpr("if(id = 8, raise_error('lost'), id) n")
+        return spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id")
 
     with pytest.raises(Exception, match="lost"):
         materialize_once(spark, failing, tmp_path, "first")

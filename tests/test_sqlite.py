@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from linked_facets.catalog import SOURCE_TABLES
+from linked_facets.catalog import COLLECTIONS, SOURCE_TABLES
+from linked_facets.operators.joins import fits_broadcast
+from linked_facets.plans.entities import extract
 from linked_facets.plans.publishing import build_assays, ingest_release_dump
 from linked_facets.sources import sqlite
+from linked_facets.sources.normalized import NormalizedRelease
 from linked_facets.sources.release import Release, scan_table
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, physical_plan, rows, run_sql
 
 COLUMNS = {"id": "bigint", "size": "double", "name": "string"}
 
@@ -95,3 +98,46 @@ def test_an_ingested_release_equals_its_source(spark, small_release, tmp_path):
     assert_rows(
         build_assays(spark, Release(spark, dump, "sqlite")), build_assays(spark, small_release)
     )
+
+
+def test_the_normalized_layout_gives_the_same_documents(spark, small_release, tmp_path):
+    renamed = "RENAME (public_id AS registry_id)"
+    layout = {
+        "activities": "FROM activities",
+        "assays": f"SELECT * {renamed} FROM assays",
+        "assay_type": """SELECT code AS assay_type, description AS assay_desc
+            FROM code_lists WHERE code_set = 'assay_type'""",
+        "relationship_type": """SELECT code AS relationship_type, description AS relationship_desc
+            FROM code_lists WHERE code_set = 'relationship_type'""",
+        "source": """SELECT code_id AS src_id, description AS src_description,
+            code AS src_short_name FROM code_lists WHERE code_set = 'source'""",
+        "molecule_dictionary": f"""SELECT * EXCLUDE (canonical_smiles, description, helm_notation)
+            {renamed} FROM molecule_dictionary""",
+        "compound_structures": """SELECT molregno, canonical_smiles
+            FROM molecule_dictionary WHERE canonical_smiles IS NOT NULL""",
+        "biotherapeutics": "SELECT molregno, description, helm_notation FROM molecule_dictionary",
+        "molecule_synonyms": """SELECT molregno, synonym AS synonyms
+            FROM entity_synonyms WHERE molregno IS NOT NULL""",
+        "compound_properties": "FROM compound_properties",
+        "compound_records": "FROM compound_records",
+        "drug_indication": "FROM drug_indication",
+        "docs": f"SELECT * REPLACE (pubmed_id::BIGINT AS pubmed_id) {renamed} FROM docs",
+        "target_dictionary": f"SELECT * {renamed} FROM target_dictionary",
+        "target_components": "SELECT tid, component_id FROM target_components",
+        "component_sequences": "SELECT DISTINCT component_id, accession FROM target_components",
+        "component_synonyms": """SELECT component_id, synonym AS component_synonym
+            FROM entity_synonyms WHERE component_id IS NOT NULL""",
+    }
+    for name, statement in layout.items():
+        table = run_sql(small_release, statement)
+        database(tmp_path / "release.db", f"{name} ({', '.join(table.column_names)})", rows(table))
+
+    normalized = NormalizedRelease(spark, tmp_path / "release.db", id_column="registry_id")
+    for spec in COLLECTIONS:
+        assert_rows(extract(normalized, spec), extract(Release(spark, small_release), spec))
+
+
+def test_a_table_of_unknown_size_is_not_taken_for_small(spark, tmp_path):
+    table = read(spark, database(tmp_path / "a.db", "things (id, size, name)", [(1, 1, "a")]))
+    assert not fits_broadcast(table)
+    assert "Broadcast" not in physical_plan(spark.range(10**9).join(table, "id"))

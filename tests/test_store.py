@@ -68,7 +68,8 @@ def test_of_two_writers_that_follow_one_version_the_second_fails(spark, tmp_path
 @pytest.mark.parametrize("order_by", [None, "value"])
 def test_merges_agree_with_a_dictionary(spark, tmp_path, monkeypatch, n_base, order_by):
     monkeypatch.setattr(store, "MAX_PATCHES", 2)
-    table, expected = StoredTable(spark, tmp_path, ["id"], order_by), dict.fromkeys(range(n_base), 5)
+    table = StoredTable(spark, tmp_path, ["id"], order_by)
+    expected = dict.fromkeys(range(n_base), 5)
     table.replace(frame(spark, *expected.items()))
     for changes in [{0: 9, 1: 2}, {0: 7, 200: 1}, {}, {1: 6}, {200: 0, 0: 8}]:
         table.upsert(frame(spark, *changes.items()))

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linked_facets.catalog import COLLECTIONS
+from linked_facets.catalog import ACTIVITIES, COLLECTIONS
 from linked_facets.plans.entities import activities_view
 from linked_facets.plans.staged import load_staged_documents
 from linked_facets.sources.release import Release
@@ -64,7 +64,8 @@ def run(spark, tmp_path, monkeypatch):
 
     def deliver_and_fail(job, failing_table: str) -> None:
         def catch_up() -> None:
-            job(read_line_stream(spark, inbox)).trigger(availableNow=True).start().awaitTermination()
+            writer = job(read_line_stream(spark, inbox))
+            writer.trigger(availableNow=True).start().awaitTermination()
 
         def commit_and_die(folder, *given, **details):
             commit(folder, *given, **details)
@@ -127,3 +128,12 @@ def test_every_matching_version_is_emitted_once(run, release, warehouse):
     assert_rows(
         alerts.hits_table(warehouse).read(), [(line, 1, None, 5.0, 7, "T") for line in (1, 10)]
     )
+
+
+def test_a_stream_carries_on_a_published_collection(spark, release, warehouse, tmp_path):
+    warehouse.publish(ACTIVITIES, activities_view(release))
+    write_lines(tmp_path / "inbox" / "first.parquet", FIRST)
+    writer = documents.load_documents(read_line_stream(spark, tmp_path / "inbox"), warehouse)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    current = warehouse.documents(ACTIVITIES, ["standard_type"])
+    assert_rows(current, [(1, "Ki"), (2, "IC50"), (3, "Kd")])

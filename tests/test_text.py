@@ -104,9 +104,9 @@ def test_match_any_or_all_whole_terms(spark):
     frame = texts(spark, ["KINASE inhibition", "kinasé's", "kinases", None])
     assert ids(bool_filter(frame, [Match("text", "the kinase, inhibition")])) == [0, 1]
     assert ids(bool_filter(frame, [Match("text", "kinase inhibition kinase", "all")])) == [0]
-    assert_rows(
-        text_match(frame, "text", "inhibition of kinase").drop("text"), [(0, 2, True), (1, 1, False)]
-    )
+    counted = text_match(frame, "text", "inhibition of kinase")
+    assert_rows(counted.drop("text"), [(0, 2, True), (1, 1, False)])
+    assert ids(text_match(frame, "text", "inhibition of kinase", "all")) == [0]
 
 
 def test_a_query_without_terms_matches_nothing(spark):
@@ -168,7 +168,8 @@ def test_mentions_agree_with_trying_every_name_at_every_position(spark, as_if_la
                     starts.setdefault((number, owner), set()).add(start)
 
     dictionary = small_table(spark, [*names, (1, None)], "owner bigint, name string")
-    found = find_mentions(texts(spark, [*documents, None]), "id", "text", dictionary, "owner", "name")
+    frame = texts(spark, [*documents, None])
+    found = find_mentions(frame, "id", "text", dictionary, "owner", "name")
     assert_rows(found, [(*pair, len(places)) for pair, places in starts.items()])
 
 
