@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.session import ship_with_tasks
 from linked_facets.sources.scratch import materialize, materialize_observed
 
@@ -37,16 +37,18 @@ def linked_groups(
     and `group_size`.
     """
     nodes = nodes.select(F.col(key).alias("node"))
-    members = memberships.select(F.col(key).alias("node"), F.col(shared).alias("shared"))
-    members = lookup_join(members, nodes, "node", "left_semi")
+    listed = memberships.select(F.col(key).alias("node"), F.col(shared).alias("shared")).dropna()
+    members = lookup_join(listed, nodes, "node", "left_semi", Salting(listed, "shared"))
     # Tying each holder of a value to its lowest holder connects them all without forming pairs.
-    anchors = members.groupBy("shared").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-    anchored = lookup_join(members, anchors.where("b < last").drop("last"), "shared")
+    holders = members.groupBy("shared").agg(F.min("node").alias("b"), F.max("node").alias("last"))
+    anchors = holders.where("b < last").drop("last")
+    anchored = lookup_join(members, anchors, "shared", salting=Salting(listed, "node"))
     edges = anchored.where("node != b").selectExpr("bigint(node) AS a", "bigint(b) AS b")
 
     labels = component_labels(edges, edges_per_batch)
     groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    grouped = nodes.join(lookup_join(labels, groups, "label"), "node", "left")
+    sized = lookup_join(labels, groups, "label", salting=Salting(labels, "node"))
+    grouped = nodes.join(sized, "node", "left")
     return grouped.selectExpr(
         f"node AS `{key}`", "coalesce(lowest, node) AS group_id", "coalesce(size, 1) AS group_size"
     )

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 # Below this size, starting one more task costs more than it saves.
 MIN_BYTES_PER_TASK = 128 * 1024
+# Enough tasks for every core of a large cluster, yet few enough summaries for one task to merge.
+MAX_SUMMARIZING_TASKS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -45,6 +47,11 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan.repartition(tasks, *unique_key)
 
 
+def with_bounded_tasks(scan: DataFrame) -> DataFrame:
+    """Merge the splits of a huge scan whose tasks each send a sizeable summary to one place."""
+    return scan.coalesce(MAX_SUMMARIZING_TASKS)
+
+
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a costly expression that is filtered on afterwards.
 

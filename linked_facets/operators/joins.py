@@ -32,15 +32,19 @@ class Salting:
 
     def apply(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Add `_salt`: one value to each row, and all values to the lookup rows of hot keys."""
+    ) -> tuple[DataFrame, DataFrame] | None:
+        """Add `_salt`: one value to each row, and all values to the lookup rows of hot keys.
+
+        Returns None if no key is hot.
+        """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_salts, types = SALTS_PER_PARTITION * partitions, dict(rows.dtypes)
         code = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
         if code not in self._hot:
             self._hot[code] = self._find_hot(code, partitions)
-        hot = self._hot[code]
-        is_hot = f"{code} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+        if not self._hot[code]:
+            return None
+        is_hot = f"{code} IN ({', '.join(f'{value}L' for value in self._hot[code])})"
         one_salt = f"if({is_hot}, pmod(hash(`{self.by}`), {n_salts}), 0) AS _salt"
         all_salts = f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt"
         return rows.selectExpr("*", one_salt), lookup.selectExpr("*", all_salts)
@@ -85,8 +89,8 @@ def lookup_join(
     lookup = lookup.where(has_key)
     if how in ("inner", "left_semi"):
         rows = rows.where(has_key)
-    if salting:
-        rows, lookup = salting.apply(rows, lookup, keys)
+    if salting and (salted := salting.apply(rows, lookup, keys)):
+        rows, lookup = salted
         same_key += " AND many._salt = one._salt"
     return merge_columns(rows.alias("many").join(lookup.alias("one"), F.expr(same_key), how), sides)
 

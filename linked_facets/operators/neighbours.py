@@ -5,6 +5,7 @@ which bounds the distance to its neighbours, and is then sent to just the boxes
 distance. Nothing nearer can lie elsewhere, so the result is exact.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -93,7 +94,7 @@ def _place_walls(
     size = n_boxes * SAMPLE_PER_BOX
     drawn = points.select(*axes).sample(min(size / n_points, 1.0), seed=0).toArrow()
     sample = np.column_stack([column.to_numpy() for column in drawn.columns])
-    numbers = iter(range(len(sample) + 1))
+    numbers = itertools.count()
 
     def split(part: np.ndarray) -> Wall | int:
         # Each box keeps `wanted` sampled points, so that a query's own box bounds its search.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linked_facets.operators.frames import computed_once, with_bounded_tasks
 from linked_facets.operators.joins import lookup_join
 from linked_facets.sources.scratch import materialize
 
@@ -13,8 +14,10 @@ Order = Sequence[Column | str]
 
 def top_rows(df: DataFrame, order: Order, size: int, rank: str = "rank") -> DataFrame:
     """The first `size` rows, numbered from 1. Each task passes on only its own first `size`."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(size).withColumn(rank, place.cast("bigint"))
+    # The limit bounds the window. Its constant key spares Spark's warning about unbounded ones.
+    first = computed_once(df.orderBy(*order).limit(size), "_all", F.lit(0))
+    place = F.row_number().over(Window.partitionBy("_all").orderBy(*order))
+    return first.withColumn(rank, place.cast("bigint")).drop("_all")
 
 
 def top_per_group(
@@ -39,7 +42,7 @@ def table_page(
     """
     if offset < 0 or size < 1:
         raise ValueError("a page needs an offset of 0 or more and a size of 1 or more")
-    leading = top_rows(df, [*sort, key], offset + size, "position")
+    leading = top_rows(with_bounded_tasks(df), [*sort, key], offset + size, "position")
     return leading.where(f"position > {offset:d}").select(key, "position", *columns)
 
 
@@ -47,7 +50,7 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: str, name: str) ->
     """Number all rows of each group from 0, by a column that is unique within the group.
 
     A window would sort each group in one task. Here the rows are cut into sorted slices of even
-    size, and only the slices' row counts are added up in order.
+    size, and only the slices' row counts are added up in order. Group columns must not be null.
     """
     ordered = df.repartitionByRange(*groups, order).sortWithinPartitions(*groups, order)
     sliced = materialize(

@@ -16,16 +16,21 @@ from linked_facets.schema import CollectionSpec, Relation
 
 
 def related_filter(
-    df: DataFrame, other: DataFrame, relation: Relation, negate: bool = False
+    df: DataFrame,
+    other: DataFrame,
+    relation: Relation,
+    negate: bool = False,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Keep the rows of `df` that are linked to a row of `other`, or with `negate` to none.
 
     `df` belongs to the relation's left collection and `other` to its right. No row is repeated.
+    Hot links are looked for in `df` itself, unless `salting` names a table that is cheaper to scan.
     """
     if relation.left_is_list:
         return related_filter_multi(df, other, relation, negate)
     key, how = relation.left.key, "left_anti" if negate else "left_semi"
-    salting = None if relation.left_key == key else Salting(df, key)
+    salting = None if relation.left_key == key else salting or Salting(df, key)
     kept = lookup_join(df, _link_values(other, relation), relation.left_key, how, salting)
     return kept.selectExpr(*(f"`{column}`" for column in df.columns))
 
@@ -40,10 +45,13 @@ def related_filter_multi(
     return kept.selectExpr(*(f"`{column}`" for column in df.columns))
 
 
-def matching_links(df: DataFrame, other: DataFrame, relation: Relation) -> DataFrame:
+def matching_links(
+    df: DataFrame, other: DataFrame, relation: Relation, salting: Salting | None = None
+) -> DataFrame:
     """One row per link of `df` that leads to `other`: the document's key and the link value."""
     links = one_row_per_value(df.select(relation.left.key, relation.left_key), relation.left_key)
-    return lookup_join(links, _link_values(other, relation), relation.left_key, "left_semi")
+    wanted = _link_values(other, relation)
+    return lookup_join(links, wanted, relation.left_key, "left_semi", salting)
 
 
 def related_path(start: DataFrame, steps: Sequence[tuple[Relation, DataFrame]]) -> DataFrame:

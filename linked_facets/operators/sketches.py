@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.functions import text
 from linked_facets.operators.facets import QUARTILES, plottable
-from linked_facets.operators.frames import small_table
+from linked_facets.operators.frames import small_table, with_bounded_tasks
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +22,14 @@ TRACKED_TERMS = 190_000
 # The sketches of the tasks are merged in this many groups before they are merged into one.
 MERGE_GROUPS = 256
 
+_MERGER = f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS _merger"
+
 
 def approx_box_plot(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """`box_plot` with estimated quartiles. The count and the extremes are exact."""
     fractions = list(QUARTILES.values())
     boxes = (
-        plottable(df, value, by)
+        with_bounded_tasks(plottable(df, value, by))
         .groupBy(*by)
         .agg(
             F.count(value).alias("n"),
@@ -48,7 +50,8 @@ def approx_distinct_facets(
     `distinct` maps each result column to the column that it counts. The facet 'all' has one
     bucket, with empty text as its value. Each row enters one sketch, and sketches are then merged.
     """
-    sketches = df.groupBy(*facets).agg(
+    rows = df.select(*facets, *distinct.values(), F.expr(_MERGER))
+    sketches = rows.groupBy(*facets, "_merger").agg(
         F.expr("count(*) AS n"),
         *(F.hll_sketch_agg(column, HLL_PRECISION).alias(name) for name, column in distinct.items()),
     )
@@ -84,8 +87,8 @@ def frequent_terms(
     # One row without a term makes sure that there is a sketch to merge, even of no texts.
     partial = (
         terms.unionByName(df.sparkSession.sql("SELECT -1 AS place, string(NULL) AS term"))
-        .withColumn("merger", F.expr(f"pmod(spark_partition_id(), {MERGE_GROUPS})"))
-        .groupBy("merger")
+        .selectExpr("*", _MERGER)
+        .groupBy("_merger")
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {tracked:d}) AS sketch"),
             F.expr("count_if(place = 0) AS documents"),

@@ -16,6 +16,7 @@ from linked_facets.catalog import ACTIVITIES, ASSAYS, MOLECULES, PAPERS, TARGETS
 from linked_facets.operators import facets
 from linked_facets.operators.filters import Filter, Range, Term, bool_filter, exclude
 from linked_facets.operators.frames import spread, union_all
+from linked_facets.operators.joins import Salting
 from linked_facets.operators.ranking import Order, table_page
 from linked_facets.operators.relations import related_filter
 from linked_facets.plans.charts import CLOUD_SIZE, DONUT_SIZES, FACET_SIZE, MEASURE, TYPE_AXIS_SIZE
@@ -62,8 +63,10 @@ def select_documents(
         return bool_filter(collections.documents(of, [*needed, *(f.field for f in own)]), own)
 
     selection = filtered(spec, [*fields, *(link.left_key for link in links)])
+    salting = Salting(selection, spec.key)
     for link in links:
-        selection = related_filter(selection, filtered(link.right, [link.right_key]), link)
+        neighbours = filtered(link.right, [link.right_key])
+        selection = related_filter(selection, neighbours, link, salting=salting)
     return selection.select(*spec.only(fields).names)
 
 

@@ -21,7 +21,7 @@ from linked_facets.operators.denormalize import (
     project,
     value_set,
 )
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.mapping import load_with_rejects
 from linked_facets.schema import CollectionSpec, Relation
 from linked_facets.sources.release import Release, Source, open_release
@@ -60,8 +60,7 @@ class DerivedCollections:
     def links(self, relation: Relation) -> DataFrame:
         """The key and link field. A molecule's papers come as rows, never gathered in a list."""
         if relation.left_is_list:
-            molecules = self.documents(MOLECULES, [])
-            return lookup_join(molecule_papers(self.tables), molecules, "molregno", "left_semi")
+            return papers_of(self.tables, self.documents(MOLECULES, []))
         return self.documents(relation.left, [relation.left_key])
 
 
@@ -170,7 +169,13 @@ def records_with_sources(tables: Tables) -> DataFrame:
     return left_lookup(records, {"src_id": sources}, salt_by="molregno")
 
 
-def molecule_papers(tables: Tables) -> DataFrame:
-    """The list `compound_doc_id` as rows: one for each molecule and paper that reports it."""
-    pairs = project(tables["compound_records"], "molregno", compound_doc_id="doc_id")
-    return pairs.dropna().distinct()
+def paper_links(tables: Tables) -> DataFrame:
+    """The list `compound_doc_id` as rows, one for each record, so a link may repeat."""
+    return project(tables["compound_records"], "molregno", compound_doc_id="doc_id").dropna()
+
+
+def papers_of(tables: Tables, molecules: DataFrame) -> DataFrame:
+    """The distinct `paper_links` of some molecules."""
+    links, wanted = paper_links(tables), molecules.select("molregno")
+    salting = Salting(links, "compound_doc_id")
+    return lookup_join(links, wanted, "molregno", "left_semi", salting).distinct()

@@ -26,11 +26,11 @@ from linked_facets.operators.filters import (
     range_filter,
     term_filter,
 )
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.mapping import year_to_date
 from linked_facets.operators.relations import matching_links, related_filter, related_path
 from linked_facets.plans.charts import MEASURE
-from linked_facets.plans.entities import DerivedCollections, activities_view, molecule_papers
+from linked_facets.plans.entities import DerivedCollections, activities_view, paper_links, papers_of
 from linked_facets.plans.potency import exact_concentrations
 from linked_facets.sources.release import Source, open_release
 from linked_facets.sources.scratch import materialize
@@ -89,8 +89,7 @@ def papers_of_late_phase_molecules(
     """Find the papers that report molecules whose highest trial phase is the given one."""
     release = open_release(spark, source)
     molecules = DerivedCollections(release).documents(MOLECULES, ["max_phase_for_ind"])
-    selected = term_filter(molecules, "max_phase_for_ind", [phase]).select("molregno")
-    reports = lookup_join(molecule_papers(release), selected, "molregno", "left_semi")
+    reports = papers_of(release, term_filter(molecules, "max_phase_for_ind", [phase]))
     counts = reports.groupBy(F.expr("compound_doc_id AS doc_id")).agg(
         F.expr("count(*) AS n_molecules")
     )
@@ -103,7 +102,8 @@ def molecules_of_matching_papers(
     """Find the molecules reported in papers whose abstract holds every term of a query."""
     release = open_release(spark, source)
     papers = bool_filter(release["docs"], [Match("abstract", query, "all")])
-    links = matching_links(molecule_papers(release), papers, relation(MOLECULES, PAPERS))
+    links = paper_links(release)
+    links = matching_links(links, papers, relation(MOLECULES, PAPERS), Salting(links, "molregno"))
     matches = links.groupBy("molregno").agg(value_set("compound_doc_id").alias("matched_doc_ids"))
     return release["molecule_dictionary"].select("molregno", "public_id").join(matches, "molregno")
 
@@ -116,9 +116,8 @@ def molecules_without_recent_papers(
     collections = DerivedCollections(release)
     molecules = collections.documents(MOLECULES, ["pref_name", "therapeutic_flag"])
     medicines = term_filter(molecules, "therapeutic_flag", [1]).drop("therapeutic_flag")
-    # A medicine has one row for each of its papers, and one without a paper that names it.
-    reports = lookup_join(molecule_papers(release), medicines, "molregno", "left_semi")
-    rows = medicines.unionByName(reports, allowMissingColumns=True)
+    # A medicine has one row with its name, and one for each of its papers.
+    rows = medicines.unionByName(papers_of(release, medicines), allowMissingColumns=True)
     recent = range_filter(collections.documents(PAPERS, ["year"]), "year", since)
     quiet = related_filter(rows, recent, relation(MOLECULES, PAPERS), negate=True)
     return quiet.groupBy("molregno").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linked_facets.operators.components import linked_groups
 from linked_facets.operators.filters import term_filter
 from linked_facets.operators.graph import distances, page_rank
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.release import Release, Source, open_release
 
 # What stands in for a missing name, and so links nothing.
@@ -52,7 +52,8 @@ def link_distance(
     """
     release = open_release(spark, source)
     indicated = term_filter(release["drug_indication"], "efo_term", [indication])
-    starts = _known(release, indicated, "molecule").selectExpr(f"{_node('molecule')} AS node")
+    molecules = _known(release, indicated.select("molregno").distinct(), "molecule")
+    starts = molecules.selectExpr(f"{_node('molecule')} AS node")
     reached = distances(_edges(release, "compound_records", "molecule", "paper"), starts)
     return reached.select("node.*", "distance")
 
@@ -75,12 +76,16 @@ def _node(kind: str) -> str:
     return f"struct('{kind}' AS kind, {NODE_KINDS[kind][1]} AS node_id)"
 
 
-def _known(release: Release, rows: DataFrame, kind: str) -> DataFrame:
+def _known(
+    release: Release, rows: DataFrame, kind: str, salting: Salting | None = None
+) -> DataFrame:
     table, key = NODE_KINDS[kind]
-    return lookup_join(rows, release[table].select(key), key, "left_semi")
+    return lookup_join(rows, release[table].select(key), key, "left_semi", salting)
 
 
 def _edges(release: Release, table: str, kind_a: str, kind_b: str) -> DataFrame:
     """The rows of a table as edges, where both ends name a node."""
-    rows = _known(release, _known(release, release[table], kind_a), kind_b)
+    rows = release[table]
+    for kind, other_end in [(kind_a, kind_b), (kind_b, kind_a)]:
+        rows = _known(release, rows, kind, Salting(release[table], NODE_KINDS[other_end][1]))
     return rows.selectExpr(f"{_node(kind_a)} AS a", f"{_node(kind_b)} AS b")

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from linked_facets.schema import CollectionSpec
 from linked_facets.sources.versions import VersionedFolder, write_counted
 
-# Patches are folded together when there are more than this many.
+# The newest patches are folded together when there are more than this many.
 MAX_PATCHES = 8
-# They are folded into the base too, once they hold this share of its rows.
+# An older part is folded in too once the newer ones hold this share of its rows. Parts thus grow
+# geometrically, and a row is rewritten only a few times however long the table lives.
 REWRITE_SHARE = 0.25
 
 _VERSION = "_version"
@@ -131,9 +132,9 @@ class StoredTable:
     def _scan(self, schema: StructType | str, parts: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, parts))
 
-    def _patches(self, content: dict) -> DataFrame:
+    def _patches(self, content: dict, first: int = 1) -> DataFrame:
         schema = _schema(content).add(_VERSION, "integer")
-        return self._scan(schema, content["parts"][1:])
+        return self._scan(schema, content["parts"][first:])
 
     def _read(self, content: dict) -> DataFrame:
         schema = _schema(content)
@@ -149,16 +150,17 @@ class StoredTable:
         return winners.unionByName(base.join(patched, key, "left_anti"))
 
     def _fold(self, content: dict) -> dict:
-        schema = _schema(content)
-        base_rows, *patch_rows = content["rows"]
-        if sum(patch_rows) >= REWRITE_SHARE * base_rows:
-            part, rows = self._write(self._read(content))
-            return self._describe(schema, [part], [rows])
-        patches = self._patches(content)
-        if self.key:
-            patches = _winners(patches, self.key, self.order_by)
-        part, rows = self._write(patches)
-        return self._describe(schema, [content["parts"][0], part], [base_rows, rows])
+        parts, sizes = content["parts"], content["rows"]
+        first = len(parts) - 2
+        while first > 0 and sum(sizes[first:]) >= REWRITE_SHARE * sizes[first - 1]:
+            first -= 1
+        if first == 0:
+            folded = self._read(content)
+        else:
+            newest = self._patches(content, first)
+            folded = _winners(newest, self.key, self.order_by) if self.key else newest
+        part, rows = self._write(folded)
+        return self._describe(_schema(content), [*parts[:first], part], [*sizes[:first], rows])
 
 
 def replace_collection(df: DataFrame, spec: CollectionSpec, location: str) -> StoredTable:

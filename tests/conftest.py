@@ -14,7 +14,8 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark(tmp_path_factory):
     session = (
         session_builder("linked-facets tests")
-        .master("local[*]")
+        # Two attempts per task, so that a test can lose the first.
+        .master("local[*,2]")
         .config("spark.driver.memory", "6g")
         # Tests run many tiny jobs, which end before the JVM's optimizing compiler would pay off.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)

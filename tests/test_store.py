@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linked_facets.catalog import PAPERS
@@ -48,6 +49,18 @@ def test_a_write_that_fails_midway_is_never_seen(spark, tmp_path, write):
     assert_rows(table.read(), [(1, 1)])
 
 
+def test_a_task_that_is_lost_and_repeated_writes_and_counts_its_rows_once(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    content = spark.range(0, 50_000, numPartitions=2)
+    table = StoredTable(spark, tmp_path)
+    assert table.replace(content.mapInArrow(lose_first_attempt, content.schema)) == 50_000
+    assert_rows(table.read().selectExpr("count(*)", "count(DISTINCT id)"), [(50_000, 50_000)])
+
+
 def test_files_of_others_at_a_location_are_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for _ in range(2):
@@ -79,6 +92,18 @@ def test_merges_agree_with_a_dictionary(spark, tmp_path, monkeypatch, n_base, or
         assert len(table.folder.current()["parts"]) <= 3
 
 
+def test_small_merges_do_not_rewrite_large_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PATCHES", 2)
+    table = StoredTable(spark, tmp_path, ["id"])
+    table.replace(frame(spark, *((key, 0) for key in range(1000))))
+    table.upsert(frame(spark, *((key, 1) for key in range(100))))
+    large = table.folder.current()["parts"]
+    for value in (2, 3, 4):
+        table.upsert(frame(spark, (0, value)))
+    assert table.folder.current()["parts"][:-1] == large
+    assert_rows(table.read().groupBy("value").count(), [(0, 900), (1, 99), (4, 1)])
+
+
 def test_appended_rows_all_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_PATCHES", 1)
     table = StoredTable(spark, tmp_path)
