@@ -120,13 +120,17 @@ def _propose_labels(edges: pa.Table) -> pa.RecordBatch:
     nodes, first_seen, indices = np.unique(ends, return_index=True, return_inverse=True)
     order = np.argsort(keys[first_seen], kind="stable")
     nodes, keys = nodes[order], keys[first_seen][order]
-    a, b = np.split(np.argsort(order)[indices], 2)
+    root = lowest_connected(len(nodes), *np.split(np.argsort(order)[indices], 2))
+    return pa.record_batch({"node": nodes, "label": nodes[root], "label_order": keys[root]})
+
 
-    root = np.arange(len(nodes))
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the edges `a`–`b` connect each one with."""
+    root = np.arange(n_nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, above := root[root]):
             root = above
         apart = root[a] != root[b]
         a, b = root[a][apart], root[b][apart]
-    return pa.record_batch({"node": nodes, "label": nodes[root], "label_order": keys[root]})
+    return root
