@@ -69,7 +69,7 @@ def make_folder(spark: SparkSession, location: str) -> None:
 
 
 class TemporaryFolder:
-    """A newly made folder. It goes when the application ends, or at the end of a `with` block."""
+    """A newly made folder. It goes when the application ends, at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._filesystem, self._path = _resolve(spark, child(parent, f"{prefix}-{uuid4().hex}"))
@@ -77,10 +77,8 @@ class TemporaryFolder:
         self._filesystem.deleteOnExit(self._path)
         self.location = self._filesystem.makeQualified(self._path).toString()
 
-    def __enter__(self) -> str:
-        return self.location
-
-    def __exit__(self, *_) -> None:
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written into it."""
         self._filesystem.delete(self._path, True)
         self._filesystem.cancelDeleteOnExit(self._path)
 

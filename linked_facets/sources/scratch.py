@@ -1,18 +1,21 @@
 """Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
 
 A written table cuts the lineage, survives the loss of any executor, and tells the planner its
-true size. Scratch folders are removed when the application ends.
+true size. A scratch folder is removed when it is released, or else when the application ends.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.sources import filesystem
 
+_FOLDERS: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach."""
@@ -21,14 +24,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now, and return it as read from scratch space."""
-    return _store(df, scratch_folder(df.sparkSession, "table"))
+    folder = _new_folder(df.sparkSession, "table")
+    path = filesystem.child(folder.location, "rows")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and nothing will read again. Others are ignored."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for a table that nothing reads after the `with` block, which frees it."""
-    with _new_folder(df.sparkSession, "table") as folder:
-        yield _store(df, folder)
+    stored = materialize(df)
+    try:
+        yield stored
+    finally:
+        release(stored)
 
 
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -48,12 +66,6 @@ def _new_folder(spark: SparkSession, label: str) -> filesystem.TemporaryFolder:
     return filesystem.TemporaryFolder(spark, _shared_root(spark), f"linked-facets-{label}")
 
 
-def _store(df: DataFrame, folder: str) -> DataFrame:
-    path = filesystem.child(folder, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
