@@ -1,6 +1,6 @@
 """Texts as flat NumPy arrays, for the work inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,17 @@ def chunks(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     return (texts.slice(first, end - first) for first, end in zip(cuts, cuts[1:]))
 
 
+def row_chunks(
+    batches: Iterable[pa.RecordBatch], text: str, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches, sliced as `chunks` slices their column `text`."""
+    for batch in batches:
+        first = 0
+        for chunk in chunks(batch[text], max_bytes):
+            yield batch.slice(first, len(chunk))
+            first += len(chunk)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets that bound each. Null counts as empty."""
     _, offsets, data = (texts := texts.cast(pa.large_binary()).fill_null(b"")).buffers()

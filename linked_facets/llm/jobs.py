@@ -1,12 +1,35 @@
 """Each operator as a job over a whole corpus folder, with the settings meant for production."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.llm.corpus import read_documents, read_table
+from linked_facets.llm.decontamination import find_leaks
 from linked_facets.llm.language import identify_languages, train_language_model
+from linked_facets.llm.line_runs import remove_repeated_line_runs
+from linked_facets.llm.packing import CAPACITY, pack_documents
+from linked_facets.llm.repeated_spans import remove_repeated_spans
 from linked_facets.llm.simhash import near_duplicate_groups
+from linked_facets.llm.style_tree import extract_main_text
+from linked_facets.llm.surrogates import replace_personal_data
 from linked_facets.llm.toxicity import score_toxicity, train_toxicity_model
+from linked_facets.operators.frames import spread
+
+# Spark hides settings with 'secret' in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.linked_facets.surrogates.secret"
+# Anyone can test guesses against surrogates made with this key. It serves trial runs only.
+PUBLIC_TRIAL_KEY = "public trial key"
+
+
+def documents_with_surrogates(spark: SparkSession, corpus: str) -> DataFrame:
+    """Replace the personal data in every document, with the key in `SURROGATE_KEY_SETTING`."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_TRIAL_KEY)
+    if key == PUBLIC_TRIAL_KEY:
+        logging.getLogger(__name__).warning("%s is not set: using a public key", SURROGATE_KEY_SETTING)
+    replaced = replace_personal_data(read_documents(spark, corpus), key)
+    return replaced.selectExpr("doc_id", "text", "size(replacements) AS n_replaced", "replacements")
 
 
 def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
@@ -35,6 +58,42 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def packing_plan(spark: SparkSession, corpus: str, capacity: int = CAPACITY) -> DataFrame:
+    """Place all tokens in sequences that hold no two pieces of one source or of equal texts."""
+    return pack_documents(read_documents(spark, corpus), capacity)
+
+
+def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Extract the article of every web page."""
+    extracted = extract_main_text(spread(read_table(spark, corpus, "pages"), "page_id"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def documents_without_repeated_lines(spark: SparkSession, corpus: str) -> DataFrame:
+    """Delete from every document the runs of two or more lines that came before."""
+    cleaned = remove_repeated_line_runs(read_table(spark, corpus, "documents"), min_lines=2)
+    return cleaned.selectExpr("doc_id", "text", "size(removed_runs) AS n_runs", "removed_runs")
+
+
+def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, and where."""
+    found = find_leaks(read_documents(spark, corpus), read_table(spark, corpus, "benchmark"))
+    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "leaks")
+
+
+def repeated_span_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Tell for every document how much of it is in 50-byte strings of earlier documents."""
+    cleaned = remove_repeated_spans(read_documents(spark, corpus), length=50)
+    n_bytes = "bigint(nvl(octet_length(text), 0))"
+    return cleaned.selectExpr(
+        "doc_id",
+        f"{n_bytes} AS n_bytes",
+        f"{n_bytes} - length(kept) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def _is_held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that training leaves out, so that it can test the model."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
