@@ -69,7 +69,8 @@ def close_blocks(blocks: DataFrame, n_blocks: int, max_distance: int) -> DataFra
         levels.append(materialize(_parents(levels[-1], TABLE_FANOUT)))
 
     # The walk starts with the root against itself, before any bit is compared.
-    pairs = blocks.sparkSession.sql("SELECT 0L AS a, 0L AS b, 0L AS compared, 0 AS distance")
+    root = _parents(levels[-1], TABLE_FANOUT)
+    pairs = root.selectExpr("node AS a", "node AS b", "0L AS compared", "0 AS distance")
     for level in reversed(levels):
         for side in "ab":
             children = level.selectExpr(
