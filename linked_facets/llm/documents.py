@@ -1,7 +1,5 @@
 """Taking texts out of a table and putting findings back, whatever its other columns are called."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +43,9 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def given(value: Column | str, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once, even if it is used inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def unused_name(df: DataFrame) -> str:
-    """A column name that the table doesn't have."""
-    taken, name = {column.lower() for column in df.columns}, "found"
+def unused_name(df: DataFrame, name: str = "found") -> str:
+    """A column name like the lower-case `name` that the table doesn't have."""
+    taken = {column.lower() for column in df.columns}
     while name in taken:
         name += "_"
     return name

@@ -13,7 +13,8 @@ as its common prefix with the earliest. Everything is done in Spark's own functi
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linked_facets.llm.documents import KEY, attach, given, keyed_texts
+from linked_facets.functions.values import bind
+from linked_facets.llm.documents import KEY, attach, keyed_texts
 from linked_facets.llm.suffix_array import SuffixArray, ranked
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import materialize, materialized
@@ -113,4 +114,4 @@ def _without_runs(lines: Column, runs: Column) -> Column:
 
         return F.transform(F.sequence(F.lit(0), F.size(runs)), gap)
 
-    return F.array_join(F.flatten(given(lines, gaps)), "\n")
+    return F.array_join(F.flatten(bind(lines, gaps)), "\n")

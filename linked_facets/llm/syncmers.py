@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linked_facets.llm.documents import given
+from linked_facets.functions.values import all_of, bind
 from linked_facets.operators.frames import computed_once
 
 K = 32
@@ -46,7 +46,8 @@ def fingerprint_documents(
     first, *middle, final = (f"hash(substring(content, at + {i}, {s}))" for i in range(1, k - s + 2))
     edged = computed_once(positions, "edge", F.expr(f"least({first}, {final})"))
     # Most k-mers are ruled out by the first few comparisons.
-    syncmers = edged.where("at < 0 OR " + " AND ".join(f"edge <= {inner}" for inner in middle))
+    is_closed = all_of(F.expr(f"edge <= {inner}") for inner in middle)
+    syncmers = edged.where((F.col("at") < 0) | is_closed)
     k_mer = f"if(at < 0, content, substring(content, at + 1, {k}))"
     anchor = f"shiftleft(bigint(at), {HASH_BITS}) | (xxhash64({k_mer}) & {HASH_MASK})"
     gathered = syncmers.selectExpr(*names, f"if(length(content) > 0, {anchor}, NULL) AS anchor")
@@ -78,13 +79,13 @@ def placed_anchors(anchors: Column | str) -> Column:
             lambda anchor, i: anchor - F.nvl(F.get(found, i - 1), F.lit(0)).bitwiseAND(~HASH_MASK),
         )
 
-    return F.array_distinct(given(anchors, relative))
+    return F.array_distinct(bind(anchors, relative))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The Jaccard similarity of two columns of `placed_anchors`. Two empty ones are alike."""
     total = F.size(one) + F.size(other)
-    return given(
+    return bind(
         F.size(F.array_intersect(one, other)),
         lambda shared: F.when(total == 0, 1.0).otherwise(shared / (total - shared)),
     )
@@ -131,4 +132,4 @@ def shared_passages(one: Column | str, other: Column | str, k: int = K) -> Colum
         return F.zip_with(ends(-1), ends(1), passage)
 
     entries = F.sort_array(F.concat(by_hash(one, 0), by_hash(other, 1)))
-    return given(given(entries, paired), merged)
+    return bind(bind(entries, paired), merged)
