@@ -37,7 +37,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows a changed text. Other rows, also null and empty ones, pass unchanged.
     """
-    runs = unused_name(docs)
+    runs = unused_name(docs, "removed_runs")
     cleaned = remove_repeated_line_runs(docs, min_lines=2, runs=runs)
     is_changed = F.size(runs) > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
