@@ -18,13 +18,13 @@ from linked_facets.llm.arrays import Words, chunks, segment_sums
 from linked_facets.llm.optimizer import Adam, softmax
 from linked_facets.llm.sampling import Sample, balanced_sample
 
-NGRAM_SIZES = range(3, 7)
+NGRAM_SIZES = range(3, 9)
 BUCKET_BITS = 21
 BUCKETS = 1 << BUCKET_BITS
 # Every bag also holds this many zero vectors, so that two words aren't judged as surely as a page.
-PADDING = 200
+PADDING = 600
 # A vector may leave zero only if its n-grams lean to one class by this many standard deviations.
-MIN_EVIDENCE = 2.0
+MIN_EVIDENCE = 1.5
 WEIGHT_DECAY = 0.01
 CHUNK_BYTES = 1 << 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
