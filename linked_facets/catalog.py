@@ -196,3 +196,13 @@ def relation(left: CollectionSpec, right: CollectionSpec) -> Relation:
         if link.right.name == right.name:
             return link
     raise ValueError(f"{left.name} and {right.name} are not directly related")
+
+
+def shortest_path(start: CollectionSpec, end: CollectionSpec) -> list[Relation]:
+    """The fewest relations that lead from one collection to another, if only one way does."""
+    paths = [[link] for link in relations_from(start)]
+    while not (found := [path for path in paths if path[-1].right.name == end.name]):
+        paths = [[*path, link] for path in paths for link in relations_from(path[-1].right)]
+    if len(found) > 1:
+        raise ValueError(f"several paths lead from {start.name} to {end.name}; name one")
+    return found[0]

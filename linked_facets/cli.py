@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linked_facets.plans import (
     charts,
     dashboards,
+    exploration,
     listings,
     navigation,
     networks,
@@ -42,6 +43,7 @@ JOB_MODULES = (
     navigation,
     charts,
     dashboards,
+    exploration,
     potency,
     networks,
     predictions,
@@ -92,7 +94,12 @@ def _add_command(commands, name: str, documented: Callable) -> argparse.Argument
 
 
 def _add_format(command: argparse.ArgumentParser, may_be_published: bool = False) -> None:
-    formats = [*FORMATS, "normalized", *(["warehouse"] if may_be_published else [])]
+    formats = [
+        *FORMATS,
+        "normalized",
+        "normalized-parquet",
+        *(["warehouse"] if may_be_published else []),
+    ]
     command.add_argument("--format", choices=formats, default="parquet", help="of the input")
     command.add_argument("--id-column", default="public_id", help="as a normalized dump names it")
 
@@ -102,6 +109,8 @@ def _open(spark: SparkSession, location: str, options: argparse.Namespace) -> Re
         return Warehouse(spark, location)
     if options.format == "normalized":
         return NormalizedRelease(spark, location, options.id_column)
+    if options.format == "normalized-parquet":
+        return NormalizedRelease(spark, location, options.id_column, "parquet")
     return Release(spark, location, options.format)
 
 

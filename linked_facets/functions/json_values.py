@@ -32,11 +32,6 @@ def raw_fields(line: str, fields: tuple[Field, ...]) -> str:
     return _single_object(line, f"struct<{members}>")
 
 
-def all_fields(line: str) -> str:
-    """A map of all top-level fields as variants; null unless the line is one JSON object."""
-    return _single_object(line, "map<string, variant>")
-
-
 def converted(raw: str, field: Field, line: str) -> str:
     """A raw single value as the field's type; null if it is null or doesn't fit."""
     is_string = _was_string(field, line)
@@ -69,23 +64,6 @@ def may_quote(line: str, start: str) -> str:
     return rf"""(contains({line}, '"' || {start}) OR {line} RLIKE r'\\u00[2-7]')"""
 
 
-def kind(variant: str, spelling: str) -> str:
-    """One of 'long', 'double', 'boolean', 'object' and 'keyword'; null for JSON null.
-
-    A variant forgets whether a number beyond 64 bits was written as an integer, so for these
-    alone `spelling`, the text that the value came from, is looked at.
-    """
-    number = (
-        f"CASE WHEN abs({variant}::double) < pow(2, 63) THEN 'double' "
-        f"WHEN {spelling} RLIKE '[.eE]|Infinity' THEN 'double' ELSE 'long' END"
-    )
-    return (
-        f"CASE left(schema_of_variant({variant}), 4) WHEN 'VOID' THEN NULL "
-        f"WHEN 'BIGI' THEN 'long' WHEN 'DECI' THEN {number} WHEN 'DOUB' THEN {number} "
-        "WHEN 'BOOL' THEN 'boolean' WHEN 'OBJE' THEN 'object' ELSE 'keyword' END"
-    )
-
-
 def _single_object(line: str, object_type: str) -> str:
     """Parse the line as the first element of an array whose second is a checksum of the line.
 

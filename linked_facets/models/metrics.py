@@ -1,10 +1,10 @@
 """Measures of a model's quality. Each is None if the rows can't give it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Probabilities that agree in this many decimals count as tied, which bounds the curve's points.
-ROC_DECIMALS = 4
+from linked_facets.operators.ranking import in_slices
+from linked_facets.sources.scratch import materialized
 
 
 def accuracy(df: DataFrame, label: str, predicted: str) -> float | None:
@@ -19,10 +19,19 @@ def root_mean_squared_error(df: DataFrame, label: str, predicted: str) -> float
 
 def area_under_roc(df: DataFrame, label: str, probability: str) -> float | None:
     """The chance that a true row has a higher probability than a false one; ties count half."""
-    steps = df.groupBy(F.round(probability, ROC_DECIMALS).alias("p")).agg(
+    steps = df.groupBy(F.col(probability).alias("p")).agg(
         F.expr(f"double(count_if(`{label}`)) AS hits"),
         F.expr(f"double(count_if(NOT `{label}`)) AS misses"),
     )
-    curve = steps.withColumn("misses_so_far", F.sum("misses").over(Window.orderBy("p")))
-    area = "try_divide(sum(hits * (misses_so_far - misses / 2)), sum(hits) * sum(misses))"
-    return curve.selectExpr(area).first()[0]
+
+    def wins(rows: DataFrame, within: Column | str, order: str) -> DataFrame:
+        """Add how many pairs of a hit and an earlier miss each row ends."""
+        so_far = F.sum("misses").over(Window.partitionBy(within).orderBy(order))
+        return rows.withColumn("wins", F.col("wins") + F.col("hits") * (so_far - F.col("misses")))
+
+    # Pairs are counted within each sorted slice, and then between the slices' totals.
+    with materialized(in_slices(steps, ["p"]).selectExpr("*", "hits * misses / 2 AS wins")) as tied:
+        totals = (F.sum(name).alias(name) for name in ("hits", "misses", "wins"))
+        slices = wins(tied, "_slice", "p").groupBy("_slice").agg(*totals)
+        overall = wins(slices, F.col("_slice") < 0, "_slice")
+        return overall.selectExpr("try_divide(sum(wins), sum(hits) * sum(misses))").first()[0]

@@ -1,4 +1,4 @@
-"""Naive Bayes as joins and aggregations, so the vocabulary may be of any size.
+"""Naive Bayes as joins and aggregations, so there may be any number of terms and classes.
 
 Most words say nothing about the class, and their chance imbalances would drown those that do. A
 term therefore counts only if a likelihood-ratio test finds it unevenly spread over the classes.
@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from linked_facets.functions import text
 from linked_facets.operators.joins import Salting, lookup_join
-from linked_facets.sources.scratch import materialize
+from linked_facets.sources.scratch import materialize, materialize_observed
 
-# Every term carries one weight per class, so classes have to be few.
-MAX_CLASSES = 100
 # A term's test statistic must exceed its expectation by this many standard deviations.
 SIGNIFICANCE = 3
 # Each term is credited with this many more texts, spread over the classes like all texts.
@@ -39,39 +37,35 @@ def classify_text(
     analyzed = text.distinct_terms(field, analyzer).alias("terms")
     documents = materialize(df.select(key, F.col(label).alias("label"), analyzed))
     labelled = documents.where("label IS NOT NULL")
-    classes = labelled.groupBy("label").count()
-    sizes = classes.orderBy(F.desc("count"), "label").take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    if not sizes:
-        return documents.select(key, F.col("label").alias(out))
-    shares = {name: size / sum(n for _, n in sizes) for name, size in sizes}
-
-    terms = documents.selectExpr(f"`{key}`", "explode_outer(terms) AS term")
-    weighted = lookup_join(terms, _weights(labelled, shares), "term", "left", Salting(terms, key))
-    scores = ", ".join(
-        f"{int(_SCALE * math.log(share))} + nvl(sum(w{i}), 0)"
-        for i, share in enumerate(shares.values())
+    classes, totals = materialize_observed(
+        labelled.groupBy("label").count(), classes=F.count("*"), texts=F.sum("count")
     )
-    best = F.element_at(F.lit(list(shares)), F.expr("int(array_position(s, array_max(s)))"))
-    return weighted.groupBy(key).agg(F.expr(f"array({scores}) AS s")).select(key, best.alias(out))
-
+    if not totals["classes"]:
+        return documents.select(key, F.col("label").alias(out))
+    shares = classes.selectExpr("label", f"count / {totals['texts']} AS share")
 
-def _weights(labelled: DataFrame, shares: dict) -> DataFrame:
-    """For each telling `term`, how much more likely it makes the nth class, as `w<n>`."""
-    counts = (
-        labelled.selectExpr("label", "explode(terms) AS term")
-        .groupBy("term")
-        .agg(
-            F.expr("count(*) AS n"),
-            *(F.count_if(F.col("label") == name).alias(f"n{i}") for i, name in enumerate(shares)),
+    # Every text also holds the empty term, which enters the most frequent class with no weight.
+    fallback = shares.orderBy(F.desc("share"), "label").limit(1)
+    weights = materialize(
+        _weights(labelled, shares, totals["classes"] - 1).unionByName(
+            fallback.selectExpr("*", "'' AS term", "0L AS weight")
         )
     )
-    numbered, freedom = list(enumerate(shares.values())), len(shares) - 1
-    surprise = " + ".join(f"2 * n{i} * ln(greatest(n{i}, 1) / (n * {p!r}D))" for i, p in numbered)
-    telling = counts.where(f"{surprise} > {freedom + SIGNIFICANCE * math.sqrt(2 * freedom)}")
-    weights = (
-        f"bigint({_SCALE} * ln((n{i} / {p!r}D + {SMOOTHING}) / (n + {SMOOTHING}))) AS w{i}"
-        for i, p in numbered
+    terms = documents.selectExpr(
+        f"`{key}`", "explode(array_append(nvl(terms, array()), '')) AS term"
     )
-    return materialize(telling.selectExpr("term", *weights))
+    weighted = lookup_join(terms, weights, "term", salting=Salting(terms, key))
+    scores = weighted.groupBy(key, "label", "share").agg(F.sum("weight").alias("weight"))
+    best_first = f"struct(-bigint({_SCALE} * ln(share)) - weight, -share, label)"
+    return scores.groupBy(key).agg(F.expr(f"min({best_first}).label").alias(out))
+
+
+def _weights(labelled: DataFrame, shares: DataFrame, freedom: int) -> DataFrame:
+    """How much more likely each telling `term` makes a `label` than one that it never came with."""
+    pairs = labelled.selectExpr("label", "explode(terms) AS term").groupBy("term", "label").count()
+    counts = materialize(lookup_join(pairs, shares, "label"))
+    surprise = "2 * (sum(count * ln(count / share)) - sum(count) * ln(sum(count))) AS surprise"
+    tested = counts.groupBy("term").agg(F.expr(surprise))
+    telling = tested.where(F.col("surprise") > freedom + SIGNIFICANCE * math.sqrt(2 * freedom))
+    weight = f"bigint({_SCALE} * ln(1 + count / share / {SMOOTHING})) AS weight"
+    return counts.join(telling, "term", "left_semi").selectExpr("term", "label", "share", weight)

@@ -1,22 +1,33 @@
-"""Topics of texts, by latent Dirichlet allocation."""
+"""Topics of texts, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+Every pass of expectation and maximization reads every text. Terms are hashed into a fixed number of
+slots, so the model has the same size for any vocabulary and no term is left out. The word clouds
+are counted afterwards, from the terms themselves.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linked_facets.functions import text
-from linked_facets.sources.scratch import materialize_observed
+from linked_facets.operators.joins import Salting, lookup_join
+from linked_facets.operators.ranking import top_per_group
+from linked_facets.session import ship_with_tasks
+from linked_facets.sources.scratch import materialize, materialize_observed, materialized
+
+ship_with_tasks(__name__)
 
-# The model holds a weight per topic and term. It knows this many of the most frequent terms that
-# occur in at least two texts and in at most this share of them.
-MAX_VOCABULARY = 1 << 16
-MAX_DOCUMENT_SHARE = 0.5
-# Online training takes steps on batches of about this many texts, or more if there are so many
-# texts that the steps wouldn't cover them.
-STEPS = 20
-TEXTS_PER_STEP = 500
+SLOTS = 1 << 18
+PASSES = 12
+# In each pass, a text's mixture of topics is refined this many times.
+REFINEMENTS = 15
+# Every topic is credited with this many more occurrences in each slot.
+SMOOTHING = 0.01
+TEXTS_PER_STEP = 200
 
 
 def find_topics(
@@ -30,38 +41,106 @@ def find_topics(
 ) -> DataFrame:
     """Each text's key with its main `topic`, its `topic_share` and the topic's `topic_terms`.
 
-    The three are null for a text that holds no term of the model's vocabulary.
+    The three are null only for a text without terms.
     """
-    analyzed = df.select(key, F.coalesce(text.terms(field, analyzer), F.array()).alias("terms"))
-    documents, found = materialize_observed(analyzed, texts=F.expr("count_if(size(terms) > 0)"))
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=MAX_VOCABULARY,
-        minDF=2,
-        maxDF=max(int(MAX_DOCUMENT_SHARE * found["texts"]), 2),
-    ).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return documents.selectExpr(
-            f"`{key}`",
-            "bigint(NULL) AS topic",
-            "double(NULL) AS topic_share",
-            "CAST(NULL AS array<string>) AS topic_terms",
-        )
+    terms = F.coalesce(text.terms(field, analyzer), F.array()).alias("terms")
+    slots = f"transform(terms, term -> pmod(hash(term), {SLOTS})) AS slots"
+    with materialized(df.select(key, terms).selectExpr("*", slots)) as documents:
+        model = _fit(documents.select("slots"), n_topics, seed)
+
+        @F.arrow_udf("topic bigint, topic_share double")
+        def main_topic(texts: pa.Array) -> pa.Array:
+            return model.main_topics(texts)
+
+        assigned = documents.withColumn("main", main_topic("slots"))
+        assigned = materialize(assigned.select(key, "main.*", "terms"))
+    clouds = _clouds(assigned, cloud_size)
+    with_clouds = lookup_join(
+        assigned.drop("terms"), clouds, "topic", "left", Salting(assigned, key)
+    )
+    return with_clouds.select(key, "topic", "topic_share", "topic_terms")
+
+
+@dataclass(frozen=True)
+class _Model:
+    """For each of the ascending `slots` that occur, its probability in each topic."""
+
+    slots: np.ndarray
+    weights: np.ndarray
 
-    counts = counter.transform(documents)
-    step_share = min(max(TEXTS_PER_STEP / found["texts"], 1 / STEPS), 1.0)
-    model = LDA(
-        k=n_topics, seed=seed, maxIter=STEPS, subsamplingRate=step_share, learningOffset=2.0
-    ).fit(counts)
-
-    weights = model.topicsMatrix().toArray().T
-    clouds = [" ".join(vocabulary[i] for i in (-row).argsort()[:cloud_size]) for row in weights]
-    return (
-        model.transform(counts)
-        .select(key, vector_to_array(F.col("topicDistribution")).alias("shares"))
-        .selectExpr("*", "nullif(array_max(shares), 0) AS topic_share")
-        .selectExpr(f"`{key}`", "array_position(shares, topic_share) - 1 AS topic", "topic_share")
-        .withColumn("topic_terms", F.split(F.get(F.lit(clouds), F.expr("int(topic)")), " "))
+    def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many occurrences of each slot in a task's texts each topic accounts for."""
+        totals = np.zeros(self.weights.shape[::-1])
+        for batch in batches:
+            for _, _, rows, shares in self._explain(batch["slots"]):
+                for total, share in zip(totals, shares.T):
+                    np.add.at(total, rows, share)
+        seen = totals.any(axis=0)
+        yield pa.record_batch([self.slots[seen], *totals[:, seen]], _count_columns(len(totals)))
+
+    def main_topics(self, texts: pa.Array) -> pa.StructArray:
+        mixtures = np.zeros((len(texts), self.weights.shape[1]))
+        for numbers, mixture, _, _ in self._explain(texts):
+            mixtures[numbers] = mixture
+        is_empty = ~mixtures.any(axis=1)
+        best = [pa.array(f(mixtures, axis=1), mask=is_empty) for f in (np.argmax, np.max)]
+        return pa.StructArray.from_arrays(best, ["topic", "topic_share"])
+
+    def _explain(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """The numbers and mixtures of topics of some texts with terms at a time.
+
+        For each of their distinct slots follow its row of the weights, and its count by topic.
+        """
+        for first in range(0, len(texts), TEXTS_PER_STEP):
+            some = texts.slice(first, TEXTS_PER_STEP)
+            owners = np.repeat(np.arange(len(some)), some.value_lengths().to_numpy())
+            pairs, counts = np.unique(
+                owners * SLOTS + some.flatten().to_numpy(), return_counts=True
+            )
+            if not len(pairs):
+                continue
+            numbers, starts, sizes = np.unique(
+                pairs // SLOTS, return_index=True, return_counts=True
+            )
+            rows = np.searchsorted(self.slots, pairs % SLOTS)
+            weights, mixture = self.weights[rows], np.ones((len(numbers), self.weights.shape[1]))
+            for _ in range(REFINEMENTS):
+                shares = weights * np.repeat(mixture, sizes, axis=0)
+                shares *= (counts / np.einsum("ij->i", shares))[:, None]
+                mixture = np.add.reduceat(shares, starts)
+            yield first + numbers, mixture / mixture.sum(axis=1, keepdims=True), rows, shares
+
+
+def _fit(documents: DataFrame, n_topics: int, seed: int) -> _Model:
+    used = documents.selectExpr("explode(slots) AS slot").distinct().toArrow()["slot"]
+    slots = np.sort(used.to_numpy())
+    model = _Model(slots, np.random.default_rng(seed).gamma(10, size=(len(slots), n_topics)))
+    slot, *topics = _count_columns(n_topics)
+    schema = ", ".join([f"{slot} int", *(f"{topic} double" for topic in topics)])
+    for _ in range(PASSES if len(slots) else 0):
+        expected = documents.mapInArrow(model.expected_counts, schema).groupBy(slot).sum(*topics)
+        counts = np.column_stack(expected.toArrow().sort_by(slot).columns[1:]) + SMOOTHING
+        model = _Model(slots, counts / counts.sum(axis=0))
+    return model
+
+
+def _count_columns(n_topics: int) -> list[str]:
+    return ["slot", *(f"topic{number}" for number in range(n_topics))]
+
+
+def _clouds(assigned: DataFrame, size: int) -> DataFrame:
+    """For each topic, the terms that are both frequent in its texts and more so than elsewhere."""
+    counts, totals = materialize_observed(
+        assigned.selectExpr("topic", "explode(terms) AS term").groupBy("topic", "term").count(),
+        terms=F.sum("count"),
     )
+    compared = counts
+    for by in ("topic", "term"):
+        compared = lookup_join(
+            compared, counts.groupBy(by).agg(F.sum("count").alias(f"of_{by}")), by
+        )
+    lift = f"count / of_topic / of_term * {totals['terms'] or 1}"
+    scored = compared.selectExpr("topic", "term", "count", f"round(count * ln({lift}), 6) AS score")
+    best = top_per_group(scored, ["topic"], [F.desc("score"), F.desc("count"), "term"], size)
+    listed = F.expr("sort_array(collect_list(struct(rank, term))).term AS topic_terms")
+    return materialize(best.groupBy("topic").agg(listed))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.session import ship_with_tasks
-from linked_facets.sources.scratch import materialize, materialize_observed
+from linked_facets.sources.scratch import materialize, materialize_observed, release
 
 ship_with_tasks(__name__)
 
@@ -60,21 +60,27 @@ def component_labels(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -
     while True:
         merge, is_final = _contract(edges, len(merges), edges_per_batch)
         merges.append(merge)
+        contracted = edges
+        if not is_final:
+            for end in "ab":
+                relabelled = lookup_join(edges, merge.selectExpr(f"node AS {end}", "label"), end)
+                edges = relabelled.drop(end).withColumnRenamed("label", end)
+            ends = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            edges = materialize(ends.distinct())
+        if len(merges) > 1:
+            release(contracted)
         if is_final:
             break
-        for end in "ab":
-            relabelled = lookup_join(edges, merge.withColumnRenamed("node", end), end)
-            edges = relabelled.drop(end).withColumnRenamed("label", end)
-        edges = materialize(
-            edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS final")
-        followed = lookup_join(earlier, later, "label", "left")
+        later = labels
+        followed = lookup_join(
+            earlier, later.selectExpr("node AS label", "label AS final"), "label", "left"
+        )
         labels = materialize(followed.selectExpr("node", "coalesce(final, label) AS label"))
-    return labels
+        release(earlier, later)
+    return labels.select("node", "label")
 
 
 def _contract(edges: DataFrame, seed: int, edges_per_batch: int) -> tuple[DataFrame, bool]:
@@ -96,7 +102,7 @@ def _contract(edges: DataFrame, seed: int, edges_per_batch: int) -> tuple[DataFr
         ),
         disputed=F.count_if("is_disputed"),
     )
-    return merge.drop("is_disputed"), not found["disputed"]
+    return merge, not found["disputed"]
 
 
 def _regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

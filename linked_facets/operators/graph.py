@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.operators.joins import Salting, broadcast_threshold, lookup_join
 from linked_facets.sources import filesystem
-from linked_facets.sources.scratch import materialize, materialize_counted, scratch_folder
+from linked_facets.sources.scratch import materialize, materialize_counted, release, scratch_folder
 from linked_facets.sources.versions import write_counted
 
 # PageRank stores its scores after this many iterations, to bound the plan and any recomputation.
@@ -45,11 +45,12 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     degrees = named_arcs.groupBy("node").agg(F.expr("count(*) AS degree"))
     nodes, n_nodes = materialize_counted(degrees.withColumn("id", F.monotonically_increasing_id()))
     arcs = _numbered(named_arcs, nodes)
+    release(named_arcs)
     salting = Salting(arcs, "receiver")
 
     even_share = 1 / max(n_nodes, 1)
     score = f"{(1 - damping) * even_share!r}D + {float(damping)!r}D * sum(share) AS score"
-    scores = nodes.selectExpr("id", "degree", f"{even_share!r}D AS score")
+    scores = stored = nodes.selectExpr("id", "degree", f"{even_share!r}D AS score")
     for iteration in range(1, iterations + 1):
         shares = scores.selectExpr("id", "score / degree AS share")
         if n_nodes * BYTES_PER_SCORE <= broadcast_threshold(edges.sparkSession):
@@ -61,6 +62,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
         if iteration % ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
     return nodes.join(scores.drop("degree"), "id").select("node", "degree", "score")
 
 

@@ -1,4 +1,4 @@
-"""The many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.operators.frames import estimated_bytes
+from linked_facets.sources.scratch import materialize_observed
 
 # Hot keys are looked for in a sample of about this many bytes of the key column.
 SAMPLE_BYTES = 1 << 20
@@ -14,6 +15,8 @@ MAX_HOT_KEYS = 100
 MIN_SIGHTINGS = 50
 # The rows of a hot key get this many different salts for each shuffle partition.
 SALTS_PER_PARTITION = 8
+# A key that yields more pairs than this in a many-to-many join is cut into tiles of that size.
+PAIRS_PER_TILE = 2_000_000
 
 _KINDS = ("inner", "left", "left_semi", "left_anti")
 
@@ -95,6 +98,38 @@ def lookup_join(
     return merge_columns(rows.alias("many").join(lookup.alias("one"), F.expr(same_key), how), sides)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
+    """An inner join of two stored tables in which a key may have many rows on both sides.
+
+    Adaptive execution splits by input size, so it misses a key whose few rows make very many pairs.
+    Here both sides are counted, and such a key's pairs are dealt out as a grid of tiles.
+    """
+    sizes = left.groupBy(key).count().toDF(key, "n").join(right.groupBy(key).count(), key)
+    tiled = sizes.selectExpr("*", f"ceil(double(n) * count / {pairs_per_tile:d}) AS tiles")
+    # Square tiles need the fewest copies of the rows.
+    grids = tiled.where("tiles > 1").selectExpr(
+        f"`{key}`",
+        "least(ceil(sqrt(tiles * n / count)), tiles) AS _rows",
+        "ceil(tiles / _rows) AS _columns",
+    )
+    grids, totals = materialize_observed(grids, tiles=F.expr("sum(_rows * _columns)"))
+    if not totals["tiles"]:
+        return lookup_join(left, right, key)
+
+    def dealt(side: DataFrame, one: str, every: str) -> DataFrame:
+        chosen = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{one}s", F.lit(1))).alias(one)
+        others = F.expr(f"explode(sequence(0L, nvl({every}s, 1) - 1)) AS {every}")
+        return lookup_join(side, grids, key, "left").select(*side.columns, chosen, others)
+
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile, n_tasks = [key, "_row", "_column"], min(partitions + totals["tiles"], 16 * partitions)
+    left = dealt(left, "_row", "_column").repartition(n_tasks, *tile)
+    right = dealt(right, "_column", "_row").repartition(n_tasks, *tile)
+    return left.join(right.hint("merge"), tile).drop("_row", "_column")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a DataFrame's estimated size is within the session's broadcast threshold."""
     return estimated_bytes(df) <= broadcast_threshold(df.sparkSession)

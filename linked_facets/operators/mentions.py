@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.functions import text
 from linked_facets.operators.frames import computed_once
-from linked_facets.operators.joins import Salting, lookup_join
+from linked_facets.operators.joins import PAIRS_PER_TILE, Salting, lookup_join, tiled_join
 from linked_facets.sources.scratch import materialize
 
 
@@ -17,6 +17,7 @@ def find_mentions(
     owner: str,
     name: str,
     analyzer: text.Analyzer = text.english,
+    pairs_per_tile: int = PAIRS_PER_TILE,
 ) -> DataFrame:
     """Per text and owner, `n_mentions`: the positions at which any name of the owner starts.
 
@@ -42,8 +43,10 @@ def find_mentions(
         f"`{key}`", f"inline(flatten(transform(openings, o -> {tries})))"
     )
     # Starts are gathered first, so that a name shared by many owners is joined once per text.
-    found = candidates.groupBy(key, "phrase").agg(F.expr("collect_list(start) AS starts"))
-    mentions = lookup_join(found, dictionary.select("phrase", owner), "phrase")
+    found = materialize(
+        candidates.groupBy(key, "phrase").agg(F.collect_list("start").alias("starts"))
+    )
+    mentions = tiled_join(found, dictionary.select("phrase", owner), "phrase", pairs_per_tile)
     return mentions.groupBy(key, owner).agg(
         F.expr("bigint(size(array_distinct(flatten(collect_list(starts))))) AS n_mentions")
     )

@@ -3,29 +3,35 @@
 Space is cut into boxes that hold about equally many points. A query first searches its own box,
 which bounds the distance to its neighbours, and is then sent to just the boxes within that
 distance. Nothing nearer can lie elsewhere, so the result is exact.
+
+Boxes are cut on the executors, level by level, until they are small. There are as many levels as
+the points need, so no task grows with the data.
 """
 
 import itertools
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.ranking import top_per_group
 from linked_facets.session import ship_with_tasks
-from linked_facets.sources.scratch import materialize, materialize_counted
+from linked_facets.sources.scratch import materialize, materialize_counted, release
 
 ship_with_tasks(__name__)
 
 POINTS_PER_BOX = 1024
-# The walls between boxes are placed by a sample of at most MAX_BOXES × SAMPLE_PER_BOX points.
-MAX_BOXES = 1 << 15
+# One level cuts a box into about this many at most, by a sample of so many points for each.
+BOXES_PER_CUT = 1024
 SAMPLE_PER_BOX = 32
+# The rows of a large box pass its walls in shares of about this many.
+ROWS_PER_SHARE = 250_000
 # A task holds at most about this many distances at a time.
 DISTANCES_PER_BLOCK = 1 << 20
 
@@ -60,45 +66,84 @@ def nearest_neighbours(
     sites = queries.groupBy(*axes).agg(F.min(key).alias("id"), F.lit(True).alias("is_query"))
     rows, n_rows = materialize_counted(candidates.unionByName(sites))
 
-    walls = _place_walls(rows.where("NOT is_query"), axes, n_rows, points_per_box, wanted)
-    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in rows.dtypes), "box bigint"])
-    boxed = materialize(rows.mapInPandas(partial(_own_boxes, axes=axes, walls=walls), schema))
+    boxed, levels = rows.selectExpr("*", "0L AS box", "0D AS reach"), []
+    while n_rows >= 2 * points_per_box * BOXES_PER_CUT ** len(levels):
+        levels.append(_cut_boxes(boxed, axes, points_per_box, wanted))
+        coarser, boxed = boxed, materialize(_descend(boxed, levels[-1], axes))
+        release(coarser)
 
-    def route(box: pd.DataFrame) -> pd.DataFrame:
-        return _visits(box, axes, walls, wanted)
+    def measure(box: pd.DataFrame) -> pd.DataFrame:
+        return _with_reach(box, axes, wanted)
 
     def search(box: pd.DataFrame) -> pd.DataFrame:
         return _nearest_in_box(box, axes, wanted)
 
-    visits = boxed.groupBy("box").applyInPandas(route, f"{schema}, reach double")
+    # Knowing their reach, the queries start again from the top.
+    visits = boxed.groupBy("box").applyInPandas(measure, boxed.schema)
+    visits = visits.withColumn("box", F.expr("0L"))
+    for level in levels:
+        visits = _descend(materialize(visits), level, axes)
     found = (
-        visits.unionByName(boxed.where("NOT is_query"), allowMissingColumns=True)
+        visits.unionByName(boxed.where("NOT is_query"))
         .groupBy("box")
         .applyInPandas(search, "id bigint, neighbour bigint, distance double")
     )
     nearest = top_per_group(found, ["id"], ["distance", "neighbour"], wanted).drop("rank")
 
-    located = lookup_join(queries.select(key, *axes), rows.where("is_query"), axes)
-    others = lookup_join(located.select(key, "id"), nearest, "id").where(f"neighbour != `{key}`")
-    ranked = top_per_group(others, [key], ["distance", "neighbour"], k)
-    return ranked.select(key, "neighbour", "rank", "distance")
+    asking = queries.select(F.col(key).alias("query"), *axes)
+    located = lookup_join(asking, rows.where("is_query"), axes)
+    others = lookup_join(located.select("query", "id"), nearest, "id").where("neighbour != query")
+    ranked = top_per_group(others, ["query"], ["distance", "neighbour"], k)
+    return ranked.select(F.col("query").alias(key), "neighbour", "rank", "distance")
+
+
+def _cut_boxes(rows: DataFrame, axes: list[str], points_per_box: int, wanted: int) -> DataFrame:
+    """For each `box` the `walls` inside it, and the number of `shares` of its rows."""
+    sizes = materialize(rows.groupBy("box").count())
+    n_boxes = F.expr(f"greatest(least(count div {points_per_box:d}, {BOXES_PER_CUT}), 1)")
+    points = lookup_join(rows.where("NOT is_query"), sizes, "box", salting=Salting(rows, "id"))
+    drawn = points.withColumn("n_boxes", n_boxes).where(
+        f"pmod(xxhash64(id, box), count) < n_boxes * {SAMPLE_PER_BOX}"
+    )
+
+    def place(sample: pd.DataFrame) -> pd.DataFrame:
+        walls = _place_walls(sample[axes].to_numpy(), sample.n_boxes.iloc[0], wanted)
+        return pd.DataFrame({"box": sample.box.iloc[:1], "walls": [cloudpickle.dumps(walls)]})
+
+    walls = drawn.groupBy("box").applyInPandas(place, "box bigint, walls binary")
+    shares = sizes.selectExpr("box", f"ceil(count / {ROWS_PER_SHARE}) AS shares")
+    return materialize(shares.join(walls, "box", "left"))
+
 
+def _descend(rows: DataFrame, level: DataFrame, axes: list[str]) -> DataFrame:
+    """Each row once for every part of its box that lies within its `reach`."""
+    shares = level.select("box", "shares")
+    dealt = lookup_join(rows, shares, "box", salting=Salting(rows, "id")).select(
+        *rows.columns, F.expr("pmod(xxhash64(id), shares) AS share")
+    )
+    walls = level.selectExpr("box", "explode(sequence(0L, shares - 1)) AS share", "walls")
+    schema = dealt.withColumnRenamed("share", "part").schema
+
+    def enter(share: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
+        tree = pickle.loads(cut.walls.iloc[0]) if cut.walls.iloc[0] else 0
+        found, parts = _boxes_within(tree, share[axes].to_numpy(), share.reach.to_numpy())
+        return share.drop(columns="share").iloc[found].assign(part=parts)
+
+    by_share = dealt.groupBy("box", "share").cogroup(
+        walls.toDF(*walls.columns).groupBy("box", "share")
+    )
+    return by_share.applyInPandas(enter, schema).withColumn(
+        "box", F.xxhash64("box", "part")
+    ).drop("part")
 
-def _place_walls(
-    points: DataFrame, axes: list[str], n_points: int, points_per_box: int, wanted: int
-) -> Wall | int:
+
+def _place_walls(sample: np.ndarray, n_boxes: int, wanted: int) -> Wall | int:
     """Split at medians of a sample, as a range partitioner does. This only balances the work."""
-    n_boxes = min(n_points // points_per_box, MAX_BOXES)
-    if n_boxes < 2:
-        return 0
-    size = n_boxes * SAMPLE_PER_BOX
-    drawn = points.select(*axes).sample(min(size / n_points, 1.0), seed=0).toArrow()
-    sample = np.column_stack([column.to_numpy() for column in drawn.columns])
     numbers = itertools.count()
 
     def split(part: np.ndarray) -> Wall | int:
         # Each box keeps `wanted` sampled points, so that a query's own box bounds its search.
-        least = max(wanted, len(part) // (4 * len(axes)))
+        least = max(wanted, len(part) // (4 * sample.shape[1]))
         if len(part) > 1.5 * len(sample) / n_boxes:
             for axis in np.argsort(-part.var(axis=0)):
                 values, counts = np.unique(part[:, axis], return_counts=True)
@@ -134,14 +179,6 @@ def _boxes_within(
     return np.concatenate(indices), np.concatenate(boxes)
 
 
-def _own_boxes(
-    batches: Iterator[pd.DataFrame], axes: list[str], walls: Wall | int
-) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows, boxes = _boxes_within(walls, batch[axes].to_numpy(), np.zeros(len(batch)))
-        yield batch.iloc[rows].assign(box=boxes)
-
-
 def _distance_blocks(
     box: pd.DataFrame, axes: list[str], wanted: int
 ) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -160,14 +197,12 @@ def _distance_blocks(
             yield block, distances, np.partition(distances, wanted - 1, axis=1)[:, wanted - 1]
 
 
-def _visits(box: pd.DataFrame, axes: list[str], walls: Wall | int, wanted: int) -> pd.DataFrame:
-    """Each query of a box, once for every box that could hold one of its neighbours."""
+def _with_reach(box: pd.DataFrame, axes: list[str], wanted: int) -> pd.DataFrame:
+    """The queries of a box, each with a distance within which all its neighbours must lie."""
     bounds = [bound for _, _, bound in _distance_blocks(box, axes, wanted)]
     # The margin keeps points at exactly the bound within reach, whatever the last digits.
     reach = np.nextafter(np.concatenate([[], *bounds]) * (1 + 1e-12), np.inf)
-    queries = box[box.is_query].assign(reach=reach)
-    rows, boxes = _boxes_within(walls, queries[axes].to_numpy(), reach)
-    return queries.iloc[rows].assign(box=boxes)
+    return box[box.is_query].assign(reach=reach)
 
 
 def _nearest_in_box(box: pd.DataFrame, axes: list[str], wanted: int) -> pd.DataFrame:

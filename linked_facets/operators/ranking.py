@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linked_facets.operators.frames import computed_once, with_bounded_tasks
+from linked_facets.operators.frames import computed_once, union_all, with_bounded_tasks
 from linked_facets.operators.joins import lookup_join
-from linked_facets.sources.scratch import materialize
+from linked_facets.sources.scratch import materialize, materialized
 
 Order = Sequence[Column | str]
 
+# A page that ends within this many rows is found without sorting the table.
+MAX_LEADING_ROWS = 2_000
+
 
 def top_rows(df: DataFrame, order: Order, size: int, rank: str = "rank") -> DataFrame:
     """The first `size` rows, numbered from 1. Each task passes on only its own first `size`."""
@@ -38,29 +41,61 @@ def table_page(
 ) -> DataFrame:
     """One page of a sorted result table, with each row's `position` in the whole order.
 
-    Ties go by the unique `key`, so consecutive pages neither overlap nor skip a row.
+    Ties go by the unique `key`, so consecutive pages neither overlap nor skip a row. For a deep
+    page the keys are sorted in slices, and only those slices are read that hold the page.
     """
     if offset < 0 or size < 1:
         raise ValueError("a page needs an offset of 0 or more and a size of 1 or more")
-    leading = top_rows(with_bounded_tasks(df), [*sort, key], offset + size, "position")
-    return leading.where(f"position > {offset:d}").select(key, "position", *columns)
+    if offset + size <= MAX_LEADING_ROWS:
+        leading = top_rows(with_bounded_tasks(df), [*sort, key], offset + size, "position")
+        return leading.where(f"position > {offset:d}").select(key, "position", *columns)
+
+    with materialized(in_slices(df, [*sort, key]).select(key, "_slice", "_serial")) as sliced:
+        slices = _slice_ends(sliced, []).where(
+            f"_end > {offset} AND _end - _rows < {offset + size}"
+        )
+        parts = [sliced.limit(0).selectExpr(f"`{key}`", "0L AS position")]
+        for found in slices.take(size):
+            shift = found["_end"] - found["_rows"] - found["_first"]
+            serials = F.col("_serial").between(offset - shift, offset + size - 1 - shift)
+            rows = sliced.where((F.col("_slice") == found["_slice"]) & serials)
+            parts.append(rows.select(key, (F.col("_serial") + shift + 1).alias("position")))
+        page = materialize(union_all(parts))
+    return lookup_join(df, page, key).select(key, "position", *columns)
 
 
-def number_rows(df: DataFrame, groups: Sequence[str], order: str, name: str) -> DataFrame:
+def number_rows(df: DataFrame, groups: Sequence[str], order: str | None, name: str) -> DataFrame:
     """Number all rows of each group from 0, by a column that is unique within the group.
 
     A window would sort each group in one task. Here the rows are cut into sorted slices of even
     size, and only the slices' row counts are added up in order. Group columns must not be null.
+    Without an `order`, rows are numbered where they are, and none is shuffled.
     """
-    ordered = df.repartitionByRange(*groups, order).sortWithinPartitions(*groups, order)
-    sliced = materialize(
-        ordered.selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
-        )
+    slices = in_slices(df, [*groups, order]) if order else _marked(df.sortWithinPartitions(*groups))
+    sliced = materialize(slices)
+    placed = lookup_join(sliced, _slice_ends(sliced, groups), [*groups, "_slice"])
+    return placed.select(*df.columns, F.expr("_end - _rows + (_serial - _first)").alias(name))
+
+
+def in_slices(df: DataFrame, order: Order) -> DataFrame:
+    """Sort rows into slices of even size, adding `_slice` and a `_serial` that counts within it.
+
+    Store the result before using it twice: another run may cut the slices elsewhere.
+    """
+    return _marked(df.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _marked(df: DataFrame) -> DataFrame:
+    return df.selectExpr(
+        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
     )
+
+
+def _slice_ends(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group and slice its `_rows`, their `_first` serial, and the rows up to its `_end`."""
     slices = sliced.groupBy(*groups, "_slice").agg(
         F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first")
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice"))
-    placed = lookup_join(sliced, slices.withColumn("_end", rows_so_far), [*groups, "_slice"])
-    return placed.select(*df.columns, F.expr("_end - _rows + (_serial - _first)").alias(name))
+    # One row per slice is bounded. The constant key spares Spark's warning about that window.
+    in_order = Window.partitionBy(*groups, F.col("_slice") < 0).orderBy("_slice")
+    return slices.withColumn("_end", F.sum("_rows").over(in_order))

@@ -45,6 +45,20 @@ def related_filter_multi(
     return kept.selectExpr(*(f"`{column}`" for column in df.columns))
 
 
+def with_link_flag(
+    df: DataFrame, other: DataFrame, relation: Relation, flag: str, salting: Salting | None = None
+) -> DataFrame:
+    """Keep all rows of `df`, and add a `flag` for whether `related_filter` would keep each."""
+    key, on = relation.left.key, relation.left_key
+    if relation.left_is_list:
+        on, linked = key, matching_links(df, other, relation).select(key).distinct()
+    else:
+        linked = _link_values(other, relation)
+    salting = None if on == key else salting or Salting(df, key)
+    flagged = lookup_join(df, linked.withColumn(flag, F.lit(True)), on, "left", salting)
+    return flagged.select(*df.columns, F.isnotnull(flag).alias(flag))
+
+
 def matching_links(
     df: DataFrame, other: DataFrame, relation: Relation, salting: Salting | None = None
 ) -> DataFrame:

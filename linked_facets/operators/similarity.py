@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linked_facets.operators.joins import Salting, lookup_join
+from linked_facets.operators.joins import PAIRS_PER_TILE, Salting, lookup_join, tiled_join
 from linked_facets.sources.scratch import materialize
 
 # The sets that have one item in their prefix are spread over tasks in tiles of about this many.
@@ -25,6 +25,7 @@ def similar_sets(
     min_jaccard: Fraction,
     min_shared: int = 1,
     sets_per_tile: int = SETS_PER_TILE,
+    pairs_per_tile: int = PAIRS_PER_TILE,
 ) -> DataFrame:
     """All pairs of owners whose sets of items are similar enough, with the boundary included.
 
@@ -44,10 +45,11 @@ def similar_sets(
     )
 
     # Shared items that the prefixes didn't see lie beyond the lower of the pair's two cuts.
-    unseen = lookup_join(
+    unseen = tiled_join(
         pairs.selectExpr("x", "y", "cut.owner AS owner", "cut.freq AS last_seen"),
         entries.where("freq > short.freq").select("owner", "item", "freq"),
         "owner",
+        pairs_per_tile,
     ).where("freq > last_seen")
     confirmed = lookup_join(
         unseen.selectExpr("x", "y", "item", "if(owner = x, y, x) AS owner"),

@@ -1,24 +1,26 @@
 """One-pass estimates in bounded memory, for charts where the exact figure isn't worth its cost."""
 
-import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linked_facets.functions import text
 from linked_facets.operators.facets import QUARTILES, plottable
-from linked_facets.operators.frames import small_table, with_bounded_tasks
+from linked_facets.operators.frames import with_bounded_tasks
+from linked_facets.session import ship_with_tasks
+from linked_facets.sources.scratch import materialize_observed
 
-log = logging.getLogger(__name__)
+ship_with_tasks(__name__)
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of its group.
 QUANTILE_ACCURACY = 1000
 # 2^14 registers give a distinct count a standard error of 0.8%.
 HLL_PRECISION = 14
-# A frequent-items sketch that tracks k items overcounts by at most 3.5 / k of all it has seen.
-SKETCH_ERROR_FACTOR = 3.5
-TRACKED_TERMS = 190_000
 # The sketches of the tasks are merged in this many groups before they are merged into one.
 MERGE_GROUPS = 256
 
@@ -73,46 +75,33 @@ def frequent_terms(
     min_share: float,
     max_error: float,
     analyzer: text.Analyzer = text.english,
-    tracked: int = TRACKED_TERMS,
 ) -> DataFrame:
     """The terms in at least `min_share` of the documents: `term`, `approx_n` and `n_documents`.
 
-    A sketch of fixed size replaces the shuffle of the whole vocabulary. No frequent term is
-    missed, and `approx_n` is too high by at most `max_error` of the documents. Texts so long that
-    the sketch can't promise this are counted exactly instead.
+    This is lossy counting (Manku and Motwani, 2002). Each batch of documents passes on only the
+    terms that more than `max_error` of them hold, so the long tail of the vocabulary is never
+    shuffled. `approx_n` is thus too low by at most `max_error` of all documents, whatever their
+    number and length, and no frequent term is missed.
     """
     if not 0 < max_error < min_share <= 1:
         raise ValueError("the shares must satisfy 0 < max_error < min_share <= 1")
-    terms = df.select(F.posexplode(text.distinct_terms(field, analyzer)).alias("place", "term"))
-    # One row without a term makes sure that there is a sketch to merge, even of no texts.
-    partial = (
-        terms.unionByName(df.sparkSession.sql("SELECT -1 AS place, string(NULL) AS term"))
-        .selectExpr("*", _MERGER)
-        .groupBy("_merger")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(term, {tracked:d}) AS sketch"),
-            F.expr("count_if(place = 0) AS documents"),
-            F.expr("count(*) AS seen"),
-        )
-    )
-    is_frequent = f"count / greatest(documents, 1) >= {float(min_share)!r}D"
-    summary = (
-        partial.selectExpr(
-            f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {tracked:d}) AS top",
-            "coalesce(sum(documents), 0) AS documents",
-            "coalesce(sum(seen), 0) AS seen",
-        )
-        .selectExpr(f"filter(top, entry -> entry.{is_frequent}) AS top", "documents", "seen")
-        .first()
-    )
 
-    if SKETCH_ERROR_FACTOR * summary.seen / tracked <= max_error * summary.documents:
-        counts = small_table(df.sparkSession, summary.top or [], "term string, count bigint")
-    else:
-        log.warning("the texts are too long for a sketch of %d terms; counting exactly", tracked)
-        counts = terms.groupBy("term").count()
-    return (
-        counts.selectExpr("*", f"{summary.documents}L AS documents")
-        .where(f"term IS NOT NULL AND {is_frequent}")
-        .selectExpr("term", "count AS approx_n", "documents AS n_documents")
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_documents = pc.sum(pc.greater(batch[0].value_lengths(), 0), min_count=0).as_py()
+            terms, counts = batch[0].flatten().value_counts().flatten()
+            summary = pa.record_batch({"term": terms, "n": counts})
+            yield summary.filter(pc.greater(counts, max_error * n_documents))
+            # The null term stands for "any term".
+            yield pa.record_batch([[None], [n_documents]], summary.schema)
+
+    summaries = df.select(text.distinct_terms(field, analyzer).alias("terms")).mapInArrow(
+        summarize, "term string, n bigint"
+    )
+    counts, totals = materialize_observed(
+        summaries.groupBy("term").agg(F.sum("n").alias("approx_n")), documents=F.max("approx_n")
     )
+    n_documents = totals["documents"] or 0
+    least = math.ceil(Fraction(str(min_share)) * n_documents) - int(max_error * n_documents)
+    frequent = counts.where(f"term IS NOT NULL AND approx_n >= {least}")
+    return frequent.selectExpr("*", f"{n_documents}L AS n_documents")

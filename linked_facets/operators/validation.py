@@ -27,6 +27,9 @@ from linked_facets.operators.mapping import (
 )
 from linked_facets.schema import CollectionSpec, Field
 
+# What is kept of a refused line.
+VERDICT = ("collection", "reason", "bad_fields", "line")
+
 
 def check_lines(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame:
     """Parse each `line` once, against the mapping that its `collection` names.
@@ -54,23 +57,25 @@ def check_lines(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame:
     return judged.selectExpr(*carried, f"inline(array(struct({', '.join(verdict)})))")
 
 
-def accepted(checked: DataFrame, spec: CollectionSpec, *carried: str) -> DataFrame:
-    """The typed documents of one collection's accepted lines, followed by `carried` columns."""
-    fields = (
+def document_fields(spec: CollectionSpec) -> list[str]:
+    """SQL for each field of a checked line's document, in the form in which it is published."""
+    return [
         f"{as_set(f'`{spec.name}`.`{field.name}`')} AS `{field.name}`"
         if field.is_list
         else f"`{spec.name}`.`{field.name}` AS `{field.name}`"
         for field in spec.fields
-    )
+    ]
+
+
+def accepted(checked: DataFrame, spec: CollectionSpec, *carried: str) -> DataFrame:
+    """The typed documents of one collection's accepted lines, followed by `carried` columns."""
     own = checked.where(f"collection = '{spec.name}' AND reason IS NULL")
-    return own.selectExpr(*fields, *carried)
+    return own.selectExpr(*document_fields(spec), *carried)
 
 
 def refused(checked: DataFrame, *carried: str) -> DataFrame:
     """The refused lines as they came, with the reason, after `carried` columns."""
-    return checked.where("reason IS NOT NULL").selectExpr(
-        *carried, "collection", "reason", "bad_fields", "line"
-    )
+    return checked.where("reason IS NOT NULL").selectExpr(*carried, *VERDICT)
 
 
 def without_accepted_text(checked: DataFrame) -> DataFrame:
@@ -88,50 +93,6 @@ def latest_documents(checked: DataFrame, spec: CollectionSpec, *carried: str) ->
     return keyed_load(accepted(checked, spec, "line_no", *carried), spec.key, "line_no")
 
 
-def infer_fields(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame:
-    """Find the top-level fields that lines carry beyond their mapping, and give each a type.
-
-    The type is the narrowest that all values share, with array elements taken singly: 'long',
-    'double', 'boolean' or 'object'. Strings and mixtures are 'keyword', and a field that is
-    never filled is 'unknown'. Copies of a line count once.
-    """
-    names = " ".join(f"WHEN '{s.name}' THEN array({', '.join(map(repr, s.names))})" for s in specs)
-    is_undeclared = f"NOT array_contains(CASE collection {names} END, name)"
-    # Listing a line's names is much cheaper than reading its values, and mostly enough.
-    fields = lines.where(f"exists(json_object_keys(line), name -> {is_undeclared})").selectExpr(
-        "*",
-        f"explode(map_filter({json_values.all_fields('line')}, (name, _) -> {is_undeclared})) "
-        "AS (field, value)",
-    )
-    kind = json_values.kind("item", "from_json(line, 'map<string, string>')[field]")
-    items = "coalesce(try_cast(value AS array<variant>), array(value))"
-    sightings = fields.selectExpr(
-        "collection",
-        "field",
-        "line_no",
-        "NOT is_variant_null(value) AS is_filled",
-        "startswith(schema_of_variant(value), 'ARRAY') AS is_list",
-        f"array_distinct(array_compact(transform({items}, item -> {kind}))) AS kinds",
-    ).distinct()
-
-    def only(*kinds: str) -> str:
-        return f"every(size(array_except(kinds, array({', '.join(map(repr, kinds))}))) = 0)"
-
-    field_type = f"""CASE
-        WHEN every(size(kinds) = 0) THEN 'unknown'
-        WHEN {only("long")} THEN 'long'
-        WHEN {only("long", "double")} THEN 'double'
-        WHEN {only("boolean")} THEN 'boolean'
-        WHEN {only("object")} THEN 'object'
-        ELSE 'keyword' END"""
-    return sightings.groupBy("collection", "field").agg(
-        F.expr(f"{field_type} AS field_type"),
-        F.expr("any(is_list) AS has_list"),
-        F.expr("count(*) AS n_lines"),
-        F.expr("count_if(is_filled) AS n_filled"),
-    )
-
-
 def _raw(spec: CollectionSpec) -> str:
     return f"`_raw_{spec.name}`"
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linked_facets.catalog import MOLECULES
 from linked_facets.operators import facets, sketches
 from linked_facets.operators.denormalize import inner_lookup
 from linked_facets.operators.frames import spread, union_all
 from linked_facets.operators.mapping import year_to_date
-from linked_facets.plans.entities import molecules_view
-from linked_facets.sources.release import Source, open_release
+from linked_facets.plans.published import open_tables, view_of
+from linked_facets.sources.release import Source
+from linked_facets.sources.warehouse import Warehouse
 
 # Activity values can be compared only within one type of measurement and one unit.
 MEASURE = ("standard_type", "standard_units")
@@ -19,11 +21,13 @@ TYPE_AXIS_SIZE = 10
 DONUT_SIZES = (5, 10)
 
 
-def keyword_facets(spark: SparkSession, source: Source, size: int = FACET_SIZE) -> DataFrame:
+def keyword_facets(
+    spark: SparkSession, source: Source | Warehouse, size: int = FACET_SIZE
+) -> DataFrame:
     """Count the top organisms of targets and of assays, and the top assay types."""
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     return union_all(
-        facets.terms_facet(release[table], field, size).selectExpr(
+        facets.terms_facet(tables[table], field, size).selectExpr(
             f"'{facet}' AS facet", f"{field} AS value", "rank", "n"
         )
         for facet, table, field in [
@@ -34,41 +38,43 @@ def keyword_facets(spark: SparkSession, source: Source, size: int = FACET_SIZE)
     )
 
 
-def target_organism_heatmap(spark: SparkSession, source: Source) -> DataFrame:
+def target_organism_heatmap(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Count targets per top organism and top target type."""
-    targets = open_release(spark, source)["target_dictionary"]
+    targets = open_tables(spark, source)["target_dictionary"]
     return facets.heatmap(targets, "organism", "target_type", (FACET_SIZE, TYPE_AXIS_SIZE))
 
 
-def molecule_indication_heatmap(spark: SparkSession, source: Source) -> DataFrame:
+def molecule_indication_heatmap(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Count molecules per top molecule type and top indication; one may count in several cells."""
-    molecules = molecules_view(open_release(spark, source), ["molecule_type", "efo_term"])
+    molecules = view_of(open_tables(spark, source), MOLECULES, ["molecule_type", "efo_term"])
     return facets.heatmap(molecules, "molecule_type", "efo_term", (TYPE_AXIS_SIZE, FACET_SIZE))
 
 
-def phase_indication_donut(spark: SparkSession, source: Source) -> DataFrame:
+def phase_indication_donut(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Show the top indications of the molecules at each highest trial phase."""
     donut = _indication_donut(spark, source, "max_phase_for_ind")
     return donut.withColumnsRenamed({"max_phase_for_ind": "phase", "outer_n": "phase_n"})
 
 
-def source_indication_donut(spark: SparkSession, source: Source) -> DataFrame:
+def source_indication_donut(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Show the top indications of the molecules that each top source reports."""
     donut = _indication_donut(spark, source, "src_short_name")
     return donut.withColumnRenamed("outer_n", "source_n")
 
 
-def assay_confidence_shares(spark: SparkSession, source: Source) -> DataFrame:
+def assay_confidence_shares(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Show the share of each confidence score per assay type and tissue."""
-    assays = open_release(spark, source)["assays"]
+    assays = open_tables(spark, source)["assays"]
     return facets.percent_facet(assays, ["assay_type", "assay_tissue"], "confidence_score")
 
 
-def word_clouds(spark: SparkSession, source: Source, size: int = CLOUD_SIZE) -> DataFrame:
+def word_clouds(
+    spark: SparkSession, source: Source | Warehouse, size: int = CLOUD_SIZE
+) -> DataFrame:
     """Find the terms that the most titles, abstracts and assay descriptions hold."""
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     return union_all(
-        facets.word_cloud(spread(release[table]), field, size).selectExpr(
+        facets.word_cloud(spread(tables[table]), field, size).selectExpr(
             f"'{field}' AS field", "term", "rank", "n"
         )
         for table, field in [("docs", "title"), ("docs", "abstract"), ("assays", "description")]
@@ -76,24 +82,24 @@ def word_clouds(spark: SparkSession, source: Source, size: int = CLOUD_SIZE) ->
 
 
 def distinctive_terms_by_journal(
-    spark: SparkSession, source: Source, size: int = 10, min_papers: int = 3
+    spark: SparkSession, source: Source | Warehouse, size: int = 10, min_papers: int = 3
 ) -> DataFrame:
     """Give each journal the abstract terms that set it apart from all papers."""
-    papers = spread(open_release(spark, source)["docs"])
+    papers = spread(open_tables(spark, source)["docs"])
     terms = facets.distinctive_terms(papers, "journal", "abstract", size, min_papers)
     return terms.withColumnRenamed("n_group", "n_journal")
 
 
-def activity_box_plot(spark: SparkSession, source: Source) -> DataFrame:
+def activity_box_plot(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Give the count, extremes and exact quartiles of activity values per type and unit."""
-    return facets.box_plot(open_release(spark, source)["activities"], "standard_value", MEASURE)
+    return facets.box_plot(open_tables(spark, source)["activities"], "standard_value", MEASURE)
 
 
-def year_histograms(spark: SparkSession, source: Source) -> DataFrame:
+def year_histograms(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Count papers per year of publication and molecules per year of naming."""
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     return union_all(
-        facets.year_histogram(year_to_date(release[table], [field]), field).selectExpr(
+        facets.year_histogram(year_to_date(tables[table], [field]), field).selectExpr(
             f"'{collection}' AS collection", "year", "n"
         )
         for collection, table, field in [
@@ -103,20 +109,20 @@ def year_histograms(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_activity_box_plot(spark: SparkSession, source: Source) -> DataFrame:
+def approx_activity_box_plot(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Estimate the box plot of activity values in one pass, with ranks off by at most 0.1%."""
-    activities = open_release(spark, source)["activities"]
+    activities = open_tables(spark, source)["activities"]
     return sketches.approx_box_plot(activities, "standard_value", MEASURE)
 
 
-def approx_related_counts(spark: SparkSession, source: Source) -> DataFrame:
+def approx_related_counts(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Estimate the distinct molecules and papers per organism, per target type and overall."""
-    release = open_release(spark, source)
-    targets = release["target_dictionary"].select("tid", "organism", "target_type")
-    assays = release["assays"].select("assay_id", "tid")
+    tables = open_tables(spark, source)
+    targets = tables["target_dictionary"].select("tid", "organism", "target_type")
+    assays = tables["assays"].select("assay_id", "tid")
     aimed = inner_lookup(assays, {"tid": targets}, salt_by="assay_id")
     counts = sketches.approx_distinct_facets(
-        inner_lookup(release["activities"], {"assay_id": aimed}, salt_by="activity_id"),
+        inner_lookup(tables["activities"], {"assay_id": aimed}, salt_by="activity_id"),
         ["organism", "target_type"],
         {"approx_molecules": "molregno", "approx_papers": "doc_id"},
     )
@@ -124,14 +130,17 @@ def approx_related_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_word_cloud(
-    spark: SparkSession, source: Source, min_share: float = 0.05, max_error: float = 0.01
+    spark: SparkSession,
+    source: Source | Warehouse,
+    min_share: float = 0.05,
+    max_error: float = 0.01,
 ) -> DataFrame:
     """Estimate the frequent terms of all abstracts without counting the whole vocabulary."""
-    papers = spread(open_release(spark, source)["docs"])
+    papers = spread(open_tables(spark, source)["docs"])
     terms = sketches.frequent_terms(papers, "abstract", min_share, max_error)
     return terms.withColumnRenamed("n_documents", "n_papers")
 
 
-def _indication_donut(spark: SparkSession, source: Source, ring: str) -> DataFrame:
-    molecules = molecules_view(open_release(spark, source), [ring, "efo_term"])
+def _indication_donut(spark: SparkSession, source: Source | Warehouse, ring: str) -> DataFrame:
+    molecules = view_of(open_tables(spark, source), MOLECULES, [ring, "efo_term"])
     return facets.nested_facet(molecules, ring, "efo_term", DONUT_SIZES)

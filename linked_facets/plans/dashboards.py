@@ -5,31 +5,87 @@ jobs below it apply a saved selection and stack the panels in one table, where `
 `key3` name an entry and `n` is its count or, in the result table, its position.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linked_facets.catalog import ACTIVITIES, ASSAYS, MOLECULES, PAPERS, TARGETS, relation
+from linked_facets.catalog import (
+    ACTIVITIES,
+    ASSAYS,
+    MOLECULES,
+    PAPERS,
+    TARGETS,
+    relation,
+    shortest_path,
+)
 from linked_facets.operators import facets
-from linked_facets.operators.filters import Filter, Range, Term, bool_filter, exclude
+from linked_facets.operators.filters import Range, Term, exclude
 from linked_facets.operators.frames import spread, union_all
-from linked_facets.operators.joins import Salting
-from linked_facets.operators.ranking import Order, table_page
-from linked_facets.operators.relations import related_filter
+from linked_facets.operators.ranking import table_page
+from linked_facets.operators.selection import AnyOf, Collections, Condition, Linked, Not, select
 from linked_facets.plans.charts import CLOUD_SIZE, DONUT_SIZES, FACET_SIZE, MEASURE, TYPE_AXIS_SIZE
-from linked_facets.plans.entities import Collections, open_collections
 from linked_facets.plans.listings import with_target_links
-from linked_facets.schema import CollectionSpec
+from linked_facets.plans.published import open_collections
+from linked_facets.schema import CollectionSpec, Field, FieldType
+from linked_facets.session import run_concurrently
 from linked_facets.sources.release import Source
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.warehouse import Warehouse
 
 TABLE_SIZE = 50
 
-Filters = Mapping[CollectionSpec, Sequence[Filter]]
+Filters = Mapping[CollectionSpec, Sequence[Condition]]
+
+
+@dataclass(frozen=True)
+class ResultTable:
+    """What a dashboard's table shows: some columns of one page, counted from 1.
+
+    `sort` names fields, with a leading '-' for descending. Nulls come last, and ties go by key.
+    """
+
+    columns: Sequence[str] = ()
+    sort: Sequence[str] = ()
+    page: int = 1
+    size: int = TABLE_SIZE
+
+    @property
+    def fields(self) -> list[str]:
+        """The fields that are shown or sorted by."""
+        return [*self.columns, *(name.removeprefix("-") for name in self.sort)]
+
+    def rows(self, selection: DataFrame, key: str) -> DataFrame:
+        """The key, `position` and columns of the documents on the page."""
+        order = [
+            F.desc_nulls_last(n[1:]) if n[0] == "-" else F.asc_nulls_last(n) for n in self.sort
+        ]
+        return table_page(
+            selection, key, self.columns, order, (self.page - 1) * self.size, self.size
+        )
+
+
+# The external links that the table of targets can show besides their fields.
+_LINKS = ("registry_url", "protein_url")
+DEFAULT_TABLES = {
+    ACTIVITIES: ResultTable([], ["standard_value"]),
+    ASSAYS: ResultTable([], ["-confidence_score"]),
+    MOLECULES: ResultTable([], ["pref_name"]),
+    PAPERS: ResultTable(["title"], ["-year"]),
+    TARGETS: ResultTable(_LINKS, ["pref_name"]),
+}
+# The columns of `dashboard_result_tables`.
+DETAILED_COLUMNS = {
+    ACTIVITIES: ("standard_value", "standard_type", "standard_units"),
+    ASSAYS: ("confidence_score", "assay_organism", "description"),
+    MOLECULES: ("full_mwt", "pref_name", "synonyms"),
+    PAPERS: ("year", "journal", "title"),
+    TARGETS: ("target_type", "pref_name", "synonyms"),
+}
 
 
 @dataclass(frozen=True)
@@ -42,32 +98,36 @@ class Panel:
     details: Sequence[str] = ()
 
 
-def dashboard(collections: Collections, spec: CollectionSpec, filters: Filters) -> dict[str, Panel]:
+def dashboard(
+    collections: Collections,
+    spec: CollectionSpec,
+    filters: Filters,
+    table: ResultTable | None = None,
+) -> dict[str, Panel]:
     """The panels of a collection's dashboard. The selection is computed once for them all.
 
-    Filters on a neighbouring collection carry over: a document is selected only if it is linked
-    to one that passes them. An empty list of filters asks for any link at all.
+    Filters on another collection carry over along the shortest path: a document is selected only
+    if it leads to one that passes them. An empty list of filters asks for any link at all. For
+    another path, alternatives or negation, use `via`, `AnyOf` and `Not` among its own filters.
     """
-    layout, shown = _LAYOUTS[spec]
-    return layout(materialize(select_documents(collections, spec, filters, shown.split())))
-
+    layout, charted = _LAYOUTS[spec]
+    table = table or DEFAULT_TABLES[spec]
+    conditions = list(filters.get(spec, ()))
+    for other in (other for other in filters if other != spec):
+        path = [spec, *(link.right for link in shortest_path(spec, other))]
+        conditions.append(via(path, *filters[other]))
 
-def select_documents(
-    collections: Collections, spec: CollectionSpec, filters: Filters, fields: Sequence[str]
-) -> DataFrame:
-    """The documents of a collection that pass its own filters and those of its neighbours."""
-    links = [relation(spec, other) for other in filters if other != spec]
+    fields = [*charted.split(), *(field for field in table.fields if field not in _LINKS)]
+    selection = materialize(select(collections, spec, conditions, fields))
+    page = table.rows(with_target_links(selection) if spec == TARGETS else selection, spec.key)
+    return layout(selection) | {"table": Panel(page, [spec.key], "position", table.columns)}
 
-    def filtered(of: CollectionSpec, needed: Sequence[str]) -> DataFrame:
-        own = filters.get(of, ())
-        return bool_filter(collections.documents(of, [*needed, *(f.field for f in own)]), own)
 
-    selection = filtered(spec, [*fields, *(link.left_key for link in links)])
-    salting = Salting(selection, spec.key)
-    for link in links:
-        neighbours = filtered(link.right, [link.right_key])
-        selection = related_filter(selection, neighbours, link, salting=salting)
-    return selection.select(*spec.only(fields).names)
+def via(path: Sequence[CollectionSpec], *conditions: Condition) -> Linked:
+    """A document of the first collection leads, by this path, to one that meets the conditions."""
+    for left, right in reversed(list(pairwise(path))):
+        conditions = (Linked(relation(left, right), conditions),)
+    return conditions[0]
 
 
 def stack_panels(panels: Mapping[str, Panel]) -> DataFrame:
@@ -125,6 +185,66 @@ def activities_dashboard(
     return _saved(spark, source, ACTIVITIES, filters)
 
 
+def multi_hop_dashboard(
+    spark: SparkSession,
+    source: Source | Warehouse,
+    target_type: str = "SINGLE PROTEIN",
+    since: date = date(2010, 1, 1),
+    excluded_doc_type: str = "PATENT",
+) -> DataFrame:
+    """Compute the activities dashboard for one kind of target, two relations away.
+
+    An activity must be of a medicine or from an assay of a recent paper, and its own paper must not
+    be of the excluded type.
+    """
+    is_medicine = via([ACTIVITIES, MOLECULES], Term("therapeutic_flag", [1]))
+    conditions = [
+        via([ACTIVITIES, ASSAYS, TARGETS], Term("target_type", [target_type])),
+        AnyOf([is_medicine, via([ACTIVITIES, ASSAYS, PAPERS], Range("year", since))]),
+        Not(via([ACTIVITIES, PAPERS], Term("doc_type", [excluded_doc_type]))),
+    ]
+    return _saved(spark, source, ACTIVITIES, {ACTIVITIES: conditions})
+
+
+def dashboard_result_tables(
+    spark: SparkSession, source: Source | Warehouse, depth: float = 0.5
+) -> DataFrame:
+    """Fetch from each collection's table the page that lies a given share of the way down.
+
+    A table shows the `DETAILED_COLUMNS`, sorted by the first descending and then by the second. The
+    result has a row per cell: a number or year as `number_value`, or else `text_values`.
+    """
+    collections = open_collections(spark, source)
+
+    def cells(spec: CollectionSpec) -> DataFrame:
+        columns = DETAILED_COLUMNS[spec]
+        documents = collections.documents(spec, columns)
+        table, total = ResultTable(columns, [f"-{columns[0]}", columns[1]]), documents.count()
+        table = replace(table, page=max(math.ceil(total * depth / table.size), 1))
+        shown = ", ".join(_cell(field) for field in spec.fields if field.name in columns)
+        return table.rows(documents, spec.key).selectExpr(
+            f"'{spec.name}' AS collection",
+            f"{spec.key} AS doc_key",
+            "position",
+            f"{total}L AS n_total",
+            f"inline(array({shown}))",
+        )
+
+    return union_all(run_concurrently(spark, cells, DETAILED_COLUMNS)).select(
+        "collection", "doc_key", "field", "position", "n_total", "number_value", "text_values"
+    )
+
+
+def _cell(field: Field) -> str:
+    number, texts = "NULL", "CAST(NULL AS array<string>)"
+    if field.type.is_text:
+        texts = field.name if field.is_list else f"nvl2({field.name}, array({field.name}), NULL)"
+    else:
+        number = f"year({field.name})" if field.type is FieldType.YEAR else field.name
+    values = f"double({number}) AS number_value, {texts} AS text_values"
+    return f"struct('{field.name}' AS field, {values})"
+
+
 def _saved(
     spark: SparkSession, source: Source | Warehouse, spec: CollectionSpec, filters: Filters
 ) -> DataFrame:
@@ -132,12 +252,10 @@ def _saved(
 
 
 def _target_panels(targets: DataFrame) -> dict[str, Panel]:
-    links = ["registry_url", "protein_url"]
     return {
         "total": _total(targets),
         "organism": _top_values(targets, "organism", FACET_SIZE),
         "heatmap": _heatmap(targets, "organism", "target_type", (FACET_SIZE, TYPE_AXIS_SIZE)),
-        "table": _table(with_target_links(targets), "tid", [F.asc_nulls_last("pref_name")], links),
     }
 
 
@@ -145,7 +263,6 @@ def _molecule_panels(molecules: DataFrame) -> dict[str, Panel]:
     panels = {
         "total": _total(molecules),
         "heatmap": _heatmap(molecules, "molecule_type", "efo_term", (TYPE_AXIS_SIZE, FACET_SIZE)),
-        "table": _table(molecules, "molregno", [F.asc_nulls_last("pref_name")]),
     }
     for name, ring in [("phase", "max_phase_for_ind"), ("source", "src_short_name")]:
         panels[name] = _top_values(molecules, ring, DONUT_SIZES[0])
@@ -159,7 +276,6 @@ def _paper_panels(papers: DataFrame) -> dict[str, Panel]:
         "total": _total(papers),
         "title_cloud": _cloud(papers, "title"),
         "abstract_cloud": _cloud(papers, "abstract"),
-        "table": _table(papers, "doc_id", [F.desc_nulls_last("year")], ["title"]),
     }
 
 
@@ -172,7 +288,6 @@ def _assay_panels(assays: DataFrame) -> dict[str, Panel]:
         "type_cloud": _top_values(assays, "assay_desc", FACET_SIZE),
         "description_cloud": _cloud(assays, "description"),
         "confidence": Panel(shares, [*bars, "confidence_score"], details=["share"]),
-        "table": _table(assays, "assay_id", [F.desc_nulls_last("confidence_score")]),
     }
 
 
@@ -181,7 +296,6 @@ def _activity_panels(activities: DataFrame) -> dict[str, Panel]:
     return {
         "total": _total(activities),
         "box": Panel(boxes, MEASURE, details=["min_value", *facets.QUARTILES, "max_value"]),
-        "table": _table(activities, "activity_id", [F.asc_nulls_last("standard_value")]),
     }
 
 
@@ -201,12 +315,7 @@ def _cloud(selection: DataFrame, field: str) -> Panel:
     return Panel(facets.word_cloud(spread(selection), field, CLOUD_SIZE), ["term"])
 
 
-def _table(selection: DataFrame, key: str, sort: Order, columns: Sequence[str] = ()) -> Panel:
-    page = table_page(selection, key, columns, sort, size=TABLE_SIZE)
-    return Panel(page, [key], "position", columns)
-
-
-# For each dashboard, the function that lays out its panels and the fields that they read.
+# For each dashboard, the function that lays out its charts and the fields that they read.
 _LAYOUTS = {
     ACTIVITIES: (_activity_panels, "standard_type standard_units standard_value"),
     ASSAYS: (
@@ -215,8 +324,8 @@ _LAYOUTS = {
     ),
     MOLECULES: (
         _molecule_panels,
-        "pref_name molecule_type max_phase_for_ind efo_term src_short_name",
+        "molecule_type max_phase_for_ind efo_term src_short_name",
     ),
-    PAPERS: (_paper_panels, "year title abstract"),
-    TARGETS: (_target_panels, "pref_name organism target_type public_id accession"),
+    PAPERS: (_paper_panels, "title abstract"),
+    TARGETS: (_target_panels, "organism target_type public_id accession"),
 }

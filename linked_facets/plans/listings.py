@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linked_facets.catalog import TARGETS
 from linked_facets.operators.denormalize import (
     SEPARATOR,
     group_concat,
@@ -16,8 +17,10 @@ from linked_facets.operators.facets import link_column
 from linked_facets.operators.filters import Exists, Match, Range, Term, bool_filter, term_filter
 from linked_facets.operators.frames import union_all
 from linked_facets.operators.ranking import table_page
-from linked_facets.plans.entities import records_with_sources, target_view
+from linked_facets.plans.entities import records_with_sources
+from linked_facets.plans.published import open_tables, view_of
 from linked_facets.sources.release import Source, open_release
+from linked_facets.sources.warehouse import Warehouse
 
 REGISTRY_URL = "https://registry.example/target/{}"
 PROTEIN_URL = "https://proteins.example/entry/{}"
@@ -25,15 +28,15 @@ PROTEIN_URL = "https://proteins.example/entry/{}"
 
 def keyword_filter_molecules(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     molecule_types: Sequence[str] = ("Small molecule", "Antibody"),
     indications: Sequence[str] = ("drusal carcinoma", "tavéric disorder, chronic"),
 ) -> DataFrame:
     """Find molecules of some types with any of some indications, and list the ones they have."""
-    release = open_release(spark, source)
-    molecules = term_filter(release["molecule_dictionary"], "molecule_type", molecule_types)
+    tables = open_tables(spark, source)
+    molecules = term_filter(tables["molecule_dictionary"], "molecule_type", molecule_types)
     matches = (
-        term_filter(release["drug_indication"], "efo_term", indications)
+        term_filter(tables["drug_indication"], "efo_term", indications)
         .groupBy("molregno")
         .agg(value_set("efo_term").alias("matched_terms"))
     )
@@ -42,7 +45,7 @@ def keyword_filter_molecules(
 
 def saved_search_assays(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     min_confidence: int = 4,
     assay_types: Sequence[str] = ("B",),
     query: str = "agonist",
@@ -54,7 +57,7 @@ def saved_search_assays(
     An assay without an organism or a tissue is not excluded.
     """
     found = bool_filter(
-        open_release(spark, source)["assays"],
+        open_tables(spark, source)["assays"],
         must=[Range("confidence_score", min_confidence), Exists("tid")],
         should=[Term("assay_type", assay_types), Match("description", query)],
         must_not=[
@@ -68,12 +71,12 @@ def saved_search_assays(
 
 
 def activity_table_page(
-    spark: SparkSession, source: Source, page: int = 3, size: int = 500
+    spark: SparkSession, source: Source | Warehouse, page: int = 3, size: int = 500
 ) -> DataFrame:
     """Fetch one page, counted from 1, of the activities by descending value and then by type."""
     columns = ["molregno", "assay_id", "standard_type", "standard_relation", "standard_value"]
     return table_page(
-        open_release(spark, source)["activities"],
+        open_tables(spark, source)["activities"],
         "activity_id",
         [*columns, "standard_units"],
         sort=[F.desc_nulls_last("standard_value"), F.asc_nulls_last("standard_type")],
@@ -84,12 +87,12 @@ def activity_table_page(
 
 def target_links(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     registry_url: str = REGISTRY_URL,
     protein_url: str = PROTEIN_URL,
 ) -> DataFrame:
     """Give every target its links to the public registry and to a protein registry."""
-    targets = target_view(open_release(spark, source), ["public_id", "accession"])
+    targets = view_of(open_tables(spark, source), TARGETS, ["public_id", "accession"])
     return with_target_links(targets, registry_url, protein_url).drop("public_id")
 
 
@@ -102,15 +105,15 @@ def with_target_links(
 
 
 def split_piped_values(
-    spark: SparkSession, source: Source, separator: str = SEPARATOR
+    spark: SparkSession, source: Source | Warehouse, separator: str = SEPARATOR
 ) -> DataFrame:
     """Split sequences, comments and titles into their distinct pieces.
 
     The import leaves these texts whole, since the separator can be part of their syntax.
     """
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     texts = union_all(
-        release[table].selectExpr(f"'{field}' AS field", f"{key} AS doc_key", f"{field} AS items")
+        tables[table].selectExpr(f"'{field}' AS field", f"{key} AS doc_key", f"{field} AS items")
         for table, key, field in [
             ("molecule_dictionary", "molregno", "helm_notation"),
             ("activities", "activity_id", "activity_comment"),

@@ -30,15 +30,17 @@ from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.mapping import year_to_date
 from linked_facets.operators.relations import matching_links, related_filter, related_path
 from linked_facets.plans.charts import MEASURE
-from linked_facets.plans.entities import DerivedCollections, activities_view, paper_links, papers_of
+from linked_facets.plans.entities import paper_links, papers_of
 from linked_facets.plans.potency import exact_concentrations
-from linked_facets.sources.release import Source, open_release
+from linked_facets.plans.published import collections_of, open_tables, view_of
+from linked_facets.sources.release import Source
 from linked_facets.sources.scratch import materialize
+from linked_facets.sources.warehouse import Warehouse
 
 
 def range_filter_activities(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     units: str = "nM",
     at_least: float = 1.0,
     below: float = 100.0,
@@ -46,78 +48,78 @@ def range_filter_activities(
     until: date = date(2015, 1, 1),
 ) -> DataFrame:
     """Find the activities in a value range whose paper, dated 1 January, lies in a time range."""
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     activities = bool_filter(
-        release["activities"],
+        tables["activities"],
         [
             Term("standard_units", [units]),
             Range("standard_value", at_least, below, include_high=False),
         ],
     )
-    papers = year_to_date(release["docs"].select("doc_id", "year"), ["year"])
+    papers = year_to_date(tables["docs"].select("doc_id", "year"), ["year"])
     in_range = range_filter(papers, "year", since, until)
     dated = inner_lookup(activities, {"doc_id": in_range}, salt_by="activity_id")
     return dated.select("activity_id", "standard_type", "standard_value", "doc_id", "year")
 
 
 def molecules_with_potent_activity(
-    spark: SparkSession, source: Source, max_nanomolar: float = 100.0
+    spark: SparkSession, source: Source | Warehouse, max_nanomolar: float = 100.0
 ) -> DataFrame:
     """Keep the molecules that have at least one potent measurement."""
-    release = open_release(spark, source)
-    molecules = release["molecule_dictionary"].select(
+    tables = open_tables(spark, source)
+    molecules = tables["molecule_dictionary"].select(
         "molregno", "public_id", "pref_name", "molecule_type"
     )
-    potent = exact_concentrations(release["activities"], max_nanomolar)
+    potent = exact_concentrations(tables["activities"], max_nanomolar)
     return related_filter(molecules, potent, relation(MOLECULES, ACTIVITIES))
 
 
-def unmeasured_targets(spark: SparkSession, source: Source) -> DataFrame:
+def unmeasured_targets(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Find the targets that no activity reaches through any assay, with their idle assays."""
-    release = open_release(spark, source)
-    assays = release["assays"].select("assay_id", "tid")
-    measured = related_filter(assays, release["activities"], relation(ASSAYS, ACTIVITIES))
+    tables = open_tables(spark, source)
+    assays = tables["assays"].select("assay_id", "tid")
+    measured = related_filter(assays, tables["activities"], relation(ASSAYS, ACTIVITIES))
     gaps = related_filter(
-        release["target_dictionary"], measured, relation(TARGETS, ASSAYS), negate=True
+        tables["target_dictionary"], measured, relation(TARGETS, ASSAYS), negate=True
     )
     return _with_assay_counts(gaps, assays, "left")
 
 
 def papers_of_late_phase_molecules(
-    spark: SparkSession, source: Source, phase: int = 4
+    spark: SparkSession, source: Source | Warehouse, phase: int = 4
 ) -> DataFrame:
     """Find the papers that report molecules whose highest trial phase is the given one."""
-    release = open_release(spark, source)
-    molecules = DerivedCollections(release).documents(MOLECULES, ["max_phase_for_ind"])
-    reports = papers_of(release, term_filter(molecules, "max_phase_for_ind", [phase]))
+    tables = open_tables(spark, source)
+    molecules = collections_of(tables).documents(MOLECULES, ["max_phase_for_ind"])
+    reports = papers_of(tables, term_filter(molecules, "max_phase_for_ind", [phase]))
     counts = reports.groupBy(F.expr("compound_doc_id AS doc_id")).agg(
         F.expr("count(*) AS n_molecules")
     )
-    return release["docs"].select("doc_id", "journal", "title").join(counts, "doc_id")
+    return tables["docs"].select("doc_id", "journal", "title").join(counts, "doc_id")
 
 
 def molecules_of_matching_papers(
-    spark: SparkSession, source: Source, query: str = "selective protease"
+    spark: SparkSession, source: Source | Warehouse, query: str = "selective protease"
 ) -> DataFrame:
     """Find the molecules reported in papers whose abstract holds every term of a query."""
-    release = open_release(spark, source)
-    papers = bool_filter(release["docs"], [Match("abstract", query, "all")])
-    links = paper_links(release)
+    tables = open_tables(spark, source)
+    papers = bool_filter(tables["docs"], [Match("abstract", query, "all")])
+    links = paper_links(tables)
     links = matching_links(links, papers, relation(MOLECULES, PAPERS), Salting(links, "molregno"))
     matches = links.groupBy("molregno").agg(value_set("compound_doc_id").alias("matched_doc_ids"))
-    return release["molecule_dictionary"].select("molregno", "public_id").join(matches, "molregno")
+    return tables["molecule_dictionary"].select("molregno", "public_id").join(matches, "molregno")
 
 
 def molecules_without_recent_papers(
-    spark: SparkSession, source: Source, since: date = date(2010, 1, 1)
+    spark: SparkSession, source: Source | Warehouse, since: date = date(2010, 1, 1)
 ) -> DataFrame:
     """Find the medicines that no paper has reported since a date, as candidates for a new look."""
-    release = open_release(spark, source)
-    collections = DerivedCollections(release)
+    tables = open_tables(spark, source)
+    collections = collections_of(tables)
     molecules = collections.documents(MOLECULES, ["pref_name", "therapeutic_flag"])
     medicines = term_filter(molecules, "therapeutic_flag", [1]).drop("therapeutic_flag")
     # A medicine has one row with its name, and one for each of its papers.
-    rows = medicines.unionByName(papers_of(release, medicines), allowMissingColumns=True)
+    rows = medicines.unionByName(papers_of(tables, medicines), allowMissingColumns=True)
     recent = range_filter(collections.documents(PAPERS, ["year"]), "year", since)
     quiet = related_filter(rows, recent, relation(MOLECULES, PAPERS), negate=True)
     return quiet.groupBy("molregno").agg(
@@ -127,29 +129,29 @@ def molecules_without_recent_papers(
 
 def targets_of_indication(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     indication: str = "velmoric fever",
     max_nanomolar: float = 1000.0,
     min_confidence: int = 4,
 ) -> DataFrame:
     """Find the targets that molecules meant for a disease hit, with the assays that show it."""
-    release = open_release(spark, source)
-    indicated = term_filter(release["drug_indication"], "efo_term", [indication])
-    molecules = release["molecule_dictionary"].join(
+    tables = open_tables(spark, source)
+    indicated = term_filter(tables["drug_indication"], "efo_term", [indication])
+    molecules = tables["molecule_dictionary"].join(
         indicated.select("molregno").distinct(), "molregno", "left_semi"
     )
-    hits = exact_concentrations(release["activities"], max_nanomolar)
-    confident = range_filter(release["assays"], "confidence_score", min_confidence)
+    hits = exact_concentrations(tables["activities"], max_nanomolar)
+    confident = range_filter(tables["assays"], "confidence_score", min_confidence)
     assays = related_path(
         molecules,
         [(relation(MOLECULES, ACTIVITIES), hits), (relation(ACTIVITIES, ASSAYS), confident)],
     )
-    return _with_assay_counts(release["target_dictionary"], assays, "inner")
+    return _with_assay_counts(tables["target_dictionary"], assays, "inner")
 
 
 def related_counts(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     doc_type: str = "PUBLICATION",
     first_year: int = 2005,
     last_year: int = 2020,
@@ -158,36 +160,36 @@ def related_counts(
 
     `n_papers` says how many of the selected papers have such a link.
     """
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     papers = bool_filter(
-        release["docs"], [Term("doc_type", [doc_type]), Range("year", first_year, last_year)]
+        tables["docs"], [Term("doc_type", [doc_type]), Range("year", first_year, last_year)]
     )
-    collections = DerivedCollections(release)
+    collections = collections_of(tables)
     neighbours = {link: collections.links(link.reversed()) for link in relations_from(PAPERS)}
     return relations.related_counts(papers, neighbours).withColumnRenamed("n_selected", "n_papers")
 
 
 def box_plot_for_target_type(
-    spark: SparkSession, source: Source, target_type: str = "SINGLE PROTEIN"
+    spark: SparkSession, source: Source | Warehouse, target_type: str = "SINGLE PROTEIN"
 ) -> DataFrame:
     """Show how activity values are distributed for the assays on one kind of target."""
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     activities = related_path(
-        term_filter(release["target_dictionary"], "target_type", [target_type]),
+        term_filter(tables["target_dictionary"], "target_type", [target_type]),
         [
-            (relation(TARGETS, ASSAYS), release["assays"]),
-            (relation(ASSAYS, ACTIVITIES), release["activities"]),
+            (relation(TARGETS, ASSAYS), tables["assays"]),
+            (relation(ASSAYS, ACTIVITIES), tables["activities"]),
         ],
     )
     values = materialize(activities.select(*MEASURE, "standard_value").dropna())
     return box_plot(values, "standard_value", MEASURE)
 
 
-def target_evidence_summary(spark: SparkSession, source: Source) -> DataFrame:
+def target_evidence_summary(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Sum up, for every target, its assays, activities, molecules, papers and their years."""
-    release = open_release(spark, source)
-    assays = release["assays"].select("assay_id", "tid").where("tid IS NOT NULL")
-    activities = activities_view(release)
+    tables = open_tables(spark, source)
+    assays = tables["assays"].select("assay_id", "tid").where("tid IS NOT NULL")
+    activities = view_of(tables, ACTIVITIES, ["molregno", "assay_id", "doc_id", "inactive"])
 
     # An assay's activities mostly share their paper, so this shrinks them before any join.
     tallies = activities.groupBy("assay_id", "doc_id").agg(
@@ -198,7 +200,7 @@ def target_evidence_summary(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("tid", "doc_id")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(inactive) AS inactive"))
     )
-    years = release["docs"].select("doc_id", "year").where(is_year_sql("year"))
+    years = tables["docs"].select("doc_id", "year").where(is_year_sql("year"))
     aimed = inner_lookup(activities, {"assay_id": assays}, salt_by="activity_id")
     molecules = aimed.select("tid", "molregno").distinct()
 
@@ -214,7 +216,7 @@ def target_evidence_summary(spark: SparkSession, source: Source) -> DataFrame:
         (molecules, {"n_molecules": F.count("molregno")}),
         (lookup_join(papers, years, "doc_id", "left"), of_papers),
     ]
-    summary = join_children(release["target_dictionary"].select("tid"), children, "tid")
+    summary = join_children(tables["target_dictionary"].select("tid"), children, "tid")
     counts = ["n_assays", "n_activities", "n_inactive", "n_molecules", "n_papers"]
     return summary.fillna(0, counts).select("tid", *counts, "first_year", "last_year")
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linked_facets.catalog import (
     ACTIVITIES,
@@ -15,17 +16,24 @@ from linked_facets.catalog import (
     SOURCE_TABLES,
     TARGETS,
 )
+from linked_facets.functions.values import is_finite
 from linked_facets.operators import validation
 from linked_facets.operators.denormalize import left_lookup, project
 from linked_facets.operators.frames import small_table, union_all
 from linked_facets.operators.mapping import load_with_rejects
 from linked_facets.operators.profiles import per_column
 from linked_facets.plans.entities import DerivedCollections, extract
-from linked_facets.schema import CollectionSpec
+from linked_facets.schema import CollectionSpec, Field, FieldType
 from linked_facets.session import run_concurrently
-from linked_facets.sources.ndjson import Extract, materialize_once, read_lines, read_ndjson
+from linked_facets.sources import bulk
+from linked_facets.sources.ndjson import (
+    Extract,
+    json_line,
+    materialize_once,
+    read_lines,
+    read_ndjson,
+)
 from linked_facets.sources.release import Release, Source, open_release, scan_dump
-from linked_facets.sources.scratch import materialized
 from linked_facets.sources.snapshot import Snapshot, write_snapshot
 from linked_facets.sources.warehouse import Warehouse
 
@@ -44,16 +52,16 @@ def import_release(spark: SparkSession, source: Source, output: str | None = Non
 def run_import(release: Release, warehouse: Warehouse) -> DataFrame:
     """Stage, check and publish every collection. Safe to start again after any failure.
 
-    The report's `action` says whether the collection's extract was 'reused' or 'rebuilt'.
+    The report's `action` says whether the collection's extract was 'reused' or 'rebuilt'. A release
+    that lacks a table or column fails before anything is written.
     """
+    release.delivered_tables()
     spark, origin = release.spark, release.fingerprint()
 
     def import_collection(spec: CollectionSpec) -> tuple:
         staged = _stage(release, warehouse, spec, origin)
-        lines = read_ndjson(spark, staged.path, spec)
-        with materialized(validation.without_accepted_text(lines)) as checked:
-            failed = warehouse.refused(spec.name).replace(validation.refused(checked))
-            loaded = warehouse.publish(spec, validation.accepted(checked, spec)).count()
+        loaded = _publish_checked(warehouse, spec, read_ndjson(spark, staged.path, spec))
+        failed = sum(warehouse.refused(spec.name).folder.current()["rows"])
         log.info("%s: %d documents loaded, %d refused", spec.name, loaded, failed)
         action = "reused" if staged.reused else "rebuilt"
         source_rows = release[ROOT_TABLES[spec.name]].count()
@@ -99,6 +107,55 @@ def write_staging_files(
     )
 
 
+def release_to_bulk_actions(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    chunk_size: int = bulk.CHUNK_SIZE,
+) -> DataFrame:
+    """Stage the five collections, write them as chunked bulk actions, and read these back.
+
+    Documents that an import would refuse are included; the search index checks them itself.
+    `n_null` counts the null fields of each.
+    """
+    warehouse = Warehouse(spark, output)
+    extracts = stage_collections(open_release(spark, source), warehouse)
+    lines = union_all(read_lines(spark, e.path, spec) for spec, e in zip(COLLECTIONS, extracts))
+    location = warehouse.path("release_actions")
+    counts = bulk.write_bulk_actions(bulk.bulk_actions(lines, COLLECTIONS, chunk_size), location)
+    for spec in COLLECTIONS:
+        log.info("%s: %d actions", spec.name, counts.get(spec.name, 0))
+    actions = bulk.read_bulk_actions(spark, location)
+    values = "map_values(from_json(_source, 'map<string, string>'))"
+    n_null = f"bigint(size(filter({values}, value -> value IS NULL))) AS n_null"
+    return actions.selectExpr("_index", "_type", "_id", "_source", n_null, "chunk_no")
+
+
+def published_json(warehouse: Warehouse) -> DataFrame:
+    """Every published `document` as JSON text, with the number of values in it."""
+
+    def n_values(field: Field) -> str:
+        if field.is_list:
+            return f"nvl(array_size({field.name}), 0)"
+        return f"int({field.name} IS NOT NULL)"
+
+    def lines(spec: CollectionSpec) -> DataFrame:
+        documents = warehouse.documents(spec)
+        finite = {
+            field.name: F.when(is_finite(field.name), F.col(field.name))
+            for field in spec.fields
+            if field.type is FieldType.DOUBLE
+        }
+        return documents.withColumns(finite).select(
+            F.lit(spec.name).alias("collection"),
+            F.col(spec.key).alias("doc_key"),
+            json_line(documents).alias("document"),
+            F.expr(f"bigint({' + '.join(map(n_values, spec.fields))}) AS n_values"),
+        )
+
+    return union_all(map(lines, COLLECTIONS))
+
+
 def build_collection(release: Release, warehouse: Warehouse, spec: CollectionSpec) -> DataFrame:
     """Publish one collection straight from the source tables, and return it as read back.
 
@@ -209,6 +266,19 @@ def _stage(release: Release, warehouse: Warehouse, spec: CollectionSpec, origin:
     return staged
 
 
+def _publish_checked(warehouse: Warehouse, spec: CollectionSpec, checked: DataFrame) -> int:
+    """Publish the accepted lines and store the refused ones, parsing and writing each just once."""
+
+    def store_refused(rows: DataFrame) -> int:
+        return warehouse.refused(spec.name).replace(validation.refused(rows))
+
+    rows = validation.without_accepted_text(checked).selectExpr(
+        *validation.document_fields(spec), *validation.VERDICT
+    )
+    table = warehouse.collection(spec)
+    return table.replace_where(rows, "reason IS NULL", spec.names, store_refused)
+
+
 def _column_report(name: str, table: DataFrame) -> DataFrame:
     rows = [
         {

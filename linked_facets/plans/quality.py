@@ -9,7 +9,7 @@ from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.quantiles import exact_quantiles
 from linked_facets.operators.relations import audit_relations
 from linked_facets.plans.charts import MEASURE
-from linked_facets.plans.entities import open_collections
+from linked_facets.plans.published import open_collections
 from linked_facets.sources.release import Source, open_release
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.warehouse import Warehouse

@@ -18,9 +18,10 @@ from linked_facets.catalog import (
     collection_named,
 )
 from linked_facets.operators import validation
-from linked_facets.operators.frames import spread, union_all
+from linked_facets.operators.frames import small_table, spread, union_all
 from linked_facets.operators.mapping import with_stored_version
 from linked_facets.operators.profiles import collection_counts
+from linked_facets.operators.undeclared import UNDECLARED, infer_fields, undeclared_values
 from linked_facets.plans.entities import activities_view
 from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
@@ -62,12 +63,10 @@ def load_staged_documents(spark: SparkSession, source: str, output: str | None =
     use, known or not; `n_replaced` counts accepted lines that lost to a later one.
     """
     warehouse = Warehouse(spark, output)
-    checked = validation.check_lines(_lines(spark, source), COLLECTIONS)
-    checked = materialize(validation.without_accepted_text(checked))
-    _quarantine(warehouse, checked, "staged_lines")
+    checked = _check_all(warehouse, _lines(spark, source))
 
     def publish(spec: CollectionSpec) -> tuple[str, DataFrame]:
-        return spec.name, warehouse.publish(spec, validation.latest_documents(checked, spec))
+        return spec.name, warehouse.publish(spec, _winners(checked, spec))
 
     documents = collection_counts(dict(run_concurrently(spark, publish, COLLECTIONS)))
     lines = checked.selectExpr("collection", "line_no", "reason IS NULL AS is_accepted").distinct()
@@ -85,6 +84,40 @@ def load_staged_documents(spark: SparkSession, source: str, output: str | None =
     )
 
 
+def load_dynamic_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish the staged lines with the fields beyond their mapping, and list these as read back.
+
+    Each document keeps those of its winning line in the column `undeclared`, with strings as
+    keywords. Filter on them with `has_undeclared_value`. They never make a line be refused.
+    """
+    warehouse = Warehouse(spark, output)
+    checked = _check_all(warehouse, _lines(spark, source), keep_text=True)
+
+    def publish(spec: CollectionSpec) -> DataFrame:
+        table, undeclared = warehouse.collection(spec), undeclared_values(spec).alias(UNDECLARED)
+        table.replace(_winners(checked, spec, "line").select(*spec.names, undeclared))
+        return table.read().selectExpr(
+            f"'{spec.name}' AS collection", f"{spec.key} AS doc_key", f"inline({UNDECLARED})"
+        )
+
+    return union_all(run_concurrently(spark, publish, COLLECTIONS))
+
+
+def merge_staged_documents(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Merge the staged lines into the five collections, each all or nothing, and count them."""
+    warehouse = Warehouse(spark, output)
+    checked = _check_all(warehouse, spread(scan_staged_lines(spark, source)))
+
+    def merge(spec: CollectionSpec) -> tuple[str, int]:
+        table = warehouse.mergeable(spec)
+        return spec.name, table.upsert(table.padded(_winners(checked, spec, "written_at")))
+
+    merged = run_concurrently(spark, merge, COLLECTIONS)
+    return small_table(spark, merged, "collection string, n_documents bigint")
+
+
 def read_staged_molecules(spark: SparkSession, source: str) -> DataFrame:
     """Read the latest staged version of each molecule, typed, with its `line_no`.
 
@@ -96,7 +129,7 @@ def read_staged_molecules(spark: SparkSession, source: str) -> DataFrame:
 def discover_undeclared_fields(spark: SparkSession, source: str) -> DataFrame:
     """Find the fields that staged documents carry beyond their mapping, and give each a type."""
     declared = [spec.without(DYNAMIC_FIELDS.get(spec, ())) for spec in COLLECTIONS]
-    return validation.infer_fields(_lines(spark, source), declared)
+    return infer_fields(_lines(spark, source), declared)
 
 
 def bulk_load_actions(
@@ -127,16 +160,16 @@ def upsert_activities(spark: SparkSession, source: str, output: str | None = Non
     collection, with each document's `outcome`: 'kept', 'replaced' or 'added'.
     """
     warehouse = Warehouse(spark, output)
-    table = warehouse.collection(ACTIVITIES)
-    if not table.exists():
+    if not warehouse.collection(ACTIVITIES).exists():
         warehouse.publish(ACTIVITIES, activities_view(Release(spark, source)))
-    changes = staged_documents(source, warehouse, ACTIVITIES)
+    table = warehouse.mergeable(ACTIVITIES)
+    changes = staged_documents(source, warehouse, ACTIVITIES, "line_no")
     outcomes = with_stored_version(
         changes.select("activity_id"), table.read().select("activity_id"), "activity_id"
     ).selectExpr("activity_id", "if(old IS NULL, 'added', 'replaced') AS outcome")
 
-    table.upsert(changes)
-    merged = table.read().join(materialize(outcomes), "activity_id", "left")
+    table.upsert(table.padded(changes))
+    merged = warehouse.documents(ACTIVITIES).join(materialize(outcomes), "activity_id", "left")
     return merged.fillna("kept", ["outcome"])
 
 
@@ -159,12 +192,14 @@ def staged_activity_changes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def staged_documents(source: str, warehouse: Warehouse, spec: CollectionSpec) -> DataFrame:
+def staged_documents(
+    source: str, warehouse: Warehouse, spec: CollectionSpec, *carried: str
+) -> DataFrame:
     """The winning staged documents of one collection. Its refused lines are stored on the way."""
     checked = materialize(validation.without_accepted_text(_checked(warehouse.spark, source, spec)))
     n_refused = _quarantine(warehouse, checked, f"staged_{spec.name}")
     log.info("staged %s: %d lines refused", spec.name, n_refused)
-    return validation.latest_documents(checked, spec).drop("line_no")
+    return validation.latest_documents(checked, spec).select(*spec.names, *carried)
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:
@@ -175,6 +210,21 @@ def _checked(spark: SparkSession, source: str, spec: CollectionSpec) -> DataFram
     return validation.lines_of(_lines(spark, source), spec)
 
 
+def _check_all(warehouse: Warehouse, lines: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Parse the lines once and store the refused ones. Each `part` of the result is a folder."""
+    checked = validation.check_lines(lines, COLLECTIONS)
+    checked = checked if keep_text else validation.without_accepted_text(checked)
+    checked = materialize(
+        checked.selectExpr("*", "nvl2(reason, 'refused', collection) AS part"), "part"
+    )
+    _quarantine(warehouse, checked.where("part = 'refused'"), "staged_lines")
+    return checked
+
+
+def _winners(checked: DataFrame, spec: CollectionSpec, *carried: str) -> DataFrame:
+    return validation.latest_documents(checked.where(f"part = '{spec.name}'"), spec, *carried)
+
+
 def _quarantine(warehouse: Warehouse, checked: DataFrame, name: str) -> int:
     refused = validation.refused(checked, "line_no").distinct()
     return warehouse.refused(name, ["line_no"]).replace(refused)

@@ -1,4 +1,4 @@
-"""Analyzing, indexing and searching the free text of a release."""
+"""Analyzing, indexing and searching the free text of a release, or of what is published."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,29 +16,30 @@ from linked_facets.operators.postings import (
     term_statistics,
     with_doc_freq,
 )
+from linked_facets.plans.published import Explored, PublishedTables, open_tables
 from linked_facets.plans.staged import staged_documents
 from linked_facets.schema import CollectionSpec, FieldType
-from linked_facets.sources.release import Release, Source, open_release
+from linked_facets.sources.release import Release, Source
 from linked_facets.sources.warehouse import Warehouse
 
 ANALYZERS = {FieldType.STANDARD: text.standard, FieldType.ENGLISH: text.english}
 
 
-def analyze_standard(spark: SparkSession, source: Source) -> DataFrame:
+def analyze_standard(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Split each molecule description into its lower-case words, in order."""
-    molecules = open_release(spark, source)["molecule_dictionary"].where("description IS NOT NULL")
+    molecules = open_tables(spark, source)["molecule_dictionary"].where("description IS NOT NULL")
     return molecules.select("molregno", text.standard("description").alias("terms"))
 
 
-def analyze_english(spark: SparkSession, source: Source) -> DataFrame:
+def analyze_english(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Turn every English text into its search `terms` and their `positions`.
 
     Covers titles, abstracts, assay descriptions and activity comments. Dropped stop words leave
     gaps in the positions.
     """
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
     texts = union_all(
-        spread(release[ROOT_TABLES[spec.name]]).selectExpr(
+        spread(tables[ROOT_TABLES[spec.name]]).selectExpr(
             f"'{field.name}' AS field", f"{spec.key} AS doc_key", f"{field.name} AS text"
         )
         for spec in COLLECTIONS
@@ -55,11 +56,11 @@ def analyze_english(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def build_term_postings(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source | Warehouse, output: str | None = None
 ) -> DataFrame:
     """Store the inverted index of the abstracts: which term is in which paper, how often, where."""
-    index = abstract_index(Warehouse(spark, output))
-    index.build(_papers(open_release(spark, source)))
+    tables, index = open_tables(spark, source), abstract_index(Warehouse(spark, output))
+    index.build(_papers(tables), _origin(tables))
     return with_doc_freq(index.postings(), "doc_id")
 
 
@@ -77,27 +78,29 @@ def update_term_postings(spark: SparkSession, source: str, output: str | None =
 
 
 def match_assay_descriptions(
-    spark: SparkSession, source: Source, query: str = "Inhibition of the Kinase's activity"
+    spark: SparkSession,
+    source: Source | Warehouse,
+    query: str = "Inhibition of the Kinase's activity",
 ) -> DataFrame:
     """Find the assays whose description holds any term of a query, and say whether it holds all."""
-    assays = spread(open_release(spark, source)["assays"])
+    assays = spread(open_tables(spark, source)["assays"])
     return text_match(assays, "description", query).select("assay_id", "n_matched", "matches_all")
 
 
 def search_all_collections(
-    spark: SparkSession, source: Source, query: str = "Not Active"
+    spark: SparkSession, source: Source | Warehouse, query: str = "Not Active"
 ) -> DataFrame:
     """Run one query over all free text, and name the matching `fields` of each document found.
 
     The query is analyzed like the field that it is matched against. English fields drop the stop
     word 'not', so there 'Not Active' also finds 'Active'.
     """
-    release = open_release(spark, source)
+    tables = open_tables(spark, source)
 
     def search(spec: CollectionSpec) -> DataFrame:
         table = ROOT_TABLES[spec.name]
         texts = [field for field in SOURCE_TABLES[table] if field.type in ANALYZERS]
-        rows = release[table].where(any_of(F.isnotnull(field.name) for field in texts))
+        rows = tables[table].where(any_of(F.isnotnull(field.name) for field in texts))
         hits = [
             F.when(Match(f.name, query, analyzer=ANALYZERS[f.type]).condition(rows), f.name)
             for f in texts
@@ -112,66 +115,78 @@ def search_all_collections(
 
 
 def phrase_search_papers(
-    spark: SparkSession, source: Source, phrase: str = "inhibition of kinase"
+    spark: SparkSession, source: Source | Warehouse, phrase: str = "inhibition of kinase"
 ) -> DataFrame:
     """Find a phrase in titles and abstracts. A stop word in the phrase stands for any one word."""
-    papers = _papers(open_release(spark, source))
+    papers = _papers(open_tables(spark, source))
     texts = papers.unpivot("doc_id", ["title", "abstract"], "field", "text")
     return phrase_match(texts, "text", phrase).drop("text")
 
 
 def ranked_search_papers(
-    spark: SparkSession, source: Source, query: str = "selective kinase inhibitor", size: int = 100
+    spark: SparkSession,
+    source: Source | Warehouse,
+    query: str = "selective kinase inhibitor",
+    size: int = 100,
 ) -> DataFrame:
     """Return the papers whose abstracts best match a query, by classic TF-IDF relevance."""
-    release = open_release(spark, source)
-    return _with_titles(ranked_search(_papers(release), "doc_id", "abstract", query, size), release)
+    tables = open_tables(spark, source)
+    return _with_titles(ranked_search(_papers(tables), "doc_id", "abstract", query, size), tables)
 
 
 def indexed_search_papers(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     output: str | None = None,
     query: str = "potent oral receptor antagonist",
     size: int = 100,
 ) -> DataFrame:
     """Rank papers from the stored index, reading only the postings of the query's terms.
 
-    If there is no index yet, it is built first.
+    If there is no index yet, it is built first. Hits and their titles follow any later update. An
+    index of other papers is an error; `build_term_postings` replaces it.
     """
-    release = open_release(spark, source)
-    index = _existing_index(release, Warehouse(spark, output))
-    return _with_titles(index.search(query, size), release)
+    index = _existing_index(open_tables(spark, source), Warehouse(spark, output))
+    return index.search(query, size).select("doc_id", "rank", "title", "score")
 
 
-def target_mentions_in_papers(spark: SparkSession, source: Source) -> DataFrame:
+def target_mentions_in_papers(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Find every target synonym in every abstract, and whether the paper has an assay on it."""
-    release = open_release(spark, source)
-    synonyms = release["entity_synonyms"].selectExpr("component_id", "synonym AS name").dropna()
-    names = lookup_join(release["target_components"], synonyms.distinct(), "component_id")
-    mentions = find_mentions(_papers(release), "doc_id", "abstract", names, "tid", "name")
-    assayed = release["assays"].selectExpr("doc_id", "tid", "true AS has_assay").distinct()
+    tables = open_tables(spark, source)
+    synonyms = tables["entity_synonyms"].selectExpr("component_id", "synonym AS name").dropna()
+    names = lookup_join(tables["target_components"], synonyms.distinct(), "component_id")
+    mentions = find_mentions(_papers(tables), "doc_id", "abstract", names, "tid", "name")
+    assayed = tables["assays"].selectExpr("doc_id", "tid", "true AS has_assay").distinct()
     return mentions.join(assayed, ["doc_id", "tid"], "left").fillna(False)
 
 
 def abstract_index(warehouse: Warehouse) -> TextIndex:
     """The index of the papers' abstracts in a warehouse."""
-    return TextIndex(warehouse.spark, warehouse.path("abstract_index"), "doc_id", "abstract")
+    location = warehouse.path("abstract_index")
+    return TextIndex(warehouse.spark, location, "doc_id", "abstract", shown=["title"])
 
 
-def _existing_index(release: Release, warehouse: Warehouse) -> TextIndex:
-    index = abstract_index(warehouse)
+def _existing_index(tables: Explored, warehouse: Warehouse) -> TextIndex:
+    index, origin = abstract_index(warehouse), _origin(tables)
     if not index.table.exists():
-        index.build(_papers(release))
+        index.build(_papers(tables), origin)
+    elif index.origin() != origin:
+        raise ValueError(f"the index in {warehouse.location} was built from other papers")
     return index
 
 
-def _papers(release: Release) -> DataFrame:
-    return spread(release["docs"], "doc_id")
+def _origin(tables: Explored) -> str:
+    if isinstance(tables, PublishedTables):
+        return " ".join(tables.warehouse.collection(PAPERS).folder.current()["parts"])
+    return tables.fingerprint(["docs"])
+
+
+def _papers(tables: Explored) -> DataFrame:
+    return spread(tables["docs"], "doc_id")
 
 
-def _with_titles(best: DataFrame, release: Release) -> DataFrame:
+def _with_titles(best: DataFrame, tables: Explored) -> DataFrame:
     """`best` is cut off by a limit, so its keys can be broadcast."""
     keys = F.broadcast(best.select("doc_id"))
-    titles = release["docs"].select("doc_id", "title").join(keys, "doc_id", "left_semi")
+    titles = tables["docs"].select("doc_id", "title").join(keys, "doc_id", "left_semi")
     return best.join(titles, "doc_id", "left").select("doc_id", "rank", "title", "score")

@@ -1,0 +1,52 @@
+"""Parquet folders in Spark's bucketed layout, which joins on its key without being shuffled.
+
+Spark knows that layout only through its catalog. So a folder is entered there as an external table
+for a moment, under a name of its own; dropping that entry leaves the files alone.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linked_facets.functions.values import literal
+from linked_facets.sources.filesystem import qualified
+
+
+def write_buckets(df: DataFrame, path: str, key: Sequence[str], n_buckets: int) -> None:
+    """Write a new folder with one file for each bucket."""
+    path = qualified(df.sparkSession, path)
+    writer = df.repartition(n_buckets, *key).write.format("parquet").option("path", path)
+    with _table_name(df.sparkSession) as name:
+        writer.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(name)
+
+
+def read_buckets(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str], n_buckets: int
+) -> DataFrame:
+    """Scan a folder that `write_buckets` wrote with this key and number."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    layout = f"CLUSTERED BY ({', '.join(f'`{name}`' for name in key)}) INTO {n_buckets:d} BUCKETS"
+    location = literal(qualified(spark, path))
+    with _table_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
+        return spark.table(name)
+
+
+def only_buckets_of(scan: DataFrame, keys: DataFrame, n_buckets: int) -> DataFrame:
+    """Narrow a scan of `read_buckets` to the files in which these keys would be."""
+    touched = keys.select(F.pmod(F.hash(*keys.columns), F.lit(n_buckets))).distinct()
+    numbers = ", ".join(str(number) for (number,) in touched.take(n_buckets)) or "NULL"
+    return scan.where(rf"int(regexp_extract(_metadata.file_name, r'_(\d+)\.')) IN ({numbers})")
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    name = f"linked_facets_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,33 +1,34 @@
 """Bulk actions: documents addressed for a search index, in the shape that bulk clients take."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.functions import json_values
-from linked_facets.operators.frames import computed_once
+from linked_facets.operators.frames import computed_once, union_all
 from linked_facets.operators.ranking import number_rows
 from linked_facets.schema import CollectionSpec, Field, FieldType
+from linked_facets.sources.ndjson import json_line
 from linked_facets.sources.versions import VersionedFolder
 
 # The mapping type of every action, and the number of actions sent in one request.
 DOCUMENT_TYPE = "document"
 CHUNK_SIZE = 1000
 
-ACTION_SCHEMA = (
-    "line_no bigint, _index string, _type string, _id string, _source string, chunk_no bigint"
-)
+_ADDRESS = ("_index", "_type", "_id")
 
 
 def bulk_actions(
     lines: DataFrame, specs: Sequence[CollectionSpec], chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
-    """Address each distinct staged line that is a JSON object, and number its chunk.
+    """Address each `line` that is a JSON object to its `collection`, and number its chunk.
 
     Field types are left for the index to check. `_id` is the key as text, or null if the key is
-    neither a string nor an integer. Chunks follow `line_no` within each collection.
+    neither a string nor an integer. If the lines have a `line_no`, copies count once and chunks
+    follow it within each collection. Otherwise lines are chunked as they lie, without a shuffle.
     """
+    order = ["line_no"] if "line_no" in lines.columns else []
     keys = {spec.name: Field(spec.key, FieldType.KEYWORD) for spec in specs}
     known = lines.where(F.col("collection").isin(*keys))
     raw = json_values.raw_fields("line", tuple(dict.fromkeys(keys.values())))
@@ -37,22 +38,37 @@ def bulk_actions(
         for name, key in keys.items()
     )
     actions = objects.selectExpr(
-        "line_no",
+        *order,
         "collection AS _index",
         f"'{DOCUMENT_TYPE}' AS _type",
         f"CASE collection {identifiers} END AS _id",
         # In valid JSON a raw line break can only be white space between two tokens.
         r"replace(replace(line, '\n', ' '), '\r', ' ') AS _source",
-    ).distinct()
-    numbered = number_rows(actions, ["_index"], "line_no", "position")
+    )
+    actions = actions.distinct() if order else actions
+    numbered = number_rows(actions, ["_index"], next(iter(order), None), "position")
     return numbered.selectExpr(*actions.columns, f"position DIV {chunk_size:d} AS chunk_no")
 
 
-def write_bulk_actions(actions: DataFrame, location: str) -> None:
-    """Write actions as JSON Lines, one folder per index, with `_source` as a nested object."""
-    address = (
-        "to_json(struct(line_no, chunk_no, _index, _type, _id), map('ignoreNullFields', 'false'))"
+def document_actions(
+    collections: Mapping[CollectionSpec, DataFrame], chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """`bulk_actions` for extracted or published documents."""
+    lines = union_all(
+        documents.select(F.lit(spec.name).alias("collection"), json_line(documents).alias("line"))
+        for spec, documents in collections.items()
     )
+    return bulk_actions(lines, list(collections), chunk_size)
+
+
+def write_bulk_actions(actions: DataFrame, location: str) -> dict[str, int]:
+    """Write actions as JSON Lines, one folder per index, with `_source` as a nested object.
+
+    Returns the number of actions of each index that has any. The manifest records it too.
+    """
+    numbers = [name for name in actions.columns if name not in (*_ADDRESS, "_source")]
+    fields = ", ".join([*numbers, *_ADDRESS])
+    address = f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
     lines = actions.selectExpr(
         "_index AS index",
         f"""concat(trim(TRAILING '}}' FROM {address}), ',"_source":', _source, '}}') AS action""",
@@ -60,11 +76,16 @@ def write_bulk_actions(actions: DataFrame, location: str) -> None:
     folder = VersionedFolder(actions.sparkSession, location)
     previous, part = folder.latest(), folder.new_part()
     lines.write.partitionBy("index").text(folder.path(part))
-    folder.commit(previous, [part])
+    counts = dict(actions.groupBy("_index").count().toLocalIterator())
+    folder.commit(previous, [part], schema=actions.schema.toDDL(), actions=counts)
+    return counts
 
 
 def read_bulk_actions(spark: SparkSession, location: str) -> DataFrame:
     """The actions that were last written to a location, with `_source` as JSON text."""
     folder = VersionedFolder(spark, location)
-    reader = spark.read.schema(ACTION_SCHEMA).options(mode="FAILFAST", recursiveFileLookup=True)
-    return reader.json(folder.path(*folder.current()["parts"]))
+    manifest = folder.current()
+    reader = spark.read.schema(manifest["schema"]).options(
+        mode="FAILFAST", recursiveFileLookup=True
+    )
+    return reader.json(folder.path(*manifest["parts"]))

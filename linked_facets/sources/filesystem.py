@@ -1,9 +1,11 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import json
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -11,6 +13,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path in full, with its file system."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, ascending."""
     filesystem, path = _resolve(spark, pattern)
@@ -24,11 +32,31 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
-def fingerprint(spark: SparkSession, location: str) -> str:
-    """Text that changes when a file, or the files of a folder, are replaced."""
-    filesystem, path = _resolve(spark, location)
-    status, summary = filesystem.getFileStatus(path), filesystem.getContentSummary(path)
-    return f"{status.getPath().toString()} {summary.getLength()} {status.getModificationTime()}"
+def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
+    """Text that changes with the path, length or time of any data file at these locations."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    hashes = "sum(CAST(xxhash64(path, length, modificationTime) AS decimal(38)))"
+    return "{} files, {}".format(
+        *reader.load(list(locations)).selectExpr("count(*)", hashes).first()
+    )
+
+
+def missing_columns(scan: DataFrame) -> list[str]:
+    """The columns of a Parquet scan that its first or last file lacks, and would read as nulls."""
+    spark, files, missing = scan.sparkSession, scan._jdf.inputFiles(), set()
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for file in {files[0], files[len(files) - 1]} if len(files) else ():
+        path = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(file))
+        footer = _java(
+            spark, "org.apache.parquet.hadoop.ParquetFileReader"
+        ).readFooter(settings, path)
+        stored = footer.getFileMetaData().getSchema().toString()
+        missing.update(
+            name
+            for name in scan.columns
+            if f"/{name}=" not in file and not re.search(rf"(?i) {re.escape(name)}[ ;]", stored)
+        )
+    return sorted(missing)
 
 
 def read_json(spark: SparkSession, location: str) -> dict:
@@ -83,6 +111,10 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._path)
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    path = _java(spark, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

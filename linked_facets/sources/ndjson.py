@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.operators.validation import check_lines
@@ -23,20 +23,24 @@ class Extract:
 def write_ndjson(df: DataFrame, path: str, compression: str = "none") -> int:
     """Write one JSON object per row to a new folder, and return the number of lines.
 
-    Nulls are written out. Booleans become 1 and 0, and numbers that JSON lacks become null.
-    Everything beyond ASCII is escaped, so no reader can mistake it for a line break.
+    Nulls are written out. Booleans become 1 and 0, dates their year, and numbers that JSON lacks
+    null. Everything beyond ASCII is escaped, so no reader can mistake it for a line break.
     """
-    encoded = (f"{_encoded(f'`{name}`', sql_type)} AS `{name}`" for name, sql_type in df.dtypes)
     options = {
         "compression": compression,
         "ignoreNullFields": False,
         "writeNonAsciiCharacterAsCodePoint": True,
     }
     return write_counted(
-        df.selectExpr(*encoded), lambda rows: rows.write.options(**options).json(path)
+        df.selectExpr(*_encoded_columns(df)), lambda rows: rows.write.options(**options).json(path)
     )
 
 
+def json_line(df: DataFrame) -> Column:
+    """Each row as JSON text, with the values that `write_ndjson` gives it."""
+    return F.to_json(F.struct(*map(F.expr, _encoded_columns(df))), {"ignoreNullFields": "false"})
+
+
 def read_lines(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFrame:
     """The lines of one collection's files, unparsed, as `collection` and `line`."""
     lines = spark.read.text(path, lineSep="\n").toDF("line")
@@ -65,7 +69,13 @@ def materialize_once(
     return Extract(folder.path(manifest["parts"][0]), manifest["lines"], reused)
 
 
+def _encoded_columns(df: DataFrame) -> list[str]:
+    return [f"{_encoded(f'`{name}`', sql_type)} AS `{name}`" for name, sql_type in df.dtypes]
+
+
 def _encoded(value: str, sql_type: str) -> str:
+    if sql_type == "date":
+        return f"year({value})"
     if sql_type == "boolean":
         return f"int({value})"
     if sql_type == "double":

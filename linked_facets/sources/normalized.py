@@ -1,16 +1,18 @@
-"""A release in its fully normalized layout of seventeen SQLite tables.
+"""A release in its fully normalized layout of seventeen tables.
 
 The jobs read eleven tables, in which small lookups are stacked and one-to-one tables are folded
 into their parents. This module derives those from the layout that a registry ships.
 """
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linked_facets.operators.denormalize import extend_entity, left_lookup, project
 from linked_facets.operators.frames import union_all
-from linked_facets.sources.release import Release, source_columns
+from linked_facets.sources import filesystem
+from linked_facets.sources.release import Release, scan_parquet, source_columns
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.sqlite import read_sqlite_tables
 
@@ -38,19 +40,48 @@ _FURTHER_TABLES = {
 }
 
 
+def normalized_layout(id_column: str = "public_id") -> dict[str, dict[str, str]]:
+    """The columns of each of the seventeen tables, with their Spark types."""
+    kept = {
+        table: {
+            id_column if name == "public_id" else name: sql_type
+            for name, sql_type in source_columns(table).items()
+            if name not in folded_in
+        }
+        for table, folded_in in _KEPT_TABLES.items()
+    }
+    return kept | _FURTHER_TABLES
+
+
 class NormalizedRelease(Release):
-    """A `Release` over normalized database files.
+    """A `Release` over normalized tables.
 
     Args:
         id_column: what the files call the registry's identifier of a row. It becomes `public_id`.
+        format: 'sqlite' or 'parquet', as for any release.
     """
 
-    def __init__(self, spark: SparkSession, location: str, id_column: str = "public_id"):
-        super().__init__(spark, location, "sqlite")
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        id_column: str = "public_id",
+        format: str = "sqlite",
+    ):
+        super().__init__(spark, location, format)
         self.id_column = id_column
 
+    def fingerprint(self, tables: Iterable[str] = ()) -> str:
+        """That of all seventeen tables, since most of the eleven are made from several."""
+        return super().fingerprint(normalized_layout())
+
+    def delivered_tables(self) -> dict[str, DataFrame]:
+        """The seventeen tables. Fails if any table or column is missing."""
+        return self._dump
+
     def _open(self, table: str) -> DataFrame:
-        return materialize(project(self._fold(table), *source_columns(table)))
+        folded = project(self._fold(table), *source_columns(table))
+        return materialize(folded) if self.format == "sqlite" else folded
 
     def _fold(self, table: str) -> DataFrame:
         tables = self._dump
@@ -81,15 +112,12 @@ class NormalizedRelease(Release):
 
     @cached_property
     def _dump(self) -> dict[str, DataFrame]:
-        kept = {
-            table: {
-                self.id_column if name == "public_id" else name: sql_type
-                for name, sql_type in source_columns(table).items()
-                if name not in folded_in
-            }
-            for table, folded_in in _KEPT_TABLES.items()
-        }
-        tables = read_sqlite_tables(self.spark, self.location, kept | _FURTHER_TABLES)
+        layout = normalized_layout(self.id_column)
+        if self.format == "sqlite":
+            tables = read_sqlite_tables(self.spark, self.location, layout)
+        else:
+            paths = {name: filesystem.child(self.location, f"{name}.parquet") for name in layout}
+            tables = {name: scan_parquet(self.spark, paths[name], layout[name]) for name in layout}
         return {
             name: df.withColumnRenamed(self.id_column, "public_id") for name, df in tables.items()
         }

@@ -1,6 +1,6 @@
 """The source tables of one database release, read with their declared schemas."""
 
-import hashlib
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +35,18 @@ class Release:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
-    def fingerprint(self) -> str:
-        """A short text that tells this release from any other, without reading its rows."""
-        if self.format == "sqlite":
-            paths = [self.location]
-        else:
-            paths = [_table_path(self.location, table, self.format) for table in SOURCE_TABLES]
-        described = "\n".join(filesystem.fingerprint(self.spark, path) for path in paths)
-        return hashlib.sha256(described.encode()).hexdigest()
+    def fingerprint(self, tables: Iterable[str] = SOURCE_TABLES) -> str:
+        """A short text that tells these tables from any others, without reading their rows."""
+        paths = [_table_path(self.location, table, self.format) for table in tables]
+        return filesystem.fingerprint(
+            self.spark, [self.location] if self.format == "sqlite" else paths
+        )
+
+    def delivered_tables(self) -> dict[str, DataFrame]:
+        """All tables as they lie in the files. Fails if any table or column is missing."""
+        return self._dump if self.format == "sqlite" else {
+            name: self[name] for name in SOURCE_TABLES
+        }
 
     def _open(self, table: str) -> DataFrame:
         if self.format == "sqlite":
@@ -78,8 +82,16 @@ def scan_table(
     path = _table_path(location, table, format)
     if format == "stored":
         return StoredTable(spark, path).read()
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
-    return spark.read.schema(schema).parquet(path)
+    return scan_parquet(spark, path, columns)
+
+
+def scan_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """A Parquet table with declared columns and types. Fails if a column is missing."""
+    schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+    scan = spark.read.schema(schema).parquet(path)
+    if missing := filesystem.missing_columns(scan):
+        raise ValueError(f"{path} lacks the column {', '.join(missing)}")
+    return scan
 
 
 def scan_dump(spark: SparkSession, location: str) -> dict[str, DataFrame]:

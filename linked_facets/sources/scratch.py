@@ -22,11 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).location
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a DataFrame now, and return it as read from scratch space."""
     folder = _new_folder(df.sparkSession, "table")
     path = filesystem.child(folder.location, "rows")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[stored] = folder
     return stored

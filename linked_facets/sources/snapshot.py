@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from linked_facets.functions.text import ANALYZER_SETTINGS
 from linked_facets.schema import CollectionSpec, Field, FieldType
 from linked_facets.session import run_concurrently
+from linked_facets.sources import filesystem
 from linked_facets.sources.ndjson import write_ndjson
 from linked_facets.sources.versions import VersionedFolder
 
+DESCRIPTION = "snapshot.json"
+
 
 def write_snapshot(
     spark: SparkSession, collections: Mapping[CollectionSpec, DataFrame], location: str
 ) -> None:
     """Export documents with their field types and analyzer settings.
 
-    The snapshot takes the place of any earlier one at once, when all of it is written.
+    The snapshot takes the place of any earlier one at once, when all of it is written. It is one
+    self-contained folder, `Snapshot.folder`, which holds nothing of any other export.
     """
     folder = VersionedFolder(spark, location)
     previous, part = folder.latest(), folder.new_part()
@@ -27,24 +31,27 @@ def write_snapshot(
         analyzers = {name: steps for name, steps in ANALYZER_SETTINGS.items() if name in used}
         return {**spec.to_dict(), "analyzers": analyzers, "documents": documents}
 
-    folder.commit(previous, [part], collections=run_concurrently(spark, export, collections))
+    description = {"collections": run_concurrently(spark, export, collections)}
+    filesystem.create_json(spark, folder.path(part, DESCRIPTION), description)
+    folder.commit(previous, [part], **description)
 
 
 class Snapshot:
-    """A written snapshot, read with nothing but what it holds. The folder may have been moved."""
+    """The latest snapshot at a location, or a copy of its `folder`, read by what it holds alone."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._folder = VersionedFolder(spark, location)
-        manifest = self._folder.current()
-        (self._part,) = manifest["parts"]
+        exports, self._spark = VersionedFolder(spark, location), spark
+        latest = exports.latest()
+        self.folder = exports.path(*latest["parts"]) if latest else str(location)
+        manifest = filesystem.read_json(spark, filesystem.child(self.folder, DESCRIPTION))
         self.specs = [CollectionSpec.from_dict(entry) for entry in manifest["collections"]]
         self.sizes = {entry["name"]: entry["documents"] for entry in manifest["collections"]}
 
     def documents(self, spec: CollectionSpec) -> DataFrame:
         """The documents as staged, so years and flags are integers. A damaged line is an error."""
         schema = ", ".join(f"`{field.name}` {_staged_type(field)}" for field in spec.fields)
-        reader = self._folder.spark.read.schema(schema).option("mode", "FAILFAST")
-        return reader.json(self._folder.path(self._part, spec.name))
+        reader = self._spark.read.schema(schema).option("mode", "FAILFAST")
+        return reader.json(filesystem.child(self.folder, spec.name))
 
 
 def _staged_type(field: Field) -> str:

@@ -1,14 +1,16 @@
 """Parallel reading of tables from SQLite database files.
 
-A table may be spread over any number of files. Files on a mounted file system are opened in
-place and cut into ranges of row ids, so even a single large file is read by many tasks. SQLite
-can't seek in an object store or HDFS, so a file there is fetched into the memory of one task and
-must not exceed `MAX_FETCHED_BYTES`.
+A table may be spread over any number of files. Each is cut into ranges of row ids, so even a single
+large file is read by many tasks. Files on a mounted file system are opened in place. SQLite can't
+seek in an object store or HDFS, so a task streams such a file to a private copy on its own disk,
+which lasts as long as the task reads it.
 """
 
+import shutil
 import sqlite3
+import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -25,13 +27,14 @@ ship_with_tasks(__name__)
 Columns = Mapping[str, str]
 
 FILE_PATTERN = "*.{db,sqlite,sqlite3}"
-MAX_FETCHED_BYTES = 1 << 30
 ROWS_PER_SPLIT = 500_000
+# Every split of a file that isn't mounted costs a copy of it, so those splits are fewer and larger.
+SPLITS_PER_FETCHED_TABLE = 16
 ROWS_PER_BATCH = 10_000
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
-_SPLIT_COLUMNS = {"name": "string", "path": "string", "first_id": "bigint", "last_id": "bigint"}
+_SPLIT_COLUMNS = {"name": "string", "path": "string", "clause": "string"}
 
 
 def read_sqlite_tables(
@@ -83,24 +86,31 @@ def _is_mounted(path: str) -> bool:
     return path.startswith("file:")
 
 
-def _connect(path: str) -> sqlite3.Connection:
+@contextmanager
+def _local_file(path: str) -> Iterator[Path]:
     if _is_mounted(path):
-        uri = Path(path.removeprefix("file:")).as_uri()
-        return sqlite3.connect(f"{uri}?mode=ro&immutable=1", uri=True)
+        yield Path(path.removeprefix("file:"))
+        return
     remote, name = FileSystem.from_uri(path)
-    with remote.open_input_file(name) as file:
-        if file.size() > MAX_FETCHED_BYTES:
-            raise ValueError(f"{path} is too large to fetch; put it on a mounted file system")
-        connection = sqlite3.connect(":memory:")
-        connection.deserialize(file.read())
-    return connection
+    with tempfile.NamedTemporaryFile(suffix=".db") as copy:
+        with remote.open_input_stream(name, compression=None) as stream:
+            shutil.copyfileobj(stream, copy, 8 << 20)
+        copy.flush()
+        yield Path(copy.name).resolve()
+
+
+@contextmanager
+def _connect(path: str) -> Iterator[sqlite3.Connection]:
+    with _local_file(path) as file:
+        with closing(sqlite3.connect(f"{file.as_uri()}?mode=ro&immutable=1", uri=True)) as database:
+            yield database
 
 
 def _plan_splits(
     files: Iterator[pa.RecordBatch], tables: Mapping[str, Columns], rows_per_split: int
 ) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in files for path in batch["path"].to_pylist()):
-        with closing(_connect(path)) as database:
+        with _connect(path) as database:
             for name, columns in tables.items():
                 found = database.execute("SELECT lower(name) FROM pragma_table_xinfo(?)", [name])
                 present = {column for (column,) in found}
@@ -108,22 +118,36 @@ def _plan_splits(
                     continue
                 if missing := [column for column in columns if column.lower() not in present]:
                     raise ValueError(f"{name} in {path} lacks the column {', '.join(missing)}")
-                ranges = _id_ranges(database, name, rows_per_split) if _is_mounted(path) else []
-                splits = [(name, path, *ids) for ids in ranges or [(None, None)]]
-                yield _to_arrow(splits, _SPLIT_COLUMNS)
+                clauses = _clauses(database, name, rows_per_split, _is_mounted(path))
+                yield _to_arrow([(name, path, clause) for clause in clauses], _SPLIT_COLUMNS)
+
 
+def _clauses(database: sqlite3.Connection, name: str, size: int, is_mounted: bool) -> list[str]:
+    """The ends of some queries that together read every row of a table once."""
+
+    def thinned(starts: list[int]) -> list[int]:
+        return starts if is_mounted else starts[:: -(-len(starts) // SPLITS_PER_FETCHED_TABLE)]
 
-def _id_ranges(database: sqlite3.Connection, name: str, size: int) -> list[tuple[int, int]]:
-    """Ranges of at most `size` rows that cover a table; none if it has no row ids."""
     table = _quoted(name)
     ends = f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})"
     try:
         lowest, highest = database.execute(ends).fetchone()
     except sqlite3.OperationalError:
-        return []
+        # A table without row ids is cut by position. Every task scans it in the same order.
+        (n_rows,) = database.execute(f"SELECT count(*) FROM {table}").fetchone()
+        starts = thinned(list(range(0, max(n_rows, 1), size)))
+        return [f"LIMIT {b - a} OFFSET {a}" for a, b in zip(starts, [*starts[1:], n_rows])]
     if lowest is None:
-        return []
+        return [""]
+    starts = thinned(_first_ids(database, table, lowest, highest, size))
+    lasts = [*(start - 1 for start in starts[1:]), highest]
+    return [f"WHERE _rowid_ BETWEEN {first} AND {last}" for first, last in zip(starts, lasts)]
+
 
+def _first_ids(
+    database: sqlite3.Connection, table: str, lowest: int, highest: int, size: int
+) -> list[int]:
+    """The row ids that start ranges of at most `size` rows."""
     pages = "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
     (file_bytes,) = database.execute(pages).fetchone()
     if highest - lowest <= file_bytes:
@@ -134,7 +158,7 @@ def _id_ranges(database: sqlite3.Connection, name: str, size: int) -> list[tuple
         starts = [lowest]
         while following := database.execute(step, [starts[-1], size]).fetchone():
             starts.append(following[0])
-    return list(zip(starts, [start - 1 for start in starts[1:]] + [highest]))
+    return starts
 
 
 def _read_splits(splits: Iterator[pa.RecordBatch], columns: Columns) -> Iterator[pa.RecordBatch]:
@@ -144,10 +168,8 @@ def _read_splits(splits: Iterator[pa.RecordBatch], columns: Columns) -> Iterator
         for name, sql_type in columns.items()
     )
     for split in (split for batch in splits for split in batch.to_pylist()):
-        query = f"SELECT {selected} FROM {_quoted(split['name'])}"
-        if split["first_id"] is not None:
-            query += " WHERE _rowid_ BETWEEN :first_id AND :last_id"
-        with closing(_connect(split["path"])) as database:
-            cursor = database.execute(query, split)
+        query = f"SELECT {selected} FROM {_quoted(split['name'])} {split['clause']}"
+        with _connect(split["path"]) as database:
+            cursor = database.execute(query)
             while rows := cursor.fetchmany(ROWS_PER_BATCH):
                 yield _to_arrow(rows, columns)

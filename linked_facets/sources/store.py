@@ -1,12 +1,14 @@
 """Published tables: Parquet that is replaced or merged into all at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linked_facets.schema import CollectionSpec
+from linked_facets.sources import filesystem
+from linked_facets.sources.buckets import only_buckets_of, read_buckets, write_buckets
 from linked_facets.sources.versions import VersionedFolder, write_counted
 
 # The newest patches are folded together when there are more than this many.
@@ -14,6 +16,10 @@ MAX_PATCHES = 8
 # An older part is folded in too once the newer ones hold this share of its rows. Parts thus grow
 # geometrically, and a row is rewritten only a few times however long the table lives.
 REWRITE_SHARE = 0.25
+# Readers broadcast the keys of patches with up to this many rows. For larger ones the base is
+# rewritten once in buckets of the key, so that only the patches have to be shuffled to it.
+MAX_BROADCAST_KEYS = 1_000_000
+ROWS_PER_BUCKET = 2_000_000
 
 _VERSION = "_version"
 
@@ -21,7 +27,8 @@ _VERSION = "_version"
 class StoredTable:
     """A table whose first part is its base, and whose further parts are patches by key.
 
-    A merge writes only the changed rows, so its cost follows the changes and not the table.
+    A merge writes only the changed rows, so its cost follows the changes and not the table. Reading
+    never shuffles the base, and a filter on any column reaches the scans of all parts.
 
     Args:
         key: the columns that identify a document. They are never null. A document may consist
@@ -56,21 +63,33 @@ class StoredTable:
         """The current version. Later writes don't change the returned DataFrame."""
         return self._read(self.folder.current())
 
+    def padded(self, changes: DataFrame) -> DataFrame:
+        """Changes with a null in each column of the table that they don't have."""
+        return self._scan(_schema(self.folder.current()), []).limit(0).unionByName(changes, True)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The documents with these keys. Of a bucketed base, only their buckets are read."""
+        content = self.folder.current()
+        keys = keys.select(*content["key"])
+        return self._read(content, keys).join(keys, content["key"], "left_semi")
+
     def create(self, schema: StructType | str) -> None:
-        """Start as an empty table, or take over one that has this key and some of these columns.
+        """Start as an empty table, or take over one with this key, adding the columns it lacks.
 
-        In a table taken over, the further columns are null, and a null `order_by` always loses.
+        In a table taken over, the added columns are null, and a null `order_by` always loses.
         """
-        previous = self.folder.latest()
-        wanted = self._describe(self._scan(schema, []).schema, [], [])
+        previous, wanted = self.folder.latest(), self._scan(schema, [])
         if previous is None:
-            self._commit(None, wanted)
+            self._commit(None, self._describe(wanted.schema, [], []))
             return
-        old, new = (set(self._scan(_schema(c), []).dtypes) for c in (previous, wanted))
-        if previous["key"] != self.key or not old <= new:
+        old = self._scan(_schema(previous), [])
+        types_agree = dict(old.dtypes + wanted.dtypes) == dict(wanted.dtypes + old.dtypes)
+        if previous["key"] != self.key or not types_agree:
             raise ValueError(f"{self.folder.location} holds a table with another key or columns")
-        if old != new or previous["order_by"] != self.order_by:
-            self._commit(previous, wanted | {"parts": previous["parts"], "rows": previous["rows"]})
+        widened = old.unionByName(wanted, allowMissingColumns=True)
+        if widened.columns != old.columns or previous["order_by"] != self.order_by:
+            changed = {"schema": widened.schema.jsonValue(), "order_by": self.order_by}
+            self._commit(previous, _content(previous) | changed, previous["notes"])
 
     def replace(self, df: DataFrame, **notes) -> int:
         """Make `df` the whole content, whether or not the table exists. Returns its row count."""
@@ -79,25 +98,52 @@ class StoredTable:
         self._commit(previous, self._describe(df.schema, [part], [rows]), notes)
         return rows
 
-    def upsert(self, changes: DataFrame) -> int:
+    def replace_where(
+        self,
+        df: DataFrame,
+        condition: str,
+        columns: Sequence[str],
+        set_aside: Callable[[DataFrame], int],
+    ) -> int:
+        """`replace` with the `columns` of the rows that meet a condition, computing `df` just once.
+
+        Before the switch, `set_aside` is given the other rows, and returns how many they are.
+        """
+        previous, part = self.folder.latest(), self.folder.new_part()
+        marked = df.selectExpr("*", f"({condition}) IS TRUE AS published")
+        total = write_counted(
+            marked, lambda rows: rows.write.parquet(self.folder.path(part), partitionBy="published")
+        )
+        kept, others = f"{part}/published=true", f"{part}/published=false"
+        for side in (kept, others):
+            filesystem.make_folder(self.spark, self.folder.path(side))
+        rows = total - set_aside(self._scan(df.schema, [others]))
+        self._commit(previous, self._describe(df.select(*columns).schema, [kept], [rows]))
+        return rows
+
+    def upsert(self, changes: DataFrame, **notes) -> int:
         """Replace or add documents, given at most one version of each. Returns the row count."""
         if not self.key:
             raise ValueError("only a table with a key can be merged into")
-        return self._patch(changes)
+        return self._patch(changes, notes)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to a table without a key. Returns their count."""
         if self.key:
             raise ValueError("a table with a key must be merged into")
-        return self._patch(rows)
+        return self._patch(rows, {})
+
+    def rewrite_in_buckets(self) -> None:
+        """Fold all parts into one base that is laid out for `read_keys`."""
+        previous = self.folder.current()
+        self._commit(previous, self._in_buckets(_content(previous)), previous["notes"])
 
     def annotate(self, **notes) -> None:
         """Record facts about the current content, such as the quality of a model."""
         previous = self.folder.current()
-        content = {name: previous[name] for name in previous.keys() - {"version", "notes"}}
-        self._commit(previous, content, previous["notes"] | notes)
+        self._commit(previous, _content(previous), previous["notes"] | notes)
 
-    def _patch(self, changes: DataFrame) -> int:
+    def _patch(self, changes: DataFrame, notes: dict) -> int:
         previous = self.folder.current()
         if (self.key, self.order_by) != (previous["key"], previous["order_by"]):
             raise ValueError(f"{self.folder.location} was not written with this key and order")
@@ -107,10 +153,13 @@ class StoredTable:
 
         part, rows = self._write(changes.withColumn(_VERSION, F.lit(previous["version"] + 1)))
         if rows:
-            merged = self._describe(schema, [*previous["parts"], part], [*previous["rows"], rows])
+            added = {"parts": [*previous["parts"], part], "rows": [*previous["rows"], rows]}
+            merged = _content(previous) | added
             if len(merged["parts"]) > 1 + MAX_PATCHES:
                 merged = self._fold(merged)
-            self._commit(previous, merged)
+            if self.key and not _has_few_patches(merged) and not merged.get("buckets"):
+                merged = self._in_buckets(merged)
+            self._commit(previous, merged, notes)
         return rows
 
     def _describe(self, schema: StructType, parts: list[str], rows: list[int]) -> dict:
@@ -136,31 +185,53 @@ class StoredTable:
         schema = _schema(content).add(_VERSION, "integer")
         return self._scan(schema, content["parts"][first:])
 
-    def _read(self, content: dict) -> DataFrame:
-        schema = _schema(content)
-        parts, key = content["parts"], content["key"]
-        if len(parts) <= 1 or not key:
-            return self._scan(schema, parts)
-        base, rivals = self._scan(schema, parts[:1]), self._patches(content)
-        patched = rivals.select(*key).distinct()
-        if content["order_by"]:
-            contested = base.join(patched, key, "left_semi")
+    def _base(self, content: dict, keys: DataFrame | None) -> DataFrame:
+        schema, n_buckets = _schema(content), content.get("buckets")
+        if not n_buckets:
+            return self._scan(schema, content["parts"][:1])
+        path = self.folder.path(content["parts"][0])
+        base = read_buckets(self.spark, path, schema, content["key"], n_buckets)
+        return base if keys is None else only_buckets_of(base, keys, n_buckets)
+
+    def _read(self, content: dict, keys: DataFrame | None = None) -> DataFrame:
+        key, order_by = content["key"], content["order_by"]
+        if not key:
+            return self._scan(_schema(content), content["parts"])
+        base = self._base(content, keys)
+        if len(content["parts"]) <= 1:
+            return base
+
+        strategy = "broadcast" if _has_few_patches(content) else "shuffle_hash"
+        rivals = patches = self._patches(content)
+        if order_by:
+            contested = base.join(patches.select(*key).hint(strategy), key, "left_semi")
             rivals = rivals.unionByName(contested.withColumn(_VERSION, F.lit(0)))
-        winners = _winners(rivals, key, content["order_by"]).drop(_VERSION)
-        return winners.unionByName(base.join(patched, key, "left_anti"))
+        newest = _newest(rivals, key, order_by).where(f"{_VERSION} > 0").hint(strategy)
+        winners = patches.join(newest, [*key, _VERSION], "left_semi").select(*base.columns)
+        return winners.unionByName(base.join(newest, key, "left_anti"))
 
     def _fold(self, content: dict) -> dict:
         parts, sizes = content["parts"], content["rows"]
         first = len(parts) - 2
         while first > 0 and sum(sizes[first:]) >= REWRITE_SHARE * sizes[first - 1]:
             first -= 1
-        if first == 0:
-            folded = self._read(content)
-        else:
-            newest = self._patches(content, first)
-            folded = _winners(newest, self.key, self.order_by) if self.key else newest
+        if first == 0 and content.get("buckets"):
+            return self._in_buckets(content)
+        folded = self._patches(content, first) if first else self._read(content)
+        if first and self.key:
+            newest = _newest(folded, self.key, self.order_by)
+            folded = folded.join(newest, [*self.key, _VERSION], "left_semi")
         part, rows = self._write(folded)
-        return self._describe(_schema(content), [*parts[:first], part], [*sizes[:first], rows])
+        return content | {"parts": [*parts[:first], part], "rows": [*sizes[:first], rows]}
+
+    def _in_buckets(self, content: dict) -> dict:
+        cores = self.spark.sparkContext.defaultParallelism
+        n_buckets, part = max(
+            sum(content["rows"]) // ROWS_PER_BUCKET, cores
+        ), self.folder.new_part()
+        write_buckets(self._read(content), self.folder.path(part), content["key"], n_buckets)
+        rows = self._scan(_schema(content), [part]).count()
+        return content | {"parts": [part], "rows": [rows], "buckets": n_buckets}
 
 
 def replace_collection(df: DataFrame, spec: CollectionSpec, location: str) -> StoredTable:
@@ -177,8 +248,15 @@ def _schema(content: dict) -> StructType:
     return StructType.fromJson(content["schema"])
 
 
-def _winners(rivals: DataFrame, key: list[str], order_by: str | None) -> DataFrame:
-    """The newest version of each document. A key has at most one version per part."""
-    newest_first = [F.desc(column) for column in (order_by, _VERSION) if column]
-    place = F.rank().over(Window.partitionBy(*key).orderBy(*newest_first))
-    return rivals.withColumn("_place", place).where("_place = 1").drop("_place")
+def _content(manifest: dict) -> dict:
+    return {name: manifest[name] for name in manifest.keys() - {"version", "notes"}}
+
+
+def _has_few_patches(content: dict) -> bool:
+    return sum(content["rows"][1:]) <= MAX_BROADCAST_KEYS
+
+
+def _newest(rivals: DataFrame, key: list[str], order_by: str | None) -> DataFrame:
+    """The winning version of each key, found without reading the documents themselves."""
+    rank = F.struct(*filter(None, (order_by, _VERSION)))
+    return rivals.groupBy(*key).agg(F.max(rank)[_VERSION].alias(_VERSION))

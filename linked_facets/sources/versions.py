@@ -55,7 +55,7 @@ class VersionedFolder:
 
     def unused_parts(self) -> list[str]:
         """The folders that a retention job may remove once no reader or writer is active."""
-        used = (self.latest() or {}).get("parts", [])
+        used = [part.partition("/")[0] for part in (self.latest() or {}).get("parts", [])]
         found = filesystem.matching(self.spark, self.path("*"))
         return [path for path in found if path.rpartition("/")[2] not in used]
 

@@ -47,6 +47,16 @@ class Warehouse:
         """Replace a collection in full, and return it as read back."""
         return replace_collection(documents, spec, self.collection(spec).folder.location).read()
 
+    def mergeable(self, spec: CollectionSpec) -> StoredTable:
+        """A collection, made ready for staged lines, whether they come in a batch or in a stream.
+
+        Documents are stored with their `line_no`, and the highest wins whenever it is merged. Those
+        of an import have none, and lose to any line.
+        """
+        table = self.collection(spec, order_by="line_no")
+        table.create(f"{spec.ddl}, line_no bigint, written_at timestamp_ntz")
+        return table
+
     def documents(self, spec: CollectionSpec, fields: Iterable[str] | None = None) -> DataFrame:
         """The published documents, with their key and the named fields or all of them."""
         names = spec.names if fields is None else spec.only(fields).names

@@ -18,7 +18,8 @@ class ActivityFacet:
     """Activities and inactive ones per measurement type, kept by adding and taking back.
 
     Beside the chart lies a narrow table of each activity's current version. It tells which
-    arriving versions are newer, and what the versions that they replace had contributed.
+    arriving versions are newer, and what the versions that they replace had contributed. It is kept
+    in buckets of the key, so a batch reads only its own and shuffles none of them.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -31,6 +32,7 @@ class ActivityFacet:
         if not self.chart.exists():
             starting = activities.withColumn("line_no", F.lit(None).cast("bigint"))
             self.versions.replace(starting.select(*_VERSION_COLUMNS))
+            self.versions.rewrite_in_buckets()
             self.chart.replace(_add_up(_counted(self.versions.read(), +1)), batch_id=-1)
         checked = validation.lines_of(lines, ACTIVITIES)
         arriving = validation.accepted(checked, ACTIVITIES, "line_no").select(*_VERSION_COLUMNS)
@@ -46,7 +48,7 @@ class ActivityFacet:
             # Counting also gives the planner the batch's size, so it can broadcast a small one.
             if not arrived.count():
                 return
-            paired = with_stored_version(arrived, self.versions.read(), "activity_id")
+            paired = with_stored_version(arrived, self.versions.read_keys(arrived), "activity_id")
             with cached(paired.where("old.line_no IS NULL OR line_no > old.line_no")) as newer:
                 if self.chart.notes()["batch_id"] < batch_id:
                     changes = _counted(newer, +1).unionByName(_counted(newer.select("old.*"), -1))

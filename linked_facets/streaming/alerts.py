@@ -52,12 +52,15 @@ def emit_potent_hits(
     table.create(_HIT_SCHEMA)
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        on_target = lookup_join(batch, assays, "assay_id")
-        with cached(on_target.select(*_ACTIVITY_COLUMNS, "tid", "target_name").distinct()) as hits:
-            first, last = hits.selectExpr("min(line_no)", "max(line_no)").first()
-            if first is not None:
-                emitted = table.read().where(f"line_no >= {first} AND line_no <= {last}")
-                table.append(hits.join(emitted.select("line_no"), "line_no", "left_anti"))
+        with cached(batch.distinct()) as arrived:
+            first, last = arrived.selectExpr("min(line_no)", "max(line_no)").first()
+            if first is None:
+                return
+            # The batch's size is known now, so a small one filters the assays without a shuffle.
+            named = assays.join(arrived.select("assay_id").distinct(), "assay_id", "left_semi")
+            hits = lookup_join(arrived, named, "assay_id").drop("assay_id")
+            emitted = table.read().where(f"line_no >= {first} AND line_no <= {last}")
+            table.append(hits.join(emitted.select("line_no"), "line_no", "left_anti"))
 
     return resumable(potent, warehouse, "potent_hits").foreachBatch(append)
 

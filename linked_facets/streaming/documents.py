@@ -28,16 +28,15 @@ def load_documents(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     batch therefore never has to read the collections, and merging it twice changes nothing.
     Collections that an import has published are carried on; any line replaces their documents.
     """
-    tables = {spec: warehouse.collection(spec, order_by="line_no") for spec in COLLECTIONS}
-    for spec, table in tables.items():
-        table.create(f"{spec.ddl}, line_no bigint, written_at timestamp_ntz")
+    tables = {spec: warehouse.mergeable(spec) for spec in COLLECTIONS}
     checked = validation.without_accepted_text(validation.check_lines(lines, COLLECTIONS))
     quarantine = warehouse.refused("staged_lines", ["line_no"])
     quarantine.create(validation.refused(checked, "line_no").schema)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         def merge_collection(spec: CollectionSpec) -> None:
-            tables[spec].upsert(validation.latest_documents(batch, spec, "written_at"))
+            changes = validation.latest_documents(batch, spec, "written_at")
+            tables[spec].upsert(tables[spec].padded(changes))
 
         with cached(batch):
             quarantine.upsert(validation.refused(batch, "line_no").distinct())

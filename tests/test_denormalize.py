@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.operators import denormalize
 from linked_facets.operators.frames import small_table
-from linked_facets.operators.joins import Salting, lookup_join
+from linked_facets.operators.joins import Salting, lookup_join, tiled_join
 from linked_facets.operators.ranking import number_rows, table_page, top_per_group
 from linked_facets.plans.entities import activities_view, molecules_view, target_view
 from linked_facets.sources.release import Release
@@ -126,6 +126,24 @@ def test_pages_neither_overlap_nor_skip_rows_that_tie(spark):
     assert in_order == list(enumerate([2, 5, 8, 1, 4, 7, 0, 3, 6, 9], 1))
 
 
+def test_the_pairs_of_a_hot_key_are_spread_over_the_tasks(spark):
+    left = spark.range(1500).selectExpr("if(id < 1000, 0, id) AS key", "id AS a")
+    right = spark.range(1100).selectExpr("if(id < 200, 0, nullif(id, 1001)) AS key", "id AS b")
+    joined = tiled_join(left, right, "key", pairs_per_tile=2000)
+    shares = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == joined.distinct().count() == 1000 * 200 + 99
+    assert max(shares) < 0.1 * sum(shares)
+
+
+def test_a_deep_page_passes_no_earlier_page_through_one_task(spark, as_if_large):
+    frame = spark.range(0, 30_000, numPartitions=4).selectExpr("id", "id div 2 AS value")
+    for offset, size in [(9_000, 12_000), (29_990, 50), (40_000, 50)]:
+        page = table_page(frame, "id", ["value"], [F.desc("value")], offset, size)
+        keys = sorted(range(30_000), key=lambda key: -(key // 2))[offset : offset + size]
+        assert_rows(page, [(key, at, key // 2) for at, key in enumerate(keys, offset + 1)])
+        assert "TakeOrdered" not in physical_plan(page)
+
+
 def test_rows_are_numbered_across_slices(spark, as_if_large):
     frame = spark.range(0, 500, numPartitions=4).selectExpr(
         "if(id < 490, 'large', 'small') AS side", "-id * id * 1000003 AS serial"

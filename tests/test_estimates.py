@@ -13,6 +13,8 @@ from linked_facets.models import metrics
 from linked_facets.models.clustering import cluster_points
 from linked_facets.models.regression import predict_number, predict_probability
 from linked_facets.models.text_classifier import classify_text
+from linked_facets.models.topics import find_topics
+from linked_facets.operators import sketches
 from linked_facets.operators.frames import small_table
 from linked_facets.operators.scaling import standardize
 from linked_facets.operators.sketches import frequent_terms
@@ -85,17 +87,30 @@ def test_the_estimated_word_cloud_misses_no_frequent_term(spark, release):
         assert abs(row.approx_n - counts[row.term]) <= max(0.01 * n, 1)
 
 
-@pytest.mark.parametrize("tracked", [1500, 20], ids=["sketch overflows", "sketch is too small"])
-def test_frequent_terms_among_more_terms_than_the_sketch_tracks(spark, tracked):
+def test_frequent_terms_among_countless_rare_ones(spark):
     texts = spark.range(0, 20_000, numPartitions=4).selectExpr(
         "concat('all u', id, ' v', id, "
         "if(id % 20 = 0, ' edge', ''), if(id % 26 = 0, ' rare', '')) AS t"
     )
-    found = frequent_terms(texts, "t", 0.05, 0.01, tracked=tracked).collect()
+    found = frequent_terms(texts, "t", 0.05, 0.01).collect()
     counts = {row.term: row.approx_n for row in found}
     assert counts == pytest.approx({"all": 20_000, "edge": 1000}, abs=200)
 
 
+def test_rare_terms_of_very_long_texts_are_never_shuffled(spark, monkeypatch):
+    stored, store = [], sketches.materialize_observed
+
+    def watched(*given, **metrics):
+        stored.append(store(*given, **metrics))
+        return stored[0]
+
+    monkeypatch.setattr(sketches, "materialize_observed", watched)
+    own_terms = "array_join(transform(sequence(1, 700), n -> concat('t', id, 'x', n)), ' ')"
+    texts = spark.range(0, 400, numPartitions=2).selectExpr(f"'all ' || {own_terms} AS t")
+    assert_rows(frequent_terms(texts, "t", 0.05, 0.01), [("all", 400, 400)])
+    assert stored[0][0].count() == 2
+
+
 def test_medicines_get_their_true_nearest_molecules(spark, medium_release):
     ids, points = property_points(medium_release)
     found = predictions.approx_similar_molecules(spark, medium_release).sort("molregno", "rank")
@@ -141,7 +156,7 @@ def test_inactivity_is_predicted_for_unseen_molecules(spark, medium_release, tmp
     area = (ranks[is_true].mean() - (is_true.sum() + 1) / 2) / (~is_true).sum()
     assert len(tested) >= 1000 and area >= 0.62
     notes = Warehouse(spark, tmp_path).table("inactivity_predictions").notes()
-    assert notes["held_out_area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert notes["held_out_area_under_roc"] == pytest.approx(area)
 
 
 def test_assay_types_are_predicted_from_unseen_descriptions(spark, medium_release, tmp_path):
@@ -233,6 +248,21 @@ def test_a_text_without_telling_terms_gets_the_most_frequent_class(spark):
     assert_rows(guesses, enumerate("BBF" * 10 + "FBBB"))
 
 
+def test_hundreds_of_classes_are_learned(spark):
+    frame = spark.range(3000).selectExpr(
+        "id", "concat('assay w', id % 150) AS text", "if(id < 150, NULL, id % 150) AS kind"
+    )
+    guesses = classify_text(
+        frame.union(frame.selectExpr("-id - 1", "text", "kind")), "id", "text", "kind", "guess"
+    )
+    assert_rows(guesses.where("id BETWEEN 0 AND 149"), [(n, n) for n in range(150)])
+
+
+def test_area_under_roc_tells_tiny_probabilities_apart(spark, as_if_large):
+    frame = spark.range(1000).selectExpr("id % 2 = 1 AS y", "id * 1e-9 AS p")
+    assert metrics.area_under_roc(frame, "y", "p") == 0.501
+
+
 def test_area_under_roc_counts_ties_half(spark):
     scores = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 0.7)]
     frame = small_table(spark, scores, "y boolean, p double")
@@ -252,5 +282,16 @@ def test_planted_topics_are_found(spark, tmp_path):
     for paper in found:
         if paper.doc_id < len(abstracts):
             assert set(paper.topic_terms) <= set(subjects[paper.doc_id % 3])
-        else:
+        elif paper.doc_id < len(docs) - 1:
             assert paper[1:] == (None, None, None)
+        else:
+            assert None not in paper
+
+
+def test_every_text_gets_a_topic_whatever_the_vocabulary(spark):
+    terms = "array_join(transform(sequence(1, 500), n -> concat('t', id div 2, 'x', n)), ' ')"
+    found = find_topics(
+        spark.range(300).selectExpr("id", f"{terms} AS text"), "id", "text", 4, 5, 1
+    )
+    assert found.where("size(topic_terms) = 5").count() == 300
+    assert found.selectExpr("id div 2", "topic").distinct().count() == 150

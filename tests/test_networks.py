@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from linked_facets.operators import similarity
+from linked_facets.operators import neighbours, similarity
 from linked_facets.operators.components import component_labels, linked_groups
 from linked_facets.operators.frames import small_table
 from linked_facets.operators.graph import distances, page_rank
@@ -69,7 +69,7 @@ def test_similar_sets_are_all_found(spark, as_if_large, least, min_shared):
         if (shared := len(sets[a] & sets[b])) >= max(min_shared, least * len(sets[a] | sets[b]))
     ]
     frame = small_table(spark, [*members, *members[:50], (None, 1), (1, None)], MEMBERS)
-    found = similarity.similar_sets(frame, "id", "item", least, min_shared, sets_per_tile=16)
+    found = similarity.similar_sets(frame, "id", "item", least, min_shared, 16, pairs_per_tile=50)
     assert_rows(found, expected)
 
 
@@ -81,8 +81,28 @@ def test_items_that_every_set_holds_bring_no_pairs_together(spark):
     assert_rows(found, [(0, 1, 3, 3, 3, 1.0)])
 
 
-@pytest.mark.parametrize("n_points", [1, 3, 900])
-def test_nearest_neighbours_are_exact_despite_ties_and_copies(spark, as_if_large, n_points):
+def test_boxes_stay_small_however_many_levels_that_takes(spark, monkeypatch):
+    entered, descend = [], neighbours._descend
+
+    def watched(*given):
+        found = descend(*given)
+        entered.append(max(size for _, size in found.groupBy("box").count().collect()))
+        return found
+
+    monkeypatch.setattr(neighbours, "BOXES_PER_CUT", 8)
+    monkeypatch.setattr(neighbours, "_descend", watched)
+    points = spark.range(6000).selectExpr("id", "double(hash(id)) AS x", "double(hash(-id)) AS y")
+    found = nearest_neighbours(points, points.limit(3), "id", "xy", 2, points_per_box=50)
+    assert found.count() == 6
+    assert entered[0] > 500 and entered[1] < 4 * 50
+
+
+@pytest.mark.parametrize(("n_points", "boxes_per_cut"), [(1, 64), (3, 64), (900, 64), (900, 4)])
+def test_nearest_neighbours_are_exact_despite_ties_and_copies(
+    spark, as_if_large, monkeypatch, n_points, boxes_per_cut
+):
+    monkeypatch.setattr(neighbours, "BOXES_PER_CUT", boxes_per_cut)
+    monkeypatch.setattr(neighbours, "ROWS_PER_SHARE", 100)
     draw = random.Random(6)
 
     def place() -> tuple[float, ...]:

@@ -3,13 +3,15 @@
 import gzip
 import json
 import math
+import os
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from linked_facets.catalog import ACTIVITIES, COLLECTIONS, MOLECULES, PAPERS
+from linked_facets.catalog import ACTIVITIES, ASSAYS, COLLECTIONS, MOLECULES, PAPERS
 from linked_facets.operators.frames import small_table
 from linked_facets.plans import publishing, staged
 from linked_facets.plans.entities import DerivedCollections, extract
@@ -84,6 +86,37 @@ def test_an_import_that_stopped_ends_like_one_that_did_not(
         assert rows(warehouse.documents(spec)) == rows(DerivedCollections(release).documents(spec))
 
 
+@pytest.mark.parametrize("job", [publishing.build_assays, publishing.import_release])
+def test_a_missing_column_fails_before_anything_is_published(spark, odd_release, tmp_path, job):
+    published = publishing.build_assays(spark, odd_release, tmp_path / "out")
+    broken = shutil.copytree(odd_release, tmp_path / "broken")
+    assays = pq.read_table(broken / "assays.parquet")
+    pq.write_table(assays.drop_columns("assay_type"), broken / "assays.parquet")
+    with pytest.raises(ValueError, match="lacks the column assay_type"):
+        job(spark, str(broken), tmp_path / "out")
+    assert_rows(Warehouse(spark, tmp_path / "out").documents(ASSAYS), published)
+    assert [folder.name for folder in tmp_path.glob("out/collections/*")] == ["assays"]
+
+
+def test_a_correction_of_the_same_size_in_a_partition_rebuilds_the_extract(spark, tmp_path):
+    def write_paper(title: str, time: int) -> int:
+        release = write_release(tmp_path / title, docs=[{"doc_id": 1, "title": title}])
+        pq.write_table(pq.read_table(f"{release}/docs.parquet").drop_columns("year"), file)
+        os.utime(file, (time, time))
+        return file.stat().st_size
+
+    others = shutil.ignore_patterns("docs.*")
+    folder = shutil.copytree(write_release(tmp_path / "empty"), tmp_path / "release", ignore=others)
+    file = folder / "docs.parquet" / "year=2001" / "part-0.parquet"
+    file.parent.mkdir(parents=True)
+    sizes, warehouse = set(), Warehouse(spark, tmp_path / "out")
+    for time, title in enumerate(["tpyo", "typo"], 1):
+        sizes.add(write_paper(title, time))
+        (made,) = publishing.stage_collections(Release(spark, folder), warehouse, [PAPERS])
+        assert_rows(spark.read.json(made.path).select("title", "year"), [(title, 2001)])
+    assert len(sizes) == 1
+
+
 def test_a_refused_paper_is_kept_with_its_reason(spark, tmp_path):
     docs = [{"doc_id": 1, "year": 2001}, {"doc_id": 2, "year": 20011, "title": "typo"}]
     source = write_release(tmp_path / "release", docs=docs)
@@ -120,7 +153,8 @@ def test_a_copied_snapshot_gives_back_every_document_of_the_last_export(
     earlier = {PAPERS.only([]): small_table(spark, [(424242,)], "doc_id bigint")}
     write_snapshot(spark, earlier, tmp_path / "snapshot")
     publishing.export_snapshot(spark, odd_release, tmp_path)
-    copy = shutil.copytree(tmp_path / "snapshot", tmp_path / "elsewhere")
+    copy = shutil.copytree(Snapshot(spark, tmp_path / "snapshot").folder, tmp_path / "elsewhere")
+    assert not any(b"424242" in gzip.decompress(file.read_bytes()) for file in copy.rglob("*.gz"))
 
     snapshot = Snapshot(spark, copy)
     found = [
@@ -131,7 +165,7 @@ def test_a_copied_snapshot_gives_back_every_document_of_the_last_export(
     assert snapshot.specs == list(COLLECTIONS)
     assert len(found) == len(dict(found))
     assert dict(found) == staged_documents(Release(spark, odd_release))
-    manifest = json.loads(max((copy / "versions").glob("*.json")).read_text())
+    manifest = json.loads((copy / "snapshot.json").read_text())
     assert "the" in manifest["collections"][0]["analyzers"]["english"]["stop_words"]
 
 

@@ -4,6 +4,7 @@ import math
 import sqlite3
 from contextlib import closing
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -48,7 +49,7 @@ def test_values_arrive_unchanged_from_all_files(spark, tmp_path):
     [
         ("things (id, size, name)", 1, 4),
         ("things (id INTEGER PRIMARY KEY, size, name)", 10**15, 4),
-        ("things (id PRIMARY KEY, size, name) WITHOUT ROWID", 1, 1),
+        ("things (id PRIMARY KEY, size, name) WITHOUT ROWID", 1, 4),
     ],
     ids=["dense row ids", "sparse row ids", "no row ids"],
 )
@@ -72,13 +73,16 @@ def test_a_value_that_its_type_cannot_hold_is_an_error(spark, tmp_path):
         table.collect()
 
 
-def test_a_file_that_is_not_mounted_is_fetched_unless_too_large(tmp_path, monkeypatch):
-    path = str(database(tmp_path / "a.db", "things (id)", [(1,)]))
-    with closing(sqlite._connect(path)) as fetched:
-        assert fetched.execute("SELECT * FROM things").fetchall() == [(1,)]
-    monkeypatch.setattr(sqlite, "MAX_FETCHED_BYTES", 10)
-    with pytest.raises(ValueError, match="too large"):
-        sqlite._connect(path)
+def test_a_file_that_is_not_mounted_is_streamed_and_read_in_a_few_splits(tmp_path):
+    """A path without 'file:' takes the way of HDFS and object stores."""
+    path = str(database(tmp_path / "a.db", "things (id)", [(n,) for n in range(1000)]))
+    (splits,) = sqlite._plan_splits([pa.record_batch({"path": [path]})], {"things": {"id": ""}}, 10)
+    parts = list(sqlite._read_splits([splits], {"id": "bigint"}))
+    assert 8 < len(parts) <= sqlite.SPLITS_PER_FETCHED_TABLE
+    assert pa.Table.from_batches(parts)["id"].to_pylist() == list(range(1000))
+    with sqlite._local_file(path) as copy:
+        assert str(copy) != path and copy.exists()
+    assert not copy.exists()
 
 
 def test_an_ingested_release_equals_its_source(spark, small_release, tmp_path):

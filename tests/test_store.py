@@ -15,7 +15,7 @@ from linked_facets.sources import store
 from linked_facets.sources.scratch import materialize_counted, materialized
 from linked_facets.sources.store import StoredTable, replace_collection
 from linked_facets.sources.versions import VersionedFolder
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, settings
 
 SCHEMA = "id bigint, value bigint"
 
@@ -92,6 +92,51 @@ def test_merges_agree_with_a_dictionary(spark, tmp_path, monkeypatch, n_base, or
         assert len(table.folder.current()["parts"]) <= 3
 
 
+def scans_of(df, part: str) -> list[tuple]:
+    """For each scan of a part, whether all its rows are shuffled, and its number of files."""
+    found, pending = [], [(df._jdf.queryExecution().executedPlan(), False)]
+    while pending:
+        step, is_shuffled = pending.pop()
+        if step.nodeName().startswith("Scan") and part in str(
+            step.relation().location().rootPaths()
+        ):
+            found.append((is_shuffled, step.selectedPartitions().totalNumberOfFiles()))
+        is_shuffled = step.nodeName() == "Exchange" or is_shuffled and "Join" not in step.nodeName()
+        children = step.children()
+        pending += [(children.apply(n), is_shuffled) for n in range(children.size())]
+    return found
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [1000, 5], ids=["small patches", "large patches"])
+@pytest.mark.parametrize("order_by", [None, "value"])
+def test_reading_a_merged_table_never_shuffles_its_base(
+    spark, tmp_path, monkeypatch, as_if_large, max_broadcast_keys, order_by
+):
+    monkeypatch.setattr(store, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    table = StoredTable(spark, tmp_path / "with space", ["id"], order_by)
+    table.replace(frame(spark, *((key, 0) for key in range(100))))
+    for value in (1, 2):
+        table.upsert(frame(spark, *((key, value) for key in range(95, 100 + 5 * value))))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        base = table.folder.current()["parts"][0]
+        assert {is_shuffled for is_shuffled, _ in scans_of(table.read(), base)} == {False}
+    assert_rows(table.read(), [(key, 2 * (key >= 95)) for key in range(110)])
+    assert spark.catalog.listTables() == []
+
+
+def test_looking_up_keys_reads_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_BUCKET", 50)
+    table = StoredTable(spark, tmp_path, ["id"])
+    table.replace(frame(spark, *((key, 0) for key in range(1000))))
+    table.rewrite_in_buckets()
+    table.upsert(frame(spark, (7, 1), (8, 1)))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read_keys(frame(spark, (7, None), (500, None)))
+        assert_rows(found, [(7, 1), (500, 0)])
+        assert scans_of(found, table.folder.current()["parts"][0]) == [(False, 2)]
+
+
 def test_small_merges_do_not_rewrite_large_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_PATCHES", 2)
     table = StoredTable(spark, tmp_path, ["id"])

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from linked_facets.catalog import ACTIVITIES, COLLECTIONS
 from linked_facets.plans.entities import activities_view
-from linked_facets.plans.staged import load_staged_documents
+from linked_facets.plans.staged import load_staged_documents, upsert_activities
 from linked_facets.sources.release import Release
 from linked_facets.sources.versions import VersionedFolder
 from linked_facets.sources.warehouse import Warehouse
@@ -130,10 +130,13 @@ def test_every_matching_version_is_emitted_once(run, release, warehouse):
     )
 
 
-def test_a_stream_carries_on_a_published_collection(spark, release, warehouse, tmp_path):
+def test_a_stream_carries_on_an_import_and_a_merge_a_stream(spark, release, warehouse, tmp_path):
     warehouse.publish(ACTIVITIES, activities_view(release))
     write_lines(tmp_path / "inbox" / "first.parquet", FIRST)
     writer = documents.load_documents(read_line_stream(spark, tmp_path / "inbox"), warehouse)
     writer.trigger(availableNow=True).start().awaitTermination()
     current = warehouse.documents(ACTIVITIES, ["standard_type"])
     assert_rows(current, [(1, "Ki"), (2, "IC50"), (3, "Kd")])
+
+    merged = upsert_activities(spark, release.location, warehouse.location)
+    assert_rows(merged.select("activity_id", "standard_type"), [(1, "Ki"), (2, "IC50"), (3, "Ki")])

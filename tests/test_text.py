@@ -169,7 +169,7 @@ def test_mentions_agree_with_trying_every_name_at_every_position(spark, as_if_la
 
     dictionary = small_table(spark, [*names, (1, None)], "owner bigint, name string")
     frame = texts(spark, [*documents, None])
-    found = find_mentions(frame, "id", "text", dictionary, "owner", "name")
+    found = find_mentions(frame, "id", "text", dictionary, "owner", "name", pairs_per_tile=9)
     assert_rows(found, [(*pair, len(places)) for pair, places in starts.items()])
 
 
