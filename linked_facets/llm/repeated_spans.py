@@ -4,8 +4,8 @@ A window is a string of `length` bytes. Equal windows are neighbours in the corp
 and in each such run all but those of the earliest document are repeats. That order is never held
 in one place. It is built piecewise by prefix-free parsing (`prefix_free.py`):
 
-1. The corpus is parsed with triggers one byte shorter than a window, so every window lies in
-   exactly one phrase. Only the dictionary goes on, and a million copies of a page cost as one.
+1. The corpus is parsed into phrases that overlap by a window less one byte, so every window lies in
+   exactly one. Only the dictionary goes on, and a million copies of a page cost as one.
 2. The dictionary's suffixes are dealt into groups by the anchor of their window: the smallest hash
    of the half-length strings in it. Equal windows have equal anchors, so no run is divided. An
    anchor that occurs once can't be part of a repeat, and its text is not shuffled.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from linked_facets.llm.arrays import (
     binary_array,
+    bounds,
     changes,
     chunks,
     flat_bytes,
@@ -194,6 +195,22 @@ def _cut(offsets: np.ndarray, cuts: np.ndarray, length: int) -> tuple[np.ndarray
     return owners[real], edges[:-1][real], np.diff(edges)[real]
 
 
+def _anchor_length(length: int) -> int:
+    return length // 2 + 1
+
+
+def _phrases(
+    data: np.ndarray, offsets: np.ndarray, length: int, spacing: int
+) -> tuple[np.ndarray, ...]:
+    """`_cut` before every window that ends in a trigger.
+
+    A trigger is a small hash of an anchor's length, so it nearly always becomes the next anchor.
+    Anywhere else, a cut would put one anchor into two phrases and make it look repeated.
+    """
+    cuts = triggers(data, _anchor_length(length), spacing) + _anchor_length(length) - length
+    return _cut(offsets, cuts[cuts > 0], length)
+
+
 def _spelled(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> pa.Array:
     """The bytes that each run of windows covers."""
     return binary_array(data[ranges(starts, sizes + length - 1)], sizes + length - 1)
@@ -202,7 +219,7 @@ def _spelled(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: in
 def _parse(batches: Iterator[pa.RecordBatch], length: int, spacing: int) -> Iterator[pa.RecordBatch]:
     for docs in row_chunks(batches, "text", CHUNK_BYTES):
         data, offsets = flat_bytes(docs["text"])
-        owners, starts, sizes = _cut(offsets, triggers(data, length - 1, spacing), length)
+        owners, starts, sizes = _phrases(data, offsets, length, spacing)
         yield pa.record_batch(
             {
                 **{name: docs[name].take(owners) for name in KEY},
@@ -215,7 +232,7 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, spacing: int) -> Iter
 def _parses(texts: pa.Array, length: int, spacing: int) -> Iterator[tuple[bytes, list[int]]]:
     """Each text, with the starts of its phrases."""
     data, offsets = flat_bytes(texts)
-    owners, starts, _ = _cut(offsets, triggers(data, length - 1, spacing), length)
+    owners, starts, _ = _phrases(data, offsets, length, spacing)
     edges = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
     starts = (starts - offsets[owners]).tolist()
     return zip(texts.to_pylist(), (starts[a:b] for a, b in zip(edges, edges[1:])))
@@ -223,7 +240,7 @@ def _parses(texts: pa.Array, length: int, spacing: int) -> Iterator[tuple[bytes,
 
 def _anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The fragments, or runs of windows with one anchor: their texts, starts, sizes and anchors."""
-    covered = length // 2 + 1
+    covered = _anchor_length(length)
     smallest, n_hashes = window_hashes(data, covered), 1
     while covered < length:
         step = min(n_hashes, length - covered)
@@ -296,22 +313,28 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _later_windows(fragments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Sort the fragments' suffixes, and find the windows whose run has an earlier document."""
-    data, offsets = flat_bytes(fragments["text"])
-    sizes = np.diff(offsets) - length + 1
+    distinct = fragments["text"].dictionary_encode()
+    docs, numbers = fragments["doc"].to_numpy(), distinct.indices.to_numpy()
+    data, offsets = flat_bytes(distinct.dictionary)
+    sizes, first_docs = np.diff(offsets) - length + 1, np.full(len(offsets) - 1, docs.max())
+    np.minimum.at(first_docs, numbers, docs)
+
     starts = ranges(offsets[:-1], sizes)
     order = sorted_suffixes(data, starts)
-    starts, docs = starts[order], np.repeat(fragments["doc"].to_numpy(), sizes)[order]
-
-    runs = run_starts(sliding_window_view(data, length)[starts].view(f"S{length}").ravel())
-    earliest = np.repeat(np.minimum.reduceat(docs, runs), np.diff(runs, append=len(docs)))
-    is_later = np.zeros(len(data), bool)
-    is_later[starts[docs > earliest]] = True
+    runs = run_starts(sliding_window_view(data, length)[starts[order]].view(f"S{length}").ravel())
+    in_run = np.minimum.reduceat(np.repeat(first_docs, sizes)[order], runs)
+    earliest = np.full(len(data), docs.max())
+    earliest[starts[order]] = np.repeat(in_run, np.diff(runs, append=len(order)))
+
+    # The place after a fragment's last window is never a repeat, and keeps the fragments apart.
+    places = sizes[numbers] + 1
+    is_later = np.repeat(docs, places) > earliest[ranges(offsets[numbers], places)]
     firsts, ends = _edges(is_later).reshape(-1, 2).T
-    owners = np.searchsorted(offsets, firsts, "right") - 1
+    owners = np.searchsorted(bounds(places), firsts, "right") - 1
     return pa.record_batch(
         {
             **{name: fragments[name].take(owners) for name in KEY},
-            "start": fragments["start"].to_numpy()[owners] + firsts - offsets[owners],
+            "start": fragments["start"].to_numpy()[owners] + firsts - bounds(places)[owners],
             "size": ends - firsts,
         }
     )
