@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linked_facets.session import session_builder
 from tests.odd_release import write_odd_release
-from tests.support import settings
+from tests.support import physical_plan, settings
 
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -63,3 +64,16 @@ def as_if_large(spark):
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are stored during a test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *given, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans

@@ -4,14 +4,12 @@ import pytest
 
 from linked_facets.cli import jobs
 from linked_facets.plans.sql import Statements
-from tests.support import assert_rows, physical_plan, run_sql
+from tests.support import UNSCALABLE_STEPS, assert_rows, physical_plan, run_sql
 
 JOBS = jobs()
 STATEMENTS = Statements()
 STATED = [name for name in JOBS if name in STATEMENTS]
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_an_ordinary_release(spark, small_release, name):
@@ -19,8 +17,11 @@ def test_on_an_ordinary_release(spark, small_release, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_release, as_if_large, name):
+def test_on_odd_rows_with_the_plans_of_large_tables(
+    spark, odd_release, as_if_large, written_plans, name
+):
     result, expected = JOBS[name](spark, odd_release), run_sql(odd_release, STATEMENTS[name])
     assert expected.num_rows
     assert_rows(result, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]
