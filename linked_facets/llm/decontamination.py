@@ -116,7 +116,9 @@ def _best_end(item: Sequence[Hashable], words: Sequence[Hashable]) -> tuple[int,
         diagonal = ((equal & rises) + rises ^ rises) | equal | falls
         grows, shrinks = falls | ~(diagonal | rises) & rows, rises & diagonal
         distance += bool(grows & last_row) - bool(shrinks & last_row)
-        rises, falls = (shrinks << 1 | ~(diagonal | grows << 1)) & rows, grows << 1 & diagonal & rows
+        rises, falls = (
+            shrinks << 1 | ~(diagonal | grows << 1)
+        ) & rows, grows << 1 & diagonal & rows
         if distance < best[0]:
             best = distance, end
     return best
@@ -212,7 +214,9 @@ class _Index:
         slots = self._pair_slots(symbols)
         for grade in np.unique(grades).tolist():
             at, lengths = starts[grades == grade], (ends - starts)[grades == grade]
-            self._classes.append((bit := 1 << grade % 16, _SizeClass(symbols, at, lengths, matching)))
+            self._classes.append(
+                (bit := 1 << grade % 16, _SizeClass(symbols, at, lengths, matching))
+            )
             self._classes_of_pair[slots[ranges(at, lengths - 1)]] |= bit
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -251,7 +255,9 @@ class _Index:
                 item = int(self._first_words.searchsorted(part_start, "right")) - 1
                 low, high = self._first_words[item : item + 2] + (start - part_start)
                 slack = size_class.reach + self._matching.edits(high - low)
-                low, high = max(low - slack, first_words[row]), min(high + slack, first_words[row + 1])
+                low, high = max(low - slack, first_words[row]), min(
+                    high + slack, first_words[row + 1]
+                )
                 candidates[row, item].append((int(low), int(high)))
         return candidates
 

@@ -34,7 +34,9 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["p", *_HEADINGS], _HEADINGS),
 }
 # Elements whose content is code, metadata, a control or a fallback.
-_SILENT_TAGS = "script|style|title|textarea|noscript|template|select|button|svg|iframe|object|canvas"
+_SILENT_TAGS = (
+    "script|style|title|textarea|noscript|template|select|button|svg|iframe|object|canvas"
+)
 # Words by which classes, ids and roles commonly name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments

@@ -27,7 +27,9 @@ def documents_with_surrogates(spark: SparkSession, corpus: str) -> DataFrame:
     """Replace the personal data in every document, with the key in `SURROGATE_KEY_SETTING`."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_TRIAL_KEY)
     if key == PUBLIC_TRIAL_KEY:
-        logging.getLogger(__name__).warning("%s is not set: using a public key", SURROGATE_KEY_SETTING)
+        logging.getLogger(__name__).warning(
+            "%s is not set: using a public key", SURROGATE_KEY_SETTING
+        )
     replaced = replace_personal_data(read_documents(spark, corpus), key)
     return replaced.selectExpr("doc_id", "text", "size(replacements) AS n_replaced", "replacements")
 

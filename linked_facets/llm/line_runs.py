@@ -6,8 +6,8 @@ a smaller id, or earlier in the same document.
 
 Each distinct line gets an id. A line that occurs once can't be part of a repeat, so it separates
 the stretches that go into a suffix array (`suffix_array.py`). In an interval of that array whose
-suffixes share `min_lines` lines, every suffix but the earliest starts a later copy, which is as long
-as its common prefix with the earliest. Everything is done in Spark's own functions.
+suffixes share `min_lines` lines, every suffix but the earliest starts a later copy, which is as
+long as its common prefix with the earliest. Everything is done in Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,16 +58,21 @@ def _repeated_stretches(texts: DataFrame, min_lines: int) -> DataFrame:
     Each has a `sequence` number in corpus order, its line ids as `symbols`, and its line `numbers`.
     """
     # Two hashes give a line 96 bits, so that even a trillion lines are unlikely to share any.
-    described = r"if(line RLIKE '\\S', struct(number, xxhash64(line) AS h1, hash(line) AS h2), NULL)"
+    hashed = "struct(number, xxhash64(line) AS h1, hash(line) AS h2)"
+    described = rf"if(line RLIKE r'\S', {hashed}, NULL)"
     listed = rf"array_compact(transform(split(text, '\n'), (line, number) -> {described}))"
     exploded = texts.selectExpr(*KEY, f"posexplode({listed}) AS (place, line)")
     with materialized(exploded.select(*KEY, "place", "line.*")) as lines:
         repeated = lines.groupBy("h1", "h2").count().where("count > 1").drop("count")
         with materialized(ranked(repeated, ["h1", "h2"], "symbol")) as ids:
             known = lookup_join(lines, ids, ["h1", "h2"], salting=Salting(lines, "doc"))
-            skipped = F.col("place") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("place"))
+            skipped = F.col("place") - F.dense_rank().over(
+                Window.partitionBy(*KEY).orderBy("place")
+            )
             grouped = known.withColumn("skipped", skipped).groupBy(*KEY, "skipped")
-            stretches = grouped.agg(F.expr("sort_array(collect_set(struct(number, symbol))) AS lines"))
+            stretches = grouped.agg(
+                F.expr("sort_array(collect_set(struct(number, symbol))) AS lines")
+            )
             long = stretches.where(f"size(lines) >= {min_lines:d}")
             return materialize(
                 ranked(long, [*KEY, "skipped"], "sequence").selectExpr(
@@ -100,7 +105,9 @@ def _later_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
         *KEY, "numbers[at] AS first_line", "numbers[last] AS last_line", "earliest.*"
     )
     sources = stretches.selectExpr("sequence", "doc AS source_id", "numbers")
-    return lookup_join(located, sources, "sequence").withColumn("source_line", F.expr("numbers[at]"))
+    return lookup_join(located, sources, "sequence").withColumn(
+        "source_line", F.expr("numbers[at]")
+    )
 
 
 def _without_runs(lines: Column, runs: Column) -> Column:

@@ -30,8 +30,9 @@ SCRIPTS = {
         given_names={
             FEMALE: """
                 alice amanda anna barbara carmen charlotte claire elena elizabeth emily emma fatima
-                giulia hannah helen ingrid isabel jane jennifer jessica julia karen laura linda lucía
-                margaret maria maría marie mary olivia patricia priya sarah sophie susan ursula
+                giulia hannah helen ingrid isabel jane jennifer jessica julia karen laura linda
+                lucía margaret maria maría marie mary olivia patricia priya sarah sophie susan
+                ursula
             """.split(),
             MALE: """
                 ahmed alexander andrew antonio carlos charles daniel david edward françois george
@@ -45,8 +46,12 @@ SCRIPTS = {
         vowels="аеиоу",
         endings={FEMALE: "а", MALE: "ан", UNGENDERED: "и"},
         given_names={
-            FEMALE: "анастасия анна екатерина елена ирина мария наталья ольга светлана татьяна".split(),
-            MALE: "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
+            FEMALE: """
+                анастасия анна екатерина елена ирина мария наталья ольга светлана татьяна
+            """.split(),
+            MALE: """
+                александр алексей андрей владимир дмитрий иван михаил николай павел сергей
+            """.split(),
         },
         surname_ending="(?:ов|ев|ёв|ин)(?:а|у|е|ым|ой)?|ск(?:ий|ая|ого|ому|ой|ую|им)",
     ),

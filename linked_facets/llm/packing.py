@@ -59,7 +59,8 @@ def pack_documents(
         F.xxhash64(text) if cluster is None else cluster,
     ).toDF("doc", "size", "source", "cluster")
     sized = sized.withColumn("size", F.expr("greatest(bigint(size), 0)"))
-    starts = f"posexplode(sequence(0L, greatest(size - 1, 0), {capacity:d}L)) AS (piece, token_start)"
+    cuts = f"sequence(0L, greatest(size - 1, 0), {capacity:d}L)"
+    starts = f"posexplode({cuts}) AS (piece, token_start)"
     length = f"least(size - token_start, {capacity:d}) AS n_tokens"
     pieces, n_pieces = materialize_counted(
         sized.selectExpr("*", starts).selectExpr(
@@ -96,7 +97,9 @@ def packed_sequences(
     tokens = docs.select(F.col(id).alias("doc"), token_ids(text, vocabulary).alias("tokens"))
     placed = placements.where("bin_id IS NOT NULL").withColumnRenamed(id, "doc").join(tokens, "doc")
     piece = "struct(bin_offset, slice(tokens, int(token_start) + 1, int(n_tokens)) AS tokens)"
-    bins = placed.groupBy("bin_id").agg(F.expr(f"sort_array(collect_list({piece})).tokens AS parts"))
+    bins = placed.groupBy("bin_id").agg(
+        F.expr(f"sort_array(collect_list({piece})).tokens AS parts")
+    )
     return bins.selectExpr(
         "bin_id", "flatten(parts) AS token_ids", "transform(parts, p -> size(p)) AS piece_sizes"
     )
@@ -105,7 +108,7 @@ def packed_sequences(
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> list[tuple[int, int]]:
-    """The bin and offset of each piece, placed in the given order in the tightest compatible bin."""
+    """The bin and offset of each piece, placed in turn in the tightest compatible bin."""
     open_bins, n_bins, places = _OpenBins(capacity), 0, []
     for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters), strict=True):
         chosen = open_bins.take(size, source, cluster)

@@ -61,7 +61,7 @@ _CARD = r"(?<![\w+]|\d[.-])(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})
 _IPV4 = r"(?<!\w|\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d|\w)"
 _IPV6 = r"(?i)(?<![\w:])[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}(?![\w:])"
 _SSN = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-_AMERICAN_PHONE = r"(?:\(\d{3}\)[^\w\n]{0,5}|(?<!\w)\d{3}[.-]|\+1 \K\d{3} )\d{3}[ .-]\d{4}(?!-?\w)"
+_AMERICAN_PHONE = r"(?:\(\d{3}\)[^\w\n]{0,5}|(?<![\w+])\d{3}[ .-])\d{3}[ .-]\d{4}(?!-?\w)"
 _PHONE = r"(?<!\w)\+(?:\d{1,3}[ .-]|[17]|\d\d)\K\(?\d{1,4}\)?(?:[ .-]?\d){6,9}(?!\w)"
 
 # Kind, pattern and check of the value. Of overlapping matches, the first listed wins.
@@ -85,7 +85,8 @@ _TITLE = "|".join(TITLES)
 _GIVEN_NAME = "|".join(name.capitalize() for name in KIND_OF_GIVEN_NAME)
 _NAME = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
 _PERSON = regex.compile(
-    rf"\b(?:(?:(?P<title>{_TITLE})\.? )+(?:(?P<given>{_NAME}) )?|(?:(?P<given>{_GIVEN_NAME}) ){{1,3}})"
+    rf"\b(?:(?:(?P<title>{_TITLE})\.? )+(?:(?P<given>{_NAME}) )?"
+    rf"|(?:(?P<given>{_GIVEN_NAME}) ){{1,3}})"
     rf"(?:\p{{Lu}}\. )?(?P<surname>{_NAME})"
 )
 _CAPITALIZED = regex.compile(r"\b\p{Lu}\p{L}*(?:['-]\p{Lu}\p{L}+)*")

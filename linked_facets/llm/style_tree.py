@@ -18,7 +18,6 @@ any share of the pages. It is judged once per layout, the set of nodes that a pa
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -97,7 +96,9 @@ def extract_main_text(
     @F.arrow_udf("array<boolean>")
     def judge(layouts: pa.Array) -> pa.Array:
         trees = ([SiteNode(**node) for node in nodes.as_py()] for nodes in layouts)
-        return pa.array((kept_nodes(tree, margin, trust_markup) for tree in trees), pa.list_(pa.bool_()))
+        return pa.array(
+            (kept_nodes(tree, margin, trust_markup) for tree in trees), pa.list_(pa.bool_())
+        )
 
     @F.arrow_udf(from_arrow_type(_READING))
     def read(sites: pa.Array, sources: pa.Array) -> pa.Array:
@@ -142,7 +143,9 @@ def kept_nodes(tree: list[SiteNode], margin: float, trust_markup: bool = True) -
         containers.append(containers[node.parent] if node.role in (PROSE, TITLE, TEXT) else n)
     # Plain prose is as important as the branch it is in: a heading that every article has stays.
     scores = {
-        n: min(max(tree[n].importance, branches[containers[n]]) + lift, 1) * weights[n] for n in texts
+        n: min(
+            max(tree[n].importance, branches[containers[n]]) + lift, 1
+        ) * weights[n] for n in texts
     }
 
     titles = {n for n in texts if tree[tree[n].parent].role == TITLE and scores[n] >= 1 - margin}

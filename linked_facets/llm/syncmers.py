@@ -9,7 +9,7 @@ A text without any syncmer, which must be short, has itself as its one anchor. A
 has none.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,9 @@ def fingerprint_documents(
     # Position -1 stands for the whole text, so that every text reaches the aggregation.
     last = f"greatest(length(content) - {k}, -1)"
     positions = texts.selectExpr("*", f"explode(sequence(-1, {last})) AS at")
-    first, *middle, final = (f"hash(substring(content, at + {i}, {s}))" for i in range(1, k - s + 2))
+    first, *middle, final = (
+        f"hash(substring(content, at + {i}, {s}))" for i in range(1, k - s + 2)
+    )
     edged = computed_once(positions, "edge", F.expr(f"least({first}, {final})"))
     # Most k-mers are ruled out by the first few comparisons.
     is_closed = all_of(F.expr(f"edge <= {inner}") for inner in middle)

@@ -99,7 +99,9 @@ def test_leaks_are_located_whatever_their_case_and_punctuation(spark, as_if_larg
         *ODD_ROWS,
     ]
     items = [(7, ITEM), (7, ITEM), (8, "中国的首都是哪座城市"), (9, "Yes"), (10, None), (11, "")]
-    docs, table = with_clashing_columns(documents(spark, rows)), benchmark(spark, [*items, (None, ITEM)])
+    docs, table = with_clashing_columns(documents(spark, rows)), benchmark(
+        spark, [*items, (None, ITEM)]
+    )
 
     found = find_leaks(docs, table).collect()
 
@@ -128,6 +130,12 @@ def test_the_job_finds_every_quoted_item_of_the_sample_corpus(spark, medium_rele
         spark.read.parquet(f"{medium_release}/{name}.parquet").collect()
         for name in ("benchmark", "documents")
     )
-    quoted = {doc.doc_id for doc in docs if any(item.text.lower() in doc.text.lower() for item in items)}
-    found = {row.doc_id for row in jobs.benchmark_leaks(spark, medium_release).collect() if row.contaminated}
+    quoted = {
+        doc.doc_id for doc in docs if any(item.text.lower() in doc.text.lower() for item in items)
+    }
+    found = {
+        row.doc_id
+        for row in jobs.benchmark_leaks(spark, medium_release).collect()
+        if row.contaminated
+    }
     assert quoted <= found and 0 < len(found) <= 1.2 * len(quoted)

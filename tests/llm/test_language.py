@@ -22,7 +22,11 @@ from tests.llm.support import (
 )
 
 # Made-up languages. The first two have the same letters, so only their order tells them apart.
-SYLLABLES = {"up": ["abc", "def", "ghi"], "down": ["cba", "fed", "ihg"], "greek": ["αβ", "γε", "λο"]}
+SYLLABLES = {
+    "up": ["abc", "def", "ghi"],
+    "down": ["cba", "fed", "ihg"],
+    "greek": ["αβ", "γε", "λο"],
+}
 COLUMNS = "doc_id bigint, text string, lang string"
 
 
@@ -34,7 +38,13 @@ def speak(random: Random, language: str, count: int) -> str:
 def model(spark):
     random, languages = Random(0), list(SYLLABLES) * 20
     rows = [(n, speak(random, language, 40), language) for n, language in enumerate(languages)]
-    odd = [(None, "abc", "none"), (100, None, "none"), (101, "", "none"), (102, "abc", None), rows[0]]
+    odd = [
+        (None, "abc", "none"),
+        (100, None, "none"),
+        (101, "", "none"),
+        (102, "abc", None),
+        rows[0],
+    ]
     return train_language_model(with_clashing_columns(small_table(spark, rows + odd, COLUMNS)))
 
 
@@ -64,7 +74,9 @@ def test_a_byte_is_labelled_from_both_sides_and_padding_changes_nothing():
 
 def test_new_texts_are_identified_from_all_their_bytes(spark, model):
     random = Random(1)
-    rows = [(n, speak(random, language, 5).upper(), language) for n, language in enumerate(SYLLABLES)]
+    rows = [
+        (n, speak(random, language, 5).upper(), language) for n, language in enumerate(SYLLABLES)
+    ]
     rows.append((9, speak(random, "up", 40_000) + speak(random, "down", 80_000), "down"))
     found = identify_languages(small_table(spark, rows, COLUMNS), model).sort("doc_id").collect()
     assert model.languages == sorted(SYLLABLES)
@@ -97,7 +109,9 @@ def test_odd_rows(spark, model):
     assert len(found) == len(ODD_ROWS) + 2
     assert_clashing_columns_kept(found)
 
-    kept = keep_languages(docs.where("doc_id IN (1, 2, 9001)"), model, ["greek", "und"], min_score=0)
+    kept = keep_languages(
+        docs.where("doc_id IN (1, 2, 9001)"), model, ["greek", "und"], min_score=0
+    )
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [2]
 
 

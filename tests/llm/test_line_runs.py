@@ -38,7 +38,9 @@ def test_the_suffix_array_is_sorted_and_has_the_common_prefixes(spark, as_if_lar
     random = Random(0)
     sequences = [random.choices(range(3), k=random.randint(1, 20)) for _ in range(25)]
     sequences += [[7] * 70, [7] * 64 + [1], [1, 2] * 17, sequences[0]]
-    array = SuffixArray(small_table(spark, enumerate(sequences), "sequence long, symbols array<long>"))
+    array = SuffixArray(
+        small_table(spark, enumerate(sequences), "sequence long, symbols array<long>")
+    )
 
     entries = array.entries.sort("place").collect()
     found = [tuple(sequences[row.first.sequence][row.first.at :]) for row in entries]
@@ -83,7 +85,9 @@ def test_removal_equals_that_by_all_windows(spark, as_if_large, min_lines):
         assert [line for _, line in filled_lines(row.text)] == expected[row.doc_id, row.input]
         assert row.removed_runs or row.text == row.input
         for first, last, source_id, source_line in row.removed_runs:
-            copy, source = filled_lines(row.input, first), filled_lines(dict(rows)[source_id], source_line)
+            copy, source = filled_lines(row.input, first), filled_lines(
+                dict(rows)[source_id], source_line
+            )
             shared = len(commonprefix([[line for _, line in side] for side in (copy, source)]))
             assert shared >= min_lines and copy[shared - 1][0] == last
     assert_clashing_columns_kept(found)

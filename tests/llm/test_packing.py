@@ -23,7 +23,9 @@ def vocabulary(tmp_path_factory) -> str:
     return str(file)
 
 
-@given(st.lists(st.tuples(st.integers(1, 16), *[st.sampled_from([None, *"abcde"])] * 2), max_size=80))
+@given(
+    st.lists(st.tuples(st.integers(1, 16), *[st.sampled_from([None, *"abcde"])] * 2), max_size=80)
+)
 def test_each_piece_gets_the_tightest_compatible_bin(pieces):
     places = best_fit(*([piece[i] for piece in pieces] for i in range(3)), capacity=16)
     used, tags = defaultdict(int), defaultdict(set)
@@ -86,9 +88,13 @@ def test_counting_by_words_equals_encoding(spark, vocabulary):
 
 
 def test_odd_rows(spark, vocabulary):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn("source", F.lit(None).cast("string"))
+    docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn(
+        "source", F.lit(None).cast("string")
+    )
     placed = pack_documents(docs, vocabulary=vocabulary).collect()
     assert len(placed) == len(ODD_ROWS)
-    assert sum(row.bin_id is None for row in placed) == sum(row.n_tokens == 0 for row in placed) == 3
+    assert sum(row.bin_id is None for row in placed) == sum(
+        row.n_tokens == 0 for row in placed
+    ) == 3
     assert len({row.bin_id for row in placed if row.doc_id == 9004}) == 2
     assert pack_documents(docs.limit(0), vocabulary=vocabulary).collect() == []

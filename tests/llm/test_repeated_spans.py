@@ -85,7 +85,11 @@ def test_a_table_without_any_window(spark, rows):
 def test_the_job_on_the_sample_corpus(spark, medium_release):
     table = spark.read.parquet(f"{medium_release}/documents.parquet").select("doc_id", "text")
     expected = []
-    for (doc_id, text), (spans, kept) in plain_removal(list(map(tuple, table.collect())), 50).items():
+    for (doc_id, text), (spans, kept) in plain_removal(
+        list(map(tuple, table.collect())), 50
+    ).items():
         size = len(text.encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert_rows(jobs.repeated_span_report(spark, medium_release), expected)

@@ -40,7 +40,9 @@ def crowded_fingerprints(count: int, seed: int = 0) -> np.ndarray:
     random, found = Random(seed), [0, 2**64 - 1]
     for _ in range(count):
         value = random.choice(found) if random.random() < 0.7 else random.getrandbits(64)
-        found.append(value ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 4))))
+        found.append(
+            value ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 4)))
+        )
     return np.array(list(dict.fromkeys(found)), np.uint64)
 
 
@@ -100,7 +102,13 @@ def test_neighbours_in_gray_order_differ_in_one_bit(spark):
 
 def test_one_document_of_each_group_stays(spark):
     copies = [(doc_id, "The same   three words") for doc_id in range(5, 500)]
-    rows = [*copies, (3, "the SAME three words"), (None, "the same three words"), (1, None), (2, "")]
+    rows = [
+        *copies,
+        (3, "the SAME three words"),
+        (None, "the same three words"),
+        (1, None),
+        (2, ""),
+    ]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
     assert sorted(str(row.doc_id) for row in kept) == ["1", "3", "None"]
     assert_clashing_columns_kept(kept)
@@ -111,6 +119,8 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_job_on_the_sample_corpus(spark, small_release):
-    rows = spark.read.parquet(f"{small_release}/documents.parquet").select("doc_id", "text").collect()
+    rows = spark.read.parquet(
+        f"{small_release}/documents.parquet"
+    ).select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", low) for doc_id, value, low in plain_groups(rows)]
     assert_rows(jobs.simhash_groups(spark, small_release), expected)

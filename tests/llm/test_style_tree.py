@@ -23,8 +23,10 @@ NEUTRAL = """<html><body><div class=k1><h1>The Daily Example</h1></div>
 MARKED = """<!DOCTYPE html><head><title>Not this</title><script>x = "</p><p>"</script></head>
 <form id=all><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
 <div class="cookieNotice">We bake.</div><div class="layout with-sidebar"><main><article>
-<header class=entry-header><h1>A &amp; B</h1></header><p>First <a href=x>linked</a> para<b>graph</b>.
-<div class="ad">Buy now</div><p hidden>Unseen</p><p>Second,<br>\n  longer &#x41;<!-- no --> paragraph.
+<header class=entry-header><h1>A &amp; B</h1></header>
+<p>First <a href=x>linked</a> para<b>graph</b>.
+<div class="ad">Buy now</div><p hidden>Unseen</p>
+<p>Second,<br>\n  longer &#x41;<!-- no --> paragraph.
 <ul><li>One<li>Two</ul><footer>Tags</footer></article>
 <section id=comments><article><p>A reader writes</p></article></section></main>
 <aside>More</aside></div><div><a href=1>Other story</a> <a href=2>And another</a></div></form>"""
@@ -51,13 +53,17 @@ def neutral_page(random: Random) -> tuple[str, str]:
 def test_entropy_alone_finds_the_template(spark, as_if_large, trust_markup):
     random = Random(0)
     made = [neutral_page(random) for _ in range(60)]
-    rows = [(n, f"https://SITE{n % 2}.example:80/{n}", source) for n, (source, _) in enumerate(made)]
+    rows = [
+        (n, f"https://SITE{n % 2}.example:80/{n}", source) for n, (source, _) in enumerate(made)
+    ]
     found = extract_main_text(pages(spark, rows), trust_markup=trust_markup)
     assert_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(made)])
 
 
 def test_a_template_is_learned_per_host(spark):
-    rows = [(n, f"//one.example/{n}", f"<div>Motto</div><div>{'abc'[n] * 9}</div>") for n in range(3)]
+    rows = [
+        (n, f"//one.example/{n}", f"<div>Motto</div><div>{'abc'[n] * 9}</div>") for n in range(3)
+    ]
     rows.append((3, "two.example/3", "<div>Motto</div><div>ddd</div>"))
     found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
     assert found == {0: "a" * 9, 1: "b" * 9, 2: "c" * 9, 3: "Motto\n\nddd"}

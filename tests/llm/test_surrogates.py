@@ -106,7 +106,13 @@ def test_a_crowded_format_stays_distinct(spark, as_if_large):
 
 def test_odd_rows(spark):
     long = "filler words 1 " * 100_000
-    rows = [*ODD_ROWS, (None, "a@b.example"), (1, "a@b.example"), (1, "a@b.example"), (2, long + "a@b.example")]
+    rows = [
+        *ODD_ROWS,
+        (None, "a@b.example"),
+        (1, "a@b.example"),
+        (1, "a@b.example"),
+        (2, long + "a@b.example"),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     found = replace_personal_data(docs.withColumn("input", docs.text), KEY).collect()
 

@@ -27,9 +27,13 @@ def test_anchors_are_the_k_mers_whose_smallest_part_is_at_an_edge(spark, k, s):
     texts = [prose(random, n) + "é文" for n in range(40)] + ["a" * 100, "ab" * 50, "x", "", None]
     contents = [(text or "").encode() for text in texts]
     parts = {content[at : at + s] for content in contents for at in range(len(content))}
-    order = dict(small_table(spark, zip(parts), "part binary").select("part", F.hash("part")).collect())
+    order = dict(
+        small_table(spark, zip(parts), "part binary").select("part", F.hash("part")).collect()
+    )
 
-    found = dict(syncmers.fingerprint_documents(documents(spark, enumerate(texts)), k=k, s=s).collect())
+    found = dict(
+        syncmers.fingerprint_documents(documents(spark, enumerate(texts)), k=k, s=s).collect()
+    )
 
     for number, content in enumerate(contents):
         chosen = {}
@@ -39,7 +43,9 @@ def test_anchors_are_the_k_mers_whose_smallest_part_is_at_an_edge(spark, k, s):
                 chosen[at] = content[at : at + k]
         assert all(b - a <= k - s for a, b in zip([-1, *chosen], chosen))
         chosen = chosen or ({0: content} if content else {})
-        assert found[number] == [at << 32 | xxh64_intdigest(c, 42) % 2**32 for at, c in chosen.items()]
+        assert found[number] == [
+            at << 32 | xxh64_intdigest(c, 42) % 2**32 for at, c in chosen.items()
+        ]
 
 
 def test_a_passage_is_found_wherever_it_stands(spark):
