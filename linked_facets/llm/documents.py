@@ -18,21 +18,16 @@ def keyed_texts(docs: DataFrame, id: str, text: str) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, id: str, text: str) -> tuple[DataFrame, str]:
     """Add to each row the one row that `findings` has for its `KEY`, as a struct, or null.
 
-    Returns the table and the name of the new column. Given stored `findings`, Spark knows their
-    size: it broadcasts them if they are within its threshold, and else joins on an even key.
+    Returns the table and the name of the new column.
     """
     name = unused_name(docs)
-    doc, version = _key(id, text)
-    same = (doc == F.col(name)["doc"]) & (version == F.col(name)["version"])
-    return docs.join(findings.select(F.struct("*").alias(name)), same, "left"), name
+    return _joined(docs, findings.select(F.struct("*").alias(name)), id, text, "left"), name
 
 
 def without(docs: DataFrame, findings: DataFrame, id: str, text: str) -> DataFrame:
     """The rows whose `KEY` doesn't occur in `findings`."""
-    name = unused_name(docs)
-    doc, version = _key(id, text)
-    same = (doc == F.col(name)["doc"]) & (version == F.col(name)["version"])
-    return docs.join(findings.select(F.struct(*KEY).alias(name)), same, "left_anti")
+    keys = findings.select(F.struct(*KEY).alias(unused_name(docs)))
+    return _joined(docs, keys, id, text, "left_anti")
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
@@ -51,5 +46,17 @@ def unused_name(df: DataFrame, name: str = "found") -> str:
     return name
 
 
+def _joined(docs: DataFrame, findings: DataFrame, id: str, text: str, how: str) -> DataFrame:
+    """Join the one struct column of `findings`.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them spares sorting the
+    texts, and with the key computed beforehand, texts that nobody selects aren't shuffled at all.
+    """
+    key, found = unused_name(docs, "key"), F.col(findings.columns[0])
+    keyed = docs.withColumn(key, F.array(*_key(id, text)))
+    same = (F.col(key)[0] == found["doc"]) & (F.col(key)[1] == found["version"])
+    return keyed.join(findings.hint("shuffle_hash"), same, how).drop(key)
+
+
 def _key(id: str, text: str) -> tuple[Column, Column]:
     return F.col(id).cast("bigint"), F.xxhash64(F.col(text).cast("string"))
