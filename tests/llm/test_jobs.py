@@ -1,6 +1,7 @@
 """What holds for all corpus jobs: their plans, their command line, and their recovery."""
 
 import threading
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -11,17 +12,26 @@ from tests.support import UNSCALABLE_STEPS, physical_plan, rows
 
 
 @contextmanager
-def losing_shuffle_outputs(spark, every: float = 1.5):
-    """Make Spark forget all finished shuffle outputs now and then, as if their executor died."""
-    tracker, done = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
+def losing_shuffle_outputs(spark) -> Iterator[set[int]]:
+    """Make Spark forget its shuffle outputs, as if their executor died, until a stage fails.
+
+    Yields the stages that had to be repeated.
+    """
+    environment, status = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
+    done, seen, repeated = threading.Event(), set(), set()
 
     def forget() -> None:
-        while not done.wait(every):
-            tracker.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+        while not repeated and not done.wait(0.01):
+            active = set(status.getActiveStageIds())
+            stages = filter(None, map(status.getStageInfo, seen | active))
+            repeated.update(s.stageId for s in stages if s.currentAttemptId or s.numFailedTasks)
+            if not active and not repeated:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            seen.update(active)
 
     (thread := threading.Thread(target=forget)).start()
     try:
-        yield
+        yield repeated
     finally:
         done.set()
         thread.join()
@@ -45,8 +55,9 @@ def test_plans_scale_and_lost_shuffles_change_no_result(spark, small_release, wr
     if job is jobs.documents_without_repeated_lines:
         assert "Python" not in plans and "Arrow" not in plans
 
-    with losing_shuffle_outputs(spark):
+    with losing_shuffle_outputs(spark) as repeated:
         assert rows(job(spark, small_release)) == undisturbed
+    assert repeated
 
 
 def test_the_command_line_writes_a_result(spark, small_release, tmp_path):
