@@ -55,6 +55,7 @@ KEYWORDS = {
     "relationship_type": ["D", "D", "D", "U", "B"],
     "assay_organism": ["Murella parva", "murella parva", "Other", ""],
     "assay_tissue": ["Liver", "liver", "Brain"],
+    "organism": ["Hominella ficta"] * 6 + ["Hominella ficta ", *NAMES[:4]],
     "molecule_type": ["Small molecule", "Antibody", "antibody", "Unknown"],
     "efo_term": DISEASES * 4 + NAMES[:25],
     "target_type": ["SINGLE PROTEIN", "SINGLE PROTEIN", "single protein", "CELL-LINE", ""],
