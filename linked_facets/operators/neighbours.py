@@ -121,7 +121,7 @@ def _descend(rows: DataFrame, level: DataFrame, axes: list[str]) -> DataFrame:
     dealt = lookup_join(rows, shares, "box", salting=Salting(rows, "id")).select(
         *rows.columns, F.expr("pmod(xxhash64(id), shares) AS share")
     )
-    walls = level.selectExpr("box", "explode(sequence(0L, shares - 1)) AS share", "walls")
+    walls = level.selectExpr("box AS box", "explode(sequence(0L, shares - 1)) AS share", "walls")
     schema = dealt.withColumnRenamed("share", "part").schema
 
     def enter(share: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
@@ -129,12 +129,9 @@ def _descend(rows: DataFrame, level: DataFrame, axes: list[str]) -> DataFrame:
         found, parts = _boxes_within(tree, share[axes].to_numpy(), share.reach.to_numpy())
         return share.drop(columns="share").iloc[found].assign(part=parts)
 
-    by_share = dealt.groupBy("box", "share").cogroup(
-        walls.toDF(*walls.columns).groupBy("box", "share")
-    )
-    return by_share.applyInPandas(enter, schema).withColumn(
-        "box", F.xxhash64("box", "part")
-    ).drop("part")
+    by_share = dealt.groupBy("box", "share").cogroup(walls.groupBy("box", "share"))
+    entered = by_share.applyInPandas(enter, schema)
+    return entered.withColumn("box", F.xxhash64("box", "part")).drop("part")
 
 
 def _place_walls(sample: np.ndarray, n_boxes: int, wanted: int) -> Wall | int:

@@ -45,12 +45,10 @@ def missing_columns(scan: DataFrame) -> list[str]:
     """The columns of a Parquet scan that its first or last file lacks, and would read as nulls."""
     spark, files, missing = scan.sparkSession, scan._jdf.inputFiles(), set()
     settings = spark._jsparkSession.sessionState().newHadoopConf()
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     for file in {files[0], files[len(files) - 1]} if len(files) else ():
         path = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(file))
-        footer = _java(
-            spark, "org.apache.parquet.hadoop.ParquetFileReader"
-        ).readFooter(settings, path)
-        stored = footer.getFileMetaData().getSchema().toString()
+        stored = reader.readFooter(settings, path).getFileMetaData().getSchema().toString()
         missing.update(
             name
             for name in scan.columns
