@@ -17,7 +17,7 @@ from linked_facets.functions.values import bind
 from linked_facets.llm.documents import KEY, attach, keyed_texts
 from linked_facets.llm.suffix_array import SuffixArray, ranked
 from linked_facets.operators.joins import Salting, lookup_join
-from linked_facets.sources.scratch import materialize, materialized
+from linked_facets.sources.scratch import materialize, release
 
 _RUN = ("first_line", "last_line", "source_id", "source_line")
 
@@ -62,23 +62,21 @@ def _repeated_stretches(texts: DataFrame, min_lines: int) -> DataFrame:
     described = rf"if(line RLIKE r'\S', {hashed}, NULL)"
     listed = rf"array_compact(transform(split(text, '\n'), (line, number) -> {described}))"
     exploded = texts.selectExpr(*KEY, f"posexplode({listed}) AS (place, line)")
-    with materialized(exploded.select(*KEY, "place", "line.*")) as lines:
-        repeated = lines.groupBy("h1", "h2").count().where("count > 1").drop("count")
-        with materialized(ranked(repeated, ["h1", "h2"], "symbol")) as ids:
-            known = lookup_join(lines, ids, ["h1", "h2"], salting=Salting(lines, "doc"))
-            skipped = F.col("place") - F.dense_rank().over(
-                Window.partitionBy(*KEY).orderBy("place")
-            )
-            grouped = known.withColumn("skipped", skipped).groupBy(*KEY, "skipped")
-            stretches = grouped.agg(
-                F.expr("sort_array(collect_set(struct(number, symbol))) AS lines")
-            )
-            long = stretches.where(f"size(lines) >= {min_lines:d}")
-            return materialize(
-                ranked(long, [*KEY, "skipped"], "sequence").selectExpr(
-                    *KEY, "sequence", "lines.symbol AS symbols", "lines.number AS numbers"
-                )
-            )
+    lines = materialize(exploded.select(*KEY, "place", "line.*"))
+    repeated = lines.groupBy("h1", "h2").count().where("count > 1").drop("count")
+    ids = materialize(ranked(repeated, ["h1", "h2"], "symbol"))
+    known = lookup_join(lines, ids, ["h1", "h2"], salting=Salting(lines, "doc"))
+
+    # Within a stretch, the number of unique lines before a line stays the same.
+    skipped = F.col("place") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("place"))
+    in_order = F.expr("sort_array(collect_set(struct(number, symbol))) AS lines")
+    grouped = known.withColumn("skipped", skipped).groupBy(*KEY, "skipped").agg(in_order)
+    long = ranked(grouped.where(f"size(lines) >= {min_lines:d}"), [*KEY, "skipped"], "sequence")
+    stretches = materialize(
+        long.selectExpr(*KEY, "sequence", "lines.symbol AS symbols", "lines.number AS numbers")
+    )
+    release(lines, ids)
+    return stretches
 
 
 def _later_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
@@ -89,9 +87,8 @@ def _later_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
     # Only where a copy starts is it measured: the suffixes after that just follow their source.
     along = Window.partitionBy("suffix.sequence").orderBy("suffix.at")
     diagonal = F.expr("struct(earliest.sequence, suffix.at - earliest.at)")
-    follows = (F.lag(diagonal).over(along) == diagonal) & (
-        F.lag("suffix.at").over(along) == F.col("suffix.at") - 1
-    )
+    is_next = F.lag("suffix.at").over(along) == F.col("suffix.at") - 1
+    follows = is_next & (F.lag(diagonal).over(along) == diagonal)
     starts = later.withColumn("follows", follows).where("follows IS NOT TRUE").drop("follows")
     measured = array.with_common_prefix(starts, "suffix", "earliest", "size")
     runs = measured.where(f"size >= {min_lines:d}").selectExpr(
@@ -105,9 +102,8 @@ def _later_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
         *KEY, "numbers[at] AS first_line", "numbers[last] AS last_line", "earliest.*"
     )
     sources = stretches.selectExpr("sequence", "doc AS source_id", "numbers")
-    return lookup_join(located, sources, "sequence").withColumn(
-        "source_line", F.expr("numbers[at]")
-    )
+    sourced = lookup_join(located, sources, "sequence")
+    return sourced.withColumn("source_line", F.expr("numbers[at]"))
 
 
 def _without_runs(lines: Column, runs: Column) -> Column:

@@ -94,11 +94,10 @@ def extract_main_text(
     )
 
     @F.arrow_udf("array<boolean>")
-    def judge(layouts: pa.Array) -> pa.Array:
+    def prune(layouts: pa.Array) -> pa.Array:
         trees = ([SiteNode(**node) for node in nodes.as_py()] for nodes in layouts)
-        return pa.array(
-            (kept_nodes(tree, margin, trust_markup) for tree in trees), pa.list_(pa.bool_())
-        )
+        kept = (kept_nodes(tree, margin, trust_markup) for tree in trees)
+        return pa.array(kept, pa.list_(pa.bool_()))
 
     @F.arrow_udf(from_arrow_type(_READING))
     def read(sites: pa.Array, sources: pa.Array) -> pa.Array:
@@ -110,7 +109,7 @@ def extract_main_text(
         return pa.array(readings, _READING)
 
     with materialized(observations) as observed:
-        verdicts = materialize(_layouts(observed).select("layout", judge("tree").alias("is_kept")))
+        verdicts = materialize(_layouts(observed).select("layout", prune("tree").alias("is_kept")))
 
     page = unused_name(pages)
     with_blocks = pages.withColumn(page, read(site, readable))

@@ -93,8 +93,6 @@ def test_odd_rows(spark, vocabulary):
     )
     placed = pack_documents(docs, vocabulary=vocabulary).collect()
     assert len(placed) == len(ODD_ROWS)
-    assert sum(row.bin_id is None for row in placed) == sum(
-        row.n_tokens == 0 for row in placed
-    ) == 3
+    assert [row.n_tokens for row in placed if row.bin_id is None] == [0, 0, 0]
     assert len({row.bin_id for row in placed if row.doc_id == 9004}) == 2
     assert pack_documents(docs.limit(0), vocabulary=vocabulary).collect() == []
