@@ -40,7 +40,7 @@ def triggers(data: np.ndarray, width: int, spacing: int) -> np.ndarray:
 
 
 def sorted_suffixes(
-    text: np.ndarray, starts: np.ndarray, width: int = 4, spacing: int = 8
+    text: np.ndarray, starts: np.ndarray, width: int = 2, spacing: int = 8
 ) -> np.ndarray:
     """The order of the suffixes of some bytes that begin at `starts`, as indexes into `starts`."""
     if not len(starts):

@@ -17,6 +17,7 @@ in one place. It is built piecewise by prefix-free parsing (`prefix_free.py`):
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,10 @@ from linked_facets.sources.scratch import (
 )
 
 PHRASE_SPACING = 256
-MAX_GROUP_FRAGMENTS = 20_000
+MAX_GROUP_FRAGMENTS = 10_000
 ANCHORS_PER_BUCKET = 500_000
-FRAGMENTS_PER_SORT = 2_000
-CHUNK_BYTES = 1 << 17
+FRAGMENTS_PER_SORT = 4_000
+CHUNK_BYTES = 1 << 18
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -75,8 +76,8 @@ def remove_repeated_spans(
 
     Args:
         spacing: The mean distance between triggers.
-        max_group_fragments: A group with more is split by whole windows. Neither setting changes
-            the result.
+        max_group_fragments: A group with about this many or more is split by whole windows. Neither
+            setting changes the result.
     """
     if length < 2:
         raise ValueError("a repeat must be at least two bytes long")
@@ -85,7 +86,9 @@ def remove_repeated_spans(
 
     @F.arrow_udf("removed_spans array<struct<start: bigint, end: bigint>>, kept binary")
     def remove(texts: pa.Array, has_id: pa.Array, own: pa.Array, repeats: pa.Array) -> pa.Array:
-        parses = (p for chunk in chunks(texts, CHUNK_BYTES) for p in _parses(chunk, length, spacing))
+        parses = chain.from_iterable(
+            _parses(c, length, spacing) for c in chunks(texts, CHUNK_BYTES)
+        )
         spans, kept = [], []
         for (content, cuts), judged, *found in zip(parses, has_id.to_pylist(), own, repeats):
             found = [row.values.to_numpy() if row.is_valid else np.zeros(0, int) for row in found]
@@ -160,8 +163,11 @@ def _shared_anchors(dictionary: DataFrame, n_bytes: int, length: int) -> DataFra
 
 def _repeated_windows(fragments: DataFrame, length: int, max_group_fragments: int) -> DataFrame:
     """The runs of `size` windows from `start` that an earlier document has."""
-    sizes = fragments.groupBy("anchor").count()
-    hot, n_hot = materialize_counted(sizes.where(f"count > {max_group_fragments:d}").select("anchor"))
+    # A sample tells which groups are too large. It decides where a window goes, not its verdict.
+    share = min(100 / max_group_fragments, 1.0)
+    sizes = fragments.select("anchor").sample(share, seed=0).groupBy("anchor").count()
+    is_hot = F.col("count") > share * max_group_fragments
+    hot, n_hot = materialize_counted(sizes.where(is_hot).select("anchor"))
     grouped = lookup_join(fragments, hot, "anchor", "left_anti") if n_hot else fragments
     repeats = (
         grouped.repartition("anchor")
@@ -178,8 +184,11 @@ def _repeated_windows(fragments: DataFrame, length: int, max_group_fragments: in
     # the runs of equal windows themselves, whose earliest documents combine before the shuffle.
     crowded = lookup_join(fragments, hot, "anchor", "left_semi", Salting(fragments, "doc"))
     offsets = crowded.selectExpr("*", f"explode(sequence(0, length(text) - {length})) AS at")
-    windows = offsets.selectExpr(*KEY, "start + at AS start", f"substr(text, at + 1, {length}) AS w")
-    earliest = materialize(windows.groupBy("w").agg(F.min("doc").alias("earliest")))
+    windows = offsets.selectExpr(
+        *KEY, "start + at AS start", f"substr(text, at + 1, {length}) AS w"
+    )
+    holders = windows.groupBy("w").agg(F.min("doc").alias("earliest"), F.max("doc").alias("last"))
+    earliest = materialize(holders.where("earliest < last").drop("last"))
     later = lookup_join(windows, earliest, "w").where("doc > earliest")
     return repeats.unionByName(later.selectExpr(*KEY, "start", "1L AS size"))
 
@@ -216,7 +225,9 @@ def _spelled(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: in
     return binary_array(data[ranges(starts, sizes + length - 1)], sizes + length - 1)
 
 
-def _parse(batches: Iterator[pa.RecordBatch], length: int, spacing: int) -> Iterator[pa.RecordBatch]:
+def _parse(
+    batches: Iterator[pa.RecordBatch], length: int, spacing: int
+) -> Iterator[pa.RecordBatch]:
     for docs in row_chunks(batches, "text", CHUNK_BYTES):
         data, offsets = flat_bytes(docs["text"])
         owners, starts, sizes = _phrases(data, offsets, length, spacing)
