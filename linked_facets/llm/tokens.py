@@ -18,10 +18,9 @@ from linked_facets.llm.arrays import chunks, segment_sums
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging is quadratic in a word's length, so a longer word or gap is cut after this many characters.
+# Merging is quadratic in a word's length, so a longer word or gap is cut after so many characters.
 MAX_RUN = 1_000
-REMEMBERED_WORDS = 400_000
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 32 << 20
 
 
 def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
@@ -62,7 +61,6 @@ class _Tokenizer:
         self._encode = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
         ).encode_ordinary
-        self._word_counts: dict[str, int] = {}
 
     def encode(self, text: str) -> list[int]:
         if len(text) < MAX_RUN:
@@ -74,11 +72,9 @@ class _Tokenizer:
         """A space before a word starts a token, so a text's count is the sum of its words'."""
         split = pc.split_pattern(texts, " ")
         words, edges = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        if len(self._word_counts) > REMEMBERED_WORDS:
-            self._word_counts.clear()
-        distinct, known = words.dictionary.to_numpy(zero_copy_only=False), self._word_counts
-        known.update({word: len(self.encode(" " + word)) for word in distinct if word not in known})
-        per_word = np.fromiter(map(known.get, distinct), np.int64)[words.indices.to_numpy()]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        sizes = np.fromiter((len(self.encode(" " + word)) for word in distinct), np.int64)
+        per_word = sizes[words.indices.to_numpy()]
         per_word[edges[:-1]] = [len(self.encode(w)) for w in pc.list_element(split, 0).to_pylist()]
         counts = segment_sums(per_word, edges)
 
