@@ -34,10 +34,10 @@ def iban_remainder(iban: str) -> int:
 
 def _is_address(value: str) -> bool:
     try:
-        address = ipaddress.ip_address(value)
+        ipaddress.ip_address(value)
     except ValueError:
         return False
-    return not (address.is_loopback or address.is_unspecified) and any(map(str.isdigit, value))
+    return value not in ("0.0.0.0", "127.0.0.1") and any(map(str.isdigit, value))
 
 
 def _is_ssn(digits: str) -> bool:

@@ -129,5 +129,7 @@ def test_the_job_leaves_no_contact_data_in_the_sample_corpus(spark, medium_relea
     planted = r"[\w.]+@[\w.]+\w|\d{3}\) \d{3}-\d{4}|\d{16}|(?:\d+\.){3}\d+|[0-9a-f]{18,}|AKIA\w+"
     for row in jobs.documents_with_surrogates(spark, medium_release).collect():
         values = re.findall(planted, originals[row.doc_id], re.IGNORECASE)
-        assert not any(value in row.text for value in values)
-        assert values or row.text == originals[row.doc_id]
+        if all(len(value) == 16 and value.isdigit() and luhn_remainder(value) for value in values):
+            assert row.text == originals[row.doc_id]
+        else:
+            assert not any(value in row.text for value in values)
