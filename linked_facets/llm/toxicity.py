@@ -23,8 +23,10 @@ BUCKET_BITS = 21
 BUCKETS = 1 << BUCKET_BITS
 # Every bag also holds this many zero vectors, so that two words aren't judged as surely as a page.
 PADDING = 600
-# A vector may leave zero only if its n-grams lean to one class by this many standard deviations.
+# A vector stays zero unless its n-grams lean to one class by this many standard deviations.
 MIN_EVIDENCE = 1.5
+# So does one that would learn this much more slowly than the fastest; they are the common n-grams.
+MIN_SCALE = 0.002
 WEIGHT_DECAY = 0.01
 CHUNK_BYTES = 1 << 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -52,7 +54,7 @@ class ToxicityModel:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, dimensions)), weights, bias)
 
         scales = _scales(sample)
-        buckets = np.flatnonzero(scales)
+        buckets = np.flatnonzero(scales > MIN_SCALE * scales.max())
         texts, rows, shares = _bags(sample.texts, buckets)
         n_texts, scales = len(sample.texts), scales[buckets]
         if len(rows):
