@@ -47,7 +47,9 @@ def balanced_sample(
     totals = known.groupBy("label").agg(F.count("*").alias("total"))
     # A random share of its class's size is a document's turn, so the classes alternate.
     turn = F.shiftrightunsigned(F.xxhash64("doc"), 11) / 2.0**53 * F.col("total")
-    drawn = lookup_join(known, totals, "label").orderBy(turn, "doc").take(max_rows)
+    # Later turns would never come up, and would only make every task send `max_rows` candidates.
+    early = lookup_join(known, totals, "label").where(turn < 2 * max_rows + 100)
+    drawn = early.orderBy(turn, "doc").take(max_rows)
 
     with materialized(_only(texts, [row.doc for row in drawn]).where("text != ''")) as candidates:
         sizes = dict(candidates.groupBy("doc").agg(F.max(F.octet_length("text"))).take(max_rows))
