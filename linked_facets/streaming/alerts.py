@@ -7,7 +7,7 @@ from linked_facets.catalog import ACTIVITIES
 from linked_facets.operators import validation
 from linked_facets.operators.filters import Range, Term, bool_filter, term_filter
 from linked_facets.operators.frames import cached
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import fits_broadcast, lookup_join
 from linked_facets.sources.release import Release
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.store import StoredTable
@@ -56,8 +56,10 @@ def emit_potent_hits(
             first, last = arrived.selectExpr("min(line_no)", "max(line_no)").first()
             if first is None:
                 return
-            # The batch's size is known now, so a small one filters the assays without a shuffle.
-            named = assays.join(arrived.select("assay_id").distinct(), "assay_id", "left_semi")
+            named = assays
+            if not fits_broadcast(assays):
+                # The batch's size is known now, so a small one filters them without a shuffle.
+                named = assays.join(arrived.select("assay_id").distinct(), "assay_id", "left_semi")
             hits = lookup_join(arrived, named, "assay_id").drop("assay_id")
             emitted = table.read().where(f"line_no >= {first} AND line_no <= {last}")
             table.append(hits.join(emitted.select("line_no"), "line_no", "left_anti"))
