@@ -10,11 +10,12 @@ false. Windows with too few of the benchmark's word pairs to be close to any ite
 embedding; this count is a necessary condition, and loses nothing.
 
 The benchmark is indexed in blocks of bounded size. Each travels with the tasks of one scan of the
-corpus, and only the findings are shuffled.
+corpus, whose findings are stored before the next block is indexed. Only the findings are shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ from linked_facets.llm.arrays import MULTIPLIER, Words, mix, ranges, row_chunks
 from linked_facets.llm.cgk import CgkHash
 from linked_facets.llm.documents import KEY, attach, keyed_texts, without
 from linked_facets.operators.frames import union_all
-from linked_facets.sources.scratch import materialize
+from linked_facets.sources.scratch import materialize, materialize_observed, release
 
 # Walks over long strings rarely stay in step, so a longer item is indexed as equal parts. If the
 # whole is within the edit rate, so is one of its parts.
@@ -77,9 +78,9 @@ def find_leaks(
     list is empty for a clean, empty or null text and for a null id. Items with a null id or text
     match nothing, and repeated rows on either side change no result.
     """
-    found = _findings(docs, benchmark, matching, block_bytes, id, text).groupBy(*KEY)
     leaks = F.sort_array(F.collect_set(F.struct(*_FINDINGS[len(KEY) :]))).alias("leaks")
-    joined, name = attach(docs, materialize(found.agg(leaks)), id, text)
+    with _findings(keyed_texts(docs, id, text), benchmark, matching, block_bytes) as found:
+        joined, name = attach(docs, materialize(found.groupBy(*KEY).agg(leaks)), id, text)
     return joined.withColumn("leaks", F.coalesce(F.col(name)["leaks"], F.array())).drop(name)
 
 
@@ -92,8 +93,8 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing."""
-    found = _findings(docs, benchmark, matching, BLOCK_BYTES, id, text)
-    return without(docs, materialize(found.select(*KEY).distinct()), id, text)
+    with _findings(keyed_texts(docs, id, text), benchmark, matching, BLOCK_BYTES) as found:
+        return without(docs, materialize(found.select(*KEY).distinct()), id, text)
 
 
 def closest_stretch(item: Sequence[Hashable], words: Sequence[Hashable]) -> tuple[int, int, int]:
@@ -116,31 +117,37 @@ def _best_end(item: Sequence[Hashable], words: Sequence[Hashable]) -> tuple[int,
         diagonal = ((equal & rises) + rises ^ rises) | equal | falls
         grows, shrinks = falls | ~(diagonal | rises) & rows, rises & diagonal
         distance += bool(grows & last_row) - bool(shrinks & last_row)
-        rises, falls = (
-            shrinks << 1 | ~(diagonal | grows << 1)
-        ) & rows, grows << 1 & diagonal & rows
+        rises = (shrinks << 1 | ~(diagonal | grows << 1)) & rows
+        falls = grows << 1 & diagonal & rows
         if distance < best[0]:
             best = distance, end
     return best
 
 
+@contextmanager
 def _findings(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int, id: str, text: str
-) -> DataFrame:
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
-    items = items.dropna()
-    n_blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    texts = keyed_texts(docs, id, text).withColumn("text", F.make_valid_utf8("text"))
+    texts: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int
+) -> Iterator[DataFrame]:
+    """A row for each text and item that it holds, stored until the `with` block ends."""
+    given = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
+    # Copies of a row would all fall into one block, however many there are.
+    items, measured = materialize_observed(
+        given.dropna().distinct(), size=F.sum(F.octet_length("text"))
+    )
+    n_blocks = 1 + (measured["size"] or 0) // block_bytes
+    readable = texts.withColumn("text", F.make_valid_utf8("text"))
+    schema = ", ".join(f"{name} bigint" for name in _FINDINGS)
 
     def search(block: int) -> DataFrame:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         index = _Index(table.toArrow(), matching)
-        return texts.mapInArrow(
-            lambda batches: map(index.search, batches),
-            ", ".join(f"{name} bigint" for name in _FINDINGS),
-        )
+        return materialize(readable.mapInArrow(lambda batches: map(index.search, batches), schema))
 
-    return union_all(map(search, range(n_blocks)))
+    found = [search(block) for block in range(n_blocks)]
+    try:
+        yield union_all(found)
+    finally:
+        release(items, *found)
 
 
 class _SizeClass:
@@ -255,9 +262,8 @@ class _Index:
                 item = int(self._first_words.searchsorted(part_start, "right")) - 1
                 low, high = self._first_words[item : item + 2] + (start - part_start)
                 slack = size_class.reach + self._matching.edits(high - low)
-                low, high = max(low - slack, first_words[row]), min(
-                    high + slack, first_words[row + 1]
-                )
+                low = max(low - slack, first_words[row])
+                high = min(high + slack, first_words[row + 1])
                 candidates[row, item].append((int(low), int(high)))
         return candidates
 

@@ -1,3 +1,5 @@
+import gc
+import weakref
 from random import Random
 
 import numpy as np
@@ -5,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linked_facets.llm import jobs
+from linked_facets.llm import decontamination, jobs
 from linked_facets.llm.cgk import CgkHash
 from linked_facets.llm.decontamination import (
     Matching,
@@ -99,9 +101,8 @@ def test_leaks_are_located_whatever_their_case_and_punctuation(spark, as_if_larg
         *ODD_ROWS,
     ]
     items = [(7, ITEM), (7, ITEM), (8, "中国的首都是哪座城市"), (9, "Yes"), (10, None), (11, "")]
-    docs, table = with_clashing_columns(documents(spark, rows)), benchmark(
-        spark, [*items, (None, ITEM)]
-    )
+    docs = with_clashing_columns(documents(spark, rows))
+    table = benchmark(spark, [*items, (None, ITEM)])
 
     found = find_leaks(docs, table).collect()
 
@@ -115,6 +116,25 @@ def test_leaks_are_located_whatever_their_case_and_punctuation(spark, as_if_larg
     assert drop_contaminated(docs, table).count() == len(rows) - 3
 
 
+def test_one_bounded_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    build, held, blocks = decontamination._Index, weakref.WeakSet(), []
+
+    def watched(items, matching):
+        gc.collect()
+        held.add(index := build(items, matching))
+        blocks.append((len(held), len(items)))
+        return index
+
+    monkeypatch.setattr(decontamination, "_Index", watched)
+    items = [(n, prose(Random(n), 10)) for n in range(30)]
+    table = benchmark(spark, items + items[:1] * 100)
+
+    found = find_leaks(documents(spark, items), table, block_bytes=1_000).collect()
+
+    assert all([leak.item_id for leak in row.leaks] == [row.doc_id] for row in found)
+    assert len(blocks) == 3 and all(n_held == 1 and size < 20 for n_held, size in blocks)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
     assert find_leaks(documents(spark, [(1, ITEM)]), benchmark(spark, [])).first().leaks == []
