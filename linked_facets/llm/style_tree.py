@@ -13,11 +13,12 @@ little, and reader comments vary as much as articles do, so importance is also w
 markup says: by tags and class names, by the share of links, and by the extent of the article.
 
 The merged tree is a table of nodes, summed up in each task before the shuffle, so a host may hold
-any share of the pages. It is judged once per layout, the set of nodes that a page uses.
+any share of the pages. It is judged once per layout, the set of nodes that a page uses. If there
+are too many layouts to broadcast, the pages of the most used ones are salted.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -108,18 +109,18 @@ def extract_main_text(
         )
         return pa.array(readings, _READING)
 
+    readings = pages.select(F.struct("*"), F.xxhash64(url, html), read(site, readable))
+    readings = readings.toDF("row", "digest", "page").select("row", "digest", "page.*")
     with materialized(observations) as observed:
         verdicts = materialize(_layouts(observed).select("layout", prune("tree").alias("is_kept")))
+        layouts = observed.where("layout IS NOT NULL")
+        one_per_page = layouts.selectExpr("layout", "explode(sequence(1, pages))")
+        judged = lookup_join(readings, verdicts, "layout", "left", Salting(one_per_page, "digest"))
 
-    page = unused_name(pages)
-    with_blocks = pages.withColumn(page, read(site, readable))
-    verdict = unused_name(with_blocks)
-    same_layout = F.col(page)["layout"] == F.col(verdict)["layout"]
-    joined = with_blocks.join(verdicts.select(F.struct("*").alias(verdict)), same_layout, "left")
-    kept = F.filter(
-        F.col(page)["texts"], lambda _, i: F.col(verdict)["is_kept"][F.col(page)["nodes"][i]]
-    )
-    return joined.withColumn("text", F.array_join(kept, "\n\n")).drop(page, verdict)
+    kept = F.filter("texts", lambda _, i: F.col("is_kept")[F.col("nodes")[i]])
+    name = unused_name(pages)
+    extracted = judged.select("row.*", F.array_join(kept, "\n\n").alias(name))
+    return extracted.withColumn("text", F.col(name)).drop(name)
 
 
 def kept_nodes(tree: list[SiteNode], margin: float, trust_markup: bool = True) -> list[bool]:
@@ -141,11 +142,8 @@ def kept_nodes(tree: list[SiteNode], margin: float, trust_markup: bool = True) -
     for n, node in enumerate(tree[1:], 1):
         containers.append(containers[node.parent] if node.role in (PROSE, TITLE, TEXT) else n)
     # Plain prose is as important as the branch it is in: a heading that every article has stays.
-    scores = {
-        n: min(
-            max(tree[n].importance, branches[containers[n]]) + lift, 1
-        ) * weights[n] for n in texts
-    }
+    importances = {n: max(tree[n].importance, branches[containers[n]]) for n in texts}
+    scores = {n: min(importances[n] + lift, 1) * weights[n] for n in texts}
 
     titles = {n for n in texts if tree[tree[n].parent].role == TITLE and scores[n] >= 1 - margin}
     inside = _article(tree, main, titles)
@@ -199,16 +197,18 @@ def _layout(page: Page) -> int:
 
 
 def _observe(pages: pa.RecordBatch) -> pa.RecordBatch:
-    """Merge some pages: the counts of each node, of each of its features, and the layouts.
+    """Merge some pages: the counts of each node, of each of its features, and of each layout.
 
     A feature is a style or a block. Numbers in short blocks are ignored, as dates and counters are
     part of a template too.
     """
     counts: dict[tuple[int, int | None], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-    layouts = {}
+    layouts, layout_pages = {}, Counter()
     for site, html in zip(pages["site"].to_pylist(), pages["html"].to_pylist()):
         page = Page(html, site)
-        layouts.setdefault(_layout(page), page.nodes)
+        layout = _layout(page)
+        layouts.setdefault(layout, page.nodes)
+        layout_pages[layout] += 1
         used = [(node.id, style, 0, 0) for node in page.nodes for style in node.styles]
         for block in page.blocks:
             text = _NUMBER.sub("0", block.text) if len(block.text) < 200 else block.text
@@ -226,7 +226,7 @@ def _observe(pages: pa.RecordBatch) -> pa.RecordBatch:
     rows = [(*key, *count, None, None) for key, count in counts.items()]
     for layout, nodes in layouts.items():
         described = [(node.id, node.parent, node.role) for node in nodes]
-        rows.append((None,) * (2 + len(_COUNTS)) + (layout, described))
+        rows.append((None, None, layout_pages[layout], None, None, None, layout, described))
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_OBSERVATIONS)))
 
 

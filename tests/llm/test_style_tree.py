@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from linked_facets.llm.dom import Page
 from linked_facets.llm.style_tree import extract_main_text
 from linked_facets.operators.frames import small_table
 from tests.llm.support import assert_clashing_columns_kept, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 # Nothing in this markup tells the template from the article.
 NEUTRAL = """<html><body><div class=k1><h1>The Daily Example</h1></div>
@@ -60,6 +61,20 @@ def test_entropy_alone_finds_the_template(spark, as_if_large, trust_markup):
     assert_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(made)])
 
 
+def test_the_pages_of_one_layout_are_spread_over_tasks_without_their_html(spark, as_if_large):
+    texts = [prose(Random(n), 12) for n in range(600)]
+    rows = [(n, f"//one.example/{n}", f"<p>{text}") for n, text in enumerate(texts)]
+    found = extract_main_text(pages(spark, rows))
+    placed = found.selectExpr("page_id", "text", "spark_partition_id() AS task")
+
+    _, extracted, tasks = zip(*sorted(placed.collect()))
+
+    assert list(extracted) == texts
+    assert max(Counter(tasks).values()) < 0.6 * len(rows)
+    shuffled = re.search(r"Exchange .*_salt.*\n(.*)", physical_plan(placed))[1]
+    assert "texts#" in shuffled and not re.search(r"html#|row#\d+,", shuffled)
+
+
 def test_a_template_is_learned_per_host(spark):
     rows = [
         (n, f"//one.example/{n}", f"<div>Motto</div><div>{'abc'[n] * 9}</div>") for n in range(3)
