@@ -6,10 +6,22 @@ from typing import NamedTuple
 
 import regex
 
+from linked_facets.llm.dates import DATE, read_date
 from linked_facets.llm.names import KIND_OF_GIVEN_NAME, TITLES, UNGENDERED, script_of
 
 # Kinds whose separators are a matter of style: '555-0100' and '555 0100' are the same number.
-COMPACT_KINDS = ("phone", "card", "iban", "ssn")
+COMPACT_KINDS = ("phone", "card", "iban", "ssn", "mac")
+BIRTH_DATE = "birth_date"
+
+# Words for a street: English ones follow its name, German ones end it, and Romance ones precede it.
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd"
+_STREET_ENDING = "straße|strasse|gasse|allee"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
+_STREET_PARTICLE = "de la|del|des|de|du"
+# The parts of an address that say nothing about where it is.
+STREET_WORDS = regex.compile(
+    rf"(?i)(\b(?:{_STREET_AFTER}|{_STREET_BEFORE}|{_STREET_PARTICLE})\b|(?:{_STREET_ENDING})\b)"
+)
 
 
 class Mention(NamedTuple):
@@ -44,6 +56,11 @@ def _is_ssn(digits: str) -> bool:
     return "000" < digits[:3] < "900" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
+def _has_digits_and_letters(value: str) -> bool:
+    """Six pairs of only digits are more likely a date and a time than a hardware address."""
+    return not (value.isdigit() or value.isalpha())
+
+
 def _looks_random(value: str) -> bool:
     """Whether a value is more than a word of the sentence that follows 'password:'."""
     return any(character.isdigit() or character.isupper() for character in value[1:])
@@ -63,6 +80,17 @@ _IPV6 = r"(?i)(?<![\w:])[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}(?![\w:])"
 _SSN = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 _AMERICAN_PHONE = r"(?:\(\d{3}\)[^\w\n]{0,5}|(?<![\w+])\d{3}[ .-])\d{3}[ .-]\d{4}(?!-?\w)"
 _PHONE = r"(?<!\w)\+(?:\d{1,3}[ .-]|[17]|\d\d)\K\(?\d{1,4}\)?(?:[ .-]?\d){6,9}(?!\w)"
+_MAC = r"(?i)(?<![\w:-])[\da-f]{2}([:-])(?:[\da-f]{2}\1){4}[\da-f]{2}(?![:-]?\w)"
+
+_HOUSE = "[1-9][0-9]{0,4}"
+_PLACE = r"\p{Lu}\p{Ll}{1,30}(?:[ -]\p{Lu}\p{Ll}{1,30}){0,2}"
+_ROMANCE_STREET = rf"(?:{_STREET_BEFORE}) (?:(?:{_STREET_PARTICLE}) )?{_PLACE}"
+_STREET = (
+    rf"\b(?:{_HOUSE} {_PLACE} (?:{_STREET_AFTER})"
+    rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_ENDING}) {_HOUSE}"
+    rf"|{_HOUSE},? {_ROMANCE_STREET}"
+    rf"|{_ROMANCE_STREET},? {_HOUSE})\b"
+)
 
 # Kind, pattern and check of the value. Of overlapping matches, the first listed wins.
 _FORMATS: list[tuple[str, regex.Pattern, Callable[[str], bool]]] = [
@@ -73,14 +101,20 @@ _FORMATS: list[tuple[str, regex.Pattern, Callable[[str], bool]]] = [
     ("card", regex.compile(_CARD, regex.ASCII), bool),
     ("ipv4", regex.compile(_IPV4, regex.ASCII), _is_address),
     ("ipv6", regex.compile(_IPV6, regex.ASCII), _is_address),
+    ("mac", regex.compile(_MAC, regex.ASCII), _has_digits_and_letters),
     ("ssn", regex.compile(_SSN, regex.ASCII), _is_ssn),
     ("phone", regex.compile(_AMERICAN_PHONE, regex.ASCII), bool),
     ("phone", regex.compile(_PHONE, regex.ASCII), bool),
+    ("street", regex.compile(_STREET), bool),
 ]
 
 # No format spans lines, and each has one of these in it or just before it.
 _SIGN_OF_FORMAT = regex.compile("[0-9@=:_-]|A[KS]IA")
 
+# What announces a birth date in English, German, French and Spanish.
+_BORN = "born(?: on)?|date of birth|birth ?date|dob|geboren am|née? le|nacid[oa] el"
+_ANNOUNCED_BIRTH = regex.compile(rf"(?ri)\b(?:{_BORN})(?: is| was)?[^\w\n]{{1,4}}")
+
 _TITLE = "|".join(TITLES)
 _GIVEN_NAME = "|".join(name.capitalize() for name in KIND_OF_GIVEN_NAME)
 _NAME = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
@@ -100,11 +134,12 @@ MAY_HOLD_MENTIONS = (
 def find_mentions(text: str) -> list[Mention]:
     """The personal data in a text, in order and without overlaps.
 
-    The kinds are email, phone, card, iban, ssn, ipv4, ipv6, secret, and the parts of personal
-    names. A card number with a wrong check digit counts only beside other personal data.
+    The kinds are email, phone, card, iban, ssn, ipv4, ipv6, mac, secret, street, birth_date, and
+    the parts of personal names. A card number with a wrong check digit counts only beside other
+    personal data.
     """
     taken, mentions = bytearray(len(text)), []
-    for mention in (*_formatted(text), *_names(text)):
+    for mention in (*_formatted(text), *_birth_dates(text), *_names(text)):
         if not any(taken[mention.start : mention.end]):
             taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             mentions.append(mention)
@@ -126,6 +161,14 @@ def _formatted(text: str) -> Iterator[Mention]:
                     yield Mention(*match.span(), kind, value)
 
 
+def _birth_dates(text: str) -> Iterator[Mention]:
+    """A day is a birth date once the text announces it so. Any spelling then refers to it."""
+    dated = [(match.span(), day) for match in DATE.finditer(text) if (day := read_date(match[0]))]
+    # The pattern runs backwards from the start of the date.
+    births = {day for (start, _), day in dated if _ANNOUNCED_BIRTH.match(text, 0, start)}
+    return (Mention(*span, BIRTH_DATE, day.isoformat()) for span, day in dated if day in births)
+
+
 def _names(text: str) -> Iterator[Mention]:
     """People are introduced by a title or a known given name. Any part then refers to them."""
     kinds: dict[str, str] = {}

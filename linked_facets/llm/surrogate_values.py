@@ -1,13 +1,25 @@
 """Making up a stand-in for one piece of personal data, from a secret key."""
 
 import hmac
+import re
 import string
 import unicodedata
+from collections.abc import Sequence
+from datetime import date
 from random import Random
 
-from linked_facets.llm.names import script_of
-from linked_facets.llm.personal_data import COMPACT_KINDS, iban_remainder, luhn_remainder
-
+from linked_facets.llm.dates import days_of_year, spell_like
+from linked_facets.llm.names import FEMALE, MALE, script_of
+from linked_facets.llm.personal_data import (
+    BIRTH_DATE,
+    COMPACT_KINDS,
+    STREET_WORDS,
+    iban_remainder,
+    luhn_remainder,
+)
+
+# A large corpus holds every common value of these kinds, so they are exchanged among themselves.
+EXCHANGED_KINDS = (FEMALE, MALE, BIRTH_DATE)
 # After this many collisions a format counts as crowded, and each further attempt widens it.
 ATTEMPTS_IN_FORMAT = 8
 _OCTETS = {1: range(1, 10), 2: range(11, 100), 3: range(128, 224)}
@@ -18,10 +30,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
     It depends on nothing but the arguments, and can't be linked to the value without the key.
     """
-    script = script_of(value)
-    if not attempt and script and value in (known := script.given_names.get(kind, ())):
-        # The known names of one gender and script form a secret ring, so no two get the same.
-        ring = sorted(known, key=lambda name: _digest(key, "ring", name))
+    if not attempt and value in (peers := _peers(kind, value)):
+        # Peers form a secret ring, so no two get the same.
+        ring = sorted(peers, key=lambda peer: _digest(key, "ring", peer))
         return ring[ring.index(value) - 1]
 
     random, growth = Random(_digest(key, kind, value, attempt)), attempt - ATTEMPTS_IN_FORMAT + 1
@@ -33,19 +44,29 @@ def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 def render(surrogate: str, kind: str, original: str) -> str:
     """Write a surrogate with the separators and the capitals of the mention that it replaces."""
     if kind in COMPACT_KINDS:
-        characters = iter(surrogate.upper())
+        characters = iter(surrogate if original.islower() else surrogate.upper())
         filled = "".join(next(characters) if old.isalnum() else old for old in original)
         return filled + "".join(characters)
     if kind == "secret":
         return surrogate
+    if kind == BIRTH_DATE:
+        return spell_like(date.fromisoformat(surrogate), original)
     if original.isupper():
         return surrogate.upper()
-    if kind in ("email", "ipv4", "ipv6"):
+    if kind in ("email", "ipv4", "ipv6", "street"):
         pairs = zip(surrogate, original.ljust(len(surrogate)))
         return "".join(new.upper() if old.isupper() else new for new, old in pairs)
     return surrogate.title()
 
 
+def _peers(kind: str, value: str) -> Sequence[str]:
+    """The days of a birth date's year, or the known names of a name's gender and script."""
+    if kind == BIRTH_DATE:
+        return [day.isoformat() for day in days_of_year(date.fromisoformat(value).year)]
+    script = script_of(value)
+    return script.given_names.get(kind, ()) if script else ()
+
+
 def _digest(key: bytes, *parts: object) -> bytes:
     return hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256")
 
@@ -79,11 +100,30 @@ def _draw(key: bytes, kind: str, value: str, random: Random, growth: int) -> str
         case "ipv4" | "ipv6":
             shape = ":".join(["0000"] * 8) if growth else value
             return "".join(old if old == ":" else f"{random.randrange(1, 16):x}" for old in shape)
+        case "mac":
+            return random.randbytes(6).hex()
         case "secret":
             return _same_shape(value, random) + digits(0)
+        case "street":
+            return _street(value, random, growth)
+        case "birth_date":
+            year = max(date.fromisoformat(value).year - growth, date.min.year)
+            return random.choice(days_of_year(year)).isoformat()
     return "-".join(_name(kind, part, random, growth) for part in value.split("-"))
 
 
+def _street(address: str, random: Random, growth: int) -> str:
+    """Another house number and name around the same words for a street."""
+    parts = STREET_WORDS.split(address)
+    parts[::2] = [_same_shape(part, random) for part in parts[::2]]
+
+    def house(old: re.Match) -> str:
+        lowest = 10 ** (len(old[0]) + growth - 1)
+        return str(random.randrange(lowest, 10 * lowest))
+
+    return re.sub("[0-9]+", house, "".join(parts))
+
+
 def _name(kind: str, name: str, random: Random, growth: int) -> str:
     """A made-up name of about the same length in the same script, with an ending for its gender."""
     if (script := script_of(name)) is None:

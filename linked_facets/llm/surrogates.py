@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linked_facets.llm.documents import unused_name
-from linked_facets.llm.names import FEMALE, MALE
 from linked_facets.llm.personal_data import MAY_HOLD_MENTIONS, Mention, find_mentions
-from linked_facets.llm.surrogate_values import propose, render
+from linked_facets.llm.surrogate_values import EXCHANGED_KINDS, propose, render
 from linked_facets.operators.frames import union_all
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import materialize, materialize_observed, materialized, release
@@ -36,7 +35,7 @@ def replace_personal_data(
     A surrogate keeps the kind, format, check digits, script and, for names, the gender of what it
     replaces. Mentions of one entity get the same surrogate however they are spelled, and different
     entities get different ones. No surrogate is another entity of the corpus, except that common
-    given names are exchanged among themselves.
+    given names are exchanged among themselves, as are the birth dates of one year.
 
     A replacement has the `kind` and the `start` and exclusive `end` of the surrogate in code points
     of the new text. A null, empty or clean text stays as it is, with an empty list. Rows with a
@@ -84,7 +83,7 @@ def replace_personal_data(
 def _exceptions(mentioned: DataFrame, key: bytes) -> DataFrame:
     """For each `row` that needs it, the entities that were `redrawn`, with their last `attempt`."""
     entities = materialize(mentioned.select(*_ENTITY).distinct())
-    originals = entities.where(~F.col("kind").isin(FEMALE, MALE))
+    originals = entities.where(~F.col("kind").isin(*EXCHANGED_KINDS))
     taken, pending, draws = originals.selectExpr("value AS surrogate"), entities, []
     while True:
         drawn = materialize(pending.withColumn("surrogate", _proposal(key, len(draws))))

@@ -1,12 +1,16 @@
 """All names, numbers, addresses and credentials in this file are made up."""
 
 import re
+from datetime import date
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from linked_facets.llm import jobs
+from linked_facets.llm.dates import days_of_year, read_date, spell_like
 from linked_facets.llm.names import FEMALE, KIND_OF_GIVEN_NAME, MALE, script_of
-from linked_facets.llm.personal_data import find_mentions, luhn_remainder
+from linked_facets.llm.personal_data import BIRTH_DATE, find_mentions, luhn_remainder
 from linked_facets.llm.surrogate_values import propose, render
 from linked_facets.llm.surrogates import replace_personal_data
 from tests.llm.support import (
@@ -29,6 +33,12 @@ EXAMPLES = [
     ("ssn", "", "078-05-1120", ""),
     ("ipv4", "from ", "203.0.113.57", "."),
     ("ipv6", "", "2001:db8::8a2e:370", " "),
+    ("mac", "ether ", "00:00:5e:00:53:af", ": up"),
+    ("mac", "", "00-00-5E-00-53-AF", ""),
+    ("street", "Send it to ", "4821 Upper Quenzel Street", ", floor 2"),
+    ("street", "in der ", "Odrikstraße 17", "."),
+    ("street", "au ", "12, rue de la Tarvine", ""),
+    ("street", "en la ", "Calle Ylvana 230", ""),
     ("secret", "AKIA", "IOSFODNN7EXAMPLE", ""),
     ("secret", 'token = "', "0123456789abcdef0123", '"'),
 ]
@@ -60,6 +70,7 @@ def test_a_surrogate_is_a_valid_value_of_the_same_kind_and_shape(kind, before, v
         "Version 2.0 of 2021-03-04 at 12:30:45, build 1.2.3.4.5, costs 1,234.56 or 999.1.1.1",
         "Order 4111111111111112 has no valid check digit, and 127.0.0.1 is nobody.",
         "The secret: patience. Anna. The Apache License. See @handle.",
+        "Logged 21-03-04-12-30-45. Stubborn 1985-03-04, born 1985-02-30, and 3 miles of Road.",
     ],
 )
 def test_look_alikes_are_left_alone(text):
@@ -74,6 +85,35 @@ def test_known_given_names_are_exchanged_within_gender_and_script():
         assert KIND_OF_GIVEN_NAME[new] == KIND_OF_GIVEN_NAME[name]
 
 
+@given(st.dates(min_value=date(1000, 1, 1)))
+def test_a_date_is_written_as_its_model_and_read_back(day):
+    spellings = {
+        "1985-03-04": day.isoformat(),
+        "04.03.1985": f"{day:%d.%m.%Y}",
+        "3/4/1985": f"{day.month}/{day.day}/{day.year}",
+        "14 March 1985": f"{day.day} {day:%B %Y}",
+        "Mar 4, 1985": f"{day:%b} {day.day}, {day.year}",
+    }
+    for model, expected in spellings.items():
+        assert spell_like(day, model) == expected and read_date(expected) == day
+
+
+def test_a_whole_year_of_birth_dates_is_exchanged_within_that_year(spark):
+    days = [day.isoformat() for day in days_of_year(1984)]
+    rows = [(n, f"Date of birth: {day}") for n, day in enumerate(days)]
+    found = replace_personal_data(documents(spark, rows), KEY).sort("doc_id").collect()
+    drawn = [surrogate for row in found for surrogate in surrogates(row)]
+    assert sorted(drawn) == days and not any(map(str.__eq__, drawn, days))
+
+
+def test_an_announced_birth_date_is_replaced_in_every_spelling(spark):
+    text = "Born on 4 March 1985, hired 2011-05-06. The form says 04.03.1985."
+    row = replace_personal_data(documents(spark, [(1, text)]), KEY).first()
+    day = date.fromisoformat(propose(KEY, BIRTH_DATE, "1985-03-04"))
+    expected = f"Born on {day.day} {day:%B} 1985, hired 2011-05-06. The form says {day:%d.%m}.1985."
+    assert row.text == expected != text
+
+
 def test_mentions_of_one_entity_agree_across_spellings_and_documents(spark):
     rows = [
         (1, "Maria Quenzel met Mr. Odrik. QUENZEL left; Maria's card is 4111-1111-1111-1111."),
