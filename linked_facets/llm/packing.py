@@ -63,9 +63,9 @@ def pack_documents(
     starts = f"posexplode({cuts}) AS (piece, token_start)"
     length = f"least(size - token_start, {capacity:d}) AS n_tokens"
     pieces, n_pieces = materialize_counted(
-        sized.selectExpr("*", starts).selectExpr(
-            "doc", "piece", "token_start", length, "source", "cluster"
-        )
+        _numbered_copies(sized)
+        .selectExpr("*", starts)
+        .selectExpr("doc", "piece", "token_start", length, "source", "cluster", "copy")
     )
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -78,9 +78,10 @@ def pack_documents(
         return shard.append_column("bin_offset", pa.array(offsets, mask=is_empty))
 
     n_shards = max(-(-n_pieces // shard_size), 1)
-    shards = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)))
-    schema = pieces.selectExpr("*", "bigint(NULL) AS bin_id", "bigint(NULL) AS bin_offset").schema
-    return shards.groupBy("shard").applyInArrow(pack, schema).withColumnRenamed("doc", id)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)))
+    placed = pieces.selectExpr("*", "bigint(NULL) AS bin_id", "bigint(NULL) AS bin_offset")
+    shards = dealt.drop("copy").groupBy("shard")
+    return shards.applyInArrow(pack, placed.drop("copy").schema).withColumnRenamed("doc", id)
 
 
 def packed_sequences(
@@ -123,6 +124,15 @@ def best_fit(
     return places
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a number, `copy`, or they would all be dealt into one shard."""
+    counted = rows.groupBy(*rows.columns).count()
+    # Two steps keep the arrays short, however often a row comes.
+    runs = counted.selectExpr("*", f"explode(sequence(0, count - 1, {SHARD_SIZE})) AS low")
+    numbers = f"explode(sequence(low, least(low + {SHARD_SIZE}, count) - 1)) AS copy"
+    return runs.selectExpr(*rows.columns, numbers)
+
+
 def _bits(values: Sequence[Hashable]) -> list[int]:
     """A bit for each value that occurs twice or more, since no other can cause a conflict."""
     shared = [value for value, n in Counter(values).items() if n > 1 and value is not None]

@@ -1,5 +1,5 @@
 import base64
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -64,6 +64,13 @@ def test_a_hot_source_and_cluster_are_kept_apart_and_shards_cost_few_bins(spark)
     assert again.exceptAll(placed).isEmpty()
 
 
+def test_a_row_that_comes_very_often_fills_no_single_shard(spark):
+    docs = spark.range(25_000).selectExpr("bigint(NULL) AS doc_id", "10 AS n", "1 AS twin")
+    placed = pack_documents(docs, 100, source=None, size="n", cluster="twin", shard_size=1_000)
+    shards = Counter(row.bin_id >> 32 for row in placed.collect())
+    assert shards.total() == 25_000 and max(shards.values()) < 1_200
+
+
 def test_the_sequences_give_every_document_back(spark, vocabulary):
     random = Random(0)
     docs = documents(spark, [(n, prose(random, random.randint(1, 30))) for n in range(60)])
@@ -88,9 +95,8 @@ def test_counting_by_words_equals_encoding(spark, vocabulary):
 
 
 def test_odd_rows(spark, vocabulary):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn(
-        "source", F.lit(None).cast("string")
-    )
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    docs = docs.withColumn("source", F.lit(None).cast("string"))
     placed = pack_documents(docs, vocabulary=vocabulary).collect()
     assert len(placed) == len(ODD_ROWS)
     assert [row.n_tokens for row in placed if row.bin_id is None] == [0, 0, 0]
