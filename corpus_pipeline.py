@@ -83,6 +83,5 @@ if __name__ == "__main__":
     parser.add_argument("corpus", help="the folder with the documents and the benchmark")
     parser.add_argument("output", help="a new folder for the packing plan")
     options = parser.parse_args()
-    run(
-        session_builder("corpus pipeline").getOrCreate(), options.corpus
-    ).write.parquet(options.output)
+    session = session_builder("corpus pipeline").getOrCreate()
+    run(session, options.corpus).write.parquet(options.output)
