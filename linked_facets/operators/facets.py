@@ -58,6 +58,28 @@ def nested_facet(df: DataFrame, outer: str, inner: str, sizes: tuple[int, int])
     return top_per_group(counts, [outer], [F.desc("n"), inner], sizes[1])
 
 
+def linked_heatmap(xs: DataFrame, ys: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """`heatmap` for fields that come as two tables of distinct (document key, value) rows.
+
+    Both are cut to their top values first, so no document has more rows than the chart has cells.
+    """
+    (key, x), (_, y) = xs.columns, ys.columns
+    on_x, on_y = (
+        _within(values, terms_facet(values, axis, size).select(axis), axis)
+        for values, axis, size in zip((xs, ys), (x, y), sizes)
+    )
+    return _count(on_x.join(on_y, key), x, y)
+
+
+def linked_nested_facet(outers: DataFrame, inners: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """`nested_facet` for fields that come as two tables of distinct (document key, value) rows."""
+    (key, outer), (_, inner) = outers.columns, inners.columns
+    parents = terms_facet(outers, outer, sizes[0]).selectExpr(f"`{outer}`", "n AS outer_n")
+    pairs = lookup_join(one_row_per_value(inners, inner), _within(outers, parents, outer), key)
+    counts = _count(pairs, outer, inner, "outer_n")
+    return top_per_group(counts, [outer], [F.desc("n"), inner], sizes[1])
+
+
 def percent_facet(df: DataFrame, groups: Sequence[str], series: str) -> DataFrame:
     """For each bar, given by `groups`, every series value with its `n` and `share` of the bar."""
     rows = df.select(*groups, series)

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linked_facets.catalog import MOLECULES
 from linked_facets.operators import facets, sketches
 from linked_facets.operators.denormalize import inner_lookup
 from linked_facets.operators.frames import spread, union_all
 from linked_facets.operators.mapping import year_to_date
-from linked_facets.plans.published import open_tables, view_of
+from linked_facets.plans.published import molecule_field, open_tables
 from linked_facets.sources.release import Source
 from linked_facets.sources.warehouse import Warehouse
 
@@ -46,8 +45,9 @@ def target_organism_heatmap(spark: SparkSession, source: Source | Warehouse) ->
 
 def molecule_indication_heatmap(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Count molecules per top molecule type and top indication; one may count in several cells."""
-    molecules = view_of(open_tables(spark, source), MOLECULES, ["molecule_type", "efo_term"])
-    return facets.heatmap(molecules, "molecule_type", "efo_term", (TYPE_AXIS_SIZE, FACET_SIZE))
+    tables = open_tables(spark, source)
+    types, indications = (molecule_field(tables, field) for field in ("molecule_type", "efo_term"))
+    return facets.linked_heatmap(types, indications, (TYPE_AXIS_SIZE, FACET_SIZE))
 
 
 def phase_indication_donut(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
@@ -142,5 +142,6 @@ def approx_word_cloud(
 
 
 def _indication_donut(spark: SparkSession, source: Source | Warehouse, ring: str) -> DataFrame:
-    molecules = view_of(open_tables(spark, source), MOLECULES, [ring, "efo_term"])
-    return facets.nested_facet(molecules, ring, "efo_term", DONUT_SIZES)
+    tables = open_tables(spark, source)
+    rings, indications = (molecule_field(tables, field) for field in (ring, "efo_term"))
+    return facets.linked_nested_facet(rings, indications, DONUT_SIZES)

@@ -114,6 +114,19 @@ def molecules_view(tables: Tables, fields: Iterable[str] = MOLECULES.names) -> D
     return project(join_children(molecules, children, "molregno"), *wanted)
 
 
+def molecule_values(tables: Tables, field: str) -> DataFrame:
+    """`molregno` and one field. Indications and sources come as distinct rows, not as lists."""
+    if field == "efo_term":
+        children = tables["drug_indication"]
+    elif field == "src_short_name":
+        children = records_with_sources(tables)
+    else:
+        return molecules_view(tables, [field])
+    values = project(children, "molregno", field).dropna()
+    known = tables["molecule_dictionary"].select("molregno")
+    return lookup_join(values.distinct(), known, "molregno", "left_semi", Salting(values, field))
+
+
 def papers_view(tables: Tables, fields: Iterable[str] = PAPERS.names) -> DataFrame:
     """Every paper, patent, book and deposited data set."""
     return project(tables["docs"], *PAPERS.only(fields).names)

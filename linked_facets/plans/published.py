@@ -13,7 +13,7 @@ from linked_facets.catalog import (
     TARGETS,
 )
 from linked_facets.operators.selection import Collections
-from linked_facets.plans.entities import DerivedCollections, extract
+from linked_facets.plans.entities import DerivedCollections, extract, molecule_values
 from linked_facets.schema import CollectionSpec, FieldType
 from linked_facets.sources.release import Release, Source, open_release
 from linked_facets.sources.warehouse import Warehouse
@@ -78,3 +78,10 @@ def view_of(tables: Explored, spec: CollectionSpec, fields: Sequence[str]) -> Da
     if isinstance(tables, PublishedTables):
         return tables.warehouse.documents(spec, fields)
     return extract(tables, spec.only(fields))
+
+
+def molecule_field(tables: Explored, field: str) -> DataFrame:
+    """`molregno` and a field to chart. A release's child rows are not gathered into lists first."""
+    if isinstance(tables, PublishedTables):
+        return tables.warehouse.documents(MOLECULES, [field])
+    return molecule_values(tables, field)

@@ -13,6 +13,7 @@ from linked_facets.operators import facets, quantiles
 from linked_facets.operators.filters import Exists, Range, Term, bool_filter
 from linked_facets.operators.frames import small_table
 from linked_facets.operators.relations import audit_relations, related_counts, related_filter
+from linked_facets.plans import charts
 from linked_facets.plans.dashboards import dashboard, stack_panels
 from linked_facets.plans.entities import DerivedCollections
 from linked_facets.plans.navigation import molecules_with_potent_activity
@@ -104,6 +105,28 @@ def test_a_document_counts_once_in_each_of_its_buckets(spark):
     )
 
 
+def test_fields_given_as_rows_are_charted_like_lists(spark):
+    phases = small_table(spark, [(1, 4), (2, 4), (3, 3), (4, None)], "id bigint, phase bigint")
+    pairs = [(1, "x"), (1, "y"), (3, "y"), (4, "x"), (4, None), (5, "x")]
+    terms = small_table(spark, pairs, "id bigint, term string")
+    assert_rows(facets.linked_heatmap(phases, terms, (5, 1)), [(4, "x", 1)])
+    assert_rows(
+        facets.linked_nested_facet(phases, terms, (1, 5)), [(4, "x", 2, 1, 1), (4, "y", 2, 1, 2)]
+    )
+
+
+@pytest.mark.parametrize(
+    "chart",
+    [
+        charts.molecule_indication_heatmap,
+        charts.phase_indication_donut,
+        charts.source_indication_donut,
+    ],
+)
+def test_a_chart_gathers_no_list_per_molecule(spark, odd_release, chart):
+    assert "collect_" not in physical_plan(chart(spark, odd_release))
+
+
 def test_a_word_cloud_counts_documents(spark):
     frame = small_table(spark, [("cell cell",), ("The cell line",), (None,)], "text string")
     assert_rows(facets.word_cloud(frame, "text", 9), [("cell", 2, 1), ("line", 1, 2)])
