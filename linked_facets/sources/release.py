@@ -44,9 +44,9 @@ class Release:
 
     def delivered_tables(self) -> dict[str, DataFrame]:
         """All tables as they lie in the files. Fails if any table or column is missing."""
-        return self._dump if self.format == "sqlite" else {
-            name: self[name] for name in SOURCE_TABLES
-        }
+        if self.format == "sqlite":
+            return self._dump
+        return {name: self[name] for name in SOURCE_TABLES}
 
     def _open(self, table: str) -> DataFrame:
         if self.format == "sqlite":

@@ -226,9 +226,8 @@ class StoredTable:
 
     def _in_buckets(self, content: dict) -> dict:
         cores = self.spark.sparkContext.defaultParallelism
-        n_buckets, part = max(
-            sum(content["rows"]) // ROWS_PER_BUCKET, cores
-        ), self.folder.new_part()
+        n_buckets = max(sum(content["rows"]) // ROWS_PER_BUCKET, cores)
+        part = self.folder.new_part()
         write_buckets(self._read(content), self.folder.path(part), content["key"], n_buckets)
         rows = self._scan(_schema(content), [part]).count()
         return content | {"parts": [part], "rows": [rows], "buckets": n_buckets}
