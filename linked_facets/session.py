@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds classes of its own, so compiling a plan needn't look any up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job generates more classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
