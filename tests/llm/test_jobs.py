@@ -1,40 +1,29 @@
 """What holds for all corpus jobs: their plans, their command line, and their recovery."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from linked_facets.llm import jobs
 from linked_facets.llm.__main__ import main
 from tests.support import UNSCALABLE_STEPS, physical_plan, rows
 
 
-@contextmanager
-def losing_shuffle_outputs(spark) -> Iterator[set[int]]:
-    """Make Spark forget its shuffle outputs, as if their executor died, until a stage fails.
+def computed_despite_a_loss(df: DataFrame, repeated: list[int]) -> DataFrame:
+    """Run all but the last stage, forget their outputs as if their executor died, and then finish.
 
-    Yields the stages that had to be repeated.
+    The shuffles that Spark had to write again are added to `repeated`.
     """
-    environment, status = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
-    done, seen, repeated = threading.Event(), set(), set()
+    spark, context = df.sparkSession, df.sparkSession.sparkContext._jsc.sc()
+    tracker, first = context.env().mapOutputTracker(), context.newShuffleId()
+    df._jdf.queryExecution().executedPlan().execute()
+    shuffles = range(first, context.newShuffleId())
 
-    def forget() -> None:
-        while not repeated and not done.wait(0.01):
-            active = set(status.getActiveStageIds())
-            stages = filter(None, map(status.getStageInfo, seen | active))
-            repeated.update(s.stageId for s in stages if s.currentAttemptId or s.numFailedTasks)
-            if not active and not repeated:
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            seen.update(active)
+    tracker.removeOutputsOnExecutor(context.env().executorId())
+    assert not any(map(tracker.getNumAvailableOutputs, shuffles))
 
-    (thread := threading.Thread(target=forget)).start()
-    try:
-        yield repeated
-    finally:
-        done.set()
-        thread.join()
+    computed = df._jdf.collectAsList()
+    repeated.extend(filter(tracker.getNumAvailableOutputs, shuffles))
+    return DataFrame(spark._jsparkSession.createDataFrame(computed, df._jdf.schema()), spark)
 
 
 @pytest.mark.parametrize(
@@ -45,9 +34,13 @@ def losing_shuffle_outputs(spark) -> Iterator[set[int]]:
         jobs.page_main_texts,
         jobs.documents_without_repeated_lines,
         jobs.repeated_span_report,
+        jobs.benchmark_leaks,
+        jobs.packing_plan,
     ],
 )
-def test_plans_scale_and_lost_shuffles_change_no_result(spark, small_release, written_plans, job):
+def test_plans_scale_and_lost_shuffles_change_no_result(
+    spark, small_release, written_plans, monkeypatch, job
+):
     result = job(spark, small_release)
     undisturbed = rows(result)
     plans = "".join([*written_plans, physical_plan(result)])
@@ -55,8 +48,13 @@ def test_plans_scale_and_lost_shuffles_change_no_result(spark, small_release, wr
     if job is jobs.documents_without_repeated_lines:
         assert "Python" not in plans and "Arrow" not in plans
 
-    with losing_shuffle_outputs(spark) as repeated:
-        assert rows(job(spark, small_release)) == undisturbed
+    repeated, write = [], DataFrameWriter.parquet
+
+    def disturbed(writer, *given, **options):
+        write(computed_despite_a_loss(writer._df, repeated).write, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", disturbed)
+    assert rows(computed_despite_a_loss(job(spark, small_release), repeated)) == undisturbed
     assert repeated
 
 
