@@ -33,12 +33,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that had nothing else.
+    """Delete later copies of lines, lone or in runs, and drop the documents that had nothing else.
 
     `n_chars` follows a changed text. Other rows, also null and empty ones, pass unchanged.
     """
     runs = unused_name(docs, "removed_runs")
-    cleaned = remove_repeated_line_runs(docs, min_lines=2, runs=runs)
+    cleaned = remove_repeated_line_runs(docs, min_lines=1, runs=runs)
     is_changed = F.size(runs) > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     kept = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))

@@ -72,8 +72,8 @@ def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, corpus: str) -> DataFrame:
-    """Delete from every document the runs of two or more lines that came before."""
-    cleaned = remove_repeated_line_runs(read_table(spark, corpus, "documents"), min_lines=2)
+    """Delete from every document the lines and runs of lines that came before."""
+    cleaned = remove_repeated_line_runs(read_table(spark, corpus, "documents"), min_lines=1)
     return cleaned.selectExpr("doc_id", "text", "size(removed_runs) AS n_runs", "removed_runs")
 
 

@@ -55,6 +55,14 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(row.doc_id or 0 for row in pieces if row.piece == 0) == kept[-1]
 
 
+def test_a_lone_repeated_line_is_removed(spark):
+    line = prose(Random(0), 120)
+    texts = [f"a\n{line}\nb", f"c\n{line}\nd", line]
+    rows = [(n, text, "made-up", "web", len(text)) for n, text in enumerate(texts)]
+    kept = corpus_pipeline.remove_repeated_lines(spark, small_table(spark, rows, COLUMNS), "")
+    assert sorted(kept.collect()) == [rows[0], (1, "c\nd", "made-up", "web", 3)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])
 def test_a_corpus_with_nothing_to_keep(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect() == []

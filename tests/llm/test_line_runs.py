@@ -11,6 +11,7 @@ from tests.llm.support import (
     ODD_ROWS,
     assert_clashing_columns_kept,
     documents,
+    prose,
     with_clashing_columns,
 )
 from tests.support import assert_rows
@@ -103,8 +104,23 @@ def test_an_empty_table(spark):
     assert remove_repeated_line_runs(documents(spark, [])).collect() == []
 
 
+def test_the_job_removes_a_lone_repeated_line(spark, tmp_path):
+    line = prose(Random(0), 120)
+    rows = [(1, f"a\n{line}\nb"), (2, f"c\n{line}\nd"), (3, line), (4, "e\nb\nf")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(
+        jobs.documents_without_repeated_lines(spark, str(tmp_path)),
+        [
+            (*rows[0], 0, []),
+            (2, "c\nd", 1, [(1, 1, 1, 1)]),
+            (3, "", 1, [(0, 0, 1, 1)]),
+            (4, "e\nf", 1, [(1, 1, 1, 2)]),
+        ],
+    )
+
+
 def test_the_job_on_the_sample_corpus(spark, small_release):
     table = spark.read.parquet(f"{small_release}/documents.parquet").select("doc_id", "text")
-    kept = plain_removal(list(map(tuple, table.collect())), 2)
+    kept = plain_removal(list(map(tuple, table.collect())), 1)
     found = jobs.documents_without_repeated_lines(spark, small_release).select("doc_id", "text")
     assert_rows(found, [(doc_id, "\n".join(lines)) for (doc_id, _), lines in kept.items()])
