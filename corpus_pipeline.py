@@ -51,7 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the texts that hold a benchmark item or a passage of one. Null and empty ones stay."""
     return drop_contaminated(spread(docs, "doc_id"), read_table(spark, sf_dir, "benchmark"))
 
 

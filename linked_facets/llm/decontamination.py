@@ -2,21 +2,22 @@
 
 Texts are compared as sequences of lower-cased words, so case, spacing and punctuation don't count.
 An item has leaked into a document if some stretch of it is within `max_edit_rate` times the item's
-length in word edits.
+length in word edits. It has also leaked if the same is true of one of its passages, which are all
+its runs of `passage_words` words: a quote may be partial, or have lost lines to deduplication.
 
-Every word of a document starts a window of each item size. Windows are embedded and hashed
-(`cgk.py`), and an item with an equal key is checked by its exact edit distance, so no finding is
-false. Windows with too few of the benchmark's word pairs to be close to any item skip the
-embedding; this count is a necessary condition, and loses nothing.
+Every word of a document starts a window of each item size and of the passage size. Windows are
+embedded and hashed (`cgk.py`), and an item or passage with an equal key is checked by its exact
+edit distance, so no finding is false. Windows with too few of the benchmark's word pairs to be
+close to any of them skip the embedding; this count is a necessary condition, and loses nothing.
 
 The benchmark is indexed in blocks of bounded size. Each travels with the tasks of one scan of the
 corpus, whose findings are stored before the next block is indexed. Only the findings are shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ BLOCK_BYTES = 2 << 20
 CHUNK_BYTES = 1 << 19
 EMBEDDED_SYMBOLS = 1 << 21
 _FINDINGS = (*KEY, "item_id", "distance", "start", "end")
+# The size classes of whole items share the bits below this one.
+_PASSAGE_BIT = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,17 +48,21 @@ class Matching:
     Attributes:
         max_edit_rate: Words inserted, deleted or replaced, as a share of the item's words.
         recall: The share of leaks at the largest allowed distance that is to be found. It is higher
-            for closer ones, and unchanged items are always found.
+            for closer ones, and unchanged items and passages are always found.
         min_words: Shorter items are ignored, since they would occur by chance.
+        passage_words: This many consecutive words of a longer item are a leak on their own.
     """
 
     max_edit_rate: float = 0.2
     recall: float = 0.95
     min_words: int = 5
+    passage_words: int = 13
 
     def __post_init__(self):
         if not (0 <= self.max_edit_rate <= 0.3 and 0 < self.recall < 1 and self.min_words >= 2):
             raise ValueError("need an edit rate up to 0.3, a recall below 1 and at least two words")
+        if self.passage_words < 2:
+            raise ValueError("a passage has at least two words")
 
     def edits(self, n_words: int) -> int:
         """The largest allowed distance from an item of this length."""
@@ -74,9 +81,12 @@ def find_leaks(
     """Add `leaks`: the items of `benchmark` (integer `item_id`, `text`) that each document holds.
 
     A leak has `item_id`, the word edit `distance`, and the `start` and exclusive `end` in code
-    points of the closest stretch, the first of equally close ones. Leaks are in order of item. The
-    list is empty for a clean, empty or null text and for a null id. Items with a null id or text
-    match nothing, and repeated rows on either side change no result.
+    points of the closest stretch, the first of equally close ones. Where only passages have leaked,
+    the stretch is the closest within them. The distance is still that of the whole item, so it
+    counts the missing words too.
+
+    Leaks are in order of item. The list is empty for a clean, empty or null text and for a null id.
+    Items with a null id or text match nothing, and repeated rows on either side change no result.
     """
     leaks = F.sort_array(F.collect_set(F.struct(*_FINDINGS[len(KEY) :]))).alias("leaks")
     with _findings(keyed_texts(docs, id, text), benchmark, matching, block_bytes) as found:
@@ -178,14 +188,14 @@ class _SizeClass:
 
     def collisions(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        """The start of a window and that of an indexed part, wherever they share a key."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the starts of windows and of indexed parts, wherever they share a key."""
         for at, keys in self._keys(symbols, starts, ends):
             low = np.searchsorted(self._sorted_keys, keys)
             _, window = hits = np.nonzero(self._sorted_keys.take(low, mode="clip") == keys)
             counts = np.searchsorted(self._sorted_keys, keys[hits], "right") - low[hits]
             pairs = np.repeat(at[window], counts) << 32 | self._owners[ranges(low[hits], counts)]
-            yield from (divmod(pair, 1 << 32) for pair in np.unique(pairs).tolist())
+            yield np.divmod(np.unique(pairs), 1 << 32)
 
     def _keys(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
@@ -196,6 +206,19 @@ class _SizeClass:
             yield starts[part], self.hash.keys(symbols, starts[part], ends[part])
 
 
+@dataclass
+class _Candidate:
+    """Where a text may hold an item, in numbers of words.
+
+    Attributes:
+        stretches: The bounds within which the whole item could stand.
+        passages: The start of a passage in the benchmark, and the bounds within which it could.
+    """
+
+    stretches: list[tuple[int, int]] = field(default_factory=list)
+    passages: list[tuple[int, int, int]] = field(default_factory=list)
+
+
 class _Index:
     """One block of the benchmark, ready to be searched for."""
 
@@ -204,7 +227,8 @@ class _Index:
         self._ids = items["item_id"].to_pylist()
         self._words = Words.of(items["text"].combine_chunks())
         self._first_words = self._words.first_words()
-        symbols, sizes = self._words.hashes(), np.diff(self._first_words)
+        self._symbols = symbols = self._words.hashes()
+        sizes = np.diff(self._first_words)
 
         n_parts = -(-sizes // MAX_WINDOW_WORDS) * (sizes >= matching.min_words)
         item, part = np.repeat(np.arange(len(sizes)), n_parts), ranges(0, n_parts)
@@ -215,15 +239,24 @@ class _Index:
         # Lengths within a tenth of each other share a window size.
         grades = (np.log(ends - starts) / np.log(1.1)).astype(int)
 
+        members = [
+            (1 << grade % 16, starts[grades == grade], (ends - starts)[grades == grade])
+            for grade in np.unique(grades).tolist()
+        ]
+        if len(passages := self._passage_starts(sizes)):
+            members.append((_PASSAGE_BIT, passages, np.full_like(passages, matching.passage_words)))
+
+        # However a passage is edited, runs of this many words stay whole.
+        self._run_words = matching.passage_words // (matching.edits(matching.passage_words) + 1)
+        run_starts = np.arange(len(symbols) - self._run_words + 1)
+        self._runs = np.unique(self._run_hashes(symbols, run_starts))
+
         self._slot_bits = (8 * len(symbols) + 1024).bit_length()
-        self._classes_of_pair = np.zeros(1 << self._slot_bits, np.uint16)
+        self._classes_of_pair = np.zeros(1 << self._slot_bits, np.uint32)
         self._classes: list[tuple[int, _SizeClass]] = []
         slots = self._pair_slots(symbols)
-        for grade in np.unique(grades).tolist():
-            at, lengths = starts[grades == grade], (ends - starts)[grades == grade]
-            self._classes.append(
-                (bit := 1 << grade % 16, _SizeClass(symbols, at, lengths, matching))
-            )
+        for bit, at, lengths in members:
+            self._classes.append((bit, _SizeClass(symbols, at, lengths, matching)))
             self._classes_of_pair[slots[ranges(at, lengths - 1)]] |= bit
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -236,42 +269,115 @@ class _Index:
         columns = np.array(found, np.int64).reshape(-1, len(_FINDINGS)).T
         return pa.record_batch(dict(zip(_FINDINGS, columns)))
 
+    def _passage_starts(self, sizes: np.ndarray) -> np.ndarray:
+        """Where each distinct passage of each item first starts."""
+        width = self._matching.passage_words
+        counts = (sizes - width + 1) * ((sizes > width) & (sizes >= self._matching.min_words))
+        starts = ranges(self._first_words[:-1], counts)
+        items = np.repeat(np.arange(len(sizes), dtype=np.uint64), counts)
+        passages = np.column_stack([items, self._symbols[starts[:, None] + np.arange(width)]])
+        return starts[np.unique(passages, axis=0, return_index=True)[1]]
+
     def _leaks(self, words: Words) -> Iterator[tuple[int, ...]]:
-        for (row, item), stretches in self._candidates(words).items():
+        for (row, item), candidate in self._candidates(words).items():
             spelled = self._words.spelled(*self._first_words[item : item + 2])
-            checked = []
-            for low, high in _merged(stretches):
-                distance, start, end = closest_stretch(spelled, words.spelled(low, high))
-                checked.append((distance, low + start, low + end))
-            distance, start, end = min(checked)
-            if distance <= self._matching.edits(len(spelled)):
-                span = np.array([words.starts[start], words.ends[end - 1]]) - words.text_starts[row]
-                yield row, self._ids[item], distance, *span
-
-    def _candidates(self, words: Words) -> dict[tuple[int, int], list[tuple[int, int]]]:
+            distance, start, end = _closest_within(spelled, words, candidate.stretches)
+            if distance > self._matching.edits(len(spelled)):
+                if not (quoted := list(self._quoted(words, candidate.passages))):
+                    continue
+                distance, start, end = _closest_within(spelled, words, quoted)
+            span = np.array([words.starts[start], words.ends[end - 1]]) - words.text_starts[row]
+            yield row, self._ids[item], distance, *span
+
+    def _quoted(
+        self, words: Words, passages: Iterable[tuple[int, int, int]]
+    ) -> Iterator[tuple[int, int]]:
+        """The stretches of words that are within the edit rate of their passage."""
+        width = self._matching.passage_words
+        for first, low, high in passages:
+            passage = self._words.spelled(first, first + width)
+            distance, start, end = closest_stretch(passage, words.spelled(low, high))
+            if distance <= self._matching.edits(width):
+                yield low + start, low + end
+
+    def _candidates(self, words: Words) -> dict[tuple[int, int], _Candidate]:
         """For each text and item with an equal key, the stretches of words around the windows."""
-        symbols, first_words = words.hashes(), words.first_words()
+        first_words, candidates = words.first_words(), defaultdict(_Candidate)
+        for bit, reach, start, part_start in self._collisions(words.hashes(), first_words):
+            row = int(first_words.searchsorted(start, "right")) - 1
+            item = int(self._first_words.searchsorted(part_start, "right")) - 1
+            first, end = first_words[row : row + 2].tolist()
+            low, high = (self._first_words[item : item + 2] + (start - part_start)).tolist()
+            slack = reach + self._matching.edits(high - low)
+            candidate = candidates[row, item]
+            candidate.stretches.append((max(low - slack, first), min(high + slack, end)))
+            if bit == _PASSAGE_BIT:
+                candidate.passages.append((part_start, start, min(start + reach, end)))
+        return candidates
+
+    def _collisions(
+        self, symbols: np.ndarray, first_words: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """The bit and reach of a class, and the starts of a window and a part with an equal key."""
         classes = self._classes_of_pair.take(self._pair_slots(symbols))
         known_pairs = np.flatnonzero(classes)
-        candidates = defaultdict(list)
         for bit, size_class in self._classes:
-            starts = size_class.possible_starts(known_pairs[classes[known_pairs] & bit != 0])
+            pairs = known_pairs[classes[known_pairs] & bit != 0]
+            starts = size_class.possible_starts(pairs)
+            if bit == _PASSAGE_BIT:
+                starts = starts[self._has_enough_runs(symbols, starts, pairs, size_class.reach)]
             ends = first_words[np.searchsorted(first_words, starts, "right")]
-            for start, part_start in size_class.collisions(symbols, starts, ends):
-                row = int(first_words.searchsorted(start, "right")) - 1
-                item = int(self._first_words.searchsorted(part_start, "right")) - 1
-                low, high = self._first_words[item : item + 2] + (start - part_start)
-                slack = size_class.reach + self._matching.edits(high - low)
-                low = max(low - slack, first_words[row])
-                high = min(high + slack, first_words[row + 1])
-                candidates[row, item].append((int(low), int(high)))
-        return candidates
+            for windows, parts in size_class.collisions(symbols, starts, ends):
+                if bit == _PASSAGE_BIT:
+                    kept = self._has_enough_words(symbols, windows, parts, size_class.reach)
+                    windows, parts = windows[kept], parts[kept]
+                for pair in zip(windows.tolist(), parts.tolist()):
+                    yield bit, size_class.reach, *pair
+
+    def _has_enough_runs(
+        self, symbols: np.ndarray, windows: np.ndarray, pairs: np.ndarray, reach: int
+    ) -> np.ndarray:
+        """Whether each window could be close to any passage: an edit breaks n runs of n words."""
+        width, n = self._matching.passage_words, self._run_words
+        last_pairs = pairs[n - 2 :]
+        first_pairs = pairs[: len(last_pairs)]
+        starts = first_pairs[last_pairs - first_pairs == n - 2]
+        hashes = self._run_hashes(symbols, starts)
+        known = starts[self._runs.take(self._runs.searchsorted(hashes), mode="clip") == hashes]
+        held = known.searchsorted(windows + reach - n, "right") - known.searchsorted(windows)
+        return held >= width - n + 1 - n * self._matching.edits(width)
+
+    def _has_enough_words(
+        self, symbols: np.ndarray, windows: np.ndarray, passages: np.ndarray, reach: int
+    ) -> np.ndarray:
+        """Whether each window could be close to its passage: a word that it lacks costs an edit."""
+        width = self._matching.passage_words
+        held = symbols.take(windows + np.arange(reach)[:, None], mode="clip")
+        lacking = sum((held != self._symbols[passages + at]).all(axis=0) for at in range(width))
+        return lacking <= self._matching.edits(width)
+
+    def _run_hashes(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        hashes = symbols[starts]
+        for at in range(1, self._run_words):
+            hashes = hashes * np.uint64(MULTIPLIER) + symbols[starts + at]
+        return hashes
 
     def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
         pairs = mix(symbols[:-1] * np.uint64(MULTIPLIER) + symbols[1:])
         return (pairs >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
 
+def _closest_within(
+    item: list[bytes], words: Words, stretches: list[tuple[int, int]]
+) -> tuple[int, int, int]:
+    """`closest_stretch` within some stretches of words, which may overlap."""
+    checked = []
+    for low, high in _merged(stretches):
+        distance, start, end = closest_stretch(item, words.spelled(low, high))
+        checked.append((distance, low + start, low + end))
+    return min(checked)
+
+
 def _merged(stretches: list[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for low, high in sorted(stretches):

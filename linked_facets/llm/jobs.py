@@ -78,7 +78,7 @@ def documents_without_repeated_lines(spark: SparkSession, corpus: str) -> DataFr
 
 
 def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
-    """Tell for every document which benchmark items it holds, and where."""
+    """Tell for every document which benchmark items it holds, whole or in part, and where."""
     found = find_leaks(read_documents(spark, corpus), read_table(spark, corpus, "benchmark"))
     return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "leaks")
 

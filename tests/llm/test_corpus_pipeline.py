@@ -11,10 +11,10 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 ITEM = "Which of these four planets is the closest one to the sun?"
 
 
-def write_corpus(spark, folder, rows) -> str:
+def write_corpus(spark, folder, rows, item: str = ITEM) -> str:
     docs = with_clashing_columns(small_table(spark, rows, COLUMNS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    items = small_table(spark, [(1, ITEM), (None, None)], "item_id bigint, text string")
+    items = small_table(spark, [(1, item), (None, None)], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -63,6 +63,15 @@ def test_a_lone_repeated_line_is_removed(spark):
     assert sorted(kept.collect()) == [rows[0], (1, "c\nd", "made-up", "web", 3)]
 
 
+def test_a_quote_that_lost_its_inner_lines_is_still_a_leak(spark, tmp_path):
+    random = Random(0)
+    item = "\n".join(prose(random, 15) for _ in range(4))
+    texts = [f"{prose(random, 40)} {quote} {prose(random, 40)}" for quote in (item, item, "")]
+    rows = [(n, text, "made-up", "web", len(text)) for n, text in enumerate(texts)]
+    plan = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, item))
+    assert {row.doc_id for row in plan.collect()} == {2}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])
 def test_a_corpus_with_nothing_to_keep(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect() == []

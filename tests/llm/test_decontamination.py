@@ -84,8 +84,35 @@ def test_recall_against_all_pairs_at_the_largest_distance(spark):
         for item_id, item in enumerate(items)
         if (distance := plain_distance(item, text.split())) <= matching.edits(len(item))
     }
-    assert found <= expected and len(expected) < len(rows)
-    assert len(found) >= matching.recall * len(expected)
+    whole = {leak for leak in found if leak[2] <= matching.edits(len(items[leak[1]]))}
+    assert whole <= expected and len(expected) < len(rows)
+    assert len(whole) >= matching.recall * len(expected)
+    for doc_id, item_id, distance in found - whole:
+        item, text, width = items[item_id], rows[doc_id][1].split(), matching.passage_words
+        passages = (item[at : at + width] for at in range(len(item) - width + 1))
+        assert any(plain_distance(passage, text) <= matching.edits(width) for passage in passages)
+        assert distance >= plain_distance(item, text) > matching.edits(len(item))
+
+
+def test_every_unchanged_passage_of_an_item_is_a_leak(spark):
+    item = words(Random(0), 150)
+    quotes = [item[at : at + 13] for at in range(138)] + [item[40:104]]
+    rows = [(n, f"Before {' '.join(quote)} after") for n, quote in enumerate([*quotes, item[:10]])]
+
+    found = find_leaks(documents(spark, rows), benchmark(spark, [(7, " ".join(item))])).collect()
+
+    assert {row.doc_id: list(map(tuple, row.leaks)) for row in found if row.leaks} == {
+        n: [(7, 150 - len(quote), 7, 7 + len(" ".join(quote)))] for n, quote in enumerate(quotes)
+    }
+
+
+def test_recall_of_passages_at_the_largest_distance(spark):
+    random, matching = Random(0), Matching()
+    item = words(random, 312)
+    quotes = (edited(random, item[at : at + 13], matching.edits(13)) for at in range(300))
+    rows = list(enumerate(" ".join([*words(random, 9), *q, *words(random, 9)]) for q in quotes))
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(7, " ".join(item))]))
+    assert kept.count() <= (1 - matching.recall) * len(rows)
 
 
 def test_leaks_are_located_whatever_their_case_and_punctuation(spark, as_if_large):
