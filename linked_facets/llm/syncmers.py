@@ -97,7 +97,9 @@ def shared_passages(one: Column | str, other: Column | str, k: int = K) -> Colum
     """Where two fingerprints line up: an array of `start`, `other_start` and `size`, in bytes.
 
     Anchors with the same hash are paired, and consecutive pairs that overlap at the same offset
-    between the texts are merged. A k-mer that occurs several times is paired only once.
+    between the texts are merged. The i-th occurrence of a k-mer in either text is paired with the
+    i-th in the other, or with the last if that has fewer. So every occurrence is in a passage, and
+    there are no more pairs than anchors. Passages are in order of `start`, and may overlap.
     """
 
     def by_hash(anchors: Column | str, side: int) -> Column:
@@ -108,12 +110,28 @@ def shared_passages(one: Column | str, other: Column | str, k: int = K) -> Colum
         return F.transform(anchors, entry)
 
     def paired(entries: Column) -> Column:
-        def pair(entry: Column, i: Column) -> Column:
-            after = F.get(entries, i + 1)
-            both = F.struct(entry["at"].alias("at"), (after["at"] - entry["at"]).alias("shift"))
-            return F.when((entry["hash"] == after["hash"]) & (entry["of"] < after["of"]), both)
+        def is_edge(i: Column) -> Column:
+            before, entry = F.get(entries, i - 1), F.get(entries, i)
+            differs = (before["hash"] != entry["hash"]) | (before["of"] != entry["of"])
+            return F.nvl(differs, F.lit(True))
 
-        return F.sort_array(F.array_compact(F.transform(entries, pair)))
+        def between(edges: Column) -> Column:
+            def of_k_mer(first: Column, n: Column) -> Column:
+                middle, end = F.get(edges, n + 1), F.get(edges, n + 2)
+
+                def pair(i: Column) -> Column:
+                    at = F.get(entries, F.least(first + i, middle - 1))["at"]
+                    other_at = F.get(entries, F.least(middle + i, end - 1))["at"]
+                    return F.struct((other_at - at).alias("shift"), at.alias("at"))
+
+                is_shared = F.get(entries, first)["hash"] == F.get(entries, middle)["hash"]
+                occurrences = F.sequence(F.lit(0), F.greatest(middle - first, end - middle) - 1)
+                return F.when(is_shared, F.transform(occurrences, pair))
+
+            return F.flatten(F.array_compact(F.transform(edges, of_k_mer)))
+
+        # From one edge to the next lie the occurrences of one k-mer in one text.
+        return F.sort_array(bind(F.filter(F.sequence(F.lit(0), F.size(entries)), is_edge), between))
 
     def merged(pairs: Column) -> Column:
         def ends(step: int) -> Column:
@@ -131,7 +149,7 @@ def shared_passages(one: Column | str, other: Column | str, k: int = K) -> Colum
                 (last["at"] - first["at"] + k).alias("size"),
             )
 
-        return F.zip_with(ends(-1), ends(1), passage)
+        return F.sort_array(F.zip_with(ends(-1), ends(1), passage))
 
     entries = F.sort_array(F.concat(by_hash(one, 0), by_hash(other, 1)))
     return bind(bind(entries, paired), merged)

@@ -60,6 +60,19 @@ def test_a_passage_is_found_wherever_it_stands(spark):
     assert other_start - start == len(b) and size > len(passage) - 2 * syncmers.K
 
 
+def test_every_occurrence_of_a_repeated_passage_is_found(spark):
+    random, margin = Random(0), syncmers.K - syncmers.S
+    a, b = prose(random, 300), prose(random, 300)
+    same, twice_here, twice_there = (
+        passages for _, passages in compare(spark, [(a * 3, a * 3), (a + b + a, a), (a, a + b + a)])
+    )
+    [(start, other_start, size)] = same
+    assert start == other_start < margin and start + size > len(a * 3) - margin
+    assert [p.start - p.other_start for p in twice_here] == [0, len(a + b)]
+    assert [p.other_start - p.start for p in twice_there] == [0, len(a + b)]
+    assert all(p.size > len(a) - 2 * margin for p in twice_here + twice_there)
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     long = prose(Random(0), 100_000)
     [(likeness, _)] = compare(spark, [(long, long[:-100] + prose(Random(1), 20))])
