@@ -11,9 +11,12 @@ from linked_facets.llm.language import identify_languages, train_language_model
 from linked_facets.llm.line_runs import remove_repeated_line_runs
 from linked_facets.llm.packing import CAPACITY, pack_documents
 from linked_facets.llm.repeated_spans import remove_repeated_spans
+from linked_facets.llm.secret_scan import PATTERNS, find_secrets
 from linked_facets.llm.simhash import near_duplicate_groups
+from linked_facets.llm.spelling import group_spellings, letter_runs
 from linked_facets.llm.style_tree import extract_main_text
 from linked_facets.llm.surrogates import replace_personal_data
+from linked_facets.llm.token_alignment import align_tokens, score_links
 from linked_facets.llm.toxicity import score_toxicity, train_toxicity_model
 from linked_facets.operators.frames import spread
 
@@ -96,6 +99,47 @@ def repeated_span_report(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def secret_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Tell for every document where its secrets are, and how many each pattern finds."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def count(kind: str) -> str:
+        return f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"
+
+    by_pattern = listed(f"filter(secrets, s -> s.kind IN {tuple(PATTERNS)})")
+    return find_secrets(read_documents(spark, corpus)).selectExpr(
+        "doc_id",
+        *map(count, PATTERNS),
+        f"sha2({by_pattern}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        count("literal"),
+    )
+
+
+def token_alignment_report(spark: SparkSession, corpus: str) -> DataFrame:
+    """Align two vocabularies' tokens of every document, and tell how usual its links are."""
+    aligned = align_tokens(read_documents(spark, corpus).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "n_groups",
+        "bigint(size(linked_a)) AS n_links",
+        "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+        "linked_a",
+        "linked_b",
+    )
+    return score_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def spelling_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """Give every long word the far more common spelling that is one edit away, if there is one."""
+    return group_spellings(letter_runs(read_documents(spark, corpus).select("text")))
+
+
 def _is_held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that training leaves out, so that it can test the model."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
