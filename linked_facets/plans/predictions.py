@@ -78,7 +78,7 @@ def predict_inactive(spark: SparkSession, source: Source, output: str | None = N
         rows, "label", PREDICTORS, {"tid": 8, "standard_type": 40}, "p_inactive"
     )
     return _store_with_quality(
-        Warehouse(spark, output).table("inactivity_predictions", ["activity_id"]),
+        Warehouse(spark, output).table("inactivity_predictions"),
         scored.select("activity_id", "inactive", "held_out", "p_inactive"),
         metrics.area_under_roc,
     )
@@ -94,7 +94,7 @@ def classify_assay_type(
     assays = _hold_out(assays, "assay_id", "known_type")
     predicted = classify_text(assays, "assay_id", "description", "label", "predicted_type")
     return _store_with_quality(
-        Warehouse(spark, output).table("assay_type_predictions", ["assay_id"]),
+        Warehouse(spark, output).table("assay_type_predictions"),
         assays.select("assay_id", "known_type", "held_out").join(predicted, "assay_id"),
         metrics.accuracy,
     )
@@ -108,7 +108,7 @@ def predict_potency(spark: SparkSession, source: Source, output: str | None = No
     rows = lookup_join(pairs, _predictors(release), "molregno", "left")
     scored = predict_number(rows, "label", PREDICTORS, {"tid": 2, "molregno": 3}, "predicted")
     return _store_with_quality(
-        Warehouse(spark, output).table("potency_predictions", PAIR),
+        Warehouse(spark, output).table("potency_predictions"),
         scored.select(*PAIR, "potency", "held_out", "predicted"),
         metrics.root_mean_squared_error,
     )

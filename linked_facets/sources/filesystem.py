@@ -95,14 +95,19 @@ def make_folder(spark: SparkSession, location: str) -> None:
 
 
 class TemporaryFolder:
-    """A newly made folder. It goes when the application ends, at the latest."""
+    """A newly made folder. Unless it is kept, it goes when the application ends, at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self._filesystem, self._path = _resolve(spark, child(parent, f"{prefix}-{uuid4().hex}"))
+        self.name = f"{prefix}-{uuid4().hex}"
+        self._filesystem, self._path = _resolve(spark, child(parent, self.name))
         self._filesystem.mkdirs(self._path)
         self._filesystem.deleteOnExit(self._path)
         self.location = self._filesystem.makeQualified(self._path).toString()
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._filesystem.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         """Remove the folder now, with all that was written into it."""
         self._filesystem.delete(self._path, True)

@@ -1,42 +1,71 @@
-"""Published tables: Parquet that is replaced or merged into all at once."""
+"""Published tables: Parquet, partitioned by ranges of the key, and changed all at once.
+
+    <location>/data/<write>/key_range=<first key>/
+
+Reading is a plain scan of the folders that the manifest names. A merge is one anti-join and union
+over the ranges that its keys fall into. It writes those anew, and all others keep their files.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from linked_facets.functions.values import count_below_sql
 from linked_facets.schema import CollectionSpec
 from linked_facets.sources import filesystem
-from linked_facets.sources.buckets import only_buckets_of, read_buckets, write_buckets
+from linked_facets.sources.scratch import materialize_observed, release
 from linked_facets.sources.versions import VersionedFolder, write_counted
 
-# The newest patches are folded together when there are more than this many.
-MAX_PATCHES = 8
-# An older part is folded in too once the newer ones hold this share of its rows. Parts thus grow
-# geometrically, and a row is rewritten only a few times however long the table lives.
-REWRITE_SHARE = 0.25
-# Readers broadcast the keys of patches with up to this many rows. For larger ones the base is
-# rewritten once in buckets of the key, so that only the patches have to be shuffled to it.
-MAX_BROADCAST_KEYS = 1_000_000
-ROWS_PER_BUCKET = 2_000_000
+# A range is cut into pieces of about this many rows once it holds twice as many.
+ROWS_PER_RANGE = 1_000_000
+# A table that would have more ranges gets larger ones, so that its manifest stays small.
+MAX_RANGES = 20_000
+SAMPLED_KEYS_PER_RANGE = 100
+BLOCKS_PER_FILE = 64
 
-_VERSION = "_version"
+_RANGE = "key_range"
+_LOWEST_KEY = -(2**63)
 
 
-class StoredTable:
-    """A table whose first part is its base, and whose further parts are patches by key.
+@dataclass(frozen=True)
+class Layout:
+    """How rows are arranged within each key range, so that Parquet statistics let filters skip.
+
+    Attributes:
+        columns: The columns to sort by.
+        curve: SQL over these columns to sort by first, such as `z_order` gives.
+        rows_per_block: The rows of a row group. By default Parquet goes by their bytes.
+    """
 
-    A merge writes only the changed rows, so its cost follows the changes and not the table. Reading
-    never shuffles the base, and a filter on any column reaches the scans of all parts.
+    columns: Sequence[str]
+    curve: str = "0"
+    rows_per_block: int | None = None
+
+
+class KeyRange(NamedTuple):
+    """The stored rows from key `start` up to the next range. The first also has all lower keys."""
+
+    start: int
+    part: str
+    rows: int
+
+
+class StoredTable:
+    """A table that is replaced or merged into all or nothing, with one writer at a time.
 
     Args:
-        key: the columns that identify a document. They are never null. A document may consist
-            of several rows, which are replaced together.
+        key: the columns that identify a document. They are never null. A document may consist of
+            several rows, which are replaced together. Ranges go by the first column; unless that is
+            an integer, the table is a single range.
         order_by: a column whose highest value marks the winning version of a document. Without
-            it, the last merge wins.
+            it, and between equal values, the last merge wins.
+        layout: how to arrange what `replace` writes. By default the table keeps the one it has.
 
-    Readers need neither argument, because both are kept in the manifest.
+    Readers need none of these, because they are kept in the manifest.
     """
 
     def __init__(
@@ -45,57 +74,84 @@ class StoredTable:
         location: str,
         key: Sequence[str] = (),
         order_by: str | None = None,
+        layout: Layout | None = None,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, location)
         self.key = list(key)
         self.order_by = order_by
+        self.layout = layout
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.folder.latest() is not None
 
     def notes(self) -> dict:
-        """What the writer of the current version recorded about it."""
+        """What writers have recorded about the current content."""
         return self.folder.current()["notes"]
 
+    def ranges(self) -> list[KeyRange]:
+        """The partitions of the current version, ascending."""
+        return _ranges(self.folder.current())
+
+    def count(self) -> int:
+        """The number of rows, from the manifest alone."""
+        return sum(self.folder.current()["rows"])
+
     def read(self) -> DataFrame:
         """The current version. Later writes don't change the returned DataFrame."""
-        return self._read(self.folder.current())
-
-    def padded(self, changes: DataFrame) -> DataFrame:
-        """Changes with a null in each column of the table that they don't have."""
-        return self._scan(_schema(self.folder.current()), []).limit(0).unionByName(changes, True)
+        content = self.folder.current()
+        return self._scan(content, _ranges(content))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The documents with these keys. Of a bucketed base, only their buckets are read."""
+        """The documents with these keys. Only the ranges that they fall into are read."""
         content = self.folder.current()
-        keys = keys.select(*content["key"])
-        return self._read(content, keys).join(keys, content["key"], "left_semi")
+        keys, ranges = keys.select(*content["key"]), _ranges(content)
+        if len(ranges) > 1:
+            starts = set(keys.agg(F.collect_set(_range_of(content, content["starts"]))).first()[0])
+            ranges = [stored for stored in ranges if stored.start in starts]
+        return self._scan(content, ranges).join(keys, content["key"], "left_semi")
+
+    def mark(self) -> str:
+        """Text that names the current version, for a later `read_since`."""
+        return "{publication}@{version}".format(**self.folder.current())
+
+    def read_since(self, mark: str) -> DataFrame | None:
+        """The rows of the ranges written since a mark; None if the table was replaced since."""
+        content, (publication, _, version) = self.folder.current(), mark.partition("@")
+        if publication != content["publication"]:
+            return None
+        seen = set(self.folder.version(int(version))["parts"])
+        return self._scan(content, [new for new in _ranges(content) if new.part not in seen])
+
+    def padded(self, changes: DataFrame) -> DataFrame:
+        """Changes with a null in each column of the table that they don't have."""
+        return self._scan(self.folder.current(), []).limit(0).unionByName(changes, True)
 
     def create(self, schema: StructType | str) -> None:
         """Start as an empty table, or take over one with this key, adding the columns it lacks.
 
         In a table taken over, the added columns are null, and a null `order_by` always loses.
         """
-        previous, wanted = self.folder.latest(), self._scan(schema, [])
+        previous, wanted = self.folder.latest(), self.spark.read.schema(schema).parquet()
         if previous is None:
-            self._commit(None, self._describe(wanted.schema, [], []))
+            self._commit(None, self._describe(wanted.schema, self.layout), [])
             return
-        old = self._scan(_schema(previous), [])
+        old = self._scan(previous, [])
         types_agree = dict(old.dtypes + wanted.dtypes) == dict(wanted.dtypes + old.dtypes)
         if previous["key"] != self.key or not types_agree:
             raise ValueError(f"{self.folder.location} holds a table with another key or columns")
         widened = old.unionByName(wanted, allowMissingColumns=True)
         if widened.columns != old.columns or previous["order_by"] != self.order_by:
             changed = {"schema": widened.schema.jsonValue(), "order_by": self.order_by}
-            self._commit(previous, _content(previous) | changed, previous["notes"])
+            self._commit(previous, previous | changed, _ranges(previous))
 
     def replace(self, df: DataFrame, **notes) -> int:
         """Make `df` the whole content, whether or not the table exists. Returns its row count."""
-        previous = self.folder.latest()
-        part, rows = self._write(df)
-        self._commit(previous, self._describe(df.schema, [part], [rows]), notes)
+        previous, draft = self.folder.latest(), self.folder.new_draft()
+        part = f"{draft.name}/rows"
+        rows = write_counted(df, lambda counted: counted.write.parquet(self.folder.path(part)))
+        self._publish(previous, df, draft, KeyRange(_LOWEST_KEY, part, rows), notes)
         return rows
 
     def replace_where(
@@ -104,133 +160,151 @@ class StoredTable:
         condition: str,
         columns: Sequence[str],
         set_aside: Callable[[DataFrame], int],
+        **notes,
     ) -> int:
         """`replace` with the `columns` of the rows that meet a condition, computing `df` just once.
 
         Before the switch, `set_aside` is given the other rows, and returns how many they are.
         """
-        previous, part = self.folder.latest(), self.folder.new_part()
+        previous, draft = self.folder.latest(), self.folder.new_draft()
+        path = self.folder.path(draft.name, "rows")
         marked = df.selectExpr("*", f"({condition}) IS TRUE AS published")
-        total = write_counted(
-            marked, lambda rows: rows.write.parquet(self.folder.path(part), partitionBy="published")
-        )
-        kept, others = f"{part}/published=true", f"{part}/published=false"
-        for side in (kept, others):
-            filesystem.make_folder(self.spark, self.folder.path(side))
-        rows = total - set_aside(self._scan(df.schema, [others]))
-        self._commit(previous, self._describe(df.select(*columns).schema, [kept], [rows]))
-        return rows
+        total = write_counted(marked, lambda rows: rows.write.parquet(path, partitionBy="published"))
+        for side in ("true", "false"):
+            filesystem.make_folder(self.spark, f"{path}/published={side}")
+        others = self.spark.read.schema(df.schema).parquet(f"{path}/published=false")
+        kept = KeyRange(_LOWEST_KEY, f"{draft.name}/rows/published=true", total - set_aside(others))
+        self._publish(previous, df.select(*columns), draft, kept, notes)
+        return kept.rows
+
+    def winners(self, changes: DataFrame) -> DataFrame:
+        """The changes that a merge would apply: those that no stored version outranks."""
+        if not self.order_by:
+            return changes
+        rivals = self.read_keys(changes).where(F.isnotnull(self.order_by))
+        same_key = " AND ".join(f"new.`{name}` = old.`{name}`" for name in self.key)
+        loses = f"{same_key} AND (new.`{self.order_by}` >= old.`{self.order_by}`) IS NOT TRUE"
+        return changes.alias("new").join(rivals.alias("old"), F.expr(loses), "left_anti")
 
     def upsert(self, changes: DataFrame, **notes) -> int:
-        """Replace or add documents, given at most one version of each. Returns the row count."""
-        if not self.key:
-            raise ValueError("only a table with a key can be merged into")
-        return self._patch(changes, notes)
-
-    def append(self, rows: DataFrame) -> int:
-        """Add rows to a table without a key. Returns their count."""
-        if self.key:
-            raise ValueError("a table with a key must be merged into")
-        return self._patch(rows, {})
-
-    def rewrite_in_buckets(self) -> None:
-        """Fold all parts into one base that is laid out for `read_keys`."""
+        """Replace or add documents, given at most one version of each. Counts the rows that won."""
+        content = self.folder.current()
+        if not self.key or (self.key, self.order_by) != (content["key"], content["order_by"]):
+            raise ValueError(f"{self.folder.location} was not written with this key and order")
+        if dict(changes.dtypes) != dict(self._scan(content, []).dtypes):
+            raise ValueError(f"the changes don't have the columns of {self.folder.location}")
+
+        facts = {"rows": F.count("*"), "in": F.collect_set(_range_of(content, content["starts"]))}
+        winners, found = given, _ = materialize_observed(changes, **facts)
+        if self.order_by and found["rows"] and content["parts"]:
+            winners, found = materialize_observed(self.winners(given), **facts)
+        ranges, starts = _ranges(content), set(found["in"])
+        if found["rows"]:
+            touched = [stored for stored in ranges if stored.start in starts]
+            kept = self._scan(content, touched).join(winners, self.key, "left_anti")
+            n_rows = found["rows"] + sum(stored.rows for stored in touched)
+            written = self._write(content, kept.unionByName(winners), n_rows, starts)
+            ranges = self._evened(content, [*set(ranges) - set(touched), *written])
+        if found["rows"] or notes:
+            self._commit(content, content, ranges, notes)
+        release(given, winners)
+        return found["rows"]
+
+    def rearrange(self, layout: Layout) -> None:
+        """Write all rows anew in a layout, which later merges and replacements then keep."""
         previous = self.folder.current()
-        self._commit(previous, self._in_buckets(_content(previous)), previous["notes"])
+        content = previous | {"layout": asdict(layout)}
+        self._commit(previous, content, self._evened(content, _ranges(content), rewrite_all=True))
 
     def annotate(self, **notes) -> None:
         """Record facts about the current content, such as the quality of a model."""
-        previous = self.folder.current()
-        self._commit(previous, _content(previous), previous["notes"] | notes)
-
-    def _patch(self, changes: DataFrame, notes: dict) -> int:
-        previous = self.folder.current()
-        if (self.key, self.order_by) != (previous["key"], previous["order_by"]):
-            raise ValueError(f"{self.folder.location} was not written with this key and order")
-        schema = _schema(previous)
-        if dict(changes.dtypes) != {f.name: f.dataType.simpleString() for f in schema}:
-            raise ValueError(f"the changes don't have the columns of {self.folder.location}")
-
-        part, rows = self._write(changes.withColumn(_VERSION, F.lit(previous["version"] + 1)))
-        if rows:
-            added = {"parts": [*previous["parts"], part], "rows": [*previous["rows"], rows]}
-            merged = _content(previous) | added
-            if len(merged["parts"]) > 1 + MAX_PATCHES:
-                merged = self._fold(merged)
-            if self.key and not _has_few_patches(merged) and not merged.get("buckets"):
-                merged = self._in_buckets(merged)
-            self._commit(previous, merged, notes)
-        return rows
+        content = self.folder.current()
+        self._commit(content, content, _ranges(content), notes)
 
-    def _describe(self, schema: StructType, parts: list[str], rows: list[int]) -> dict:
+    def _publish(
+        self,
+        previous: dict | None,
+        df: DataFrame,
+        draft: filesystem.TemporaryFolder,
+        written: KeyRange,
+        notes: dict,
+    ) -> None:
+        """Switch to a draft as it is, unless it has to be cut into ranges or arranged first."""
+        layout = self.layout
+        if not layout and previous and previous["layout"]:
+            earlier = Layout(**previous["layout"])
+            if set(self._scan(previous, []).select(*earlier.columns).dtypes) <= set(df.dtypes):
+                layout = earlier
+        content = self._describe(df.schema, layout)
+        ranges = self._evened(content, [written], rewrite_all=bool(layout))
+        if written in ranges:
+            draft.keep()
+        else:
+            draft.remove()
+        self._commit(previous, content, ranges, notes)
+
+    def _evened(
+        self, content: dict, ranges: list[KeyRange], rewrite_all: bool = False
+    ) -> list[KeyRange]:
+        """Cut the ranges that have grown too large, at quantiles of a sample of their keys."""
+        size = max(ROWS_PER_RANGE, sum(stored.rows for stored in ranges) // MAX_RANGES)
+        crowded = [stored for stored in ranges if stored.rows > 2 * size and _range_key(content)]
+        rewritten = ranges if rewrite_all else crowded
+        starts = {stored.start for stored in rewritten}
+        if crowded:
+            pieces = sum(stored.rows for stored in crowded) // size
+            sample = self._scan(content, crowded).sample(min(SAMPLED_KEYS_PER_RANGE / size, 1.0), 0)
+            shares = F.expr(f"array({', '.join(f'{n / pieces}D' for n in range(1, pieces))})")
+            cuts = F.percentile_approx(_range_key(content), shares, SAMPLED_KEYS_PER_RANGE * pieces)
+            starts.update(sample.agg(cuts).first()[0])
+        if not rewritten:
+            return ranges
+        n_rows = sum(stored.rows for stored in rewritten)
+        written = self._write(content, self._scan(content, rewritten), n_rows, starts)
+        return [*set(ranges) - set(rewritten), *written]
+
+    def _write(self, content: dict, df: DataFrame, n_rows: int, starts: set[int]) -> list[KeyRange]:
+        """Write about `n_rows` rows as the ranges with these starts. An empty range is left out."""
+        part, options = self.folder.new_part(), {}
+        placed = df.withColumn(_RANGE, _range_of(content, sorted(starts)))
+        if content["layout"]:
+            layout, n_files = Layout(**content["layout"]), []
+            if layout.rows_per_block:
+                options["parquet.block.row.count.limit"] = layout.rows_per_block
+                n_files.append(n_rows // (layout.rows_per_block * BLOCKS_PER_FILE) + 1)
+            order = [_RANGE, "_curve", *layout.columns]
+            dealt = placed.withColumn("_curve", F.expr(layout.curve))
+            dealt = dealt.repartitionByRange(*n_files, *order)
+            placed = dealt.sortWithinPartitions(*order).drop("_curve")
+        else:
+            placed = placed.hint("rebalance", _RANGE)
+        placed.write.options(**options).parquet(self.folder.path(part), partitionBy=_RANGE)
+        stored = self.spark.read.schema(placed.schema).parquet(self.folder.path(part))
+        sizes = stored.groupBy(_RANGE).count().take(len(starts))
+        return [KeyRange(start, f"{part}/{_RANGE}={start}", rows) for start, rows in sizes]
+
+    def _scan(self, content: dict, ranges: list[KeyRange]) -> DataFrame:
+        paths = (self.folder.path(stored.part) for stored in ranges)
+        return self.spark.read.schema(StructType.fromJson(content["schema"])).parquet(*paths)
+
+    def _describe(self, schema: StructType, layout: Layout | None) -> dict:
         return {
-            "parts": parts,
-            "rows": rows,
+            "publication": self.folder.new_part(),
             "key": self.key,
             "order_by": self.order_by,
+            "layout": layout and asdict(layout),
             "schema": schema.jsonValue(),
+            "notes": {},
         }
 
-    def _commit(self, previous: dict | None, content: dict, notes: dict | None = None) -> None:
-        self.folder.commit(previous, notes=notes or {}, **content)
-
-    def _write(self, df: DataFrame) -> tuple[str, int]:
-        part = self.folder.new_part()
-        return part, write_counted(df, lambda rows: rows.write.parquet(self.folder.path(part)))
-
-    def _scan(self, schema: StructType | str, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path, parts))
-
-    def _patches(self, content: dict, first: int = 1) -> DataFrame:
-        schema = _schema(content).add(_VERSION, "integer")
-        return self._scan(schema, content["parts"][first:])
-
-    def _base(self, content: dict, keys: DataFrame | None) -> DataFrame:
-        schema, n_buckets = _schema(content), content.get("buckets")
-        if not n_buckets:
-            return self._scan(schema, content["parts"][:1])
-        path = self.folder.path(content["parts"][0])
-        base = read_buckets(self.spark, path, schema, content["key"], n_buckets)
-        return base if keys is None else only_buckets_of(base, keys, n_buckets)
-
-    def _read(self, content: dict, keys: DataFrame | None = None) -> DataFrame:
-        key, order_by = content["key"], content["order_by"]
-        if not key:
-            return self._scan(_schema(content), content["parts"])
-        base = self._base(content, keys)
-        if len(content["parts"]) <= 1:
-            return base
-
-        strategy = "broadcast" if _has_few_patches(content) else "shuffle_hash"
-        rivals = patches = self._patches(content)
-        if order_by:
-            contested = base.join(patches.select(*key).hint(strategy), key, "left_semi")
-            rivals = rivals.unionByName(contested.withColumn(_VERSION, F.lit(0)))
-        newest = _newest(rivals, key, order_by).where(f"{_VERSION} > 0").hint(strategy)
-        winners = patches.join(newest, [*key, _VERSION], "left_semi").select(*base.columns)
-        return winners.unionByName(base.join(newest, key, "left_anti"))
-
-    def _fold(self, content: dict) -> dict:
-        parts, sizes = content["parts"], content["rows"]
-        first = len(parts) - 2
-        while first > 0 and sum(sizes[first:]) >= REWRITE_SHARE * sizes[first - 1]:
-            first -= 1
-        if first == 0 and content.get("buckets"):
-            return self._in_buckets(content)
-        folded = self._patches(content, first) if first else self._read(content)
-        if first and self.key:
-            newest = _newest(folded, self.key, self.order_by)
-            folded = folded.join(newest, [*self.key, _VERSION], "left_semi")
-        part, rows = self._write(folded)
-        return content | {"parts": [*parts[:first], part], "rows": [*sizes[:first], rows]}
-
-    def _in_buckets(self, content: dict) -> dict:
-        cores = self.spark.sparkContext.defaultParallelism
-        n_buckets = max(sum(content["rows"]) // ROWS_PER_BUCKET, cores)
-        part = self.folder.new_part()
-        write_buckets(self._read(content), self.folder.path(part), content["key"], n_buckets)
-        rows = self._scan(_schema(content), [part]).count()
-        return content | {"parts": [part], "rows": [rows], "buckets": n_buckets}
+    def _commit(
+        self, previous: dict | None, content: dict, ranges: list[KeyRange], notes: dict | None = None
+    ) -> None:
+        starts, parts, rows = map(list, zip(*sorted(ranges))) if ranges else ([], [], [])
+        details = content | {"starts": starts, "parts": parts, "rows": rows}
+        details["notes"] = content["notes"] | (notes or {})
+        details.pop("version", None)
+        self.folder.commit(previous, **details)
 
 
 def replace_collection(df: DataFrame, spec: CollectionSpec, location: str) -> StoredTable:
@@ -243,19 +317,19 @@ def replace_collection(df: DataFrame, spec: CollectionSpec, location: str) -> St
     return table
 
 
-def _schema(content: dict) -> StructType:
-    return StructType.fromJson(content["schema"])
-
-
-def _content(manifest: dict) -> dict:
-    return {name: manifest[name] for name in manifest.keys() - {"version", "notes"}}
+def _ranges(content: dict) -> list[KeyRange]:
+    return list(map(KeyRange, content["starts"], content["parts"], content["rows"]))
 
 
-def _has_few_patches(content: dict) -> bool:
-    return sum(content["rows"][1:]) <= MAX_BROADCAST_KEYS
+def _range_key(content: dict) -> str | None:
+    """The column that ranges go by, if the table has one."""
+    schema, key = StructType.fromJson(content["schema"]), content["key"]
+    return key[0] if key and isinstance(schema[key[0]].dataType, IntegralType) else None
 
 
-def _newest(rivals: DataFrame, key: list[str], order_by: str | None) -> DataFrame:
-    """The winning version of each key, found without reading the documents themselves."""
-    rank = F.struct(*filter(None, (order_by, _VERSION)))
-    return rivals.groupBy(*key).agg(F.max(rank)[_VERSION].alias(_VERSION))
+def _range_of(content: dict, starts: list[int]) -> Column:
+    """The start, among these, of the range that a row belongs in."""
+    key, starts = _range_key(content), starts or [_LOWEST_KEY]
+    listed = f"CAST(split('{' '.join(map(str, starts))}', ' ') AS array<bigint>)"
+    passed = count_below_sql(listed, len(starts), f"`{key}`" if key else "0", or_equal=True)
+    return F.expr(f"get({listed}, greatest({passed} - 1, 0))")

@@ -4,7 +4,7 @@
     <location>/versions/N.json   manifest that names the parts of version N
 
 Readers follow the highest manifest, and a manifest is written only after its data. A write that
-stops midway is therefore never seen, on any file system. Nothing is deleted here, because a
+stops midway is therefore never seen, on any file system. Nothing published is deleted, because a
 running query may still be reading an earlier version; see `unused_parts`.
 """
 
@@ -29,6 +29,10 @@ class VersionedFolder:
         """A name under which new data can be written."""
         return uuid4().hex
 
+    def new_draft(self) -> filesystem.TemporaryFolder:
+        """A new part for data that may not be final. Keep it before a manifest names it."""
+        return filesystem.TemporaryFolder(self.spark, self.path(""), "write")
+
     def path(self, part: str, *names: str) -> str:
         """Where a part, or something inside it, lies."""
         return filesystem.child(self.location, "data", part, *names)
@@ -45,19 +49,32 @@ class VersionedFolder:
             return manifest
         raise FileNotFoundError(f"nothing complete has been written to {self.location}")
 
+    def version(self, number: int) -> dict:
+        """The manifest of an earlier version."""
+        return filesystem.read_json(self.spark, self._manifest_path(number))
+
     def commit(self, previous: dict | None, parts: list[str], **details) -> dict:
         """Switch readers to these parts. Fails if another writer has followed `previous`."""
         version = previous["version"] + 1 if previous else 1
         manifest = {"version": version, "parts": parts, **details}
-        path = filesystem.child(self.location, "versions", f"{version:012d}.json")
-        filesystem.create_json(self.spark, path, manifest)
+        filesystem.create_json(self.spark, self._manifest_path(version), manifest)
         return manifest
 
     def unused_parts(self) -> list[str]:
         """The folders that a retention job may remove once no reader or writer is active."""
-        used = [part.partition("/")[0] for part in (self.latest() or {}).get("parts", [])]
-        found = filesystem.matching(self.spark, self.path("*"))
-        return [path for path in found if path.rpartition("/")[2] not in used]
+        used = set((self.latest() or {}).get("parts", []))
+        writes = {part.partition("/")[0] for part in used}
+
+        def is_unused(path: str) -> bool:
+            write, _, partition = (part := path.rpartition("/data/")[2]).partition("/")
+            return write in writes - used and part not in used if partition else write not in writes
+
+        patterns = self.path("*"), self.path("*", "*=*")
+        found = (path for pattern in patterns for path in filesystem.matching(self.spark, pattern))
+        return list(filter(is_unused, found))
+
+    def _manifest_path(self, version: int) -> str:
+        return filesystem.child(self.location, "versions", f"{version:012d}.json")
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:

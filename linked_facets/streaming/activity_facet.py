@@ -18,8 +18,8 @@ class ActivityFacet:
     """Activities and inactive ones per measurement type, kept by adding and taking back.
 
     Beside the chart lies a narrow table of each activity's current version. It tells which
-    arriving versions are newer, and what the versions that they replace had contributed. It is kept
-    in buckets of the key, so a batch reads only its own and shuffles none of them.
+    arriving versions are newer, and what the versions that they replace had contributed. A batch
+    reads and rewrites only the ranges of keys that it touches.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -32,7 +32,6 @@ class ActivityFacet:
         if not self.chart.exists():
             starting = activities.withColumn("line_no", F.lit(None).cast("bigint"))
             self.versions.replace(starting.select(*_VERSION_COLUMNS))
-            self.versions.rewrite_in_buckets()
             self.chart.replace(_add_up(_counted(self.versions.read(), +1)), batch_id=-1)
         checked = validation.lines_of(lines, ACTIVITIES)
         arriving = validation.accepted(checked, ACTIVITIES, "line_no").select(*_VERSION_COLUMNS)

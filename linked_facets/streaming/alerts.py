@@ -31,7 +31,7 @@ def emit_potent_hits(
     """Store each line that reports a potent activity on one kind of target, exactly once.
 
     Assays and targets are those of the release. The stored hits are the job's only memory: a batch
-    adds the line numbers that they lack, reading only the range of numbers that it covers.
+    adds the line numbers that they lack, reading only the ranges of numbers that it touches.
     """
     targets = term_filter(release["target_dictionary"], "target_type", [target_type])
     assays = materialize(
@@ -53,20 +53,18 @@ def emit_potent_hits(
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            first, last = arrived.selectExpr("min(line_no)", "max(line_no)").first()
-            if first is None:
+            if not arrived.count():
                 return
             named = assays
             if not fits_broadcast(assays):
                 # The batch's size is known now, so a small one filters them without a shuffle.
                 named = assays.join(arrived.select("assay_id").distinct(), "assay_id", "left_semi")
             hits = lookup_join(arrived, named, "assay_id").drop("assay_id")
-            emitted = table.read().where(f"line_no >= {first} AND line_no <= {last}")
-            table.append(hits.join(emitted.select("line_no"), "line_no", "left_anti"))
+            table.upsert(hits.join(table.read_keys(arrived), "line_no", "left_anti"))
 
     return resumable(potent, warehouse, "potent_hits").foreachBatch(append)
 
 
 def hits_table(warehouse: Warehouse) -> StoredTable:
     """Everything emitted so far."""
-    return warehouse.table("potent_hits")
+    return warehouse.table("potent_hits", ["line_no"])

@@ -15,7 +15,7 @@ from linked_facets.sources import store
 from linked_facets.sources.scratch import materialize_counted, materialized
 from linked_facets.sources.store import StoredTable, replace_collection
 from linked_facets.sources.versions import VersionedFolder
-from tests.support import assert_rows, rows, settings
+from tests.support import assert_rows, physical_plan, rows
 
 SCHEMA = "id bigint, value bigint"
 
@@ -77,88 +77,81 @@ def test_of_two_writers_that_follow_one_version_the_second_fails(spark, tmp_path
     assert folder.current()["parts"] == ["b"]
 
 
-@pytest.mark.parametrize("n_base", [2, 100], ids=["base is rewritten", "patches are folded"])
-@pytest.mark.parametrize("order_by", [None, "value"])
-def test_merges_agree_with_a_dictionary(spark, tmp_path, monkeypatch, n_base, order_by):
-    monkeypatch.setattr(store, "MAX_PATCHES", 2)
-    table = StoredTable(spark, tmp_path, ["id"], order_by)
-    expected = dict.fromkeys(range(n_base), 5)
-    table.replace(frame(spark, *expected.items()))
-    for changes in [{0: 9, 1: 2}, {0: 7, 200: 1}, {}, {1: 6}, {200: 0, 0: 8}]:
-        table.upsert(frame(spark, *changes.items()))
-        for key, value in changes.items():
-            expected[key] = max(value, expected.get(key, value)) if order_by else value
-        assert_rows(StoredTable(spark, tmp_path).read(), expected.items())
-        assert len(table.folder.current()["parts"]) <= 3
-
-
-def scans_of(df, part: str) -> list[tuple]:
-    """For each scan of a part, whether all its rows are shuffled, and its number of files."""
-    found, pending = [], [(df._jdf.queryExecution().executedPlan(), False)]
-    while pending:
-        step, is_shuffled = pending.pop()
-        if step.nodeName().startswith("Scan") and part in str(
-            step.relation().location().rootPaths()
-        ):
-            found.append((is_shuffled, step.selectedPartitions().totalNumberOfFiles()))
-        is_shuffled = step.nodeName() == "Exchange" or is_shuffled and "Join" not in step.nodeName()
-        children = step.children()
-        pending += [(children.apply(n), is_shuffled) for n in range(children.size())]
-    return found
-
-
-@pytest.mark.parametrize("max_broadcast_keys", [1000, 5], ids=["small patches", "large patches"])
+@pytest.fixture
+def small_ranges(monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_RANGE", 50)
+
+
+def files_of(df) -> set[str]:
+    return set(df.inputFiles())
+
+
+@pytest.mark.parametrize("n_first", [2, 300], ids=["one range", "several ranges"])
 @pytest.mark.parametrize("order_by", [None, "value"])
-def test_reading_a_merged_table_never_shuffles_its_base(
-    spark, tmp_path, monkeypatch, as_if_large, max_broadcast_keys, order_by
-):
-    monkeypatch.setattr(store, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+def test_merges_agree_with_a_dictionary(spark, tmp_path, small_ranges, n_first, order_by):
     table = StoredTable(spark, tmp_path / "with space", ["id"], order_by)
-    table.replace(frame(spark, *((key, 0) for key in range(100))))
-    for value in (1, 2):
-        table.upsert(frame(spark, *((key, value) for key in range(95, 100 + 5 * value))))
-
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        base = table.folder.current()["parts"][0]
-        assert {is_shuffled for is_shuffled, _ in scans_of(table.read(), base)} == {False}
-    assert_rows(table.read(), [(key, 2 * (key >= 95)) for key in range(110)])
-    assert spark.catalog.listTables() == []
+    expected = dict.fromkeys(range(n_first), 5)
+    table.replace(frame(spark, *expected.items()))
+    ends = {-(2**63): 3, 2**63 - 1: 3}
+    for changes in [{0: 9, 1: 2}, {0: 7, 200: 1} | ends, {}, {200: 0, 0: 8, 1: 6, 2**63 - 1: 4}]:
+        won = {k: v for k, v in changes.items() if not order_by or v >= expected.get(k, v)}
+        assert table.upsert(frame(spark, *changes.items())) == len(won)
+        expected |= won
+        assert_rows(StoredTable(spark, table.folder.location).read(), expected.items())
+        assert table.count() == len(expected)
 
 
-def test_looking_up_keys_reads_only_their_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "ROWS_PER_BUCKET", 50)
+def test_a_merge_reads_and_rewrites_only_the_ranges_of_its_winners(
+    spark, tmp_path, small_ranges, as_if_large
+):
+    table = StoredTable(spark, tmp_path, ["id"], "value")
+    table.replace(frame(spark, *((key**5, 5) for key in range(-250, 250))))
+    before, mark, files = table.ranges(), table.mark(), files_of(table.read())
+    assert len(before) == 10 and max(stored.rows for stored in before) <= 60
+    assert table.folder.unused_parts() == []
+
+    # Deliberately corrupted, so that reading this range would fail.
+    (far_away,) = Path(table.folder.path(before[0].part)).glob("*.parquet")
+    intact = far_away.read_bytes()
+    far_away.write_bytes(bytes(len(intact)))
+    assert table.upsert(frame(spark, (20**5, 6), (20**5 + 1, 0), (200**5, 4))) == 2
+    assert_rows(table.read_keys(frame(spark, (20**5, None), (3, None))), [(20**5, 6)])
+    far_away.write_bytes(intact)
+
+    (replaced,), (written,) = set(before) - set(table.ranges()), set(table.ranges()) - set(before)
+    assert (written.start, written.rows) == (replaced.start, replaced.rows + 1)
+    assert len(files & files_of(table.read())) == len(files) - 1
+    assert table.read_since(mark).count() == written.rows and table.read_since("") is None
+    assert [path.endswith(replaced.part) for path in table.folder.unused_parts()] == [True]
+    plan = physical_plan(table.read())
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
+def test_a_range_that_grows_is_cut_and_a_documents_rows_stay_together(spark, tmp_path, small_ranges):
     table = StoredTable(spark, tmp_path, ["id"])
-    table.replace(frame(spark, *((key, 0) for key in range(1000))))
-    table.rewrite_in_buckets()
-    table.upsert(frame(spark, (7, 1), (8, 1)))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.read_keys(frame(spark, (7, None), (500, None)))
-        assert_rows(found, [(7, 1), (500, 0)])
-        assert scans_of(found, table.folder.current()["parts"][0]) == [(False, 2)]
+    table.create(SCHEMA)
+    assert rows(table.read()) == []
+    table.upsert(frame(spark, *((key, value) for key in range(100) for value in range(3))))
+    assert len(table.ranges()) == 6 and all(stored.rows % 3 == 0 for stored in table.ranges())
+    table.create(SCHEMA)
+    table.upsert(frame(spark, *((key, None) for key in range(-120, 100, 2))))
+    assert max(stored.rows for stored in table.ranges()) <= 100
+    assert_rows(table.read().groupBy("value").count(), [(None, 110), (0, 50), (1, 50), (2, 50)])
 
 
-def test_small_merges_do_not_rewrite_large_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PATCHES", 2)
+def test_a_huge_table_gets_larger_ranges_not_more(spark, tmp_path, small_ranges, monkeypatch):
+    monkeypatch.setattr(store, "MAX_RANGES", 4)
     table = StoredTable(spark, tmp_path, ["id"])
-    table.replace(frame(spark, *((key, 0) for key in range(1000))))
-    table.upsert(frame(spark, *((key, 1) for key in range(100))))
-    large = table.folder.current()["parts"]
-    for value in (2, 3, 4):
-        table.upsert(frame(spark, (0, value)))
-    assert table.folder.current()["parts"][:-1] == large
-    assert_rows(table.read().groupBy("value").count(), [(0, 900), (1, 99), (4, 1)])
+    assert table.replace(spark.range(5_000)) == table.read().count() == 5_000
+    assert len(table.ranges()) == 4
 
 
-def test_appended_rows_all_stay(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PATCHES", 1)
-    table = StoredTable(spark, tmp_path)
-    table.create(SCHEMA)
-    assert rows(table.read()) == []
-    table.append(frame(spark, *[(0, 0)] * 50))
-    for _ in range(3):
-        table.create(SCHEMA)
-        table.append(frame(spark, (1, None)))
-    assert_rows(table.read(), [(0, 0)] * 50 + [(1, None)] * 3)
+def test_a_table_with_a_text_key_is_one_range(spark, tmp_path, small_ranges):
+    table = StoredTable(spark, tmp_path, ["name", "id"])
+    table.replace(spark.range(200).selectExpr("'a' AS name", "id", "0 AS value"))
+    table.upsert(spark.range(199, 201).selectExpr("'a' AS name", "id", "1 AS value"))
+    assert_rows(table.read().groupBy("value").count(), [(0, 199), (1, 2)])
+    assert len(table.ranges()) == 1
 
 
 def test_writes_that_do_not_fit_the_table_are_refused(spark, tmp_path):
