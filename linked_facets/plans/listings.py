@@ -19,7 +19,7 @@ from linked_facets.operators.frames import union_all
 from linked_facets.operators.ranking import table_page
 from linked_facets.plans.entities import records_with_sources
 from linked_facets.plans.published import open_tables, view_of
-from linked_facets.sources.release import Source, open_release
+from linked_facets.sources.release import Source, open_release, scan_table
 from linked_facets.sources.warehouse import Warehouse
 
 REGISTRY_URL = "https://registry.example/target/{}"
@@ -43,6 +43,18 @@ def keyword_filter_molecules(
     return molecules.select("molregno", "pref_name", "molecule_type").join(matches, "molregno")
 
 
+def potent_activities_in_dump(
+    spark: SparkSession, source: str, max_nanomolar: float = 100.0, from_id: int = -(2**63)
+) -> DataFrame:
+    """Pick the potent activities straight from a release's SQLite files, without ingesting it.
+
+    SQLite applies the filters. To see only what a release has added, give the first new id.
+    """
+    is_potent = (F.col("standard_value") > 0) & (F.col("standard_value") <= max_nanomolar)
+    wanted = is_potent & (F.col("standard_units") == "nM") & (F.col("activity_id") >= from_id)
+    return scan_table(spark, source, "activities", "sqlite", where=wanted)
+
+
 def saved_search_assays(
     spark: SparkSession,
     source: Source | Warehouse,

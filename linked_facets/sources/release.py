@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linked_facets.catalog import SOURCE_TABLES, STAGED_LINES_SCHEMA
 from linked_facets.sources import filesystem
@@ -73,16 +73,23 @@ def source_columns(table: str) -> dict[str, str]:
 
 
 def scan_table(
-    spark: SparkSession, location: str, table: str, format: str = "parquet"
+    spark: SparkSession,
+    location: str,
+    table: str,
+    format: str = "parquet",
+    where: Column | str | None = None,
 ) -> DataFrame:
-    """One source table of the release at `location`. See `Release` for the formats."""
-    columns = source_columns(table)
+    """One source table of the release at `location`. See `Release` for the formats.
+
+    A condition in `where` is pushed down into the files, in every format.
+    """
+    columns, path = source_columns(table), _table_path(location, table, format)
     if format == "sqlite":
-        return read_sqlite_tables(spark, location, {table: columns})[table]
-    path = _table_path(location, table, format)
-    if format == "stored":
-        return StoredTable(spark, path).read()
-    return scan_parquet(spark, path, columns)
+        pushed = None if where is None else {table: where}
+        return read_sqlite_tables(spark, location, {table: columns}, where=pushed)[table]
+    is_stored = format == "stored"
+    scan = StoredTable(spark, path).read() if is_stored else scan_parquet(spark, path, columns)
+    return scan if where is None else scan.where(where)
 
 
 def scan_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

@@ -1,26 +1,28 @@
-"""Parallel reading of tables from SQLite database files.
+"""A Spark data source for tables in SQLite database files.
 
 A table may be spread over any number of files. Each is cut into ranges of row ids, so even a single
-large file is read by many tasks. Files on a mounted file system are opened in place. SQLite can't
-seek in an object store or HDFS, so a task streams such a file to a private copy on its own disk,
-which lasts as long as the task reads it.
+large file is read by many tasks. A filter is handed to SQLite, which may use an index for it. If it
+is on an `INTEGER PRIMARY KEY`, which is the row id, the ranges that it rules out get no task at all.
+
+Files on a mounted file system are opened in place. SQLite can't seek in an object store or HDFS, so
+an executor fetches such a file once for all its tasks. The driver never opens a file.
 """
 
-import shutil
+import json
 import sqlite3
-import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, nullcontext
+from dataclasses import asdict, dataclass
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linked_facets.session import ship_with_tasks
-from linked_facets.sources.scratch import materialize_observed
+from linked_facets.sources.fetching import fetched
 
 ship_with_tasks(__name__)
 
@@ -28,13 +30,22 @@ Columns = Mapping[str, str]
 
 FILE_PATTERN = "*.{db,sqlite,sqlite3}"
 ROWS_PER_SPLIT = 500_000
-# Every split of a file that isn't mounted costs a copy of it, so those splits are fewer and larger.
+# Every executor that gets a split of a remote file fetches it, so those splits are few and large.
 SPLITS_PER_FETCHED_TABLE = 16
 ROWS_PER_BATCH = 10_000
+# SQLite limits the parameters of a statement. A longer list of values is left to Spark.
+MAX_PUSHED_VALUES = 500
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
-_SPLIT_COLUMNS = {"name": "string", "path": "string", "clause": "string"}
+_OPERATORS = {
+    datasource.EqualTo: "IN",
+    datasource.In: "IN",
+    datasource.GreaterThan: ">",
+    datasource.GreaterThanOrEqual: ">=",
+    datasource.LessThan: "<",
+    datasource.LessThanOrEqual: "<=",
+}
 
 
 def read_sqlite_tables(
@@ -42,33 +53,137 @@ def read_sqlite_tables(
     location: str,
     tables: Mapping[str, Columns],
     rows_per_split: int = ROWS_PER_SPLIT,
+    where: Mapping[str, Column | str] | None = None,
 ) -> dict[str, DataFrame]:
     """Read tables from a database file, or from all such files in a folder.
 
     `tables` gives the columns to read from each table, with the types 'bigint', 'double' or
     'string'. A missing table or column fails here, before any row is read.
+
+    Only the conditions in `where`, by table, reach the files. Spark 4.1 remembers the filters last
+    pushed into a loaded Python source, and applies them to every later use of it. So the result is
+    closed to further pushdown, which makes it safe to use more than once.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN)
     plan = partial(_plan_splits, tables=tables, rows_per_split=rows_per_split)
-    splits, n_splits = materialize_observed(
-        reader.load(str(location)).select("path").mapInArrow(plan, _ddl(_SPLIT_COLUMNS)),
-        **{name: F.count_if(F.col("name") == name) for name in tables},
-    )
-    if missing := [name for name in tables if not n_splits[name]]:
+    planned = reader.load(str(location)).select("path").mapInArrow(plan, "name string, split string")
+    splits = {name: [] for name in tables}
+    # One row for each task to come, which is what the driver holds of any scan.
+    for name, split in planned.collect():
+        splits[name].append(split)
+    if missing := [name for name in tables if not splits[name]]:
         raise ValueError(f"no database file in {location} has the table {', '.join(missing)}")
+    spark.dataSource.register(SqliteSource)
+    if where:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
     def read(name: str) -> DataFrame:
-        own = splits.where(F.col("name") == name).coalesce(1)
-        # The planner would take the size of the split list for that of the table, and broadcast
-        # it. A DataFrame made from an RDD has no size estimate.
-        dealt = spark.createDataFrame(own.rdd, own.schema).repartition(n_splits[name])
-        return dealt.mapInArrow(partial(_read_splits, columns=tables[name]), _ddl(tables[name]))
+        schema = ", ".join(f"{_quoted(column)} {kind}" for column, kind in tables[name].items())
+        source = spark.read.format(SqliteSource.name()).schema(schema)
+        source = source.options(table=name, splits=f"[{','.join(splits[name])}]")
+        if name not in (where or ()):
+            return source.load()
+        filtered = source.option("pushdown", True).load().where(where[name])
+        # Spark moves no filter below a condition that it can't predict.
+        return filtered.where(F.monotonically_increasing_id() >= 0)
 
     return {name: read(name) for name in tables}
 
 
-def _ddl(columns: Columns) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+@dataclass
+class Split(datasource.InputPartition):
+    """The rows of a table in one file from `first` to `last`: row ids, or else positions.
+
+    Attributes:
+        row_key: The column that is the row id, if one is.
+        numeric: The columns in which SQLite stores as a number whatever spells one.
+    """
+
+    path: str
+    has_row_ids: bool
+    first: int
+    last: int
+    row_key: str | None
+    numeric: list[str]
+
+
+class SqliteSource(datasource.DataSource):
+    """Reads a `table` by its `splits`, given as JSON. With `pushdown`, it takes filters."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite_splits"
+
+    def reader(self, schema: StructType) -> "SqliteReader":
+        kind = FilteringSqliteReader if self.options.get("pushdown") == "true" else SqliteReader
+        splits = [Split(**split) for split in json.loads(self.options["splits"])]
+        columns = {field.name: field.dataType.simpleString() for field in schema}
+        return kind(self.options["table"], columns, splits)
+
+
+class SqliteReader(datasource.DataSourceReader):
+    """Reads each split with one statement, as Arrow batches."""
+
+    def __init__(self, table: str, columns: Columns, splits: list[Split]):
+        self.table = table
+        self.columns = columns
+        self.splits = splits
+        self.tests: list[tuple[str, str, tuple]] = []
+
+    def partitions(self) -> list[Split]:
+        return [split for split in self.splits if all(_may_pass(split, *t) for t in self.tests)]
+
+    def read(self, split: Split | None) -> Iterator[pa.RecordBatch]:
+        if split is None:
+            return
+        with closing(_connect(split.path)) as database:
+            cursor = database.execute(*self._statement(split))
+            while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                yield _to_arrow(rows, self.columns)
+
+    def _statement(self, split: Split) -> tuple[str, list]:
+        source = f"{_quoted(self.table)} WHERE _rowid_ BETWEEN ? AND ?"
+        parameters = [split.first, split.last]
+        if not split.has_row_ids:
+            # Every task scans such a table in the same order.
+            source = f"(SELECT * FROM {_quoted(self.table)} LIMIT ? OFFSET ?) WHERE 1"
+            parameters = [split.last - split.first + 1, split.first]
+        for column, operator, values in self.tests:
+            if self.columns[column] == "string" or column.lower() in split.numeric:
+                source += f" AND {self._value(column)} {operator} ({', '.join('?' * len(values))})"
+                parameters += values
+        return f"SELECT {', '.join(map(self._value, self.columns))} FROM {source}", parameters
+
+    def _value(self, column: str) -> str:
+        """SQLite lets a number stand in any column; where text is declared it's read as digits."""
+        is_text = self.columns[column] == "string"
+        return f"CAST({_quoted(column)} AS TEXT)" if is_text else _quoted(column)
+
+
+class FilteringSqliteReader(SqliteReader):
+    """Passes on the comparisons that hold in SQLite wherever they hold in Spark."""
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        """All filters are returned, so Spark still has the last word on every row."""
+        for pushed in filters:
+            if operator := _OPERATORS.get(type(pushed)):
+                (column,) = pushed.attribute
+                values = pushed.value if isinstance(pushed, datasource.In) else (pushed.value,)
+                # SQLite may order text by another collation, and it has no NaN.
+                is_comparable = operator == "IN" or self.columns[column] != "string"
+                are_plain = all(isinstance(v, int | float | str) and v == v for v in values)
+                if is_comparable and are_plain and len(values) <= MAX_PUSHED_VALUES:
+                    self.tests.append((column, operator, tuple(values)))
+        return filters
+
+
+def _may_pass(split: Split, column: str, operator: str, values: tuple) -> bool:
+    if column.lower() != split.row_key:
+        return True
+    if operator == "IN":
+        return any(split.first <= value <= split.last for value in values)
+    margin = split.last - values[0] if operator[0] == ">" else values[0] - split.first
+    return margin >= 0 if operator[-1] == "=" else margin > 0
 
 
 def _quoted(name: str) -> str:
@@ -86,62 +201,51 @@ def _is_mounted(path: str) -> bool:
     return path.startswith("file:")
 
 
-@contextmanager
-def _local_file(path: str) -> Iterator[Path]:
-    if _is_mounted(path):
-        yield Path(path.removeprefix("file:"))
-        return
-    remote, name = FileSystem.from_uri(path)
-    with tempfile.NamedTemporaryFile(suffix=".db") as copy:
-        with remote.open_input_stream(name, compression=None) as stream:
-            shutil.copyfileobj(stream, copy, 8 << 20)
-        copy.flush()
-        yield Path(copy.name).resolve()
-
-
-@contextmanager
-def _connect(path: str) -> Iterator[sqlite3.Connection]:
-    with _local_file(path) as file:
-        with closing(sqlite3.connect(f"{file.as_uri()}?mode=ro&immutable=1", uri=True)) as database:
-            yield database
+def _connect(path: str) -> sqlite3.Connection:
+    local = nullcontext(Path(path.removeprefix("file:"))) if _is_mounted(path) else fetched(path)
+    with local as file:
+        return sqlite3.connect(f"{file.as_uri()}?mode=ro&immutable=1", uri=True)
 
 
 def _plan_splits(
     files: Iterator[pa.RecordBatch], tables: Mapping[str, Columns], rows_per_split: int
 ) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in files for path in batch["path"].to_pylist()):
-        with _connect(path) as database:
+        with closing(_connect(path)) as database:
             for name, columns in tables.items():
-                found = database.execute("SELECT lower(name) FROM pragma_table_xinfo(?)", [name])
-                present = {column for (column,) in found}
-                if not present:
-                    continue
-                if missing := [column for column in columns if column.lower() not in present]:
-                    raise ValueError(f"{name} in {path} lacks the column {', '.join(missing)}")
-                clauses = _clauses(database, name, rows_per_split, _is_mounted(path))
-                yield _to_arrow([(name, path, clause) for clause in clauses], _SPLIT_COLUMNS)
-
-
-def _clauses(database: sqlite3.Connection, name: str, size: int, is_mounted: bool) -> list[str]:
-    """The ends of some queries that together read every row of a table once."""
-
-    def thinned(starts: list[int]) -> list[int]:
-        return starts if is_mounted else starts[:: -(-len(starts) // SPLITS_PER_FETCHED_TABLE)]
+                if splits := _splits(database, path, name, columns, rows_per_split):
+                    described = [json.dumps(asdict(split)) for split in splits]
+                    yield pa.record_batch({"name": [name] * len(splits), "split": described})
+
+
+def _splits(
+    database: sqlite3.Connection, path: str, name: str, columns: Columns, size: int
+) -> list[Split]:
+    """Splits that together hold every row of a table once; none if the file lacks the table."""
+    described = "SELECT lower(name), upper(type), pk FROM pragma_table_xinfo(?)"
+    if not (present := database.execute(described, [name]).fetchall()):
+        return []
+    if missing := [c for c in columns if c.lower() not in [column for column, _, _ in present]]:
+        raise ValueError(f"{name} in {path} lacks the column {', '.join(missing)}")
+    # The parts of a declared type that give a column a numeric affinity.
+    marks = ("INT", "REAL", "FLOA", "DOUB", "NUMERIC", "DECIMAL")
+    numeric = [column for column, declared, _ in present if any(m in declared for m in marks)]
+    # A primary key is the row id exactly if it needs no index of its own.
+    key_index = database.execute("SELECT 1 FROM pragma_index_list(?) WHERE origin = 'pk'", [name])
+    row_key = None if key_index.fetchone() else next((c for c, _, pk in present if pk), None)
 
     table = _quoted(name)
     ends = f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})"
     try:
-        lowest, highest = database.execute(ends).fetchone()
+        lowest, highest = (end or 0 for end in database.execute(ends).fetchone())
+        has_row_ids, starts = True, _first_ids(database, table, lowest, highest, size)
     except sqlite3.OperationalError:
-        # A table without row ids is cut by position. Every task scans it in the same order.
-        (n_rows,) = database.execute(f"SELECT count(*) FROM {table}").fetchone()
-        starts = thinned(list(range(0, max(n_rows, 1), size)))
-        return [f"LIMIT {b - a} OFFSET {a}" for a, b in zip(starts, [*starts[1:], n_rows])]
-    if lowest is None:
-        return [""]
-    starts = thinned(_first_ids(database, table, lowest, highest, size))
+        (highest,) = database.execute(f"SELECT max(count(*) - 1, 0) FROM {table}").fetchone()
+        has_row_ids, starts = False, list(range(0, highest + 1, size))
+    if not _is_mounted(path):
+        starts = starts[:: -(-len(starts) // SPLITS_PER_FETCHED_TABLE)]
     lasts = [*(start - 1 for start in starts[1:]), highest]
-    return [f"WHERE _rowid_ BETWEEN {first} AND {last}" for first, last in zip(starts, lasts)]
+    return [Split(path, has_row_ids, *ids, row_key, numeric) for ids in zip(starts, lasts)]
 
 
 def _first_ids(
@@ -159,17 +263,3 @@ def _first_ids(
         while following := database.execute(step, [starts[-1], size]).fetchone():
             starts.append(following[0])
     return starts
-
-
-def _read_splits(splits: Iterator[pa.RecordBatch], columns: Columns) -> Iterator[pa.RecordBatch]:
-    # SQLite lets a number stand in any column; where text is declared it is read as its digits.
-    selected = ", ".join(
-        f"CAST({_quoted(name)} AS TEXT)" if sql_type == "string" else _quoted(name)
-        for name, sql_type in columns.items()
-    )
-    for split in (split for batch in splits for split in batch.to_pylist()):
-        query = f"SELECT {selected} FROM {_quoted(split['name'])} {split['clause']}"
-        with _connect(split["path"]) as database:
-            cursor = database.execute(query)
-            while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                yield _to_arrow(rows, columns)

@@ -1,8 +1,12 @@
 """Reading tables from SQLite files."""
 
+import json
 import math
+import shutil
 import sqlite3
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +17,7 @@ from linked_facets.catalog import COLLECTIONS, SOURCE_TABLES
 from linked_facets.operators.joins import fits_broadcast
 from linked_facets.plans.entities import extract
 from linked_facets.plans.publishing import build_assays, ingest_release_dump
-from linked_facets.sources import sqlite
+from linked_facets.sources import fetching, sqlite
 from linked_facets.sources.normalized import NormalizedRelease
 from linked_facets.sources.release import Release, scan_table
 from tests.support import assert_rows, physical_plan, rows, run_sql
@@ -73,16 +77,85 @@ def test_a_value_that_its_type_cannot_hold_is_an_error(spark, tmp_path):
         table.collect()
 
 
-def test_a_file_that_is_not_mounted_is_streamed_and_read_in_a_few_splits(tmp_path):
-    """A path without 'file:' takes the way of HDFS and object stores."""
+@pytest.fixture
+def fetches(tmp_path, monkeypatch) -> list:
+    """The copies that are made of files. A path without 'file:' takes the way of remote ones."""
+    made, copy = [], shutil.copyfileobj
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", str(tmp_path))
+    monkeypatch.setattr(shutil, "copyfileobj", lambda *given: made.append(copy(*given)))
+    return made
+
+
+def splits_of(path: str, size: int) -> list[sqlite.Split]:
+    files = [pa.record_batch({"path": [path]})]
+    (planned,) = sqlite._plan_splits(files, {"things": {"id": "bigint"}}, size)
+    return [sqlite.Split(**json.loads(split)) for split in planned["split"].to_pylist()]
+
+
+def test_a_remote_file_is_fetched_once_for_all_its_splits(tmp_path, fetches):
     path = str(database(tmp_path / "a.db", "things (id)", [(n,) for n in range(1000)]))
-    (splits,) = sqlite._plan_splits([pa.record_batch({"path": [path]})], {"things": {"id": ""}}, 10)
-    parts = list(sqlite._read_splits([splits], {"id": "bigint"}))
-    assert 8 < len(parts) <= sqlite.SPLITS_PER_FETCHED_TABLE
+    reader = sqlite.SqliteReader("things", {"id": "bigint"}, splits_of(path, 10))
+    assert 8 < len(reader.partitions()) <= sqlite.SPLITS_PER_FETCHED_TABLE
+    with ThreadPoolExecutor(8) as tasks:
+        parts = tasks.map(lambda split: next(reader.read(split)), reader.partitions())
     assert pa.Table.from_batches(parts)["id"].to_pylist() == list(range(1000))
-    with sqlite._local_file(path) as copy:
-        assert str(copy) != path and copy.exists()
-    assert not copy.exists()
+    assert len(fetches) == 1
+
+
+def test_old_copies_make_room_and_stay_readable_while_open(tmp_path, fetches, monkeypatch):
+    paths = [database(tmp_path / f"{n}.db", "things (id)", [(n,)]) for n in range(3)]
+    monkeypatch.setattr(fetching, "MAX_KEPT_BYTES", 2 * paths[0].stat().st_size)
+    opened = [sqlite._connect(str(path)) for path in paths]
+    assert len(list(tmp_path.glob("fetched/*.copy"))) == 2 and all(map(Path.exists, paths))
+    for number, connection in enumerate(opened):
+        with closing(connection):
+            assert connection.execute("SELECT id FROM things").fetchall() == [(number,)]
+
+
+def scanned_rows(df) -> int:
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(
+    ("condition", "ids", "n_tasks"),
+    [
+        ("id >= 25 AND id < 40", range(25, 40), 2),
+        ("id > 89 AND name = 'even'", range(90, 100, 2), 1),
+        ("id IN (3, 7, 95, 1000) AND size <= 95", [3, 7, 95], 2),
+        ("id < 0", [], 1),
+    ],
+)
+def test_a_filter_on_the_key_reads_only_its_ranges(spark, tmp_path, condition, ids, n_tasks):
+    content = [(n, n, "odd" if n % 2 else "even") for n in range(100)]
+    file = database(tmp_path / "a.db", "things (id INTEGER PRIMARY KEY, size REAL, name)", content)
+    table = read(spark, file, rows_per_split=10, where={"things": condition})
+    assert scanned_rows(table) == len(ids) and [row[0] for row in rows(table)] == sorted(ids, key=str)
+    assert table.rdd.getNumPartitions() == n_tasks
+
+
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "things (id, size, name TEXT COLLATE NOCASE)",
+        "things (id BIGINT PRIMARY KEY, size DOUBLE, name)",
+        "things (id INTEGER PRIMARY KEY, size, name) WITHOUT ROWID",
+    ],
+)
+def test_pushed_filters_lose_no_row_however_values_are_stored(spark, tmp_path, definition):
+    content = [(str(100 - n), n, "aB"[n % 2]) for n in range(40)]
+    file, condition = database(tmp_path / "a.db", definition, content), "id <= 75 AND name < 'a'"
+    table = read(spark, file, rows_per_split=10, where={"things": condition})
+    assert_rows(table, [(100 - n, float(n), "B") for n in range(25, 40, 2)])
+
+
+def test_a_filtered_table_can_be_used_again_with_other_filters(spark, tmp_path):
+    content = [(n, n, "") for n in range(10)]
+    file = database(tmp_path / "a.db", "things (id INTEGER PRIMARY KEY, size, name)", content)
+    for table, n_rows in (read(spark, file, where={"things": "id >= 3"}), 7), (read(spark, file), 10):
+        assert table.where("id >= 7").count() == 3 and table.count() == n_rows
+        assert table.where("id >= 0").union(table.where("id >= 8")).count() == n_rows + 2
 
 
 def test_an_ingested_release_equals_its_source(spark, small_release, tmp_path):
