@@ -184,6 +184,14 @@ def collection_named(name: str) -> CollectionSpec:
     raise ValueError(f"there is no collection {name!r}")
 
 
+def relation_named(name: str) -> Relation:
+    """The relation with this name, such as 'assays.tid'."""
+    for link in RELATIONS:
+        if link.name == name:
+            return link
+    raise ValueError(f"there is no relation {name!r}")
+
+
 def relations_from(spec: CollectionSpec) -> list[Relation]:
     """The relations that touch a collection, each turned so that the collection is `left`."""
     both_ways = (*RELATIONS, *(link.reversed() for link in RELATIONS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.operators.frames import estimated_bytes
-from linked_facets.sources.scratch import materialize_observed
+from linked_facets.sources.scratch import materialize, materialize_observed
 
 # Hot keys are looked for in a sample of about this many bytes of the key column.
 SAMPLE_BYTES = 1 << 20
@@ -130,6 +130,32 @@ def tiled_join(
     return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
+def triangle_join(edges: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The natural join of three stored tables, each two of which share one column of their own.
+
+    Joining any two first can square the rows of a heavy key. Instead, each row of `edges` is
+    extended at whichever of its two ends has fewer partners, and the other table only confirms the
+    result. No step then exceeds n^1.5 rows, which is what the result itself can have (Ngo, Ré and
+    Rudra, "Skew strikes back", 2013).
+    """
+    sides = []
+    for name, side in ("_left", left), ("_right", right):
+        (end,) = set(edges.columns) & set(side.columns)
+        sides.append((side, end, side.groupBy(end).agg(F.count("*").alias(name))))
+    weighed = edges
+    for _, end, degrees in sides:
+        varying = next(column for column in edges.columns if column != end)
+        weighed = lookup_join(weighed, degrees, end, salting=Salting(edges, varying))
+    weighed = materialize(weighed)
+
+    def through(light: int, is_lighter: str) -> DataFrame:
+        (side, end, _), (heavy, _, _) = sides[light], sides[1 - light]
+        paths = tiled_join(weighed.where(is_lighter).select(*edges.columns), side, end)
+        return lookup_join(paths, heavy, [name for name in heavy.columns if name in paths.columns])
+
+    return through(0, "_left <= _right").unionByName(through(1, "_left > _right"))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a DataFrame's estimated size is within the session's broadcast threshold."""
     return estimated_bytes(df) <= broadcast_threshold(df.sparkSession)

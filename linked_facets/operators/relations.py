@@ -2,6 +2,8 @@
 
 A many-valued link field may be given as a list, or as one row per document and value. The second
 form suits documents with more links than one row should hold.
+
+A selection that is too large to broadcast thins out the other side before the shuffle (`bloom.py`).
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linked_facets.operators.bloom import filter_by_keys
 from linked_facets.operators.facets import one_row_per_value
 from linked_facets.operators.frames import union_all
 from linked_facets.operators.joins import Salting, lookup_join
@@ -29,9 +32,9 @@ def related_filter(
     """
     if relation.left_is_list:
         return related_filter_multi(df, other, relation, negate)
-    key, how = relation.left.key, "left_anti" if negate else "left_semi"
+    key = relation.left.key
     salting = None if relation.left_key == key else salting or Salting(df, key)
-    kept = lookup_join(df, _link_values(other, relation), relation.left_key, how, salting)
+    kept = filter_by_keys(df, _link_values(other, relation), relation.left_key, negate, salting)
     return kept.selectExpr(*(f"`{column}`" for column in df.columns))
 
 
@@ -41,7 +44,7 @@ def related_filter_multi(
     """`related_filter` for a many-valued link field of `df`: one link to `other` is enough."""
     key = relation.left.key
     linked = matching_links(df, other, relation).select(key).distinct()
-    kept = lookup_join(df, linked, key, "left_anti" if negate else "left_semi")
+    kept = filter_by_keys(df, linked, key, negate)
     return kept.selectExpr(*(f"`{column}`" for column in df.columns))
 
 
@@ -65,7 +68,7 @@ def matching_links(
     """One row per link of `df` that leads to `other`: the document's key and the link value."""
     links = one_row_per_value(df.select(relation.left.key, relation.left_key), relation.left_key)
     wanted = _link_values(other, relation)
-    return lookup_join(links, wanted, relation.left_key, "left_semi", salting)
+    return filter_by_keys(links, wanted, relation.left_key, salting=salting)
 
 
 def related_path(start: DataFrame, steps: Sequence[tuple[Relation, DataFrame]]) -> DataFrame:

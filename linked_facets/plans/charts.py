@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linked_facets.operators import facets, sketches
+from linked_facets.operators import bitmaps, facets, sketches
 from linked_facets.operators.denormalize import inner_lookup
 from linked_facets.operators.frames import spread, union_all
 from linked_facets.operators.mapping import year_to_date
@@ -11,6 +11,7 @@ from linked_facets.sources.release import Source
 from linked_facets.sources.warehouse import Warehouse
 
 # Activity values can be compared only within one type of measurement and one unit.
+TARGET_FACETS = ("organism", "target_type")
 MEASURE = ("standard_type", "standard_units")
 
 # How many values each kind of chart shows.
@@ -115,15 +116,20 @@ def approx_activity_box_plot(spark: SparkSession, source: Source | Warehouse) ->
     return sketches.approx_box_plot(activities, "standard_value", MEASURE)
 
 
+def exact_related_counts(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
+    """Count the activities and distinct molecules and papers per organism, target type and overall."""
+    counted = {"n_molecules": "molregno", "n_papers": "doc_id"}
+    activities = _activities_by_target(spark, source)
+    linked = bitmaps.link_bitmaps(activities, TARGET_FACETS, list(counted.values()))
+    counts = bitmaps.linked_counts(linked, TARGET_FACETS, counted)
+    return counts.withColumnRenamed("n", "n_activities")
+
+
 def approx_related_counts(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Estimate the distinct molecules and papers per organism, per target type and overall."""
-    tables = open_tables(spark, source)
-    targets = tables["target_dictionary"].select("tid", "organism", "target_type")
-    assays = tables["assays"].select("assay_id", "tid")
-    aimed = inner_lookup(assays, {"tid": targets}, salt_by="assay_id")
     counts = sketches.approx_distinct_facets(
-        inner_lookup(tables["activities"], {"assay_id": aimed}, salt_by="activity_id"),
-        ["organism", "target_type"],
+        _activities_by_target(spark, source),
+        TARGET_FACETS,
         {"approx_molecules": "molregno", "approx_papers": "doc_id"},
     )
     return counts.withColumnRenamed("n", "n_activities")
@@ -141,6 +147,14 @@ def approx_word_cloud(
     return terms.withColumnRenamed("n_documents", "n_papers")
 
 
+def _activities_by_target(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
+    tables = open_tables(spark, source)
+    targets = tables["target_dictionary"].select("tid", *TARGET_FACETS)
+    assays = tables["assays"].select("assay_id", "tid")
+    aimed = inner_lookup(assays, {"tid": targets}, salt_by="assay_id")
+    return inner_lookup(tables["activities"], {"assay_id": aimed}, salt_by="activity_id")
+
+
 def _indication_donut(spark: SparkSession, source: Source | Warehouse, ring: str) -> DataFrame:
     tables = open_tables(spark, source)
     rings, indications = (molecule_field(tables, field) for field in (ring, "efo_term"))

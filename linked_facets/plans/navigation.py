@@ -29,10 +29,11 @@ from linked_facets.operators.filters import (
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.mapping import year_to_date
 from linked_facets.operators.relations import matching_links, related_filter, related_path
+from linked_facets.operators.selection import Linked, Not, select
 from linked_facets.plans.charts import MEASURE
 from linked_facets.plans.entities import paper_links, papers_of
 from linked_facets.plans.potency import exact_concentrations
-from linked_facets.plans.published import collections_of, open_tables, view_of
+from linked_facets.plans.published import collections_of, open_collections, open_tables, view_of
 from linked_facets.sources.release import Source
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.warehouse import Warehouse
@@ -74,6 +75,20 @@ def molecules_with_potent_activity(
     return related_filter(molecules, potent, relation(MOLECULES, ACTIVITIES))
 
 
+def activities_of_approved_medicines(
+    spark: SparkSession, source: Source | Warehouse, excluded_doc_type: str = "PATENT"
+) -> DataFrame:
+    """Fetch the whole activities of the molecules that reached phase 4, except those of patents.
+
+    Few molecules pick from the largest collection, so the shuffle follows them and not its size.
+    """
+    conditions = [
+        Linked(relation(ACTIVITIES, MOLECULES), [Term("max_phase_for_ind", [4])]),
+        Not(Linked(relation(ACTIVITIES, PAPERS), [Term("doc_type", [excluded_doc_type])])),
+    ]
+    return select(open_collections(spark, source), ACTIVITIES, conditions, ACTIVITIES.names)
+
+
 def unmeasured_targets(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Find the targets that no activity reaches through any assay, with their idle assays."""
     tables = open_tables(spark, source)
