@@ -13,7 +13,9 @@ from linked_facets.plans import (
     charts,
     dashboards,
     exploration,
+    indexes,
     listings,
+    maintenance,
     navigation,
     networks,
     potency,
@@ -37,8 +39,10 @@ from linked_facets.streaming.progress import track_progress
 JOB_MODULES = (
     publishing,
     staged,
+    maintenance,
     quality,
     text_search,
+    indexes,
     listings,
     navigation,
     charts,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.functions.values import literal
+from linked_facets.schema import FieldType
 
 Analyzer = Callable[[str], Column]
 
@@ -58,6 +59,9 @@ def english(field: str) -> Column:
     return F.expr(f"transform({normalized}, term -> if(term IN {STOP_WORDS}, NULL, term))")
 
 
+ANALYZERS = {FieldType.STANDARD: standard, FieldType.ENGLISH: english}
+
+
 def terms(field: str, analyzer: Analyzer = english) -> Column:
     """The terms of a text in order, repeats kept."""
     return F.array_compact(analyzer(field))

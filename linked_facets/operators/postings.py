@@ -1,8 +1,8 @@
-"""The inverted index as a table, and ranked search over it."""
+"""The inverted index as a table, and ranked search without a stored one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linked_facets.functions import text
@@ -10,8 +10,7 @@ from linked_facets.functions.values import any_of
 from linked_facets.operators.frames import computed_once
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.ranking import top_rows
-from linked_facets.sources.scratch import materialize, materialize_observed, release
-from linked_facets.sources.store import StoredTable
+from linked_facets.sources.scratch import materialize_observed
 
 # Scores that agree in this many decimals are tied.
 SCORE_DECIMALS = 9
@@ -84,75 +83,6 @@ def ranked_search(
     return _best_matches(postings, key, terms, df.count(), size)
 
 
-class TextIndex:
-    """The stored postings of one text field.
-
-    Document frequencies are counted when reading, so that changing one document doesn't touch
-    the postings of any other. Every document also has one row without a term. That row holds its
-    `shown` fields, and lets a text that has become empty replace its old postings.
-
-    Each file covers one range of terms, so a search skips nearly all by their statistics.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        key: str,
-        field: str,
-        analyzer: text.Analyzer = text.english,
-        shown: Sequence[str] = (),
-    ):
-        self.table = StoredTable(spark, location, [key])
-        self.key = key
-        self.field = field
-        self.analyzer = analyzer
-        self.shown = list(shown)
-
-    def origin(self) -> str:
-        """What `build` was told about the documents."""
-        return self.table.notes().get("origin", "")
-
-    def build(self, documents: DataFrame, origin: str = "") -> None:
-        """Index these documents and no others."""
-        rows, n_documents = self._rows(documents)
-        self.table.replace(rows.sort("term", self.key), documents=n_documents, origin=origin)
-        release(rows)
-
-    def update(self, documents: DataFrame) -> None:
-        """Replace or add the postings of these documents, all or nothing."""
-        (rows, n_documents), notes = self._rows(documents), self.table.notes()
-        known = self._documents().join(rows.where("term IS NULL"), self.key, "left_semi").count()
-        notes["documents"] += n_documents - known
-        self.table.upsert(rows.sort("term", self.key), **notes)
-        release(rows)
-
-    def postings(self) -> DataFrame:
-        """The current postings, as `term_postings` gives them."""
-        return self.table.read().where("term IS NOT NULL").drop(*self.shown)
-
-    def search(self, query: str, size: int) -> DataFrame:
-        """`ranked_search` with the `shown` fields, from only the postings of the query's terms."""
-        terms = text.query_terms(self.table.spark, query, self.analyzer)
-        postings = self.postings().where(F.col("term").isin(terms)).drop("positions")
-        n_documents = self.table.notes()["documents"]
-        best = materialize(_best_matches(postings, self.key, terms, n_documents, size))
-        keys = [row[self.key] for row in best.take(size)]
-        return best.join(self._documents().where(F.col(self.key).isin(keys)), self.key)
-
-    def _documents(self) -> DataFrame:
-        return self.table.read().where("term IS NULL").select(self.key, *self.shown)
-
-    def _rows(self, documents: DataFrame) -> tuple[DataFrame, int]:
-        """The rows to store, held in scratch space because sorting reads them twice."""
-        postings = term_postings(documents, self.key, self.field, self.analyzer)
-        own = documents.select(self.key, *self.shown)
-        rows, counts = materialize_observed(
-            postings.unionByName(own, allowMissingColumns=True), n=F.count_if(F.isnull("term"))
-        )
-        return rows, counts["n"]
-
-
 def _best_matches(
     postings: DataFrame, key: str, terms: Sequence[str], n_documents: int, size: int
 ) -> DataFrame:

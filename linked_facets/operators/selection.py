@@ -18,6 +18,7 @@ from linked_facets.functions.values import any_of
 from linked_facets.operators.filters import Filter
 from linked_facets.operators.joins import Salting
 from linked_facets.operators.relations import related_filter, with_link_flag
+from linked_facets.operators.undeclared import field_names
 from linked_facets.schema import CollectionSpec, Relation
 from linked_facets.sources.scratch import materialize, release
 
@@ -26,7 +27,7 @@ class Collections(Protocol):
     """Typed documents to explore: a `Warehouse`, or `DerivedCollections` of a release."""
 
     def documents(self, spec: CollectionSpec, fields: Iterable[str] | None = None) -> DataFrame:
-        """One row per document, with its key and the named fields or all of them."""
+        """One row per document, with its key and the named fields or all declared ones."""
 
     def links(self, relation: Relation) -> DataFrame:
         """The key and link field of the documents on the left of a relation."""
@@ -64,7 +65,7 @@ def select(
     fields: Iterable[str] = (),
 ) -> DataFrame:
     """The key and some fields of the documents that meet all conditions. None is repeated."""
-    wanted = spec.only(fields).names
+    wanted = field_names(spec, fields)
     rows = collections.documents(spec, [*wanted, *(f for c in conditions for f in _fields(c))])
     for own in (condition for condition in conditions if isinstance(condition, Filter)):
         rows = rows.where(own.condition(rows))
@@ -109,7 +110,7 @@ def narrow_chain(
     """
     specs = [chain[0].left, *(link.right for link in chain)]
     if len(set(specs)) < len(specs) or [link.left for link in chain] != specs[:-1]:
-        raise ValueError("the relations must lead on from one collection to a new one")
+        raise ValueError("the relations must lead on to new collections; else use count_matches")
     both_ways = [*chain, *(link.reversed() for link in chain)]
 
     def own(spec: CollectionSpec) -> DataFrame:

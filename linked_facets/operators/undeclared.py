@@ -3,11 +3,15 @@
 Spark's own JSON functions pick the lines that have any. Only these are read in Python, because
 Spark can't open a value to any depth, and refuses an object that repeats a name. Of equal names in
 one object, the last counts.
+
+A published document keeps them in one column. `keywords`, `numbers` and `booleans` name them as
+list fields, which can stand wherever a declared field can: `Range(numbers("log_potency"), 6.5)`.
 """
 
 import json
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,6 +38,8 @@ _VALUES = {
     "numbers": pa.list_(pa.float64()),
     "booleans": pa.list_(pa.bool_()),
 }
+VALUES_TYPE = from_arrow_type(pa.list_(pa.struct(_VALUES))).simpleString()
+_FIELD_NAME = re.compile(rf"({'|'.join(_VALUE_LISTS.values())})__(\w*)")
 _SIGHTING = {
     "field": pa.string(),
     "is_filled": pa.bool_(),
@@ -80,14 +86,76 @@ def infer_fields(lines: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame
     )
 
 
-def undeclared_values(spec: CollectionSpec) -> Column:
-    """The undeclared values of an accepted `line`: per `field`, `keywords`, `numbers`, `booleans`.
+def with_undeclared_values(checked: DataFrame, specs: Sequence[CollectionSpec]) -> DataFrame:
+    """Add to checked lines the column `undeclared`: per `field`, `keywords`, `numbers`, `booleans`.
 
     Objects and arrays are opened to any depth. A member's field is its path, joined by full stops,
-    and elements take the field of their array. Each list is distinct and ascending.
+    and elements take the field of their array. Each list is distinct and ascending. A refused line
+    has no fields.
+    """
+    line = F.expr(f"if(reason IS NULL AND {_has_undeclared(specs)}, line, '{{}}')")
+    return checked.withColumn(UNDECLARED, _describe(specs, _flattened, _VALUES)("collection", line))
+
+
+def keywords(path: str) -> str:
+    """The name of the field that lists the strings of an undeclared one."""
+    return _field_name("keywords", path)
+
+
+def numbers(path: str) -> str:
+    """The name of the field that lists the numbers of an undeclared one."""
+    return _field_name("numbers", path)
+
+
+def booleans(path: str) -> str:
+    """The name of the field that lists the booleans of an undeclared one."""
+    return _field_name("booleans", path)
+
+
+def field_names(spec: CollectionSpec, fields: Iterable[str] | None) -> list[str]:
+    """The key and some fields, or all declared ones, each once and the undeclared ones last."""
+    fields = spec.names if fields is None else list(fields)
+    beyond = [name for name in fields if name == UNDECLARED or _FIELD_NAME.fullmatch(name)]
+    return [*spec.only(set(fields) - set(beyond)).names, *dict.fromkeys(beyond)]
+
+
+def select_fields(documents: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Some declared and undeclared fields. An undeclared one is null where it has no value."""
+    stored = F.col(UNDECLARED) if UNDECLARED in documents.columns else F.lit(None).cast(VALUES_TYPE)
+
+    def column(name: str) -> Column:
+        if not (named := _FIELD_NAME.fullmatch(name)):
+            return stored.alias(name) if name == UNDECLARED else F.col(name)
+        path = re.sub(r"_x([0-9a-f]+)_", lambda escape: chr(int(escape[1], 16)), named[2])
+        found = F.filter(stored, lambda f: (f["field"] == path) & (F.size(f[named[1]]) > 0))
+        return F.get(found, 0)[named[1]].alias(name)
+
+    return documents.select(*map(column, names))
+
+
+def undeclared_facets(documents: DataFrame) -> DataFrame:
+    """Chart all undeclared fields of some documents at once. `n` counts documents.
+
+    The `panel`s 'keyword' and 'boolean' have a row for each `field` and `value`. The panel 'number'
+    has one for each field, with an empty value and the extremes `min_value` and `max_value`.
     """
-    line = F.when(F.expr(_lacks_from_mapping(spec)), F.col("line")).otherwise("{}")
-    return _describe([spec], _flattened, _VALUES)(F.lit(spec.name), line)
+
+    def entries(panel: str, values: str, low: str = "NULL", high: str = "NULL") -> str:
+        extremes = f"double({low}) AS low, double({high}) AS high"
+        return f"transform({values}, v -> struct('{panel}' AS panel, string(v) AS value, {extremes}))"
+
+    once = "array_repeat('', least(size(numbers), 1))"
+    panels = [
+        entries("keyword", "keywords"),
+        entries("boolean", "booleans"),
+        entries("number", once, "array_min(numbers)", "array_max(numbers)"),
+    ]
+    return (
+        documents.select(F.inline(UNDECLARED))
+        .selectExpr("field", f"inline(concat({', '.join(panels)}))")
+        .groupBy("panel", "field", "value")
+        .agg(F.expr("count(*) AS n"), F.expr("min(low) min_value"), F.expr("max(high) max_value"))
+    )
 
 
 @dataclass(frozen=True)
@@ -97,11 +165,8 @@ class _UndeclaredTerm(Filter):
 
     def condition(self, df: DataFrame) -> Column:
         values = _VALUE_LISTS.get(type(self.value), "numbers")
-        return F.exists(
-            self.field, lambda f: (f["field"] == self.path) & F.array_contains(
-                f[values], self.value
-            )
-        )
+        own = F.filter(self.field, lambda entry: entry["field"] == self.path)
+        return F.array_contains(F.get(own, 0)[values], self.value)
 
 
 def has_undeclared_value(path: str, value: str | float | bool) -> Filter:
@@ -109,6 +174,12 @@ def has_undeclared_value(path: str, value: str | float | bool) -> Filter:
     return _UndeclaredTerm(UNDECLARED, path, value)
 
 
+def _field_name(values: str, path: str) -> str:
+    """Spark ignores the case of names and reads full stops in them, so such characters are escaped."""
+    escaped = re.sub(r"[^a-z0-9_]|_(?=x)", lambda odd: f"_x{ord(odd[0]):x}_", path)
+    return f"{values}__{escaped}"
+
+
 def _lacks_from_mapping(spec: CollectionSpec) -> str:
     declared = ", ".join(map(repr, spec.names))
     return f"exists(json_object_keys(line), name -> name NOT IN ({declared}))"

@@ -103,12 +103,16 @@ def dashboard(
     spec: CollectionSpec,
     filters: Filters,
     table: ResultTable | None = None,
+    top_values: Sequence[str] = (),
 ) -> dict[str, Panel]:
     """The panels of a collection's dashboard. The selection is computed once for them all.
 
     Filters on another collection carry over along the shortest path: a document is selected only
     if it leads to one that passes them. An empty list of filters asks for any link at all. For
     another path, alternatives or negation, use `via`, `AnyOf` and `Not` among its own filters.
+
+    Each field in `top_values` gets a further panel of its name, with its most frequent values.
+    Undeclared fields can be charted, shown and filtered by like any other.
     """
     layout, charted = _LAYOUTS[spec]
     table = table or DEFAULT_TABLES[spec]
@@ -117,10 +121,13 @@ def dashboard(
         path = [spec, *(link.right for link in shortest_path(spec, other))]
         conditions.append(via(path, *filters[other]))
 
-    fields = [*charted.split(), *(field for field in table.fields if field not in _LINKS)]
+    fields = [*charted.split(), *top_values, *(name for name in table.fields if name not in _LINKS)]
     selection = materialize(select(collections, spec, conditions, fields))
     page = table.rows(with_target_links(selection) if spec == TARGETS else selection, spec.key)
-    return layout(selection) | {"table": Panel(page, [spec.key], "position", table.columns)}
+    panels = layout(selection) | {"table": Panel(page, [spec.key], "position", table.columns)}
+    for field in top_values:
+        panels[field] = Panel(facets.terms_facet(selection, field, FACET_SIZE), [field])
+    return panels
 
 
 def via(path: Sequence[CollectionSpec], *conditions: Condition) -> Linked:

@@ -22,6 +22,7 @@ from linked_facets.operators.denormalize import (
 )
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.mapping import load_with_rejects
+from linked_facets.operators.undeclared import field_names, select_fields
 from linked_facets.schema import CollectionSpec, Relation
 from linked_facets.sources.release import Release
 
@@ -39,11 +40,11 @@ class DerivedCollections:
 
     def documents(self, spec: CollectionSpec, fields: Iterable[str] | None = None) -> DataFrame:
         """One row per document. Only the source tables behind the wanted fields are read."""
-        wanted = spec if fields is None else spec.only(fields)
+        wanted = field_names(spec, fields)
         can_refuse = [f.name for f in spec.fields if f.type.source_sql != f.type.sql]
-        needed = spec.only([*wanted.names, *can_refuse])
+        needed = spec.only({*wanted, *can_refuse} & set(spec.names))
         load = load_with_rejects(extract(self.tables, needed), needed)
-        return project(load.accepted, *wanted.names)
+        return select_fields(load.accepted, wanted)
 
     def links(self, relation: Relation) -> DataFrame:
         """The key and link field. A molecule's papers come as rows, never gathered in a list."""

@@ -1,20 +1,35 @@
 """Questions that span all five collections at once."""
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linked_facets.catalog import ACTIVITIES, ASSAYS, MOLECULES, PAPERS, TARGETS, relation
-from linked_facets.operators.filters import Match, Range, Term, bool_filter
+from linked_facets.catalog import (
+    ACTIVITIES,
+    ASSAYS,
+    COLLECTIONS,
+    MOLECULES,
+    PAPERS,
+    RELATIONS,
+    TARGETS,
+    relation,
+    relation_named,
+)
+from linked_facets.operators import undeclared
+from linked_facets.operators.filters import Match, Range, Term, bool_filter, exclude
 from linked_facets.operators.frames import union_all
+from linked_facets.operators.matches import count_matches
 from linked_facets.operators.relations import related_filter
-from linked_facets.operators.selection import narrow_chain
+from linked_facets.operators.saved_searches import with_hit_counts
+from linked_facets.operators.selection import AnyOf, Linked, narrow_chain, select
 from linked_facets.plans.published import open_collections
 from linked_facets.plans.publishing import import_release
 from linked_facets.plans.staged import merge_staged_documents
 from linked_facets.schema import CollectionSpec
+from linked_facets.session import run_concurrently
 from linked_facets.sources.release import Source
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.warehouse import Warehouse
@@ -62,6 +77,98 @@ def narrow_linked_collections(
     )
 
 
+def narrow_cyclic_relations(
+    spark: SparkSession,
+    source: Source | Warehouse,
+    relations: Sequence[str] = tuple(link.name for link in RELATIONS),
+    doc_types: Sequence[str] = ("PUBLICATION", "DATASET"),
+    molecule_type: str = "Small molecule",
+    min_confidence: int = 4,
+    target_type: str = "SINGLE PROTEIN",
+) -> DataFrame:
+    """Narrow all five dashboards so that the enabled relations hold together, cycles included.
+
+    With all six, a measurement, its assay and its molecule must agree on the paper. Measurements
+    marked inactive don't count. `n_matches` tells in how many such combinations a document is.
+    """
+    filters = {
+        PAPERS: [Term("doc_type", doc_types)],
+        MOLECULES: [Term("molecule_type", [molecule_type])],
+        ACTIVITIES: [exclude(Term("inactive", [True]))],
+        ASSAYS: [Range("confidence_score", min_confidence)],
+        TARGETS: [Term("target_type", [target_type])],
+    }
+    enabled = [relation_named(name) for name in relations]
+    return union_all(
+        counts.selectExpr(f"'{spec.name}' AS collection", f"{spec.key} AS doc_key", "n_matches")
+        for spec, counts in count_matches(open_collections(spark, source), enabled, filters).items()
+    )
+
+
+def narrow_by_assay_papers(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
+    """Narrow all five dashboards to measurements whose molecule is in the paper of their assay.
+
+    Unlike `narrow_cyclic_relations`, this keeps a measurement whose own paper is missing or another.
+    """
+    others = [link.name for link in RELATIONS if link != relation(ACTIVITIES, PAPERS)]
+    return narrow_cyclic_relations(spark, source, others)
+
+
+def run_saved_searches(
+    spark: SparkSession, source: Source | Warehouse, output: str | None = None, searches: str = ""
+) -> DataFrame:
+    """Run a Parquet table of saved searches, and store each with its `hits` and their `first_key`.
+
+    `operators/saved_searches.py` describes the table. By default it is `saved_searches.parquet` in
+    the output location.
+    """
+    warehouse = Warehouse(spark, output)
+    saved = spark.read.parquet(searches or warehouse.path("saved_searches.parquet"))
+    table = warehouse.table("saved_search_hits")
+    table.replace(with_hit_counts(saved, open_collections(spark, source), COLLECTIONS))
+    return table.read()
+
+
+def undeclared_field_dashboards(
+    spark: SparkSession,
+    source: str,
+    tag: str = "panel",
+    min_log_potency: float = 6.5,
+    batch: str = "B-17",
+    dose_above: float = 10.0,
+    since: date = date(2005, 1, 1),
+    registry: str = "fict",
+) -> DataFrame:
+    """Filter the collections of a warehouse by undeclared fields, and chart all such fields.
+
+    Selected are the assays with a tag; activities that are potent, of a batch or of such an assay;
+    molecules with a high dose; recent papers without open access; and the targets in a registry.
+    The panel 'hit' lists their keys as `value`. For the other panels see `undeclared_facets`.
+    """
+    tagged = [Term(undeclared.keywords("tags"), [tag])]
+    wanted_activities = [
+        Range(undeclared.numbers("log_potency"), min_log_potency),
+        Term(undeclared.keywords("batch"), [batch]),
+        Linked(relation(ACTIVITIES, ASSAYS), tagged),
+    ]
+    filters = {
+        ASSAYS: tagged,
+        ACTIVITIES: [AnyOf(wanted_activities)],
+        MOLECULES: [Range(undeclared.numbers("doses"), dose_above, include_low=False)],
+        PAPERS: [Range("year", since), exclude(Term(undeclared.booleans("open_access"), [True]))],
+        TARGETS: [Term(undeclared.keywords("xref.db"), [registry])],
+    }
+
+    def panels(spec: CollectionSpec) -> DataFrame:
+        found = select(Warehouse(spark, source), spec, filters[spec], [undeclared.UNDECLARED])
+        selection = materialize(found)
+        hits = selection.selectExpr("'hit' panel", "'' field", f"string({spec.key}) value", "1L n")
+        stacked = union_all([undeclared.undeclared_facets(selection), hits], fill_missing=True)
+        return stacked.selectExpr(f"'{spec.name}' AS collection", "*")
+
+    return union_all(run_concurrently(spark, panels, filters))
+
+
 def explore_published_collections(
     spark: SparkSession,
     source: str,

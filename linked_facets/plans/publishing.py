@@ -60,8 +60,8 @@ def run_import(release: Release, warehouse: Warehouse) -> DataFrame:
 
     def import_collection(spec: CollectionSpec) -> tuple:
         staged = _stage(release, warehouse, spec, origin)
-        loaded = _publish_checked(warehouse, spec, read_ndjson(spark, staged.path, spec))
-        failed = sum(warehouse.refused(spec.name).folder.current()["rows"])
+        loaded = publish_checked(warehouse, spec, read_ndjson(spark, staged.path, spec))
+        failed = warehouse.refused(spec.name).count()
         log.info("%s: %d documents loaded, %d refused", spec.name, loaded, failed)
         action = "reused" if staged.reused else "rebuilt"
         source_rows = release[ROOT_TABLES[spec.name]].count()
@@ -131,13 +131,32 @@ def release_to_bulk_actions(
     return actions.selectExpr("_index", "_type", "_id", "_source", n_null, "chunk_no")
 
 
-def published_json(warehouse: Warehouse) -> DataFrame:
-    """Every published `document` as JSON text, with the number of values in it."""
+def publish_checked(warehouse: Warehouse, spec: CollectionSpec, checked: DataFrame, **notes) -> int:
+    """Publish the accepted lines and store the refused ones, parsing each just once."""
+
+    def store_refused(rows: DataFrame) -> int:
+        return warehouse.refused(spec.name).replace(validation.refused(rows))
+
+    rows = validation.without_accepted_text(checked).selectExpr(
+        *validation.document_fields(spec), *validation.VERDICT
+    )
+    table = warehouse.collection(spec)
+    return table.replace_where(rows, "reason IS NULL", spec.names, store_refused, **notes)
+
+
+def n_values_sql(spec: CollectionSpec) -> str:
+    """SQL for the number of a document's values, each element of a list counting as one."""
 
     def n_values(field: Field) -> str:
         if field.is_list:
-            return f"nvl(array_size({field.name}), 0)"
-        return f"int({field.name} IS NOT NULL)"
+            return f"nvl(array_size(`{field.name}`), 0)"
+        return f"int(`{field.name}` IS NOT NULL)"
+
+    return f"bigint({' + '.join(map(n_values, spec.fields))})"
+
+
+def published_json(warehouse: Warehouse, specs: Sequence[CollectionSpec] = COLLECTIONS) -> DataFrame:
+    """Every published `document` as JSON text, with the number of values in it."""
 
     def lines(spec: CollectionSpec) -> DataFrame:
         documents = warehouse.documents(spec)
@@ -150,10 +169,10 @@ def published_json(warehouse: Warehouse) -> DataFrame:
             F.lit(spec.name).alias("collection"),
             F.col(spec.key).alias("doc_key"),
             json_line(documents).alias("document"),
-            F.expr(f"bigint({' + '.join(map(n_values, spec.fields))}) AS n_values"),
+            F.expr(n_values_sql(spec)).alias("n_values"),
         )
 
-    return union_all(map(lines, COLLECTIONS))
+    return union_all(map(lines, specs))
 
 
 def build_collection(release: Release, warehouse: Warehouse, spec: CollectionSpec) -> DataFrame:
@@ -254,7 +273,7 @@ def activity_wide_table(
     )
     added = [name for side in (molecules, assays, targets, papers) for name in side.columns[1:]]
 
-    table = Warehouse(spark, output).table("activity_wide", ["activity_id"])
+    table = Warehouse(spark, output).table("activity_wide")
     table.replace(project(wide, *own, *added))
     return table.read()
 
@@ -266,19 +285,6 @@ def _stage(release: Release, warehouse: Warehouse, spec: CollectionSpec, origin:
     return staged
 
 
-def _publish_checked(warehouse: Warehouse, spec: CollectionSpec, checked: DataFrame) -> int:
-    """Publish the accepted lines and store the refused ones, parsing and writing each just once."""
-
-    def store_refused(rows: DataFrame) -> int:
-        return warehouse.refused(spec.name).replace(validation.refused(rows))
-
-    rows = validation.without_accepted_text(checked).selectExpr(
-        *validation.document_fields(spec), *validation.VERDICT
-    )
-    table = warehouse.collection(spec)
-    return table.replace_where(rows, "reason IS NULL", spec.names, store_refused)
-
-
 def _column_report(name: str, table: DataFrame) -> DataFrame:
     rows = [
         {

@@ -21,7 +21,7 @@ from linked_facets.operators import validation
 from linked_facets.operators.frames import small_table, spread, union_all
 from linked_facets.operators.mapping import with_stored_version
 from linked_facets.operators.profiles import collection_counts
-from linked_facets.operators.undeclared import UNDECLARED, infer_fields, undeclared_values
+from linked_facets.operators.undeclared import UNDECLARED, infer_fields, with_undeclared_values
 from linked_facets.plans.entities import activities_view
 from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
@@ -88,14 +88,14 @@ def load_dynamic_fields(spark: SparkSession, source: str, output: str | None = N
     """Publish the staged lines with the fields beyond their mapping, and list these as read back.
 
     Each document keeps those of its winning line in the column `undeclared`, with strings as
-    keywords. Filter on them with `has_undeclared_value`. They never make a line be refused.
+    keywords. `operators/undeclared.py` names them as fields. They never make a line be refused.
     """
     warehouse = Warehouse(spark, output)
-    checked = _check_all(warehouse, _lines(spark, source), keep_text=True)
+    checked = _check_all(warehouse, _lines(spark, source), keep_undeclared=True)
 
     def publish(spec: CollectionSpec) -> DataFrame:
-        table, undeclared = warehouse.collection(spec), undeclared_values(spec).alias(UNDECLARED)
-        table.replace(_winners(checked, spec, "line").select(*spec.names, undeclared))
+        table = warehouse.collection(spec)
+        table.replace(_winners(checked, spec, UNDECLARED))
         return table.read().selectExpr(
             f"'{spec.name}' AS collection", f"{spec.key} AS doc_key", f"inline({UNDECLARED})"
         )
@@ -107,15 +107,26 @@ def merge_staged_documents(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Merge the staged lines into the five collections, each all or nothing, and count them."""
-    warehouse = Warehouse(spark, output)
-    checked = _check_all(warehouse, spread(scan_staged_lines(spark, source)))
+    return merge_delivery(Warehouse(spark, output), scan_staged_lines(spark, source))
+
+
+def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Merge staged lines with their undeclared fields, and add the refused ones to those kept.
+
+    `n_documents` counts the documents that were stored, not those that lost to a later line of an
+    earlier delivery.
+    """
+    checked = _parsed(spread(lines), keep_undeclared=True)
+    refused = validation.refused(checked.where("part = 'refused'"), "line_no").distinct()
+    quarantine = warehouse.refused("staged_lines", ["line_no"])
+    (quarantine.upsert if quarantine.exists() else quarantine.replace)(refused)
 
     def merge(spec: CollectionSpec) -> tuple[str, int]:
-        table = warehouse.mergeable(spec)
-        return spec.name, table.upsert(table.padded(_winners(checked, spec, "written_at")))
+        table, winners = warehouse.mergeable(spec), _winners(checked, spec, "written_at", UNDECLARED)
+        return spec.name, table.upsert(table.padded(winners))
 
-    merged = run_concurrently(spark, merge, COLLECTIONS)
-    return small_table(spark, merged, "collection string, n_documents bigint")
+    merged = run_concurrently(warehouse.spark, merge, COLLECTIONS)
+    return small_table(warehouse.spark, merged, "collection string, n_documents bigint")
 
 
 def read_staged_molecules(spark: SparkSession, source: str) -> DataFrame:
@@ -157,15 +168,16 @@ def upsert_activities(spark: SparkSession, source: str, output: str | None = Non
     """Merge the staged activities into the published ones by key, all or nothing.
 
     If nothing is published yet, the release's activities are published first. Returns the merged
-    collection, with each document's `outcome`: 'kept', 'replaced' or 'added'.
+    collection, with each document's `outcome`: 'kept', 'replaced' or 'added'. A document that an
+    earlier merge took from a later line is kept. Undeclared fields are dropped.
     """
     warehouse = Warehouse(spark, output)
     if not warehouse.collection(ACTIVITIES).exists():
         warehouse.publish(ACTIVITIES, activities_view(Release(spark, source)))
     table = warehouse.mergeable(ACTIVITIES)
-    changes = staged_documents(source, warehouse, ACTIVITIES, "line_no")
+    changes = materialize(staged_documents(source, warehouse, ACTIVITIES, "line_no"))
     outcomes = with_stored_version(
-        changes.select("activity_id"), table.read().select("activity_id"), "activity_id"
+        table.winners(changes), table.read_keys(changes).select("activity_id"), "activity_id"
     ).selectExpr("activity_id", "if(old IS NULL, 'added', 'replaced') AS outcome")
 
     table.upsert(table.padded(changes))
@@ -210,17 +222,21 @@ def _checked(spark: SparkSession, source: str, spec: CollectionSpec) -> DataFram
     return validation.lines_of(_lines(spark, source), spec)
 
 
-def _check_all(warehouse: Warehouse, lines: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Parse the lines once and store the refused ones. Each `part` of the result is a folder."""
-    checked = validation.check_lines(lines, COLLECTIONS)
-    checked = checked if keep_text else validation.without_accepted_text(checked)
-    checked = materialize(
-        checked.selectExpr("*", "nvl2(reason, 'refused', collection) AS part"), "part"
-    )
+def _check_all(warehouse: Warehouse, lines: DataFrame, keep_undeclared: bool = False) -> DataFrame:
+    checked = _parsed(lines, keep_undeclared)
     _quarantine(warehouse, checked.where("part = 'refused'"), "staged_lines")
     return checked
 
 
+def _parsed(lines: DataFrame, keep_undeclared: bool) -> DataFrame:
+    """Parse the lines once. Each `part` of the result, a collection or 'refused', is a folder."""
+    checked = validation.check_lines(lines, COLLECTIONS)
+    if keep_undeclared:
+        checked = with_undeclared_values(checked, COLLECTIONS)
+    checked = validation.without_accepted_text(checked)
+    return materialize(checked.selectExpr("*", "nvl2(reason, 'refused', collection) part"), "part")
+
+
 def _winners(checked: DataFrame, spec: CollectionSpec, *carried: str) -> DataFrame:
     return validation.latest_documents(checked.where(f"part = '{spec.name}'"), spec, *carried)
 

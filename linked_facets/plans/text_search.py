@@ -5,25 +5,20 @@ from pyspark.sql import functions as F
 
 from linked_facets.catalog import COLLECTIONS, PAPERS, ROOT_TABLES, SOURCE_TABLES
 from linked_facets.functions import text
+from linked_facets.functions.text import ANALYZERS
 from linked_facets.functions.values import any_of
 from linked_facets.operators.filters import Match, phrase_match, text_match
-from linked_facets.operators.frames import computed_once, spread, union_all
+from linked_facets.operators.frames import computed_once, small_table, spread, union_all
 from linked_facets.operators.joins import lookup_join
 from linked_facets.operators.mentions import find_mentions
-from linked_facets.operators.postings import (
-    TextIndex,
-    ranked_search,
-    term_statistics,
-    with_doc_freq,
-)
+from linked_facets.operators.postings import ranked_search, term_statistics, with_doc_freq
+from linked_facets.operators.text_index import TextIndex
 from linked_facets.plans.published import Explored, PublishedTables, open_tables
 from linked_facets.plans.staged import staged_documents
 from linked_facets.schema import CollectionSpec, FieldType
 from linked_facets.sources.release import Release, Source
 from linked_facets.sources.warehouse import Warehouse
 
-ANALYZERS = {FieldType.STANDARD: text.standard, FieldType.ENGLISH: text.english}
-
 
 def analyze_standard(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Split each molecule description into its lower-case words, in order."""
@@ -141,15 +136,35 @@ def indexed_search_papers(
     query: str = "potent oral receptor antagonist",
     size: int = 100,
 ) -> DataFrame:
-    """Rank papers from the stored index, reading only the postings of the query's terms.
+    """Rank papers from the stored index, reading only some postings of the query's terms.
 
-    If there is no index yet, it is built first. Hits and their titles follow any later update. An
-    index of other papers is an error; `build_term_postings` replaces it.
+    If there is no index yet, it is built first. That of a warehouse catches up with what has been
+    published since. One of another release is an error; `build_term_postings` replaces it.
     """
     index = _existing_index(open_tables(spark, source), Warehouse(spark, output))
     return index.search(query, size).select("doc_id", "rank", "title", "score")
 
 
+def ranked_search_effort(
+    spark: SparkSession,
+    source: Source | Warehouse,
+    output: str | None = None,
+    query: str = "oral antagonist activity",
+    size: int = 100,
+) -> DataFrame:
+    """Explain what an indexed search costs: for each term, how many of its postings were scored.
+
+    A term is essential if a paper could be a hit without any rarer term of the query. The postings
+    of the others are looked up only for the papers that could still be one.
+    """
+    index = _existing_index(open_tables(spark, source), Warehouse(spark, output))
+    return small_table(
+        spark,
+        index.rank(query, size).efforts,
+        "term string, doc_freq bigint, upper_bound double, is_essential boolean, n_scored bigint",
+    )
+
+
 def target_mentions_in_papers(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Find every target synonym in every abstract, and whether the paper has an assay on it."""
     tables = open_tables(spark, source)
@@ -168,7 +183,9 @@ def abstract_index(warehouse: Warehouse) -> TextIndex:
 
 def _existing_index(tables: Explored, warehouse: Warehouse) -> TextIndex:
     index, origin = abstract_index(warehouse), _origin(tables)
-    if not index.table.exists():
+    if isinstance(tables, PublishedTables):
+        index.follow(tables.warehouse.collection(PAPERS))
+    elif not index.table.exists():
         index.build(_papers(tables), origin)
     elif index.origin() != origin:
         raise ValueError(f"the index in {warehouse.location} was built from other papers")
@@ -177,7 +194,7 @@ def _existing_index(tables: Explored, warehouse: Warehouse) -> TextIndex:
 
 def _origin(tables: Explored) -> str:
     if isinstance(tables, PublishedTables):
-        return " ".join(tables.warehouse.collection(PAPERS).folder.current()["parts"])
+        return tables.warehouse.collection(PAPERS).mark()
     return tables.fingerprint(["docs"])
 
 

@@ -8,12 +8,16 @@ from linked_facets.functions.text import ANALYZER_SETTINGS
 from linked_facets.schema import CollectionSpec, Field, FieldType
 from linked_facets.session import run_concurrently
 from linked_facets.sources import filesystem
-from linked_facets.sources.ndjson import write_ndjson
+from linked_facets.sources.ndjson import read_lines, write_ndjson
 from linked_facets.sources.versions import VersionedFolder
 
 DESCRIPTION = "snapshot.json"
 
 
+class IncompleteSnapshot(ValueError):
+    """A snapshot doesn't hold what its description says."""
+
+
 def write_snapshot(
     spark: SparkSession, collections: Mapping[CollectionSpec, DataFrame], location: str
 ) -> None:
@@ -43,15 +47,43 @@ class Snapshot:
         exports, self._spark = VersionedFolder(spark, location), spark
         latest = exports.latest()
         self.folder = exports.path(*latest["parts"]) if latest else str(location)
-        manifest = filesystem.read_json(spark, filesystem.child(self.folder, DESCRIPTION))
-        self.specs = [CollectionSpec.from_dict(entry) for entry in manifest["collections"]]
-        self.sizes = {entry["name"]: entry["documents"] for entry in manifest["collections"]}
+        description = filesystem.child(self.folder, DESCRIPTION)
+        if not filesystem.matching(spark, description):
+            raise IncompleteSnapshot(f"{self.folder} has no {DESCRIPTION}")
+        entries = filesystem.read_json(spark, description)["collections"]
+        self.specs = [CollectionSpec.from_dict(entry) for entry in entries]
+        self.sizes = {entry["name"]: entry["documents"] for entry in entries}
+        self.analyzers = {entry["name"]: entry["analyzers"] for entry in entries}
+
+    def path(self, spec: CollectionSpec) -> str:
+        """The folder of a collection's lines."""
+        return filesystem.child(self.folder, spec.name)
 
     def documents(self, spec: CollectionSpec) -> DataFrame:
         """The documents as staged, so years and flags are integers. A damaged line is an error."""
-        schema = ", ".join(f"`{field.name}` {_staged_type(field)}" for field in spec.fields)
-        reader = self._spark.read.schema(schema).option("mode", "FAILFAST")
-        return reader.json(filesystem.child(self.folder, spec.name))
+        reader = self._spark.read.schema(staged_schema(spec)).option("mode", "FAILFAST")
+        return reader.json(self.path(spec))
+
+    def verify(self) -> None:
+        """Read every line, and raise `IncompleteSnapshot` unless there are as many as described.
+
+        Reading also checks each file's own checksum.
+        """
+
+        def fault(spec: CollectionSpec) -> str | None:
+            if not filesystem.matching(self._spark, self.path(spec)):
+                return f"the folder {spec.name} is missing"
+            found = read_lines(self._spark, self.path(spec), spec).count()
+            wanted = self.sizes[spec.name]
+            return None if found == wanted else f"{spec.name} has {found} of {wanted} documents"
+
+        if faults := list(filter(None, run_concurrently(self._spark, fault, self.specs))):
+            raise IncompleteSnapshot(f"in {self.folder}, {' and '.join(faults)}")
+
+
+def staged_schema(spec: CollectionSpec) -> str:
+    """The types that a collection's fields have in JSON."""
+    return ", ".join(f"`{field.name}` {_staged_type(field)}" for field in spec.fields)
 
 
 def _staged_type(field: Field) -> str:

@@ -2,6 +2,7 @@
 
     <location>/staging/<collection>       extracts as JSON Lines
     <location>/collections/<collection>   published documents
+    <location>/indexes/<collection>       postings of each of their text fields
     <location>/refused/<name>             what a load turned away, and why
     <location>/<name>                     any other stored result
 """
@@ -10,6 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linked_facets.operators.undeclared import UNDECLARED, VALUES_TYPE, field_names, select_fields
 from linked_facets.schema import CollectionSpec, Relation
 from linked_facets.sources import filesystem
 from linked_facets.sources.scratch import scratch_folder
@@ -51,16 +53,16 @@ class Warehouse:
         """A collection, made ready for staged lines, whether they come in a batch or in a stream.
 
         Documents are stored with their `line_no`, and the highest wins whenever it is merged. Those
-        of an import have none, and lose to any line.
+        of an import have none, and lose to any line. Nor do they have any undeclared values.
         """
         table = self.collection(spec, order_by="line_no")
-        table.create(f"{spec.ddl}, line_no bigint, written_at timestamp_ntz")
+        of_line = f"line_no bigint, written_at timestamp_ntz, {UNDECLARED} {VALUES_TYPE}"
+        table.create(f"{spec.ddl}, {of_line}")
         return table
 
     def documents(self, spec: CollectionSpec, fields: Iterable[str] | None = None) -> DataFrame:
-        """The published documents, with their key and the named fields or all of them."""
-        names = spec.names if fields is None else spec.only(fields).names
-        return self.collection(spec).read().selectExpr(*names)
+        """The published documents, with their key and the named fields or all declared ones."""
+        return select_fields(self.collection(spec).read(), field_names(spec, fields))
 
     def links(self, relation: Relation) -> DataFrame:
         """The documents on the left of a relation, with just their key and link field."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from linked_facets.catalog import ACTIVITIES, ASSAYS, COLLECTIONS, MOLECULES, PAPERS, TARGETS
 from linked_facets.operators import validation
 from linked_facets.operators.frames import cached, union_all
+from linked_facets.operators.undeclared import UNDECLARED, with_undeclared_values
 from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
 from linked_facets.sources.warehouse import Warehouse
@@ -24,18 +25,19 @@ LABELS = {
 def load_documents(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge arriving lines into the collections, and keep each refused line once.
 
-    Documents are stored with their `line_no`, and the highest one wins whenever it arrives. A
-    batch therefore never has to read the collections, and merging it twice changes nothing.
+    Documents are stored with their `line_no`, and the highest one wins whenever it arrives, so
+    merging a batch twice changes nothing. They keep their undeclared fields.
     Collections that an import has published are carried on; any line replaces their documents.
     """
     tables = {spec: warehouse.mergeable(spec) for spec in COLLECTIONS}
-    checked = validation.without_accepted_text(validation.check_lines(lines, COLLECTIONS))
+    checked = with_undeclared_values(validation.check_lines(lines, COLLECTIONS), COLLECTIONS)
+    checked = validation.without_accepted_text(checked)
     quarantine = warehouse.refused("staged_lines", ["line_no"])
     quarantine.create(validation.refused(checked, "line_no").schema)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         def merge_collection(spec: CollectionSpec) -> None:
-            changes = validation.latest_documents(batch, spec, "written_at")
+            changes = validation.latest_documents(batch, spec, "written_at", UNDECLARED)
             tables[spec].upsert(tables[spec].padded(changes))
 
         with cached(batch):

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from linked_facets.catalog import SOURCE_TABLES
+from linked_facets.operators.frames import small_table
+from linked_facets.operators.undeclared import field_names, select_fields
+from linked_facets.schema import CollectionSpec, Relation
 from linked_facets.sources.release import source_columns
 from linked_facets.sources.sqlite import ARROW_TYPES
 
@@ -50,6 +54,26 @@ def staged(line_no: int, collection: str, at: datetime | None = None, **document
     return {"line_no": line_no, "collection": collection, "written_at": at, "line": line}
 
 
+@dataclass
+class GivenCollections:
+    """Collections that are given as DataFrames."""
+
+    tables: Mapping[CollectionSpec, DataFrame]
+
+    @classmethod
+    def of(cls, spark: SparkSession, documents: Mapping[CollectionSpec, list[dict]]):
+        def table(spec: CollectionSpec) -> DataFrame:
+            return small_table(spark, (map(doc.get, spec.names) for doc in documents[spec]), spec.ddl)
+
+        return cls({spec: table(spec) for spec in documents})
+
+    def documents(self, spec: CollectionSpec, fields: Iterable[str] | None = None) -> DataFrame:
+        return select_fields(self.tables[spec], field_names(spec, fields))
+
+    def links(self, relation: Relation) -> DataFrame:
+        return self.documents(relation.left, [relation.left_key])
+
+
 def run_sql(release: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a release."""
     with duckdb.connect() as database:
@@ -81,6 +105,22 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(df: DataFrame, step_name: str, metric: str) -> list[int]:
+    """After an action on `df`, a metric of each step of its plan whose name starts like this."""
+    found, pending = [], [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        name, children = step.nodeName(), step.children()
+        if name.startswith(step_name):
+            found.append(step.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(step.plan())
+        pending += map(children.apply, range(children.size()))
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in changed}

@@ -104,7 +104,7 @@ def test_an_updated_index_gives_the_staged_titles_and_scores(spark, tmp_path, as
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(postings.where("term = 'protease'")).splitlines()
     scans = [step for step in plan if "FileScan" in step and "term:string" in step]
-    assert len(scans) == 2 and all("EqualTo(term,protease)" in scan for scan in scans)
+    assert len(scans) == 1 and all("EqualTo(term,protease)" in scan for scan in scans)
 
     with pytest.raises(ValueError, match="built from other papers"):
         text_search.indexed_search_papers(spark, write_release(tmp_path / "other"), tmp_path)

@@ -11,7 +11,8 @@ from linked_facets.functions import text
 from linked_facets.operators.filters import Match, Phrase, bool_filter, phrase_match, text_match
 from linked_facets.operators.frames import small_table
 from linked_facets.operators.mentions import find_mentions
-from linked_facets.operators.postings import TextIndex, ranked_search, term_postings
+from linked_facets.operators.postings import ranked_search, term_postings
+from linked_facets.operators.text_index import TextIndex
 from tests.support import assert_rows, physical_plan, rows
 
 ALPHABET = "asSoeIt19_'’.:,;- \néÉßẞæŒøŁǽİıΣάйµ٣½𝛼中\N{KELVIN SIGN}\N{COMBINING ACUTE ACCENT}"
