@@ -1,6 +1,6 @@
 """A stored inverted index of one text field, and the searches that need nothing else."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -62,8 +62,10 @@ class TextIndex:
             if self.table.upsert(rows, **notes) or notes:
                 self._store_terms(union_all(changes))
 
-    def follow(self, source: StoredTable) -> None:
-        """Catch up with a table of documents, whoever has written to it.
+    def follow(
+        self, source: StoredTable, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Catch up with a table of documents, whoever has written to it. `prepare` adds columns.
 
         Only the ranges written since the last call are compared with the digests, and only the
         texts that differ are analyzed. If the table was replaced, so is the index.
@@ -73,9 +75,9 @@ class TextIndex:
             return
         written = source.read_since(origin)
         if written is None:
-            self.build(spread(self._indexed(source.read()), self.key), mark)
+            self.build(spread(self._indexed(prepare(source.read())), self.key), mark)
         else:
-            current = self._indexed(written).withColumn("digest", self._digest())
+            current = self._indexed(prepare(written)).withColumn("digest", self._digest())
             known = self.table.read_keys(current).where("term IS NULL")
             self.update(current.join(known, [self.key, "digest"], "left_anti"), origin=mark)
 

@@ -53,7 +53,7 @@ def search_published_phrases(
             f"'{index.field}' AS field",
             "n_occurrences",
             "first_position",
-            "line_no IS NOT NULL AS staged",
+            "staged",
         )
 
     tasks = [(*search, *index) for search in enumerate(phrases, 1) for index in indexes]
@@ -71,7 +71,7 @@ def current_indexes(warehouse: Warehouse) -> list[tuple[CollectionSpec, TextInde
                 spec.key,
                 field.name,
                 ANALYZERS[field.type],
-                shown=["line_no"],
+                shown=["staged"],
             ),
         )
         for spec in COLLECTIONS
@@ -81,7 +81,12 @@ def current_indexes(warehouse: Warehouse) -> list[tuple[CollectionSpec, TextInde
 
     def catch_up(entry: tuple[CollectionSpec, TextIndex]) -> None:
         spec, index = entry
-        index.follow(warehouse.mergeable(spec))
+        index.follow(warehouse.collection(spec), _with_staged_flag)
 
     run_concurrently(warehouse.spark, catch_up, indexes)
     return indexes
+
+
+def _with_staged_flag(documents: DataFrame) -> DataFrame:
+    is_staged = "line_no IS NOT NULL" if "line_no" in documents.columns else "false"
+    return documents.selectExpr("*", f"{is_staged} AS staged")
