@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linked_facets.operators.frames import spread
 from linked_facets.sources import filesystem
 
+# Set this to true for a corpus that is mostly one source, which would leave sequences nearly empty.
+SHARED_SOURCES_SETTING = "spark.linked_facets.packing.allowSameSource"
+
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus."""
@@ -14,3 +17,8 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """`doc_id`, `text`, `lang`, `source` and `n_chars`, with work for every core."""
     return spread(read_table(spark, corpus, "documents"), "doc_id")
+
+
+def packing_source(spark: SparkSession) -> str | None:
+    """The column whose equal values must not share a sequence, unless the session lifts that."""
+    return None if spark.conf.get(SHARED_SOURCES_SETTING, "false").lower() == "true" else "source"

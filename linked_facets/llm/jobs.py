@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linked_facets.llm.corpus import read_documents, read_table
+from linked_facets.llm.corpus import packing_source, read_documents, read_table
 from linked_facets.llm.decontamination import find_leaks
 from linked_facets.llm.language import identify_languages, train_language_model
 from linked_facets.llm.line_runs import remove_repeated_line_runs
-from linked_facets.llm.packing import CAPACITY, pack_documents
+from linked_facets.llm.packing import CAPACITY, pack_documents, packed_sequences
 from linked_facets.llm.repeated_spans import remove_repeated_spans
 from linked_facets.llm.secret_scan import PATTERNS, find_secrets
 from linked_facets.llm.simhash import near_duplicate_groups
@@ -65,7 +65,12 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, corpus: str, capacity: int = CAPACITY) -> DataFrame:
     """Place all tokens in sequences that hold no two pieces of one source or of equal texts."""
-    return pack_documents(read_documents(spark, corpus), capacity)
+    return pack_documents(read_documents(spark, corpus), capacity, source=packing_source(spark))
+
+
+def training_sequences(spark: SparkSession, corpus: str, capacity: int = CAPACITY) -> DataFrame:
+    """Carry out the packing plan: the token ids of every sequence, and the sizes of its pieces."""
+    return packed_sequences(read_documents(spark, corpus), packing_plan(spark, corpus, capacity))
 
 
 def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import base64
 import os
-import re
 from collections.abc import Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from linked_facets.llm.arrays import chunks, segment_sums
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging is quadratic in a word's length, so a longer word or gap is cut after so many characters.
-MAX_RUN = 1_000
+# tiktoken's own splitter runs out of stack in a gap of a million characters, so texts that could
+# hold one are split here, by the same pattern.
+LONG_TEXT = 500_000
 CHUNK_BYTES = 32 << 20
 
 
@@ -54,19 +56,18 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
 
 
 class _Tokenizer:
-    _LONG_RUN = re.compile(rf"\S{{{MAX_RUN}}}|\s{{{MAX_RUN}}}")
-
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self._encode = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
-        ).encode_ordinary
+        self._splitting_by = cache(
+            partial(tiktoken.Encoding, "corpus", mergeable_ranks=merges, special_tokens={})
+        )
+        self._encode = self._splitting_by(pat_str=SPLIT_PATTERN).encode_ordinary
 
     def encode(self, text: str) -> list[int]:
-        if len(text) < MAX_RUN:
+        if len(text) < LONG_TEXT:
             return self._encode(text)
-        cuts = [0, *(run.end() for run in self._LONG_RUN.finditer(text)), len(text)]
-        return [token for a, b in zip(cuts, cuts[1:]) for token in self._encode(text[a:b])]
+        merge = self._splitting_by(pat_str="(?s).+").encode_ordinary
+        return [token for piece in regex.findall(SPLIT_PATTERN, text) for token in merge(piece)]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """A space before a word starts a token, so a text's count is the sum of its words'."""
@@ -78,8 +79,8 @@ class _Tokenizer:
         per_word[edges[:-1]] = [len(self.encode(w)) for w in pc.list_element(split, 0).to_pylist()]
         counts = segment_sums(per_word, edges)
 
-        # That doesn't hold for a space before more white space, or at the end of a cut gap.
-        irregular = rf" (?:[\s\v\x85\pZ]|$)|[\s\v\x85\pZ]{{{MAX_RUN}}}"
+        # That doesn't hold for a space before more white space, or at the end of a text.
+        irregular = r" (?:[\s\v\x85\pZ]|$)"
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, irregular)).to_pylist():
             counts[row] = len(self.encode(texts[row].as_py()))
         return counts

@@ -1,14 +1,18 @@
 import base64
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from linked_facets.llm import jobs
+from linked_facets.llm.corpus import SHARED_SOURCES_SETTING
 from linked_facets.llm.packing import best_fit, pack_documents, packed_sequences
-from linked_facets.llm.tokens import token_count, token_ids
+from linked_facets.llm.tokens import SPLIT_PATTERN, token_count, token_ids
 from linked_facets.operators.frames import small_table
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -94,6 +98,27 @@ def test_counting_by_words_equals_encoding(spark, vocabulary):
     assert all(a == b for a, b in documents(spark, enumerate(texts)).select(*counts).collect())
 
 
+def test_long_words_and_gaps_get_the_vocabularys_own_tokens(spark, vocabulary):
+    lines = map(bytes.split, Path(vocabulary).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    uncut = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["e" + "ba" * 2_500, "a\n" + " " * 5_001 + "b", prose(Random(0), 90_000) + "'s  \n"]
+    found = documents(spark, enumerate(texts)).select("text", token_ids("text", vocabulary))
+    assert all(ids == uncut.encode_ordinary(text) for text, ids in found.collect())
+
+
+def test_the_job_fills_sequences_from_one_source_if_that_is_allowed(spark, tmp_path):
+    docs = documents(spark, [(n, prose(Random(n), 10)) for n in range(20)])
+    docs.withColumn("source", F.lit("web")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.conf.set(SHARED_SOURCES_SETTING, "true")
+    try:
+        (sequence,) = jobs.training_sequences(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset(SHARED_SOURCES_SETTING)
+    tokens = [token for (ids,) in docs.select(token_ids("text")).collect() for token in ids]
+    assert sorted(sequence.token_ids) == sorted(tokens) and len(sequence.piece_sizes) == 20
+
+
 def test_odd_rows(spark, vocabulary):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     docs = docs.withColumn("source", F.lit(None).cast("string"))
