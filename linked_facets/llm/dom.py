@@ -15,7 +15,9 @@ from html import unescape
 from xxhash import xxh64_intdigest
 
 # What the markup says that a node is.
-LAYOUT, PROSE, TITLE, LANDMARK, FURNITURE, TEXT = range(6)
+LAYOUT, PROSE, HEADING, TITLE, MAIN, ARTICLE, TEXT = range(7)
+# How plainly the markup says that a node surrounds the article, as menus and adverts do.
+UNMARKED, HINTED, NAMED, FURNITURE = range(4)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
@@ -44,6 +46,12 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
+# Words that leave such a name its meaning. Others may not: 'related-posts', but 'related-work'.
+_NEUTRAL_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container entry global inner item left link
+    links list main page post posts primary right section site slot stories text top unit wrap
+    wrapper""".split()
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -65,6 +73,7 @@ class Node:
     id: int
     parent: int
     role: int
+    mark: int = UNMARKED
     styles: list[str] = field(default_factory=list)
 
 
@@ -81,8 +90,7 @@ class Block:
 class _Element:
     tag: str
     node: int
-    chars_before: int
-    is_only_hinted: bool = False
+    is_hidden: bool = False
     holds_content_mark: bool = False
     children: list[str] = field(default_factory=list)
     layout_children: Counter | None = None
@@ -95,20 +103,16 @@ class Page:
         self.nodes = [Node(xxh64_intdigest(site.encode()) >> 1, -1, LAYOUT)]
         self.blocks: list[Block] = []
         self._numbers: dict[tuple[int, str], int] = {}
-        self._open = [_Element("", 0, 0)]
+        self._open = [_Element("", 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._chars = self._link_chars = 0
-        self._wrappers: list[tuple[int, int]] = []
+        self._link_chars = 0
+        self._is_in_text = False
 
         self._read(html)
         self._end_block()
         while self._open:
             self._close_innermost()
-        # A form around the whole page, or a menu that is never closed, isn't what its tag says.
-        for node, chars in self._wrappers:
-            if 2 * chars > self._chars:
-                self.nodes[node].role = LAYOUT
 
     def _read(self, html: str) -> None:
         position, in_link, hidden_spans = 0, False, 0
@@ -116,11 +120,12 @@ class Page:
             if markup.start() > position and not hidden_spans:
                 self._pieces.append(piece := _decoded(html[position : markup.start()]))
                 self._link_chars += len(piece) * in_link
+                self._is_in_text = self._is_in_text or not piece.isspace()
             position = markup.end()
             _, closes, tag, attributes = markup.groups()
             if tag is None:
                 continue
-            if (tag := tag.lower()) in _BLOCK_TAGS or "-" in tag:
+            if (tag := tag.lower()) in _BLOCK_TAGS or "-" in tag and self._is_block(tag, closes):
                 hidden_spans = 0
                 if not closes:
                     self._start(tag, attributes)
@@ -138,37 +143,48 @@ class Page:
         if not hidden_spans:
             self._pieces.append(_decoded(html[position:]))
 
+    def _is_block(self, custom_tag: str, closes: str) -> bool:
+        """A custom element is part of the running text that it stands in, and else a block."""
+        if closes:
+            return self._open_tags[custom_tag] > 0
+        return not (self._is_in_text or self._open[-1].tag in _PROSE_TAGS)
+
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()
         while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self._close_innermost()
         parent = self._open[-1]
-        name, words, is_hidden = _describe(attributes)
+        name, names, is_hidden = _describe(attributes)
         parent.children.append(label := f"{tag}.{name}")
 
-        if self._open_tags["article"] or self._open_tags["main"]:
-            # A header in an article holds its title.
-            words, is_furniture = words - {"header"}, tag in _FURNITURE_TAGS and tag != "header"
-        else:
-            is_furniture = tag in _FURNITURE_TAGS
-        is_hinted = not words.isdisjoint(_FURNITURE_WORDS)
-        if is_furniture or is_hinted or is_hidden:
-            role, label = FURNITURE, label + "!"
+        mark = FURNITURE if is_hidden else self._mark(tag, names)
+        label += "!" * mark
+        if tag in _HEADINGS:
+            role = TITLE if tag == "h1" else HEADING
         elif tag in _PROSE_TAGS:
-            role = TITLE if tag == "h1" else PROSE if tag in _HEADINGS or not name else LAYOUT
+            role = LAYOUT if name else PROSE
         else:
-            role = LANDMARK if tag in ("article", "main") else LAYOUT
-        if tag not in _PROSE_TAGS:
+            role = {"article": ARTICLE, "main": MAIN}.get(tag, LAYOUT)
             parent.layout_children = parent.layout_children or Counter()
             parent.layout_children[label] += 1
             label = f"{label}#{parent.layout_children[label]}"
 
-        element = _Element(tag, self._node(parent.node, label, role), self._chars)
-        element.is_only_hinted = is_hinted and not (is_furniture or is_hidden)
-        element.holds_content_mark = tag in ("h1", "main")
-        self._open.append(element)
+        node = self._node(parent.node, label, role, mark)
+        self._open.append(_Element(tag, node, is_hidden, role in (TITLE, MAIN, ARTICLE)))
         self._open_tags[tag] += 1
 
+    def _mark(self, tag: str, names: list[set[str]]) -> int:
+        # A header in an article holds its title, and an article in an article is a comment on it.
+        allowed = {"header"} if self._open_tags["article"] or self._open_tags["main"] else set()
+        if tag in _FURNITURE_TAGS and tag not in allowed:
+            return FURNITURE
+        if tag == "article" and self._open_tags[tag]:
+            return NAMED
+        hinting = [words for words in names if (words & _FURNITURE_WORDS) - allowed]
+        if any(words - _FURNITURE_WORDS <= _NEUTRAL_WORDS for words in hinting):
+            return NAMED
+        return HINTED if hinting else UNMARKED
+
     def _end(self, tag: str) -> None:
         self._end_block()
         while self._close_innermost() != tag:
@@ -181,10 +197,9 @@ class Page:
         self._open_tags[element.tag] -= 1
         if element.holds_content_mark and self._open:
             self._open[-1].holds_content_mark = True
-            if node.role == FURNITURE:
-                # A class such as 'with-sidebar' is believed less than a tag.
-                chars = (self._chars - element.chars_before) * (2 if element.is_only_hinted else 1)
-                self._wrappers.append((element.node, chars))
+            # A form around the whole page, or a menu that is never closed, isn't what its tag says.
+            if not element.is_hidden:
+                node.mark = min(node.mark, NAMED)
         return element.tag
 
     def _end_block(self) -> None:
@@ -193,21 +208,20 @@ class Page:
         if text := " ".join("".join(self._pieces).split()):
             node = self._node(self._open[-1].node, "", TEXT)
             self.blocks.append(Block(node, text, min(self._link_chars, len(text))))
-            self._chars += len(text)
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._is_in_text = [], 0, False
 
-    def _node(self, parent: int, label: str, role: int) -> int:
+    def _node(self, parent: int, label: str, role: int, mark: int = UNMARKED) -> int:
         number = self._numbers.setdefault((parent, label), len(self.nodes))
         if number == len(self.nodes):
             node_id = xxh64_intdigest(label.encode(), self.nodes[parent].id) >> 1
-            self.nodes.append(Node(node_id, parent, role))
+            self.nodes.append(Node(node_id, parent, role, mark))
         return number
 
 
-def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's name without numbers, the words that describe it, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[str, list[set[str]], bool]:
+    """An element's name without numbers, the words of each of its names, and whether it's hidden."""
     if not attributes:
-        return "", frozenset(), False
+        return "", [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
     is_hidden = (
@@ -216,7 +230,8 @@ def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
         or _HIDING_STYLE.search(values.get("style", "")) is not None
     )
     first_name = "-".join(_WORD.findall("".join(names.split()[:1])))
-    return first_name, frozenset(map(str.lower, _WORD.findall(names))), is_hidden
+    words = [set(map(str.lower, _WORD.findall(name))) for name in names.split()]
+    return first_name, words, is_hidden
 
 
 def _decoded(text: str) -> str:

@@ -10,7 +10,8 @@ logarithms to the base of a node's number of pages:
 
 Branches far less important than the site's main text are removed from each page. A few pages say
 little, and reader comments vary as much as articles do, so importance is also weighed by what the
-markup says: by tags and class names, by the share of links, and by the extent of the article.
+markup says: by tags and class names, by the share of links, and by the extent of the article. Class
+names and links only lower an importance, and those around the main text not even that.
 
 The merged tree is a table of nodes, summed up in each task before the shuffle, so a host may hold
 any share of the pages. It is judged once per layout, the set of nodes that a page uses. If there
@@ -29,18 +30,36 @@ from xxhash import xxh64_intdigest
 
 from linked_facets.llm.arrays import row_chunks
 from linked_facets.llm.documents import unused_name
-from linked_facets.llm.dom import FURNITURE, LANDMARK, LAYOUT, PROSE, TEXT, TITLE, Page
+from linked_facets.llm.dom import (
+    ARTICLE,
+    FURNITURE,
+    HEADING,
+    HINTED,
+    LAYOUT,
+    MAIN,
+    NAMED,
+    PROSE,
+    TEXT,
+    TITLE,
+    UNMARKED,
+    Page,
+)
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import materialize, materialized
 
 # With l styles, an element's own entropy counts 1 - ATTENUATION^l.
 ATTENUATION = 0.9
 OUTSIDE_ARTICLE_WEIGHT = 0.5
+# What is left of an importance by a node's mark, and if all of its text is links.
+MARK_WEIGHTS = {UNMARKED: 1.0, HINTED: 0.85, NAMED: 0.05, FURNITURE: 0.0}
+LINKS_WEIGHT = 0.05
 CHUNK_BYTES = 4 << 20
 
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _NUMBER = re.compile(r"[0-9]+")
-_NODES = pa.list_(pa.struct({"node": pa.int64(), "parent": pa.int32(), "role": pa.int32()}))
+_NODES = pa.list_(
+    pa.struct({"node": pa.int64(), **dict.fromkeys(["parent", "role", "mark"], pa.int32())})
+)
 _COUNTS = ("pages", "uses", "chars", "link_chars")
 _OBSERVATIONS = pa.schema(
     {**dict.fromkeys(["node", "feature", *_COUNTS, "layout"], pa.int64()), "nodes": _NODES}
@@ -62,6 +81,7 @@ class SiteNode(NamedTuple):
 
     parent: int
     role: int
+    mark: int
     importance: float
     variants: int
     uses: float
@@ -81,7 +101,8 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. Null or
     empty html, or a page with no article, gives an empty text. A page without a host is a site of
-    its own. Repeated rows get one result; a site of nothing but copies is judged by its markup.
+    its own. Repeated rows get one result; a site of nothing but copies is judged by its markup. Of
+    two texts that have an equal claim to be the main one, the earlier is.
 
     Args:
         margin: How far below the site's main text a branch's importance may be.
@@ -126,33 +147,57 @@ def extract_main_text(
 def kept_nodes(tree: list[SiteNode], margin: float, trust_markup: bool = True) -> list[bool]:
     """Which nodes of a layout hold main text. Parents come before their children."""
     if not trust_markup:
-        plain = {FURNITURE: LAYOUT, LANDMARK: LAYOUT}
-        tree = [node._replace(role=plain.get(node.role, node.role)) for node in tree]
-    weights = [1.0]
-    for node in tree[1:]:
-        weights.append(weights[node.parent] * (node.role != FURNITURE) * (1 - node.link_share**2))
-    texts = [n for n, node in enumerate(tree) if node.role == TEXT and weights[n]]
-    if not texts:
+        plain = {MAIN: LAYOUT, ARTICLE: LAYOUT}
+        tree = [node._replace(role=plain.get(node.role, node.role), mark=UNMARKED) for node in tree]
+    if (main := _main_text(tree)) is None:
         return [False] * len(tree)
+    ancestors = [main]
+    while ancestors[-1]:
+        ancestors.append(tree[ancestors[-1]].parent)
+    weights = _weights(tree, trusted=set(ancestors))
+    texts = [n for n, node in enumerate(tree) if node.role == TEXT and weights[n]]
 
-    main = max(texts, key=lambda n: tree[n].distinct_chars * weights[n])
     # Copies lower a whole site's importances, so they are raised until its main text has 1.
     lift, branches = 1 - tree[main].importance, _branch_importances(tree, weights)
     containers = [0]
     for n, node in enumerate(tree[1:], 1):
-        containers.append(containers[node.parent] if node.role in (PROSE, TITLE, TEXT) else n)
+        is_prose = node.role in (PROSE, HEADING, TITLE, TEXT)
+        containers.append(containers[node.parent] if is_prose else n)
     # Plain prose is as important as the branch it is in: a heading that every article has stays.
     importances = {n: max(tree[n].importance, branches[containers[n]]) for n in texts}
     scores = {n: min(importances[n] + lift, 1) * weights[n] for n in texts}
 
     titles = {n for n in texts if tree[tree[n].parent].role == TITLE and scores[n] >= 1 - margin}
-    inside = _article(tree, main, titles)
+    inside = _article(tree, ancestors, titles)
     return [
         scores.get(n, 0) * (1 if inside[n] else OUTSIDE_ARTICLE_WEIGHT) >= 1 - margin
         for n in range(len(tree))
     ]
 
 
+def _weights(tree: list[SiteNode], trusted: set[int]) -> list[float]:
+    """What marks and links leave of each node's importance. A heading may well be a link."""
+    weights = [1.0]
+    for n, node in enumerate(tree[1:], 1):
+        links = 0 if tree[node.parent].role in (HEADING, TITLE) else node.link_share**2
+        marked = 1 if n in trusted else MARK_WEIGHTS[node.mark]
+        weights.append(weights[node.parent] * marked * (1 - (1 - LINKS_WEIGHT) * links))
+    return weights
+
+
+def _main_text(tree: list[SiteNode]) -> int | None:
+    """The text node with the most distinct text, looked for in a marked article first."""
+    weights, landmarks = _weights(tree, trusted=set()), [0]
+    for node in tree[1:]:
+        landmarks.append(max(landmarks[node.parent], {MAIN: 1, ARTICLE: 2}.get(node.role, 0)))
+
+    def claim(n: int) -> tuple[int, float]:
+        return landmarks[n] * (weights[n] > 0.5), tree[n].distinct_chars * weights[n]
+
+    texts = (n for n, node in enumerate(tree) if node.role == TEXT and weights[n])
+    return max(texts, key=claim, default=None)
+
+
 def _branch_importances(tree: list[SiteNode], weights: list[float]) -> list[float]:
     """Each node's importance with that of everything below it, from the leaves up."""
     branches, sums, uses = [0.0] * len(tree), [0.0] * len(tree), [0.0] * len(tree)
@@ -164,21 +209,18 @@ def _branch_importances(tree: list[SiteNode], weights: list[float]) -> list[floa
             branches[n] = own + (1 - own) * sums[n] / uses[n]
         else:
             continue
-        if n and node.role != FURNITURE:
+        if n and weights[n] > MARK_WEIGHTS[NAMED] * weights[node.parent]:
             sums[node.parent] += node.uses * branches[n]
             uses[node.parent] += node.uses
     return branches
 
 
-def _article(tree: list[SiteNode], main: int, titles: set[int]) -> list[bool]:
+def _article(tree: list[SiteNode], ancestors: list[int], titles: set[int]) -> list[bool]:
     """Which nodes are in the smallest branch around the main text that is marked or has a title."""
     has_title = [n in titles for n in range(len(tree))]
     for n in reversed(range(1, len(tree))):
         has_title[tree[n].parent] |= has_title[n]
-    ancestors = [main]
-    while ancestors[-1]:
-        ancestors.append(tree[ancestors[-1]].parent)
-    marked = [n for n in ancestors if tree[n].role == LANDMARK]
+    marked = [n for n in ancestors if tree[n].role in (MAIN, ARTICLE)]
     top = next(iter(marked or filter(has_title.__getitem__, ancestors)), 0)
 
     inside = [top == 0]
@@ -193,14 +235,14 @@ def _site(url: Column, html: Column) -> Column:
 
 
 def _layout(page: Page) -> int:
-    return xxh64_intdigest(repr([(node.id, node.role) for node in page.nodes]).encode()) >> 1
+    return xxh64_intdigest(repr([(node.id, node.mark) for node in page.nodes]).encode()) >> 1
 
 
 def _observe(pages: pa.RecordBatch) -> pa.RecordBatch:
     """Merge some pages: the counts of each node, of each of its features, and of each layout.
 
-    A feature is a style or a block. Numbers in short blocks are ignored, as dates and counters are
-    part of a template too.
+    A feature is a style or a block. Numbers are ignored, as dates and counters are part of a
+    template too.
     """
     counts: dict[tuple[int, int | None], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     layouts, layout_pages = {}, Counter()
@@ -211,7 +253,7 @@ def _observe(pages: pa.RecordBatch) -> pa.RecordBatch:
         layout_pages[layout] += 1
         used = [(node.id, style, 0, 0) for node in page.nodes for style in node.styles]
         for block in page.blocks:
-            text = _NUMBER.sub("0", block.text) if len(block.text) < 200 else block.text
+            text = _NUMBER.sub("0", block.text)
             used.append((page.nodes[block.node].id, text, len(block.text), block.link_chars))
         seen = set()
         for node, feature, chars, link_chars in used:
@@ -225,7 +267,7 @@ def _observe(pages: pa.RecordBatch) -> pa.RecordBatch:
 
     rows = [(*key, *count, None, None) for key, count in counts.items()]
     for layout, nodes in layouts.items():
-        described = [(node.id, node.parent, node.role) for node in nodes]
+        described = [(node.id, node.parent, node.role, node.mark) for node in nodes]
         rows.append((None, None, layout_pages[layout], None, None, None, layout, described))
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_OBSERVATIONS)))
 

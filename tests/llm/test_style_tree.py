@@ -1,13 +1,15 @@
 """All pages in this file are made up."""
 
 import html
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from linked_facets.llm import jobs
+from linked_facets.llm import jobs, style_tree
 from linked_facets.llm.dom import Page
 from linked_facets.llm.style_tree import extract_main_text
 from linked_facets.operators.frames import small_table
@@ -61,6 +63,51 @@ def test_entropy_alone_finds_the_template(spark, as_if_large, trust_markup):
     assert_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(made)])
 
 
+def test_misleading_markup_costs_no_article_and_keeps_no_comment(spark):
+    bodies = [
+        '<article class="post tag-social"><h2>{0}</h2><p>{1}<p>{2}</article>',
+        '<article><h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}</div></article>',
+        '<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}</div>',
+        '<article><h1>{0}</h1><p>{1}<section id="related-work"><p>{2}</section></article>',
+        '<article><h1><a href="/">{0}</a></h1><p>{1}<p>{2}</article>',
+        '<main><article><h1>{0}</h1><p>{1}<p>{2}</article><div class="responses"><p>{3}</main>',
+        "<article><h1>{0}</h1><p>{1}<p>{2}</p><article><p>{3}</article></article>",
+        '<div class="widget"><h1>{0}</h1><p>{1}<p>{2}</p><div class="comment-list">{3}</div></div>',
+        "<article><h1>{0}</h1><p>{4}<x-tip>{5}</x-tip>{6}<p>{2}</article>",
+    ]
+    random, rows, expected = Random(1), [], []
+    for number in range(20 * len(bodies)):
+        host, blocks = number % len(bodies), [prose(random, size) for size in (5, 60, 40, 300)]
+        body = bodies[host].format(*blocks, blocks[1][:50], blocks[1][50:60], blocks[1][60:])
+        source = f"<nav><a href=/>Home</a></nav>{body}<div>All rights reserved</div>"
+        rows.append((number, f"//site{host}.example/{number}", source))
+        expected.append((number, "\n\n".join(blocks[:3])))
+    assert_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
+def test_importances_are_those_of_a_plain_style_tree(spark):
+    sources = [neutral_page(Random(number % 9))[0] for number in range(12)]
+    styles, holders = defaultdict(Counter), defaultdict(lambda: defaultdict(set))
+    for number, page in enumerate(parsed := [Page(source, "site") for source in sources]):
+        for node in page.nodes:
+            styles[node.id].update(node.styles)
+        for block in page.blocks:
+            holders[page.nodes[block.node].id][re.sub(r"\d+", "0", block.text)].add(number)
+
+    def importance(node: int) -> float:
+        if node in holders:
+            spreads = [math.log(len(found), len(sources)) for found in holders[node].values()]
+            return 1 - sum(spreads) / len(spreads)
+        uses = styles[node].total()
+        return -sum(n / uses * math.log(n / uses, uses) for n in styles[node].values())
+
+    halves = (pa.record_batch({"site": ["site"] * 6, "html": sources[at::2]}) for at in (0, 1))
+    observed = spark.createDataFrame(pa.Table.from_batches(map(style_tree._observe, halves)))
+    (layout,) = style_tree._layouts(observed).collect()
+    expected = [importance(node.id) for node in parsed[0].nodes]
+    assert [node.importance for node in layout.tree] == pytest.approx(expected, abs=1e-8)
+
+
 def test_the_pages_of_one_layout_are_spread_over_tasks_without_their_html(spark, as_if_large):
     texts = [prose(Random(n), 12) for n in range(600)]
     rows = [(n, f"//one.example/{n}", f"<p>{text}") for n, text in enumerate(texts)]
