@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ MAX_WINDOW_WORDS = 64
 BLOCK_BYTES = 2 << 20
 CHUNK_BYTES = 1 << 19
 EMBEDDED_SYMBOLS = 1 << 21
-_FINDINGS = (*KEY, "item_id", "distance", "start", "end")
+_FINDINGS = (*KEY, "item_id", "distance", "start", "end", "n_items")
 # The size classes of whole items share the bits below this one.
 _PASSAGE_BIT = 1 << 16
 
@@ -49,18 +50,19 @@ class Matching:
         max_edit_rate: Words inserted, deleted or replaced, as a share of the item's words.
         recall: The share of leaks at the largest allowed distance that is to be found. It is higher
             for closer ones, and unchanged items and passages are always found.
-        min_words: Shorter items are ignored, since they would occur by chance.
+        min_words: Raise it to ignore items so short that they would occur by chance. An item that
+            is too short for a single edit must stand in a text unchanged.
         passage_words: This many consecutive words of a longer item are a leak on their own.
     """
 
     max_edit_rate: float = 0.2
     recall: float = 0.95
-    min_words: int = 5
+    min_words: int = 1
     passage_words: int = 13
 
     def __post_init__(self):
-        if not (0 <= self.max_edit_rate <= 0.3 and 0 < self.recall < 1 and self.min_words >= 2):
-            raise ValueError("need an edit rate up to 0.3, a recall below 1 and at least two words")
+        if not (0 <= self.max_edit_rate <= 0.3 and 0 < self.recall < 1 and self.min_words >= 1):
+            raise ValueError("need an edit rate up to 0.3, a recall below 1 and at least one word")
         if self.passage_words < 2:
             raise ValueError("a passage has at least two words")
 
@@ -85,6 +87,9 @@ def find_leaks(
     the stretch is the closest within them. The distance is still that of the whole item, so it
     counts the missing words too.
 
+    A passage that several items share, such as the preamble of a prompt, is one leak. It names the
+    closest of them, and `n_items` says how many they are; otherwise that is 1.
+
     Leaks are in order of item. The list is empty for a clean, empty or null text and for a null id.
     Items with a null id or text match nothing, and repeated rows on either side change no result.
     """
@@ -172,6 +177,7 @@ class _SizeClass:
         # An edit breaks at most two of an item's word pairs, so a match keeps this many.
         self.min_pairs = min(n - 1 - 2 * matching.edits(n) for n in set(lengths.tolist()))
         self.reach = longest + edits
+        self._lone_words = symbols[starts[lengths == 1]]
 
         tables = list(self._keys(symbols, starts, starts + lengths))
         keys = np.concatenate([keys.ravel() for _, keys in tables])
@@ -179,8 +185,10 @@ class _SizeClass:
         order = np.argsort(keys)
         self._sorted_keys, self._owners = keys[order], owners[order].astype(np.int32)
 
-    def possible_starts(self, known_pairs: np.ndarray) -> np.ndarray:
+    def possible_starts(self, symbols: np.ndarray, known_pairs: np.ndarray) -> np.ndarray:
         """The words from which a match could start, given where pairs of this class occur."""
+        if len(self._lone_words):
+            return np.flatnonzero(np.isin(symbols, self._lone_words))
         first = known_pairs[: max(len(known_pairs) - self.min_pairs + 1, 0)]
         earliest = np.maximum(known_pairs[self.min_pairs - 1 :] + 2 - self.reach, 0)
         earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
@@ -219,6 +227,17 @@ class _Candidate:
     passages: list[tuple[int, int, int]] = field(default_factory=list)
 
 
+class _Leak(NamedTuple):
+    """Where a text holds an item, in numbers of words."""
+
+    row: int
+    start: int
+    end: int
+    distance: int
+    item_id: int
+    n_items: int = 1
+
+
 class _Index:
     """One block of the benchmark, ready to be searched for."""
 
@@ -279,15 +298,20 @@ class _Index:
         return starts[np.unique(passages, axis=0, return_index=True)[1]]
 
     def _leaks(self, words: Words) -> Iterator[tuple[int, ...]]:
+        whole, partial = [], []
         for (row, item), candidate in self._candidates(words).items():
             spelled = self._words.spelled(*self._first_words[item : item + 2])
             distance, start, end = _closest_within(spelled, words, candidate.stretches)
-            if distance > self._matching.edits(len(spelled)):
-                if not (quoted := list(self._quoted(words, candidate.passages))):
-                    continue
+            if distance <= self._matching.edits(len(spelled)):
+                whole.append(_Leak(row, start, end, distance, self._ids[item]))
+            elif quoted := list(self._quoted(words, candidate.passages)):
                 distance, start, end = _closest_within(spelled, words, quoted)
-            span = np.array([words.starts[start], words.ends[end - 1]]) - words.text_starts[row]
-            yield row, self._ids[item], distance, *span
+                partial.append(_Leak(row, start, end, distance, self._ids[item]))
+        slack = self._matching.edits(self._matching.passage_words)
+        for leak in (*whole, *_one_per_stretch(partial, slack)):
+            span = np.array([words.starts[leak.start], words.ends[leak.end - 1]])
+            span -= words.text_starts[leak.row]
+            yield leak.row, leak.item_id, leak.distance, *span, leak.n_items
 
     def _quoted(
         self, words: Words, passages: Iterable[tuple[int, int, int]]
@@ -323,7 +347,7 @@ class _Index:
         known_pairs = np.flatnonzero(classes)
         for bit, size_class in self._classes:
             pairs = known_pairs[classes[known_pairs] & bit != 0]
-            starts = size_class.possible_starts(pairs)
+            starts = size_class.possible_starts(symbols, pairs)
             if bit == _PASSAGE_BIT:
                 starts = starts[self._has_enough_runs(symbols, starts, pairs, size_class.reach)]
             ends = first_words[np.searchsorted(first_words, starts, "right")]
@@ -378,6 +402,21 @@ def _closest_within(
     return min(checked)
 
 
+def _one_per_stretch(leaks: list[_Leak], slack: int) -> Iterator[_Leak]:
+    """The closest of the leaks that start and end within `slack` words of each other."""
+    groups: list[list[_Leak]] = []
+    for leak in sorted(leaks):
+        first = groups[-1][0] if groups else None
+        is_near = first and max(leak.start - first.start, abs(leak.end - first.end)) <= slack
+        if is_near and leak.row == first.row:
+            groups[-1].append(leak)
+        else:
+            groups.append([leak])
+    for group in groups:
+        closest = min(group, key=lambda leak: (leak.distance, leak.item_id))
+        yield closest._replace(n_items=len(group))
+
+
 def _merged(stretches: list[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for low, high in sorted(stretches):

@@ -102,7 +102,7 @@ def test_every_unchanged_passage_of_an_item_is_a_leak(spark):
     found = find_leaks(documents(spark, rows), benchmark(spark, [(7, " ".join(item))])).collect()
 
     assert {row.doc_id: list(map(tuple, row.leaks)) for row in found if row.leaks} == {
-        n: [(7, 150 - len(quote), 7, 7 + len(" ".join(quote)))] for n, quote in enumerate(quotes)
+        n: [(7, 150 - len(quote), 7, 7 + len(" ".join(quote)), 1)] for n, quote in enumerate(quotes)
     }
 
 
@@ -135,12 +135,31 @@ def test_leaks_are_located_whatever_their_case_and_punctuation(spark, as_if_larg
 
     assert len(found) == len(rows)
     assert {row.doc_id: list(map(tuple, row.leaks)) for row in found if row.leaks != []} == {
-        1: [(7, 1, 11, 70)],
-        2: [(7, 0, len(long) + 1, len(long) + len(ITEM))],
-        5: [(8, 1, 2, 13)],
+        1: [(7, 1, 11, 70, 1)],
+        2: [(7, 0, len(long) + 1, len(long) + len(ITEM), 1)],
+        5: [(8, 1, 2, 13, 1)],
+        6: [(9, 0, 0, 3, 1)],
     }
     assert_clashing_columns_kept(found)
-    assert drop_contaminated(docs, table).count() == len(rows) - 3
+    assert drop_contaminated(docs, table).count() == len(rows) - 4
+
+
+def test_short_items_are_found_unchanged_unless_the_caller_waives_them(spark):
+    docs = documents(spark, enumerate(["Who wrote Moby Dick?", "who wrote Moby Duck", "a Whale tale"]))
+    items = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "whale tale")])
+    found = {row.doc_id: list(map(tuple, row.leaks)) for row in find_leaks(docs, items).collect()}
+    assert found == {0: [(1, 0, 0, 19, 1)], 1: [], 2: [(2, 0, 2, 12, 1)]}
+    assert drop_contaminated(docs, items, Matching(min_words=3)).count() == 2
+
+
+def test_a_preamble_of_many_items_is_one_leak(spark):
+    random = Random(0)
+    preamble = prose(random, 16)
+    items = [(number, f"{preamble} {prose(random, 30)}") for number in range(200)]
+    docs = documents(spark, [(1, f"{preamble} and no more"), (2, items[77][1])])
+    first, second = find_leaks(docs, benchmark(spark, items)).sort("doc_id").collect()
+    assert [(leak.item_id, leak.n_items) for leak in first.leaks] == [(0, 200)]
+    assert len(second.leaks) < 5 and (77, 0) in [leak[:2] for leak in second.leaks]
 
 
 def test_one_bounded_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
