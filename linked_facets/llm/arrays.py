@@ -31,6 +31,12 @@ def row_chunks(
             first += len(chunk)
 
 
+def texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
+    """The number and text of each row that holds a pattern of RE2, which is faster than Python's."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+        yield row, texts[row].as_py()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets that bound each. Null counts as empty."""
     _, offsets, data = (texts := texts.cast(pa.large_binary()).fill_null(b"")).buffers()

@@ -15,10 +15,6 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from linked_facets.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 # Every head holds one of these marks, so a text without any needs no lexing.
 HEAD_MARKS = r"[=:(,<]|--|#define|ENV"
 # A literal may hold assignments itself, as a connection string in a JSON file does.

@@ -1,7 +1,8 @@
 """Finding personal data in a text, by its format, its check digits and its context."""
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
@@ -116,30 +117,41 @@ _BORN = "born(?: on)?|date of birth|birth ?date|dob|geboren am|née? le|nacid[oa
 _ANNOUNCED_BIRTH = regex.compile(rf"(?ri)\b(?:{_BORN})(?: is| was)?[^\w\n]{{1,4}}")
 
 _TITLE = "|".join(TITLES)
-_GIVEN_NAME = "|".join(name.capitalize() for name in KIND_OF_GIVEN_NAME)
-_NAME = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?\b"
+_GIVEN_NAME = "|".join(f"{name.capitalize()}|{name.upper()}" for name in KIND_OF_GIVEN_NAME)
+# What is said just before or after a full name.
+_BEFORE_NAME = "name(?: is|:)|dear|(?:signed|written) by|according to|contact|regards,|sincerely,"
+_AFTER_NAME = "said|says|wrote|writes|was born"
+# Capitalized words that stand where a name could.
+_NO_NAME = "A|An|And|Best|But|Cheers|Hello|Hi|No|Our|Please|Sorry|Thanks|That|The|Then|This|Yes"
+_NAME_PART = r"\p{Lu}(?:\p{Ll}+|\p{Lu}+)"
+_NAME = rf"(?!(?:{_NO_NAME})\b)(?:O'|Mc|Mac)?{_NAME_PART}(?:-{_NAME_PART})?\b"
+_SURNAME = rf"(?:\p{{Lu}}\. )?(?P<surname>{_NAME})"
 _PERSON = regex.compile(
-    rf"\b(?:(?:(?P<title>{_TITLE})\.? )+(?:(?P<given>{_NAME}) )?"
-    rf"|(?:(?P<given>{_GIVEN_NAME}) ){{1,3}})"
-    rf"(?:\p{{Lu}}\. )?(?P<surname>{_NAME})"
+    rf"\b(?:(?:(?P<title>{_TITLE})\.? )+(?:(?P<given>{_NAME}) )?{_SURNAME}"
+    rf"|(?=\p{{Lu}})(?:(?:(?P<given>{_GIVEN_NAME}) ){{1,3}}{_SURNAME}"
+    rf"|(?<=\b(?i:{_BEFORE_NAME})\s)(?P<given>{_NAME}) {_SURNAME}"
+    rf"|(?P<given>{_NAME}) {_SURNAME}(?=,? (?:{_AFTER_NAME})\b)"
+    rf"|(?P<surname>{_NAME}), (?P<given>{_GIVEN_NAME})\b(?! \w)))"
 )
 _CAPITALIZED = regex.compile(r"\b\p{Lu}\p{L}*(?:['-]\p{Lu}\p{L}+)*")
+_BETWEEN_NAMES = regex.compile(r",? |\n| \p{Lu}\. ")
 
-# A fast test, in the syntax of RE2, that every text with a mention passes.
+# Fast tests, in the syntax of RE2, that every text with a full name or with any mention passes.
+MAY_HOLD_NAMES = r"\p{Lu}\pL+(?:,? |\n)\p{Lu}"
 MAY_HOLD_MENTIONS = (
-    rf"[0-9@]|(?i:{_SECRET_NAMES})|{_KEY_PREFIXES}|(?:{_TITLE}|{_GIVEN_NAME})\.? \p{{Lu}}"
+    rf"[0-9@]|(?i:{_SECRET_NAMES})|{_KEY_PREFIXES}|(?:{_TITLE})\.? \p{{Lu}}|{MAY_HOLD_NAMES}"
 )
 
 
-def find_mentions(text: str) -> list[Mention]:
+def find_mentions(text: str, known_names: Mapping[str, str] | None = None) -> list[Mention]:
     """The personal data in a text, in order and without overlaps.
 
     The kinds are email, phone, card, iban, ssn, ipv4, ipv6, mac, secret, street, birth_date, and
     the parts of personal names. A card number with a wrong check digit counts only beside other
-    personal data.
+    personal data. `known_names` gives the kinds of parts of names that were settled elsewhere.
     """
     taken, mentions = bytearray(len(text)), []
-    for mention in (*_formatted(text), *_birth_dates(text), *_names(text)):
+    for mention in (*_formatted(text), *_birth_dates(text), *_names(text, known_names or {})):
         if not any(taken[mention.start : mention.end]):
             taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             mentions.append(mention)
@@ -148,6 +160,25 @@ def find_mentions(text: str) -> list[Mention]:
     return sorted(mentions)
 
 
+def introduced_people(text: str) -> set[str]:
+    """The people whose full names a text marks as such, each as given name, space and surname."""
+    return {
+        f"{given.lower()} {_stem(person['surname'].lower())}"
+        for person in _PERSON.finditer(text)
+        for given in person.captures("given")
+    }
+
+
+def possible_people(text: str) -> set[str]:
+    """Whatever could be a full name, also with the surname first, as `introduced_people` gives it."""
+    found = set()
+    for first, second in pairwise(w for w in _CAPITALIZED.finditer(text) if len(w[0]) > 1):
+        if between := _BETWEEN_NAMES.fullmatch(text, first.end(), second.start()):
+            given, surname = (second, first) if between[0] == ", " else (first, second)
+            found.add(f"{given[0].lower()} {_stem(surname[0].lower())}")
+    return found
+
+
 def _formatted(text: str) -> Iterator[Mention]:
     end = -1
     for line in text.split("\n"):
@@ -169,9 +200,9 @@ def _birth_dates(text: str) -> Iterator[Mention]:
     return (Mention(*span, BIRTH_DATE, day.isoformat()) for span, day in dated if day in births)
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """People are introduced by a title or a known given name. Any part then refers to them."""
-    kinds: dict[str, str] = {}
+def _names(text: str, known: Mapping[str, str]) -> Iterator[Mention]:
+    """A title, a common given name or the context introduces a person. Any part then means them."""
+    kinds = dict(known)
     for person in _PERSON.finditer(text):
         titled = next((TITLES[title] for title in person.captures("title")), UNGENDERED)
         for name in map(str.lower, person.captures("given")):

@@ -8,19 +8,15 @@ Each text is scanned where it lies. Nothing is shuffled, and no finding holds th
 """
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from linked_facets.llm.arrays import texts_with
 from linked_facets.llm.assignments import HEAD_MARKS, Assignment, assignments
-from linked_facets.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # Per kind, a pattern whose one group is the secret, and the fewest characters of a secret.
 PATTERNS = {
@@ -91,10 +87,10 @@ def find_secrets(
     def scan(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for kind, (pattern, min_length) in PATTERNS.items():
-            for row, content in _texts_with(texts, pattern):
+            for row, content in texts_with(texts, pattern):
                 spans = (match.span(1) for match in re.finditer(pattern, content, re.ASCII))
                 found[row] += [(kind, a, b, None, None) for a, b in spans if b - a >= min_length]
-        for row, content in _texts_with(texts, HEAD_MARKS):
+        for row, content in texts_with(texts, HEAD_MARKS):
             found[row] += _sensitive_literals(content, threshold)
         for spans in found:
             spans.sort(key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
@@ -145,12 +141,6 @@ class _Shape(NamedTuple):
         return 0.35 + 0.1 * min(len(self.kinds), 3) + 0.35 * self.length / FULL_LENGTH
 
 
-def _texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
-    """Arrow's matcher is much faster than Python's, so it picks the texts that are worth a look."""
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-        yield row, texts[row].as_py()
-
-
 def _sensitive_literals(text: str, threshold: float) -> list[tuple]:
     """Fold constants forwards into their targets, then carry each target's score back to them."""
     shapes: dict[Assignment, _Shape] = {}

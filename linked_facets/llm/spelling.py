@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from linked_facets.llm.arrays import changes
 from linked_facets.operators.frames import union_all
 from linked_facets.operators.joins import Salting, lookup_join
-from linked_facets.session import ship_with_tasks
 from linked_facets.sources.scratch import (
     materialize,
     materialize_counted,
@@ -28,8 +27,6 @@ from linked_facets.sources.scratch import (
     release,
 )
 
-ship_with_tasks(__name__)
-
 # The letters of ASCII, and the upper quarter of Latin-1.
 LETTER = r"[A-Za-z\u00C0-\u00FF]"
 MIN_LENGTH = 7

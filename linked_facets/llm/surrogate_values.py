@@ -20,8 +20,9 @@ from linked_facets.llm.personal_data import (
 
 # A large corpus holds every common value of these kinds, so they are exchanged among themselves.
 EXCHANGED_KINDS = (FEMALE, MALE, BIRTH_DATE)
-# After this many collisions a format counts as crowded, and each further attempt widens it.
-ATTEMPTS_IN_FORMAT = 8
+# After this many collisions a shape counts as crowded. Values of free length, such as names, then
+# grow with each attempt, and addresses may take any number of digits. No value leaves its format.
+ATTEMPTS_IN_SHAPE = 8
 _OCTETS = {1: range(1, 10), 2: range(11, 100), 3: range(128, 224)}
 
 
@@ -35,7 +36,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         ring = sorted(peers, key=lambda peer: _digest(key, "ring", peer))
         return ring[ring.index(value) - 1]
 
-    random, growth = Random(_digest(key, kind, value, attempt)), attempt - ATTEMPTS_IN_FORMAT + 1
+    random, growth = Random(_digest(key, kind, value, attempt)), attempt - ATTEMPTS_IN_SHAPE + 1
     while (surrogate := _draw(key, kind, value, random, max(growth, 0))) == value:
         growth += 1
     return surrogate
@@ -73,7 +74,7 @@ def _digest(key: bytes, *parts: object) -> bytes:
 
 def _draw(key: bytes, kind: str, value: str, random: Random, growth: int) -> str:
     def digits(count: int) -> str:
-        return "".join(random.choices(string.digits, k=count + growth))
+        return "".join(random.choices(string.digits, k=count))
 
     match kind:
         case "email":
@@ -81,7 +82,7 @@ def _draw(key: bytes, kind: str, value: str, random: Random, growth: int) -> str
             local, _, domain = value.rpartition("@")
             name, _, top_level = domain.rpartition(".")
             name = _same_shape(name, Random(_digest(key, "domain", domain)))
-            return f"{_same_shape(local, random)}{digits(0)}@{name}.{top_level}"
+            return f"{_same_shape(local, random)}{digits(growth)}@{name}.{top_level}"
         case "phone":
             area, exchange = random.randrange(200, 1000), random.randrange(2, 10)
             return f"{area}{exchange}{digits(len(value) - 4)}"
@@ -89,21 +90,21 @@ def _draw(key: bytes, kind: str, value: str, random: Random, growth: int) -> str
             body = value[0] + digits(len(value) - 2)
             return f"{body}{(luhn_remainder(value) - luhn_remainder(body + '0')) % 10}"
         case "iban":
-            account = _same_shape(value[4:], random) + digits(0)
+            account = _same_shape(value[4:], random)
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
         case "ssn":
             area, group, serial = (random.randrange(1, end) for end in (666, 100, 10_000))
-            return f"{area:03}{group:02}{serial:04}{digits(0)}"
-        case "ipv4" if growth <= ATTEMPTS_IN_FORMAT:
+            return f"{area:03}{group:02}{serial:04}"
+        case "ipv4":
             octets = (range(11, 224) if growth else _OCTETS[len(old)] for old in value.split("."))
             return ".".join(str(random.choice(choices)) for choices in octets)
-        case "ipv4" | "ipv6":
+        case "ipv6":
             shape = ":".join(["0000"] * 8) if growth else value
             return "".join(old if old == ":" else f"{random.randrange(1, 16):x}" for old in shape)
         case "mac":
             return random.randbytes(6).hex()
         case "secret":
-            return _same_shape(value, random) + digits(0)
+            return _same_shape(value, random) + digits(growth)
         case "street":
             return _street(value, random, growth)
         case "birth_date":

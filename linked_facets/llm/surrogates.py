@@ -5,24 +5,39 @@ every document, without any lookup. Collisions are then settled over the distinc
 whose surrogate is taken, or is itself a value in the corpus, draws again. Only these exceptions are
 joined back to the documents.
 
+People are known corpus-wide. A full name that any document introduces is replaced wherever it stands,
+and a given name has one gender, the one that most documents give it.
+
 While the job runs, the scratch tables hold the original values. Protect them like the corpus.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linked_facets.llm.arrays import texts_with
 from linked_facets.llm.documents import unused_name
-from linked_facets.llm.personal_data import MAY_HOLD_MENTIONS, Mention, find_mentions
+from linked_facets.llm.names import FEMALE, MALE, UNGENDERED
+from linked_facets.llm.personal_data import (
+    MAY_HOLD_MENTIONS,
+    MAY_HOLD_NAMES,
+    Mention,
+    find_mentions,
+    introduced_people,
+    possible_people,
+)
 from linked_facets.llm.surrogate_values import EXCHANGED_KINDS, propose, render
+from linked_facets.operators.bloom import filter_by_keys
 from linked_facets.operators.frames import union_all
 from linked_facets.operators.joins import Salting, lookup_join
-from linked_facets.sources.scratch import materialize, materialize_observed, materialized, release
+from linked_facets.sources.scratch import materialize, materialize_observed, release
+
+# An entity that collides this often has a format that is all but full.
+MAX_ATTEMPTS = 100
 
 _ENTITY = ["kind", "value"]
+_GIVEN_NAMES = (FEMALE, MALE, UNGENDERED)
+_FULL_NAME = "full_name"
 _ENTITIES = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
 
@@ -40,7 +55,7 @@ def replace_personal_data(
     A replacement has the `kind` and the `start` and exclusive `end` of the surrogate in code points
     of the new text. A null, empty or clean text stays as it is, with an empty list. Rows with a
     null or repeated id are treated like any other. Of two entities that draw the same surrogate,
-    the first in alphabetical order keeps it.
+    the first in alphabetical order keeps it. If a format has no room left, the job fails.
 
     Args:
         key: A secret. The same key and corpus give the same result, and whoever has the key can
@@ -53,24 +68,34 @@ def replace_personal_data(
     @F.arrow_udf("array<struct<kind: string, value: string>>")
     def entities(texts: pa.Array) -> pa.Array:
         found: list = [None] * len(texts)
-        for row, _, mentions in _mentions(texts):
-            found[row] = sorted({(mention.kind, mention.value) for mention in mentions})
+        for row, original in texts_with(texts, MAY_HOLD_MENTIONS):
+            own = {(mention.kind, mention.value) for mention in find_mentions(original)}
+            if any(kind in _GIVEN_NAMES for kind, _ in own):
+                own |= {(_FULL_NAME, person) for person in introduced_people(original)}
+            found[row] = sorted(own)
         return pa.array(found, _ENTITIES)
 
     @F.arrow_udf("text string, spans array<struct<start: int, end: int, kind: string>>")
     def rewrite(texts: pa.Array, redrawn: pa.Array) -> pa.Array:
         changed, spans = [None] * len(texts), [[]] * len(texts)
-        for row, original, mentions in _mentions(texts):
+        for row, original in texts_with(texts, MAY_HOLD_MENTIONS):
             attempts = {(e["kind"], e["value"]): e["attempt"] for e in redrawn[row].as_py() or ()}
-            changed[row], spans[row] = _replace(key, original, mentions, attempts)
+            names = {value: kind for kind, value in sorted(attempts) if kind.endswith("name")}
+            if mentions := find_mentions(original, names):
+                changed[row], spans[row] = _replace(key, original, mentions, attempts)
         fields = [pa.array(changed, pa.string()), pa.array(spans, _SPANS)]
         return pa.StructArray.from_arrays(fields, ["text", "spans"])
 
     # Two rows with one hash would merely be told of each other's exceptions.
     row, readable = F.xxhash64(id, text), F.make_valid_utf8(text)
     found = docs.select(row.alias("row"), F.inline(entities.asNondeterministic()(readable)))
-    with materialized(found) as mentioned:
-        exceptions = _exceptions(mentioned, key)
+    stored, counts = materialize_observed(found, people=F.count_if(F.col("kind") == _FULL_NAME))
+    mentioned = stored.withColumn("is_news", F.lit(False))
+    if counts["people"]:
+        texts = docs.select(row.alias("row"), readable.alias("text"))
+        mentioned = materialize(_with_people_settled(mentioned, texts))
+    exceptions = _exceptions(mentioned, key)
+    release(stored, mentioned)
 
     name = unused_name(docs)
     exceptions = exceptions.select(F.struct("*").alias(name))
@@ -80,8 +105,35 @@ def replace_personal_data(
     return rewritten.withColumns(results).drop(name)
 
 
+def _with_people_settled(mentioned: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the parts of the full names that other rows introduce, and give each given name one kind.
+
+    What a `row` can't tell from its own text `is_news` to it.
+    """
+
+    @F.arrow_udf("array<string>")
+    def candidates(contents: pa.Array) -> pa.Array:
+        found: list = [None] * len(contents)
+        for row, text in texts_with(contents, MAY_HOLD_NAMES):
+            found[row] = sorted(possible_people(text))
+        return pa.array(found, pa.list_(pa.string()))
+
+    is_person = F.col("kind") == _FULL_NAME
+    possible = texts.select("row", F.explode(candidates.asNondeterministic()("text")).alias("value"))
+    named = filter_by_keys(possible, mentioned.where(is_person).select("value").distinct(), "value")
+    parts = f"'{UNGENDERED}', split_part(value, ' ', 1), 'surname', split_part(value, ' ', 2)"
+    heard = named.selectExpr("row", f"stack(2, {parts}) AS (kind, value)", "true AS is_news")
+
+    gendered = mentioned.where(F.col("kind").isin(FEMALE, MALE)).groupBy("value")
+    genders = gendered.agg(F.mode("kind", deterministic=True).alias("gender"))
+    known = lookup_join(mentioned.where(~is_person).unionByName(heard), genders, "value", "left")
+    settled = f"if(kind IN {_GIVEN_NAMES}, nvl(gender, kind), kind)"
+    is_news = f"is_news OR kind <> {settled} AS is_news"
+    return known.selectExpr("row", f"{settled} AS kind", "value", is_news)
+
+
 def _exceptions(mentioned: DataFrame, key: bytes) -> DataFrame:
-    """For each `row` that needs it, the entities that were `redrawn`, with their last `attempt`."""
+    """For each `row` that has any, the entities that are news or `redrawn`, with their `attempt`."""
     entities = materialize(mentioned.select(*_ENTITY).distinct())
     originals = entities.where(~F.col("kind").isin(*EXCHANGED_KINDS))
     taken, pending, draws = originals.selectExpr("value AS surrogate"), entities, []
@@ -98,12 +150,16 @@ def _exceptions(mentioned: DataFrame, key: bytes) -> DataFrame:
         draws.append(settled)
         if not counts["lost"]:
             break
+        if len(draws) == MAX_ATTEMPTS:
+            kind = settled.where("NOT is_kept").first()["kind"]
+            raise ValueError(f"the corpus leaves no room for distinct surrogates of the kind {kind}")
         taken = taken.unionByName(settled.where("is_kept").select("surrogate"))
         pending = settled.where("NOT is_kept").select(*_ENTITY)
 
     numbered = union_all(draw.withColumn("attempt", F.lit(n)) for n, draw in enumerate(draws))
     redrawn = numbered.where("is_kept AND attempt > 0").select(*_ENTITY, "attempt")
-    affected = lookup_join(mentioned, redrawn, _ENTITY, salting=Salting(mentioned, "row"))
+    attempted = lookup_join(mentioned, redrawn, _ENTITY, "left", Salting(mentioned, "row"))
+    affected = attempted.where("is_news OR attempt > 0").fillna(0, ["attempt"])
     listed = F.collect_set(F.struct(*_ENTITY, "attempt")).alias("redrawn")
     exceptions = materialize(affected.groupBy("row").agg(listed))
     release(entities, *draws)
@@ -119,13 +175,6 @@ def _proposal(key: bytes, attempt: int) -> Column:
     return proposal(*_ENTITY)
 
 
-def _mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
-    """The number, text and mentions of each row that has any."""
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_MENTIONS)).to_pylist():
-        if mentions := find_mentions(text := texts[row].as_py()):
-            yield row, text, mentions
-
-
 def _replace(
     key: bytes, text: str, mentions: list[Mention], attempts: dict[tuple[str, str], int]
 ) -> tuple[str, list[tuple[int, int, str]]]:

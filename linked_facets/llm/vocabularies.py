@@ -12,9 +12,6 @@ import tiktoken
 import tokenizers
 
 from linked_facets.llm.tokens import SPLIT_PATTERN
-from linked_facets.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # How SentencePiece writes a space.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from linked_facets.llm import jobs
+from linked_facets.llm import surrogates as replacing
 from linked_facets.llm.dates import days_of_year, read_date, spell_like
 from linked_facets.llm.names import FEMALE, KIND_OF_GIVEN_NAME, MALE, script_of
 from linked_facets.llm.personal_data import BIRTH_DATE, find_mentions, luhn_remainder
@@ -143,6 +144,54 @@ def test_a_crowded_format_stays_distinct(spark, as_if_large):
     assert len(set(own)) == len(addresses) and not set(own) & set(addresses)
     assert set(common) == {own[0]}
 
+    taken, settled, attempt = set(addresses), {}, 0
+    while waiting := sorted(set(addresses) - set(settled)):
+        for address in waiting:
+            if (drawn := propose(KEY, "ipv4", address, attempt)) not in taken:
+                taken.add(settled.setdefault(address, drawn))
+        attempt += 1
+    assert list(own) == [settled[address] for address in addresses]
+
+
+@pytest.mark.parametrize("text", ["123-45-6789", "415.555.0134", "4111111111111111", "1.2.3.4"])
+def test_no_number_of_collisions_changes_the_format(text):
+    (mention,) = find_mentions(text)
+    for attempt in range(replacing.MAX_ATTEMPTS):
+        drawn = render(propose(KEY, mention.kind, mention.value, attempt), mention.kind, text)
+        assert [again[:3] for again in find_mentions(drawn)] == [(0, len(drawn), mention.kind)]
+
+
+def test_a_format_without_room_fails_loudly(spark, monkeypatch):
+    monkeypatch.setattr(replacing, "MAX_ATTEMPTS", 1)
+    text = f"1.2.3.4 and {propose(KEY, 'ipv4', '1.2.3.4')}"
+    with pytest.raises(ValueError, match="no room .* ipv4"):
+        replace_personal_data(documents(spark, [(1, text)]), KEY)
+
+
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        ("My name is Kevin Brown.", ["kevin", "brown"]),
+        ("Then Kevin Brown said so. The Senate said no.", ["kevin", "brown"]),
+        ("Ask JOHN SMITH about it", ["john", "smith"]),
+        ("Smith, John (1999)", ["smith", "john"]),
+        ("Thanks, John. In Paris, John sees New York.", []),
+    ],
+)
+def test_unlisted_and_unusually_written_names_are_found_by_context(text, parts):
+    assert [mention.value for mention in find_mentions(text)] == parts
+
+
+def test_a_person_has_one_surrogate_in_the_whole_corpus(spark, as_if_large):
+    texts = ["Ms. {} {}", "Dr. {} {}", "I met {} {}.", "{1}, {0}; ask {0}", "{} T. {}"]
+    rows = [(n, text.format("Zelda", "Quill")) for n, text in enumerate(texts)]
+    rows += [(5, "ZELDA QUILL"), (6, "A Quill Pen")]
+    found = replace_personal_data(documents(spark, rows), KEY).sort("doc_id").collect()
+    name = surrogates(found[0])
+    assert name[0].endswith("a") and not {"Zelda", "Quill"} & set(name)
+    expected = [*(text.format(*name) for text in texts), " ".join(name).upper(), "A Quill Pen"]
+    assert [row.text for row in found] == expected
+
 
 def test_odd_rows(spark):
     long = "filler words 1 " * 100_000
