@@ -7,7 +7,7 @@ a smaller id, or earlier in the same document.
 Each distinct line gets an id. A line that occurs once can't be part of a repeat, so it separates
 the stretches that go into a suffix array (`suffix_array.py`). In an interval of that array whose
 suffixes share `min_lines` lines, every suffix but the earliest starts a later copy, which is as
-long as its common prefix with the earliest. Everything is done in Spark's own functions.
+long as its longest common prefix with any earlier one. All is done in Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,8 +33,8 @@ def remove_repeated_line_runs(
     """Delete from `text` all later copies of runs of at least `min_lines` lines.
 
     Adds the column `runs`: the `first_line` and `last_line` of each maximal run, from 0 in the
-    input, and where its earliest copy starts, as `source_id` and `source_line`. Runs from different
-    sources may overlap. Blank lines inside a run go with it.
+    input, and where an earlier copy of it starts, as `source_id` and `source_line`. Runs from
+    different sources may overlap. Blank lines inside a run go with it.
 
     Every row is returned, with an empty text if nothing is left. Null and empty texts stay as they
     are. Repeated rows are one document, and get one result. A row without an id is neither changed
@@ -80,29 +80,19 @@ def _repeated_stretches(texts: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _later_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
-    array = SuffixArray(stretches)
-    copies = lookup_join(array.suffixes, array.intervals(min_lines), "key")
-    later = copies.where("suffix > earliest").select("suffix", "earliest")
-
-    # Only where a copy starts is it measured: the suffixes after that just follow their source.
-    along = Window.partitionBy("suffix.sequence").orderBy("suffix.at")
-    diagonal = F.expr("struct(earliest.sequence, suffix.at - earliest.at)")
-    is_next = F.lag("suffix.at").over(along) == F.col("suffix.at") - 1
-    follows = is_next & (F.lag(diagonal).over(along) == diagonal)
-    starts = later.withColumn("follows", follows).where("follows IS NOT TRUE").drop("follows")
-    measured = array.with_common_prefix(starts, "suffix", "earliest", "size")
-    runs = measured.where(f"size >= {min_lines:d}").selectExpr(
-        "suffix.*", "suffix.at + size - 1 AS last", "earliest"
-    )
+    factors = SuffixArray(stretches).previous_factors(min_lines)
+    runs = factors.selectExpr("suffix.*", "suffix.at + size - 1 AS last", "source")
 
     before = Window.partitionBy("sequence").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     is_inside = F.max("last").over(before) >= F.col("last")
     maximal = runs.withColumn("is_inside", is_inside).where("is_inside IS NOT TRUE")
-    located = maximal.join(stretches.drop("symbols"), "sequence").selectExpr(
-        *KEY, "numbers[at] AS first_line", "numbers[last] AS last_line", "earliest.*"
+    located = materialize(
+        maximal.join(stretches.drop("symbols"), "sequence").selectExpr(
+            *KEY, "numbers[at] AS first_line", "numbers[last] AS last_line", "source.*"
+        )
     )
     sources = stretches.selectExpr("sequence", "doc AS source_id", "numbers")
-    sourced = lookup_join(located, sources, "sequence")
+    sourced = lookup_join(located, sources, "sequence", salting=Salting(located, "doc"))
     return sourced.withColumn("source_line", F.expr("numbers[at]"))
 
 

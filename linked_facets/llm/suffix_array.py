@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linked_facets.operators.frames import union_all
-from linked_facets.operators.joins import lookup_join
-from linked_facets.sources.scratch import materialize, materialize_observed, release
+from linked_facets.operators.joins import Salting, lookup_join
+from linked_facets.operators.ranking import number_rows
+from linked_facets.sources.scratch import materialize, materialize_observed, materialized, release
 
 # Common prefixes are measured in digits of this many bits, with two joins for each digit.
 LEVELS_PER_DIGIT = 5
@@ -36,7 +37,7 @@ class SuffixArray:
     suffixes, the smaller struct is the earlier one.
 
     Attributes:
-        suffixes: Every `suffix`, with a `key` that sorts and compares as its symbols do.
+        suffixes: Every `suffix`, with its `size` and a `key` that sorts and compares as its symbols do.
         entries: The array, with a row for each distinct suffix: its `key`, rising `place`, `first`
             occurrence, and `lcp`, the length of its common prefix with the entry before.
     """
@@ -47,7 +48,7 @@ class SuffixArray:
         )
         levels = [level]
         while (reach := 1 << len(levels) - 1) < (measured["longest"] or 0):
-            levels.append(materialize(_doubled(levels[-1].where(f"size(ranks) > {reach}"), reach)))
+            levels.append(_doubled(levels[-1].where(f"size(ranks) > {reach}"), reach))
         self._top_level = len(levels) - 1
 
         stacked = union_all(level.withColumn("level", F.lit(j)) for j, level in enumerate(levels))
@@ -60,7 +61,9 @@ class SuffixArray:
         ranks = ", ".join(f"get(get(ranks, {j}), at)" for j in range(len(levels)))
         offsets = self._ranks.selectExpr("*", "explode(sequence(0, size(ranks[0]) - 1)) AS at")
         self.suffixes = offsets.selectExpr(
-            "struct(sequence, at) AS suffix", f"slice(array({ranks}), 1, {needed} + 1) AS key"
+            "struct(sequence, at) AS suffix",
+            "size(ranks[0]) - at AS size",
+            f"slice(array({ranks}), 1, {needed} + 1) AS key",
         )
 
         distinct = self.suffixes.groupBy("key").agg(F.min("suffix").alias("first"))
@@ -96,29 +99,66 @@ class SuffixArray:
             measured = measured.drop("_one", "_other", "_left")
         return measured
 
-    def intervals(self, min_length: int) -> DataFrame:
-        """For each `key`, the `earliest` suffix that shares a prefix of `min_length` with it.
+    def previous_factors(self, min_size: int) -> DataFrame:
+        """Per `suffix`, the `size` of its longest prefix that starts at an earlier `source` too.
 
-        Such suffixes form an interval of the array, which starts where `lcp` is below the length.
+        Only sizes from `min_size` on are given. Suffixes that share so many symbols form an interval
+        of the array, which starts where `lcp` is smaller. Common prefixes shrink with distance in
+        the array, so the longest is that with an equal suffix, or with the nearest earlier one.
         """
-        opens = F.expr(f"if(lcp < {min_length:d}, place, NULL)")
+        opens = F.expr(f"if(lcp < {min_size:d}, place, NULL)")
         placed = materialize(
             _largest_before(self.entries, opens, "opened").select(
-                "key", "first", F.coalesce(opens, "opened").alias("interval")
+                "place", "first", F.coalesce(opens, "opened").alias("interval")
             )
         )
-        earliest = placed.groupBy("interval").agg(F.min("first").alias("earliest"))
-        return lookup_join(placed, earliest, "interval").select("key", "earliest")
+        sizes = placed.groupBy("interval").agg(F.count("*").alias("n")).where("n > 1")
+        members = lookup_join(placed, sizes, "interval", salting=Salting(placed, "place"))
+        measured = self.with_common_prefix(_nearest_earlier(members), "first", "source", "size")
+        longest = measured.groupBy("first").agg(F.expr("min(struct(-size AS lack, source)) AS best"))
+        factors = materialize(self.entries.select("key", "first").join(longest, "first", "left"))
+        release(placed)
+
+        known = lookup_join(self.suffixes, factors, "key", salting=Salting(self.suffixes, "suffix"))
+        return known.selectExpr(
+            "suffix",
+            "if(suffix = first, -best.lack, size) AS size",
+            "if(suffix = first, best.source, first) AS source",
+        ).where(f"size >= {min_size:d}")
 
 
 def _doubled(level: DataFrame, reach: int) -> DataFrame:
-    """The next level of `ranks` that cover `reach` symbols each."""
+    """The next level of `ranks` that cover `reach` symbols each, stored."""
     pairs = level.selectExpr("*", "posexplode(ranks) AS (at, head)").selectExpr(
         "sequence", "at", "head", f"nvl(get(ranks, at + {reach}), -1) AS tail"
     )
     names = ranked(pairs.select("head", "tail").distinct(), ["head", "tail"], "rank")
     in_order = F.expr("sort_array(collect_list(struct(at, rank))).rank AS ranks")
-    return pairs.join(names, ["head", "tail"]).groupBy("sequence").agg(in_order)
+    with materialized(names) as stored:
+        named = lookup_join(pairs, stored, ["head", "tail"], salting=Salting(pairs, "sequence"))
+        return materialize(named.groupBy("sequence").agg(in_order))
+
+
+def _nearest_earlier(members: DataFrame) -> DataFrame:
+    """For each entry's `first` suffix, the nearest earlier `source` on either side in its interval.
+
+    Entries are numbered by age within their interval of `n`. An older entry differs from a younger
+    one first in a bit that it lacks. So among the entries that agree above some bit, each that has
+    the bit looks for the nearest that hasn't: one running maximum over log2(n) rows an entry.
+    """
+    aged = number_rows(members, ["interval"], "first", "age")
+    bits = aged.selectExpr("*", "explode(sequence(0, length(bin(n - 1)) - 1)) AS bit")
+    looks = bits.selectExpr("*", "explode(array(1, -1)) AS side").selectExpr(
+        "struct(interval, bit, shiftright(age, bit + 1) AS above, side) AS among",
+        "place * side AS nearness",
+        "getbit(age, bit) = 0 AS is_older",
+        "first",
+    )
+    older = F.expr("if(is_older, struct(place, among, nearness, first), NULL)")
+    with materialized(ranked(looks, ["among", "nearness"], "place")) as in_order:
+        seen = _largest_before(in_order, older, "seen").where("NOT is_older AND seen.among = among")
+        nearest = seen.groupBy("first", "among.side").agg(F.max_by("seen.first", "seen.nearness"))
+        return materialize(nearest.drop("side").toDF("first", "source"))
 
 
 def _largest_before(entries: DataFrame, value: Column, name: str) -> DataFrame:

@@ -35,6 +35,21 @@ def plain_removal(rows: list[tuple], min_lines: int) -> dict[tuple, list[str]]:
     return results
 
 
+def plain_runs(rows: list[tuple], min_lines: int) -> dict[tuple, list[tuple[int, int]]]:
+    """The first and last line of each longest previous factor that no other one contains."""
+    earlier, results = [], {}
+    for doc_id, text in sorted(set(rows), key=lambda row: row[0] or 0):
+        numbered, runs = filled_lines(text) if doc_id is not None else [], []
+        for at in range(len(numbered)):
+            suffix = [line for _, line in numbered[at:]]
+            size = max((len(commonprefix([suffix, other])) for other in earlier), default=0)
+            if size >= min_lines and (not runs or numbered[at + size - 1][0] > runs[-1][1]):
+                runs.append((numbered[at][0], numbered[at + size - 1][0]))
+            earlier.append(suffix)
+        results[doc_id, text] = runs
+    return results
+
+
 def test_the_suffix_array_is_sorted_and_has_the_common_prefixes(spark, as_if_large):
     random = Random(0)
     sequences = [random.choices(range(3), k=random.randint(1, 20)) for _ in range(25)]
@@ -80,10 +95,11 @@ def test_removal_equals_that_by_all_windows(spark, as_if_large, min_lines):
     docs = with_clashing_columns(documents(spark, rows))
     found = remove_repeated_line_runs(docs.withColumn("input", docs.text), min_lines).collect()
 
-    expected = plain_removal(rows, min_lines)
+    expected, runs = plain_removal(rows, min_lines), plain_runs(rows, min_lines)
     assert len(found) == len(rows)
     for row in found:
         assert [line for _, line in filled_lines(row.text)] == expected[row.doc_id, row.input]
+        assert [run[:2] for run in row.removed_runs] == runs[row.doc_id, row.input]
         assert row.removed_runs or row.text == row.input
         for first, last, source_id, source_line in row.removed_runs:
             copy, source = filled_lines(row.input, first), filled_lines(
