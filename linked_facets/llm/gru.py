@@ -10,7 +10,8 @@ In each direction, with the byte's row of the input table as x and the previous
 The gate is the hard sigmoid, a line clipped to [0, 1], which costs a tenth of the smooth one. Its
 slope and offset are part of the weights. A softmax over both directions' states labels the byte.
 
-Many windows run side by side, as the columns of a (position, window) array of symbols.
+Many windows run side by side, as the columns of a (position, window) array of symbols. Each
+starts from given states, as (direction, window, unit), or else from zero.
 """
 
 from collections.abc import Iterator
@@ -51,20 +52,34 @@ class ByteGru:
         """All weights, in the order of `gradients`."""
         return [self.inputs, self.recurrent, self.output, self.bias]
 
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
+    def probabilities(self, symbols: np.ndarray, initial: np.ndarray | None = None) -> np.ndarray:
         """The class probabilities of every byte, as (class, position, window). Padding has 0."""
         states = self._empty_states(symbols)
-        for step, (*_, state) in enumerate(self._steps(_table_rows(symbols))):
+        for step, (*_, state) in enumerate(self._steps(_table_rows(symbols), initial)):
             states[0, step], states[1, -1 - step] = state
         return self._label(states, symbols)
 
-    def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
+    def final_states(
+        self, forward: np.ndarray, backward: np.ndarray, initial: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The states after each direction has read windows of its own, without labelling them."""
+        for *_, state in self._steps(_table_rows(forward, backward), initial):
+            pass
+        return state
+
+    def zero_states(self, n_windows: int) -> np.ndarray:
+        """The states at the ends of a text."""
+        return np.zeros((2, n_windows, self.inputs.shape[-1]), self.inputs.dtype)
+
+    def gradients(
+        self, symbols: np.ndarray, labels: np.ndarray, initial: np.ndarray | None = None
+    ) -> tuple[float, list[np.ndarray]]:
         """The mean cross-entropy per byte and its gradients, by backpropagation through time.
 
         `labels` has a class for each position of each window.
         """
         rows, real = _table_rows(symbols), symbols != PADDING
-        trace, states = list(self._steps(rows)), self._empty_states(symbols)
+        trace, states = list(self._steps(rows, initial)), self._empty_states(symbols)
         for step, (*_, state) in enumerate(trace):
             states[0, step], states[1, -1 - step] = state
         predicted = self._label(states, symbols)
@@ -96,9 +111,9 @@ class ByteGru:
         d_inputs = d_inputs.reshape(self.inputs.shape).astype(states.dtype)
         return float(loss), [d_inputs, d_recurrent, d_output, errors.sum(1, keepdims=True)]
 
-    def _steps(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _steps(self, rows: np.ndarray, initial: np.ndarray | None) -> Iterator[tuple]:
         """For each step of both directions: old state, gates, h U_n, candidate and new state."""
-        state = np.zeros((*rows.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
+        state = self.zero_states(rows.shape[-1]) if initial is None else initial
         for step_rows in rows:
             terms, recalled = self.inputs.take(step_rows, axis=1), state @ self.recurrent
             gates, candidate = terms[:CANDIDATE], terms[CANDIDATE]
@@ -123,6 +138,7 @@ class ByteGru:
         return probabilities
 
 
-def _table_rows(symbols: np.ndarray) -> np.ndarray:
+def _table_rows(symbols: np.ndarray, backward: np.ndarray | None = None) -> np.ndarray:
     """The rows of the input table that each step reads, as (step, direction, window)."""
-    return np.stack([symbols, symbols[::-1] + SYMBOLS], axis=1).astype(np.intp, order="C")
+    backward = symbols if backward is None else backward
+    return np.stack([symbols, backward[::-1] + SYMBOLS], axis=1).astype(np.intp, order="C")

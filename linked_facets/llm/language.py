@@ -1,12 +1,13 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-A text is lower-cased and cut into consecutive windows. The network labels every byte of every
-window, and the mean of these probabilities is the document's. Windows let a thousand pieces of
-text advance in one matrix product, and keep memory flat however long a text is.
+The network reads a whole lower-cased text in both directions and labels every byte. The mean of these
+probabilities is the document's. The text is cut into windows only so that a thousand pieces advance
+in one matrix product: each window starts from the states that its two neighbours end in.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ WINDOW_BYTES = 64
 WINDOWS_PER_PASS = 768
 WINDOWS_PER_STEP = 64
 CHUNK_BYTES = 4 << 20
+# States are passed on through this many windows in a row, at many places of a text at once.
+WINDOWS_PER_LANE = 64
+# A state that moves by less than this, about the error of single precision, is not passed on again.
+STATE_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,7 @@ class LanguageModel:
 
         data, offsets = _lowered_bytes(sample.texts)
         chances = 1 / np.bincount(sample.labels)[sample.labels] / len(sample.classes)
-        optimizer = Adam(network.parameters, rate=0.02, steps=steps)
+        optimizer, states = Adam(network.parameters, rate=0.02, steps=steps), None
         for drawn in random.choice(len(chances), (steps, WINDOWS_PER_STEP), p=chances):
             firsts, ends = offsets[drawn], offsets[drawn + 1]
             starts = random.integers(firsts, np.maximum(ends - WINDOW_BYTES, firsts), endpoint=True)
@@ -54,7 +59,10 @@ class LanguageModel:
             sizes = np.minimum(ends - starts, random.integers(4, 3 * WINDOW_BYTES, len(drawn)))
             symbols = _windows(data, starts, sizes)
             labels = np.broadcast_to(sample.labels[drawn], symbols.shape)
-            optimizer.step(network.gradients(symbols, labels)[1])
+            optimizer.step(network.gradients(symbols, labels, states)[1])
+            # Half of the next windows follow on these, as where a text changes its language.
+            states = network.final_states(symbols, symbols, states)
+            states[:, random.random(len(drawn)) < 0.5] = 0
         return model
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -76,19 +84,16 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
-    def spans(self, text: str | None) -> list[dict]:
-        """The runs of code points whose first bytes have the same likeliest language."""
-        texts = pa.array([text], pa.string())
-        if not self.languages or not _has_letter(texts)[0]:
-            return []
+    def spans(self, texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
+        """For each text, the runs of code points whose first bytes have one likeliest language."""
         data, offsets = _lowered_bytes(texts)
-        passes = [found.argmax(axis=0).T.ravel() for _, found in self._label_windows(data, offsets)]
-        labels = np.concatenate(passes)[: offsets[1]][data[: offsets[1]] & 0xC0 != 0x80]
-        edges = [*run_starts(labels).tolist(), len(labels)]
-        return [
-            {"start": start, "end": end, "lang": self.languages[labels[start]]}
-            for start, end in zip(edges, edges[1:])
-        ]
+        passes = self._label_windows(data, offsets) if self.languages else ()
+        real = [found.argmax(axis=0).T[found.any(axis=0).T] for _, found in passes]
+        of_bytes = np.concatenate([np.zeros(0, int), *real])
+        for (first, end), is_readable in zip(pairwise(offsets), _has_letter(texts) & bool(real)):
+            labels = of_bytes[first + np.flatnonzero((data[first:end] & 0xC0 != 0x80) & is_readable)]
+            edges = pairwise([*run_starts(labels).tolist(), len(labels)])
+            yield [(start, stop, self.languages[labels[start]]) for start, stop in edges]
 
     def _label_windows(
         self, data: np.ndarray, offsets: np.ndarray
@@ -98,10 +103,35 @@ class LanguageModel:
         owners = np.repeat(np.arange(len(counts)), counts)
         starts = offsets[owners] + ranges(0, counts) * WINDOW_BYTES
         sizes = offsets[owners + 1] - starts
+        states = self._carried_states(data, starts, sizes, owners)
         for first in range(0, len(owners), WINDOWS_PER_PASS):
             part = slice(first, first + WINDOWS_PER_PASS)
             symbols = _windows(data, starts[part], sizes[part])
-            yield owners[part], self.network.probabilities(symbols)
+            yield owners[part], self.network.probabilities(symbols, states[:, part])
+
+    def _carried_states(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owners: np.ndarray
+    ) -> np.ndarray:
+        """The states in which both directions reach each window when they read its whole text.
+
+        Lanes of windows advance side by side from a guess of zero. Wherever the state that arrives
+        differs from the one that was used, the window is read again, until none does. A gated
+        network forgets, so that mostly ends within a few windows. The backward direction counts
+        windows from the end, which lets both use one schedule.
+        """
+        states, is_stale = self.network.zero_states(len(owners)), np.ones(len(owners), bool)
+        goes_on = np.stack([same := owners[1:] == owners[:-1], same[::-1]])[..., None]
+        turns = cycle(range(WINDOWS_PER_LANE))
+        while is_stale[:-1].any():
+            turn = next(turns)
+            at = turn + WINDOWS_PER_LANE * np.flatnonzero(is_stale[turn:-1:WINDOWS_PER_LANE])
+            if len(at):
+                windows = (_windows(data, starts[side], sizes[side]) for side in (at, ~at))
+                passed = self.network.final_states(*windows, states[:, at].copy()) * goes_on[:, at]
+                is_stale[at] = False
+                is_stale[at + 1] |= (abs(passed - states[:, at + 1]) > STATE_TOLERANCE).any((0, 2))
+                states[:, at + 1] = passed
+        return np.stack([states[0], states[1, ::-1]])
 
 
 def train_language_model(
@@ -170,7 +200,13 @@ def label_language_spans(docs: DataFrame, model: LanguageModel, text: str = "tex
 
     A run has `start` (from 0), `end` (exclusive) and `lang`. An 'und' text has no runs.
     """
-    spans = F.udf(model.spans, "array<struct<start: int, end: int, lang: string>>", useArrow=True)
+    span = pa.struct({"start": pa.int32(), "end": pa.int32(), "lang": pa.string()})
+
+    @F.arrow_udf("array<struct<start: int, end: int, lang: string>>")
+    def spans(texts: pa.Array) -> pa.Array:
+        found = (runs for chunk in chunks(texts, CHUNK_BYTES) for runs in model.spans(chunk))
+        return pa.array(found, pa.list_(span))
+
     return docs.withColumn("lang_spans", spans(F.make_valid_utf8(text)))
 
 

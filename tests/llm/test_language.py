@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from linked_facets.llm import jobs
-from linked_facets.llm.gru import PADDING, ByteGru
+from linked_facets.llm.gru import PADDING, SYMBOLS, ByteGru
 from linked_facets.llm.language import (
+    LanguageModel,
     identify_languages,
     keep_languages,
     label_language_spans,
@@ -90,6 +91,46 @@ def test_a_score_does_not_depend_on_the_other_rows(model):
     assert model.probabilities(texts) == pytest.approx(np.array(alone), abs=1e-5)
 
 
+def plain_probabilities(network: ByteGru, text: str) -> np.ndarray:
+    """The equations of the network, one byte at a time through the whole text."""
+    content, logits = text.encode(), 0
+    for direction, step in enumerate((1, -1)):
+        state, states = np.zeros(network.inputs.shape[-1]), []
+        for byte in content[::step]:
+            x_z, x_r, x_n = network.inputs[:, byte + direction * SYMBOLS]
+            h_z, h_r, h_n = state @ network.recurrent[:, direction]
+            candidate = np.tanh(x_n + (x_r + h_r).clip(0, 1) * h_n)
+            states.append(state := state + (x_z + h_z).clip(0, 1) * (candidate - state))
+        logits = logits + network.output[direction] @ np.array(states[::step]).T
+    odds = np.exp(logits + network.bias)
+    return (odds / odds.sum(axis=0)).mean(axis=1)
+
+
+def test_windows_give_the_result_of_one_run_over_the_whole_text(model):
+    random, slow = Random(2), ByteGru(4, 3, np.random.default_rng(0))
+    slow.inputs[0, slow.inputs[0] > -1], slow.recurrent[0] = 0.0005, 0
+    texts = [" ".join(speak(random, name, size) for name in SYLLABLES) for size in (1, 500, 9, 30)]
+    for tried in model, LanguageModel(model.languages, slow):
+        expected = np.array([plain_probabilities(tried.network, text) for text in texts])
+        assert tried.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_wins():
+    network = ByteGru(2, 2, np.random.default_rng(0))
+    network.output[:] = 0
+    (found,) = LanguageModel(["de", "en"], network).identify(pa.array(["text"])).to_pylist()
+    assert found == {"lang_pred": "de", "score": 0.5}
+
+
+def test_held_out_labels_change_no_score(spark, small_release, tmp_path):
+    docs = spark.read.parquet(f"{small_release}/documents.parquet")
+    relabelled = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 5 = 0, 'x', lang) lang")
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    before, after = (sorted(jobs.document_languages(spark, c).collect()) for c in (small_release, tmp_path))
+    assert [row[:3] for row in after] == [row[:3] for row in before]
+    assert [row.score for row in after] == pytest.approx([row.score for row in before], abs=1e-5)
+
+
 def test_every_position_is_labelled(spark, model):
     first, second = speak(Random(0), "greek", 100), speak(Random(0), "up", 100)
     docs = documents(spark, [(1, first + second), (2, None), (3, "123")])
