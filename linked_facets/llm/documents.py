@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linked_facets.operators.joins import fits_broadcast
+
 # A document is named by its id and a hash of its text. So repeated rows are one document and get
 # one result, while different texts under the same id never get each other's.
 KEY = ["doc", "version"]
@@ -21,12 +23,14 @@ def attach(docs: DataFrame, findings: DataFrame, id: str, text: str) -> tuple[Da
     Returns the table and the name of the new column.
     """
     name = unused_name(docs)
-    return _joined(docs, findings.select(F.struct("*").alias(name)), id, text, "left"), name
+    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    return _joined(docs, packed, id, text, "left"), name
 
 
 def without(docs: DataFrame, findings: DataFrame, id: str, text: str) -> DataFrame:
-    """The rows whose `KEY` doesn't occur in `findings`."""
+    """The rows whose `KEY` isn't in a stored table. No text moves if that can be broadcast."""
     keys = findings.select(F.struct(*KEY).alias(unused_name(docs)))
+    keys = keys.hint("broadcast" if fits_broadcast(keys) else "shuffle_hash")
     return _joined(docs, keys, id, text, "left_anti")
 
 
@@ -49,13 +53,13 @@ def unused_name(df: DataFrame, name: str = "found") -> str:
 def _joined(docs: DataFrame, findings: DataFrame, id: str, text: str, how: str) -> DataFrame:
     """Join the one struct column of `findings`.
 
-    Findings grow with the corpus, so they are never broadcast. Hashing them spares sorting the
-    texts, and with the key computed beforehand, texts that nobody selects aren't shuffled at all.
+    Hashing the findings spares sorting the texts, and with the key computed beforehand, texts that
+    nobody selects aren't shuffled at all.
     """
     key, found = unused_name(docs, "key"), F.col(findings.columns[0])
     keyed = docs.withColumn(key, F.array(*_key(id, text)))
     same = (F.col(key)[0] == found["doc"]) & (F.col(key)[1] == found["version"])
-    return keyed.join(findings.hint("shuffle_hash"), same, how).drop(key)
+    return keyed.join(findings, same, how).drop(key)
 
 
 def _key(id: str, text: str) -> tuple[Column, Column]:
