@@ -4,6 +4,9 @@
 
 CORPUS is a folder with `documents.parquet` and `benchmark.parquet`. Each stage gets what the one
 before kept, stored as Parquet in the shared folder that `spark.checkpoint.dir` names.
+
+In every stage, repeated rows stay or go together; each that stays is packed. A row without an id is
+judged by its language, and compared with no other.
 """
 
 import argparse
@@ -11,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linked_facets.llm.corpus import read_table
+from linked_facets.llm.corpus import packing_source, read_table
 from linked_facets.llm.decontamination import drop_contaminated
 from linked_facets.llm.documents import unused_name
 from linked_facets.llm.language import keep_languages, train_language_model
@@ -22,14 +25,19 @@ from linked_facets.operators.frames import spread
 from linked_facets.session import session_builder
 from linked_facets.sources.scratch import materialize, release
 
+# A text in two languages still reaches this, and one in none of four doesn't.
+MIN_LANGUAGE_SCORE = 0.4
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the documents that are in none of them.
 
     The verdict comes from the text, so a null `lang` does no harm. Texts that are null or have no
-    letter go, and so does every text if no document names its language.
+    letter go, as do those whose likeliest language scores under `MIN_LANGUAGE_SCORE`, and every
+    text if no document names its language.
     """
-    return keep_languages(spread(docs, "doc_id"), train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_languages(spread(docs, "doc_id"), model, min_score=MIN_LANGUAGE_SCORE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place. A text without tokens gets a null bin."""
-    return pack_documents(spread(docs, "doc_id"))
+    return pack_documents(spread(docs, "doc_id"), source=packing_source(spark))
 
 
 STAGES = [
