@@ -38,6 +38,7 @@ from linked_facets.llm.arrays import (
 )
 from linked_facets.llm.documents import KEY, attach, keyed_texts, with_fields
 from linked_facets.llm.prefix_free import sort_order, sorted_suffixes, triggers, window_hashes
+from linked_facets.operators.frames import union_all
 from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.sources.scratch import (
     materialize,
@@ -52,6 +53,7 @@ ANCHORS_PER_BUCKET = 500_000
 FRAGMENTS_PER_SORT = 4_000
 CHUNK_BYTES = 1 << 18
 
+_FRAGMENT_COLUMNS = "doc bigint, version bigint, start bigint, anchor bigint, text binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -76,7 +78,7 @@ def remove_repeated_spans(
 
     Args:
         spacing: The mean distance between triggers.
-        max_group_fragments: A group with about this many or more is split by whole windows. Neither
+        max_group_fragments: A group of about this size or more is split by longer anchors. Neither
             setting changes the result.
     """
     if length < 2:
@@ -121,11 +123,11 @@ def _verdicts(texts: DataFrame, length: int, spacing: int, max_group_fragments:
     shared = materialize(_shared_anchors(dictionary, measured["size"] or 0, length))
     fragments = materialize(
         dictionary.join(shared, "phrase").mapInArrow(
-            partial(_cut_fragments, length=length),
-            "doc bigint, version bigint, start bigint, anchor bigint, text binary",
+            partial(_cut_fragments, length=length), _FRAGMENT_COLUMNS
         )
     )
-    repeats = _repeated_windows(fragments, length, max_group_fragments)
+    longer_anchors = sorted({length - length // 6, length})
+    repeats = _repeated_windows(fragments, length, max_group_fragments, longer_anchors)
     found = repeats.unionByName(dictionary.select(*KEY, "start"), allowMissingColumns=True)
     verdicts = materialize(
         found.groupBy(*KEY).agg(
@@ -161,13 +163,22 @@ def _shared_anchors(dictionary: DataFrame, n_bytes: int, length: int) -> DataFra
     return found.groupBy("phrase").agg(F.collect_list("tag").alias("tags"))
 
 
-def _repeated_windows(fragments: DataFrame, length: int, max_group_fragments: int) -> DataFrame:
-    """The runs of `size` windows from `start` that an earlier document has."""
-    # A sample tells which groups are too large. It decides where a window goes, not its verdict.
-    share = min(100 / max_group_fragments, 1.0)
-    sizes = fragments.select("anchor").sample(share, seed=0).groupBy("anchor").count()
-    is_hot = F.col("count") > share * max_group_fragments
-    hot, n_hot = materialize_counted(sizes.where(is_hot).select("anchor"))
+def _repeated_windows(
+    fragments: DataFrame, length: int, max_group_fragments: int, longer_anchors: list[int]
+) -> DataFrame:
+    """The runs of `size` windows from `start` that an earlier document has.
+
+    A stock phrase in countless contexts would fill one task. Such a group's fragments are first
+    sorted in batches, where they lie, which settles all but each batch's earliest copy of a window.
+    What is left is dealt out again by the next of the `longer_anchors`; the last is the window.
+    """
+    n_hot = 0
+    if longer_anchors:
+        # A sample tells which groups are too large. It decides where windows go, not their verdict.
+        share = min(100 / max_group_fragments, 1.0)
+        sizes = fragments.select("anchor").sample(share, seed=0).groupBy("anchor").count()
+        is_hot = F.col("count") > share * max_group_fragments
+        hot, n_hot = materialize_counted(sizes.where(is_hot).select("anchor"))
     grouped = lookup_join(fragments, hot, "anchor", "left_anti") if n_hot else fragments
     repeats = (
         grouped.repartition("anchor")
@@ -180,17 +191,12 @@ def _repeated_windows(fragments: DataFrame, length: int, max_group_fragments: in
     if not n_hot:
         return repeats
 
-    # A stock phrase in countless contexts would fill one task. Its group is split all the way, into
-    # the runs of equal windows themselves, whose earliest documents combine before the shuffle.
     crowded = lookup_join(fragments, hot, "anchor", "left_semi", Salting(fragments, "doc"))
-    offsets = crowded.selectExpr("*", f"explode(sequence(0, length(text) - {length})) AS at")
-    windows = offsets.selectExpr(
-        *KEY, "start + at AS start", f"substr(text, at + 1, {length}) AS w"
-    )
-    holders = windows.groupBy("w").agg(F.min("doc").alias("earliest"), F.max("doc").alias("last"))
-    earliest = materialize(holders.where("earliest < last").drop("last"))
-    later = lookup_join(windows, earliest, "w").where("doc > earliest")
-    return repeats.unionByName(later.selectExpr(*KEY, "start", "1L AS size"))
+    split = partial(_split_crowded, length=length, anchor_length=longer_anchors[0])
+    parts = materialize(crowded.mapInArrow(split, f"{_FRAGMENT_COLUMNS}, size bigint"))
+    still_open = parts.where("anchor IS NOT NULL").drop("size")
+    deeper = _repeated_windows(still_open, length, max_group_fragments, longer_anchors[1:])
+    return union_all([repeats, deeper, parts.where("anchor IS NULL").select(*repeats.columns)])
 
 
 def _cut(offsets: np.ndarray, cuts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -249,15 +255,21 @@ def _parses(texts: pa.Array, length: int, spacing: int) -> Iterator[tuple[bytes,
     return zip(texts.to_pylist(), (starts[a:b] for a, b in zip(edges, edges[1:])))
 
 
-def _anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _anchored(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    length: int,
+    anchor_length: int | None = None,
+    further_cuts: np.ndarray = np.zeros(0, int),
+) -> tuple[np.ndarray, ...]:
     """The fragments, or runs of windows with one anchor: their texts, starts, sizes and anchors."""
-    covered = _anchor_length(length)
+    covered = anchor_length or _anchor_length(length)
     smallest, n_hashes = window_hashes(data, covered), 1
     while covered < length:
         step = min(n_hashes, length - covered)
         smallest = np.minimum(smallest[:-step], smallest[step:])
         covered, n_hashes = covered + step, n_hashes + step
-    owners, starts, sizes = _cut(offsets, run_starts(smallest), length)
+    owners, starts, sizes = _cut(offsets, np.append(run_starts(smallest), further_cuts), length)
     return owners, starts, sizes, mix(smallest[starts])
 
 
@@ -309,6 +321,29 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         )
 
 
+def _split_crowded(
+    batches: Iterator[pa.RecordBatch], length: int, anchor_length: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut fragments by longer anchors. A part that repeats in its batch has no anchor or text."""
+    for fragments in row_chunks(batches, "text", CHUNK_BYTES):
+        data, offsets = flat_bytes(fragments["text"])
+        is_later, places = _compared(fragments, length)
+        is_repeat = np.zeros(len(data), bool)
+        is_repeat[ranges(offsets[:-1], places)] = is_later
+        cut = _anchored(data, offsets, length, anchor_length, _edges(is_repeat))
+        owners, starts, sizes, anchors = (values[~is_repeat[cut[1]]] for values in cut)
+        parts = pa.table(
+            {
+                **{name: fragments[name].take(owners) for name in KEY},
+                "start": fragments["start"].to_numpy()[owners] + starts - offsets[owners],
+                "anchor": anchors.view(np.int64),
+                "text": _spelled(data, starts, sizes, length),
+            }
+        )
+        repeats = pa.table(_runs(fragments, is_later, places))
+        yield from pa.concat_tables([parts, repeats], promote_options="default").to_batches()
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by anchor, in small batches that divide no anchor's group."""
     rest = None
@@ -323,7 +358,14 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _later_windows(fragments: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Sort the fragments' suffixes, and find the windows whose run has an earlier document."""
+    return _runs(fragments, *_compared(fragments, length))
+
+
+def _compared(fragments: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the fragments' suffixes, and flag the windows whose run has an earlier document.
+
+    Returns the flags of all fragments end to end, and how many each has.
+    """
     distinct = fragments["text"].dictionary_encode()
     docs, numbers = fragments["doc"].to_numpy(), distinct.indices.to_numpy()
     data, offsets = flat_bytes(distinct.dictionary)
@@ -339,7 +381,10 @@ def _later_windows(fragments: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
     # The place after a fragment's last window is never a repeat, and keeps the fragments apart.
     places = sizes[numbers] + 1
-    is_later = np.repeat(docs, places) > earliest[ranges(offsets[numbers], places)]
+    return np.repeat(docs, places) > earliest[ranges(offsets[numbers], places)], places
+
+
+def _runs(fragments: pa.RecordBatch, is_later: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     firsts, ends = _edges(is_later).reshape(-1, 2).T
     owners = np.searchsorted(bounds(places), firsts, "right") - 1
     return pa.record_batch(

@@ -18,6 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import assert_rows
+from tests.support import settings as spark_settings
 
 
 def plain_removal(rows: list[tuple], length: int) -> dict[tuple, tuple[list, bytes]]:
@@ -76,6 +77,17 @@ def test_removal_equals_that_by_all_windows(spark, as_if_large, length, options)
     assert_clashing_columns_kept(found)
 
 
+def test_a_stock_phrase_in_many_contexts_is_split_and_still_sorted(spark, written_plans):
+    random, stock = Random(1), "all rights reserved, and none of them is granted to any reader"
+    texts = (f"{prose(random, 6)} {stock[: 45 + n % 20]} {prose(random, 6)}" for n in range(900))
+    rows = list(enumerate(texts))
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = remove_repeated_spans(documents(spark, rows), max_group_fragments=20).collect()
+    expected = plain_removal(rows, 50)
+    assert all(row.kept == expected[row.doc_id, row.text][1] for row in found)
+    assert not [plan for plan in written_plans if "substr" in plan]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_a_table_without_any_window(spark, rows):
     found = remove_repeated_spans(documents(spark, rows)).select("doc_id", "kept")
