@@ -32,7 +32,7 @@ def row_chunks(
 
 
 def texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
-    """The number and text of each row that holds a pattern of RE2, which is faster than Python's."""
+    """The number and text of each row that holds a pattern, found fast by RE2."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
         yield row, texts[row].as_py()
 

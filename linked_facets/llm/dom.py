@@ -219,7 +219,7 @@ class Page:
 
 
 def _describe(attributes: str) -> tuple[str, list[set[str]], bool]:
-    """An element's name without numbers, the words of each of its names, and whether it's hidden."""
+    """An element's name without numbers, the words of all its names, and whether it is hidden."""
     if not attributes:
         return "", [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

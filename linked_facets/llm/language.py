@@ -1,6 +1,6 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-The network reads a whole lower-cased text in both directions and labels every byte. The mean of these
+The network reads a whole lower-cased text in both directions and labels every byte. The mean of the
 probabilities is the document's. The text is cut into windows only so that a thousand pieces advance
 in one matrix product: each window starts from the states that its two neighbours end in.
 """
@@ -91,7 +91,8 @@ class LanguageModel:
         real = [found.argmax(axis=0).T[found.any(axis=0).T] for _, found in passes]
         of_bytes = np.concatenate([np.zeros(0, int), *real])
         for (first, end), is_readable in zip(pairwise(offsets), _has_letter(texts) & bool(real)):
-            labels = of_bytes[first + np.flatnonzero((data[first:end] & 0xC0 != 0x80) & is_readable)]
+            is_first_byte = (data[first:end] & 0xC0 != 0x80) & is_readable
+            labels = of_bytes[first + np.flatnonzero(is_first_byte)]
             edges = pairwise([*run_starts(labels).tolist(), len(labels)])
             yield [(start, stop, self.languages[labels[start]]) for start, stop in edges]
 

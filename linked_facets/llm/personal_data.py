@@ -170,7 +170,7 @@ def introduced_people(text: str) -> set[str]:
 
 
 def possible_people(text: str) -> set[str]:
-    """Whatever could be a full name, also with the surname first, as `introduced_people` gives it."""
+    """Whatever could be a full name, also with the surname first, as in `introduced_people`."""
     found = set()
     for first, second in pairwise(w for w in _CAPITALIZED.finditer(text) if len(w[0]) > 1):
         if between := _BETWEEN_NAMES.fullmatch(text, first.end(), second.start()):

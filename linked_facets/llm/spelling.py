@@ -37,13 +37,13 @@ MAX_BLOCK_WORDS = 2_000
 TILE_ROWS = 128
 VERIFIED_LETTERS = 4 << 20
 
-# A block holds words of `size` and `size + 1` letters that agree outside the window `low` to `high`.
+# A block holds words of `size` and `size + 1` letters that agree outside a window, `low` to `high`.
 _BLOCK = ["size", "low", "high", "outside"]
 _PAIR_COLUMNS = "word string, n bigint, near string, near_n bigint"
 
 
 def letter_runs(docs: DataFrame, min_length: int = MIN_LENGTH, text: str = "text") -> DataFrame:
-    """Repeat each row for every run of `min_length` or more letters, as `word` in place of its text.
+    """Repeat each row for every run of `min_length` or more letters, as `word` instead of its text.
 
     Only A to Z are lower-cased. A null or empty text gives no row.
     """
@@ -186,7 +186,8 @@ def _close_counts(letters: np.ndarray, is_longer: np.ndarray, starts: np.ndarray
     block_ends = np.repeat([*starts[1:], n_words], np.diff([*starts, n_words]))
 
     found, shorter = [np.zeros((2, 0), int)], np.flatnonzero(~is_longer)
-    for tile in np.split(shorter, range(TILE_ROWS, len(shorter), TILE_ROWS)) if len(shorter) else ():
+    for first in range(0, len(shorter), TILE_ROWS):
+        tile = shorter[first : first + TILE_ROWS]
         others = slice(tile[0], block_ends[tile[-1]])
         gram = counts[tile] @ counts[others].T
         gram -= half_norms[others]

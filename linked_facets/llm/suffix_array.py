@@ -37,7 +37,7 @@ class SuffixArray:
     suffixes, the smaller struct is the earlier one.
 
     Attributes:
-        suffixes: Every `suffix`, with its `size` and a `key` that sorts and compares as its symbols do.
+        suffixes: Every `suffix`, its `size`, and a `key` that sorts and compares as its symbols do.
         entries: The array, with a row for each distinct suffix: its `key`, rising `place`, `first`
             occurrence, and `lcp`, the length of its common prefix with the entry before.
     """
@@ -102,7 +102,7 @@ class SuffixArray:
     def previous_factors(self, min_size: int) -> DataFrame:
         """Per `suffix`, the `size` of its longest prefix that starts at an earlier `source` too.
 
-        Only sizes from `min_size` on are given. Suffixes that share so many symbols form an interval
+        Only sizes from `min_size` on are given. Suffixes that share so much form an interval
         of the array, which starts where `lcp` is smaller. Common prefixes shrink with distance in
         the array, so the longest is that with an equal suffix, or with the nearest earlier one.
         """
@@ -115,7 +115,8 @@ class SuffixArray:
         sizes = placed.groupBy("interval").agg(F.count("*").alias("n")).where("n > 1")
         members = lookup_join(placed, sizes, "interval", salting=Salting(placed, "place"))
         measured = self.with_common_prefix(_nearest_earlier(members), "first", "source", "size")
-        longest = measured.groupBy("first").agg(F.expr("min(struct(-size AS lack, source)) AS best"))
+        best = F.expr("min(struct(-size AS lack, source)) AS best")
+        longest = measured.groupBy("first").agg(best)
         factors = materialize(self.entries.select("key", "first").join(longest, "first", "left"))
         release(placed)
 

@@ -5,7 +5,7 @@ every document, without any lookup. Collisions are then settled over the distinc
 whose surrogate is taken, or is itself a value in the corpus, draws again. Only these exceptions are
 joined back to the documents.
 
-People are known corpus-wide. A full name that any document introduces is replaced wherever it stands,
+People are known corpus-wide. A full name that any document introduces is replaced everywhere,
 and a given name has one gender, the one that most documents give it.
 
 While the job runs, the scratch tables hold the original values. Protect them like the corpus.
@@ -119,7 +119,8 @@ def _with_people_settled(mentioned: DataFrame, texts: DataFrame) -> DataFrame:
         return pa.array(found, pa.list_(pa.string()))
 
     is_person = F.col("kind") == _FULL_NAME
-    possible = texts.select("row", F.explode(candidates.asNondeterministic()("text")).alias("value"))
+    listed = candidates.asNondeterministic()("text")
+    possible = texts.select("row", F.explode(listed).alias("value"))
     named = filter_by_keys(possible, mentioned.where(is_person).select("value").distinct(), "value")
     parts = f"'{UNGENDERED}', split_part(value, ' ', 1), 'surname', split_part(value, ' ', 2)"
     heard = named.selectExpr("row", f"stack(2, {parts}) AS (kind, value)", "true AS is_news")
@@ -133,7 +134,7 @@ def _with_people_settled(mentioned: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _exceptions(mentioned: DataFrame, key: bytes) -> DataFrame:
-    """For each `row` that has any, the entities that are news or `redrawn`, with their `attempt`."""
+    """For each `row` that has any, the entities that are news or `redrawn`, with the `attempt`."""
     entities = materialize(mentioned.select(*_ENTITY).distinct())
     originals = entities.where(~F.col("kind").isin(*EXCHANGED_KINDS))
     taken, pending, draws = originals.selectExpr("value AS surrogate"), entities, []
@@ -152,7 +153,7 @@ def _exceptions(mentioned: DataFrame, key: bytes) -> DataFrame:
             break
         if len(draws) == MAX_ATTEMPTS:
             kind = settled.where("NOT is_kept").first()["kind"]
-            raise ValueError(f"the corpus leaves no room for distinct surrogates of the kind {kind}")
+            raise ValueError(f"there is no room for distinct surrogates of the kind {kind}")
         taken = taken.unionByName(settled.where("is_kept").select("surrogate"))
         pending = settled.where("NOT is_kept").select(*_ENTITY)
 

@@ -55,6 +55,15 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(row.doc_id or 0 for row in pieces if row.piece == 0) == kept[-1]
 
 
+def test_a_text_in_which_no_language_prevails_is_rejected(spark):
+    words = {"first": "abc ", "second": "def ", "third": "ghi ", "fourth": "jkl "}
+    texts = [(word * 50, language) for language, word in words.items()]
+    texts += [("".join(text for text, _ in texts[:n]), None) for n in (2, 4)]
+    rows = [(n, text, language, "web", len(text)) for n, (text, language) in enumerate(texts)]
+    kept = corpus_pipeline.keep_known_languages(spark, small_table(spark, rows, COLUMNS), "")
+    assert sorted(kept.collect()) == rows[:-1]
+
+
 def test_a_lone_repeated_line_is_removed(spark):
     line = prose(Random(0), 120)
     texts = [f"a\n{line}\nb", f"c\n{line}\nd", line]

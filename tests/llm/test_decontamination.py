@@ -145,7 +145,8 @@ def test_leaks_are_located_whatever_their_case_and_punctuation(spark, as_if_larg
 
 
 def test_short_items_are_found_unchanged_unless_the_caller_waives_them(spark):
-    docs = documents(spark, enumerate(["Who wrote Moby Dick?", "who wrote Moby Duck", "a Whale tale"]))
+    texts = ["Who wrote Moby Dick?", "who wrote Moby Duck", "a Whale tale"]
+    docs = documents(spark, enumerate(texts))
     items = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "whale tale")])
     found = {row.doc_id: list(map(tuple, row.leaks)) for row in find_leaks(docs, items).collect()}
     assert found == {0: [(1, 0, 0, 19, 1)], 1: [], 2: [(2, 0, 2, 12, 1)]}

@@ -124,9 +124,11 @@ def test_of_equally_likely_languages_the_first_wins():
 
 def test_held_out_labels_change_no_score(spark, small_release, tmp_path):
     docs = spark.read.parquet(f"{small_release}/documents.parquet")
-    relabelled = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 5 = 0, 'x', lang) lang")
+    other = "if(crc32(string(doc_id)) % 5 = 0, 'other', lang) AS lang"
+    relabelled = docs.selectExpr("doc_id", "text", other)
     relabelled.write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = (sorted(jobs.document_languages(spark, c).collect()) for c in (small_release, tmp_path))
+    results = (jobs.document_languages(spark, corpus) for corpus in (small_release, tmp_path))
+    before, after = (sorted(result.collect()) for result in results)
     assert [row[:3] for row in after] == [row[:3] for row in before]
     assert [row.score for row in after] == pytest.approx([row.score for row in before], abs=1e-5)
 

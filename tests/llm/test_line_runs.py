@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from linked_facets.llm import jobs
+from linked_facets.llm import jobs, suffix_array
 from linked_facets.llm.line_runs import remove_repeated_line_runs
 from linked_facets.llm.suffix_array import SuffixArray
 from linked_facets.operators.frames import small_table
@@ -64,6 +64,20 @@ def test_the_suffix_array_is_sorted_and_has_the_common_prefixes(spark, as_if_lar
     assert [row.lcp for row in entries] == [len(commonprefix(p)) for p in zip([(), *found], found)]
 
 
+def test_a_hot_pair_of_lines_is_spread_over_all_tasks(spark, as_if_large, monkeypatch):
+    joined, join = [], suffix_array.lookup_join
+
+    def watched(*given, **options):
+        named = join(*given, **options).selectExpr("spark_partition_id() AS task")
+        joined.extend(n for _, n in named.groupBy("task").count().collect())
+        return join(*given, **options)
+
+    monkeypatch.setattr(suffix_array, "lookup_join", watched)
+    level = spark.range(3_000).selectExpr("id AS sequence", "array(7L, 7, 7, 7, 7, id) AS ranks")
+    assert suffix_array._doubled(level, 1).count() == 3_000
+    assert sum(joined) == 18_000 and max(joined) < 9_000
+
+
 def test_later_copies_go_and_name_their_source(spark):
     rows = [
         (1, "intro\na\nb\nc\nend"),

@@ -112,7 +112,7 @@ def test_the_most_sensitive_target_gives_the_score():
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", "a", 'a="', '\\"', "a = a + a\n", "<a>", "://a:", "a.", "--a ", "A", "x=${", " "]
+    "piece", [*r'a= a a=" \" <a> ://a: a. A x=${'.split(), "a = a + a\n", "--a ", " "]
 )
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()

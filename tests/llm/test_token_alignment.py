@@ -54,13 +54,14 @@ def plainly_aligned(text: str | None) -> tuple:
         return [], [], [], ""
     a, b = models()
     encoded, b_ids = a.encode(" " + text, add_special_tokens=False), b.encode(text)
-    b_sizes = [1 if b.is_byte(n) else len(b.id_to_piece(n).replace("▁", " ").encode()) for n in b_ids]
+    pieces = (b.id_to_piece(n).replace("▁", " ").encode() for n in b_ids)
+    b_sizes = [1 if b.is_byte(n) else len(piece) for n, piece in zip(b_ids, pieces)]
     left = list(zip(encoded.ids, pairwise(accumulate(map(len, encoded.tokens), initial=0))))
     right = list(zip(b_ids, pairwise(accumulate(b_sizes, initial=0))))
     links = [(x, y) for x, (s, e) in left for y, (t, f) in right if s < f and t < e]
     cuts = [0, *(e for _, (_, e) in left if any(e == f for _, (_, f) in right))]
     groups = (
-        "|".join(",".join(str(n) for n, (_, e) in side if low < e <= high) for side in (left, right))
+        "|".join(",".join(str(n) for n, (_, e) in own if low < e <= high) for own in (left, right))
         for low, high in pairwise(cuts)
     )
     return encoded.ids, b_ids, links, ";".join(groups)
@@ -109,7 +110,8 @@ def test_the_report_counts_links_over_the_whole_corpus(spark, small_release, tmp
 
 @pytest.mark.parametrize("max_broadcast_pairs", [1, 4, 100], ids=["none", "some", "all"])
 def test_scores_keep_ties_whichever_pairs_are_broadcast(spark, as_if_large, max_broadcast_pairs):
-    links = [(1, [1, 1, 2], [7, 7, 7]), (2, [2, 3], [7, 7]), (3, [], []), *[(4, [3, 3], [8, 8])] * 2]
+    links = [(1, [1, 1, 2], [7, 7, 7]), (2, [2, 3], [7, 7]), (3, [], [])]
+    links += [(4, [3, 3], [8, 8])] * 2
     aligned = small_table(spark, links, "id bigint, linked_a array<int>, linked_b array<int>")
     assert_rows(
         link_counts(aligned), [(1, 7, 2, True), (2, 7, 2, True), (3, 7, 1, False), (3, 8, 4, True)]

@@ -1,13 +1,16 @@
 """The insults and their misspellings in this file are made up."""
 
+import re
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from linked_facets.llm import jobs
-from linked_facets.llm.toxicity import score_toxicity, train_toxicity_model
+from linked_facets.llm import jobs, toxicity
+from linked_facets.llm.sampling import Sample
+from linked_facets.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from linked_facets.operators.frames import small_table
 from tests.llm.support import (
     ODD_ROWS,
@@ -36,6 +39,70 @@ def model(spark):
     return train_toxicity_model(docs, with_clashing_columns(labels(spark, marks)))
 
 
+def plain_embedding(model: ToxicityModel, text: str) -> np.ndarray:
+    """The mean vector of all n-grams of the text's words, each between two boundary marks."""
+
+    def bucket(gram: str) -> int:
+        code = (ord(gram[0]) + 1) * 0x9E3779B1 % 2**32
+        for character in gram[1:]:
+            code = (code ^ code >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+        return code >> (32 - toxicity.BUCKET_BITS)
+
+    marked = [f"\0{word}\0" for word in re.findall(r"[^\W_]+", text.lower())]
+    grams = [
+        word[at : at + size]
+        for word in marked
+        for size in toxicity.NGRAM_SIZES
+        for at in range(len(word) - size + 1)
+    ]
+    vectors, zero = dict(zip(model.buckets, model.embeddings)), np.zeros(len(model.weights))
+    total = sum((vectors.get(bucket(gram), zero) for gram in grams), zero)
+    return total / (len(grams) + toxicity.PADDING)
+
+
+def test_a_text_is_the_plain_average_of_its_n_grams(model):
+    texts = ["", "a", "You SNARGLEWORT, é_plonktwizzle!", saying(Random(1), "snarglewort")]
+    expected = np.array([plain_embedding(model, text) for text in texts])
+    assert expected[2].any() and model.embed(pa.array(texts)) == pytest.approx(expected)
+
+
+def test_the_gradients_match_finite_differences(monkeypatch):
+    marks, random = np.arange(40) % 2, np.random.default_rng(0)
+    texts = pa.array([saying(Random(n), "snarglewort" * mark) for n, mark in enumerate(marks)])
+    sample = Sample(texts, marks, [0, 1], np.bincount(marks))
+
+    def measured(shifts: list[np.ndarray]) -> tuple[float, list[np.ndarray]]:
+        """The loss and the gradients of training, where its parameters are shifted like this."""
+        held, gradients = [], []
+
+        def standing_still(parameters, *_):
+            held.extend(np.add(*pair, out=pair[0]) for pair in zip(parameters, shifts))
+            return SimpleNamespace(step=gradients.extend)
+
+        monkeypatch.setattr(toxicity, "Adam", standing_still)
+        scores = ToxicityModel.fit(sample, dimensions=3, steps=1).scores(texts)
+        decay = toxicity.WEIGHT_DECAY / len(marks) / 2 * sum((v * v).sum() for v in held[:2])
+        return decay - np.log(np.where(marks, scores, 1 - scores)).mean(), gradients
+
+    point = [random.normal(size=gradient.shape) for gradient in measured([])[1]]
+    for number, gradient in enumerate(measured(point)[1]):
+        steps = [(n == number) * 1e-6 * random.normal(size=v.shape) for n, v in enumerate(point)]
+        above, below = (measured([*map(move, point, steps)])[0] for move in (np.add, np.subtract))
+        assert (above - below) / 2 == pytest.approx((gradient * steps[number]).sum(), rel=1e-4)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rows = [(n, saying(Random(n), "snarglewort" * (n % 3 == 0))) for n in range(90)]
+    marks, results = labels(spark, [(n, int(n % 3 == 0)) for n in range(90)]), []
+    for name, toxic in ("a", "toxic"), ("b", "toxic ^ int(crc32(string(doc_id)) % 4 = 2)"):
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        changed = marks.selectExpr("doc_id", f"{toxic} AS toxic")
+        changed.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found = jobs.toxicity_scores(spark, f"{tmp_path}/{name}").collect()
+        results.append([row.score for row in sorted(found)])
+    assert results[0] == pytest.approx(results[1], abs=1e-12) and max(results[0]) > 0.5
+
+
 def test_unseen_misspellings_share_the_vectors_of_their_word(model):
     said = ["SNARGLEWORT!", "snargleworrt", "plonktwizle", "snarglew0rts", "weather", ""]
     scores = model.scores(pa.array([saying(Random(1), word) for word in said]))
