@@ -50,7 +50,8 @@ def rank_with_bounds(
 ) -> Ranking:
     """Exactly the hits of `ranked_search`, given each term's `doc_freq` and `max_impact`."""
     frequency = {term: statistics[term].doc_freq for term in terms if term in statistics}
-    weight = {t: (1 + math.log(statistics[None].doc_freq / (n + 1))) ** 2 for t, n in frequency.items()}
+    n_documents = statistics[None].doc_freq if frequency else 0
+    weight = {term: (1 + math.log(n_documents / (n + 1))) ** 2 for term, n in frequency.items()}
     bound = {term: weight[term] * statistics[term].max_impact for term in weight}
     rarest_first = sorted(frequency, key=lambda term: (frequency[term], term))
 

@@ -77,7 +77,7 @@ def search_hits(
 ) -> DataFrame:
     """One row for each hit of a stored table's searches of one collection: unique `id` and key.
 
-    While the searches can be broadcast, no document is shuffled. Beyond that, documents are shuffled
+    While the searches can be broadcast, no document is shuffled. Beyond that, each is shuffled
     once, and only their keys travel with their facts.
     """
     own = searches.where(F.col("collection") == spec.name).select(F.col(id).alias("search"), *LISTS)
@@ -115,7 +115,7 @@ def search_hits(
 
 
 def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
-    """One row per filter, with its `search`, `list` and `place`, and `facts` of which it needs one."""
+    """One row per filter: its `search`, `list` and `place`, and `facts` of which it needs one."""
     lists = searches.unpivot("search", list(LISTS), "list", "filters")
     filters = (
         lists.selectExpr("search", "list", "posexplode(filters) AS (place, filter)")
@@ -136,7 +136,8 @@ def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
     )
     # An undeclared field has no type, so its value may be meant as text or as a number.
     untyped = f"array(v, {_spelled('try_cast(v AS double)', FieldType.DOUBLE)})"
-    spelled = f"array_compact(flatten(transform(`values`, v -> CASE {spellings} ELSE {untyped} END)))"
+    spellings = f"CASE {spellings} ELSE {untyped} END"
+    spelled = f"array_compact(flatten(transform(`values`, v -> {spellings})))"
     cells = "sequence(shiftright(first, level), shiftright(greatest(last, first), level))"
     facts = f"""CASE test
         WHEN 'range' THEN transform({cells}, cell -> {_fact("level", "field", "cell")})
@@ -165,7 +166,7 @@ def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
 
 
 def _index(searches: DataFrame, filters: DataFrame) -> DataFrame:
-    """One row per search, with its lists, the facts it is `filed_under`, and their `levels` as bits.
+    """One row per search: its lists, the facts it is `filed_under`, and their `levels` as bits.
 
     A requirement is one filter of `must`, all of `should`, or as a last resort being a document.
     """
@@ -213,14 +214,15 @@ def _described(documents: DataFrame, spec: CollectionSpec, levels: int) -> DataF
 
     own_facts = f"""transform(e.values, v -> {_fact("'is'", "e.field", "v")})
         || array({_fact("'exists'", "e.field", "''")})"""
-    numbered = "transform(e.numbers, value -> struct(e.field AS field, value))"
+    comparable = "filter(e.numbers, value -> NOT isnan(value))"
+    numbered = f"transform({comparable}, value -> struct(e.field AS field, value))"
     described = (
         documents.withColumns(analyzed)
         .selectExpr(f"`{spec.key}` AS key", f"filter({entries}, e -> isnotnull(e.values)) entries")
         .selectExpr(
             "key",
             f"flatten(transform(entries, e -> {own_facts})) AS facts",
-            f"filter(flatten(transform(entries, e -> {numbered})), n -> NOT isnan(n.value)) numbers",
+            f"flatten(transform(entries, e -> {numbered})) AS numbers",
         )
     )
     cell = _cell("n.value")

@@ -128,7 +128,7 @@ class TextIndex:
         )
 
     def _positions(self, rows: DataFrame, terms: list[str]) -> DataFrame:
-        """One row per document, with the positions of the nth term in the column `_positions<n>`."""
+        """One row per document, with the positions of the nth term as `_positions<n>`."""
         lists = (
             F.first(F.when(F.col("term") == term, F.col("positions")), True).alias(f"_positions{n}")
             for n, term in enumerate(terms)
@@ -191,4 +191,5 @@ def _phrase_starts(placed: list[tuple[int, int]], slop: int) -> Column:
     rarest_first = sorted(placed, key=lambda entry: entry[1])
     allowed = (widened(F.col(f"_positions{n}"), -place - slop) for place, n in rarest_first)
     place, first = placed[0]
-    return F.array_intersect(f"_positions{first}", widened(reduce(F.array_intersect, allowed), place))
+    displacements = reduce(F.array_intersect, allowed)
+    return F.array_intersect(f"_positions{first}", widened(displacements, place))

@@ -142,7 +142,8 @@ def undeclared_facets(documents: DataFrame) -> DataFrame:
 
     def entries(panel: str, values: str, low: str = "NULL", high: str = "NULL") -> str:
         extremes = f"double({low}) AS low, double({high}) AS high"
-        return f"transform({values}, v -> struct('{panel}' AS panel, string(v) AS value, {extremes}))"
+        entry = f"struct('{panel}' AS panel, string(v) AS value, {extremes})"
+        return f"transform({values}, v -> {entry})"
 
     once = "array_repeat('', least(size(numbers), 1))"
     panels = [
@@ -175,7 +176,7 @@ def has_undeclared_value(path: str, value: str | float | bool) -> Filter:
 
 
 def _field_name(values: str, path: str) -> str:
-    """Spark ignores the case of names and reads full stops in them, so such characters are escaped."""
+    """Spark ignores the case of names and reads full stops in them, so these are escaped."""
     escaped = re.sub(r"[^a-z0-9_]|_(?=x)", lambda odd: f"_x{ord(odd[0]):x}_", path)
     return f"{values}__{escaped}"
 

@@ -1,7 +1,7 @@
 """Arranging a stored table so that a filter on any one of several fields skips most of it.
 
 Sorting by one field serves only that field. Here each field's values are replaced by their rank
-among quantiles, and rows are sorted by the interleaved bits of these ranks. A stretch of rows is then
+among quantiles, and rows are sorted by the interleaved bits of the ranks. A stretch of rows is then
 a small box in all fields at once, and Parquet's lowest and highest values describe that box.
 """
 
@@ -20,7 +20,7 @@ SAMPLE_ROWS = 20_000
 COMPARED_CHARACTERS = 32
 # A key range is cut into this many row groups, unless they would get too small or too large.
 BLOCKS_PER_RANGE = 512
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 256, 100_000
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 275, 100_000
 
 
 def cluster_table(table: StoredTable, fields: Sequence[str]) -> None:
@@ -37,11 +37,12 @@ def with_blocks(table: StoredTable) -> DataFrame:
     """The rows of a clustered table, each with the file and row group that hold it as `block`."""
     size = table.folder.current()["layout"]["rows_per_block"]
     file = "substring_index(_metadata.file_path, '/', -2)"
-    return table.read().selectExpr("*", f"concat({file}, '#', _metadata.row_index DIV {size}) block")
+    block = f"concat({file}, '#', _metadata.row_index DIV {size}) AS block"
+    return table.read().selectExpr("*", block)
 
 
 def z_order(df: DataFrame, fields: Sequence[str], n_rows: int) -> str:
-    """SQL for the place of a row on the Z curve through the ranks of some fields. Nulls are lowest."""
+    """SQL for a row's place on the Z curve through the ranks of some fields. Nulls are lowest."""
     if not 0 < len(fields) <= 63 // RANK_BITS:
         raise ValueError(f"a table can be ordered by 1 to {63 // RANK_BITS} fields")
     if nested := [name for name in fields if not isinstance(df.schema[name].dataType, AtomicType)]:

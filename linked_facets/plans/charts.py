@@ -117,7 +117,7 @@ def approx_activity_box_plot(spark: SparkSession, source: Source | Warehouse) ->
 
 
 def exact_related_counts(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
-    """Count the activities and distinct molecules and papers per organism, target type and overall."""
+    """Count the distinct molecules and papers per organism, per target type and overall."""
     counted = {"n_molecules": "molregno", "n_papers": "doc_id"}
     activities = _activities_by_target(spark, source)
     linked = bitmaps.link_bitmaps(activities, TARGET_FACETS, list(counted.values()))

@@ -108,7 +108,7 @@ def narrow_cyclic_relations(
 def narrow_by_assay_papers(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
     """Narrow all five dashboards to measurements whose molecule is in the paper of their assay.
 
-    Unlike `narrow_cyclic_relations`, this keeps a measurement whose own paper is missing or another.
+    Unlike `narrow_cyclic_relations`, this keeps a measurement that names no paper or another one.
     """
     others = [link.name for link in RELATIONS if link != relation(ACTIVITIES, PAPERS)]
     return narrow_cyclic_relations(spark, source, others)

@@ -61,7 +61,7 @@ def search_published_phrases(
 
 
 def current_indexes(warehouse: Warehouse) -> list[tuple[CollectionSpec, TextIndex]]:
-    """The index of every text field, built or brought up to date first if its collection changed."""
+    """The index of every text field, built or updated first if its collection has changed."""
     indexes = [
         (
             spec,

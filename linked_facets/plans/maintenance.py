@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linked_facets.catalog import collection_named
 from linked_facets.functions.text import ANALYZER_SETTINGS
@@ -71,7 +72,7 @@ def document_outcomes(warehouse: Warehouse, specs: Sequence[CollectionSpec]) ->
 
     def refused(spec: CollectionSpec) -> DataFrame:
         lines = warehouse.refused(spec.name).read()
-        parsed = lines.selectExpr("line", f"inline(array(from_json(line, '{staged_schema(spec)}')))")
+        parsed = lines.select("line", F.inline(F.array(F.from_json("line", staged_schema(spec)))))
         return parsed.selectExpr(
             f"'{spec.name}' AS collection",
             f"`{spec.key}` AS doc_key",

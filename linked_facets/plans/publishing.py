@@ -155,7 +155,9 @@ def n_values_sql(spec: CollectionSpec) -> str:
     return f"bigint({' + '.join(map(n_values, spec.fields))})"
 
 
-def published_json(warehouse: Warehouse, specs: Sequence[CollectionSpec] = COLLECTIONS) -> DataFrame:
+def published_json(
+    warehouse: Warehouse, specs: Sequence[CollectionSpec] = COLLECTIONS
+) -> DataFrame:
     """Every published `document` as JSON text, with the number of values in it."""
 
     def lines(spec: CollectionSpec) -> DataFrame:

@@ -2,7 +2,9 @@
 WITH terms AS (
     FROM english_terms WHERE field_type = 'english'
     UNION ALL BY NAME
-    SELECT * EXCLUDE (words), lower(unnest(words)) AS term, generate_subscripts(words, 1) - 1 AS position
+    SELECT
+        * EXCLUDE (words), lower(unnest(words)) AS term,
+        generate_subscripts(words, 1) - 1 AS position
     FROM word_lists WHERE field_type = 'standard'
 ), wanted AS (
     SELECT

@@ -122,7 +122,8 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     (quarantine.upsert if quarantine.exists() else quarantine.replace)(refused)
 
     def merge(spec: CollectionSpec) -> tuple[str, int]:
-        table, winners = warehouse.mergeable(spec), _winners(checked, spec, "written_at", UNDECLARED)
+        table = warehouse.mergeable(spec)
+        winners = _winners(checked, spec, "written_at", UNDECLARED)
         return spec.name, table.upsert(table.padded(winners))
 
     merged = run_concurrently(warehouse.spark, merge, COLLECTIONS)

@@ -24,7 +24,7 @@ MAX_KEPT_BYTES = 32 << 30
 
 @contextmanager
 def fetched(path: str) -> Iterator[Path]:
-    """A local copy of a file. Open it within the block; it then stays readable until it's closed."""
+    """A local copy of a file. Once opened within the block, it stays readable until it's closed."""
     remote, name = FileSystem.from_uri(path)
     status = remote.get_file_info(name)
     folder = Path(os.environ["SPARK_LOCAL_DIRS"].partition(",")[0], "fetched").resolve()

@@ -2,7 +2,7 @@
 
 A table may be spread over any number of files. Each is cut into ranges of row ids, so even a single
 large file is read by many tasks. A filter is handed to SQLite, which may use an index for it. If it
-is on an `INTEGER PRIMARY KEY`, which is the row id, the ranges that it rules out get no task at all.
+is on an `INTEGER PRIMARY KEY`, which is the row id, the ranges that it rules out get no task.
 
 Files on a mounted file system are opened in place. SQLite can't seek in an object store or HDFS, so
 an executor fetches such a file once for all its tasks. The driver never opens a file.
@@ -60,13 +60,14 @@ def read_sqlite_tables(
     `tables` gives the columns to read from each table, with the types 'bigint', 'double' or
     'string'. A missing table or column fails here, before any row is read.
 
-    Only the conditions in `where`, by table, reach the files. Spark 4.1 remembers the filters last
-    pushed into a loaded Python source, and applies them to every later use of it. So the result is
-    closed to further pushdown, which makes it safe to use more than once.
+    Only the conditions in `where`, by table, reach the files; they turn on the session's pushdown
+    into Python sources. Spark 4.1 remembers the filters last pushed into such a source, and applies
+    them to every later use of it. So the result is closed to further pushdown, and safe to reuse.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN)
     plan = partial(_plan_splits, tables=tables, rows_per_split=rows_per_split)
-    planned = reader.load(str(location)).select("path").mapInArrow(plan, "name string, split string")
+    files = reader.load(str(location)).select("path")
+    planned = files.mapInArrow(plan, "name string, split string")
     splits = {name: [] for name in tables}
     # One row for each task to come, which is what the driver holds of any scan.
     for name, split in planned.collect():

@@ -169,7 +169,9 @@ class StoredTable:
         previous, draft = self.folder.latest(), self.folder.new_draft()
         path = self.folder.path(draft.name, "rows")
         marked = df.selectExpr("*", f"({condition}) IS TRUE AS published")
-        total = write_counted(marked, lambda rows: rows.write.parquet(path, partitionBy="published"))
+        total = write_counted(
+            marked, lambda counted: counted.write.parquet(path, partitionBy="published")
+        )
         for side in ("true", "false"):
             filesystem.make_folder(self.spark, f"{path}/published={side}")
         others = self.spark.read.schema(df.schema).parquet(f"{path}/published=false")
@@ -298,7 +300,11 @@ class StoredTable:
         }
 
     def _commit(
-        self, previous: dict | None, content: dict, ranges: list[KeyRange], notes: dict | None = None
+        self,
+        previous: dict | None,
+        content: dict,
+        ranges: list[KeyRange],
+        notes: dict | None = None,
     ) -> None:
         starts, parts, rows = map(list, zip(*sorted(ranges))) if ranges else ([], [], [])
         details = content | {"starts": starts, "parts": parts, "rows": rows}

@@ -63,7 +63,8 @@ class GivenCollections:
     @classmethod
     def of(cls, spark: SparkSession, documents: Mapping[CollectionSpec, list[dict]]):
         def table(spec: CollectionSpec) -> DataFrame:
-            return small_table(spark, (map(doc.get, spec.names) for doc in documents[spec]), spec.ddl)
+            values = (map(document.get, spec.names) for document in documents[spec])
+            return small_table(spark, values, spec.ddl)
 
         return cls({spec: table(spec) for spec in documents})
 

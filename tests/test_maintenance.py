@@ -57,12 +57,14 @@ def test_a_filter_on_any_of_three_fields_skips_most_row_groups(spark, medium_rel
 
     stored = {}
     for file in documents.inputFiles():
-        footer, name = pq.read_metadata(unquote(urlparse(file).path)), "/".join(file.split("/")[-2:])
-        stored |= {f"{name}#{n}": footer.row_group(n).num_rows for n in range(footer.num_row_groups)}
+        footer = pq.read_metadata(unquote(urlparse(file).path))
+        for n in range(footer.num_row_groups):
+            stored[f"{'/'.join(file.split('/')[-2:])}#{n}"] = footer.row_group(n).num_rows
     assert Counter(row.block for row in rows) == stored and len(rows) / len(stored) >= 250
     for field in LOOKUP_FIELDS:
         values = sorted({row[field] for row in rows} - {None})
-        assert scanned_rows(documents.where(F.col(field) == values[len(values) // 3])) < len(rows) / 2
+        lookup = documents.where(F.col(field) == values[len(values) // 3])
+        assert scanned_rows(lookup) < len(rows) / 2
 
 
 def test_merges_and_replacements_keep_the_layout(spark, tmp_path, monkeypatch):
@@ -80,7 +82,8 @@ def test_merges_and_replacements_keep_the_layout(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("n_copies", [0, 100], ids=["empty", "odd values"])
 def test_clustering_changes_no_value(spark, tmp_path, n_copies):
-    odd = [("it's \\ ${x}", math.nan), ("😀" * 99, -math.inf), ("", -0.0), (None, None), ("\n", 1e300)]
+    odd = [("it's \\ ${x}", math.nan), ("😀" * 99, -math.inf), ("", -0.0), (None, None)]
+    odd.append(("\n", 1e300))
     content = [(key, *values, None) for key, values in enumerate(odd * n_copies)]
     table = StoredTable(spark, tmp_path, ["id"])
     table.replace(small_table(spark, content, "id bigint, name string, size double, day date"))
@@ -103,7 +106,8 @@ def test_a_restored_snapshot_equals_an_import(spark, odd_release, tmp_path):
     assert sorted(found) == sorted((*row[:2], *expected(json.loads(row.line))) for row in lines)
     derived = DerivedCollections(Release(spark, odd_release))
     for spec in COLLECTIONS:
-        assert Warehouse(spark, tmp_path / "new").documents(spec).dtypes == derived.documents(spec).dtypes
+        restored = Warehouse(spark, tmp_path / "new").documents(spec)
+        assert restored.dtypes == derived.documents(spec).dtypes
 
 
 def test_an_incomplete_snapshot_is_refused_and_changes_nothing(spark, tmp_path):
@@ -113,11 +117,13 @@ def test_an_incomplete_snapshot_is_refused_and_changes_nothing(spark, tmp_path):
     for _ in range(2):
         restored = maintenance.restore_collections(spark, tmp_path / "snapshot", tmp_path / "new")
     assert restored.count() == 9
-    files, intact = set((tmp_path / "new").rglob("*")), Snapshot(spark, tmp_path / "snapshot").folder
+    files = set((tmp_path / "new").rglob("*"))
+    intact = Snapshot(spark, tmp_path / "snapshot").folder
 
     faults = {"part-00001*": "3 of 6 documents", "target": "is missing", "snapshot.json": "has no"}
     for number, (left_out, reason) in enumerate(faults.items()):
-        copy = shutil.copytree(intact, tmp_path / str(number), ignore=shutil.ignore_patterns(left_out))
+        ignored = shutil.ignore_patterns(left_out)
+        copy = shutil.copytree(intact, tmp_path / str(number), ignore=ignored)
         with pytest.raises(IncompleteSnapshot, match=reason):
             maintenance.restore_collections(spark, copy, tmp_path / "new")
     assert set((tmp_path / "new").rglob("*")) == files
@@ -134,17 +140,20 @@ def test_undeclared_fields_survive_merges_and_work_like_any_other(spark, tmp_pat
     second.append(staged(3, "papers", year=2000))
     warehouse = Warehouse(spark, tmp_path / "out")
     merge_staged_documents(spark, write_release(tmp_path / "1", first), warehouse.location)
-    counts = merge_staged_documents(spark, write_release(tmp_path / "2", second), warehouse.location)
+    later = write_release(tmp_path / "2", second)
+    counts = merge_staged_documents(spark, later, warehouse.location)
     assert_rows(counts.where("n_documents > 0"), [("assays", 2)])
     assert_rows(warehouse.refused("staged_lines").read().select("line_no"), [(3,), (8,)])
 
     fields = [keywords("tags"), keywords("Tags"), numbers("tags"), booleans("xref.a_x b")]
     assert_rows(
-        warehouse.documents(ASSAYS, fields), [(1, ["panel"], ["x"], [3.0], [True]), (2, *[None] * 4)]
+        warehouse.documents(ASSAYS, fields),
+        [(1, ["panel"], ["x"], [3.0], [True]), (2, None, None, None, None)],
     )
     assert_rows(select(warehouse, ASSAYS, [has_undeclared_value("tags", 3)]), [(1,)])
     assert_rows(select(warehouse, TARGETS, [Range(numbers("depth"), 10)]), [(7,)])
-    derived = DerivedCollections(Release(spark, write_release(tmp_path / "3", docs=[{"doc_id": 1}])))
+    imported = write_release(tmp_path / "3", docs=[{"doc_id": 1}])
+    derived = DerivedCollections(Release(spark, imported))
     assert select(derived, PAPERS, [Exists(keywords("tags"))]).isEmpty()
 
     family, filters = keywords("family"), {ASSAYS: [Term(keywords("tags"), ["panel"])]}
@@ -152,8 +161,13 @@ def test_undeclared_fields_survive_merges_and_work_like_any_other(spark, tmp_pat
     assert_rows(panels[family].rows, [("enzyme", 1, 1), ("kinase", 1, 2)])
     assert_rows(panels["table"].rows, [(7, 1, [1.0, 12.5])])
 
-    tests = [("family", "term", ["enzyme"], None), ("depth", "range", None, 10.0), ("depth", "term", ["1"], None)]
+    tests = [
+        ("family", "term", ["enzyme"], None),
+        ("depth", "range", None, 10.0),
+        ("depth", "term", ["1"], None),
+    ]
     searches = [("target", [(*test, None, None, None)], [], [], n) for n, test in enumerate(tests)]
-    small_table(spark, searches, f"{SEARCH_SCHEMA}, n int").write.parquet(warehouse.path("saved_searches.parquet"))
+    saved = small_table(spark, searches, f"{SEARCH_SCHEMA}, n int")
+    saved.write.parquet(warehouse.path("saved_searches.parquet"))
     hits = exploration.run_saved_searches(spark, warehouse, warehouse.location)
     assert_rows(hits.select("n", "hits"), [(0, 2), (1, 1), (2, 1)])

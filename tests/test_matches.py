@@ -84,13 +84,16 @@ def test_collections_that_nothing_connects_are_narrowed_apart(spark):
 def test_a_hot_paper_is_spread_over_all_tasks(spark, as_if_large):
     link = "if(id % 3 = 0, 0, id % 997)"
     tables = {
-        ACTIVITIES: spark.range(30_000).selectExpr("id activity_id", f"{link} assay_id", f"{link} doc_id"),
+        ACTIVITIES: spark.range(30_000).selectExpr(
+            "id AS activity_id", f"{link} AS assay_id", f"{link} AS doc_id"
+        ),
         ASSAYS: spark.range(997).selectExpr("id AS assay_id", "id AS doc_id"),
         PAPERS: spark.range(997).toDF("doc_id"),
     }
     cycle = [relation(ACTIVITIES, ASSAYS), relation(ACTIVITIES, PAPERS), relation(ASSAYS, PAPERS)]
     narrowed = count_matches(GivenCollections(tables), cycle, {})[ACTIVITIES]
-    per_task = [n for _, n in narrowed.select(F.input_file_name().alias("f")).groupBy("f").count().collect()]
+    files = narrowed.select(F.input_file_name().alias("file"))
+    per_task = [n for _, n in files.groupBy("file").count().collect()]
     assert sum(per_task) == 30_000 and len(per_task) == 3 and max(per_task) < 13_500
 
 
@@ -112,7 +115,7 @@ def test_a_triangle_join_never_pairs_up_the_partners_of_a_hub(spark, monkeypatch
 
 
 @pytest.mark.parametrize("negate", [False, True])
-def test_the_shuffle_follows_the_selection_and_not_the_table(spark, as_if_large, monkeypatch, negate):
+def test_the_shuffle_follows_the_selection_not_the_table(spark, as_if_large, monkeypatch, negate):
     links = "if(id % 101 = 0, NULL, int(id % 50000 - 100)) AS molregno"
     activities = spark.range(200_000).selectExpr("id AS activity_id", links)
     selected = spark.range(-100, 50_000, 50).toDF("molregno")
@@ -132,7 +135,8 @@ def test_the_shuffle_follows_the_selection_and_not_the_table(spark, as_if_large,
 
 def test_a_full_bloom_filter_passes_all_its_keys_and_few_others(spark):
     passes = bloom.bloom_filter(spark.range(100_000), "id", 100_000)
-    passed = spark.range(400_000).where(passes).selectExpr("count_if(id < 100000)", "count(*)").first()
+    counts = "count_if(id < 100000)", "count(*)"
+    passed = spark.range(400_000).where(passes).selectExpr(*counts).first()
     assert passed[0] == 100_000 and passed[1] - passed[0] < 3_000
 
 
@@ -144,7 +148,8 @@ def test_bitmaps_of_two_deliveries_merge_into_exact_counts(spark):
         link_bitmaps(small_table(spark, half, "kind string, x bigint, y bigint"), ["kind"], "xy")
         for half in (rows[:20], rows[20:])
     )
-    buckets = {("kind", kind): [row for row in rows if row[0] == kind] for kind in ("a", "", "only nulls")}
+    kinds = "a", "", "only nulls"
+    buckets = {("kind", kind): [row for row in rows if row[0] == kind] for kind in kinds}
     assert_rows(
         linked_counts(first.union(second), ["kind"], {"n_x": "x", "n_y": "y"}),
         [

@@ -52,7 +52,8 @@ def drawn_document(key: int, draw: Random) -> dict:
         "year": date(draw.choice(VALUES["year"]), 1, 1),
         "done": draw.random() < 0.5,
         "text": " ".join(draw.choices(WORDS, k=draw.randrange(4))).title(),
-        **{name: sorted(draw.sample(VALUES[name], draw.randint(1, 3))) for name in ("tags", "links")},
+        "tags": sorted(draw.sample(VALUES["tags"], draw.randint(1, 3))),
+        "links": sorted(draw.sample(VALUES["links"], draw.randint(1, 3))),
     }
     return {"id": key} | {name: value for name, value in document.items() if draw.random() < 0.8}
 
@@ -80,7 +81,8 @@ def holds(document: dict, field, test, wanted, low, high, low_open, high_open) -
             and (high is None or (v < high if high_open else v <= high))
             for v in values
         )
-    return (test == "term" or (test, field) == ("match", "text")) and any(v in wanted for v in values)
+    compares_values = test == "term" or (test, field) == ("match", "text")
+    return compares_values and any(v in wanted for v in values)
 
 
 @pytest.mark.parametrize("plan", ["broadcast", "as_if_large"])
@@ -89,7 +91,11 @@ def test_hits_equal_running_each_search_by_hand(spark, request, plan):
         request.getfixturevalue(plan)
     draw = Random(7)
     documents = [drawn_document(key, draw) for key in range(120)]
-    searches = [[[drawn_filter(draw) for _ in range(draw.choice(n))] for n in ((0, 1, 2), (0, 3), (0, 1))] for _ in range(1500)]
+    list_sizes = (0, 1, 2), (0, 3), (0, 1)
+    searches = [
+        [[drawn_filter(draw) for _ in range(draw.choice(sizes))] for sizes in list_sizes]
+        for _ in range(1500)
+    ]
     expected = [(-1, 0, None), (-2, 120, 0), (-2, 120, 0)]
     for name, (must, should, must_not) in enumerate(searches):
         keys = [
@@ -112,7 +118,8 @@ def test_hits_equal_running_each_search_by_hand(spark, request, plan):
 def test_ten_thousand_searches_take_one_scan_and_meet_few_documents(spark, tmp_path, written_plans):
     """All searches share a filter that every document passes, and half have only a narrow range."""
     spec, warehouse = THINGS.only(["kind", "size", "links"]), Warehouse(spark, tmp_path)
-    things = spark.range(20_000).selectExpr("id", "'a' kind", "double(id) size", "array(id % 5000) links")
+    fields = "id", "'a' AS kind", "double(id) AS size", "array(id % 5000) AS links"
+    things = spark.range(20_000).selectExpr(*fields)
     warehouse.publish(spec, things)
     own = [saved("links", "term", [n]) for n in range(5_000)]
     own += [saved("size", "range", low=4.0 * n, high=4.0 * n + 3) for n in range(5_000)]

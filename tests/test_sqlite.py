@@ -131,7 +131,8 @@ def test_a_filter_on_the_key_reads_only_its_ranges(spark, tmp_path, condition, i
     content = [(n, n, "odd" if n % 2 else "even") for n in range(100)]
     file = database(tmp_path / "a.db", "things (id INTEGER PRIMARY KEY, size REAL, name)", content)
     table = read(spark, file, rows_per_split=10, where={"things": condition})
-    assert scanned_rows(table) == len(ids) and [row[0] for row in rows(table)] == sorted(ids, key=str)
+    assert scanned_rows(table) == len(ids)
+    assert sorted(row[0] for row in rows(table)) == list(ids)
     assert table.rdd.getNumPartitions() == n_tasks
 
 
@@ -153,7 +154,8 @@ def test_pushed_filters_lose_no_row_however_values_are_stored(spark, tmp_path, d
 def test_a_filtered_table_can_be_used_again_with_other_filters(spark, tmp_path):
     content = [(n, n, "") for n in range(10)]
     file = database(tmp_path / "a.db", "things (id INTEGER PRIMARY KEY, size, name)", content)
-    for table, n_rows in (read(spark, file, where={"things": "id >= 3"}), 7), (read(spark, file), 10):
+    filtered, whole = read(spark, file, where={"things": "id >= 3"}), read(spark, file)
+    for table, n_rows in (filtered, 7), (whole, 10):
         assert table.where("id >= 7").count() == 3 and table.count() == n_rows
         assert table.where("id >= 0").union(table.where("id >= 8")).count() == n_rows + 2
 

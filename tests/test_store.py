@@ -127,7 +127,7 @@ def test_a_merge_reads_and_rewrites_only_the_ranges_of_its_winners(
     assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
 
 
-def test_a_range_that_grows_is_cut_and_a_documents_rows_stay_together(spark, tmp_path, small_ranges):
+def test_a_grown_range_is_cut_and_a_documents_rows_stay_together(spark, tmp_path, small_ranges):
     table = StoredTable(spark, tmp_path, ["id"])
     table.create(SCHEMA)
     assert rows(table.read()) == []

@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linked_facets.catalog import ACTIVITIES, COLLECTIONS
+from linked_facets.catalog import ACTIVITIES, COLLECTIONS, MOLECULES
+from linked_facets.operators.undeclared import numbers
 from linked_facets.plans.entities import activities_view
 from linked_facets.plans.staged import load_staged_documents, upsert_activities
 from linked_facets.sources.release import Release
@@ -30,7 +31,7 @@ SECOND = [
     staged(1, "activities", EARLY, activity_id="1", standard_type="late", **POTENT),
     staged(13, "activities", LATE, activity_id=3, standard_type="Ki"),
     staged(14, "activities", None, activity_id=2, standard_type="refused", inactive="maybe"),
-    staged(15, "molecules", LATE, molregno=1, pref_name="A", synonyms="a"),
+    staged(15, "molecules", LATE, molregno=1, pref_name="A", synonyms="a", doses=[5, 20]),
     staged(16, "Papers", LATE, doc_id=1),
     *FIRST,
     *FIRST,
@@ -91,6 +92,7 @@ def test_streamed_collections_equal_those_of_one_load(spark, run, release, wareh
     for spec in COLLECTIONS:
         assert_rows(warehouse.documents(spec), at_once.documents(spec))
     assert_rows(warehouse.refused("staged_lines").read(), at_once.refused("staged_lines").read())
+    assert_rows(warehouse.documents(MOLECULES, [numbers("doses")]), [(1, [5.0, 20.0])])
     assert_rows(
         documents.loaded_documents(warehouse),
         [
@@ -140,3 +142,7 @@ def test_a_stream_carries_on_an_import_and_a_merge_a_stream(spark, release, ware
 
     merged = upsert_activities(spark, release.location, warehouse.location)
     assert_rows(merged.select("activity_id", "standard_type"), [(1, "Ki"), (2, "IC50"), (3, "Ki")])
+
+    older = write_release(tmp_path / "older", [staged(2, "activities", activity_id=3)])
+    outcomes = upsert_activities(spark, older, warehouse.location).select("outcome")
+    assert_rows(outcomes, [("kept",)] * 3)

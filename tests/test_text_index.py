@@ -116,7 +116,8 @@ def test_the_abstract_index_of_a_warehouse_catches_up_with_a_merge(spark, tmp_pa
     publishing.build_papers(spark, source, warehouse.location)
     text_search.build_term_postings(spark, warehouse, warehouse.location)
     later = [(1, "Old", "hen", 1), (2, "New", "fox", 2)]
-    changes = small_table(spark, later, "doc_id bigint, title string, abstract string, line_no bigint")
+    columns = "doc_id bigint, title string, abstract string, line_no bigint"
+    changes = small_table(spark, later, columns)
     papers = warehouse.mergeable(PAPERS)
     papers.upsert(papers.padded(changes))
     found = text_search.indexed_search_papers(spark, warehouse, warehouse.location, "fox")

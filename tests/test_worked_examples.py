@@ -185,6 +185,35 @@ def score(matched: int, length: int, *tf_and_df: tuple[int, int]) -> float:
                 *[("assays", 1, 1), ("target", 1, 1)],
             ],
         ),
+        ("narrow_cyclic_relations", "*", []),
+        (
+            "narrow_by_assay_papers",
+            "*",
+            [
+                *[("activities", 3, 1), ("activities", 4, 1), ("molecules", 2, 2)],
+                *[("assays", 1, 2), ("papers", 1, 2), ("target", 1, 2)],
+            ],
+        ),
+        ("activities_of_approved_medicines", "activity_id inactive", [(1, None), (2, True)]),
+        (
+            "exact_related_counts",
+            "*",
+            [
+                *[("all", "", 5, 2, 3), ("organism", HUMAN, 5, 2, 3)],
+                *[("target_type", PROTEIN, 4, 2, 3), ("target_type", "CELL", 1, 1, 1)],
+            ],
+        ),
+        (
+            "activity_wide_table",
+            "activity_id molecule_name assay_type target_name journal year",
+            [
+                (1, "One", "B", "A", "J", 2015),
+                (2, "One", "B", "B", "J", 2015),
+                (3, "Two", "B", "A", "J", 2015),
+                (4, "Two", "B", "A", None, None),
+                (5, "Two", "b", "A", "K", 2001),
+            ],
+        ),
     ],
     ids=lambda value: value.split()[0] if isinstance(value, str) else "",
 )
@@ -192,6 +221,20 @@ def test_a_job(spark, release, job, columns, expected):
     assert_rows(JOBS[job](spark, release).select(*columns.split()), expected)
 
 
+def test_result_tables(spark, release):
+    cells = JOBS["dashboard_result_tables"](spark, release)
+    assert_rows(
+        cells.where("field IN ('year', 'title', 'standard_value')").drop("collection"),
+        [
+            *[(1, "year", 1, 3, 2015.0, None), (1, "title", 1, 3, None, ["First"])],
+            *[(2, "year", 2, 3, 2015.0, None), (2, "title", 2, 3, None, ["Second"])],
+            *[(10, "year", 3, 3, 2001.0, None), (10, "title", 3, 3, None, ["Tenth"])],
+            *[(5, "standard_value", 1, 5, 1e6, None), (2, "standard_value", 2, 5, 100.0, None)],
+            *[(key, "standard_value", at, 5, 10.0, None) for at, key in enumerate((1, 3, 4), 3)],
+        ],
+    )
+
+
 def test_field_profiles(spark, release):
     profile = JOBS["profile_fields"](spark, release)
     assert_rows(
