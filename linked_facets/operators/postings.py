@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from linked_facets.functions import text
 from linked_facets.functions.values import any_of
 from linked_facets.operators.frames import computed_once
-from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.ranking import top_rows
 from linked_facets.sources.scratch import materialize_observed
 
@@ -52,12 +51,6 @@ def term_statistics(postings: DataFrame) -> DataFrame:
     )
 
 
-def with_doc_freq(postings: DataFrame, key: str) -> DataFrame:
-    """Add to each stored posting the number of documents that hold its term."""
-    frequencies = term_statistics(postings).select("term", "doc_freq")
-    return lookup_join(postings, frequencies, "term", salting=Salting(postings, key))
-
-
 def ranked_search(
     df: DataFrame,
     key: str,

@@ -58,7 +58,7 @@ class TextIndex:
         """Replace or add the postings of these documents, all or nothing."""
         with materialized(self._rows(documents)) as rows:
             replaced = self.table.read_keys(rows.where("term IS NULL"))
-            changes = [self._term_table(), _counted(replaced, -1), _counted(rows, +1)]
+            changes = [self.term_table(), _counted(replaced, -1), _counted(rows, +1)]
             if self.table.upsert(rows, **notes) or notes:
                 self._store_terms(union_all(changes))
 
@@ -85,6 +85,12 @@ class TextIndex:
         """The current postings, as `term_postings` gives them."""
         return self.table.read().where("term IS NOT NULL").drop(*self.shown, "digest")
 
+    def term_table(self) -> DataFrame:
+        """Each `term` with its `doc_freq` and `max_impact`. The null term counts all documents."""
+        if self.terms.exists() and self.terms.notes()["postings"] == self._version():
+            return self.terms.read()
+        return _added_up(_counted(self.table.read(), +1))
+
     def rank(self, query: str, size: int) -> Ranking:
         """The hits of `ranked_search`, and how few postings it took to find them."""
         terms = text.query_terms(self.table.spark, query, self.analyzer)
@@ -138,15 +144,9 @@ class TextIndex:
         return wanted.groupBy(self.key).agg(*lists, *shown)
 
     def _statistics(self, terms: list[str]) -> dict[str | None, Row]:
-        """The rows of those terms that occur. That of None counts all documents."""
-        found = self._term_table().where(F.col("term").isin(terms) | F.isnull("term"))
+        found = self.term_table().where(F.col("term").isin(terms) | F.isnull("term"))
         return {row.term: row for row in found.collect()}
 
-    def _term_table(self) -> DataFrame:
-        if self.terms.exists() and self.terms.notes()["postings"] == self._version():
-            return self.terms.read()
-        return _added_up(_counted(self.table.read(), +1))
-
     def _store_terms(self, counts: DataFrame) -> None:
         self.terms.replace(_added_up(counts).sortWithinPartitions("term"), postings=self._version())
 

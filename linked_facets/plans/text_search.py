@@ -9,9 +9,9 @@ from linked_facets.functions.text import ANALYZERS
 from linked_facets.functions.values import any_of
 from linked_facets.operators.filters import Match, phrase_match, text_match
 from linked_facets.operators.frames import computed_once, small_table, spread, union_all
-from linked_facets.operators.joins import lookup_join
+from linked_facets.operators.joins import Salting, lookup_join
 from linked_facets.operators.mentions import find_mentions
-from linked_facets.operators.postings import ranked_search, term_statistics, with_doc_freq
+from linked_facets.operators.postings import ranked_search, term_statistics
 from linked_facets.operators.text_index import TextIndex
 from linked_facets.plans.published import Explored, PublishedTables, open_tables
 from linked_facets.plans.staged import staged_documents
@@ -56,7 +56,8 @@ def build_term_postings(
     """Store the inverted index of the abstracts: which term is in which paper, how often, where."""
     tables, index = open_tables(spark, source), abstract_index(Warehouse(spark, output))
     index.build(_papers(tables), _origin(tables))
-    return with_doc_freq(index.postings(), "doc_id")
+    postings, frequencies = index.postings(), index.term_table().select("term", "doc_freq")
+    return lookup_join(postings, frequencies, "term", salting=Salting(postings, "doc_id"))
 
 
 def update_term_postings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

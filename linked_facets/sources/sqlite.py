@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linked_facets.session import ship_with_tasks
+from linked_facets.session import run_concurrently, ship_with_tasks
 from linked_facets.sources.fetching import fetched
 
 ship_with_tasks(__name__)
@@ -88,7 +88,7 @@ def read_sqlite_tables(
         # Spark moves no filter below a condition that it can't predict.
         return filtered.where(F.monotonically_increasing_id() >= 0)
 
-    return {name: read(name) for name in tables}
+    return dict(zip(tables, run_concurrently(spark, read, tables)))
 
 
 @dataclass

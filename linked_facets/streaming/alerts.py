@@ -7,7 +7,7 @@ from linked_facets.catalog import ACTIVITIES
 from linked_facets.operators import validation
 from linked_facets.operators.filters import Range, Term, bool_filter, term_filter
 from linked_facets.operators.frames import cached
-from linked_facets.operators.joins import fits_broadcast, lookup_join
+from linked_facets.operators.joins import Salting, fits_broadcast, lookup_join
 from linked_facets.sources.release import Release
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.store import StoredTable
@@ -59,7 +59,8 @@ def emit_potent_hits(
             if not fits_broadcast(assays):
                 # The batch's size is known now, so a small one filters them without a shuffle.
                 named = assays.join(arrived.select("assay_id").distinct(), "assay_id", "left_semi")
-            hits = lookup_join(arrived, named, "assay_id").drop("assay_id")
+            salting = Salting(arrived, "line_no")
+            hits = lookup_join(arrived, named, "assay_id", salting=salting).drop("assay_id")
             table.upsert(hits.join(table.read_keys(arrived), "line_no", "left_anti"))
 
     return resumable(potent, warehouse, "potent_hits").foreachBatch(append)
