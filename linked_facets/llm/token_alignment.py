@@ -19,14 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from linked_facets.llm.arrays import binary_array, bounds, chunks, flat_bytes, ranges, run_starts
+from linked_facets.llm.arrays import bounds, chunks, flat_bytes, ranges, run_starts
 from linked_facets.llm.documents import unused_name, with_fields
 from linked_facets.llm.vocabularies import Tokenizer, Vocabulary
-from linked_facets.session import ship_with_tasks
 from linked_facets.sources.scratch import materialize, materialize_observed
 
-ship_with_tasks(__name__)
-
 VOCABULARY_A = "byte_bpe_50k.json"
 VOCABULARY_B = "piece_bpe_32k.model"
 # At most this many id pairs, the most frequent ones, are broadcast.
@@ -34,10 +31,10 @@ MAX_BROADCAST_PAIRS = 500_000
 
 # Sizes that bound a task's memory: the texts that share their distinct words, the words that share
 # their distinct groups, the words that are encoded in one call, and the texts of one output batch.
-BLOCK_BYTES = 32 << 20
-WORDS_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
+WORDS_BYTES = 2 << 20
 CALL_BYTES = 1 << 10
-OUTPUT_BYTES = 1 << 20
+OUTPUT_BYTES = 1 << 18
 
 _ID_LISTS = ("a_ids", "b_ids", "linked_a", "linked_b")
 _GROUP = pa.struct({**dict.fromkeys(_ID_LISTS, pa.list_(pa.int32())), "groups": pa.string()})
@@ -121,12 +118,7 @@ def _links(aligned: DataFrame, *carried: str) -> DataFrame:
 
 def _align_block(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> Iterator[pa.StructArray]:
     data, text_edges = flat_bytes(texts)
-    is_start = np.append(data == 0x20, True) & _ends_a_word(data)
-    is_start[text_edges] = True
-    word_edges = np.flatnonzero(is_start)
-    first_words = np.searchsorted(word_edges, text_edges)
-    words = binary_array(data, np.diff(word_edges)).dictionary_encode()
-    del is_start, word_edges
+    words, first_words = _words(data, text_edges)
     groups, numbers, n_groups = _align_words(words.dictionary, a, b)
     first_groups, indices = bounds(n_groups), words.indices.to_numpy()
 
@@ -139,6 +131,19 @@ def _align_block(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> Iterator[pa.Str
         yield _joined(in_order, bounds(sizes)[edges].astype(np.int32))
 
 
+def _words(data: np.ndarray, text_edges: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each with the space before it, and the number of each text's first word."""
+    is_start = _ends_a_word(data)
+    is_start[:-1] &= data == 0x20
+    is_start[text_edges] = True
+    edges = np.flatnonzero(is_start).astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers).dictionary_encode()
+    # Arrow would otherwise keep the memory of its hash table for the life of the process.
+    pa.default_memory_pool().release_unused()
+    return words, np.searchsorted(edges, text_edges.astype(np.int32))
+
+
 def _ends_a_word(data: np.ndarray) -> np.ndarray:
     """For each offset into UTF-8 bytes, whether the character before it is surely no white space.
 
@@ -200,7 +205,7 @@ def _slices(text: bytes, a: Tokenizer, b: Tokenizer) -> tuple[list[int], Iterato
 
 
 def _expanded(a_slice: str, b_slice: str, a: Tokenizer, b: Tokenizer) -> tuple:
-    """One group with its links. Inside it no two ends meet, so each moves one side on by a token."""
+    """One group with its links. Inside it no two ends meet, so each moves just one side on."""
     a_ids, b_ids = list(map(ord, a_slice)), list(map(ord, b_slice))
     i = j = 0
     a_end, b_end = len(a.spellings[a_ids[0]]), len(b.spellings[b_ids[0]])
