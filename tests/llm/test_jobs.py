@@ -36,6 +36,8 @@ def computed_despite_a_loss(df: DataFrame, repeated: list[int]) -> DataFrame:
         jobs.repeated_span_report,
         jobs.benchmark_leaks,
         jobs.packing_plan,
+        jobs.token_alignment_report,
+        jobs.spelling_groups,
     ],
 )
 def test_plans_scale_and_lost_shuffles_change_no_result(
