@@ -6,7 +6,7 @@ of `must_not` and, if there are any, one of `should`. A filter is a `FILTER_TYPE
     term     the field has one of `values`; for a text field these are terms, and not analyzed
     match    the text field has one of the terms of `values`, which are analyzed like it
     range    the field has a number or year from `low` to `high`; a null bound is none, and one that
-             is marked by `low_open` or `high_open` is left out
+             is marked by `low_open` or `high_open` is left out; all are compared as doubles
     exists   the field has a value
 
 A field beyond the mapping is looked for among a document's undeclared values. A filter with an

@@ -22,8 +22,9 @@ from linked_facets.operators.filters import Range
 from linked_facets.operators.frames import small_table
 from linked_facets.operators.matches import count_matches
 from linked_facets.operators.relations import related_filter
+from linked_facets.plans.charts import exact_related_counts
 from linked_facets.schema import CollectionSpec, FieldType, Relation, lists, scalars
-from tests.support import GivenCollections, assert_rows, plan_metrics
+from tests.support import GivenCollections, assert_rows, physical_plan, plan_metrics
 
 RING = [
     CollectionSpec(name, "id", scalars(id=FieldType.LONG) + lists(next=FieldType.LONG))
@@ -157,3 +158,10 @@ def test_bitmaps_of_two_deliveries_merge_into_exact_counts(spark):
             for bucket, own in (buckets | {("all", ""): rows}).items()
         ],
     )
+
+
+def test_all_facets_take_one_scan_and_no_bitmap_is_shuffled(spark, small_release):
+    steps = physical_plan(exact_related_counts(spark, small_release)).splitlines()
+    assert sum("FileScan" in step and "molregno" in step for step in steps) == 1
+    shuffled = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
+    assert shuffled and not any("partial_bitmap" in step for step in shuffled)
