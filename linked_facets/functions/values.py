@@ -45,11 +45,11 @@ def contains_any(text: Column | str, phrases: Iterable[str]) -> Column:
     return any_of(F.contains(lowered, F.lit(phrase.lower())) for phrase in phrases)
 
 
-def count_below_sql(ascending: str, size: int, value: str, or_equal: bool = False) -> str:
-    """SQL for how many items of a sorted array of this size lie below a value, by bisection."""
+def count_at_most_sql(ascending: str, size: int, value: str) -> str:
+    """SQL for how many items of a sorted array of this size are at most a value, by bisection."""
     steps = ", ".join(str(1 << bit) for bit in reversed(range(size.bit_length())))
-    is_below = f"get({ascending}, _at + _step - 1) {'<=' if or_equal else '<'} {value}"
-    return f"aggregate(array({steps}), 0, (_at, _step) -> if({is_below}, _at + _step, _at))"
+    is_reached = f"get({ascending}, _at + _step - 1) <= {value}"
+    return f"aggregate(array({steps}), 0, (_at, _step) -> if({is_reached}, _at + _step, _at))"
 
 
 def is_year_sql(number: str) -> str:

@@ -108,7 +108,8 @@ class TextIndex:
         A match takes one position of each term, such that no two are displaced from their places in
         the phrase by amounts that differ by more than `slop`. So swapping two neighbours takes 2.
         Occurrences are the positions that the first term takes in matches. A stop word leaves a
-        gap, and a phrase without terms matches nothing.
+        gap, and a phrase without terms matches nothing. If the slop allows it, one word may stand
+        for a term that the phrase repeats.
 
         Only the postings of the rarest term are read in full. The others are looked up for its
         documents, in just the ranges of keys where it occurs.

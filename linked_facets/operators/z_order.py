@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType
 
-from linked_facets.functions.values import count_below_sql, literal
+from linked_facets.functions.values import count_at_most_sql, literal
 from linked_facets.sources.store import Layout, StoredTable
 
 RANK_BITS = 6
@@ -59,21 +59,22 @@ def z_order(df: DataFrame, fields: Sequence[str], n_rows: int) -> str:
     pick = "transform(sequence(1, {1} - 1), i -> string(get({0}, int(i * size({0}) DIV {1}))))"
     quantiles = in_order.selectExpr(*(pick.format(c, n_ranks) for c in in_order.columns)).first()
 
-    def spread_bits(rank: int) -> int:
-        return sum((rank >> bit & 1) << (bit * len(fields)) for bit in range(RANK_BITS))
-
-    spread = f"array({', '.join(f'{spread_bits(rank)}L' for rank in range(n_ranks))})"
     return " | ".join(
-        f"shiftleft(get({spread}, {_rank_sql(value, types[name], cuts)}), {len(fields) - 1 - n})"
+        _rank_bits_sql(value, types[name], cuts, len(fields) - 1 - n, len(fields))
         for n, (name, value, cuts) in enumerate(zip(fields, values, quantiles))
     )
 
 
-def _rank_sql(value: str, sql_type: str, cuts: list[str | None]) -> str:
-    """A value that fills several quantiles takes the middle one, which it then has to itself."""
-    filled = [literal(cut) for cut in cuts if cut is not None]
-    if not filled:
-        return "0"
-    listed, n_null = f"CAST(array({', '.join(filled)}) AS array<{sql_type}>)", cuts.count(None)
-    below, through = (count_below_sql(listed, len(filled), value, equal) for equal in (False, True))
-    return f"nvl2({value}, {n_null} + shiftright({below} + {through}, 1), {n_null // 2})"
+def _rank_bits_sql(value: str, sql_type: str, cuts: list[str | None], first: int, step: int) -> str:
+    """SQL for a value's rank, with its bits `step` apart from bit `first` on.
+
+    A value that fills several quantiles takes the middle one of their ranks.
+    """
+    distinct = [cut for cut in dict.fromkeys(cuts) if cut is not None]
+    if not distinct:
+        return "0L"
+    ranks = [cuts.count(None) // 2, *(cuts.index(c) + (cuts.count(c) + 1) // 2 for c in distinct)]
+    spread = (sum((r >> n & 1) << (first + n * step) for n in range(RANK_BITS)) for r in ranks)
+    listed = f"CAST(array({', '.join(map(literal, distinct))}) AS array<{sql_type}>)"
+    reached = count_at_most_sql(listed, len(distinct), value)
+    return f"get(array({', '.join(f'{bits}L' for bits in spread)}), {reached})"

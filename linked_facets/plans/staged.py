@@ -177,13 +177,14 @@ def upsert_activities(spark: SparkSession, source: str, output: str | None = Non
         warehouse.publish(ACTIVITIES, activities_view(Release(spark, source)))
     table = warehouse.mergeable(ACTIVITIES)
     changes = materialize(staged_documents(source, warehouse, ACTIVITIES, "line_no"))
+    version = ["activity_id", "line_no"]
     outcomes = with_stored_version(
-        table.winners(changes), table.read_keys(changes).select("activity_id"), "activity_id"
-    ).selectExpr("activity_id", "if(old IS NULL, 'added', 'replaced') AS outcome")
+        changes.select(*version), table.read_keys(changes).select("activity_id"), "activity_id"
+    ).selectExpr(*version, "if(old IS NULL, 'added', 'replaced') AS outcome")
 
     table.upsert(table.padded(changes))
-    merged = warehouse.documents(ACTIVITIES).join(materialize(outcomes), "activity_id", "left")
-    return merged.fillna("kept", ["outcome"])
+    merged = table.read().join(materialize(outcomes), version, "left")
+    return merged.selectExpr(*ACTIVITIES.names, "nvl(outcome, 'kept') AS outcome")
 
 
 def staged_activity_changes(spark: SparkSession, source: str) -> DataFrame:

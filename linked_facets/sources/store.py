@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from linked_facets.functions.values import count_below_sql
+from linked_facets.functions.values import count_at_most_sql
 from linked_facets.schema import CollectionSpec
 from linked_facets.sources import filesystem
 from linked_facets.sources.scratch import materialize_observed, release
@@ -25,6 +25,7 @@ ROWS_PER_RANGE = 1_000_000
 # A table that would have more ranges gets larger ones, so that its manifest stays small.
 MAX_RANGES = 20_000
 SAMPLED_KEYS_PER_RANGE = 100
+ROWS_PER_WRITER = 125_000
 BLOCKS_PER_FILE = 64
 
 _RANGE = "key_range"
@@ -45,6 +46,15 @@ class Layout:
     curve: str = "0"
     rows_per_block: int | None = None
 
+    def writer(self, placed: DataFrame, n_rows: int) -> DataFrameWriter:
+        """A writer of about `n_rows` rows, which have their range as a column, in this layout."""
+        options, n_files, order = {}, [], [_RANGE, "_curve", *self.columns]
+        if self.rows_per_block:
+            options["parquet.block.row.count.limit"] = self.rows_per_block
+            n_files.append(n_rows // (self.rows_per_block * BLOCKS_PER_FILE) + 1)
+        dealt = placed.withColumn("_curve", F.expr(self.curve)).repartitionByRange(*n_files, *order)
+        return dealt.sortWithinPartitions(*order).drop("_curve").write.options(**options)
+
 
 class KeyRange(NamedTuple):
     """The stored rows from key `start` up to the next range. The first also has all lower keys."""
@@ -179,15 +189,6 @@ class StoredTable:
         self._publish(previous, df.select(*columns), draft, kept, notes)
         return kept.rows
 
-    def winners(self, changes: DataFrame) -> DataFrame:
-        """The changes that a merge would apply: those that no stored version outranks."""
-        if not self.order_by:
-            return changes
-        rivals = self.read_keys(changes).where(F.isnotnull(self.order_by))
-        same_key = " AND ".join(f"new.`{name}` = old.`{name}`" for name in self.key)
-        loses = f"{same_key} AND (new.`{self.order_by}` >= old.`{self.order_by}`) IS NOT TRUE"
-        return changes.alias("new").join(rivals.alias("old"), F.expr(loses), "left_anti")
-
     def upsert(self, changes: DataFrame, **notes) -> int:
         """Replace or add documents, given at most one version of each. Counts the rows that won."""
         content = self.folder.current()
@@ -199,7 +200,7 @@ class StoredTable:
         facts = {"rows": F.count("*"), "in": F.collect_set(_range_of(content, content["starts"]))}
         winners, found = given, _ = materialize_observed(changes, **facts)
         if self.order_by and found["rows"] and content["parts"]:
-            winners, found = materialize_observed(self.winners(given), **facts)
+            winners, found = materialize_observed(self._winners(given), **facts)
         ranges, starts = _ranges(content), set(found["in"])
         if found["rows"]:
             touched = [stored for stored in ranges if stored.start in starts]
@@ -223,6 +224,13 @@ class StoredTable:
         content = self.folder.current()
         self._commit(content, content, _ranges(content), notes)
 
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        """The changes that no stored version outranks."""
+        rivals = self.read_keys(changes).where(F.isnotnull(self.order_by))
+        same_key = " AND ".join(f"new.`{name}` = old.`{name}`" for name in self.key)
+        loses = f"{same_key} AND (new.`{self.order_by}` >= old.`{self.order_by}`) IS NOT TRUE"
+        return changes.alias("new").join(rivals.alias("old"), F.expr(loses), "left_anti")
+
     def _publish(
         self,
         previous: dict | None,
@@ -267,20 +275,17 @@ class StoredTable:
 
     def _write(self, content: dict, df: DataFrame, n_rows: int, starts: set[int]) -> list[KeyRange]:
         """Write about `n_rows` rows as the ranges with these starts. An empty range is left out."""
-        part, options = self.folder.new_part(), {}
+        part, layout = self.folder.new_part(), content["layout"] and Layout(**content["layout"])
+        if len(starts) == 1 and not layout:
+            # One range in no particular order needs no shuffle.
+            part = f"{part}/{_RANGE}={min(starts)}"
+            in_files = df.coalesce(n_rows // ROWS_PER_WRITER + 1)
+            rows = write_counted(in_files, lambda own: own.write.parquet(self.folder.path(part)))
+            return [KeyRange(min(starts), part, rows)]
+
         placed = df.withColumn(_RANGE, _range_of(content, sorted(starts)))
-        if content["layout"]:
-            layout, n_files = Layout(**content["layout"]), []
-            if layout.rows_per_block:
-                options["parquet.block.row.count.limit"] = layout.rows_per_block
-                n_files.append(n_rows // (layout.rows_per_block * BLOCKS_PER_FILE) + 1)
-            order = [_RANGE, "_curve", *layout.columns]
-            dealt = placed.withColumn("_curve", F.expr(layout.curve))
-            dealt = dealt.repartitionByRange(*n_files, *order)
-            placed = dealt.sortWithinPartitions(*order).drop("_curve")
-        else:
-            placed = placed.hint("rebalance", _RANGE)
-        placed.write.options(**options).parquet(self.folder.path(part), partitionBy=_RANGE)
+        writer = layout.writer(placed, n_rows) if layout else placed.hint("rebalance", _RANGE).write
+        writer.parquet(self.folder.path(part), partitionBy=_RANGE)
         stored = self.spark.read.schema(placed.schema).parquet(self.folder.path(part))
         sizes = stored.groupBy(_RANGE).count().take(len(starts))
         return [KeyRange(start, f"{part}/{_RANGE}={start}", rows) for start, rows in sizes]
@@ -337,5 +342,5 @@ def _range_of(content: dict, starts: list[int]) -> Column:
     """The start, among these, of the range that a row belongs in."""
     key, starts = _range_key(content), starts or [_LOWEST_KEY]
     listed = f"CAST(split('{' '.join(map(str, starts))}', ' ') AS array<bigint>)"
-    passed = count_below_sql(listed, len(starts), f"`{key}`" if key else "0", or_equal=True)
+    passed = count_at_most_sql(listed, len(starts), f"`{key}`" if key else "0")
     return F.expr(f"get({listed}, greatest({passed} - 1, 0))")
