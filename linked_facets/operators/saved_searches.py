@@ -18,7 +18,7 @@ searches share, and an equi-join brings it only the documents that meet this. It
 counting the filters of each list that hold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from linked_facets.operators.frames import spread, union_all
 from linked_facets.operators.joins import Salting, fits_broadcast, lookup_join
 from linked_facets.operators.selection import Collections
 from linked_facets.operators.undeclared import UNDECLARED
-from linked_facets.schema import CollectionSpec, Field, FieldType
+from linked_facets.schema import CollectionSpec, FieldType
 from linked_facets.session import run_concurrently
 from linked_facets.sources.scratch import materialize, materialize_observed
 
@@ -37,6 +37,7 @@ FILTER_TYPE = (
     "struct<field string, test string, values array<string>, "
     "low double, high double, low_open boolean, high_open boolean>"
 )
+TESTS = ("term", "match", "range", "exists")
 LISTS = ("must", "should", "must_not")
 SEARCH_SCHEMA = ", ".join(["collection string", *(f"{n} array<{FILTER_TYPE}>" for n in LISTS)])
 
@@ -46,6 +47,7 @@ CELLS_PER_E = 1 << 20
 
 # The fact that every document has, under which a search without any requirement is filed.
 _ANY_DOCUMENT = "'any'"
+_IS, _EXISTS = "'is'", "'exists'"
 
 
 def with_hit_counts(
@@ -81,16 +83,14 @@ def search_hits(
     once, and only their keys travel with their facts.
     """
     own = searches.where(F.col("collection") == spec.name).select(F.col(id).alias("search"), *LISTS)
-    is_declared = F.col("field").isin(spec.names)
-    filters, used = materialize_observed(
-        _filters(own, spec),
-        fields=F.collect_set(F.when(is_declared, F.col("field")).otherwise(UNDECLARED)),
-    )
+    column = F.when(F.col("field").isin(spec.names), F.col("field")).otherwise(UNDECLARED)
+    tested = {test: F.collect_set(F.when(F.col("test") == test, column)) for test in TESTS}
+    filters, tested = materialize_observed(_filters(own, spec), **tested)
     index, filed = materialize_observed(_index(own, filters), levels=F.bit_or("levels"))
     entries = index.selectExpr("explode(filed_under) AS fact", "search")
 
-    rows = spread(collections.documents(spec, used["fields"]), spec.key)
-    documents = _described(rows, spec, filed["levels"] or 0)
+    rows = collections.documents(spec, [name for names in tested.values() for name in names])
+    documents = _described(spread(rows, spec.key), spec, tested, filed["levels"] or 0)
     if fits_broadcast(index):
         facts = documents.withColumn("fact", F.explode("facts"))
         candidates = facts.join(F.broadcast(entries), "fact").join(F.broadcast(index), "search")
@@ -103,7 +103,8 @@ def search_hits(
 
     in_range = "n.value >= f.low AND n.value <= f.high AND NOT array_contains(f.left_out, n.value)"
     has_number = f"exists(numbers, n -> n.field = f.field AND {in_range})"
-    holds = f"if(f.is_range, {has_number}, arrays_overlap(f.facts, facts))"
+    has_fact = "array_contains(f.facts, fact) OR exists(f.facts, one -> array_contains(facts, one))"
+    holds = f"if(f.is_range, {has_number}, {has_fact})"
     n_holding = {name: f"size(filter({name}, f -> {holds}))" for name in LISTS}
     hits = candidates.where(
         # A document that reaches a search by several facts counts only by the first.
@@ -141,8 +142,8 @@ def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
     cells = "sequence(shiftright(first, level), shiftright(greatest(last, first), level))"
     facts = f"""CASE test
         WHEN 'range' THEN transform({cells}, cell -> {_fact("level", "field", "cell")})
-        WHEN 'exists' THEN array({_fact("'exists'", "field", "''")})
-        ELSE transform({spelled}, v -> {_fact("'is'", "field", "v")}) END"""
+        WHEN 'exists' THEN array({_fact(_EXISTS, "field")})
+        ELSE transform({spelled}, v -> {_fact(_IS, "field", "v")}) END"""
     bounded = filters.withColumns(
         {
             "values": values,
@@ -201,50 +202,60 @@ def _index(searches: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def _described(documents: DataFrame, spec: CollectionSpec, levels: int) -> DataFrame:
-    """Each document's `key`, its `facts` with the cells of these levels, and its `numbers`."""
-    fields = [field for field in spec.fields if field.name in documents.columns]
-    analyzed = {f"_{f.name}": ANALYZERS[f.type](f.name) for f in fields if f.type in ANALYZERS}
-    entries = f"array({', '.join(map(_entry, fields))})"
-    if UNDECLARED in documents.columns:
-        as_text = f"transform(u.numbers, v -> {_spelled('v', FieldType.DOUBLE)})"
-        values = f"concat(u.keywords, {as_text}, CAST(u.booleans AS array<string>))"
-        entry = f"struct(u.field AS field, {values} AS `values`, u.numbers AS numbers)"
-        entries = f"concat({entries}, nvl(transform({UNDECLARED}, u -> {entry}), array()))"
-
-    own_facts = f"""transform(e.values, v -> {_fact("'is'", "e.field", "v")})
-        || array({_fact("'exists'", "e.field", "''")})"""
-    comparable = "filter(e.numbers, value -> NOT isnan(value))"
-    numbered = f"transform({comparable}, value -> struct(e.field AS field, value))"
-    described = (
-        documents.withColumns(analyzed)
-        .selectExpr(f"`{spec.key}` AS key", f"filter({entries}, e -> isnotnull(e.values)) entries")
-        .selectExpr(
-            "key",
-            f"flatten(transform(entries, e -> {own_facts})) AS facts",
-            f"flatten(transform(entries, e -> {numbered})) AS numbers",
-        )
-    )
+def _described(
+    documents: DataFrame, spec: CollectionSpec, tested: Mapping[str, list[str]], levels: int
+) -> DataFrame:
+    """Each document's `key`, `facts` and `numbers`, as far as the `tested` columns call for them.
+
+    Its numbers also give the facts of their cells, at the levels whose bits are set in `levels`.
+    """
+    facts = [f"array({_ANY_DOCUMENT})"]
+    numbers = ["CAST(array() AS array<struct<field string, value double>>)"]
+
+    def add(lists: list[str], column: str, items: str) -> None:
+        if column == UNDECLARED:
+            items = f"flatten(transform({UNDECLARED}, u -> {items}))"
+        lists.append(f"coalesce({items}, array())")
+
+    for column, field, texts, values in _contents(spec):
+        if column in (*tested["term"], *tested["match"]):
+            add(facts, column, f"transform({texts}, v -> {_fact(_IS, field, 'v')})")
+        if column in tested["exists"]:
+            add(facts, column, f"nvl2(`{column}`, array({_fact(_EXISTS, field)}), NULL)")
+        if column in tested["range"] and values:
+            comparable = f"filter(CAST({values} AS array<double>), v -> NOT isnan(v))"
+            named = f"struct({field} AS field, v AS value)"
+            add(numbers, column, f"transform({comparable}, v -> {named})")
+
     cell = _cell("n.value")
-    cells = (
-        f"transform(numbers, n -> {_fact(level, 'n.field', f'shiftright({cell}, {level})')})"
-        for level in range(levels.bit_length())
-        if levels >> level & 1
+    for level in (level for level in range(levels.bit_length()) if levels >> level & 1):
+        fact = _fact(level, "n.field", f"shiftright({cell}, {level})")
+        facts.append(f"transform(_numbers, n -> {fact})")
+    texts = (f for f in spec.fields if f.type in ANALYZERS and f.name in documents.columns)
+    analyzed = documents.withColumns({f"_{f.name}": ANALYZERS[f.type](f.name) for f in texts})
+    return analyzed.selectExpr("*", f"concat({', '.join(numbers)}) AS _numbers").selectExpr(
+        f"`{spec.key}` AS key",
+        f"array_distinct(concat({', '.join(facts)})) AS facts",
+        "_numbers AS numbers",
     )
-    facts = ", ".join(["facts", f"array({_ANY_DOCUMENT})", *cells])
-    return described.selectExpr("key", f"array_distinct(concat({facts})) AS facts", "numbers")
 
 
-def _entry(field: Field) -> str:
-    """SQL for a declared field's `values` as text, null if it has none, and its `numbers`."""
-    column = f"year(`{field.name}`)" if field.type is FieldType.YEAR else f"`{field.name}`"
-    items = column if field.is_list else f"if(isnull({column}), NULL, array({column}))"
-    if field.type in ANALYZERS:
-        items = f"array_compact(`_{field.name}`)"
-    is_number = field.type.source_sql in ("bigint", "double")
-    numbers = f"CAST({items if is_number else 'array()'} AS array<double>)"
-    values = f"transform({items}, v -> {_spelled('v', field.type)})"
-    return f"struct({literal(field.name)} AS field, {values} AS `values`, {numbers} AS numbers)"
+def _contents(spec: CollectionSpec) -> Iterator[tuple[str, str, str, str | None]]:
+    """Each column, with SQL for its field's name, for its values as text and for its numbers.
+
+    That of the undeclared values is in terms of one entry `u`.
+    """
+    for field in spec.fields:
+        value = f"year(`{field.name}`)" if field.type is FieldType.YEAR else f"`{field.name}`"
+        items = value if field.is_list else f"nvl2({value}, array({value}), NULL)"
+        if field.type in ANALYZERS:
+            items = f"array_compact(`_{field.name}`)"
+        texts = f"transform({items}, v -> {_spelled('v', field.type)})"
+        is_number = field.type.source_sql in ("bigint", "double")
+        yield field.name, literal(field.name), texts, items if is_number else None
+    spelled = f"transform(u.numbers, v -> {_spelled('v', FieldType.DOUBLE)})"
+    texts = f"concat(u.keywords, {spelled}, CAST(u.booleans AS array<string>))"
+    yield UNDECLARED, "u.field", texts, "u.numbers"
 
 
 def _spelled(value: str, kind: FieldType) -> str:
@@ -252,7 +263,8 @@ def _spelled(value: str, kind: FieldType) -> str:
     return f"string({value} + 0D)" if kind is FieldType.DOUBLE else f"string({value})"
 
 
-def _fact(kind: str | int, field: str, value: str) -> str:
+def _fact(kind: str | int, field: str, value: str = "''") -> str:
+    """SQL for a fact as text. The length of the field's name keeps it apart from the value."""
     return f"concat({kind}, ' ', length({field}), ' ', {field}, {value})"
 
 
