@@ -80,7 +80,7 @@ def search_hits(
     """One row for each hit of a stored table's searches of one collection: unique `id` and key.
 
     While the searches can be broadcast, no document is shuffled. Beyond that, each is shuffled
-    once, and only their keys travel with their facts.
+    once, and only its key travels with its facts.
     """
     own = searches.where(F.col("collection") == spec.name).select(F.col(id).alias("search"), *LISTS)
     column = F.when(F.col("field").isin(spec.names), F.col("field")).otherwise(UNDECLARED)
@@ -92,7 +92,8 @@ def search_hits(
     rows = collections.documents(spec, [name for names in tested.values() for name in names])
     documents = _described(spread(rows, spec.key), spec, tested, filed["levels"] or 0)
     if fits_broadcast(index):
-        facts = documents.withColumn("fact", F.explode("facts"))
+        # For a plain `explode`, Spark would compute all facts a second time, to skip empty lists.
+        facts = documents.withColumn("fact", F.explode_outer("facts"))
         candidates = facts.join(F.broadcast(entries), "fact").join(F.broadcast(index), "search")
     else:
         documents = materialize(documents)
