@@ -104,7 +104,8 @@ class SuffixArray:
 
         Only sizes from `min_size` on are given. Suffixes that share so much form an interval
         of the array, which starts where `lcp` is smaller. Common prefixes shrink with distance in
-        the array, so the longest is that with an equal suffix, or with the nearest earlier one.
+        the array, so the longest is that with an equal suffix, or with the nearest earlier one. If
+        the interval's earliest suffix shares as much as the nearest, that is named instead.
         """
         opens = F.expr(f"if(lcp < {min_size:d}, place, NULL)")
         placed = materialize(
@@ -112,9 +113,12 @@ class SuffixArray:
                 "place", "first", F.coalesce(opens, "opened").alias("interval")
             )
         )
-        sizes = placed.groupBy("interval").agg(F.count("*").alias("n")).where("n > 1")
-        members = lookup_join(placed, sizes, "interval", salting=Salting(placed, "place"))
-        measured = self.with_common_prefix(_nearest_earlier(members), "first", "source", "size")
+        sizes = placed.groupBy("interval").agg(F.expr("count(*) n"), F.expr("min(first) earliest"))
+        salting = Salting(placed, "place")
+        members = lookup_join(placed, sizes.where("n > 1"), "interval", salting=salting)
+        to_earliest = members.where("first > earliest").select("first", "earliest")
+        candidates = _nearest_earlier(members.drop("earliest")).union(to_earliest)
+        measured = self.with_common_prefix(candidates, "first", "source", "size")
         best = F.expr("min(struct(-size AS lack, source)) AS best")
         longest = measured.groupBy("first").agg(best)
         factors = materialize(self.entries.select("key", "first").join(longest, "first", "left"))
@@ -124,7 +128,7 @@ class SuffixArray:
         return known.selectExpr(
             "suffix",
             "if(suffix = first, -best.lack, size) AS size",
-            "if(suffix = first, best.source, first) AS source",
+            "if(suffix = first OR size = -best.lack, best.source, first) AS source",
         ).where(f"size >= {min_size:d}")
 
 
