@@ -7,6 +7,12 @@ looks for the head of an assignment, and reads the expression after it operand b
     name += value     x["name"] = value setName(value)     put("name", value)
     --name value      #define NAME value                   ENV NAME value    <name>value</name>
     key="name" value="value"            scheme://user:value@host
+    a, b = one, two   name = [one, two] name <- value      var name string = value
+    name: {value: value}                variable "name" { default = value }
+    IDENTIFIED BY 'value'               Authorization: Bearer value
+
+A value is a chain of strings and names. It may be concatenated, formatted, joined, chosen by a
+condition, given as a default (`${NAME:-value}`), or wrapped in a call that only converts it.
 
 Every quantifier is possessive or anchored, so the time grows linearly with the text.
 """
@@ -16,24 +22,33 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 # Every head holds one of these marks, so a text without any needs no lexing.
-HEAD_MARKS = r"[=:(,<]|--|#define|ENV"
+HEAD_MARKS = r"[=:(,<]|--|#define|ENV|(?:BY|by|PASSWORD) '"
 # A literal may hold assignments itself, as a connection string in a JSON file does.
 NESTING = 2
+# Functions and methods whose result is their operand in another type or encoding.
+CONVERSIONS = "atob b64decode byte bytes from fromhex Secret SecretStr Some str String".split()
+CONVERTING_METHODS = "decode encode getBytes strip to_string toCharArray toString trim".split()
+# Settings that may stand between a name and its `value` or `default`.
+ANNOTATIONS = ("description", "sensitive", "type")
 
 _NAME = r"[^\W\d][\w.-]*+"
 _HEAD = re.compile(
     rf"""(?<![\w.-])(?:
-        (?:\#define|ENV)[ \t]++(?P<directive>{_NAME})[ \t]++(?!=)
+        ^[ \t]*+(?P<names>{_NAME}(?:,[ ]?{_NAME})++)[ ]:?=[ ]\(?
+      | variable[ ]"(?P<block>{_NAME})"[ ](?=\{{)
+      | (?:IDENTIFIED[ ]BY|identified[ ]by|PASSWORD)[ ](?=')
+      | (?:\#define|ENV)[ \t]++(?P<directive>{_NAME})[ \t]++(?!=)
       | --(?P<option>{_NAME})[ ](?![-=])
       | (?:\w++\.)*+(?:set|with)(?P<setter>[A-Z_]\w*+)\(\s*+
       | -{{0,2}}\.?(?P<name>{_NAME})(?:\\?["'])?(?:\[?\])?[ \t]*+
-        (?::[ ]&?[A-Za-z][\w.\[\]]*+[ ](?==[ ]))?
-        (?P<operator>:=|=>|\+=|=(?!=)|:(?!:|//))[ \t]*+
+        (?:(?::[ ]&?[A-Za-z][\w.\[\]]*+|string)[ ](?==[ ]))?
+        (?P<operator>=>|<-(?=[ ])|(?:[:+.]|\?\??|\|\|)=|=(?!=)|:(?!:|//))[ \t]*+
+        (?:\\?\r?\n[ \t]++(?=["'][^"'\n]*+["'](?![ ]?:)))?
     )
     | \([ ]*+["'](?P<argument>{_NAME})["'],\s*+(?=["'])
     | <(?P<element>{_NAME})>(?=(?P<content>[^<\n]++)</)
     | ://[^\s:/@]*+:(?=(?P<userinfo>[^\s/@"']++)@)""",
-    re.VERBOSE,
+    re.VERBOSE | re.MULTILINE,
 )
 _STRING = re.compile(
     r"""(?P<prefix>[rRbBuUfF@]{0,2})(?:
@@ -43,11 +58,29 @@ _STRING = re.compile(
     re.VERBOSE,
 )
 _BLOCK = re.compile(r"[|>][+-]?\r?\n(?P<indent>[ ]++)(?P<lines>\S.*+(?:\n(?P=indent).*+)*+)")
-_BARE = re.compile(r"""(?:\$\{[\w.-]++\}|[^\s"'`,;&<>()\[\]{}\\])++""")
+_BARE = re.compile(r"""(?:\$\{[\w.-]++(?::[^\s{}]*+)?\}|[^\s"'`,;&<>()\[\]{}\\])++""")
 _REFERENCE = re.compile(r"[$*@]?(?:this->)?([^\W\d][\w.]*+)")
-_OPENING = re.compile(r"(?:\(\s*+)?(?:&\w++[ ]++)?")
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\.(?=[ $"'])|\|\||\?\?|or[ ])\s*+|[ \t]++(?=["'])""")
-_INTERPOLATION = re.compile(r"[$#]\{([\w.-]++)\}|\{\{[ ]?([\w.-]++)[ ]?\}\}")
+_OPENING = re.compile(
+    rf"""(?:\(\s*+)?(?:&\w++[ ]++)?(?:!?[\w.]++[ ]\?[ ]|(?:Basic|Bearer)[ ])?
+    (?:(?:new[ ]|\[\])?(?:\w++(?:\.|::))*+(?:{"|".join(CONVERSIONS)})\(\s*+)*+
+    (?P<joined>(?:["']{{2}}\.join|concat|CONCAT)\([\[(]?\s*+)?""",
+    re.VERBOSE,
+)
+_JOINER = re.compile(
+    r"""[ \t]*+(?:\+|\.(?=[ $"'])|\|\||\?\?|or[ ]|%[ ]\(?|\.(?:concat|format)\()\s*+
+    | [ ](?:if[ ][\w.]++[ ]else|:)[ ](?=["'])
+    | [ \t]++(?:\\\r?\n[ \t]*+)?(?=["'])""",
+    re.VERBOSE,
+)
+# A bracket or comma before a value, as opposed to one before the next assignment.
+_NO_HEAD = rf"""(?!["']?{_NAME}["']?[ \t]*+[=:])"""
+_LIST = re.compile(rf"""\[\s*+(?=["']){_NO_HEAD}""")
+_COMMA = re.compile(rf",\s*+{_NO_HEAD}")
+_NESTED = re.compile(r"\{|\r?\n[ \t]")
+_INTERPOLATION = re.compile(
+    r"[$#]\{(?P<name>[\w.-]++)(?::[-=]?(?P<default>[^\s{}]*+))?\}"
+    r"|\{\{[ ]?(?P<template>[\w.-]++)[ ]?\}\}"
+)
 _FORMAT_FIELD = re.compile(r"\{([\w.]++)\}")
 
 
@@ -95,23 +128,58 @@ def _variable(name: str) -> str:
 def _lex(text: str, at: int, end: int, nesting: int) -> Iterator[Assignment]:
     label = None
     while head := _HEAD.search(text, at, end):
-        forms = ("name", "directive", "option", "setter", "argument", "element")
-        name = next(filter(None, head.group(*forms)), "password")
-        assignment = Assignment(label if label and name.lower() == "value" else name)
-        if head["operator"] == "+=":
-            assignment.references.append((name, None))
-        if enclosed := next((group for group in ("content", "userinfo") if head[group]), None):
-            _add_string(assignment, text, *head.span(enclosed), _INTERPOLATION)
-            assignment.is_quoted, at = True, head.end(enclosed)
-        else:
-            at = _read_value(assignment, text, head.end(), end)
-        yield assignment
+        found, at = _read_statement(text, head, end, label)
+        for assignment in found:
+            yield assignment
+            for start, stop in assignment.literals if nesting else ():
+                yield from _lex(text, start, stop, nesting - 1)
+        if found[-1].name.lower() not in ANNOTATIONS:
+            is_parent = _NESTED.match(text, head.end(), end)
+            label = found[-1].name if is_parent else _label(text, found[-1])
+
+
+def _label(text: str, assignment: Assignment) -> str | None:
+    """In `name: X` followed by `value: Y`, the value belongs to X."""
+    places = assignment.literals or [place for _, place in assignment.references if place]
+    is_label = places and assignment.name.lower() in ("name", "key")
+    return text[slice(*places[0])] if is_label else None
+
+
+def _read_statement(
+    text: str, head: re.Match, end: int, label: str | None
+) -> tuple[list[Assignment], int]:
+    """The one or more assignments that a head starts, and where the next head may start."""
+    if head["names"]:
+        names = head["names"].replace(" ", "").split(",")
+        values, at = _read_values(names[-1], text, head.end(), end)
+        # Unless they pair up, these are arguments or declarations, and only the last has a value.
+        for name, value in zip(names, values) if len(names) == len(values) else ():
+            value.name = name
+        return values, at
+
+    forms = ("name", "block", "directive", "option", "setter", "argument", "element")
+    name = next(filter(None, head.group(*forms)), "password")
+    assignment = Assignment(label if label and name.lower() in ("value", "default") else name)
+    if head["operator"] in ("+=", ".="):
+        assignment.references.append((name, None))
+    if enclosed := next((group for group in ("content", "userinfo") if head[group]), None):
+        _add_string(assignment, text, *head.span(enclosed), _INTERPOLATION)
+        assignment.is_quoted = True
+        return [assignment], head.end(enclosed)
+    if bracket := _LIST.match(text, head.end(), end):
+        return _read_values(assignment.name, text, bracket.end(), end)
+    return [assignment], _read_value(assignment, text, head.end(), end)
 
-        # In `name: X` followed by `value: Y`, the value belongs to X.
-        places = assignment.literals or [place for _, place in assignment.references if place]
-        label = text[slice(*places[0])] if places and name.lower() in ("name", "key") else None
-        for start, stop in assignment.literals if nesting else ():
-            yield from _lex(text, start, stop, nesting - 1)
+
+def _read_values(name: str, text: str, at: int, end: int) -> tuple[list[Assignment], int]:
+    """An assignment to `name` for each value of a list, and where the list ends."""
+    values = []
+    while True:
+        values.append(Assignment(name))
+        at = _read_value(values[-1], text, at, end)
+        if not (comma := _COMMA.match(text, at, end)):
+            return values, at
+        at = comma.end()
 
 
 def _read_value(assignment: Assignment, text: str, at: int, end: int) -> int:
@@ -120,7 +188,8 @@ def _read_value(assignment: Assignment, text: str, at: int, end: int) -> int:
         assignment.is_quoted = True
         assignment.literals.append(block.span("lines"))
         return block.end()
-    at = _OPENING.match(text, at, end).end()
+    opening = _OPENING.match(text, at, end)
+    at, joiners = opening.end(), _COMMA if opening["joined"] else _JOINER
     while True:
         if string := _STRING.match(text, at, end):
             fields = _FORMAT_FIELD if "f" in string["prefix"].lower() else _INTERPOLATION
@@ -130,7 +199,7 @@ def _read_value(assignment: Assignment, text: str, at: int, end: int) -> int:
             at = _add_bare(assignment, text, bare)
         else:
             return at
-        if not (joiner := _JOINER.match(text, at, end)):
+        if not (joiner := joiners.match(text, at, end)):
             return at
         at = joiner.end()
 
@@ -139,15 +208,20 @@ def _add_string(assignment: Assignment, text: str, at: int, end: int, fields: re
     for slot in fields.finditer(text, at, end):
         if at < slot.start():
             assignment.literals.append((at, slot.start()))
-        assignment.references.append((slot[slot.lastindex], None))
+        assignment.references.append((next(filter(None, slot.groups())), None))
+        if slot.groupdict().get("default"):
+            assignment.literals.append(slot.span("default"))
         at = slot.end()
     if at < end:
         assignment.literals.append((at, end))
 
 
 def _add_bare(assignment: Assignment, text: str, bare: re.Match) -> int:
-    """Add an unquoted operand, and return its end. A call or a lookup is no constant."""
+    """Add an unquoted operand, and return its end. Of calls, only conversions are constants."""
     if text.startswith(("(", "["), bare.end()):
+        owner, _, method = bare[0].rpartition(".")
+        if owner and method in CONVERTING_METHODS:
+            assignment.references.append((owner, None))
         return bare.end()
     before_string = bare[0].endswith("+") and text.startswith(("'", '"'), bare.end())
     end = bare.end() - before_string

@@ -8,6 +8,7 @@ Each text is scanned where it lies. Nothing is shuffled, and no finding holds th
 """
 
 import re
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,8 +33,8 @@ THRESHOLD = 0.5
 
 # How surely a name announces a secret, by a pattern on its lower-case words, joined by spaces.
 SENSITIVE_NAMES = {
-    r"(?:passw(?:or)?d|passphrase|secret|token|\bpwd|\bpw|\bpass)\b": 1.0,
-    r"(?:api|access|account|app|auth|encryption|master|private|secret|signing|ssh) ?key\b": 1.0,
+    r"(?:passw(?:or)?ds?|passphrase|secret|token|\bpwd|\bpw|\bpass)\b": 1.0,
+    r"(?:api|access|account|app|auth|encryption|master|private|secret|signing|ssh) ?keys?\b": 1.0,
     r"\b(?:auth|authorization|bearer|credentials?)\b": 0.8,
     r"(?<!public )\b(?:key|salt)\b": 0.55,
 }
@@ -145,6 +146,8 @@ def _sensitive_literals(text: str, threshold: float) -> list[tuple]:
     """Fold constants forwards into their targets, then carry each target's score back to them."""
     shapes: dict[Assignment, _Shape] = {}
     scores: dict[Assignment, float] = {}
+    # All values of a list have its name, which is judged just once.
+    judged = cache(sensitivity)
     for assignment in assignments(text):
         own = {(a, b): _Shape.of(text[a:b], assignment.is_quoted) for a, b in assignment.literals}
         assignment.literals = [span for span, piece in own.items() if piece.length]
@@ -152,7 +155,7 @@ def _sensitive_literals(text: str, threshold: float) -> list[tuple]:
         for piece in (*own.values(), *(shapes[source] for source in assignment.sources)):
             shape = shape.followed_by(piece)
         shapes[assignment] = shape
-        if (weight := shape.weight()) and (score := weight * sensitivity(assignment.name)):
+        if (weight := shape.weight()) and (score := weight * judged(assignment.name)):
             scores[assignment] = round(score, 3)
 
     found, reached = {}, set()

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from linked_facets.llm import jobs
+from linked_facets.llm.assignments import HEAD_MARKS
 from linked_facets.llm.secret_scan import _sensitive_literals, find_secrets, sensitivity
 from tests.llm.support import (
     ODD_ROWS,
@@ -65,10 +66,31 @@ def by_patterns(text: str) -> list[tuple[str, int, int]]:
         (f'dsn = "Server=h;Pwd={SECRET};Port=1"', "Pwd"),
         (f"url = 'postgres://ann:{SECRET}@host.example/db'", "password"),
         (f'Isn\'t it odd 😀 that pwd = """{SECRET}""" works?', "pwd"),
+        (f'user, password, host = "ann-k9Zq", "{SECRET}", "db-7.x!"', "password"),
+        (f'\tpass, user := "{SECRET}", "ann-k9Zq"', "pass"),
+        (f'connect(\n    host, pwd = "{SECRET}", user = "ann-k9Zq")', "pwd"),
+        (f'var token string = "{SECRET}"', "token"),
+        (f'pwd <- "{SECRET}"', "pwd"),
+        (f"DB_PASS ?= {SECRET}", "DB_PASS"),
+        (f'@token ||= "{SECRET}"', "token"),
+        (f'final String apiKey =\n    "{SECRET}";', "apiKey"),
+        (f'password = \\\n    "{SECRET}"', "password"),
+        (f'let token = Some(String::from("{SECRET}"));', "token"),
+        (f'signingKey := []byte("{SECRET}")', "signingKey"),
+        (f'secret = base64.b64decode("{SECRET}")', "secret"),
+        (f"DB_PASS=${{GIVEN:-{SECRET}}}", "DB_PASS"),
+        (f'password: "${{given.value:{SECRET}}}"', "password"),
+        (f"CREATE USER 'ann-k9Zq' IDENTIFIED BY '{SECRET}';", "password"),
+        (f"ALTER ROLE ann WITH PASSWORD '{SECRET}';", "password"),
+        (f'curl -H "Authorization: Bearer {SECRET}" host.example', "Authorization"),
+        (f"password:\n  value: {SECRET}\nport:\n  value: k9Zq-77x!", "password"),
+        (f'{{"token": {{"type": "static", "value": "{SECRET}"}}}}', "token"),
+        (f'variable "db_pass" {{\n  type = string\n  default = "{SECRET}"\n}}', "db_pass"),
     ],
 )
 def test_a_literal_is_found_in_each_syntax(text, target):
     assert literals(text) == [(SECRET, target)]
+    assert re.search(HEAD_MARKS, text)
 
 
 @pytest.mark.parametrize(
@@ -84,6 +106,14 @@ def test_a_literal_is_found_in_each_syntax(text, target):
         (f"password=${{db.value}}\ndb.value={SECRET}", [SECRET]),
         (f'self.a = "{SECRET}"\nlogin(password=a)', [SECRET]),
         ("a = b\nb = a\npassword = a", []),
+        (f'a, b = "other-7!", "{SECRET}"\npassword = b.encode()', [SECRET]),
+        (f'a = "{SECRET}"\npassword = SecretStr(a)', [SECRET]),
+        ('a = "k9"\npassword = "".join([a, "Zq!", "77x"])', ["k9", "Zq!", "77x"]),
+        ('a = "k9Zq"\npassword = "77x!%s" % a', ["k9Zq", "77x!%s"]),
+        ('a = "k9Zq"\npassword = "77x!{}".format(a)', ["k9Zq", "77x!{}"]),
+        ('password = is_live ? "k9Zq" : "77x!"', ["k9Zq", "77x!"]),
+        ('password = "k9Zq" if is_live else "77x!"', ["k9Zq", "77x!"]),
+        ('password = ["k9Zq-1", "changeme",\n  "77x!-2"]', ["k9Zq-1", "77x!-2"]),
     ],
 )
 def test_constants_are_followed_into_their_target(text, pieces):
@@ -94,6 +124,9 @@ def test_constants_are_followed_into_their_target(text, pieces):
     "text",
     [
         f'greeting = "{SECRET}"',
+        f'greeting, password = "{SECRET}", getpass()',
+        'secret:\n  "k9Zq-77x": 1',
+        f'password = lookup("{SECRET}")\npassword:\ndefault: {SECRET}',
         f'if password == "{SECRET}": pass',
         'password_file = "/etc/app/pw.txt"\ntoken_url = "https://host.example/oauth2"',
         'password = "changeme"\ntoken = "<your token>"\nsecret = "********"\npwd = "${PWD}"',
@@ -112,7 +145,9 @@ def test_the_most_sensitive_target_gives_the_score():
 
 
 @pytest.mark.parametrize(
-    "piece", [*r'a= a a=" \" <a> ://a: a. A x=${'.split(), "a = a + a\n", "--a ", " "]
+    "piece",
+    [*r'a= a a=" \" <a> ://a: a. A x=${'.split(), "a = a + a\n", "--a ", " "]
+    + ["a, ", "a, b = c,\n", "=str(", "=a.a", "a=${a:", 'a=["', 'a=\n "', "a = b ? ", '"a", '],
 )
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()
