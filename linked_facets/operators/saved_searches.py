@@ -15,10 +15,12 @@ unknown field or test holds for no document, so one faulty search can't stop the
 The searches are indexed, not the documents. Both are described by *facts*, such as "this field has
 that value". Each search is filed under the facts of one requirement, the one that the fewest other
 searches share, and an equi-join brings it only the documents that meet this. It is then decided by
-counting the filters of each list that hold.
+counting the other filters of each list that hold. A document brings along just the facts that these
+need, so a long text that finds many searches isn't copied for each of them.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,21 @@ _ANY_DOCUMENT = "'any'"
 _IS, _EXISTS = "'is'", "'exists'"
 
 
+class _Needs(NamedTuple):
+    """What the searches need to know of a document, as sets of bits.
+
+    Attributes:
+        levels: The levels of the cells that ranges are filed under.
+        filed: The `_slots` of the columns that searches are filed under.
+        checked_levels, checked: The same for the facts that decide a candidate.
+    """
+
+    levels: int
+    filed: int
+    checked_levels: int
+    checked: int
+
+
 def with_hit_counts(
     searches: DataFrame, collections: Collections, specs: Sequence[CollectionSpec]
 ) -> DataFrame:
@@ -83,33 +100,33 @@ def search_hits(
     once, and only its key travels with its facts.
     """
     own = searches.where(F.col("collection") == spec.name).select(F.col(id).alias("search"), *LISTS)
-    column = F.when(F.col("field").isin(spec.names), F.col("field")).otherwise(UNDECLARED)
-    tested = {test: F.collect_set(F.when(F.col("test") == test, column)) for test in TESTS}
+    tested = {test: F.expr(f"collect_set(if(test = '{test}', `column`, NULL))") for test in TESTS}
     filters, tested = materialize_observed(_filters(own, spec), **tested)
-    index, filed = materialize_observed(_index(own, filters), levels=F.bit_or("levels"))
-    entries = index.selectExpr("explode(filed_under) AS fact", "search")
+    needs = {name: F.expr(f"nvl(bit_or({name}), 0)") for name in _Needs._fields}
+    index, needs = materialize_observed(_index(own, filters), **needs)
+    entries = index.selectExpr("posexplode(filed_under) AS (n_earlier, fact)", "search")
+    checks = index.select("search", "rivals", *LISTS)
 
     rows = collections.documents(spec, [name for names in tested.values() for name in names])
-    documents = _described(spread(rows, spec.key), spec, tested, filed["levels"] or 0)
+    documents = _described(spread(rows, spec.key), spec, tested, _Needs(**needs))
     if fits_broadcast(index):
         # For a plain `explode`, Spark would compute all facts a second time, to skip empty lists.
         facts = documents.withColumn("fact", F.explode_outer("facts"))
-        candidates = facts.join(F.broadcast(entries), "fact").join(F.broadcast(index), "search")
+        candidates = facts.join(F.broadcast(entries), "fact").join(F.broadcast(checks), "search")
     else:
         documents = materialize(documents)
         facts = documents.selectExpr("key", "explode(facts) AS fact")
-        filings = lookup_join(entries, index, "search")
+        filings = lookup_join(entries, checks, "search")
         pairs = lookup_join(facts, filings, "fact", salting=Salting(facts, "key"))
-        candidates = lookup_join(pairs, documents, "key")
+        candidates = lookup_join(pairs, documents.drop("facts"), "key")
 
     in_range = "n.value >= f.low AND n.value <= f.high AND NOT array_contains(f.left_out, n.value)"
     has_number = f"exists(numbers, n -> n.field = f.field AND {in_range})"
-    has_fact = "array_contains(f.facts, fact) OR exists(f.facts, one -> array_contains(facts, one))"
-    holds = f"if(f.is_range, {has_number}, {has_fact})"
+    holds = f"if(f.is_range, {has_number}, arrays_overlap(f.facts, carried))"
     n_holding = {name: f"size(filter({name}, f -> {holds}))" for name in LISTS}
     hits = candidates.where(
         # A document that reaches a search by several facts counts only by the first.
-        "NOT exists(filed_under, other -> other < fact AND array_contains(facts, other)) "
+        "(n_earlier = 0 OR arrays_overlap(slice(rivals, 1, n_earlier), carried) IS NOT TRUE) "
         f"AND {n_holding['must']} = size(must) AND {n_holding['must_not']} = 0 "
         f"AND {n_holding['should']} >= least(size(should), 1)"
     )
@@ -119,6 +136,8 @@ def search_hits(
 def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
     """One row per filter: its `search`, `list` and `place`, and `facts` of which it needs one."""
     lists = searches.unpivot("search", list(LISTS), "list", "filters")
+    column = F.when(F.col("field").isin(spec.names), F.col("field")).otherwise(UNDECLARED)
+    single = [f.name for f in spec.fields if not f.is_list and f.type not in ANALYZERS]
     filters = (
         lists.selectExpr("search", "list", "posexplode(filters) AS (place, filter)")
         .select("search", "list", "place", "filter.*")
@@ -148,6 +167,9 @@ def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
     bounded = filters.withColumns(
         {
             "values": values,
+            "column": column,
+            "slot": (F.array_position(F.lit(_slots(spec)), column) - 1).cast("int"),
+            "is_single": F.col("field").isin(single),
             "left_out": F.expr("array(if(low_open, low, NULL), if(high_open, high, NULL))"),
             "low": F.expr("nvl(low, double('-inf'))"),
             "high": F.expr("nvl(high, double('inf'))"),
@@ -160,7 +182,7 @@ def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
         "if(test = 'range', int(log2(greatest(last - first, 1))), NULL) AS level",
     )
     return leveled.selectExpr(
-        *"search list place field test low high level".split(),
+        *"search list place field `column` slot is_single test low high level".split(),
         "test <=> 'range' AS is_range",
         "array_compact(left_out) AS left_out",
         f"nvl(array_compact({facts}), array()) AS facts",
@@ -168,15 +190,16 @@ def _filters(searches: DataFrame, spec: CollectionSpec) -> DataFrame:
 
 
 def _index(searches: DataFrame, filters: DataFrame) -> DataFrame:
-    """One row per search: its lists, the facts it is `filed_under`, and their `levels` as bits.
+    """One row per search: the facts it is `filed_under`, the rest of its lists, and its `_Needs`.
 
     A requirement is one filter of `must`, all of `should`, or as a last resort being a document.
+    `rivals` are those of its facts that a document may have beside a later one.
     """
     required = filters.where("list <> 'must_not'").selectExpr(
         "search",
         "if(list = 'must', place, -1) AS requirement",
         "int(test <=> 'exists') AS breadth",
-        "level",
+        *"place slot is_single level".split(),
         "explode_outer(facts) AS fact",
     )
     sharing = required.groupBy("fact").count()
@@ -188,29 +211,60 @@ def _index(searches: DataFrame, filters: DataFrame) -> DataFrame:
         .groupBy("search", "requirement")
         .agg(
             F.expr("struct(max(breadth), sum(count), requirement) AS cost"),
-            F.expr("collect_set(fact) AS filed_under"),
+            F.expr("sort_array(collect_set(nvl2(fact, struct(slot, fact, level), NULL))) filing"),
+            F.expr("min(place) = max(place) AND every(is_single) AS is_exclusive"),
+            F.expr("bit_or(shiftleft(1L, slot)) AS filed"),
             F.expr("bit_or(shiftleft(1L, level)) AS levels"),
         )
     )
-    checked = "struct(is_range, facts, field, low, high, left_out)"
-    return (
+    chosen = "struct(requirement, filing, is_exclusive, filed, levels)"
+    check = "struct(place, slot, is_range, facts, field, low, high, left_out)"
+    whole = (
         union_all([choices, filters], fill_missing=True)
         .groupBy("search")
         .agg(
-            *(F.expr(f"min_by({name}, cost) AS {name}") for name in ("filed_under", "levels")),
-            *(F.expr(f"collect_list(if(list = '{n}', {checked}, NULL)) AS {n}") for n in LISTS),
+            F.expr(f"min_by({chosen}, cost) AS chosen"),
+            *(F.expr(f"collect_list(if(list = '{n}', {check}, NULL)) AS {n}") for n in LISTS),
         )
     )
+    # A candidate has met the requirement, unless that has a range: cells only roughly cover one.
+    n_rivals = "if(is_exclusive, 0, greatest(size(filing) - 1, 0))"
+    is_met = "requirement = -1 AND NOT array_contains(should.is_range, true)"
+    rest = whole.select("search", "chosen.*", *LISTS).withColumns(
+        {
+            "must": F.expr("filter(must, f -> f.place <> requirement OR f.is_range)"),
+            "should": F.expr(f"if({is_met}, array(), should)"),
+            "rivals": F.expr(f"slice(filing, 1, {n_rivals})"),
+        }
+    )
+    slots = f"concat(filter(concat({', '.join(LISTS)}), f -> NOT f.is_range).slot, rivals.slot)"
+
+    def as_bits(numbers: str) -> str:
+        return f"aggregate(array_compact({numbers}), 0L, (bits, n) -> bits | shiftleft(1L, n))"
+
+    return rest.selectExpr(
+        *("search", *LISTS, "levels", "filed"),
+        f"{as_bits('rivals.level')} AS checked_levels",
+        f"{as_bits(slots)} AS checked",
+        "filing.fact AS filed_under",
+        "rivals.fact AS rivals",
+    )
+
+
+def _slots(spec: CollectionSpec) -> list[str]:
+    """The columns that filters test. Texts have the most facts, and come last to be no rivals."""
+    texts = [field.name for field in spec.fields if field.type in ANALYZERS]
+    return [*(name for name in spec.names if name not in texts), UNDECLARED, *texts]
 
 
 def _described(
-    documents: DataFrame, spec: CollectionSpec, tested: Mapping[str, list[str]], levels: int
+    documents: DataFrame, spec: CollectionSpec, tested: Mapping[str, list[str]], needs: _Needs
 ) -> DataFrame:
-    """Each document's `key`, `facts` and `numbers`, as far as the `tested` columns call for them.
+    """Each document's `key`, the `facts` that find its searches, and what decides them.
 
-    Its numbers also give the facts of their cells, at the levels whose bits are set in `levels`.
+    That is its `carried` facts and its `numbers`, as far as the `tested` columns call for them.
     """
-    facts = [f"array({_ANY_DOCUMENT})"]
+    own: dict[str, list[str]] = {column: [] for column in _slots(spec)}
     numbers = ["CAST(array() AS array<struct<field string, value double>>)"]
 
     def add(lists: list[str], column: str, items: str) -> None:
@@ -220,23 +274,31 @@ def _described(
 
     for column, field, texts, values in _contents(spec):
         if column in (*tested["term"], *tested["match"]):
-            add(facts, column, f"transform({texts}, v -> {_fact(_IS, field, 'v')})")
+            add(own[column], column, f"transform({texts}, v -> {_fact(_IS, field, 'v')})")
         if column in tested["exists"]:
-            add(facts, column, f"nvl2(`{column}`, array({_fact(_EXISTS, field)}), NULL)")
+            add(own[column], column, f"nvl2(`{column}`, array({_fact(_EXISTS, field)}), NULL)")
         if column in tested["range"] and values:
             comparable = f"filter(CAST({values} AS array<double>), v -> NOT isnan(v))"
             named = f"struct({field} AS field, v AS value)"
             add(numbers, column, f"transform({comparable}, v -> {named})")
 
-    cell = _cell("n.value")
-    for level in (level for level in range(levels.bit_length()) if levels >> level & 1):
-        fact = _fact(level, "n.field", f"shiftright({cell}, {level})")
-        facts.append(f"transform(_numbers, n -> {fact})")
+    def facts_of(slots: int, levels: int) -> Iterator[str]:
+        """Slots that are 64 apart share a bit, which at worst brings a few facts too many."""
+        for slot, lists in enumerate(own.values()):
+            if slots >> slot % 64 & 1:
+                yield from lists
+        for level in (level for level in range(64) if levels >> level & 1):
+            fact = _fact(level, "n.field", f"shiftright({_cell('n.value')}, {level})")
+            yield f"transform(_numbers, n -> {fact})"
+
+    facts = [f"array({_ANY_DOCUMENT})", *facts_of(needs.filed, needs.levels)]
+    carried = ["CAST(array() AS array<string>)", *facts_of(needs.checked, needs.checked_levels)]
     texts = (f for f in spec.fields if f.type in ANALYZERS and f.name in documents.columns)
     analyzed = documents.withColumns({f"_{f.name}": ANALYZERS[f.type](f.name) for f in texts})
     return analyzed.selectExpr("*", f"concat({', '.join(numbers)}) AS _numbers").selectExpr(
         f"`{spec.key}` AS key",
         f"array_distinct(concat({', '.join(facts)})) AS facts",
+        f"concat({', '.join(carried)}) AS carried",
         "_numbers AS numbers",
     )
 

@@ -132,3 +132,21 @@ def test_ten_thousand_searches_take_one_scan_and_meet_few_documents(spark, tmp_p
     assert not [step for step in UNSCALABLE_STEPS if step in plans]
     assert_rows(hits, [(name, 4) for name in range(10_000)])
     assert max(plan_metrics(hits, "BroadcastHashJoin", "numOutputRows")) < 3 * 40_000
+
+
+def test_a_long_text_is_not_carried_to_the_searches_that_it_finds(spark):
+    words = [f"w{n}" for n in range(5_000)]
+    documents = [{"id": n, "kind": kind, "text": " ".join(words)} for n, kind in enumerate("abc")]
+    excluded = [saved("kind", "term", ["b"])]
+    searches = [
+        (n, "things", [], [saved("text", "term", [word]), saved("kind", "term", ["a"])], excluded)
+        for n, word in enumerate(words)
+    ]
+    collections = GivenCollections.of(spark, {THINGS: documents})
+    stored = materialize(small_table(spark, searches, SCHEMA))
+    hits = search_hits(stored, "name", collections, THINGS)
+    assert_rows(hits.groupBy("id").count(), [(0, 5_000), (2, 5_000)])
+
+    plan = hits._jdf.queryExecution().analyzed().toString()
+    carried = plan.partition(" AS carried#")[0].rpartition(" AS facts#")[2]
+    assert "kind#" in carried and "text#" not in carried
