@@ -54,12 +54,16 @@ class TextIndex:
         self.table.replace(self._rows(documents), origin=origin)
         self._store_terms(_counted(self.table.read(), +1))
 
-    def update(self, documents: DataFrame, **notes) -> None:
-        """Replace or add the postings of these documents, all or nothing."""
+    def update(self, documents: DataFrame, removed: DataFrame | None = None, **notes) -> None:
+        """Replace or add the postings of documents and drop those of `removed` keys, at once."""
+        version = self._version()
         with materialized(self._rows(documents)) as rows:
-            replaced = self.table.read_keys(rows.where("term IS NULL"))
+            keys = rows.where("term IS NULL").select(self.key)
+            gone = keys.limit(0) if removed is None else removed.select(self.key)
+            replaced = self.table.read_keys(keys.union(gone))
             changes = [self.term_table(), _counted(replaced, -1), _counted(rows, +1)]
-            if self.table.upsert(rows, **notes) or notes:
+            self.table.overwrite(rows, gone, **notes)
+            if self._version() != version:
                 self._store_terms(union_all(changes))
 
     def follow(
@@ -68,7 +72,8 @@ class TextIndex:
         """Catch up with a table of documents, whoever has written to it. `prepare` adds columns.
 
         Only the ranges written since the last call are compared with the digests, and only the
-        texts that differ are analyzed. If the table was replaced, so is the index.
+        texts that differ are analyzed. Removed documents are found by comparing the keys alone. If
+        the table was replaced, so is the index.
         """
         origin, mark = self.origin(), source.mark()
         if mark == origin:
@@ -76,10 +81,16 @@ class TextIndex:
         written = source.read_since(origin)
         if written is None:
             self.build(spread(self._indexed(prepare(source.read())), self.key), mark)
+            return
+        current = self._indexed(prepare(written)).withColumn("digest", self._digest())
+        known = self.table.read_keys(current).where("term IS NULL")
+        changed = current.join(known, [self.key, "digest"], "left_anti")
+        if source.has_removed_since(origin):
+            indexed = self.table.read().where("term IS NULL").select(self.key)
+            with materialized(indexed.join(source.read(), self.key, "left_anti")) as removed:
+                self.update(changed, removed, origin=mark)
         else:
-            current = self._indexed(prepare(written)).withColumn("digest", self._digest())
-            known = self.table.read_keys(current).where("term IS NULL")
-            self.update(current.join(known, [self.key, "digest"], "left_anti"), origin=mark)
+            self.update(changed, origin=mark)
 
     def postings(self) -> DataFrame:
         """The current postings, as `term_postings` gives them."""

@@ -1,4 +1,4 @@
-"""Looking after a warehouse: arranging it for lookups, and restoring it from a snapshot."""
+"""Looking after a warehouse: syncing it with a release, arranging it, and restoring it."""
 
 import logging
 from collections.abc import Sequence
@@ -6,26 +6,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linked_facets.catalog import collection_named
+from linked_facets.catalog import COLLECTIONS, collection_named
 from linked_facets.functions.text import ANALYZER_SETTINGS
+from linked_facets.operators.differences import sync_table
 from linked_facets.operators.frames import union_all
 from linked_facets.operators.z_order import cluster_table, with_blocks
+from linked_facets.plans.entities import DerivedCollections
 from linked_facets.plans.publishing import (
     build_collection,
     n_values_sql,
     publish_checked,
     published_json,
+    store_refused_rows,
 )
 from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
 from linked_facets.sources.ndjson import read_ndjson
 from linked_facets.sources.release import Source, open_release
+from linked_facets.sources.scratch import materialized
 from linked_facets.sources.snapshot import Snapshot, staged_schema
 from linked_facets.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def sync_release(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Make the five collections equal to a whole release, by writing only what differs.
+
+    They end up with the documents that an import would publish, so whatever was merged and isn't in
+    the release goes. Unlike after an import, untouched key ranges keep their files and the text
+    indexes analyze only the changed texts. Each collection switches all at once, and a job that
+    stopped can be started again.
+
+    Returns `collection`, `doc_key` and `change` for each document 'added', 'changed' or 'removed'.
+    """
+    release, warehouse = open_release(spark, source), Warehouse(spark, output)
+    release.delivered_tables()
+
+    def sync(spec: CollectionSpec) -> DataFrame:
+        store_refused_rows(release, warehouse, spec)
+        with materialized(DerivedCollections(release).documents(spec)) as documents:
+            found = sync_table(warehouse.mergeable(spec), documents)
+        return found.selectExpr(f"'{spec.name}' AS collection", f"{spec.key} AS doc_key", "change")
+
+    return union_all(run_concurrently(spark, sync, COLLECTIONS))
+
+
 def optimize_collection_layout(
     spark: SparkSession,
     source: Source,

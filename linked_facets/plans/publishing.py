@@ -178,7 +178,13 @@ def published_json(
 
 
 def build_collection(release: Release, warehouse: Warehouse, spec: CollectionSpec) -> DataFrame:
-    """Publish one collection straight from the source tables, and return it as read back.
+    """Publish one collection straight from the source tables, and return it as read back."""
+    store_refused_rows(release, warehouse, spec)
+    return warehouse.publish(spec, DerivedCollections(release).documents(spec))
+
+
+def store_refused_rows(release: Release, warehouse: Warehouse, spec: CollectionSpec) -> None:
+    """Store the rows of a release that can't become documents of a collection, with the reason.
 
     A document can only be refused for a value of its root table, so that row is what is kept,
     and the child tables are folded just once.
@@ -191,7 +197,6 @@ def build_collection(release: Release, warehouse: Warehouse, spec: CollectionSpe
         f"to_json(struct({', '.join(root.names)}), map('ignoreNullFields', 'false')) AS line",
     )
     log.info("%s: %d rows refused", spec.name, warehouse.refused(spec.name).replace(refused))
-    return warehouse.publish(spec, DerivedCollections(release).documents(spec))
 
 
 def build_activities(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ ROWS_PER_WRITER = 125_000
 BLOCKS_PER_FILE = 64
 
 _RANGE = "key_range"
+_STAYS = "_stays"
 _LOWEST_KEY = -(2**63)
 
 
@@ -134,6 +135,10 @@ class StoredTable:
         seen = set(self.folder.version(int(version))["parts"])
         return self._scan(content, [new for new in _ranges(content) if new.part not in seen])
 
+    def has_removed_since(self, mark: str) -> bool:
+        """Whether documents may have gone since a mark, which `read_since` can't show."""
+        return self.folder.current().get("last_removal", 0) > int(mark.partition("@")[2])
+
     def padded(self, changes: DataFrame) -> DataFrame:
         """Changes with a null in each column of the table that they don't have."""
         return self._scan(self.folder.current(), []).limit(0).unionByName(changes, True)
@@ -191,28 +196,33 @@ class StoredTable:
 
     def upsert(self, changes: DataFrame, **notes) -> int:
         """Replace or add documents, given at most one version of each. Counts the rows that won."""
-        content = self.folder.current()
-        if not self.key or (self.key, self.order_by) != (content["key"], content["order_by"]):
-            raise ValueError(f"{self.folder.location} was not written with this key and order")
-        if dict(changes.dtypes) != dict(self._scan(content, []).dtypes):
-            raise ValueError(f"the changes don't have the columns of {self.folder.location}")
-
-        facts = {"rows": F.count("*"), "in": F.collect_set(_range_of(content, content["starts"]))}
+        content = self._content_for(changes)
+        facts = _facts(content)
         winners, found = given, _ = materialize_observed(changes, **facts)
         if self.order_by and found["rows"] and content["parts"]:
             winners, found = materialize_observed(self._winners(given), **facts)
-        ranges, starts = _ranges(content), set(found["in"])
-        if found["rows"]:
-            touched = [stored for stored in ranges if stored.start in starts]
-            kept = self._scan(content, touched).join(winners, self.key, "left_anti")
-            n_rows = found["rows"] + sum(stored.rows for stored in touched)
-            written = self._write(content, kept.unionByName(winners), n_rows, starts)
-            ranges = self._evened(content, [*set(ranges) - set(touched), *written])
-        if found["rows"] or notes:
-            self._commit(content, content, ranges, notes)
+        self._merge(content, winners, winners, found, notes)
         release(given, winners)
         return found["rows"]
 
+    def overwrite(self, documents: DataFrame, removed: DataFrame, **notes) -> None:
+        """Remove the documents with some keys and replace or add others, all in one switch.
+
+        `order_by` plays no part. A removed key may repeat or name no document, and a document that
+        is both removed and given is stored.
+        """
+        content = self._content_for(documents)
+        marked = documents.withColumn(_STAYS, F.lit(True))
+        given, found = materialize_observed(
+            marked.unionByName(removed.select(*self.key).dropna(), allowMissingColumns=True),
+            staying=F.count(_STAYS),
+            **_facts(content),
+        )
+        if found["rows"] > found["staying"]:
+            content = content | {"last_removal": content["version"] + 1}
+        self._merge(content, given, given.where(_STAYS).drop(_STAYS), found, notes)
+        release(given)
+
     def rearrange(self, layout: Layout) -> None:
         """Write all rows anew in a layout, which later merges and replacements then keep."""
         previous = self.folder.current()
@@ -224,6 +234,29 @@ class StoredTable:
         content = self.folder.current()
         self._commit(content, content, _ranges(content), notes)
 
+    def _content_for(self, changes: DataFrame) -> dict:
+        """The current manifest, if this writer and its changes fit the table."""
+        content = self.folder.current()
+        if not self.key or (self.key, self.order_by) != (content["key"], content["order_by"]):
+            raise ValueError(f"{self.folder.location} was not written with this key and order")
+        if dict(changes.dtypes) != dict(self._scan(content, []).dtypes):
+            raise ValueError(f"the changes don't have the columns of {self.folder.location}")
+        return content
+
+    def _merge(
+        self, content: dict, keys: DataFrame, rows: DataFrame, found: dict, notes: dict
+    ) -> None:
+        """Put `rows` in the place of the documents with these keys, whose `_facts` were `found`."""
+        ranges, starts = _ranges(content), set(found["in"])
+        if found["rows"]:
+            touched = [stored for stored in ranges if stored.start in starts]
+            kept = self._scan(content, touched).join(keys, self.key, "left_anti")
+            n_rows = found["rows"] + sum(stored.rows for stored in touched)
+            written = self._write(content, kept.unionByName(rows), n_rows, starts)
+            ranges = self._evened(content, [*set(ranges) - set(touched), *written])
+        if found["rows"] or notes:
+            self._commit(content, content, ranges, notes)
+
     def _winners(self, changes: DataFrame) -> DataFrame:
         """The changes that no stored version outranks."""
         rivals = self.read_keys(changes).where(F.isnotnull(self.order_by))
@@ -281,7 +314,7 @@ class StoredTable:
             part = f"{part}/{_RANGE}={min(starts)}"
             in_files = df.coalesce(n_rows // ROWS_PER_WRITER + 1)
             rows = write_counted(in_files, lambda own: own.write.parquet(self.folder.path(part)))
-            return [KeyRange(min(starts), part, rows)]
+            return [KeyRange(min(starts), part, rows)] if rows else []
 
         placed = df.withColumn(_RANGE, _range_of(content, sorted(starts)))
         writer = layout.writer(placed, n_rows) if layout else placed.hint("rebalance", _RANGE).write
@@ -312,6 +345,8 @@ class StoredTable:
         notes: dict | None = None,
     ) -> None:
         starts, parts, rows = map(list, zip(*sorted(ranges))) if ranges else ([], [], [])
+        # If the first range was emptied, the next takes over its keys and may be cut among them.
+        starts[:1] = [_LOWEST_KEY] if starts else []
         details = content | {"starts": starts, "parts": parts, "rows": rows}
         details["notes"] = content["notes"] | (notes or {})
         details.pop("version", None)
@@ -332,6 +367,11 @@ def _ranges(content: dict) -> list[KeyRange]:
     return list(map(KeyRange, content["starts"], content["parts"], content["rows"]))
 
 
+def _facts(content: dict) -> dict[str, Column]:
+    """Aggregates for the number of some `rows`, and the starts of the ranges they fall `in`."""
+    return {"rows": F.count("*"), "in": F.collect_set(_range_of(content, content["starts"]))}
+
+
 def _range_key(content: dict) -> str | None:
     """The column that ranges go by, if the table has one."""
     schema, key = StructType.fromJson(content["schema"]), content["key"]

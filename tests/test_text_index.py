@@ -110,6 +110,22 @@ def test_an_index_follows_merges_by_analyzing_only_changed_texts(spark, tmp_path
     assert_rows(index.phrase("red fox"), [(8, 1, 0)])
 
 
+def test_an_index_forgets_removed_documents(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "table", ["id"])
+    index = TextIndex(spark, tmp_path / "index", "id", "body")
+    table.replace(small_table(spark, enumerate(["red fox", "red hen", "old fox", None]), SCHEMA))
+    index.follow(table)
+
+    removed = table.read().where("id IN (0, 3)")
+    table.overwrite(small_table(spark, [(2, "old hen")], SCHEMA), removed)
+    table.upsert(small_table(spark, [(9, "red hen")], SCHEMA))
+    index.follow(table)
+    assert_rows(index.postings(), term_postings(table.read(), "id", "body"))
+    frequencies = index.term_table().select("term", "doc_freq")
+    assert_rows(frequencies, [(None, 3), ("hen", 3), ("old", 1), ("red", 2)])
+    assert not table.has_removed_since(index.origin())
+
+
 def test_the_abstract_index_of_a_warehouse_catches_up_with_a_merge(spark, tmp_path):
     source = write_release(tmp_path / "in", docs=[{"doc_id": 1, "title": "Old", "abstract": "fox"}])
     warehouse = Warehouse(spark, tmp_path / "out")
