@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linked_facets.operators.frames import estimated_bytes
 from linked_facets.session import run_concurrently, ship_with_tasks
 from linked_facets.sources.fetching import fetched
 
@@ -30,6 +31,8 @@ Columns = Mapping[str, str]
 
 FILE_PATTERN = "*.{db,sqlite,sqlite3}"
 ROWS_PER_SPLIT = 500_000
+# A dump that would leave cores idle gets smaller splits, down to this size.
+MIN_ROWS_PER_SPLIT = 100_000
 # Every executor that gets a split of a remote file fetches it, so those splits are few and large.
 SPLITS_PER_FETCHED_TABLE = 16
 ROWS_PER_BATCH = 10_000
@@ -65,9 +68,10 @@ def read_sqlite_tables(
     them to every later use of it. So the result is closed to further pushdown, and safe to reuse.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", FILE_PATTERN)
-    plan = partial(_plan_splits, tables=tables, rows_per_split=rows_per_split)
-    files = reader.load(str(location)).select("path")
-    planned = files.mapInArrow(plan, "name string, split string")
+    files = reader.load(str(location))
+    share = estimated_bytes(files) // spark.sparkContext.defaultParallelism
+    plan = partial(_plan_splits, tables=tables, rows_per_split=rows_per_split, share=share)
+    planned = files.select("path").mapInArrow(plan, "name string, split string")
     splits = {name: [] for name in tables}
     # One row for each task to come, which is what the driver holds of any scan.
     for name, split in planned.collect():
@@ -131,6 +135,10 @@ class SqliteReader(datasource.DataSourceReader):
         self.splits = splits
         self.tests: list[tuple[str, str, tuple]] = []
 
+    def __getstate__(self) -> dict:
+        """A task is handed its own split, and is spared unpacking those of all the others."""
+        return {name: value for name, value in vars(self).items() if name != "splits"}
+
     def partitions(self) -> list[Split]:
         return [split for split in self.splits if all(_may_pass(split, *t) for t in self.tests)]
 
@@ -209,18 +217,27 @@ def _connect(path: str) -> sqlite3.Connection:
 
 
 def _plan_splits(
-    files: Iterator[pa.RecordBatch], tables: Mapping[str, Columns], rows_per_split: int
+    files: Iterator[pa.RecordBatch],
+    tables: Mapping[str, Columns],
+    rows_per_split: int,
+    share: int | None = None,
 ) -> Iterator[pa.RecordBatch]:
+    """Each table's splits as JSON. `share` is one core's part of the bytes of all files."""
     for path in (path for batch in files for path in batch["path"].to_pylist()):
         with closing(_connect(path)) as database:
             for name, columns in tables.items():
-                if splits := _splits(database, path, name, columns, rows_per_split):
+                if splits := _splits(database, path, name, columns, rows_per_split, share):
                     described = [json.dumps(asdict(split)) for split in splits]
                     yield pa.record_batch({"name": [name] * len(splits), "split": described})
 
 
 def _splits(
-    database: sqlite3.Connection, path: str, name: str, columns: Columns, size: int
+    database: sqlite3.Connection,
+    path: str,
+    name: str,
+    columns: Columns,
+    size: int,
+    share: int | None,
 ) -> list[Split]:
     """Splits that together hold every row of a table once; none if the file lacks the table."""
     described = "SELECT lower(name), upper(type), pk FROM pragma_table_xinfo(?)"
@@ -239,7 +256,7 @@ def _splits(
     ends = f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})"
     try:
         lowest, highest = (end or 0 for end in database.execute(ends).fetchone())
-        has_row_ids, starts = True, _first_ids(database, table, lowest, highest, size)
+        has_row_ids, starts = True, _first_ids(database, table, lowest, highest, size, share)
     except sqlite3.OperationalError:
         (highest,) = database.execute(f"SELECT max(count(*) - 1, 0) FROM {table}").fetchone()
         has_row_ids, starts = False, list(range(0, highest + 1, size))
@@ -250,12 +267,19 @@ def _splits(
 
 
 def _first_ids(
-    database: sqlite3.Connection, table: str, lowest: int, highest: int, size: int
+    database: sqlite3.Connection,
+    table: str,
+    lowest: int,
+    highest: int,
+    size: int,
+    share: int | None,
 ) -> list[int]:
     """The row ids that start ranges of at most `size` rows."""
     pages = "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
     (file_bytes,) = database.execute(pages).fetchone()
     if highest - lowest <= file_bytes:
+        if share:
+            size = min(size, max((highest - lowest) * share // file_bytes + 1, MIN_ROWS_PER_SPLIT))
         starts = list(range(lowest, highest + 1, size))
     else:
         # The ids are sparse, so ranges of equal width would mostly be empty: count rows instead.

@@ -2,6 +2,7 @@
 
 import json
 import math
+import pickle
 import shutil
 import sqlite3
 from concurrent.futures import ThreadPoolExecutor
@@ -64,6 +65,21 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path, definition, step, n_
     assert table.rdd.getNumPartitions() == n_tasks
 
 
+def test_a_small_dump_is_shared_among_the_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sqlite, "MIN_ROWS_PER_SPLIT", 1)
+    cores = spark.sparkContext.defaultParallelism
+    content = [(n, 0.5, "a") for n in range(cores * 10)]
+    table = read(spark, database(tmp_path / "a.db", "things (id, size, name)", content))
+    assert_rows(table, content)
+    assert table.rdd.getNumPartitions() == cores
+
+
+def test_what_a_task_unpacks_does_not_grow_with_the_splits():
+    splits = [sqlite.Split("file:/a.db", True, n, n, None, []) for n in range(1000)]
+    few, many = (sqlite.SqliteReader("things", COLUMNS, own) for own in (splits[:1], splits))
+    assert len(pickle.dumps(many)) == len(pickle.dumps(few)) and many.partitions() == splits
+
+
 def test_a_missing_table_or_column_fails_before_reading(spark, tmp_path):
     with pytest.raises(ValueError, match="has the table things"):
         read(spark, database(tmp_path / "a.db", "others (id, size, name)"))
