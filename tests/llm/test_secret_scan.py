@@ -30,12 +30,12 @@ def literals(text: str) -> list[tuple[str, str]]:
 def by_patterns(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
     matches = [
-        *((m.start(2), 0, m.end(2), 6) for m in re.finditer(assign, text, re.ASCII | re.I)),
-        *((m.start(), 1, m.end(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
-        *((m.start(), 2, m.end(), 24) for m in re.finditer("[0-9a-f]+", text)),
+        *((m.start(), 0, m.end(), len(m[2]) >= 6) for m in re.finditer(assign, text, re.A | re.I)),
+        *((m.start(), 1, m.end(), len(m[0]) >= 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
+        *((m.start(), 2, m.end(), len(m[0]) >= 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
     kinds = ["assign", "access", "hex"]
-    return [(kinds[kind], a, b) for a, kind, b, least in sorted(matches) if b - a >= least]
+    return [(kinds[kind], a, b) for a, kind, b, is_long in sorted(matches) if is_long]
 
 
 @pytest.mark.parametrize(
@@ -179,6 +179,14 @@ def test_the_report_equals_plain_matching(spark, tmp_path):
     assert all(any(row[column] for row in report) for column in (1, 2, 3, "n_literal"))
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    docs = documents(spark, [(1, f"😀 token = '{'f' * 24}' password = short")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (report,) = jobs.secret_report(spark, str(tmp_path)).collect()
+    assert report.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert find_secrets(docs).first().secrets[0][:3] == ("assign", 11, 35)
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *[(None, f"😀 pw='{SECRET}'")] * 2]))
     found = find_secrets(docs).collect()
