@@ -71,9 +71,13 @@ def number_rows(df: DataFrame, groups: Sequence[str], order: str | None, name: s
     size, and only the slices' row counts are added up in order. Group columns must not be null.
     Without an `order`, rows are numbered where they are, and none is shuffled.
     """
-    slices = in_slices(df, [*groups, order]) if order else _marked(df.sortWithinPartitions(*groups))
-    sliced = materialize(slices)
-    placed = lookup_join(sliced, _slice_ends(sliced, groups), [*groups, "_slice"])
+    if order:
+        sliced = materialize(in_slices(df, [*groups, order]))
+    else:
+        grouped = df.sortWithinPartitions(*groups) if groups else df
+        sliced = materialize(_marked(grouped), compression="zstd")
+    # Only once they are stored does the planner see how few the ends are, and broadcast them.
+    placed = lookup_join(sliced, materialize(_slice_ends(sliced, groups)), [*groups, "_slice"])
     return placed.select(*df.columns, F.expr("_end - _rows + (_serial - _first)").alias(name))
 
 

@@ -29,6 +29,7 @@ from linked_facets.sources import bulk
 from linked_facets.sources.ndjson import (
     Extract,
     json_line,
+    lines_per_file,
     materialize_once,
     read_lines,
     read_ndjson,
@@ -113,7 +114,7 @@ def release_to_bulk_actions(
     output: str | None = None,
     chunk_size: int = bulk.CHUNK_SIZE,
 ) -> DataFrame:
-    """Stage the five collections, write them as chunked bulk actions, and read these back.
+    """Stage the five collections, write them as chunked, gzipped bulk actions, and read these.
 
     Documents that an import would refuse are included; the search index checks them itself.
     `n_null` counts the null fields of each.
@@ -122,7 +123,8 @@ def release_to_bulk_actions(
     extracts = stage_collections(open_release(spark, source), warehouse)
     lines = union_all(read_lines(spark, e.path, spec) for spec, e in zip(COLLECTIONS, extracts))
     location = warehouse.path("release_actions")
-    counts = bulk.write_bulk_actions(bulk.bulk_actions(lines, COLLECTIONS, chunk_size), location)
+    chunked = bulk.bulk_actions(lines, COLLECTIONS, chunk_size)
+    counts = bulk.write_bulk_actions(chunked, location, gzipped=True)
     for spec in COLLECTIONS:
         log.info("%s: %d actions", spec.name, counts.get(spec.name, 0))
     actions = bulk.read_bulk_actions(spark, location)
@@ -286,8 +288,9 @@ def activity_wide_table(
 
 
 def _stage(release: Release, warehouse: Warehouse, spec: CollectionSpec, origin: str) -> Extract:
-    location = warehouse.staging(spec)
-    staged = materialize_once(release.spark, lambda: extract(release, spec), location, origin)
+    spark, location = release.spark, warehouse.staging(spec)
+    file_lines = lines_per_file(spark, release[ROOT_TABLES[spec.name]].count())
+    staged = materialize_once(spark, lambda: extract(release, spec), location, origin, file_lines)
     log.info("%s: %d lines %s", spec.name, staged.lines, "reused" if staged.reused else "staged")
     return staged
 

@@ -1,6 +1,7 @@
 """Bulk actions: documents addressed for a search index, in the shape that bulk clients take."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from linked_facets.functions import json_values
 from linked_facets.operators.frames import computed_once, union_all
 from linked_facets.operators.ranking import number_rows
 from linked_facets.schema import CollectionSpec, Field, FieldType
-from linked_facets.sources.ndjson import json_line
+from linked_facets.session import run_concurrently
+from linked_facets.sources import filesystem
+from linked_facets.sources.ndjson import GZIP, MAX_LINES_PER_FILE, json_line
 from linked_facets.sources.versions import VersionedFolder
 
 # The mapping type of every action, and the number of actions sent in one request.
@@ -45,8 +48,15 @@ def bulk_actions(
         # In valid JSON a raw line break can only be white space between two tokens.
         r"replace(replace(line, '\n', ' '), '\r', ' ') AS _source",
     )
-    actions = actions.distinct() if order else actions
-    numbered = number_rows(actions, ["_index"], next(iter(order), None), "position")
+
+    def as_they_lie(index: str) -> DataFrame:
+        return number_rows(actions.where(F.col("_index") == index), [], None, "position")
+
+    if order:
+        numbered = number_rows(actions.distinct(), ["_index"], "line_no", "position")
+    else:
+        # Numbering each index on its own spares sorting the lines, which would spill.
+        numbered = union_all(run_concurrently(lines.sparkSession, as_they_lie, keys))
     return numbered.selectExpr(*actions.columns, f"position DIV {chunk_size:d} AS chunk_no")
 
 
@@ -61,7 +71,7 @@ def document_actions(
     return bulk_actions(lines, list(collections), chunk_size)
 
 
-def write_bulk_actions(actions: DataFrame, location: str) -> dict[str, int]:
+def write_bulk_actions(actions: DataFrame, location: str, gzipped: bool = False) -> dict[str, int]:
     """Write actions as JSON Lines, one folder per index, with `_source` as a nested object.
 
     Returns the number of actions of each index that has any. The manifest records it too.
@@ -75,8 +85,16 @@ def write_bulk_actions(actions: DataFrame, location: str) -> dict[str, int]:
     )
     folder = VersionedFolder(actions.sparkSession, location)
     previous, part = folder.latest(), folder.new_part()
-    lines.write.partitionBy("index").text(folder.path(part))
+    options = GZIP | {"maxRecordsPerFile": MAX_LINES_PER_FILE} if gzipped else {}
+
+    # One partitioned write would sort all lines by their index first.
+    def write(index: str) -> None:
+        own = lines.where(F.col("index") == index).select("action")
+        own.write.options(**options).text(folder.path(part, f"index={quote(index, safe='')}"))
+
     counts = dict(actions.groupBy("_index").count().toLocalIterator())
+    filesystem.make_folder(actions.sparkSession, folder.path(part))
+    run_concurrently(actions.sparkSession, write, counts)
     folder.commit(previous, [part], schema=actions.schema.toDDL(), actions=counts)
     return counts
 

@@ -1,4 +1,4 @@
-"""Staging files: documents as JSON Lines."""
+"""Staging files: documents as gzipped JSON Lines."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,6 +10,11 @@ from linked_facets.operators.validation import check_lines
 from linked_facets.schema import CollectionSpec
 from linked_facets.sources.versions import VersionedFolder, write_counted
 
+# Every line repeats the field names, so even a fast level of gzip saves about nine tenths.
+GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+# A gzipped file is read by a single task.
+MIN_LINES_PER_FILE, MAX_LINES_PER_FILE = 5_000, 250_000
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -20,14 +25,15 @@ class Extract:
     reused: bool
 
 
-def write_ndjson(df: DataFrame, path: str, compression: str = "none") -> int:
+def write_ndjson(df: DataFrame, path: str, file_lines: int = MAX_LINES_PER_FILE) -> int:
     """Write one JSON object per row to a new folder, and return the number of lines.
 
     Nulls are written out. Booleans become 1 and 0, dates their year, and numbers that JSON lacks
     null. Everything beyond ASCII is escaped, so no reader can mistake it for a line break.
     """
     options = {
-        "compression": compression,
+        **GZIP,
+        "maxRecordsPerFile": file_lines,
         "ignoreNullFields": False,
         "writeNonAsciiCharacterAsCodePoint": True,
     }
@@ -36,6 +42,12 @@ def write_ndjson(df: DataFrame, path: str, compression: str = "none") -> int:
     )
 
 
+def lines_per_file(spark: SparkSession, n_lines: int) -> int:
+    """A length of files with which every core gets to read a share of so many lines."""
+    share = n_lines // spark.sparkContext.defaultParallelism + 1
+    return min(max(share, MIN_LINES_PER_FILE), MAX_LINES_PER_FILE)
+
+
 def json_line(df: DataFrame) -> Column:
     """Each row as JSON text, with the values that `write_ndjson` gives it."""
     return F.to_json(F.struct(*map(F.expr, _encoded_columns(df))), {"ignoreNullFields": "false"})
@@ -53,7 +65,11 @@ def read_ndjson(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFra
 
 
 def materialize_once(
-    spark: SparkSession, build: Callable[[], DataFrame], location: str, origin: str
+    spark: SparkSession,
+    build: Callable[[], DataFrame],
+    location: str,
+    origin: str,
+    file_lines: int = MAX_LINES_PER_FILE,
 ) -> Extract:
     """Stage the documents of `build()`, unless a complete extract of `origin` is already there.
 
@@ -64,7 +80,7 @@ def materialize_once(
     reused = manifest is not None and manifest["origin"] == origin
     if not reused:
         part = folder.new_part()
-        lines = write_ndjson(build(), folder.path(part))
+        lines = write_ndjson(build(), folder.path(part), file_lines)
         manifest = folder.commit(manifest, [part], origin=origin, lines=lines)
     return Extract(folder.path(manifest["parts"][0]), manifest["lines"], reused)
 

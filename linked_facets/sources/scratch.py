@@ -22,11 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).location
 
 
-def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame now, and return it as read from scratch space."""
     folder = _new_folder(df.sparkSession, "table")
     path = filesystem.child(folder.location, "rows")
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    df.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[stored] = folder
     return stored
@@ -40,9 +40,9 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
+def materialized(df: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """`materialize` for a table that nothing reads after the `with` block, which frees it."""
-    stored = materialize(df)
+    stored = materialize(df, compression=compression)
     try:
         yield stored
     finally:

@@ -30,7 +30,7 @@ def write_snapshot(
     previous, part = folder.latest(), folder.new_part()
 
     def export(spec: CollectionSpec) -> dict:
-        documents = write_ndjson(collections[spec], folder.path(part, spec.name), "gzip")
+        documents = write_ndjson(collections[spec], folder.path(part, spec.name))
         used = {field.type for field in spec.fields}
         analyzers = {name: steps for name, steps in ANALYZER_SETTINGS.items() if name in used}
         return {**spec.to_dict(), "analyzers": analyzers, "documents": documents}
