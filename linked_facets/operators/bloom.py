@@ -30,7 +30,7 @@ def filter_by_keys(
     how = "left_anti" if negate else "left_semi"
     if not fits_broadcast(keys):
         keys, n_keys = materialize_counted(keys.select(on))
-        if not fits_broadcast(keys) and n_keys * BITS_PER_KEY <= 8 * MAX_FILTER_BYTES:
+        if not fits_broadcast(keys) and fits_filter(n_keys):
             typed = keys.select(F.col(on).try_cast(rows.schema[on].dataType).alias(on))
             may_match = bloom_filter(typed, on, n_keys)
             joined = lookup_join(rows.where(may_match), keys, on, how, salting)
@@ -38,6 +38,11 @@ def filter_by_keys(
     return lookup_join(rows, keys, on, how, salting)
 
 
+def fits_filter(n_keys: int) -> bool:
+    """Whether the filter of so many keys is small enough to give to every task."""
+    return n_keys * BITS_PER_KEY <= 8 * MAX_FILTER_BYTES
+
+
 def bloom_filter(keys: DataFrame, on: str, n_keys: int) -> Column:
     """A test of a column `on`, never null, that all its values in `keys` pass and few others.
 

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 
 # Below this size, starting one more task costs more than it saves.
 MIN_BYTES_PER_TASK = 128 * 1024
+# So much of a Parquet table can be sorted in a task's memory.
+SORTED_BYTES_PER_TASK = 8 << 20
+# The planner's estimate for anything but a plain scan can be far too high.
+MAX_SORTING_TASKS = 20_000
 # Enough tasks for every core of a large cluster, yet few enough summaries for one task to merge.
 MAX_SUMMARIZING_TASKS = 10_000
 
@@ -47,6 +51,15 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan.repartition(tasks, *unique_key)
 
 
+def spread_in_order(scan: DataFrame, key: str) -> DataFrame:
+    """`spread` that gives each task neighbouring keys, ascending. A tiny scan is left alone."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    tasks = max(min(cores, size // MIN_BYTES_PER_TASK), size // SORTED_BYTES_PER_TASK)
+    if tasks < 2:
+        return scan
+    return scan.repartitionByRange(min(tasks, MAX_SORTING_TASKS), key).sortWithinPartitions(key)
+
+
 def with_bounded_tasks(scan: DataFrame) -> DataFrame:
     """Merge the splits of a huge scan whose tasks each send a sizeable summary to one place."""
     return scan.coalesce(MAX_SUMMARIZING_TASKS)

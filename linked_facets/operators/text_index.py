@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linked_facets.functions import text
-from linked_facets.operators.frames import computed_once, spread, union_all
+from linked_facets.operators.frames import computed_once, spread_in_order, union_all
 from linked_facets.operators.max_score import IMPACT, Ranking, rank_with_bounds
 from linked_facets.operators.postings import term_postings
 from linked_facets.sources import filesystem
@@ -19,7 +19,7 @@ class TextIndex:
     """The stored postings of one text field.
 
     They are partitioned by ranges of the document's key, so an update rewrites only the ranges of
-    its documents. Within a range they are sorted by term, so a search skips nearly all of it.
+    its documents. Within each file they are sorted by term, so a search skips nearly all of it.
 
     Every document also has one row without a term. That row holds its `shown` fields and a digest
     of what was indexed, and it lets a text that has become empty replace its old postings.
@@ -80,17 +80,18 @@ class TextIndex:
             return
         written = source.read_since(origin)
         if written is None:
-            self.build(spread(self._indexed(prepare(source.read())), self.key), mark)
+            # The postings of documents in key order need no shuffle to be cut into ranges.
+            self.build(spread_in_order(self._indexed(prepare(source.read())), self.key), mark)
             return
         current = self._indexed(prepare(written)).withColumn("digest", self._digest())
-        known = self.table.read_keys(current).where("term IS NULL")
-        changed = current.join(known, [self.key, "digest"], "left_anti")
-        if source.has_removed_since(origin):
-            indexed = self.table.read().where("term IS NULL").select(self.key)
-            with materialized(indexed.join(source.read(), self.key, "left_anti")) as removed:
-                self.update(changed, removed, origin=mark)
-        else:
-            self.update(changed, origin=mark)
+        known = self.table.read_around(current).where("term IS NULL")
+        with materialized(current.join(known, [self.key, "digest"], "left_anti")) as changed:
+            if source.has_removed_since(origin):
+                indexed = self.table.read().where("term IS NULL").select(self.key)
+                with materialized(indexed.join(source.read(), self.key, "left_anti")) as removed:
+                    self.update(changed, removed, origin=mark)
+            else:
+                self.update(changed, origin=mark)
 
     def postings(self) -> DataFrame:
         """The current postings, as `term_postings` gives them."""

@@ -1,7 +1,7 @@
 """Creating a Spark session, and using one well."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -37,6 +37,14 @@ def session_builder(app_name: str = "linked-facets") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which thus affect no job running beside it."""
+    derived = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
+        derived.conf.set(name, value)
+    return derived
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

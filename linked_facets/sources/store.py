@@ -4,6 +4,7 @@
 
 Reading is a plain scan of the folders that the manifest names. A merge is one anti-join and union
 over the ranges that its keys fall into. It writes those anew, and all others keep their files.
+Rows that already lie with their neighbours in key are rewritten where they are read, unshuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from linked_facets.functions.values import count_at_most_sql
+from linked_facets.operators.bloom import bloom_filter, filter_by_keys, fits_filter
+from linked_facets.operators.frames import estimated_bytes
+from linked_facets.operators.joins import fits_broadcast
 from linked_facets.schema import CollectionSpec
+from linked_facets.session import with_settings
 from linked_facets.sources import filesystem
-from linked_facets.sources.scratch import materialize_observed, release
+from linked_facets.sources.scratch import materialize_counted, materialize_observed, release
 from linked_facets.sources.versions import VersionedFolder, write_counted
 
 # A range is cut into pieces of about this many rows once it holds twice as many.
@@ -27,6 +32,12 @@ MAX_RANGES = 20_000
 SAMPLED_KEYS_PER_RANGE = 100
 ROWS_PER_WRITER = 125_000
 BLOCKS_PER_FILE = 64
+# Rows that would leave a range with more files than this, on average, are shuffled instead.
+MAX_FILES_PER_RANGE = 16
+# A task that rewrites rows in place reads about one range, within these bounds, to sort in memory.
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 1 << 20, 16 << 20
+# A file can only be split between its row groups.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": 250_000}
 
 _RANGE = "key_range"
 _STAYS = "_stays"
@@ -54,7 +65,7 @@ class Layout:
             options["parquet.block.row.count.limit"] = self.rows_per_block
             n_files.append(n_rows // (self.rows_per_block * BLOCKS_PER_FILE) + 1)
         dealt = placed.withColumn("_curve", F.expr(self.curve)).repartitionByRange(*n_files, *order)
-        return dealt.sortWithinPartitions(*order).drop("_curve").write.options(**options)
+        return _writer(dealt.sortWithinPartitions(*order).drop("_curve")).options(**options)
 
 
 class KeyRange(NamedTuple):
@@ -117,11 +128,15 @@ class StoredTable:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The documents with these keys. Only the ranges that they fall into are read."""
         content = self.folder.current()
-        keys, ranges = keys.select(*content["key"]), _ranges(content)
-        if len(ranges) > 1:
-            starts = set(keys.agg(F.collect_set(_range_of(content, content["starts"]))).first()[0])
-            ranges = [stored for stored in ranges if stored.start in starts]
-        return self._scan(content, ranges).join(keys, content["key"], "left_semi")
+        key, keys = content["key"], keys.select(*content["key"])
+        around = self._scan_around(content, keys)
+        if len(content["parts"]) > 1 and len(key) == 1:
+            return filter_by_keys(around, keys, key[0])
+        return around.join(keys, key, "left_semi")
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """All rows of the ranges that these keys fall into."""
+        return self._scan_around(self.folder.current(), keys)
 
     def mark(self) -> str:
         """Text that names the current version, for a later `read_since`."""
@@ -165,7 +180,7 @@ class StoredTable:
         """Make `df` the whole content, whether or not the table exists. Returns its row count."""
         previous, draft = self.folder.latest(), self.folder.new_draft()
         part = f"{draft.name}/rows"
-        rows = write_counted(df, lambda counted: counted.write.parquet(self.folder.path(part)))
+        rows = write_counted(df, lambda counted: _writer(counted).parquet(self.folder.path(part)))
         self._publish(previous, df, draft, KeyRange(_LOWEST_KEY, part, rows), notes)
         return rows
 
@@ -185,7 +200,7 @@ class StoredTable:
         path = self.folder.path(draft.name, "rows")
         marked = df.selectExpr("*", f"({condition}) IS TRUE AS published")
         total = write_counted(
-            marked, lambda counted: counted.write.parquet(path, partitionBy="published")
+            marked, lambda counted: _writer(counted).parquet(path, partitionBy="published")
         )
         for side in ("true", "false"):
             filesystem.make_folder(self.spark, f"{path}/published={side}")
@@ -250,13 +265,36 @@ class StoredTable:
         ranges, starts = _ranges(content), set(found["in"])
         if found["rows"]:
             touched = [stored for stored in ranges if stored.start in starts]
-            kept = self._scan(content, touched).join(keys, self.key, "left_anti")
-            n_rows = found["rows"] + sum(stored.rows for stored in touched)
-            written = self._write(content, kept.unionByName(rows), n_rows, starts)
+            written = self._merge_in_place(content, touched, keys, rows)
+            if written is None:
+                kept = self._scan(content, touched).join(keys, self.key, "left_anti")
+                n_rows = found["rows"] + sum(stored.rows for stored in touched)
+                written = self._write(content, kept.unionByName(rows), n_rows, starts)
             ranges = self._evened(content, [*set(ranges) - set(touched), *written])
         if found["rows"] or notes:
             self._commit(content, content, ranges, notes)
 
+    def _merge_in_place(
+        self, content: dict, touched: list[KeyRange], keys: DataFrame, rows: DataFrame
+    ) -> list[KeyRange] | None:
+        """Rewrite ranges, shuffling little more than the rows that change. None if it can't."""
+        starts = {stored.start for stored in touched}
+        old = self._scan_in_place(content, touched, starts)
+        if old is None:
+            return None
+        typed = keys.select(*(F.col(name).try_cast(old.schema[name].dataType) for name in self.key))
+        keys, n_keys = materialize_counted(typed.toDF(*self.key).distinct())
+        written = None
+        if fits_broadcast(keys):
+            kept = old.join(F.broadcast(keys), self.key, "left_anti")
+            written = self._write_in_place(content, kept, starts, rows)
+        elif fits_filter(n_keys):
+            may_go = bloom_filter(keys, self.key[0], n_keys)
+            moved = old.where(may_go).join(keys, self.key, "left_anti").unionByName(rows)
+            written = self._write_in_place(content, old.where(~may_go), starts, moved)
+        release(keys)
+        return written
+
     def _winners(self, changes: DataFrame) -> DataFrame:
         """The changes that no stored version outranks."""
         rivals = self.read_keys(changes).where(F.isnotnull(self.order_by))
@@ -302,27 +340,76 @@ class StoredTable:
             starts.update(sample.agg(cuts).first()[0])
         if not rewritten:
             return ranges
-        n_rows = sum(stored.rows for stored in rewritten)
-        written = self._write(content, self._scan(content, rewritten), n_rows, starts)
+        in_place = self._scan_in_place(content, rewritten, starts) if crowded else None
+        if in_place is None:
+            n_rows = sum(stored.rows for stored in rewritten)
+            written = self._write(content, self._scan(content, rewritten), n_rows, starts)
+        else:
+            written = self._write_in_place(content, in_place, starts)
         return [*set(ranges) - set(rewritten), *written]
 
     def _write(self, content: dict, df: DataFrame, n_rows: int, starts: set[int]) -> list[KeyRange]:
         """Write about `n_rows` rows as the ranges with these starts. An empty range is left out."""
-        part, layout = self.folder.new_part(), content["layout"] and Layout(**content["layout"])
+        layout = content["layout"] and Layout(**content["layout"])
         if len(starts) == 1 and not layout:
             # One range in no particular order needs no shuffle.
-            part = f"{part}/{_RANGE}={min(starts)}"
+            part = f"{self.folder.new_part()}/{_RANGE}={min(starts)}"
             in_files = df.coalesce(n_rows // ROWS_PER_WRITER + 1)
-            rows = write_counted(in_files, lambda own: own.write.parquet(self.folder.path(part)))
+            rows = write_counted(in_files, lambda own: _writer(own).parquet(self.folder.path(part)))
             return [KeyRange(min(starts), part, rows)] if rows else []
 
         placed = df.withColumn(_RANGE, _range_of(content, sorted(starts)))
-        writer = layout.writer(placed, n_rows) if layout else placed.hint("rebalance", _RANGE).write
+        if layout:
+            return self._save(layout.writer(placed, n_rows), placed.schema, starts)
+        return self._save(_writer(placed.hint("rebalance", _RANGE)), placed.schema, starts)
+
+    def _write_in_place(
+        self, content: dict, df: DataFrame, starts: set[int], moved: DataFrame | None = None
+    ) -> list[KeyRange]:
+        """`_write` for rows of `_scan_in_place`. Only the further rows in `moved` are shuffled."""
+        start = _range_of(content, sorted(starts))
+        placed = df.withColumn(_RANGE, start)
+        if moved is not None:
+            placed = placed.unionByName(moved.withColumn(_RANGE, start).hint("rebalance", _RANGE))
+        order = content["layout"]["columns"] if content["layout"] else []
+        arranged = placed.sortWithinPartitions(_RANGE, *order)
+        return self._save(_writer(arranged), placed.schema, starts)
+
+    def _save(
+        self, writer: DataFrameWriter, schema: StructType, starts: set[int]
+    ) -> list[KeyRange]:
+        part = self.folder.new_part()
         writer.parquet(self.folder.path(part), partitionBy=_RANGE)
-        stored = self.spark.read.schema(placed.schema).parquet(self.folder.path(part))
+        stored = self.spark.read.schema(schema).parquet(self.folder.path(part))
         sizes = stored.groupBy(_RANGE).count().take(len(starts))
         return [KeyRange(start, f"{part}/{_RANGE}={start}", rows) for start, rows in sizes]
 
+    def _scan_in_place(
+        self, content: dict, ranges: list[KeyRange], starts: set[int]
+    ) -> DataFrame | None:
+        """A scan whose tasks can write their rows straight into the ranges with these starts.
+
+        None if that would make too many files, or if the layout arranges rows across files. None
+        also for a single range, whose shuffle is bounded.
+        """
+        layout = content["layout"] and Layout(**content["layout"])
+        if len(starts) < 2 or layout and layout != Layout(layout.columns):
+            return None
+        n_ranges = max(len(starts), sum(stored.rows for stored in ranges) // ROWS_PER_RANGE)
+        range_bytes = estimated_bytes(self._scan(content, ranges)) // n_ranges
+        split_bytes = min(max(range_bytes, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+        spark = with_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+        scan = StoredTable(spark, self.folder.location)._scan(content, ranges)
+        files = scan.select(F.spark_partition_id(), _range_of(content, sorted(starts))).distinct()
+        return scan if files.count() <= MAX_FILES_PER_RANGE * n_ranges else None
+
+    def _scan_around(self, content: dict, keys: DataFrame) -> DataFrame:
+        ranges = _ranges(content)
+        if len(ranges) > 1:
+            starts = set(keys.agg(F.collect_set(_range_of(content, content["starts"]))).first()[0])
+            ranges = [stored for stored in ranges if stored.start in starts]
+        return self._scan(content, ranges)
+
     def _scan(self, content: dict, ranges: list[KeyRange]) -> DataFrame:
         paths = (self.folder.path(stored.part) for stored in ranges)
         return self.spark.read.schema(StructType.fromJson(content["schema"])).parquet(*paths)
@@ -363,6 +450,10 @@ def replace_collection(df: DataFrame, spec: CollectionSpec, location: str) -> St
     return table
 
 
+def _writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.options(**PARQUET_OPTIONS)
+
+
 def _ranges(content: dict) -> list[KeyRange]:
     return list(map(KeyRange, content["starts"], content["parts"], content["rows"]))
 
