@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linked_facets.operators.bloom import filter_by_keys
 from linked_facets.sources.scratch import materialize
 from linked_facets.sources.store import StoredTable
 
+# A digest is only compared with the other one of its key, so a change goes unseen once in 2^128.
+DIGEST_BYTES = 16
+
 # By default, JSON would leave out nulls and round times to milliseconds.
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -20,7 +24,7 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The key of each document that differs, and its `change`: 'added', 'changed' or 'removed'.
 
     Keys are unique and never null. The columns of `new` are compared, and two nulls or two NaNs are
-    equal. Only keys and 32-byte digests are shuffled, however large the documents are.
+    equal. Only keys and short digests are shuffled, however large the documents are.
     """
     paired = _digests(old, key, new.columns, "_old").join(
         _digests(new, key, new.columns, "_new"), key, "full"
@@ -38,11 +42,11 @@ def sync_table(table: StoredTable, documents: DataFrame) -> DataFrame:
     """
     (key,) = table.key
     found = materialize(differences(table.read(), documents, key))
-    written = table.padded(documents.join(found, key, "left_semi"))
+    written = table.padded(filter_by_keys(documents, found.select(key), key))
     table.overwrite(written, removed=found.where("change = 'removed'"))
     return found
 
 
 def _digests(documents: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
     text = F.to_json(F.struct(*columns), _LOSSLESS_JSON)
-    return documents.select(key, F.unhex(F.sha2(text, 256)).alias(name))
+    return documents.select(key, F.unhex(F.sha2(text, 256).substr(1, 2 * DIGEST_BYTES)).alias(name))

@@ -45,7 +45,7 @@ def sync_release(spark: SparkSession, source: Source, output: str | None = None)
 
     def sync(spec: CollectionSpec) -> DataFrame:
         store_refused_rows(release, warehouse, spec)
-        with materialized(DerivedCollections(release).documents(spec)) as documents:
+        with materialized(DerivedCollections(release).documents(spec), "zstd") as documents:
             found = sync_table(warehouse.mergeable(spec), documents)
         return found.selectExpr(f"'{spec.name}' AS collection", f"{spec.key} AS doc_key", "change")
 

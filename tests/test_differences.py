@@ -60,6 +60,17 @@ def test_a_sync_rewrites_only_the_ranges_that_differ(spark, table, as_if_large):
     assert table.mark() == mark
 
 
+def test_a_sync_shuffles_short_digests_and_thins_out_the_documents(
+    spark, table, as_if_large, written_plans
+):
+    wanted = dict.fromkeys(range(300), 5) | {7: 6}
+    assert_rows(sync_table(table, frame(spark, wanted)), [(7, "changed")])
+    (compared,) = (plan for plan in written_plans if "FullOuter" in plan)
+    (picked,) = (plan for plan in written_plans if "LeftSemi" in plan)
+    assert "256), 1, 32)" in compared and "Subquery" in picked
+    assert_rows(table.read(), wanted.items())
+
+
 def test_ranges_can_be_emptied_and_filled_again(spark, table):
     for keys in [range(110, 300), range(-90, 300), range(-80, 20), range(0), range(7, 9)]:
         wanted = dict.fromkeys(keys, 5)
