@@ -47,3 +47,13 @@ def test_a_derived_session_inherits_settings_and_keeps_its_own_apart(spark):
         derived = with_settings(spark, {split: "12345"})
     assert (derived.conf.get(zone), derived.conf.get(split)) == ("Asia/Tokyo", "12345")
     assert spark.conf.get(split) != "12345"
+
+
+def test_repeated_merges_leave_a_bounded_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FILES_PER_RANGE", 2)
+    table = StoredTable(spark, tmp_path, ["id"])
+    table.replace(spark.range(3_000, numPartitions=1).selectExpr("id", "0 AS value"))
+    for first in range(4):
+        table.upsert(spark.range(first, 3_000, 100).selectExpr("id", "1 AS value"))
+        assert len(table.read().inputFiles()) <= 3 * len(table.ranges())
+    assert_rows(table.read(), [(key, int(key % 100 < 4)) for key in range(3_000)])
