@@ -49,6 +49,16 @@ def test_a_derived_session_inherits_settings_and_keeps_its_own_apart(spark):
     assert spark.conf.get(split) != "12345"
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["filtered", "broadcast"])
+def test_a_scattered_merge_shuffles_few_of_the_stored_rows(spark, tmp_path, threshold):
+    table = StoredTable(spark, tmp_path, ["id"], "value")
+    table.replace(spark.range(8_000, numPartitions=1).selectExpr("id", "1 AS value"))
+    changes = spark.range(0, 8_000, 100).selectExpr("id", "if(id % 200 = 0, 2, 0) AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert shuffled_rows(spark, lambda: table.upsert(changes)) < 4_000
+    assert_rows(table.read(), [(key, 1 if key % 200 else 2) for key in range(8_000)])
+
+
 def test_repeated_merges_leave_a_bounded_number_of_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_FILES_PER_RANGE", 2)
     table = StoredTable(spark, tmp_path, ["id"])
