@@ -18,6 +18,7 @@ from linked_facets.plans.entities import DerivedCollections, extract
 from linked_facets.sources.ndjson import materialize_once
 from linked_facets.sources.release import Release
 from linked_facets.sources.snapshot import Snapshot, write_snapshot
+from linked_facets.sources.versions import VersionedFolder
 from linked_facets.sources.warehouse import Warehouse
 from tests import support
 from tests.support import assert_rows, rows, write_release
@@ -192,3 +193,17 @@ def test_bulk_actions_lie_in_one_folder_per_index(spark, tmp_path):
     address = {"_index": "target", "_type": "document", "_id": None}
     assert written("target") == [{"line_no": 1, "chunk_no": 0, **address, "_source": {"tid": 1.5}}]
     assert written("other") == []
+
+
+def test_an_import_resumes_from_plain_extracts_and_compresses_its_own(spark, tmp_path):
+    tables = {"docs": [{"doc_id": 1}], "activities": [{"activity_id": 2}]}
+    release = Release(spark, write_release(tmp_path / "release", **tables))
+    warehouse = Warehouse(spark, tmp_path / "out")
+    plain = VersionedFolder(spark, warehouse.staging(PAPERS))
+    extract(release, PAPERS).write.json(plain.path("plain"))
+    plain.commit(None, ["plain"], origin=release.fingerprint(), lines=1)
+
+    report = {row.collection: row for row in publishing.run_import(release, warehouse).collect()}
+    assert (report["papers"].action, report["papers"].loaded) == ("reused", 1)
+    assert (report["activities"].action, report["activities"].loaded) == ("rebuilt", 1)
+    assert {file.suffix for file in tmp_path.glob("out/staging/activities/**/part-*")} == {".gz"}
