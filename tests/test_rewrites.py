@@ -67,3 +67,13 @@ def test_repeated_merges_leave_a_bounded_number_of_files(spark, tmp_path, monkey
         table.upsert(spark.range(first, 3_000, 100).selectExpr("id", "1 AS value"))
         assert len(table.read().inputFiles()) <= 3 * len(table.ranges())
     assert_rows(table.read(), [(key, int(key % 100 < 4)) for key in range(3_000)])
+
+
+def test_only_rows_out_of_key_order_are_shuffled_into_ranges(spark, tmp_path):
+    table, ordered = StoredTable(spark, tmp_path, ["id"]), spark.range(5_000, numPartitions=20)
+    assert shuffled_rows(spark, lambda: table.replace(ordered)) < 500
+    assert_rows(table.read(), ordered)
+
+    table.replace(ordered.selectExpr("id * 77 % 5000 AS id"))
+    assert len(table.read().inputFiles()) == len(table.ranges()) == 5
+    assert_rows(table.read(), ordered)
