@@ -195,6 +195,14 @@ def test_bulk_actions_lie_in_one_folder_per_index(spark, tmp_path):
     assert written("other") == []
 
 
+def test_staging_files_are_compressed_and_short_enough_to_share_out(spark, tmp_path):
+    made = materialize_once(spark, lambda: spark.range(25).coalesce(1), tmp_path, "first", 10)
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("data/*/part-*")]
+    assert sorted(len(text.splitlines()) for text in files) == [5, 10, 10]
+    assert made.lines == 25
+    assert_rows(spark.read.json(made.path), spark.range(25))
+
+
 def test_an_import_resumes_from_plain_extracts_and_compresses_its_own(spark, tmp_path):
     tables = {"docs": [{"doc_id": 1}], "activities": [{"activity_id": 2}]}
     release = Release(spark, write_release(tmp_path / "release", **tables))
