@@ -24,6 +24,38 @@ _STRICT = (
     "'columnNameOfCorruptRecord', '__error')"
 )
 _END = "__end_of_line"
+# How `write_ndjson` spells a document.
+_AS_STAGED = "map('ignoreNullFields', 'false', 'writeNonAsciiCharacterAsCodePoint', 'true')"
+
+
+def staged_type(field: Field) -> str:
+    """The type that a field has in a staging file."""
+    value = "bigint" if field.type is FieldType.BOOLEAN else field.type.source_sql
+    return f"array<{value}>" if field.is_list else value
+
+
+def staged_fields(line: str, fields: tuple[Field, ...]) -> str:
+    """A struct of the fields with their `staged_type`. Only `round_tripped` can vouch for it."""
+    members = ", ".join(f"`{field.name}` {staged_type(field)}" for field in fields)
+    return f"from_json({line}, '{members}')"
+
+
+def round_tripped(staged: str, fields: tuple[Field, ...], line: str) -> str:
+    """The typed document, if `staged_fields` all fit and spell the very line again; else null.
+
+    Such a line can hide nothing from the forgiving parser, so it needs no strict reading.
+    """
+    checks, values = [f"to_json({staged}, {_AS_STAGED}) = {line}"], []
+    for field in fields:
+        given = f"{staged}.`{field.name}`"
+        value = _from_staged("item" if field.is_list else given, field.type)
+        if field.is_list:
+            checks.append(f"nvl(forall(array_compact({given}), item -> {value} IS NOT NULL), true)")
+            value = f"transform(array_compact({given}), item -> {value})"
+        elif value != given:
+            checks.append(f"({given} IS NULL OR {value} IS NOT NULL)")
+        values.append(f"{value} AS `{field.name}`")
+    return f"CASE WHEN {' AND '.join(checks)} THEN struct({', '.join(values)}) END"
 
 
 def raw_fields(line: str, fields: tuple[Field, ...]) -> str:
@@ -85,6 +117,18 @@ def _was_string(field: Field, line: str) -> str:
     return f"schema_of_variant({read_again}) <=> 'STRING'"
 
 
+def _from_staged(value: str, field_type: FieldType) -> str:
+    match field_type:
+        case FieldType.YEAR:
+            return f"({year_date_sql(value)})"
+        case FieldType.DOUBLE:
+            return f"(CASE WHEN abs({value}) < double('Infinity') THEN {value} END)"
+        case FieldType.BOOLEAN:
+            return f"(CASE WHEN {value} IN (0, 1) THEN {value} = 1 END)"
+        case _:
+            return value
+
+
 def _converted_text(text: str, field_type: FieldType, is_string: str) -> str:
     is_integer = rf"{text} RLIKE r'^{_INTEGER}\z'"
     integer = f"try_cast({text} AS bigint)"

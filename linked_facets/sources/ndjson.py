@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linked_facets.operators.validation import check_lines
+from linked_facets.operators.validation import check_extracted_lines
 from linked_facets.schema import CollectionSpec
 from linked_facets.sources.versions import VersionedFolder, write_counted
 
@@ -61,7 +61,7 @@ def read_lines(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFram
 
 def read_ndjson(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFrame:
     """The lines of one collection's files with their verdicts, as `check_lines` gives them."""
-    return check_lines(read_lines(spark, path, spec), [spec])
+    return check_extracted_lines(read_lines(spark, path, spec), spec)
 
 
 def materialize_once(

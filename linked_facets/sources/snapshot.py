@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linked_facets.functions.json_values import staged_type
 from linked_facets.functions.text import ANALYZER_SETTINGS
-from linked_facets.schema import CollectionSpec, Field, FieldType
+from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
 from linked_facets.sources import filesystem
 from linked_facets.sources.ndjson import read_lines, write_ndjson
@@ -83,9 +84,4 @@ class Snapshot:
 
 def staged_schema(spec: CollectionSpec) -> str:
     """The types that a collection's fields have in JSON."""
-    return ", ".join(f"`{field.name}` {_staged_type(field)}" for field in spec.fields)
-
-
-def _staged_type(field: Field) -> str:
-    value = "bigint" if field.type is FieldType.BOOLEAN else field.type.source_sql
-    return f"array<{value}>" if field.is_list else value
+    return ", ".join(f"`{field.name}` {staged_type(field)}" for field in spec.fields)
