@@ -23,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # hold one are split here, by the same pattern.
 LONG_TEXT = 500_000
 CHUNK_BYTES = 32 << 20
+# As a Python integer, an id takes ten times its size in Arrow. So ids are handed on in small lots.
+ENCODED_BYTES = 1 << 20
 
 
 def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
@@ -36,7 +38,7 @@ def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _Tokenizer(ranks)
         for texts in batches:
-            yield pa.array(map(tokenizer.encode, texts.to_pylist()), pa.list_(pa.int32()))
+            yield from tokenizer.encode_all(texts)
 
     return encode(_readable(text))
 
@@ -69,6 +71,11 @@ class _Tokenizer:
         merge = self._splitting_by(pat_str="(?s).+").encode_ordinary
         return [token for piece in regex.findall(SPLIT_PATTERN, text) for token in merge(piece)]
 
+    def encode_all(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of each text, in consecutive arrays for about `ENCODED_BYTES` of text each."""
+        for chunk in chunks(texts, ENCODED_BYTES):
+            yield pa.array(map(self.encode, chunk.to_pylist()), pa.list_(pa.int32()))
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """A space before a word starts a token, so a text's count is the sum of its words'."""
         split = pc.split_pattern(texts, " ")

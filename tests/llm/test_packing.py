@@ -1,8 +1,10 @@
 import base64
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from linked_facets.llm import jobs
 from linked_facets.llm.corpus import SHARED_SOURCES_SETTING
 from linked_facets.llm.packing import best_fit, pack_documents, packed_sequences
-from linked_facets.llm.tokens import SPLIT_PATTERN, token_count, token_ids
+from linked_facets.llm.tokens import SPLIT_PATTERN, _Tokenizer, token_count, token_ids
 from linked_facets.operators.frames import small_table
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -127,3 +129,20 @@ def test_odd_rows(spark, vocabulary):
     assert [row.n_tokens for row in placed if row.bin_id is None] == [0, 0, 0]
     assert len({row.bin_id for row in placed if row.doc_id == 9004}) == 2
     assert pack_documents(docs.limit(0), vocabulary=vocabulary).collect() == []
+
+
+def test_encoding_takes_no_more_memory_for_a_larger_batch(vocabulary):
+    tokenizer, text = _Tokenizer(Path(vocabulary).read_bytes()), prose(Random(3), 2_000)
+    expected = pa.array(tokenizer.encode(text), pa.int32())
+
+    def peak(megabytes: int) -> int:
+        texts = pa.array([text] * ((megabytes << 20) // len(text)))
+        tracemalloc.start()
+        try:
+            same = sum(ids.values == expected for lot in tokenizer.encode_all(texts) for ids in lot)
+            assert same == len(texts)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(6) < 1.5 * peak(2)
