@@ -1,13 +1,14 @@
 """How much of a stored table is shuffled when it is cut or merged into. Rows are made up."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linked_facets.operators.postings import term_postings
 from linked_facets.operators.text_index import TextIndex
 from linked_facets.session import with_settings
 from linked_facets.sources import store
 from linked_facets.sources.store import StoredTable
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_metrics, settings
 
 
 @pytest.fixture(autouse=True)
@@ -15,16 +16,19 @@ def small_ranges(monkeypatch):
     monkeypatch.setattr(store, "ROWS_PER_RANGE", 1_000)
 
 
-def shuffled_rows(spark, action) -> int:
-    """The number of rows that all jobs of an action write to shuffles."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    earlier = set(tracker.getJobIdsForGroup())
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = set(tracker.getJobIdsForGroup()) - earlier
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+def shuffled_rows(action) -> int:
+    """The rows that are shuffled for all tables that an action stores, intermediate ones too."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *given, **options):
+        writer._df.collect()
+        counts.extend(plan_metrics(writer._df, "Exchange", "shuffleRecordsWritten"))
+        write(writer, *given, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        action()
+    return sum(counts)
 
 
 def test_an_index_is_built_and_updated_without_shuffling_its_postings(spark, tmp_path, as_if_large):
@@ -32,11 +36,11 @@ def test_an_index_is_built_and_updated_without_shuffling_its_postings(spark, tmp
     source = StoredTable(spark, tmp_path / "documents", ["id"])
     source.replace(spark.range(300, numPartitions=1).selectExpr("id", words))
     index = TextIndex(spark, tmp_path / "index", "id", "body")
-    assert shuffled_rows(spark, lambda: index.follow(source)) < 1_000
+    assert shuffled_rows(lambda: index.follow(source)) < 1_000
     assert index.table.count() == 6_300 and len(index.table.ranges()) == 6
 
     source.upsert(spark.range(0, 330, 30).selectExpr("id", "'fresh words' AS body"))
-    assert shuffled_rows(spark, lambda: index.follow(source)) < 6_000
+    assert shuffled_rows(lambda: index.follow(source)) < 6_000
     assert_rows(index.postings(), term_postings(source.read(), "id", "body"))
     assert index.phrase("fresh words").count() == 11
 
@@ -55,7 +59,7 @@ def test_a_scattered_merge_shuffles_few_of_the_stored_rows(spark, tmp_path, thre
     table.replace(spark.range(8_000, numPartitions=1).selectExpr("id", "1 AS value"))
     changes = spark.range(0, 8_000, 100).selectExpr("id", "if(id % 200 = 0, 2, 0) AS value")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert shuffled_rows(spark, lambda: table.upsert(changes)) < 4_000
+        assert shuffled_rows(lambda: table.upsert(changes)) < 4_000
     assert_rows(table.read(), [(key, 1 if key % 200 else 2) for key in range(8_000)])
 
 
@@ -71,9 +75,9 @@ def test_repeated_merges_leave_a_bounded_number_of_files(spark, tmp_path, monkey
 
 def test_only_rows_out_of_key_order_are_shuffled_into_ranges(spark, tmp_path):
     table, ordered = StoredTable(spark, tmp_path, ["id"]), spark.range(5_000, numPartitions=20)
-    assert shuffled_rows(spark, lambda: table.replace(ordered)) < 500
+    assert shuffled_rows(lambda: table.replace(ordered)) < 500
     assert_rows(table.read(), ordered)
 
-    table.replace(ordered.selectExpr("id * 77 % 5000 AS id"))
+    assert shuffled_rows(lambda: table.replace(ordered.selectExpr("id * 77 % 5000 AS id"))) == 5_000
     assert len(table.read().inputFiles()) == len(table.ranges()) == 5
     assert_rows(table.read(), ordered)
