@@ -267,13 +267,22 @@ class StoredTable:
             touched = [stored for stored in ranges if stored.start in starts]
             written = self._merge_in_place(content, touched, keys, rows)
             if written is None:
-                kept = self._scan(content, touched).join(keys, self.key, "left_anti")
+                kept = self._without(self._scan(content, touched), keys, found["rows"])
                 n_rows = found["rows"] + sum(stored.rows for stored in touched)
                 written = self._write(content, kept.unionByName(rows), n_rows, starts)
             ranges = self._evened(content, [*set(ranges) - set(touched), *written])
         if found["rows"] or notes:
             self._commit(content, content, ranges, notes)
 
+    def _without(self, old: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+        """The rows with none of these keys. Those that a Bloom filter clears skip the shuffle."""
+        first, keys = self.key[0], keys.select(*self.key)
+        if fits_broadcast(keys) or not fits_filter(n_keys):
+            return old.join(keys, self.key, "left_anti")
+        typed = keys.select(F.col(first).try_cast(old.schema[first].dataType).alias(first))
+        may_go = bloom_filter(typed, first, n_keys)
+        return old.where(may_go).join(keys, self.key, "left_anti").unionByName(old.where(~may_go))
+
     def _merge_in_place(
         self, content: dict, touched: list[KeyRange], keys: DataFrame, rows: DataFrame
     ) -> list[KeyRange] | None:

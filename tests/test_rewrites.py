@@ -81,3 +81,16 @@ def test_only_rows_out_of_key_order_are_shuffled_into_ranges(spark, tmp_path):
     assert shuffled_rows(lambda: table.replace(ordered.selectExpr("id * 77 % 5000 AS id"))) == 5_000
     assert len(table.read().inputFiles()) == len(table.ranges()) == 5
     assert_rows(table.read(), ordered)
+
+
+@pytest.mark.parametrize("key", [["name"], ["name", "id"]], ids=["one column", "two columns"])
+def test_a_merge_into_a_single_range_shuffles_few_of_its_rows(spark, tmp_path, as_if_large, key):
+    def documents(ids, value: str):
+        return ids.selectExpr("'name ' || id AS name", "id", f"{value} AS value")
+
+    table = StoredTable(spark, tmp_path, key)
+    table.replace(documents(spark.range(8_000), "1"))
+    changes = documents(spark.range(0, 8_001, 100), "2")
+    assert shuffled_rows(lambda: table.upsert(changes)) < 2_000
+    assert len(table.ranges()) == 1
+    assert_rows(table.read(), documents(spark.range(8_001), "if(id % 100 = 0, 2, 1)"))
