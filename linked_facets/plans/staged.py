@@ -28,6 +28,7 @@ from linked_facets.session import run_concurrently
 from linked_facets.sources import bulk
 from linked_facets.sources.release import Release, scan_staged_lines
 from linked_facets.sources.scratch import materialize
+from linked_facets.sources.store import COMPRESSION
 from linked_facets.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -236,7 +237,8 @@ def _parsed(lines: DataFrame, keep_undeclared: bool) -> DataFrame:
     if keep_undeclared:
         checked = with_undeclared_values(checked, COLLECTIONS)
     checked = validation.without_accepted_text(checked)
-    return materialize(checked.selectExpr("*", "nvl2(reason, 'refused', collection) part"), "part")
+    parts = checked.selectExpr("*", "nvl2(reason, 'refused', collection) part")
+    return materialize(parts, "part", compression=COMPRESSION)
 
 
 def _winners(checked: DataFrame, spec: CollectionSpec, *carried: str) -> DataFrame:

@@ -49,11 +49,13 @@ def materialized(df: DataFrame, compression: str | None = None) -> Iterator[Data
         release(stored)
 
 
-def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_observed(
+    df: DataFrame, compression: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """`materialize`, with aggregates that are gathered while the rows are written."""
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
-    return materialize(df.observe(observation, *named)), observation.get
+    return materialize(df.observe(observation, *named), compression=compression), observation.get
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

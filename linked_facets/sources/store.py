@@ -36,8 +36,9 @@ BLOCKS_PER_FILE = 64
 MAX_FILES_PER_RANGE = 16
 # A task that rewrites rows in place reads about one range, within these bounds, to sort in memory.
 MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 1 << 20, 16 << 20
+COMPRESSION = "zstd"
 # A file can only be split between its row groups.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": 250_000}
+PARQUET_OPTIONS = {"compression": COMPRESSION, "parquet.block.row.count.limit": 250_000}
 
 _RANGE = "key_range"
 _STAYS = "_stays"
@@ -213,11 +214,17 @@ class StoredTable:
         """Replace or add documents, given at most one version of each. Counts the rows that won."""
         content = self._content_for(changes)
         facts = _facts(content)
-        winners, found = given, _ = materialize_observed(changes, **facts)
+        given, found = materialize_observed(changes, COMPRESSION, **facts)
+        winners, scratch = given, [given]
         if self.order_by and found["rows"] and content["parts"]:
-            winners, found = materialize_observed(self._winners(given), **facts)
+            higher, n_higher = materialize_counted(self._outranking(given))
+            scratch.append(higher)
+            if n_higher:
+                winners = given.alias("new").join(higher.alias("old"), self._loses(), "left_anti")
+                named = (fact.alias(name) for name, fact in facts.items())
+                found = winners.agg(*named).first().asDict()
         self._merge(content, winners, winners, found, notes)
-        release(given, winners)
+        release(*scratch)
         return found["rows"]
 
     def overwrite(self, documents: DataFrame, removed: DataFrame, **notes) -> None:
@@ -230,6 +237,7 @@ class StoredTable:
         marked = documents.withColumn(_STAYS, F.lit(True))
         given, found = materialize_observed(
             marked.unionByName(removed.select(*self.key).dropna(), allowMissingColumns=True),
+            COMPRESSION,
             staying=F.count(_STAYS),
             **_facts(content),
         )
@@ -304,12 +312,17 @@ class StoredTable:
         release(keys)
         return written
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        """The changes that no stored version outranks."""
+    def _outranking(self, changes: DataFrame) -> DataFrame:
+        """The key and `order_by` of the stored versions that outrank one of the changes."""
         rivals = self.read_keys(changes).where(F.isnotnull(self.order_by))
+        versions = rivals.select(*dict.fromkeys([*self.key, self.order_by]))
+        return versions.alias("old").join(changes.alias("new"), self._loses(), "left_semi")
+
+    def _loses(self) -> Column:
+        """Whether the change `new` loses to the stored version `old`."""
         same_key = " AND ".join(f"new.`{name}` = old.`{name}`" for name in self.key)
-        loses = f"{same_key} AND (new.`{self.order_by}` >= old.`{self.order_by}`) IS NOT TRUE"
-        return changes.alias("new").join(rivals.alias("old"), F.expr(loses), "left_anti")
+        is_lower = f"(new.`{self.order_by}` >= old.`{self.order_by}`) IS NOT TRUE"
+        return F.expr(f"{same_key} AND {is_lower}")
 
     def _publish(
         self,

@@ -16,6 +16,19 @@ def small_ranges(monkeypatch):
     monkeypatch.setattr(store, "ROWS_PER_RANGE", 1_000)
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple]:
+    """The rows and the path of each table that is stored during a test, intermediate ones too."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        seen.append((writer._df, path))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
 def shuffled_rows(action) -> int:
     """The rows that are shuffled for all tables that an action stores, intermediate ones too."""
     counts, write = [], DataFrameWriter.parquet
@@ -94,3 +107,13 @@ def test_a_merge_into_a_single_range_shuffles_few_of_its_rows(spark, tmp_path, a
     assert shuffled_rows(lambda: table.upsert(changes)) < 2_000
     assert len(table.ranges()) == 1
     assert_rows(table.read(), documents(spark.range(8_001), "if(id % 100 = 0, 2, 1)"))
+
+
+@pytest.mark.parametrize("n_lost", [0, 4, 10])
+def test_a_merge_makes_one_scratch_copy_of_its_documents(spark, tmp_path, writes, n_lost):
+    table, ids = StoredTable(spark, tmp_path, ["id"], "version"), spark.range(10, numPartitions=1)
+    table.replace(ids.selectExpr("id", "1 AS version", "'old' AS body"))
+    changes = ids.selectExpr("id", f"if(id < {n_lost}, 0, 2) AS version", "'new' AS body")
+    assert table.upsert(changes) == 10 - n_lost
+    assert sum("body" in df.columns and str(tmp_path) not in path for df, path in writes) == 1
+    assert_rows(table.read(), [(n, 1, "old") if n < n_lost else (n, 2, "new") for n in range(10)])
