@@ -65,7 +65,7 @@ def run_import(release: Release, warehouse: Warehouse) -> DataFrame:
         failed = warehouse.refused(spec.name).count()
         log.info("%s: %d documents loaded, %d refused", spec.name, loaded, failed)
         action = "reused" if staged.reused else "rebuilt"
-        source_rows = release[ROOT_TABLES[spec.name]].count()
+        source_rows = release.count(ROOT_TABLES[spec.name])
         return spec.name, action, source_rows, staged.lines, loaded, failed
 
     return small_table(
@@ -289,7 +289,7 @@ def activity_wide_table(
 
 def _stage(release: Release, warehouse: Warehouse, spec: CollectionSpec, origin: str) -> Extract:
     spark, location = release.spark, warehouse.staging(spec)
-    file_lines = lines_per_file(spark, release[ROOT_TABLES[spec.name]].count())
+    file_lines = lines_per_file(spark, release.count(ROOT_TABLES[spec.name]))
     staged = materialize_once(spark, lambda: extract(release, spec), location, origin, file_lines)
     log.info("%s: %d lines %s", spec.name, staged.lines, "reused" if staged.reused else "staged")
     return staged

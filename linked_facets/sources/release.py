@@ -29,6 +29,7 @@ class Release:
         self.location = str(location)
         self.format = format
         self._opened: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -42,6 +43,12 @@ class Release:
             self.spark, [self.location] if self.format == "sqlite" else paths
         )
 
+    def count(self, table: str) -> int:
+        """The number of rows of a table. It is kept, because counting may take joins."""
+        if table not in self._counts:
+            self._counts[table] = self[table].count()
+        return self._counts[table]
+
     def delivered_tables(self) -> dict[str, DataFrame]:
         """All tables as they lie in the files. Fails if any table or column is missing."""
         if self.format == "sqlite":
