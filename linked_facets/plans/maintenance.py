@@ -15,13 +15,12 @@ from linked_facets.plans.entities import DerivedCollections
 from linked_facets.plans.publishing import (
     build_collection,
     n_values_sql,
-    publish_checked,
+    publish_extract,
     published_json,
     store_refused_rows,
 )
 from linked_facets.schema import CollectionSpec
 from linked_facets.session import run_concurrently
-from linked_facets.sources.ndjson import read_ndjson
 from linked_facets.sources.release import Source, open_release
 from linked_facets.sources.scratch import materialized
 from linked_facets.sources.snapshot import Snapshot, staged_schema
@@ -85,8 +84,7 @@ def restore_collections(spark: SparkSession, source: str, output: str | None = N
         analyzers = snapshot.analyzers[spec.name]
         if any(ANALYZER_SETTINGS.get(name) != settings for name, settings in analyzers.items()):
             log.warning("%s was exported with other analyzers; searches may differ", spec.name)
-        checked = read_ndjson(spark, snapshot.path(spec), spec)
-        restored = publish_checked(warehouse, spec, checked, analyzers=analyzers)
+        restored = publish_extract(warehouse, spec, snapshot.path(spec), analyzers=analyzers)
         log.info("%s: %d of %d documents restored", spec.name, restored, snapshot.sizes[spec.name])
 
     run_concurrently(spark, restore, snapshot.specs)

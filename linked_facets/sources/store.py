@@ -36,6 +36,8 @@ BLOCKS_PER_FILE = 64
 MAX_FILES_PER_RANGE = 16
 # A task that rewrites rows in place reads about one range, within these bounds, to sort in memory.
 MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 1 << 20, 16 << 20
+# A task keeps this many files open. Only if its rows go into more folders does it sort them.
+MAX_OPEN_FILES = 8
 COMPRESSION = "zstd"
 # A file can only be split between its row groups.
 PARQUET_OPTIONS = {"compression": COMPRESSION, "parquet.block.row.count.limit": 250_000}
@@ -472,6 +474,18 @@ def replace_collection(df: DataFrame, spec: CollectionSpec, location: str) -> St
     return table
 
 
+def loading_session(spark: SparkSession) -> SparkSession:
+    """A session to read the rows for `replace_where` in, so that writing them spills nothing.
+
+    By default a task sorts its rows by folder, and one split of gzipped text can hold gigabytes.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT_BYTES),
+        "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),
+    }
+    return with_settings(spark, settings)
+
+
 def _writer(df: DataFrame) -> DataFrameWriter:
     return df.write.options(**PARQUET_OPTIONS)
 

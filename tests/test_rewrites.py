@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from linked_facets.catalog import PAPERS
 from linked_facets.operators.postings import term_postings
 from linked_facets.operators.text_index import TextIndex
+from linked_facets.plans.maintenance import restore_collections
 from linked_facets.session import with_settings
 from linked_facets.sources import store
+from linked_facets.sources.snapshot import write_snapshot
 from linked_facets.sources.store import StoredTable
+from linked_facets.sources.warehouse import Warehouse
 from tests.support import assert_rows, plan_metrics, settings
 
 
@@ -117,3 +121,22 @@ def test_a_merge_makes_one_scratch_copy_of_its_documents(spark, tmp_path, writes
     assert table.upsert(changes) == 10 - n_lost
     assert sum("body" in df.columns and str(tmp_path) not in path for df, path in writes) == 1
     assert_rows(table.read(), [(n, 1, "old") if n < n_lost else (n, 2, "new") for n in range(10)])
+
+
+def load_papers(spark, folder, n_papers: int) -> Warehouse:
+    """Publish papers from JSON Lines. Every hundredth has a year that is refused."""
+    ids = spark.range(n_papers, numPartitions=3)
+    papers = ids.selectExpr("id AS doc_id", "if(id % 100 = 0, 99L, 2001L) AS year")
+    write_snapshot(spark, {PAPERS.only(["year"]): papers}, str(folder / "snapshot"))
+    restore_collections(spark, str(folder / "snapshot"), str(folder / "out"))
+    return Warehouse(spark, folder / "out")
+
+
+def test_checked_lines_are_dealt_into_folders_without_a_sort(spark, tmp_path, writes):
+    warehouse = load_papers(spark, tmp_path, 200)
+    assert (warehouse.collection(PAPERS).count(), warehouse.refused("papers").count()) == (198, 2)
+
+    ((session, path),) = [(df.sparkSession, path) for df, path in writes if "year" in df.columns]
+    session.read.parquet(path).createOrReplaceTempView("dealt_lines")
+    (plan,) = session.sql("EXPLAIN INSERT INTO dealt_lines SELECT * FROM dealt_lines").first()
+    assert "WriteFiles" in plan and "Sort [" not in plan
