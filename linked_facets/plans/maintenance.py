@@ -84,8 +84,9 @@ def restore_collections(spark: SparkSession, source: str, output: str | None = N
         analyzers = snapshot.analyzers[spec.name]
         if any(ANALYZER_SETTINGS.get(name) != settings for name, settings in analyzers.items()):
             log.warning("%s was exported with other analyzers; searches may differ", spec.name)
-        restored = publish_extract(warehouse, spec, snapshot.path(spec), analyzers=analyzers)
-        log.info("%s: %d of %d documents restored", spec.name, restored, snapshot.sizes[spec.name])
+        path, n_lines = snapshot.path(spec), snapshot.sizes[spec.name]
+        restored = publish_extract(warehouse, spec, path, n_lines, analyzers=analyzers)
+        log.info("%s: %d of %d documents restored", spec.name, restored, n_lines)
 
     run_concurrently(spark, restore, snapshot.specs)
     return document_outcomes(warehouse, snapshot.specs)

@@ -1,11 +1,13 @@
 """Staging files: documents as gzipped JSON Lines."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linked_facets.operators.frames import computed_once
 from linked_facets.operators.validation import check_extracted_lines
 from linked_facets.schema import CollectionSpec
 from linked_facets.sources.versions import VersionedFolder, write_counted
@@ -59,6 +61,13 @@ def read_lines(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFram
     return lines.select(F.lit(spec.name).alias("collection"), "line")
 
 
+def skim_keys(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFrame:
+    """The integer key that each line seems to have, or null. The lines are not parsed."""
+    digits = F.regexp_extract("line", rf'"{re.escape(spec.key)}":\s*(-?[0-9]+)', 1)
+    keyed = computed_once(read_lines(spark, path, spec), "key", digits.try_cast("bigint"))
+    return keyed.select(F.col("key").alias(spec.key))
+
+
 def read_ndjson(spark: SparkSession, path: str, spec: CollectionSpec) -> DataFrame:
     """The lines of one collection's files with their verdicts, as `check_lines` gives them."""
     return check_extracted_lines(read_lines(spark, path, spec), spec)

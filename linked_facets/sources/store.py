@@ -79,6 +79,13 @@ class KeyRange(NamedTuple):
     rows: int
 
 
+class KeyPreview(NamedTuple):
+    """A cheap scan of the keys of so many costly rows, split like them. It needn't be exact."""
+
+    keys: DataFrame
+    rows: int
+
+
 class StoredTable:
     """A table that is replaced or merged into all or nothing, with one writer at a time.
 
@@ -184,7 +191,8 @@ class StoredTable:
         previous, draft = self.folder.latest(), self.folder.new_draft()
         part = f"{draft.name}/rows"
         rows = write_counted(df, lambda counted: _writer(counted).parquet(self.folder.path(part)))
-        self._publish(previous, df, draft, KeyRange(_LOWEST_KEY, part, rows), notes)
+        content = self._describe_replacement(previous, df)
+        self._publish(previous, content, draft, KeyRange(_LOWEST_KEY, part, rows), notes)
         return rows
 
     def replace_where(
@@ -193,13 +201,23 @@ class StoredTable:
         condition: str,
         columns: Sequence[str],
         set_aside: Callable[[DataFrame], int],
+        preview: KeyPreview | None = None,
         **notes,
     ) -> int:
         """`replace` with the `columns` of the rows that meet a condition, computing `df` just once.
 
         Before the switch, `set_aside` is given the other rows, and returns how many they are.
+        With a `preview`, a large table goes straight into its ranges and needn't be cut later.
         """
-        previous, draft = self.folder.latest(), self.folder.new_draft()
+        previous = self.folder.latest()
+        content = self._describe_replacement(previous, df.select(*columns))
+        is_large = preview and preview.rows > 2 * _range_size(preview.rows)
+        if is_large and _range_key(content) and not content["layout"]:
+            ranges = self._write_previewed(content, df, condition, set_aside, preview)
+            self._commit(previous, content, self._evened(content, ranges), notes)
+            return sum(stored.rows for stored in ranges)
+
+        draft = self.folder.new_draft()
         path = self.folder.path(draft.name, "rows")
         marked = df.selectExpr("*", f"({condition}) IS TRUE AS published")
         total = write_counted(
@@ -209,7 +227,7 @@ class StoredTable:
             filesystem.make_folder(self.spark, f"{path}/published={side}")
         others = self.spark.read.schema(df.schema).parquet(f"{path}/published=false")
         kept = KeyRange(_LOWEST_KEY, f"{draft.name}/rows/published=true", total - set_aside(others))
-        self._publish(previous, df.select(*columns), draft, kept, notes)
+        self._publish(previous, content, draft, kept, notes)
         return kept.rows
 
     def upsert(self, changes: DataFrame, **notes) -> int:
@@ -329,19 +347,13 @@ class StoredTable:
     def _publish(
         self,
         previous: dict | None,
-        df: DataFrame,
+        content: dict,
         draft: filesystem.TemporaryFolder,
         written: KeyRange,
         notes: dict,
     ) -> None:
         """Switch to a draft as it is, unless it has to be cut into ranges or arranged first."""
-        layout = self.layout
-        if not layout and previous and previous["layout"]:
-            earlier = Layout(**previous["layout"])
-            if set(self._scan(previous, []).select(*earlier.columns).dtypes) <= set(df.dtypes):
-                layout = earlier
-        content = self._describe(df.schema, layout)
-        ranges = self._evened(content, [written], rewrite_all=bool(layout))
+        ranges = self._evened(content, [written], rewrite_all=bool(content["layout"]))
         if written in ranges:
             draft.keep()
         else:
@@ -352,16 +364,13 @@ class StoredTable:
         self, content: dict, ranges: list[KeyRange], rewrite_all: bool = False
     ) -> list[KeyRange]:
         """Cut the ranges that have grown too large, at quantiles of a sample of their keys."""
-        size = max(ROWS_PER_RANGE, sum(stored.rows for stored in ranges) // MAX_RANGES)
+        size = _range_size(sum(stored.rows for stored in ranges))
         crowded = [stored for stored in ranges if stored.rows > 2 * size and _range_key(content)]
         rewritten = ranges if rewrite_all else crowded
         starts = {stored.start for stored in rewritten}
         if crowded:
             pieces = sum(stored.rows for stored in crowded) // size
-            sample = self._scan(content, crowded).sample(min(SAMPLED_KEYS_PER_RANGE / size, 1.0), 0)
-            shares = F.expr(f"array({', '.join(f'{n / pieces}D' for n in range(1, pieces))})")
-            cuts = F.percentile_approx(_range_key(content), shares, SAMPLED_KEYS_PER_RANGE * pieces)
-            starts.update(sample.agg(cuts).first()[0])
+            starts.update(_cuts(content, self._scan(content, crowded), pieces, size))
         if not rewritten:
             return ranges
         in_place = self._scan_in_place(content, rewritten, starts) if crowded else None
@@ -399,13 +408,37 @@ class StoredTable:
         arranged = placed.sortWithinPartitions(_RANGE, *order)
         return self._save(_writer(arranged), placed.schema, starts)
 
+    def _write_previewed(
+        self,
+        content: dict,
+        df: DataFrame,
+        condition: str,
+        set_aside: Callable[[DataFrame], int],
+        preview: KeyPreview,
+    ) -> list[KeyRange]:
+        """Write the rows that meet a condition as ranges. They are shuffled only if scattered."""
+        size = _range_size(preview.rows)
+        starts = {_LOWEST_KEY, *_cuts(content, preview.keys, preview.rows // size, size)}
+        start = _range_of(content, sorted(starts))
+        placed = df.withColumn(_RANGE, F.when(F.expr(condition), start))
+        if _files_in_place(preview.keys, start) > MAX_FILES_PER_RANGE * len(starts):
+            placed = placed.hint("rebalance", _RANGE)
+        return self._save(_writer(placed), placed.schema, starts, set_aside)
+
     def _save(
-        self, writer: DataFrameWriter, schema: StructType, starts: set[int]
+        self,
+        writer: DataFrameWriter,
+        schema: StructType,
+        starts: set[int],
+        set_aside: Callable[[DataFrame], int] | None = None,
     ) -> list[KeyRange]:
+        """Write rows into the folders of their ranges. `set_aside` is given those without one."""
         part = self.folder.new_part()
         writer.parquet(self.folder.path(part), partitionBy=_RANGE)
         stored = self.spark.read.schema(schema).parquet(self.folder.path(part))
-        sizes = stored.groupBy(_RANGE).count().take(len(starts))
+        if set_aside:
+            set_aside(stored.where(F.isnull(_RANGE)).drop(_RANGE))
+        sizes = stored.where(F.isnotnull(_RANGE)).groupBy(_RANGE).count().take(len(starts))
         return [KeyRange(start, f"{part}/{_RANGE}={start}", rows) for start, rows in sizes]
 
     def _scan_in_place(
@@ -424,8 +457,8 @@ class StoredTable:
         split_bytes = min(max(range_bytes, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
         spark = with_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
         scan = StoredTable(spark, self.folder.location)._scan(content, ranges)
-        files = scan.select(F.spark_partition_id(), _range_of(content, sorted(starts))).distinct()
-        return scan if files.count() <= MAX_FILES_PER_RANGE * n_ranges else None
+        n_files = _files_in_place(scan, _range_of(content, sorted(starts)))
+        return scan if n_files <= MAX_FILES_PER_RANGE * n_ranges else None
 
     def _scan_around(self, content: dict, keys: DataFrame) -> DataFrame:
         ranges = _ranges(content)
@@ -438,6 +471,14 @@ class StoredTable:
         paths = (self.folder.path(stored.part) for stored in ranges)
         return self.spark.read.schema(StructType.fromJson(content["schema"])).parquet(*paths)
 
+    def _describe_replacement(self, previous: dict | None, df: DataFrame) -> dict:
+        layout = self.layout
+        if not layout and previous and previous["layout"]:
+            earlier = Layout(**previous["layout"])
+            if set(self._scan(previous, []).select(*earlier.columns).dtypes) <= set(df.dtypes):
+                layout = earlier
+        return self._describe(df.schema, layout)
+
     def _describe(self, schema: StructType, layout: Layout | None) -> dict:
         return {
             "publication": self.folder.new_part(),
@@ -499,6 +540,24 @@ def _facts(content: dict) -> dict[str, Column]:
     return {"rows": F.count("*"), "in": F.collect_set(_range_of(content, content["starts"]))}
 
 
+def _range_size(n_rows: int) -> int:
+    """The rows that a range should have in a table of so many."""
+    return max(ROWS_PER_RANGE, n_rows // MAX_RANGES)
+
+
+def _cuts(content: dict, rows: DataFrame, pieces: int, size: int) -> list[int]:
+    """Keys that cut rows into so many pieces of about this size, going by a sample."""
+    sample = rows.sample(min(SAMPLED_KEYS_PER_RANGE / size, 1.0), 0)
+    shares = F.expr(f"array({', '.join(f'{n / pieces}D' for n in range(1, pieces))})")
+    cuts = F.percentile_approx(_range_key(content), shares, SAMPLED_KEYS_PER_RANGE * pieces)
+    return sample.agg(cuts).first()[0] or []
+
+
+def _files_in_place(scan: DataFrame, start: Column) -> int:
+    """The number of files if each task of a scan writes its rows into their ranges."""
+    return scan.select(F.spark_partition_id(), start).distinct().count()
+
+
 def _range_key(content: dict) -> str | None:
     """The column that ranges go by, if the table has one."""
     schema, key = StructType.fromJson(content["schema"]), content["key"]

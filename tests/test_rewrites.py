@@ -10,7 +10,7 @@ from linked_facets.plans.maintenance import restore_collections
 from linked_facets.session import with_settings
 from linked_facets.sources import store
 from linked_facets.sources.snapshot import write_snapshot
-from linked_facets.sources.store import StoredTable
+from linked_facets.sources.store import KeyPreview, StoredTable
 from linked_facets.sources.warehouse import Warehouse
 from tests.support import assert_rows, plan_metrics, settings
 
@@ -140,3 +140,30 @@ def test_checked_lines_are_dealt_into_folders_without_a_sort(spark, tmp_path, wr
     session.read.parquet(path).createOrReplaceTempView("dealt_lines")
     (plan,) = session.sql("EXPLAIN INSERT INTO dealt_lines SELECT * FROM dealt_lines").first()
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_a_large_collection_is_written_once_into_its_ranges(spark, tmp_path, writes):
+    warehouse = load_papers(spark, tmp_path, 5_000)
+    table = warehouse.collection(PAPERS)
+    assert sum("year" in df.columns for df, _ in writes) == 1
+    assert len(table.ranges()) == 5 and table.count() == 4_950
+    assert_rows(table.read().select("doc_id"), [(key,) for key in range(5_000) if key % 100])
+    assert table.read_keys(spark.range(2_400, 2_410).toDF("doc_id")).count() == 9
+    refused = warehouse.refused("papers").read().select("reason", "line")
+    lines = [f'{{"doc_id":{key},"year":99}}' for key in range(0, 5_000, 100)]
+    assert_rows(refused, [("bad_value", line) for line in lines])
+
+
+@pytest.mark.parametrize("seen", ["id", "id - 9000", "bigint(NULL)"])
+def test_scattered_rows_end_in_even_ranges_whatever_the_preview_shows(spark, tmp_path, seen):
+    def set_aside(others) -> int:
+        assert_rows(others, [(None,), (7,)])
+        return 2
+
+    table = StoredTable(spark, tmp_path, ["id"])
+    scattered = spark.range(5_002, numPartitions=20).selectExpr("nullif(id * 77 % 5002, 0) AS id")
+    preview = KeyPreview(scattered.selectExpr(f"{seen} AS id"), 5_002)
+    assert table.replace_where(scattered, "id != 7", ["id"], set_aside, preview) == 5_000
+    assert len(table.ranges()) == 5
+    assert len(table.read().inputFiles()) <= 5 * store.MAX_FILES_PER_RANGE
+    assert_rows(table.read(), scattered.where("id != 7"))
