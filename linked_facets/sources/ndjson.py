@@ -1,7 +1,7 @@
 """Staging files: documents as gzipped JSON Lines."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,8 @@ from linked_facets.sources.versions import VersionedFolder, write_counted
 
 # Every line repeats the field names, so even a fast level of gzip saves about nine tenths.
 GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+# Extracts are kept beside all that is made from them, so a slower level pays for these.
+DENSE_GZIP = GZIP | {"zlib.compress.level": "FIVE"}
 # A gzipped file is read by a single task.
 MIN_LINES_PER_FILE, MAX_LINES_PER_FILE = 5_000, 250_000
 
@@ -27,14 +29,16 @@ class Extract:
     reused: bool
 
 
-def write_ndjson(df: DataFrame, path: str, file_lines: int = MAX_LINES_PER_FILE) -> int:
+def write_ndjson(
+    df: DataFrame, path: str, file_lines: int = MAX_LINES_PER_FILE, gzip: Mapping[str, str] = GZIP
+) -> int:
     """Write one JSON object per row to a new folder, and return the number of lines.
 
     Nulls are written out. Booleans become 1 and 0, dates their year, and numbers that JSON lacks
     null. Everything beyond ASCII is escaped, so no reader can mistake it for a line break.
     """
     options = {
-        **GZIP,
+        **gzip,
         "maxRecordsPerFile": file_lines,
         "ignoreNullFields": False,
         "writeNonAsciiCharacterAsCodePoint": True,
@@ -89,7 +93,7 @@ def materialize_once(
     reused = manifest is not None and manifest["origin"] == origin
     if not reused:
         part = folder.new_part()
-        lines = write_ndjson(build(), folder.path(part), file_lines)
+        lines = write_ndjson(build(), folder.path(part), file_lines, DENSE_GZIP)
         manifest = folder.commit(manifest, [part], origin=origin, lines=lines)
     return Extract(folder.path(manifest["parts"][0]), manifest["lines"], reused)
 

@@ -15,7 +15,7 @@ from linked_facets.catalog import ACTIVITIES, ASSAYS, COLLECTIONS, MOLECULES, PA
 from linked_facets.operators.frames import small_table
 from linked_facets.plans import publishing, staged
 from linked_facets.plans.entities import DerivedCollections, extract
-from linked_facets.sources.ndjson import materialize_once
+from linked_facets.sources.ndjson import materialize_once, write_ndjson
 from linked_facets.sources.release import Release
 from linked_facets.sources.snapshot import Snapshot, write_snapshot
 from linked_facets.sources.versions import VersionedFolder
@@ -215,3 +215,12 @@ def test_an_import_resumes_from_plain_extracts_and_compresses_its_own(spark, tmp
     assert (report["papers"].action, report["papers"].loaded) == ("reused", 1)
     assert (report["activities"].action, report["activities"].loaded) == ("rebuilt", 1)
     assert {file.suffix for file in tmp_path.glob("out/staging/activities/**/part-*")} == {".gz"}
+
+
+def test_extracts_are_compressed_more_densely_than_by_default(spark, small_release, tmp_path):
+    activities = extract(Release(spark, small_release), ACTIVITIES).coalesce(1)
+    materialize_once(spark, lambda: activities, tmp_path / "dense", "first")
+    write_ndjson(activities, str(tmp_path / "quick"))
+    (dense,), (quick,) = ((tmp_path / name).rglob("part-*") for name in ("dense", "quick"))
+    assert gzip.decompress(dense.read_bytes()) == gzip.decompress(quick.read_bytes())
+    assert dense.stat().st_size < 0.9 * quick.stat().st_size
